@@ -1,0 +1,79 @@
+"""Aggregating a farm that is too large for one task into a bounded number of weighted points.
+
+Spark lays a grid over the farm's features and keeps, for each occupied cell, the number of rows
+and their means. No row is sampled or dropped. Squared-error trees need only counts and sums, so
+on cells they choose the same splits and leaves as on the rows, given thresholds on the grid
+lines. This is histogram tree learning with one aggregation in place of one per tree level. It
+pays off because providers forecast the same quantity and so occupy few cells.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fleetblend.settings import Settings
+from fleetblend.sources.scratch import materialize
+
+# Candidate numbers of steps between 0 and a feature's top. The finest that fits is used.
+_RESOLUTIONS = (256, 128, 64, 48, 32, 24, 16, 12, 8, 4, 2, 1)
+_ROWS_PER_CELL = 10
+
+# A feature's top is the power of two above this share of its non-zero magnitudes. Values beyond
+# it share a last step, so forecasts that are a thousand times too large do not stretch the grid.
+_COVERED_SHARE = 0.99
+
+
+def grid_cells(rows: DataFrame, max_width: int, settings: Settings) -> DataFrame:
+    """One row ``(asset_id, centres, features, power_real, weight)`` per farm and occupied cell.
+
+    A farm gets about one cell for every ten rows, within ``task_rows`` and ``grid_cells``.
+    ``max_width`` is the greatest number of features. Nothing here depends on row order.
+    """
+    rows = rows.select("asset_id", "features", "power_real", "weight")
+    means = ", ".join(f"sum(weight * get(features, {slot})) / sum(weight)" for slot in range(max_width))
+    return (
+        rows.join(materialize(_grids(rows, settings)), "asset_id")
+        .groupBy("asset_id", _centres().alias("centres"))
+        .agg(
+            F.expr(f"array({means}) AS features"),
+            # Decimals add up to the same total in any order.
+            F.expr("double(sum(CAST(weight * power_real AS decimal(28, 9)))) / sum(weight) AS power_real"),
+            F.expr("sum(weight) AS weight"),
+        )
+        .withColumn("features", F.expr("slice(features, 1, size(centres))"))
+    )
+
+
+def _centres() -> Column:
+    step = "ceil(greatest(least(value / top * steps, steps + 1), -steps))"
+    return F.expr(f"zip_with(features, tops, (value, top) -> ({step} - 0.5D) * top / steps)")
+
+
+def _grids(rows: DataFrame, settings: Settings) -> DataFrame:
+    """Per farm, each feature's top and the most ``steps`` at which the cells stay within budget."""
+    budget = f"least({settings.grid_cells}, greatest({settings.task_rows}, n_rows / {_ROWS_PER_CELL}))"
+    return (
+        rows.join(_tops(rows), "asset_id")
+        .withColumn("steps", F.expr(f"explode(array{_RESOLUTIONS})"))
+        .groupBy("asset_id", "tops", "steps")
+        .agg(F.approx_count_distinct(F.xxhash64(_centres())).alias("n_cells"), F.expr("sum(weight) AS n_rows"))
+        .where(f"n_cells <= {budget}")
+        .groupBy("asset_id", "tops")
+        .agg(F.expr("max(steps) AS steps"))
+    )
+
+
+def _tops(rows: DataFrame) -> DataFrame:
+    """An exact quantile of binary exponents; a quantile sketch would depend on row order."""
+    feature = Window.partitionBy("asset_id", "slot")
+    return (
+        rows.selectExpr("asset_id", "weight", "posexplode(features) AS (slot, value)")
+        .groupBy("asset_id", "slot", F.expr("ceil(log2(abs(value))) AS exponent"))
+        .agg(F.expr("sum(IF(value = 0, 0, weight)) AS n"))
+        .withColumn("covers", F.sum("n").over(feature.orderBy("exponent")) >= _COVERED_SHARE * F.sum("n").over(feature))
+        .groupBy("asset_id", "slot")
+        .agg(F.expr("pow(2, least(coalesce(min(IF(covers, exponent, NULL)), 0), 120)) AS top"))
+        .groupBy("asset_id")
+        .agg(F.expr("sort_array(collect_list(struct(slot, top))).top AS tops"))
+    )
