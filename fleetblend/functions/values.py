@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-METRIC_DECIMALS = 2
-
 
 def nan_to_null(value: str) -> Column:
     """The value with NaN as null. Spark sorts NaN above all numbers and lets it spoil averages."""
     return F.expr(f"nanvl({value}, NULL)").alias(value)
 
 
-def rounded(metric: Column | str) -> Column:
-    """A metric as it is reported and judged: rounded half-even to two decimals."""
-    return F.bround(metric, METRIC_DECIMALS)
+def rounded(metric: Column | str, decimals: int = 2) -> Column:
+    """A metric as it is reported and judged: rounded half-even.
+
+    The last bits of a sum depend on the order of its terms. They go first, so they decide no tie.
+    """
+    return F.bround(F.round(metric, decimals + 6), decimals)
 
 
 def _mean(value: str, weight: str | None) -> str:

@@ -84,8 +84,9 @@ def predict(
     predictor = Predictor(client, [model_type] if isinstance(model_type, str) else model_type)
     start, farms = run_time(start), client.farms(assets)
     offers = offers_in_horizon(client.source, farms, horizon_of(start, client.settings), client.settings)
-    runs, offers = (predictor.for_each_type(rows).withColumn("available_date", F.lit(start)) for rows in (farms, offers))
-    return predictor.publish(runs, predictor.score(offers))
+    runs = predictor.for_each_type(farms).withColumn("available_date", F.lit(start))
+    scored = predictor.score(predictor.for_each_type(offers)).withColumn("available_date", F.lit(start))
+    return predictor.publish(runs, scored)
 
 
 def predict_for_clients(

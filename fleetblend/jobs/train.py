@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from fleetblend.clients import Client
 from fleetblend.functions.times import run_time
-from fleetblend.models.fleet import baseline_errors, fit_and_test
+from fleetblend.models.fleet import Fits, baseline_errors, fit_and_test
 from fleetblend.operators.checks import READY, judge_models
 from fleetblend.operators.farms import Assets
 from fleetblend.operators.monitoring import champion_accuracy
-from fleetblend.operators.relational import union_all
 from fleetblend.operators.training_set import TrainingSet
 from fleetblend.settings import Settings
-from fleetblend.sources.schemas import FITTED_MODEL, PARAMS
+from fleetblend.sources.schemas import PARAMS
 from fleetblend.sources.scratch import materialize, scratch_scope
 
 _MODEL = ["asset_id", "model_type"]
@@ -86,13 +85,14 @@ def _params(model_types: Sequence[str], settings: Settings) -> Column:
 def _train_and_save(client: Client, runs: DataFrame, model_types: Sequence[str], as_of: datetime) -> None:
     settings = client.settings
     training = TrainingSet.build(client.source, runs.select("asset_id").distinct(), as_of, settings)
-    fits = union_all(
+    fits = Fits.union(
         fit_and_test(training.only(runs.where(F.col("model_type") == model_type)), [model_type])
         for model_type in model_types
     )
+    errors, models = (part.withColumnRenamed("label", "model_type") for part in fits)
     tested = (
         runs.join(training.farms.select("asset_id", "status", "n_rows", "providers", "input_example"), "asset_id")
-        .join(fits.select(*_MODEL, "mae", "rmse", "message"), _MODEL, "left")
+        .join(errors, _MODEL, "left")
         .join(baseline_errors(training), "asset_id", "left")
     )
     verdict = {
@@ -102,6 +102,6 @@ def _train_and_save(client: Client, runs: DataFrame, model_types: Sequence[str],
     outcomes = materialize(judge_models(tested, settings.quality_limits).withColumns(verdict))
 
     accepted = outcomes.where("accepted").withColumn("client_name", F.lit(client.name))
-    client.models.save_champions(fits.select(*_MODEL, *FITTED_MODEL.names, "payload").join(accepted, _MODEL))
+    client.models.save_champions(models.join(accepted, _MODEL))
     versions = client.registry(*model_types).versions.where(F.col("trained_at") == as_of)
     client.training_outcomes.append(outcomes.join(versions.select("run_id", "model_version"), "run_id", "left"))

@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -31,49 +31,59 @@ from fleetblend.settings import LINEAR
 from fleetblend.sources.schemas import BIGINT, BINARY, BOOLEAN, DOUBLE, FITTED_MODEL, INT, STRING, struct
 from fleetblend.sources.scratch import materialize
 
-_RESULT = struct(asset_id=BIGINT, label=STRING, mae=DOUBLE, rmse=DOUBLE, message=STRING)
-_FITS = struct(_RESULT, FITTED_MODEL, payload=BINARY, on_grid=BOOLEAN)
-_SHARD_ERRORS = struct(_RESULT, n_rows=BIGINT)
+_ERRORS = struct(asset_id=BIGINT, label=STRING, mae=DOUBLE, rmse=DOUBLE, message=STRING)
+_FITS = struct(_ERRORS, FITTED_MODEL, payload=BINARY, on_grid=BOOLEAN)
+_SHARD_ERRORS = struct(_ERRORS, n_rows=BIGINT)
 _STAGE_ERRORS = struct(asset_id=BIGINT, n_trees=INT, fit_squares=DOUBLE, test_squares=DOUBLE)
+_MODEL = ["asset_id", "label", *FITTED_MODEL.names, "payload"]
 _POINT = ["asset_id", "features", "power_real", "weight", "is_test"]
 
 # Fitting takes far longer per row than Spark assumes when it merges small partitions.
 _MIN_ROWS_PER_TASK = 4_000
 
 
-def fit_and_test(training: TrainingSet, model_types: Sequence[str], keep_models: bool = True) -> DataFrame:
-    """Fit each type on the farms' fitting days and measure it on their test days.
+class Fits(NamedTuple):
+    """Two rows for each ready farm and ``label``, kept apart because a model can be large.
 
-    One row per ready farm and ``model_type``, with the fitted model, ``mae`` and ``rmse`` as they
-    are reported, and a ``message`` if the farm failed.
+    ``errors`` has ``mae`` and ``rmse`` as they are reported, or a ``message`` if the farm failed.
+    ``models`` has the columns of the fitted model.
     """
+
+    errors: DataFrame
+    models: DataFrame
+
+    @classmethod
+    def union(cls, parts: Iterable[Fits]) -> Fits:
+        """The fits of all parts."""
+        return cls(*map(union_all, zip(*parts)))
+
+
+def fit_and_test(training: TrainingSet, model_types: Sequence[str], keep_models: bool = True) -> Fits:
+    """Fit each type on the farms' fitting days and measure it on their test days. Its name is the label."""
     learners = {name: learner_for(name, training.settings) for name in model_types if name != LINEAR}
-    parts = []
-    if learners:
-        parts.append(fit_and_test_learners(training, learners, keep_models).withColumnRenamed("label", "model_type"))
+    parts = [fit_and_test_learners(training, learners, keep_models)] if learners else []
     if LINEAR in model_types:
-        unused = {"importances": F.array(), "trees": F.array(), "payload": F.lit(None)}
-        tested = materialize(linear.held_out_errors(training.rows()).drop("n_test"))
-        parts.append(tested.withColumns({"model_type": F.lit(LINEAR), **unused}))
-    return union_all(parts)
+        constants = {"label": F.lit(LINEAR), "importances": F.array(), "trees": F.array(), "payload": F.lit(None)}
+        tested = materialize(linear.held_out_errors(training.rows())).withColumns(constants)
+        parts.append(Fits(tested.select(*_ERRORS.names), tested.select(*_MODEL)))
+    return Fits.union(parts)
 
 
-def fit_and_test_learners(training: TrainingSet, learners: Mapping[str, Learner], keep_models: bool) -> DataFrame:
+def fit_and_test_learners(training: TrainingSet, learners: Mapping[str, Learner], keep_models: bool) -> Fits:
     """As ``fit_and_test`` for learners under labels of one's choice. All share one pass over the rows."""
-    size = _measure(training)
-    fits = materialize(_fit(training, training.rows(), learners, size, keep_models))
-    if size.n_large:
-        on_grid = fits.where("on_grid AND message IS NULL")
-        errors = _test_in_shards(training, on_grid, learners)
-        tested = on_grid.drop("mae", "rmse", "message").join(errors, ["asset_id", "label"])
-        fits = fits.where("NOT on_grid OR message IS NOT NULL").unionByName(tested)
-    return fits.withColumns({"mae": rounded("mae"), "rmse": rounded("rmse")}).drop("on_grid")
+    fleet = _divide(training, training.rows())
+    fits = materialize(_fit(fleet, learners, keep_models))
+    errors = fits.where("NOT on_grid OR message IS NOT NULL").select(*_ERRORS.names)
+    if fleet.n_large:
+        untested = _with_shard_count(fits.where("on_grid AND message IS NULL"), training)
+        errors = errors.unionByName(_test_in_shards(fleet.large.where("is_test"), untested, learners))
+    return Fits(errors.withColumns({"mae": rounded("mae"), "rmse": rounded("rmse")}), fits.select(*_MODEL))
 
 
 def importances(training: TrainingSet, learner: Learner) -> DataFrame:
     """``(asset_id, importances)`` of models fitted on all rows of each ready farm."""
-    rows = training.rows().withColumn("is_test", F.lit(False))
-    return _fit(training, rows, {"": learner}, _measure(training), False).select("asset_id", "importances")
+    fleet = _divide(training, training.rows().withColumn("is_test", F.lit(False)))
+    return _fit(fleet, {"": learner}, keep_models=False).select("asset_id", "importances")
 
 
 def loss_curves(training: TrainingSet, learner: BoostedTrees) -> DataFrame:
@@ -86,7 +96,7 @@ def loss_curves(training: TrainingSet, learner: BoostedTrees) -> DataFrame:
         farm, n_trees = pa.repeat(shard["asset_id"][0], len(errors)), np.arange(len(errors))
         return pa.table([farm, n_trees, squares[:, ~is_test].sum(axis=1), squares[:, is_test].sum(axis=1)], schema)
 
-    models = _fit(training, training.rows(), {"": learner}, _measure(training), True)
+    models = _fit(_divide(training, training.rows()), {"": learner}, keep_models=True)
     rows = training.rows().select(*_POINT, "shard")
     return (
         apply_to_shards(rows, _with_shard_count(models, training), "asset_id", shard_errors, _STAGE_ERRORS)
@@ -103,10 +113,12 @@ def baseline_errors(training: TrainingSet) -> DataFrame:
     return tested.groupBy("asset_id").agg(rounded(rmse("power_real - mean", "weight")).alias("baseline_rmse"))
 
 
-class _Size(NamedTuple):
-    small_rows: int
-    n_large: int
-    max_width: int
+class _DividedFleet(NamedTuple):
+    small: DataFrame
+    n_small_rows: int
+    n_large: int = 0
+    large: DataFrame | None = None
+    cells: DataFrame | None = None
 
 
 class _Farm(NamedTuple):
@@ -115,14 +127,17 @@ class _Farm(NamedTuple):
     test_rows: pa.RecordBatch
 
 
-def _is_large(training: TrainingSet) -> Column:
-    return F.col("n_rows") > training.settings.task_rows
-
-
-def _measure(training: TrainingSet) -> _Size:
-    large = _is_large(training)
-    totals = [F.sum(F.when(~large, F.col("n_rows"))), F.count_if(large), F.max(F.size("providers"))]
-    return _Size(*(total or 0 for total in training.ready_farms().agg(*totals).first()))
+def _divide(training: TrainingSet, rows: DataFrame) -> _DividedFleet:
+    """Separate the farms that fit into a task from the large ones, and put those on a grid."""
+    is_large = F.col("n_rows") > training.settings.task_rows
+    sizes = [F.sum(F.when(~is_large, F.col("n_rows"))), F.count_if(is_large), F.max(F.size("providers"))]
+    n_small_rows, n_large, max_width = (size or 0 for size in training.ready_farms().agg(*sizes).first())
+    small = rows.where(~is_large).select(*_POINT)
+    if not n_large:
+        return _DividedFleet(small, n_small_rows)
+    large = materialize(rows.where(is_large).select(*_POINT, "shard"))
+    cells = grid_cells(large.where("NOT is_test"), max_width, training.settings)
+    return _DividedFleet(small, n_small_rows, n_large, large, cells.withColumn("is_test", F.lit(False)))
 
 
 def _with_shard_count(models: DataFrame, training: TrainingSet) -> DataFrame:
@@ -131,16 +146,12 @@ def _with_shard_count(models: DataFrame, training: TrainingSet) -> DataFrame:
     return stored.join(training.farms.select("asset_id", n_shards), "asset_id")
 
 
-def _fit(
-    training: TrainingSet, rows: DataFrame, learners: Mapping[str, Learner], size: _Size, keep_models: bool
-) -> DataFrame:
-    large = _is_large(training)
-    n_tasks = math.ceil(size.small_rows / _MIN_ROWS_PER_TASK)
-    fits = _fit_in_tasks(rows.where(~large).select(*_POINT), learners, n_tasks, keep_models)
-    if not size.n_large:
+def _fit(fleet: _DividedFleet, learners: Mapping[str, Learner], keep_models: bool) -> DataFrame:
+    fits = _fit_in_tasks(fleet.small, learners, math.ceil(fleet.n_small_rows / _MIN_ROWS_PER_TASK), keep_models)
+    if not fleet.n_large:
         return fits
-    cells = grid_cells(rows.where(large).where("NOT is_test"), size.max_width, training.settings)
-    return _fit_in_tasks(cells.withColumn("is_test", F.lit(False)), learners, size.n_large, True).unionByName(fits)
+    # The longest tasks start first. Their models are always kept, as they have yet to be tested.
+    return _fit_in_tasks(fleet.cells, learners, fleet.n_large, keep_models=True).unionByName(fits)
 
 
 def _fit_in_tasks(points: DataFrame, learners: Mapping[str, Learner], n_tasks: int, keep_models: bool) -> DataFrame:
@@ -210,7 +221,7 @@ def _model_row(model: dict[str, Any], schema: pa.Schema, keep_model: bool) -> pa
     return batch
 
 
-def _test_in_shards(training: TrainingSet, models: DataFrame, learners: Mapping[str, Learner]) -> DataFrame:
+def _test_in_shards(rows: DataFrame, models: DataFrame, learners: Mapping[str, Learner]) -> DataFrame:
     schema = to_arrow_schema(_SHARD_ERRORS)
 
     def shard_errors(shard: pa.RecordBatch, own_models: pa.Table) -> pa.Table:
@@ -221,12 +232,13 @@ def _test_in_shards(training: TrainingSet, models: DataFrame, learners: Mapping[
         ]
         return pa.Table.from_pylist(results, schema)
 
-    rows = training.rows().where(_is_large(training)).where("is_test").select(*_POINT, "shard")
-    shards = apply_to_shards(rows, _with_shard_count(models, training), "asset_id", shard_errors, _SHARD_ERRORS)
     succeeded = F.expr("count(message) = 0")
-    errors = shards.groupBy("asset_id", "label").agg(
-        F.when(succeeded, mae("mae", "n_rows")).alias("mae"),
-        F.when(succeeded, rmse("rmse", "n_rows")).alias("rmse"),
-        F.expr("min(message) AS message"),
+    return (
+        apply_to_shards(rows, models, "asset_id", shard_errors, _SHARD_ERRORS)
+        .groupBy("asset_id", "label")
+        .agg(
+            F.when(succeeded, mae("mae", "n_rows")).alias("mae"),
+            F.when(succeeded, rmse("rmse", "n_rows")).alias("rmse"),
+            F.expr("min(message) AS message"),
+        )
     )
-    return materialize(errors)

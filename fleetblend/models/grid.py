@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from fleetblend.settings import Settings
 from fleetblend.sources.scratch import materialize
 
-# Candidate numbers of steps between 0 and a feature's top. The finest that fits is used.
-_RESOLUTIONS = (256, 128, 64, 48, 32, 24, 16, 12, 8, 4, 2, 1)
+# Candidate widths of a cell, in 256ths of each feature's top. The narrowest that fits is used.
+# Grid lines and centres are then exact binary fractions, also in single precision.
+_CELL_WIDTHS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 64, 256)
 _ROWS_PER_CELL = 10
 
 # A feature's top is the power of two above this share of its non-zero magnitudes. Values beyond
@@ -46,21 +47,22 @@ def grid_cells(rows: DataFrame, max_width: int, settings: Settings) -> DataFrame
 
 
 def _centres() -> Column:
-    step = "ceil(greatest(least(value / top * steps, steps + 1), -steps))"
-    return F.expr(f"zip_with(features, tops, (value, top) -> ({step} - 0.5D) * top / steps)")
+    step = "(top / 256 * width)"
+    index = f"ceil(greatest(least(value, top + {step}), -top) / {step})"
+    return F.expr(f"zip_with(features, tops, (value, top) -> ({index} - 0.5D) * {step})")
 
 
 def _grids(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Per farm, each feature's top and the most ``steps`` at which the cells stay within budget."""
+    """Per farm, each feature's top and the least ``width`` at which the cells stay within budget."""
     budget = f"least({settings.grid_cells}, greatest({settings.task_rows}, n_rows / {_ROWS_PER_CELL}))"
     return (
         rows.join(_tops(rows), "asset_id")
-        .withColumn("steps", F.expr(f"explode(array{_RESOLUTIONS})"))
-        .groupBy("asset_id", "tops", "steps")
-        .agg(F.approx_count_distinct(F.xxhash64(_centres())).alias("n_cells"), F.expr("sum(weight) AS n_rows"))
+        .withColumn("width", F.expr(f"explode(array{_CELL_WIDTHS})"))
+        .groupBy("asset_id", "tops", "width")
+        .agg(F.approx_count_distinct(F.xxhash64(_centres()), 0.1).alias("n_cells"), F.expr("sum(weight) AS n_rows"))
         .where(f"n_cells <= {budget}")
         .groupBy("asset_id", "tops")
-        .agg(F.expr("max(steps) AS steps"))
+        .agg(F.expr("min(width) AS width"))
     )
 
 

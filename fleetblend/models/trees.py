@@ -7,7 +7,6 @@ however small the single trees are.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +17,9 @@ LEAF = -1
 # A split must gain more than this share of its node's score; less is rounding noise.
 _MIN_GAIN = 1e-13
 
+# Keeps an empty side from being divided by zero, and changes no other weight.
+_TINY = 1e-30
+
 
 class Trees(NamedTuple):
     """The nodes of several trees, tree after tree. Children are numbered within their tree."""
@@ -100,46 +102,52 @@ def grow(points: Points, target: np.ndarray, max_depth: int | None, min_leaf: fl
     A leaf gives ``sum(weight * target) / (sum(weight) + l2)`` and weighs at least ``min_leaf``.
     """
     sizes, columns, order, weight = points
-    n_trees, width = len(sizes), len(columns)
-    mass = weight * target
-    units, unit_size = _fixed_point(mass, sizes)
-    tree, levels, n_nodes = np.arange(n_trees, dtype=np.min_scalar_type(n_trees)), [], 0
-    fitted, side = np.empty(len(mass)), np.empty(len(mass), np.int8)
-    for depth in count():
-        starts, members = _starts(sizes), order[0]
-        value = np.add.reduceat(mass[members], starts) / (np.add.reduceat(weight[members], starts) + l2)
-        fitted[members] = np.repeat(value, sizes)
-        feature, cut, gain = np.full(len(sizes), LEAF), starts, np.zeros(len(sizes))
-        if depth != max_depth:
-            feature, cut, gain = _best_splits(Points(sizes, columns, order, weight), units, min_leaf, l2)
-        splits = np.flatnonzero(feature != LEAF)
-        used, last_left = feature[splits], cut[splits]
-        below, above = (columns[used, order[used, last_left + step]].astype(float) for step in (0, 1))
-        threshold, children = np.zeros(len(sizes)), np.full((2, len(sizes)), LEAF)
-        threshold[splits] = (below + above) / 2
-        n_nodes += len(sizes)
-        children[:, splits] = n_nodes + np.arange(2 * len(splits)).reshape(2, -1)
-        levels.append((tree, gain, feature, threshold, *children, value))
-        if not len(splits):
+    n_trees, (width, n_points) = len(sizes), columns.shape
+    units, unit_size = _fixed_point(weight * target, sizes)
+    open_nodes, n_nodes = np.arange(n_trees), n_trees
+    node_of = np.repeat(open_nodes, sizes)
+    tree, feature, left, right = np.full((4, 2 * n_points), LEAF, np.int32)
+    threshold, gain, side = np.zeros(2 * n_points), np.zeros(2 * n_points), np.full(2 * n_points, LEAF, np.int8)
+    tree[open_nodes] = open_nodes
+    for _ in range(max_depth or n_points):
+        if not len(open_nodes):
             break
-        # All left children come first, then all right ones, which keeps every line of ``order``
-        # sorted within its nodes without sorting again.
-        place, chosen = np.arange(len(members)), np.repeat(feature, sizes)
-        side[order[chosen, place]] = np.where(chosen == LEAF, LEAF, place > np.repeat(cut, sizes))
-        sides = side[order].ravel()
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        line, cut, gains = _best_splits(Points(sizes, columns, order, weight), owner, units, min_leaf, l2)
+        splits = np.flatnonzero(gains)
+        parents, last_left = open_nodes[splits], cut[splits]
+        children = np.arange(n_nodes, n_nodes + 2 * len(splits)).reshape(2, -1)
+        n_nodes += children.size
+
+        place = np.arange(len(owner))
+        members = order.take(line.take(owner) * len(owner) + place)
+        below, above = (columns.take(line[splits] * n_points + members[last_left + step]) for step in (0, 1))
+        feature[parents], threshold[parents] = line[splits], (below.astype(float) + above) / 2
+        (left[parents], right[parents]), gain[parents], tree[children] = children, gains[splits], tree[parents]
+        successor = np.array([open_nodes, open_nodes])
+        successor[0, splits], successor[1, splits] = children
+        node_of[members] = successor.take(owner + len(sizes) * (place > cut.take(owner)))
+
+        # Children with several points stay open: all left ones first, then all right ones. That
+        # keeps every line of ``order`` sorted within its nodes without sorting again.
+        n_left = last_left - _starts(sizes)[splits] + 1
+        sizes = np.array([n_left, sizes[splits] - n_left])
+        side[open_nodes], side[children] = LEAF, (sizes > 1) * [[1], [2]] - 1
+        sides = side.take(node_of).take(order).ravel()
         order = np.hstack([order.ravel().compress(sides == way).reshape(width, -1) for way in (0, 1)])
-        n_left = last_left - starts[splits] + 1
-        sizes, tree = np.concatenate([n_left, sizes[splits] - n_left]), np.tile(tree[splits], 2)
+        still_open = np.flatnonzero(sizes > 1)
+        open_nodes, sizes = children.take(still_open), sizes.take(still_open)
 
-    tree, gain, feature, threshold, left, right, value = map(np.concatenate, zip(*levels))
-    by_tree, tree_sizes = np.argsort(tree, kind="stable"), np.bincount(tree)
+    value = np.bincount(node_of, weight * target, n_nodes) / (np.bincount(node_of, weight, n_nodes).clip(1) + l2)
+    tree, feature = tree[:n_nodes], feature[:n_nodes]
+    by_tree, tree_sizes = np.argsort(tree.astype(np.min_scalar_type(n_trees)), kind="stable"), np.bincount(tree)
     number = np.full(n_nodes + 1, LEAF, np.int32)
     number[by_tree] = np.arange(n_nodes) - np.repeat(_starts(tree_sizes), tree_sizes)
-    nodes = (feature.astype(np.int32), threshold, number[left], number[right], value)
-    slot = tree.astype(np.intp) * width + np.maximum(feature, 0)
-    gain, n_splits = (np.bincount(slot, part, n_trees * width).reshape(-1, width) for part in (gain, feature >= 0))
-    trees = Trees(tree_sizes, *(field[by_tree] for field in nodes))
-    return Growth(trees, fitted, gain * unit_size[:, None] ** 2, n_splits)
+    fields = (feature, threshold, number.take(left[:n_nodes]), number.take(right[:n_nodes]), value)
+    slot = tree * width + feature.clip(0)
+    totals = [np.bincount(slot, part, n_trees * width).reshape(-1, width) for part in (gain[:n_nodes], feature != LEAF)]
+    trees = Trees(tree_sizes, *(field.take(by_tree) for field in fields))
+    return Growth(trees, value.take(node_of), totals[0] * unit_size[:, None] ** 2, totals[1])
 
 
 def _starts(sizes: np.ndarray) -> np.ndarray:
@@ -147,42 +155,49 @@ def _starts(sizes: np.ndarray) -> np.ndarray:
 
 
 def _fixed_point(mass: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Masses as whole numbers of a unit per tree. Running sums of them are exact, so a tree does
-    not depend on which other trees grow beside it."""
+    """Masses as whole numbers of one unit per tree, and those units.
+
+    Running sums of whole numbers are exact, so a tree does not depend on those that grow beside it.
+    """
     exponent = np.frexp(np.maximum.reduceat(np.abs(mass), _starts(sizes)) * sizes)[1] - 52
     return np.rint(np.ldexp(mass, -np.repeat(exponent, sizes))).astype(np.int64), np.ldexp(1.0, exponent)
 
 
-def _best_splits(nodes: Points, units: np.ndarray, min_leaf: float, l2: float) -> tuple[np.ndarray, ...]:
-    """Per node: the best feature (or ``LEAF``), the place of the last point to go left, and the gain."""
+def _best_splits(
+    nodes: Points, owner: np.ndarray, units: np.ndarray, min_leaf: float, l2: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node: the best feature, the place of the last point to go left, and the gain, 0 if there is none."""
     sizes, columns, order, weight = nodes
-    starts, (width, n_points) = _starts(sizes), order.shape
-    ends = starts + sizes - 1
+    ends, width = sizes.cumsum() - 1, len(columns)
 
-    def both_sides(amount: np.ndarray) -> tuple[np.ndarray, ...]:
-        sums = amount[order]
-        total = np.add.reduceat(sums[0], starts)
-        sums[:, starts[1:]] -= total[:-1]
-        left = sums.cumsum(axis=1, out=sums).astype(float)
-        return left, np.repeat(total.astype(float), sizes) - left, total
+    def both_sides(amount: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        running = amount.take(order).cumsum(axis=1)
+        after = running[0].take(ends)
+        before = np.concatenate([[0], after[:-1]])
+        running -= before.take(owner)
+        left, total = running.astype(float), after - before
+        return left, total.astype(float).take(owner) - left, total
 
-    left_mass, right_mass, mass = both_sides(units)
+    score, right_score, mass = both_sides(units)
     left_weight, right_weight, node_weight = both_sides(weight)
-    values = columns.ravel()[order + np.arange(width)[:, None] * columns.shape[1]]
-    allowed = np.minimum(left_weight, right_weight) >= max(min_leaf, 1)
+    values = np.array([feature.take(line) for feature, line in zip(columns, order)])
+    allowed = (left_weight >= min_leaf) & (right_weight >= max(min_leaf, 1))
     allowed[:, :-1] &= values[:, :-1] != values[:, 1:]
-    right_weight[:, ends] = 1
-    score = (left_mass**2 / (left_weight + l2) + right_mass**2 / (right_weight + l2)) * allowed
-
-    by_feature = np.maximum.reduceat(score, starts, axis=1)
-    best = by_feature.max(axis=0)
+    for side_score, side_weight in ((score, left_weight), (right_score, right_weight)):
+        side_weight += l2 or _TINY
+        side_score *= side_score
+        side_score /= side_weight
+    score += right_score
+    score *= allowed
+
+    best_here, best, cut = score.max(axis=0), np.zeros(len(sizes)), ends.copy()
+    np.maximum.at(best, owner, best_here)
+    hits = np.flatnonzero(best_here == best.take(owner))
+    np.minimum.at(cut, owner.take(hits), hits)
     # Small nodes are often split equally well by several features. Letting the node's content
     # decide whose turn it is keeps the first provider from collecting all that importance.
-    turn = (np.arange(width)[:, None] + mass % 8191) % width
-    feature = np.where(by_feature == best, turn, -1).argmax(axis=0)
-    place = np.arange(n_points)
-    reaches_best = score[np.repeat(feature, sizes), place] == np.repeat(best, sizes)
-    cut = np.minimum.reduceat(np.where(reaches_best, place, n_points), starts)
+    lines = np.arange(width)[:, None]
+    turn = lines + width * (lines <= mass % 8191 % width)
+    feature = (turn * (score.take(cut, axis=1) == best)).max(axis=0) % width
     gain = best - mass.astype(float) ** 2 / (node_weight + l2)
-    worthwhile = gain > _MIN_GAIN * best
-    return np.where(worthwhile, feature, LEAF), cut, gain * worthwhile
+    return feature, cut, gain * (gain > _MIN_GAIN * best)

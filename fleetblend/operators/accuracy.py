@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from fleetblend.operators.forecasts import ISSUE_KEY, TARGET_KEY, provider_cells, read_forecasts
+from fleetblend.operators.forecasts import TARGET_KEY, all_offers, list_providers, provider_cells, read_forecasts
 from fleetblend.operators.readings import actuals, read_readings
 from fleetblend.settings import Settings
 from fleetblend.sources.readers import Source
@@ -36,15 +36,17 @@ def cell_errors(source: Source, settings: Settings) -> DataFrame:
     return measured.withColumn("error", F.expr("power_forecast - actual"))
 
 
-def error_correlations(errors: DataFrame) -> DataFrame:
+def error_correlations(source: Source, settings: Settings) -> DataFrame:
     """For every two providers, the Pearson ``correlation`` of their errors in the ``n_shared`` offers of both.
 
     Pairs of cells are never formed. Each Arrow batch of offers is reduced to centred moments per
     pair of providers, and those are combined as in Chan, Golub and LeVeque (1979). The correlation
     is null if either provider's errors are all equal.
     """
-    offers = errors.groupBy(*ISSUE_KEY).agg(F.expr("collect_list(struct(provider_id, error)) AS cells"))
-    parts = materialize(offers.where("size(cells) > 1").select("cells").mapInArrow(_batch_moments, _MOMENTS))
+    issued = read_forecasts(source)
+    offers = all_offers(issued, list_providers(issued)).join(actuals(read_readings(source), settings), TARGET_KEY)
+    cells = offers.selectExpr("map_entries(forecasts) AS cells", "actual")
+    parts = materialize(cells.mapInArrow(_batch_moments, _MOMENTS))
     totals = parts.groupBy(*_PAIR).agg(
         F.expr("sum(n) AS n_shared"),
         *(F.expr(f"sum(n * mean_{side}) / sum(n) AS centre_{side}") for side in "ab"),
@@ -59,11 +61,11 @@ def error_correlations(errors: DataFrame) -> DataFrame:
 def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = to_arrow_schema(_MOMENTS)
     for batch in batches:
-        cells = batch["cells"].flatten()
-        providers, line = np.unique(cells.field("provider_id").to_numpy(), return_inverse=True)
-        place = line, batch["cells"].value_parent_indices().to_numpy()
+        cells, offer = batch["cells"].flatten(), batch["cells"].value_parent_indices().to_numpy()
+        providers, line = np.unique(cells.field("key").to_numpy(), return_inverse=True)
         errors, present = np.zeros((len(providers), len(batch))), np.zeros((len(providers), len(batch)), bool)
-        errors[place], present[place] = cells.field("error").to_numpy(), True
+        errors[line, offer] = cells.field("value").to_numpy() - batch["actual"].to_numpy()[offer]
+        present[line, offer] = True
         moments = []
         for a, b in zip(*np.nonzero(np.triu(present @ present.T, 1))):
             shared = errors[[a, b]].compress(present[a] & present[b], axis=1)

@@ -23,7 +23,8 @@ TARGET_KEY = ["asset_id", "prediction_date"]
 ISSUE_KEY = ["asset_id", "available_date", "prediction_date"]
 CELL_KEY = [*ISSUE_KEY, "provider_id"]
 
-_PROVIDER_COLUMN = "provider_"
+# Spark generates no code for an aggregation with many more columns than this.
+_MAX_PROVIDER_COLUMNS = 40
 
 
 def tidy_forecasts(stored: DataFrame) -> DataFrame:
@@ -68,23 +69,46 @@ def provider_cells(forecasts: DataFrame) -> DataFrame:
     return complete(forecasts).groupBy(*CELL_KEY).agg(F.avg("power_forecast").alias("power_forecast"))
 
 
-def all_offers(forecasts: DataFrame) -> DataFrame:
-    """One offer for each asset, issue and target with a cell. It holds one entry per provider."""
-    by_provider = "map_from_entries(sort_array(collect_list(struct(provider_id, power_forecast))))"
-    return provider_cells(forecasts).groupBy(*ISSUE_KEY).agg(F.expr(by_provider).alias("forecasts"))
+def list_providers(forecasts: DataFrame, at_most: int = _MAX_PROVIDER_COLUMNS) -> list[int] | None:
+    """The provider ids in ascending order, or None if there are more than ``at_most``."""
+    found = forecasts.select("provider_id").where("provider_id IS NOT NULL").distinct().take(at_most + 1)
+    return sorted(provider for (provider,) in found) if len(found) <= at_most else None
+
+
+def all_offers(forecasts: DataFrame, providers: Sequence[int] | None = None) -> DataFrame:
+    """One offer for each asset, issue and target that has a cell, with its providers ascending.
+
+    Given a list that includes all ``providers``, this is one hash aggregation, and the shuffle
+    carries offers. Otherwise it takes two, for any number of providers, and both carry cells.
+    """
+    if not providers:
+        by_provider = "map_from_entries(sort_array(collect_list(struct(provider_id, power_forecast))))"
+        return provider_cells(forecasts).groupBy(*ISSUE_KEY).agg(F.expr(by_provider).alias("forecasts"))
+    entries = ", ".join(f"struct({provider}L AS id, {_column_of(provider)} AS value)" for provider in sorted(providers))
+    by_provider = f"map_from_entries(filter(array({entries}), entry -> entry.value IS NOT NULL))"
+    return wide_offers(forecasts, providers).select(*ISSUE_KEY, F.expr(by_provider).alias("forecasts"))
+
+
+def wide_offers(forecasts: DataFrame, providers: Sequence[int]) -> DataFrame:
+    """Offers with a column ``provider_<id>`` for each of ``providers``, null where it has no cell."""
+    cells = (f"avg(IF(provider_id = {p}L, power_forecast, NULL)) AS {_column_of(p)}" for p in providers)
+    return complete(forecasts).groupBy(*ISSUE_KEY).agg(*map(F.expr, cells))
 
 
 def widen(offers: DataFrame) -> DataFrame:
-    """Offers with a column ``provider_<id>`` for each provider in the data, in ascending order.
+    """Offers in the form of ``wide_offers``, for the providers that occur in them.
 
     Like Spark's ``pivot``, it refuses more providers than ``spark.sql.pivotMaxValues``.
     """
     allowed = int(offers.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = offers.selectExpr("explode(map_keys(forecasts))").distinct().take(allowed + 1)
-    if len(found) > allowed:
+    providers = list_providers(offers.selectExpr("explode(map_keys(forecasts)) AS provider_id"), allowed)
+    if providers is None:
         raise ValueError(f"more than {allowed} providers; raise spark.sql.pivotMaxValues for a wide table")
-    columns = [f"forecasts[{provider}L] AS `{_PROVIDER_COLUMN}{provider}`" for (provider,) in sorted(found)]
-    return offers.selectExpr(*ISSUE_KEY, *columns)
+    return offers.selectExpr(*ISSUE_KEY, *(f"forecasts[{p}L] AS {_column_of(p)}" for p in providers))
+
+
+def _column_of(provider: int) -> str:
+    return f"`provider_{provider}`"
 
 
 def newest_rows(forecasts: DataFrame) -> DataFrame:

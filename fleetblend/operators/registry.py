@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetblend.functions.times import epoch_day
-from fleetblend.functions.values import nan_to_null
+from fleetblend.functions.values import nan_to_null, rounded
 from fleetblend.operators.relational import join_null_safe, latest_per_key, running_total
 from fleetblend.sources.schemas import MODEL_KEY
+from fleetblend.sources.scratch import materialize
 
 CHAMPION = "champion"
 CHALLENGER = "challenger"
@@ -84,8 +85,8 @@ def next_versions(candidates: DataFrame, versions: DataFrame) -> DataFrame:
     numbers = join_null_safe(ranked, highest, MODEL_KEY, "left").select(
         "run_id", run_name().alias("run_name"), F.expr("int(coalesce(highest, 0) + rank) AS model_version")
     )
-    # The fitted models, which can be large, take part in this last join only.
-    return candidates.join(numbers, "run_id")
+    # Fitted models can be large. Knowing how small the numbers are, Spark need not shuffle them.
+    return candidates.join(materialize(numbers), "run_id")
 
 
 def alias_moves(targets: DataFrame, alias: str, log: DataFrame) -> DataFrame:
@@ -141,12 +142,20 @@ def provider_weights(models: DataFrame, weights: str) -> DataFrame:
     absolute weights, to one decimal, and 0 if that sum is. Ties keep the providers' order. The
     ranking happens inside each row, so nothing is shuffled.
     """
-    shares = f"""transform({weights}, (weight, slot) -> named_struct(
-        'weight_pct', coalesce(bround(try_divide(100 * abs(weight), _total), 1), 0D),
-        '_priority', -slot, 'provider_id', providers[slot], 'weight', weight))"""
+
+    def share(weight: Column, slot: Column) -> Column:
+        percentage = F.coalesce(rounded(F.try_divide(100 * F.abs(weight), "_total"), 1), F.lit(0.0))
+        return F.struct(
+            percentage.alias("weight_pct"),
+            (-slot).alias("_priority"),
+            F.col("providers")[slot].alias("provider_id"),
+            weight.alias("weight"),
+        )
+
+    ranked = F.posexplode(F.sort_array(F.transform(weights, share), asc=False)).alias("_rank", "_share")
     return (
         models.withColumn("_total", F.expr(f"aggregate({weights}, 0D, (total, weight) -> total + abs(weight))"))
-        .select(*models.columns, F.expr(f"posexplode(sort_array({shares}, false)) AS (_rank, _share)"))
-        .select(*models.columns, "_share.*", F.expr("_rank + 1 AS weight_rank"))
+        .select(*models.columns, ranked)
+        .selectExpr(*models.columns, "_share.*", "_rank + 1 AS weight_rank")
         .drop("_priority")
     )

@@ -24,13 +24,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str, *also: Column) -> DataFrame:
-    """The whole row with the greatest ``order`` for each key, and any further aggregates.
+    """The row with the greatest ``order``, which must not tie, for each key; and any further aggregates.
 
-    As an aggregation it reduces each partition before the shuffle, which a window would not.
+    As an aggregation it reduces each partition before the shuffle, and it needs no sort.
     """
-    others = [name for name in rows.columns if name not in key]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), order).alias("_row"), *also)
-    return latest.select(*key, "_row.*", *latest.columns[len(key) + 1 :])
+    others = (F.expr(f"max_by({name}, {order}) AS {name}") for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*others, *also)
 
 
 def running_total(

@@ -31,8 +31,9 @@ def resolve_requests(requests: DataFrame, farms: DataFrame, names: DataFrame, se
              WHEN model_type_id IS NULL THEN 'bad_model'
              WHEN asset_id IS NOT NULL AND type_name IS NULL THEN 'not_a_farm'
              ELSE '{ACCEPTED}' END"""
+    model_type = F.coalesce(F.expr("nullif(model_type, '')"), F.lit(settings.default_model_type))
     judged = (
-        requests.withColumn("model_type", F.coalesce(F.expr("nullif(model_type, '')"), F.lit(settings.default_model_type)))
+        requests.withColumn("model_type", model_type)
         .join(model_type_ids(names, settings), "model_type", "left")
         .join(farms, "asset_id", "left")
         .withColumn("status", F.expr(status))

@@ -16,7 +16,7 @@ from fleetblend.functions.features import all_finite, filled_features, provider_
 from fleetblend.functions.times import utc_day
 from fleetblend.operators.checks import READY, training_verdict
 from fleetblend.operators.farms import of_assets
-from fleetblend.operators.forecasts import TARGET_KEY, all_offers, forecast_history
+from fleetblend.operators.forecasts import TARGET_KEY, all_offers, forecast_history, list_providers
 from fleetblend.operators.readings import in_range, reading_history, weighted
 from fleetblend.operators.relational import shard_count, shard_of
 from fleetblend.operators.split import mark_test_days
@@ -29,6 +29,12 @@ PAIR_IDENTITY = ["available_date", "prediction_date", "power_real"]
 PAIR_COUNTS = ["n_rows", "n_out_of_range", "n_missing", "n_infinite"]
 
 
+def training_offers(source: Source, farms: DataFrame, as_of: datetime, settings: Settings) -> DataFrame:
+    """The farms' offers of the training interval."""
+    history = forecast_history(source, as_of, settings)
+    return all_offers(of_assets(history, farms), list_providers(history))
+
+
 def pair_with_readings(offers: DataFrame, readings: DataFrame) -> DataFrame:
     """Match every offer, whenever it was issued, with the readings of its asset and target time."""
     return offers.join(weighted(readings), TARGET_KEY)
@@ -36,8 +42,8 @@ def pair_with_readings(offers: DataFrame, readings: DataFrame) -> DataFrame:
 
 def training_pairs(source: Source, farms: DataFrame, as_of: datetime, settings: Settings) -> DataFrame:
     """The farms' pairs of the training interval. The readings are not checked yet."""
-    offers = all_offers(of_assets(forecast_history(source, as_of, settings), farms))
-    return pair_with_readings(offers, of_assets(reading_history(source, as_of, settings), farms))
+    readings = of_assets(reading_history(source, as_of, settings), farms)
+    return pair_with_readings(training_offers(source, farms, as_of, settings), readings)
 
 
 def pair_counts(settings: Settings) -> list[Column]:

@@ -32,7 +32,8 @@ def pivot_providers(spark: SparkSession, folder: str, scenario: Scenario = DEFAU
     The same rows go to the client's table ``forecasts_by_provider`` with a column per provider.
     """
     client = scenario.client(spark, folder)
-    offers = materialize(forecasts.all_offers(forecasts.read_forecasts(client.source)))
+    issued = forecasts.read_forecasts(client.source)
+    offers = materialize(forecasts.all_offers(issued, forecasts.list_providers(issued)))
     wide = forecasts.widen(offers)
     AppendTable(spark, f"{client.home}/forecasts_by_provider", wide.schema).replace(wide)
     return offers.selectExpr(

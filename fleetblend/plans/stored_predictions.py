@@ -9,7 +9,7 @@ from fleetblend.functions.times import lead_days
 from fleetblend.functions.values import exact_errors
 from fleetblend.jobs.predict import apply_writes
 from fleetblend.operators.forecasts import TARGET_KEY
-from fleetblend.operators.predictions import in_force, winning_writes
+from fleetblend.operators.predictions import in_force
 from fleetblend.operators.readings import actuals, read_readings
 from fleetblend.plans.scenario import DEFAULT, Scenario
 from fleetblend.sources.readers import ParquetSource

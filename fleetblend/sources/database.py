@@ -5,21 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import timedelta
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from fleetblend.functions.parsing import parse_time
-from fleetblend.functions.times import as_utc
 from fleetblend.functions.values import nan_to_null
 from fleetblend.sources.readers import Period, Source
-from fleetblend.sources.schemas import DOUBLE, TABLES, TIME_COLUMNS, TIMESTAMP
+from fleetblend.sources.schemas import BIGINT, DOUBLE, STRING, TABLES, TIME_COLUMNS, TIMESTAMP
 from fleetblend.sources.tables import conform
 
-_ROWS_PER_TRIP = "10000"
+_ROWS_PER_TRIP = 10_000
 
 
 @dataclass(frozen=True)
@@ -28,7 +26,7 @@ class Connection:
 
     ``tables`` maps a table's usual name to its name there, such as ``data_lake.asset``.
     ``zoned_times`` says that time columns are ``TIMESTAMP WITH TIME ZONE``. Otherwise they hold
-    UTC without a zone and travel as text, as JDBC would read them in each machine's own zone.
+    UTC without a zone, and travel as numbers and text, since JDBC would apply each machine's zone.
     """
 
     url: str = field(repr=False)
@@ -39,15 +37,18 @@ class Connection:
 
 
 class DatabaseSource(Source):
-    """Reads large tables in parallel time ranges, with the period filtered by the database."""
+    """Reads large tables in parallel time ranges, and writes through staging tables."""
 
     def __init__(self, spark: SparkSession, connection: Connection):
         super().__init__(spark)
         self.connection = connection
-
-    def name_of(self, table: str) -> str:
-        """The table's name in the database."""
-        return self.connection.tables.get(table, table)
+        self._options = {"url": connection.url, **connection.properties}
+        self._sql_types = {
+            BIGINT: "BIGINT",
+            DOUBLE: "DOUBLE PRECISION",
+            STRING: "VARCHAR(32000)",
+            TIMESTAMP: "TIMESTAMP WITH TIME ZONE" if connection.zoned_times else "TIMESTAMP",
+        }
 
     def execute(self, *statements: str) -> None:
         """Run the statements in one transaction."""
@@ -66,79 +67,126 @@ class DatabaseSource(Source):
                 session.rollback()
                 raise
 
+    def create_table(self, table: str, key: Sequence[str] = ()) -> None:
+        """Set up one of the declared tables for a new client, with a primary key if one is given."""
+        self._create(self._name_of(table), table, key)
+
     def insert(self, table: str, rows: DataFrame) -> None:
-        """Add rows from parallel tasks, storing NaN as null. A retried task may add its rows twice."""
-        stored = rows.select(*map(self._for_database, rows.schema))
-        writer = stored.write.options(numPartitions=self.connection.max_connections, batchsize=_ROWS_PER_TRIP)
-        writer.jdbc(self.connection.url, self.name_of(table), "append", dict(self.connection.properties))
-
-    def _for_database(self, column: StructField) -> Column:
-        if column.dataType == DOUBLE:
-            return nan_to_null(column.name)
-        if self._travels_as_text(column):
-            utc = f"timestampadd(MICROSECOND, unix_micros({column.name}), TIMESTAMP_NTZ '1970-01-01')"
-            return F.expr(f"string({utc})").alias(column.name)
-        return F.col(column.name)
-
-    def _travels_as_text(self, column: StructField) -> bool:
-        return column.dataType == TIMESTAMP and not self.connection.zoned_times
+        """Add rows in one commit, storing NaN as null. Unlike ``merge``, it cannot detect a task's retry."""
+        with self._staged(table, rows) as selection:
+            self.execute(f"INSERT INTO {self._name_of(table)} ({', '.join(TABLES[table].names)}) SELECT {selection}")
 
-    def _reader(self, query: str) -> DataFrameReader:
-        options = {"url": self.connection.url, "fetchsize": _ROWS_PER_TRIP, **self.connection.properties}
-        return self.spark.read.format("jdbc").options(**options, dbtable=f"({query}) selected")
+    def merge(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert or replace rows, one per key, so that all appear in one commit or none does.
 
-    def _stored_schema(self, table: str) -> StructType:
-        return self._reader(f"SELECT * FROM {self.name_of(table)}").load().schema
+        Executors fill a staging table in parallel, and the database merges it in one statement.
+        NaN is stored as null.
+        """
+        names, batch = TABLES[table].names, _new_table_name()
+        same_key = " AND ".join(f"stored.{name} = batch.{name}" for name in key)
+        changes = ", ".join(f"{name} = batch.{name}" for name in names if name not in key)
+        values = ", ".join(f"batch.{name}" for name in names)
+        self._create(batch, table)
+        with self._dropping(batch), self._staged(table, rows) as selection:
+            self.execute(
+                # A task that lost its executor just after committing has sent its rows twice.
+                f"INSERT INTO {batch} SELECT DISTINCT {selection}",
+                f"MERGE INTO {self._name_of(table)} stored USING {batch} batch ON {same_key}"
+                f" WHEN MATCHED THEN UPDATE SET {changes}"
+                f" WHEN NOT MATCHED THEN INSERT ({', '.join(names)}) VALUES ({values})",
+            )
 
     def _load(self, table: str, period: Period | None) -> DataFrame:
-        schema = TABLES[table]
-        times = [column.name for column in schema if self._travels_as_text(column)]
-        columns = ", ".join([*schema.names, *(f"{_as_text(time)} AS {time}_text" for time in times)])
-        origin = self.name_of(table) + (f" WHERE {self._within(period)}" if period else "")
-        rows = self._reader(f"SELECT {columns} FROM {origin}").options(**self._ranges(table, origin)).load()
-        return conform(
-            rows.toDF(*map(str.lower, rows.columns)).withColumns({t: parse_time(f"{t}_text") for t in times}),
-            schema,
-        )
-
-    def _within(self, period: Period) -> str:
-        bounds = [(">=", period.first), ("<=", period.last)]
-        return " AND ".join(f"{period.column} {sign} {self._literal(time)}" for sign, time in bounds if time)
-
-    def _literal(self, moment: datetime) -> str:
-        text = f"{as_utc(moment):%Y-%m-%d %H:%M:%S.%f}"
-        if self.connection.zoned_times:
-            return f"CAST('{text}+00:00' AS TIMESTAMP WITH TIME ZONE)"
-        return f"CAST('{text}' AS TIMESTAMP)"
-
-    def _ranges(self, table: str, origin: str) -> dict[str, str]:
+        origin = self._name_of(table) + (f" WHERE {_around(period)}" if period else "")
+        columns, times = list(TABLES[table].names), {}
+        for time in self._zoneless(table):
+            seconds = f"{{fn hour({time})}} * 3600 + {{fn minute({time})}} * 60 + {{fn second({time})}}"
+            columns += [f"CAST({time} AS DATE) AS {time}_day", f"{seconds} AS {time}_seconds"]
+            micros = f"unix_date({time}_day) * 86400000000 + floor({time}_seconds * 1e6 + 0.5)"
+            times[time] = F.timestamp_micros(F.expr(micros))
+        reader = self._reader(f"SELECT {', '.join(columns)} FROM {origin}").options(**self._ranges(table, origin))
+        rows = reader.load()
+        return conform(rows.toDF(*map(str.lower, rows.columns)).withColumns(times), TABLES[table])
+
+    def _stored_schema(self, table: str) -> StructType:
+        return self._reader(f"SELECT * FROM {self._name_of(table)}").load().schema
+
+    def _reader(self, query: str) -> DataFrameReader:
+        reader = self.spark.read.format("jdbc").option("fetchsize", _ROWS_PER_TRIP)
+        return reader.options(**self._options, dbtable=f"({query}) selected")
+
+    def _ranges(self, table: str, origin: str) -> dict[str, str | int]:
         """Options that split a read by time, which also spreads a farm that dominates the table."""
         time = TIME_COLUMNS.get(table)
         if time is None:
             return {}
         extent = self._reader(f"SELECT MIN({time}) AS earliest, MAX({time}) AS latest FROM {origin}").load()
         earliest, latest = extent.selectExpr("string(earliest)", "string(latest)").first()
-        if earliest is None:
-            return {}
-        return {
-            "partitionColumn": time,
-            "lowerBound": earliest,
-            "upperBound": latest,
-            "numPartitions": str(self.connection.max_connections),
-        }
+        bounds = {"partitionColumn": time, "lowerBound": earliest, "upperBound": latest}
+        return bounds | {"numPartitions": self.connection.max_connections} if earliest else {}
 
+    @contextmanager
+    def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:
+        """Send the rows to a new table, and give the ``<columns> FROM <table>`` that reads them typed."""
+        selection, sent, times = [], [], self._zoneless(table)
+        for column in TABLES[table]:
+            name = column.name
+            if name in times:
+                utc = f"timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01')"
+                sent.append(F.expr(f"coalesce(string({utc}), '') AS {name}"))
+                selection.append(self._parsed(f"""NULLIF("{name}", '')"""))
+            else:
+                sent.append(nan_to_null(name) if column.dataType == DOUBLE else name)
+                selection.append(f'CAST("{name}" AS {self._sql_types[column.dataType]})')
+        staging, rows = _new_table_name(), conform(rows, TABLES[table]).select(*sent)
+        options = {"dbtable": staging, "batchsize": _ROWS_PER_TRIP, "numPartitions": self.connection.max_connections}
+        if times:
+            options["createTableColumnTypes"] = ", ".join(f"{time} VARCHAR(32)" for time in times)
+        rows.limit(0).write.save(format="jdbc", **options, **self._options)
+        with self._dropping(staging):
+            rows.write.save(format="jdbc", mode="append", **options, **self._options)
+            yield f"{', '.join(selection)} FROM {staging}"
 
-def _as_text(time: str) -> str:
-    """SQL for a time as text, by date, clock and fraction, so no daylight-saving rule applies."""
-    return (
-        f"CAST(CAST({time} AS DATE) AS CHAR(10)) || ' ' || CAST(CAST({time} AS TIME) AS CHAR(8))"
-        f" || SUBSTR(CAST({time} AS VARCHAR(26)), 20)"
-    )
+    @contextmanager
+    def _dropping(self, own_table: str) -> Iterator[None]:
+        try:
+            yield
+        finally:
+            self.execute(f"DROP TABLE {own_table}")
+
+    def _create(self, name: str, like: str, key: Sequence[str] = ()) -> None:
+        parts = [f"{column.name} {self._sql_types[column.dataType]}" for column in TABLES[like]]
+        constraints = [f"PRIMARY KEY ({', '.join(key)})"] if key else []
+        self.execute(f"CREATE TABLE {name} ({', '.join(parts + constraints)})")
+
+    def _name_of(self, table: str) -> str:
+        return self.connection.tables.get(table, table)
+
+    def _zoneless(self, table: str) -> list[str]:
+        times = [column.name for column in TABLES[table] if column.dataType == TIMESTAMP]
+        return [] if self.connection.zoned_times else times
+
+    def _parsed(self, text: str) -> str:
+        # Derby's cast moves a clock time that daylight saving skips in the JVM's zone; its function does not.
+        if self.connection.url.startswith("jdbc:derby:"):
+            return f"TIMESTAMP({text})"
+        return f"CAST({text} AS TIMESTAMP)"
+
+
+def _around(period: Period) -> str:
+    """The period with a day to spare, whichever zone the database reads literals in. Spark filters exactly."""
+    spare = timedelta(days=1)
+    bounds = {">=": period.first - spare} | ({"<=": period.last + spare} if period.last else {})
+    return " AND ".join(f"{period.column} {sign} CAST('{time:%F %T}' AS TIMESTAMP)" for sign, time in bounds.items())
+
+
+def _new_table_name() -> str:
+    return f"staging_{uuid4().hex}"
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A database table with a primary key, usable wherever predictions go to a ``KeyedTable``."""
+    """A database table with a primary key, which the batch jobs can use in place of a ``KeyedTable``."""
 
     database: DatabaseSource
     table: str
@@ -149,31 +197,5 @@ class DatabaseTable:
         return self.database.read(self.table)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows, one per key, so that all appear in one commit or none does.
-
-        Executors fill a staging table in parallel, and the database merges it in one statement.
-        """
-        schema, target = TABLES[self.table], self.database.name_of(self.table)
-        columns = ", ".join(schema.names)
-        same_key = " AND ".join(f"stored.{name} = batch.{name}" for name in self.key)
-        changes = ", ".join(f"{name} = batch.{name}" for name in schema.names if name not in self.key)
-        values = ", ".join(f"batch.{name}" for name in schema.names)
-        with self._staging() as received, self._staging() as batch:
-            self.database.insert(received, conform(rows, schema))
-            self.database.execute(
-                # A task that lost its executor just after committing has sent its rows twice.
-                f"INSERT INTO {batch} SELECT DISTINCT {columns} FROM {received}",
-                f"MERGE INTO {target} stored USING {batch} batch ON {same_key}"
-                f" WHEN MATCHED THEN UPDATE SET {changes}"
-                f" WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({values})",
-            )
-
-    @contextmanager
-    def _staging(self) -> Iterator[str]:
-        name, target = f"staging_{uuid4().hex}", self.database.name_of(self.table)
-        columns = ", ".join(TABLES[self.table].names)
-        self.database.execute(f"CREATE TABLE {name} AS SELECT {columns} FROM {target} WITH NO DATA")
-        try:
-            yield name
-        finally:
-            self.database.execute(f"DROP TABLE {name}")
+        """Insert or replace whole rows in one commit."""
+        self.database.merge(self.table, rows, self.key)

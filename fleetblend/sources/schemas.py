@@ -88,6 +88,16 @@ RUN_REQUESTS = struct(
     asset_id=BIGINT,
     start_date=TIMESTAMP,
 )
+RESOLVED_REQUESTS = struct(
+    request_id=BIGINT,
+    asset_id=BIGINT,
+    job_kind=STRING,
+    model_type=STRING,
+    status=STRING,
+    model_type_id=BIGINT,
+    start_date=TIMESTAMP,
+    end_date=TIMESTAMP,
+)
 
 TRAINING_OUTCOMES = struct(
     run_id=STRING,

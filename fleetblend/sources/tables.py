@@ -37,11 +37,8 @@ class _Commit(NamedTuple):
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns in its order and types, null where ``rows`` lacks one."""
-    present = set(rows.columns)
-    casts = [
-        f"CAST({name if name in present else 'NULL'} AS {schema[name].dataType.simpleString()}) AS {name}"
-        for name in schema.names
-    ]
+    origins = {name: f"`{name}`" for name in rows.columns}
+    casts = (f"CAST({origins.get(c.name, 'NULL')} AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
     return rows.selectExpr(*casts)
 
 
@@ -123,7 +120,7 @@ class _Table:
         return reader.parquet(*(f"{self.path}/{commit.name}" for commit in commits))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where("deleted IS NULL").selectExpr(*self.schema.names)
+        return rows.where("deleted IS NULL").drop("deleted", "commit")
 
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         label = label or uuid4().hex

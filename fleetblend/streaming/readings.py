@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from fleetblend.clients import Client
 from fleetblend.functions.features import provider_union
 from fleetblend.functions.times import as_utc, utc_day, utc_midnight
+from fleetblend.functions.values import rounded
 from fleetblend.models import linear
 from fleetblend.operators import forecasts
 from fleetblend.operators.checks import READY, fault_counts, training_verdict
-from fleetblend.operators.farms import of_assets
 from fleetblend.operators.forecasts import TARGET_KEY
 from fleetblend.operators.readings import in_range, located, tidy_readings, weighted
 from fleetblend.operators.relational import union_all
-from fleetblend.operators.training_set import PAIR_COUNTS, model_rows, pair_counts, pair_with_readings
+from fleetblend.operators.training_set import PAIR_COUNTS, model_rows, pair_counts, pair_with_readings, training_offers
 from fleetblend.sources.schemas import BIGINT, DATE, DOUBLE, FORECAST_MAP, TIMESTAMP, struct
 from fleetblend.sources.scratch import materialize
 from fleetblend.sources.tables import AppendTable, days_covering
@@ -80,10 +80,8 @@ class ForecastErrors(StreamJob):
         new_forecasts = self.forecasts.append(counted, label)
         new_readings = self.readings.append(weighted(plausible), label)
 
-        pairs = union_all(
-            new.join(other.where(days_covering(new, "prediction_date")), TARGET_KEY)
-            for new, other in ((new_forecasts, self.readings.read()), (new_readings, self.forecasts.read(without=label)))
-        )
+        sides = [(new_forecasts, self.readings.read()), (new_readings, self.forecasts.read(without=label))]
+        pairs = union_all(new.join(old.where(days_covering(new, "prediction_date")), TARGET_KEY) for new, old in sides)
         fresh = pairs.groupBy("provider_id", utc_day("prediction_date").alias("utc_day")).agg(
             F.expr("sum(copies * weight) AS n_pairs"),
             F.expr("sum(copies * weight * abs(power_forecast - power_real)) AS absolute"),
@@ -128,12 +126,12 @@ class LinearRefit(StreamJob):
             self.state.upsert(self._advanced_state(self._new_pairs(tidy_readings(batch))), label)
         touched = self.state.written(label).withColumn("n_days", F.expr("IF(first_day < last_day, 2, 1)"))
         usable = (training_verdict(self.settings) == READY) & F.isnull("message")
-        self.models.upsert(touched.where(usable), label, delete=touched.where(~usable))
+        models = touched.where(usable).withColumn("fit_rmse", rounded("fit_rmse"))
+        self.models.upsert(models, label, delete=touched.where(~usable))
 
     def _new_pairs(self, readings: DataFrame) -> DataFrame:
         if not self.offers.labels():
-            history = forecasts.forecast_history(self.client.source, self.as_of, self.settings)
-            self.offers.append(forecasts.all_offers(of_assets(history, self.client.farms())))
+            self.offers.append(training_offers(self.client.source, self.client.farms(), self.as_of, self.settings))
         offers = self.offers.read().where(days_covering(readings, "prediction_date"))
         return materialize(pair_with_readings(offers, readings))
 
