@@ -44,6 +44,16 @@ def _floor_div(micros: str, unit: int) -> str:
     return f"(({micros}) - pmod({micros}, {unit})) div {unit}"
 
 
+def from_utc_clock(time: str) -> Column:
+    """The instant that a time without a zone stands for in UTC."""
+    return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {time}))")
+
+
+def to_utc_clock(time: str) -> Column:
+    """What a clock in UTC shows at the instant, as a time without a zone."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({time}), TIMESTAMP_NTZ '1970-01-01')")
+
+
 def epoch_day(time: str) -> Column:
     """Number of the UTC day, counted from 1970-01-01."""
     return F.expr(f"int({_floor_div(f'unix_micros({time})', _DAY)})")

@@ -63,9 +63,7 @@ def fit_and_test(training: TrainingSet, model_types: Sequence[str], keep_models:
     learners = {name: learner_for(name, training.settings) for name in model_types if name != LINEAR}
     parts = [fit_and_test_learners(training, learners, keep_models)] if learners else []
     if LINEAR in model_types:
-        constants = {"label": F.lit(LINEAR), "importances": F.array(), "trees": F.array(), "payload": F.lit(None)}
-        tested = materialize(linear.held_out_errors(training.rows())).withColumns(constants)
-        parts.append(Fits(tested.select(*_ERRORS.names), tested.select(*_MODEL)))
+        parts.append(_fit_and_test_linear(training.rows()))
     return Fits.union(parts)
 
 
@@ -107,10 +105,15 @@ def loss_curves(training: TrainingSet, learner: BoostedTrees) -> DataFrame:
 
 def baseline_errors(training: TrainingSet) -> DataFrame:
     """Per ready farm, ``baseline_rmse``: the test error of always predicting the fitting rows' mean."""
-    rows = training.rows()
-    means = rows.where("NOT is_test").groupBy("asset_id").agg(F.expr("sum(weight * power_real) / sum(weight) AS mean"))
-    tested = rows.where("is_test").join(means, "asset_id")
-    return tested.groupBy("asset_id").agg(rounded(rmse("power_real - mean", "weight")).alias("baseline_rmse"))
+    tested = training.rows().where("is_test").groupBy("asset_id")
+    return tested.agg(rounded(rmse("power_real - fit_mean", "weight")).alias("baseline_rmse"))
+
+
+def _fit_and_test_linear(rows: DataFrame) -> Fits:
+    constants = {"label": F.lit(LINEAR), "importances": F.array(), "trees": F.array(), "payload": F.lit(None)}
+    models = materialize(linear.fit_without_test_rows(rows)).withColumns(constants)
+    errors = models.join(linear.held_out_errors(rows, models), "asset_id")
+    return Fits(errors.select(*_ERRORS.names), models.select(*_MODEL))
 
 
 class _DividedFleet(NamedTuple):
@@ -131,12 +134,12 @@ def _divide(training: TrainingSet, rows: DataFrame) -> _DividedFleet:
     """Separate the farms that fit into a task from the large ones, and put those on a grid."""
     is_large = F.col("n_rows") > training.settings.task_rows
     sizes = [F.sum(F.when(~is_large, F.col("n_rows"))), F.count_if(is_large), F.max(F.size("providers"))]
-    n_small_rows, n_large, max_width = (size or 0 for size in training.ready_farms().agg(*sizes).first())
+    n_small_rows, n_large, max_features = (size or 0 for size in training.ready_farms().agg(*sizes).first())
     small = rows.where(~is_large).select(*_POINT)
     if not n_large:
         return _DividedFleet(small, n_small_rows)
     large = materialize(rows.where(is_large).select(*_POINT, "shard"))
-    cells = grid_cells(large.where("NOT is_test"), max_width, training.settings)
+    cells = grid_cells(large.where("NOT is_test"), max_features, training.settings)
     return _DividedFleet(small, n_small_rows, n_large, large, cells.withColumn("is_test", F.lit(False)))
 
 

@@ -23,16 +23,17 @@ _ROWS_PER_CELL = 10
 # A feature's top is the power of two above this share of its non-zero magnitudes. Values beyond
 # it share a last step, so forecasts that are a thousand times too large do not stretch the grid.
 _COVERED_SHARE = 0.99
+_MAX_EXPONENT = 100
 
 
-def grid_cells(rows: DataFrame, max_width: int, settings: Settings) -> DataFrame:
+def grid_cells(rows: DataFrame, max_features: int, settings: Settings) -> DataFrame:
     """One row ``(asset_id, centres, features, power_real, weight)`` per farm and occupied cell.
 
-    A farm gets about one cell for every ten rows, within ``task_rows`` and ``grid_cells``.
-    ``max_width`` is the greatest number of features. Nothing here depends on row order.
+    A farm may occupy about twice ``task_rows`` cells and one more for every ten rows, up to
+    ``grid_cells``. No farm has more than ``max_features`` features. Nothing depends on row order.
     """
     rows = rows.select("asset_id", "features", "power_real", "weight")
-    means = ", ".join(f"sum(weight * get(features, {slot})) / sum(weight)" for slot in range(max_width))
+    means = ", ".join(f"sum(weight * get(features, {slot})) / sum(weight)" for slot in range(max_features))
     return (
         rows.join(materialize(_grids(rows, settings)), "asset_id")
         .groupBy("asset_id", _centres().alias("centres"))
@@ -54,13 +55,13 @@ def _centres() -> Column:
 
 def _grids(rows: DataFrame, settings: Settings) -> DataFrame:
     """Per farm, each feature's top and the least ``width`` at which the cells stay within budget."""
-    budget = f"least({settings.grid_cells}, greatest({settings.task_rows}, n_rows / {_ROWS_PER_CELL}))"
+    budget = f"least({settings.grid_cells}, {2 * settings.task_rows} + n_rows / {_ROWS_PER_CELL})"
     return (
         rows.join(_tops(rows), "asset_id")
         .withColumn("width", F.expr(f"explode(array{_CELL_WIDTHS})"))
         .groupBy("asset_id", "tops", "width")
         .agg(F.approx_count_distinct(F.xxhash64(_centres()), 0.1).alias("n_cells"), F.expr("sum(weight) AS n_rows"))
-        .where(f"n_cells <= {budget}")
+        .where(f"n_cells <= {budget} OR width = {_CELL_WIDTHS[-1]}")
         .groupBy("asset_id", "tops")
         .agg(F.expr("min(width) AS width"))
     )
@@ -69,13 +70,15 @@ def _grids(rows: DataFrame, settings: Settings) -> DataFrame:
 def _tops(rows: DataFrame) -> DataFrame:
     """An exact quantile of binary exponents; a quantile sketch would depend on row order."""
     feature = Window.partitionBy("asset_id", "slot")
+    covers = F.sum("n").over(feature.orderBy("exponent")) >= _COVERED_SHARE * F.sum("n").over(feature)
+    exponent = f"greatest(ceil(log2(least(abs(value), pow(2, {_MAX_EXPONENT})))), -{_MAX_EXPONENT})"
     return (
         rows.selectExpr("asset_id", "weight", "posexplode(features) AS (slot, value)")
-        .groupBy("asset_id", "slot", F.expr("ceil(log2(abs(value))) AS exponent"))
+        .groupBy("asset_id", "slot", F.expr(exponent).alias("exponent"))
         .agg(F.expr("sum(IF(value = 0, 0, weight)) AS n"))
-        .withColumn("covers", F.sum("n").over(feature.orderBy("exponent")) >= _COVERED_SHARE * F.sum("n").over(feature))
+        .withColumn("covers", covers)
         .groupBy("asset_id", "slot")
-        .agg(F.expr("pow(2, least(coalesce(min(IF(covers, exponent, NULL)), 0), 120)) AS top"))
+        .agg(F.expr("pow(2, min(IF(covers, exponent, NULL))) AS top"))
         .groupBy("asset_id")
         .agg(F.expr("sort_array(collect_list(struct(slot, top))).top AS tops"))
     )

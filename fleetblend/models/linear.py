@@ -57,18 +57,15 @@ def with_residual(rows: DataFrame) -> DataFrame:
     return rows.withColumn("residual", F.col("power_real") - linear_blend())
 
 
-def held_out_errors(rows: DataFrame, key: Sequence[str] = FARM) -> DataFrame:
-    """Fit each group without its ``is_test`` rows and test it on them.
+def fit_without_test_rows(rows: DataFrame, key: Sequence[str] = FARM) -> DataFrame:
+    """``fit`` on the rows whose ``is_test`` is false."""
+    return fit(rows.where("NOT is_test"), key)
 
-    Gives the model, ``n_test``, and ``mae`` and ``rmse`` as they are reported.
-    """
-    model = ["intercept", "coefficients", "message"]
-    tested = rows.where("is_test").join(fit(rows.where("NOT is_test"), key), list(key))
-    return (
-        with_residual(tested)
-        .groupBy(*key, *model)
-        .agg(F.expr("sum(weight) AS n_test"), *reported_errors("residual", "weight"))
-    )
+
+def held_out_errors(rows: DataFrame, models: DataFrame, key: Sequence[str] = FARM) -> DataFrame:
+    """Per group, its model's ``mae`` and ``rmse`` on its ``is_test`` rows, as they are reported."""
+    tested = with_residual(rows.where("is_test").join(models, list(key)))
+    return tested.groupBy(*key).agg(*reported_errors("residual", "weight"))
 
 
 def _reduce_groups(

@@ -101,53 +101,83 @@ def grow(points: Points, target: np.ndarray, max_depth: int | None, min_leaf: fl
 
     A leaf gives ``sum(weight * target) / (sum(weight) + l2)`` and weighs at least ``min_leaf``.
     """
-    sizes, columns, order, weight = points
-    n_trees, (width, n_points) = len(sizes), columns.shape
-    units, unit_size = _fixed_point(weight * target, sizes)
-    open_nodes, n_nodes = np.arange(n_trees), n_trees
-    node_of = np.repeat(open_nodes, sizes)
-    tree, feature, left, right = np.full((4, 2 * n_points), LEAF, np.int32)
-    threshold, gain, side = np.zeros(2 * n_points), np.zeros(2 * n_points), np.full(2 * n_points, LEAF, np.int8)
-    tree[open_nodes] = open_nodes
-    for _ in range(max_depth or n_points):
-        if not len(open_nodes):
+    mass = points.weight * target
+    units, unit_size = _fixed_point(mass, points.sizes)
+    nodes = _Nodes(points)
+    for _ in range(max_depth or len(mass)):
+        if not len(nodes.open):
             break
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        line, cut, gains = _best_splits(Points(sizes, columns, order, weight), owner, units, min_leaf, l2)
-        splits = np.flatnonzero(gains)
-        parents, last_left = open_nodes[splits], cut[splits]
-        children = np.arange(n_nodes, n_nodes + 2 * len(splits)).reshape(2, -1)
-        n_nodes += children.size
-
-        place = np.arange(len(owner))
-        members = order.take(line.take(owner) * len(owner) + place)
-        below, above = (columns.take(line[splits] * n_points + members[last_left + step]) for step in (0, 1))
-        feature[parents], threshold[parents] = line[splits], (below.astype(float) + above) / 2
-        (left[parents], right[parents]), gain[parents], tree[children] = children, gains[splits], tree[parents]
-        successor = np.array([open_nodes, open_nodes])
-        successor[0, splits], successor[1, splits] = children
-        node_of[members] = successor.take(owner + len(sizes) * (place > cut.take(owner)))
+        nodes.split(*_best_splits(nodes.points, nodes.owner, units, min_leaf, l2))
+    leaf_mass, leaf_weight = (np.bincount(nodes.node_of, part, nodes.count) for part in (mass, points.weight))
+    value = leaf_mass / (leaf_weight.clip(1) + l2)
+    gain, n_splits = nodes.totals_by_feature()
+    return Growth(nodes.as_trees(value), value.take(nodes.node_of), gain * unit_size[:, None] ** 2, n_splits)
 
+
+class _Nodes:
+    """The nodes of all growing trees, numbered in the order of their making.
+
+    ``open`` are the nodes that may still split. ``points`` lists their points node after node, and
+    ``owner`` gives the position in ``open`` for each place in that list.
+    """
+
+    def __init__(self, points: Points):
+        self.points, self.n_trees, self.count = points, len(points.sizes), len(points.sizes)
+        self.open = np.arange(self.n_trees)
+        self.owner = np.repeat(self.open, points.sizes)
+        self.node_of = self.owner.copy()
+        capacity = 2 * len(self.node_of)
+        self.tree, self.feature, self.left, self.right = np.full((4, capacity), LEAF, np.int32)
+        self.threshold, self.gain = np.zeros((2, capacity))
+        self.tree[self.open] = self.open
+
+    def split(self, feature: np.ndarray, cut: np.ndarray, gain: np.ndarray) -> None:
+        """Split each open node that has a gain after the place ``cut`` in its feature's order."""
+        sizes, columns, order, _ = self.points
+        chosen, place = np.flatnonzero(gain), np.arange(len(self.owner))
+        parents, last_left = self.open[chosen], cut[chosen]
+        children = self.count + np.arange(2 * len(chosen)).reshape(2, -1)
+        self.count += children.size
+
+        members = order.take(feature.take(self.owner) * len(place) + place)
+        below, above = (columns[feature[chosen], members[last_left + step]].astype(float) for step in (0, 1))
+        self.feature[parents], self.threshold[parents] = feature[chosen], (below + above) / 2
+        self.left[parents], self.right[parents] = children
+        self.gain[parents], self.tree[children] = gain[chosen], self.tree[parents]
+
+        successor = np.array([self.open, self.open])
+        successor[0, chosen], successor[1, chosen] = children
+        goes_right = place > cut.take(self.owner)
+        self.node_of[members] = successor.take(goes_right * len(sizes) + self.owner)
+        n_left = last_left - _starts(sizes)[chosen] + 1
+        self._open(children, np.array([n_left, sizes[chosen] - n_left]))
+
+    def _open(self, children: np.ndarray, sizes: np.ndarray) -> None:
         # Children with several points stay open: all left ones first, then all right ones. That
         # keeps every line of ``order`` sorted within its nodes without sorting again.
-        n_left = last_left - _starts(sizes)[splits] + 1
-        sizes = np.array([n_left, sizes[splits] - n_left])
-        side[open_nodes], side[children] = LEAF, (sizes > 1) * [[1], [2]] - 1
-        sides = side.take(node_of).take(order).ravel()
-        order = np.hstack([order.ravel().compress(sides == way).reshape(width, -1) for way in (0, 1)])
-        still_open = np.flatnonzero(sizes > 1)
-        open_nodes, sizes = children.take(still_open), sizes.take(still_open)
-
-    value = np.bincount(node_of, weight * target, n_nodes) / (np.bincount(node_of, weight, n_nodes).clip(1) + l2)
-    tree, feature = tree[:n_nodes], feature[:n_nodes]
-    by_tree, tree_sizes = np.argsort(tree.astype(np.min_scalar_type(n_trees)), kind="stable"), np.bincount(tree)
-    number = np.full(n_nodes + 1, LEAF, np.int32)
-    number[by_tree] = np.arange(n_nodes) - np.repeat(_starts(tree_sizes), tree_sizes)
-    fields = (feature, threshold, number.take(left[:n_nodes]), number.take(right[:n_nodes]), value)
-    slot = tree * width + feature.clip(0)
-    totals = [np.bincount(slot, part, n_trees * width).reshape(-1, width) for part in (gain[:n_nodes], feature != LEAF)]
-    trees = Trees(tree_sizes, *(field.take(by_tree) for field in fields))
-    return Growth(trees, value.take(node_of), totals[0] * unit_size[:, None] ** 2, totals[1])
+        side, order = np.zeros(self.count, np.int8), self.points.order
+        side[children] = (sizes > 1) * [[1], [2]]
+        sides = side.take(self.node_of).take(order).ravel()
+        order = np.hstack([order.ravel().compress(sides == way).reshape(len(order), -1) for way in (1, 2)])
+        several = np.flatnonzero(sizes > 1)
+        self.open, self.points = children.take(several), self.points._replace(sizes=sizes.take(several), order=order)
+        self.owner = np.repeat(np.arange(len(several)), self.points.sizes)
+
+    def totals_by_feature(self) -> list[np.ndarray]:
+        """Per tree and feature, the summed gain and the number of splits."""
+        width, feature = len(self.points.columns), self.feature[: self.count]
+        slot = self.tree[: self.count] * width + feature.clip(0)
+        amounts = (self.gain[: self.count], feature != LEAF)
+        return [np.bincount(slot, amount, self.n_trees * width).reshape(-1, width) for amount in amounts]
+
+    def as_trees(self, value: np.ndarray) -> Trees:
+        """The nodes regrouped by tree and numbered within it."""
+        tree = self.tree[: self.count].astype(np.min_scalar_type(self.n_trees))
+        by_tree, sizes = np.argsort(tree, kind="stable"), np.bincount(tree)
+        number = np.full(self.count + 1, LEAF, np.int32)
+        number[by_tree] = np.arange(self.count) - np.repeat(_starts(sizes), sizes)
+        left, right = (number.take(child.take(by_tree)) for child in (self.left, self.right))
+        return Trees(sizes, self.feature.take(by_tree), self.threshold.take(by_tree), left, right, value.take(by_tree))
 
 
 def _starts(sizes: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetblend.functions.times import epoch_day
 from fleetblend.functions.values import nan_to_null, rounded
-from fleetblend.operators.relational import join_null_safe, latest_per_key, running_total
+from fleetblend.operators.relational import join_null_safe, running_total
 from fleetblend.sources.schemas import MODEL_KEY
 from fleetblend.sources.scratch import materialize
 
@@ -62,7 +62,8 @@ class Registry:
 
     def unfinished_saves(self) -> DataFrame:
         """Newest versions that no champion move has ever reached. A rollback does not count as one."""
-        newest = latest_per_key(self.versions.select(*VERSION_KEY, "run_id"), MODEL_KEY, "model_version")
+        highest = self.versions.groupBy(*MODEL_KEY).agg(F.expr("max(model_version) AS model_version"))
+        newest = join_null_safe(self.versions.select(*VERSION_KEY, "run_id"), highest, VERSION_KEY, "left_semi")
         moves = self.aliases.where(F.col("alias_name") == CHAMPION)
         reached = moves.groupBy(*MODEL_KEY).agg(F.expr("max(model_version) AS reached"))
         unfinished = join_null_safe(newest, reached, MODEL_KEY, "left")
@@ -92,46 +93,45 @@ def next_versions(candidates: DataFrame, versions: DataFrame) -> DataFrame:
 def alias_moves(targets: DataFrame, alias: str, log: DataFrame) -> DataFrame:
     """New rows for the alias log that point ``alias`` at each target version in ascending order.
 
-    Keys are dealt into lanes that count in steps of the number of lanes, which makes ``seq``
-    unique and higher than any in ``log`` without a global sort.
+    ``seq`` must be unique and higher than any in ``log``, but may have gaps. So instead of sorting
+    all moves, keys are dealt into lanes that count in interleaved steps, and each key reserves a
+    stretch of its lane that is as long as the range of its versions.
     """
-    last_seq = log.agg(F.expr("coalesce(max(seq), 0)")).scalar()
-    in_lanes = targets.select(*VERSION_KEY, F.pmod(F.xxhash64(*MODEL_KEY), F.lit(_SEQ_LANES)).alias("lane"))
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy(*VERSION_KEY)).cast("bigint") - 1
-    return in_lanes.withColumn("turn", turn).select(
-        (last_seq + F.expr(f"turn * {_SEQ_LANES} + lane + 1")).alias("seq"),
-        *MODEL_KEY,
-        F.lit(alias).alias("alias_name"),
-        "model_version",
+    earlier = Window.partitionBy("lane").orderBy(*MODEL_KEY).rowsBetween(Window.unboundedPreceding, -1)
+    stretches = (
+        targets.groupBy(*MODEL_KEY)
+        .agg(F.expr("bigint(min(model_version)) AS lowest"), F.expr("max(model_version) AS highest"))
+        .withColumn("lane", F.pmod(F.xxhash64(*MODEL_KEY), F.lit(_SEQ_LANES)))
+        .withColumn("taken", F.sum(F.expr("highest - lowest + 1")).over(earlier))
     )
+    last_seq = log.agg(F.expr("coalesce(max(seq), 0)")).scalar()
+    step = F.expr(f"(coalesce(taken, 0) + model_version - lowest) * {_SEQ_LANES} + lane + 1")
+    moves = join_null_safe(targets.select(*VERSION_KEY), stretches, MODEL_KEY)
+    return moves.select((last_seq + step).alias("seq"), *VERSION_KEY, F.lit(alias).alias("alias_name"))
 
 
 def with_previous_version(versions: DataFrame, metric: str) -> DataFrame:
     """Each version that has a lower one, with ``previous_version`` and the metric of both.
 
-    Versions are compared within blocks of consecutive numbers, and only each block's last
-    version is handed on, so no task sorts a key's whole history.
+    Versions are compared within blocks of consecutive numbers, and only each block's last is handed
+    on, so no task sorts a key's whole history. A number that is stored twice hands on its worse metric.
     """
-    blocks = versions.select(
-        *VERSION_KEY, nan_to_null(metric), F.expr(f"floor(model_version / {_VERSIONS_PER_BLOCK}) AS block")
+    rated = versions.select(*VERSION_KEY, nan_to_null(metric))
+    numbers = (
+        rated.groupBy(*VERSION_KEY)
+        .agg(F.struct("model_version", F.max(metric).alias("metric")).alias("this"))
+        .withColumn("block", F.expr(f"floor(model_version / {_VERSIONS_PER_BLOCK})"))
     )
-    this = F.struct("model_version", metric)
     handed_on = (
-        blocks.groupBy(*MODEL_KEY, "block")
-        .agg(F.max(this).alias("handed_on"))
+        numbers.groupBy(*MODEL_KEY, "block")
+        .agg(F.max("this").alias("handed_on"))
         .withColumn("handed_on", F.lag("handed_on").over(Window.partitionBy(*MODEL_KEY).orderBy("block")))
     )
-    in_block = F.lag(this).over(Window.partitionBy(*MODEL_KEY, "block").orderBy("model_version"))
-    return (
-        join_null_safe(blocks, handed_on, [*MODEL_KEY, "block"])
-        .withColumn("previous", F.coalesce(in_block, "handed_on"))
-        .where("previous IS NOT NULL")
-        .selectExpr(
-            *VERSION_KEY,
-            "previous.model_version AS previous_version",
-            metric,
-            f"previous.{metric} AS previous_{metric}",
-        )
+    in_block = F.lag("this").over(Window.partitionBy(*MODEL_KEY, "block").orderBy("model_version"))
+    steps = join_null_safe(numbers, handed_on, [*MODEL_KEY, "block"])
+    steps = steps.withColumn("previous", F.coalesce(in_block, "handed_on")).where("previous IS NOT NULL")
+    return join_null_safe(rated, steps, VERSION_KEY).selectExpr(
+        *VERSION_KEY, "previous.model_version AS previous_version", metric, f"previous.metric AS previous_{metric}"
     )
 
 

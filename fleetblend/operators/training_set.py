@@ -66,6 +66,7 @@ def day_profiles(pairs: DataFrame, settings: Settings) -> DataFrame:
     days = pairs.groupBy("asset_id", utc_day("prediction_date").alias("utc_day")).agg(
         *pair_counts(settings),
         provider_union("map_keys(forecasts)").alias("providers"),
+        F.expr("sum(weight * power_real) AS total_power"),
         F.expr("min(available_date) AS first_issue"),
         F.expr("""min_by(struct(available_date, prediction_date, forecasts),
                          struct(available_date, prediction_date)) AS first_offer"""),
@@ -79,6 +80,7 @@ def farm_profiles(farms: DataFrame, days: DataFrame, settings: Settings) -> Data
         *(F.expr(f"sum({name}) AS {name}") for name in PAIR_COUNTS),
         F.expr("count(*) AS n_days"),
         F.expr("sum(IF(is_test, n_rows, 0)) AS n_test"),
+        F.expr("sum(IF(is_test, 0, total_power)) / sum(IF(is_test, 0, n_rows)) AS fit_mean"),
         F.expr("collect_list(IF(is_test, utc_day, NULL)) AS test_days"),
         F.expr("min_by(first_offer, day_index) AS first_offer"),
         provider_union("providers").alias("providers"),
@@ -129,7 +131,7 @@ class TrainingSet:
         return self.farms.where(F.col("status") == READY)
 
     def rows(self) -> DataFrame:
-        """The ready farms' pairs as ``model_rows``, with ``is_test``."""
-        profiles = self.ready_farms().select("asset_id", "n_rows", "providers", "test_days")
+        """The ready farms' pairs as ``model_rows``, with ``is_test`` and the fitting rows' mean power ``fit_mean``."""
+        profiles = self.ready_farms().select("asset_id", "n_rows", "providers", "test_days", "fit_mean")
         rows = model_rows(self.pairs, profiles, self.settings)
         return rows.withColumn("is_test", F.array_contains("test_days", utc_day("prediction_date"))).drop("test_days")

@@ -18,13 +18,14 @@ QUALIFY row_number() OVER (PARTITION BY client_name, asset_id ORDER BY rmse, mod
 
 VERSION_REGRESSIONS = f"""
 WITH {ALIASES},
-steps AS (
-    SELECT {KEY}, run_id, model_version, lag(model_version) OVER history AS previous_version,
-           rmse, lag(rmse) OVER history AS previous_rmse
-    FROM (SELECT * REPLACE ({number("rmse")} AS rmse) FROM model_versions)
-    WINDOW history AS (PARTITION BY {KEY} ORDER BY model_version))
-SELECT * EXCLUDE (run_id), rmse > previous_rmse AS is_worse, run_id IN (SELECT run_id FROM champions) AS is_champion
-FROM steps WHERE previous_version IS NOT NULL"""
+rated AS (SELECT {KEY}, model_version, {number("rmse")} AS rmse FROM model_versions)
+SELECT {KEY}, model_version, previous_version, rmse, previous_rmse, rmse > previous_rmse AS is_worse,
+       EXISTS (FROM champions c WHERE {same_model("c", "v")} AND c.model_version = v.model_version) AS is_champion
+FROM rated v
+JOIN LATERAL (
+    SELECT p.model_version AS previous_version, max(p.rmse) AS previous_rmse
+    FROM rated p WHERE {same_model("p", "v")} AND p.model_version < v.model_version
+    GROUP BY p.model_version ORDER BY p.model_version DESC LIMIT 1) ON true"""
 
 PROVIDER_WEIGHTS = f"""
 WITH slots AS (

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetblend.functions.times import to_utc_clock
 from fleetblend.functions.values import nan_to_null
 from fleetblend.sources.readers import Period, Source
 from fleetblend.sources.schemas import BIGINT, DOUBLE, STRING, TABLES, TIME_COLUMNS, TIMESTAMP
@@ -132,8 +133,7 @@ class DatabaseSource(Source):
         for column in TABLES[table]:
             name = column.name
             if name in times:
-                utc = f"timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01')"
-                sent.append(F.expr(f"coalesce(string({utc}), '') AS {name}"))
+                sent.append(F.coalesce(to_utc_clock(name).cast("string"), F.lit("")).alias(name))
                 selection.append(self._parsed(f"""NULLIF("{name}", '')"""))
             else:
                 sent.append(nan_to_null(name) if column.dataType == DOUBLE else name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 # One row of a model table can hold a whole forest. Small row groups, measured after every row,
@@ -14,32 +15,35 @@ _LARGE_ROW_OPTIONS = {
 _LARGE_COLUMNS = {"trees", "payload"}
 
 
-class Folder:
-    """A folder on HDFS, an object store or a local disk, reached through Hadoop's client."""
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path on HDFS, an object store or a local disk."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._make_path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def create(self) -> None:
-        """Make the folder unless it exists."""
-        self._fs.mkdirs(self._path)
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder unless it exists."""
+    system, folder = locate(spark, path)
+    system.mkdirs(folder)
 
-    def children(self) -> list[str]:
-        """Names of the entries, sorted; none if the folder does not exist."""
-        if not self._fs.exists(self._path):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def finished(self, child: str) -> bool:
-        """Whether ``write_parquet`` ran to its end in this subfolder."""
-        return self._fs.exists(self._make_path(self._path, f"{child}/_SUCCESS"))
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    system, folder = locate(spark, path)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(folder)) if system.exists(folder) else []
 
-    def rename(self, child: str, new_name: str) -> None:
-        """Give an entry, which may be nested, another place within this folder."""
-        if not self._fs.rename(self._make_path(self._path, child), self._make_path(self._path, new_name)):
-            raise OSError(f"could not rename {child} to {new_name} in {self._path}")
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Move a folder within one file system."""
+    system, origin = locate(spark, old)
+    if not system.rename(origin, locate(spark, new)[1]):
+        raise OSError(f"could not rename {old} to {new}")
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether ``write_parquet`` ran to its end there."""
+    system, marker = locate(spark, f"{path}/_SUCCESS")
+    return system.exists(marker)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetblend.functions.times import as_utc
+from fleetblend.functions.times import as_utc, from_utc_clock
 from fleetblend.session import configure
 from fleetblend.sources.schemas import TABLES, TIME_COLUMNS, require_columns
 from fleetblend.sources.tables import AppendTable
@@ -76,7 +76,8 @@ class CatalogSource(Source):
     def _load(self, table: str, period: Period | None) -> DataFrame:
         rows = self.spark.table(f"{self.database}.{table}")
         require_columns(table, rows.schema)
-        return rows.select(*TABLES[table].names)
+        zoneless = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+        return rows.withColumns({time: from_utc_clock(time) for time in zoneless}).select(*TABLES[table].names)
 
 
 class LakeSource(Source):
@@ -84,11 +85,14 @@ class LakeSource(Source):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
-        self.folder = folder
+        self._tables = {
+            table: AppendTable(spark, f"{folder}/{table}", schema, TIME_COLUMNS.get(table))
+            for table, schema in TABLES.items()
+        }
 
     def table(self, table: str) -> AppendTable:
         """The writable table of that name."""
-        return AppendTable(self.spark, f"{self.folder}/{table}", TABLES[table], TIME_COLUMNS.get(table))
+        return self._tables[table]
 
     def _load(self, table: str, period: Period | None) -> DataFrame:
         return self.table(table).read()

@@ -154,8 +154,11 @@ class SchemaError(ValueError):
 
 
 def require_columns(table: str, found: T.StructType) -> None:
-    """Raise ``SchemaError`` unless ``found`` has every declared column of the table in its type."""
-    types = {column.name.lower(): column.dataType.simpleString() for column in found}
+    """Raise ``SchemaError`` unless ``found`` has every declared column of the table in its type.
+
+    A time may lack its zone, and is then read as UTC.
+    """
+    types = {column.name.lower(): column.dataType.simpleString().removesuffix("_ntz") for column in found}
     faults = [
         f"{column.name} should be {column.dataType.simpleString()} but is {types.get(column.name, 'missing')}"
         for column in TABLES[table]

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetblend.sources.files import write_parquet
+from fleetblend.sources.files import locate, write_parquet
 
 
 def new_shared_path(spark: SparkSession, purpose: str) -> str:
@@ -31,8 +31,7 @@ class _ScratchFolder:
 
     def __init__(self, spark: SparkSession):
         self.path = new_shared_path(spark, "scratch")
-        self._created = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._created.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs, self._created = locate(spark, self.path)
         self._fs.mkdirs(self._created)
         self._fs.deleteOnExit(self._created)
 

@@ -9,6 +9,7 @@ read. Each table has one writer at a time.
 from __future__ import annotations
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from fleetblend.functions.times import epoch_day
 from fleetblend.operators.relational import join_null_safe
-from fleetblend.sources.files import Folder, write_parquet
+from fleetblend.sources.files import children, is_finished, write_parquet
 from fleetblend.sources.schemas import BOOLEAN, STRING, struct
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -62,26 +63,33 @@ def days_covering(rows: DataFrame, time: str) -> Column:
     return F.expr(" OR ".join(ranges))
 
 
-class _Table:
+class _Table(ABC):
     """What both kinds of table share: listing, reading and writing commits."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, time_column: str | None = None):
         """With a ``time_column``, files are clustered by it so that time filters skip most of them."""
         self.spark, self.path, self.schema, self.time_column = spark, path, schema, time_column
-        self._folder = Folder(spark, path)
-        self._finished: set[str] = set()
+        self._finished: set[_Commit] = set()
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The table's present rows."""
-        raise NotImplementedError
 
     def labels(self) -> list[str]:
         """Labels of the finished commits, oldest first."""
-        return [commit.label for commit in self._commits()]
+        return [commit.label for commit in self._attempts() if self._is_finished(commit)]
+
+    def has(self, label: str) -> bool:
+        """Whether a commit with this label is finished."""
+        return bool(self._labelled(label))
+
+    def is_new(self) -> bool:
+        """Whether nothing has been committed yet."""
+        return not any(map(self._is_finished, self._attempts()))
 
     def written(self, label: str) -> DataFrame:
         """The rows that the commit with this label wrote."""
-        return self._visible(self._scan([commit for commit in self._commits() if commit.label == label]))
+        return self._visible(self._scan(self._labelled(label)))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
@@ -98,19 +106,25 @@ class _Table:
         return [f"{self.path}/{commit.name}" for commit in self._attempts() if commit.number < oldest]
 
     def _attempts(self) -> list[_Commit]:
-        matches = filter(None, map(_COMMIT_NAME.fullmatch, self._folder.children()))
+        matches = filter(None, map(_COMMIT_NAME.fullmatch, children(self.spark, self.path)))
         return [_Commit(match[0], int(match[1]), match[2], match[3]) for match in matches]
 
-    def _commits(self) -> list[_Commit]:
-        attempts = self._attempts()
-        unknown = {commit.name for commit in attempts} - self._finished
-        self._finished.update(filter(self._folder.finished, unknown))
-        return [commit for commit in attempts if commit.name in self._finished]
+    def _is_finished(self, commit: _Commit) -> bool:
+        if commit not in self._finished and is_finished(self.spark, f"{self.path}/{commit.name}"):
+            self._finished.add(commit)
+        return commit in self._finished
+
+    def _labelled(self, label: str) -> list[_Commit]:
+        return [commit for commit in self._attempts() if commit.label == label and self._is_finished(commit)]
 
     def _live(self) -> list[_Commit]:
-        commits = self._commits()
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+        """The last snapshot, if there is one, and the changes since."""
+        live = []
+        for commit in filter(self._is_finished, reversed(self._attempts())):
+            live.append(commit)
+            if commit.kind == _SNAPSHOT:
+                break
+        return live[::-1]
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = struct(self.schema, deleted=BOOLEAN, commit=STRING)
@@ -124,7 +138,7 @@ class _Table:
 
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         label = label or uuid4().hex
-        if label not in self.labels():
+        if not self.has(label):
             number = max((commit.number for commit in self._attempts()), default=0) + 1
             name = f"commit={number:010d}-{kind}-{label}"
             if not _COMMIT_NAME.fullmatch(name):
@@ -185,7 +199,7 @@ class KeyedTable(_Table):
         """The rows that agree with a row of ``wanted`` in the key, or in the part of it named ``on``."""
         on = list(on or self.key)
         rows = self.read()
-        if self.time_column in on and self._commits():
+        if self.time_column in on and not self.is_new():
             rows = rows.where(days_covering(wanted, self.time_column))
         return join_null_safe(rows, wanted.select(*on), on, "left_semi")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetblend.clients import Client
@@ -88,9 +88,9 @@ class PredictionRefresh(LatestForecasts):
         super().__init__(client)
         self.predictor = Predictor(client, [self.model_type])
 
-    def stream(self) -> DataFrame:
-        horizon = forecasts.horizon_of(self.run_start, self.settings).condition()
-        return super().stream().where(horizon & on_grid("prediction_date", self.settings.grid_minutes))
+    def relevant(self) -> Column:
+        horizon = forecasts.horizon_of(self.run_start, self.settings)
+        return horizon.condition() & on_grid("prediction_date", self.settings.grid_minutes)
 
     def process(self, batch: DataFrame, label: str) -> None:
         run = {

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetblend.clients import Client
@@ -118,11 +118,11 @@ class LinearRefit(StreamJob):
         self.state = self.table("farm_state", state, ["asset_id"])
         self.models = self.table("models", struct(**{name: state[name].dataType for name in published}), ["asset_id"])
 
-    def stream(self) -> DataFrame:
-        return super().stream().where(F.col("read_at") > self.as_of - self.settings.training_interval)
+    def relevant(self) -> Column:
+        return F.col("read_at") > self.as_of - self.settings.training_interval
 
     def process(self, batch: DataFrame, label: str) -> None:
-        if label not in self.state.labels():
+        if not self.state.has(label):
             self.state.upsert(self._advanced_state(self._new_pairs(tidy_readings(batch))), label)
         touched = self.state.written(label).withColumn("n_days", F.expr("IF(first_day < last_day, 2, 1)"))
         usable = (training_verdict(self.settings) == READY) & F.isnull("message")
@@ -130,7 +130,7 @@ class LinearRefit(StreamJob):
         self.models.upsert(models, label, delete=touched.where(~usable))
 
     def _new_pairs(self, readings: DataFrame) -> DataFrame:
-        if not self.offers.labels():
+        if self.offers.is_new():
             self.offers.append(training_offers(self.client.source, self.client.farms(), self.as_of, self.settings))
         offers = self.offers.read().where(days_covering(readings, "prediction_date"))
         return materialize(pair_with_readings(offers, readings))

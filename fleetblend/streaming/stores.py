@@ -8,7 +8,7 @@ from fleetblend.clients import Client
 from fleetblend.operators.predictions import winning_writes
 from fleetblend.operators.registry import ALIAS_KEY, VERSION_KEY
 from fleetblend.operators.relational import join_null_safe, latest_per_key
-from fleetblend.sources.schemas import MODEL_ALIASES, PREDICTION_KEY, PREDICTION_WRITES, STRING, struct
+from fleetblend.sources.schemas import MODEL_ALIASES, PREDICTION_KEY, PREDICTION_WRITES
 from fleetblend.sources.scratch import materialize
 from fleetblend.streaming.base import StreamJob
 
@@ -27,7 +27,7 @@ class PredictionWrites(StreamJob):
         self.applied = self.table("applied", PREDICTION_WRITES, PREDICTION_KEY, "prediction_date")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        if label not in self.applied.labels():
+        if not self.applied.has(label):
             writes = materialize(winning_writes(batch))
             earlier = self.applied.lookup(writes).selectExpr(*PREDICTION_KEY, "write_id AS applied_id")
             compared = writes.join(earlier, PREDICTION_KEY, "left")
@@ -36,7 +36,7 @@ class PredictionWrites(StreamJob):
 
 
 class AliasFollower(StreamJob):
-    """Keeps in ``current`` the version, and its ``run_id``, that each alias points to now.
+    """Keeps a table of the version that each alias points to now.
 
     The number of aliases does not grow with time, so the highest move of each is held in Spark's
     state store, and a batch consists of the aliases that it touched.
@@ -47,13 +47,17 @@ class AliasFollower(StreamJob):
 
     def __init__(self, client: Client):
         super().__init__(client)
-        self.current = self.table("current", struct(MODEL_ALIASES, run_id=STRING), ALIAS_KEY)
+        self.moves = self.table("moves_in_force", MODEL_ALIASES, ALIAS_KEY)
 
     def stream(self) -> DataFrame:
         return latest_per_key(super().stream().drop("origin"), ALIAS_KEY, "seq")
 
     def process(self, batch: DataFrame, label: str) -> None:
         # Spark commits its state only if the whole batch is computed, also when it is a repeat.
-        moved = materialize(batch)
+        self.moves.upsert(materialize(batch), label)
+
+    def current(self) -> DataFrame:
+        """Each alias with its move in force, and the ``run_id`` of that version if it is stored."""
         runs = self.client.models.read().versions.select(*VERSION_KEY, "run_id")
-        self.current.upsert(join_null_safe(moved, runs, VERSION_KEY, "left"), label)
+        resolved = join_null_safe(self.moves.read(), runs, VERSION_KEY, "left")
+        return resolved.select(*ALIAS_KEY, "seq", "model_version", "run_id")

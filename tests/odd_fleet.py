@@ -215,6 +215,7 @@ def _model_store() -> tuple[list, list, list]:
         stored(BOOSTED, PLAIN, 1),
         stored(BOOSTED, NOISE, 1, rmse=10.0),
         stored("retired_type", SHORT, 1, rmse=1.0),
+        *(stored(BOOSTED, None, version, rmse=rmse) for version, rmse in ((1, 5.0), (1, 7.0), (2, 6.0))),
     ]
     champions = [(LINEAR, PLAIN, 5), (LINEAR, PLAIN, 2), (LINEAR, COLLINEAR, 1), (LINEAR, COLLINEAR, 9001)]
     champions += [(LINEAR, asset, 1) for asset in (LARGE, NOISE, SHORT, NO_DATA, SUBSTATION, None)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -64,10 +65,14 @@ def test_the_wide_table_has_a_column_for_each_provider_with_a_value(spark, odd_d
         assert [rows[key][f"provider_{provider}"] for provider in providers] == list(map(cells.get, providers))
 
 
-def test_a_catalog_gives_the_declared_columns(spark, odd_dir):
-    assets = ParquetSource(spark, odd_dir).read("asset")
-    assets.selectExpr("'extra' AS note", "*").createOrReplaceGlobalTempView("asset")
-    assert_same_rows(CatalogSource(spark, "global_temp").read("asset"), assets)
+def test_times_without_a_zone_are_utc_in_files_and_in_a_catalog(spark, tmp_path):
+    table, clock = "farm_data_power_real", datetime(2024, 3, 10, 2, 30)
+    path = f"{tmp_path}/{table}.parquet"
+    pq.write_table(pa.table({"note": ["extra"], "farm_id": [1], "read_at": [clock], "power_real": [2.0]}), path)
+    spark.read.parquet(path).createOrReplaceGlobalTempView(table)
+    for source in (ParquetSource(spark, str(tmp_path)), CatalogSource(spark, "global_temp")):
+        source.validate(table)
+        assert records(source.read(table)) == [{"farm_id": 1, "read_at": clock.replace(tzinfo=UTC), "power_real": 2}]
 
 
 def test_the_command_line_loads_trains_and_predicts(spark, odd_dir, tmp_path, capsys, monkeypatch):

@@ -16,7 +16,7 @@ from fleetblend.streaming.forecasts import LatestForecasts, PredictionRefresh
 from fleetblend.streaming.readings import ForecastErrors, LinearRefit, ReadingChecks
 from fleetblend.streaming.service import Service
 from fleetblend.streaming.stores import AliasFollower, PredictionWrites
-from tests import brute_force
+from tests import brute_force, odd_fleet
 from tests.compare import assert_same_rows, by, records, run_sql
 from tests.odd_fleet import COLLINEAR, LARGE, NAN, NOISE, OUT_OF_RANGE, PLAIN, START, at, frame
 
@@ -48,6 +48,28 @@ def test_a_stop_between_two_tables_loses_and_doubles_nothing(spark, odd_dir, sce
     assert_same_rows(query(spark, odd_dir, scenario), run_sql(odd_dir, sql))
 
 
+@pytest.mark.parametrize(
+    ("make_job", "result_of", "sql"),
+    [
+        (LatestForecasts, LatestForecasts.latest, streams_sql.STREAM_LATEST_FORECASTS),
+        (ForecastErrors, ForecastErrors.report, streams_sql.STREAM_FORECAST_ERRORS),
+        (
+            lambda client: PredictionRefresh(client, START),
+            lambda job: job.client.predictions.read(),
+            streams_sql.STREAM_REFRESH_PREDICTIONS,
+        ),
+    ],
+    ids=["latest", "errors", "refresh"],
+)
+def test_rows_may_arrive_in_any_order(client, odd_dir, make_job, result_of, sql):
+    job, shuffled = make_job(client), odd_fleet.tables(order_seed=5)
+    for part in range(3):
+        for table, inbox in job.inboxes.items():
+            inbox.deliver(frame(job.spark, TABLES[table], shuffled[table][part::3]))
+        job.drain()
+    assert_same_rows(result_of(job), run_sql(odd_dir, sql))
+
+
 def test_a_batch_that_spark_hands_over_again_counts_once(client):
     class StopsAfterWriting(ReadingChecks):
         def process(self, batch, label):
@@ -101,7 +123,7 @@ def test_a_late_alias_move_with_a_lower_seq_loses(client):
     job = AliasFollower(client)
     for seq, version in ((8, 1), (3, 2)):
         feed(job, [(seq, "tenant_a", "positive_linear", None, "champion", version)])
-    assert [(row["seq"], row["run_id"]) for row in records(job.current.read())] == [(8, "run-11")]
+    assert [(row["seq"], row["run_id"]) for row in records(job.current())] == [(8, "run-11")]
 
 
 def test_refitted_farms_enter_gain_providers_and_leave(client, odd_farms):
