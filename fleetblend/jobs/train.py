@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetblend.clients import Client
 from fleetblend.functions.times import run_time
+from fleetblend.models.catalog import learners_for
 from fleetblend.models.fleet import Fits, baseline_errors, fit_and_test
 from fleetblend.operators.checks import READY, judge_models
 from fleetblend.operators.farms import Assets
@@ -57,6 +58,8 @@ def train_models(client: Client, wanted: DataFrame, model_types: Sequence[str],
     A run's id follows from the model key, the time and the parameters. Runs whose outcome is on
     record are not trained again, and the store takes no run twice, so a restart is harmless.
     """
+    # Wrong parameters should show now, not after the history has been read.
+    learners_for(model_types, client.settings)
     params = _params(model_types, client.settings)
     identity = F.struct(F.lit(client.name), F.lit(as_of.isoformat()), *_MODEL, params)
     runs = wanted.select(*_MODEL, params.alias("params"), F.md5(F.to_json(identity)).alias("run_id"))

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from fleetblend.models.learners import BoostedTrees, Learner, RandomForest
 from fleetblend.models.plugins import PluginLearner
-from fleetblend.settings import BOOSTED, FOREST, Settings
+from fleetblend.settings import BOOSTED, FOREST, LINEAR, Settings
 
 
 class UnknownModelType(ValueError):
     """A model type that is not on offer, or that the client's ``ml_model_type`` table lacks."""
 
 
+def learners_for(model_types: Sequence[str], settings: Settings) -> dict[str, Learner]:
+    """The learners of all these types but the linear one, which needs none."""
+    return {model_type: learner_for(model_type, settings) for model_type in model_types if model_type != LINEAR}
+
+
 def learner_for(model_type: str, settings: Settings) -> Learner:
     """The learner of any type but the linear one, with the settings' parameter overrides.
 

@@ -1,45 +1,29 @@
-"""Fitting and testing model types on every ready farm of a training set.
-
-Linear models are fitted from summaries, whatever a farm's size. For the other types, a farm of up
-to ``Settings.task_rows`` rows is fitted and tested within one task. A larger farm never comes
-together: Spark aggregates its fitting rows into grid cells, and scores its test rows in shards.
-"""
+"""Fitting and testing model types on every ready farm of a training set."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import groupby
-from typing import Any, NamedTuple
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from fleetblend.functions.values import mae, rmse, rounded
+from fleetblend.functions.values import rmse, rounded
 from fleetblend.models import linear
-from fleetblend.models.arrow import column, matrix, one_batch, sorted_groups
-from fleetblend.models.catalog import learner_for
-from fleetblend.models.grid import grid_cells
-from fleetblend.models.learners import BATCH_POINTS, BoostedTrees, FarmData, Learner, describe, load_model
-from fleetblend.models.scoring import apply_to_shards
-from fleetblend.operators.relational import shard_count, union_all
+from fleetblend.models.arrow import column, matrix
+from fleetblend.models.catalog import learners_for
+from fleetblend.models.learners import BoostedTrees, Learner, Model
+from fleetblend.models.tasks import FitTask, fit_fleet
+from fleetblend.operators.relational import union_all
 from fleetblend.operators.training_set import TrainingSet
 from fleetblend.settings import LINEAR
-from fleetblend.sources.schemas import BIGINT, BINARY, BOOLEAN, DOUBLE, FITTED_MODEL, INT, STRING, struct
+from fleetblend.sources.schemas import FITTED_MODEL
 from fleetblend.sources.scratch import materialize
 
-_ERRORS = struct(asset_id=BIGINT, label=STRING, mae=DOUBLE, rmse=DOUBLE, message=STRING)
-_FITS = struct(_ERRORS, FITTED_MODEL, payload=BINARY, on_grid=BOOLEAN)
-_SHARD_ERRORS = struct(_ERRORS, n_rows=BIGINT)
-_STAGE_ERRORS = struct(asset_id=BIGINT, n_trees=INT, fit_squares=DOUBLE, test_squares=DOUBLE)
+_ERRORS = ["asset_id", "label", "mae", "rmse", "message"]
 _MODEL = ["asset_id", "label", *FITTED_MODEL.names, "payload"]
-_POINT = ["asset_id", "features", "power_real", "weight", "is_test"]
-
-# Fitting takes far longer per row than Spark assumes when it merges small partitions.
-_MIN_ROWS_PER_TASK = 4_000
 
 
 class Fits(NamedTuple):
@@ -60,7 +44,7 @@ class Fits(NamedTuple):
 
 def fit_and_test(training: TrainingSet, model_types: Sequence[str], keep_models: bool = True) -> Fits:
     """Fit each type on the farms' fitting days and measure it on their test days. Its name is the label."""
-    learners = {name: learner_for(name, training.settings) for name in model_types if name != LINEAR}
+    learners = learners_for(model_types, training.settings)
     parts = [fit_and_test_learners(training, learners, keep_models)] if learners else []
     if LINEAR in model_types:
         parts.append(_fit_and_test_linear(training.rows()))
@@ -68,38 +52,35 @@ def fit_and_test(training: TrainingSet, model_types: Sequence[str], keep_models:
 
 
 def fit_and_test_learners(training: TrainingSet, learners: Mapping[str, Learner], keep_models: bool) -> Fits:
-    """As ``fit_and_test`` for learners under labels of one's choice. All share one pass over the rows."""
-    fleet = _divide(training, training.rows())
-    fits = materialize(_fit(fleet, learners, keep_models))
-    errors = fits.where("NOT on_grid OR message IS NOT NULL").select(*_ERRORS.names)
-    if fleet.n_large:
-        untested = _with_shard_count(fits.where("on_grid AND message IS NULL"), training)
-        errors = errors.unionByName(_test_in_shards(fleet.large.where("is_test"), untested, learners))
-    return Fits(errors.withColumns({"mae": rounded("mae"), "rmse": rounded("rmse")}), fits.select(*_MODEL))
+    """As ``fit_and_test``, for learners under labels of one's choice."""
+    rows = training.rows().withColumn("is_measured", F.col("is_test"))
+    models, measurements = fit_fleet(training, rows, FitTask(learners, _error_sums, keep_models))
+    absolute, squared = (F.expr(f"IF(count(message) = 0, sum(sums[{slot}]) / sum(sums[0]), NULL)") for slot in (1, 2))
+    errors = measurements.groupBy("asset_id", "label").agg(
+        rounded(absolute).alias("mae"), rounded(F.sqrt(squared)).alias("rmse"), F.expr("min(message) AS message")
+    )
+    return Fits(errors, models.select(*_MODEL))
 
 
 def importances(training: TrainingSet, learner: Learner) -> DataFrame:
     """``(asset_id, importances)`` of models fitted on all rows of each ready farm."""
-    fleet = _divide(training, training.rows().withColumn("is_test", F.lit(False)))
-    return _fit(fleet, {"": learner}, keep_models=False).select("asset_id", "importances")
+    rows = training.rows().withColumns({"is_test": F.lit(False), "is_measured": F.lit(False)})
+    return fit_fleet(training, rows, FitTask({"only": learner})).models.select("asset_id", "importances")
 
 
 def loss_curves(training: TrainingSet, learner: BoostedTrees) -> DataFrame:
-    """Per ready farm and ``n_trees``, the summed squared errors ``fit_squares`` and ``test_squares``."""
-    schema = to_arrow_schema(_STAGE_ERRORS)
-
-    def shard_errors(shard: pa.RecordBatch, model: pa.Table) -> pa.Table:
-        errors = learner.stages(load_model(model), matrix(shard, "features")) - column(shard, "power_real")
-        squares, is_test = errors**2 * column(shard, "weight"), column(shard, "is_test")
-        farm, n_trees = pa.repeat(shard["asset_id"][0], len(errors)), np.arange(len(errors))
-        return pa.table([farm, n_trees, squares[:, ~is_test].sum(axis=1), squares[:, is_test].sum(axis=1)], schema)
-
-    models = _fit(_divide(training, training.rows()), {"": learner}, keep_models=True)
-    rows = training.rows().select(*_POINT, "shard")
+    """Per ready farm and ``n_trees``, the ``fit_rmse`` and ``test_rmse`` of its first so many trees."""
+    rows = training.rows().withColumn("is_measured", F.lit(True))
+    measurements = fit_fleet(training, rows, FitTask({"only": learner}, _stage_sums)).measurements
+    errors = (
+        rounded(F.expr(f"sqrt(sum(IF(slot % 2 = {slot}, squares, 0)) / n_{side})")).alias(f"{side}_rmse")
+        for slot, side in enumerate(["fit", "test"])
+    )
     return (
-        apply_to_shards(rows, _with_shard_count(models, training), "asset_id", shard_errors, _STAGE_ERRORS)
-        .groupBy("asset_id", "n_trees")
-        .agg(F.expr("sum(fit_squares) AS fit_squares"), F.expr("sum(test_squares) AS test_squares"))
+        measurements.join(training.farms, "asset_id")
+        .selectExpr("asset_id", "n_fit", "n_test", "posexplode(sums) AS (slot, squares)")
+        .groupBy("asset_id", F.expr("int(slot div 2) AS n_trees"), "n_fit", "n_test")
+        .agg(*errors)
     )
 
 
@@ -113,135 +94,17 @@ def _fit_and_test_linear(rows: DataFrame) -> Fits:
     constants = {"label": F.lit(LINEAR), "importances": F.array(), "trees": F.array(), "payload": F.lit(None)}
     models = materialize(linear.fit_without_test_rows(rows)).withColumns(constants)
     errors = models.join(linear.held_out_errors(rows, models), "asset_id")
-    return Fits(errors.select(*_ERRORS.names), models.select(*_MODEL))
-
-
-class _DividedFleet(NamedTuple):
-    small: DataFrame
-    n_small_rows: int
-    n_large: int = 0
-    large: DataFrame | None = None
-    cells: DataFrame | None = None
-
-
-class _Farm(NamedTuple):
-    asset_id: int
-    data: FarmData
-    test_rows: pa.RecordBatch
-
-
-def _divide(training: TrainingSet, rows: DataFrame) -> _DividedFleet:
-    """Separate the farms that fit into a task from the large ones, and put those on a grid."""
-    is_large = F.col("n_rows") > training.settings.task_rows
-    sizes = [F.sum(F.when(~is_large, F.col("n_rows"))), F.count_if(is_large), F.max(F.size("providers"))]
-    n_small_rows, n_large, max_features = (size or 0 for size in training.ready_farms().agg(*sizes).first())
-    small = rows.where(~is_large).select(*_POINT)
-    if not n_large:
-        return _DividedFleet(small, n_small_rows)
-    large = materialize(rows.where(is_large).select(*_POINT, "shard"))
-    cells = grid_cells(large.where("NOT is_test"), max_features, training.settings)
-    return _DividedFleet(small, n_small_rows, n_large, large, cells.withColumn("is_test", F.lit(False)))
-
-
-def _with_shard_count(models: DataFrame, training: TrainingSet) -> DataFrame:
-    n_shards = shard_count("n_rows", training.settings.task_rows).alias("n_shards")
-    stored = models.select("asset_id", "label", "intercept", "trees", "payload")
-    return stored.join(training.farms.select("asset_id", n_shards), "asset_id")
-
-
-def _fit(fleet: _DividedFleet, learners: Mapping[str, Learner], keep_models: bool) -> DataFrame:
-    fits = _fit_in_tasks(fleet.small, learners, math.ceil(fleet.n_small_rows / _MIN_ROWS_PER_TASK), keep_models)
-    if not fleet.n_large:
-        return fits
-    # The longest tasks start first. Their models are always kept, as they have yet to be tested.
-    return _fit_in_tasks(fleet.cells, learners, fleet.n_large, keep_models=True).unionByName(fits)
-
-
-def _fit_in_tasks(points: DataFrame, learners: Mapping[str, Learner], n_tasks: int, keep_models: bool) -> DataFrame:
-    schema = to_arrow_schema(_FITS)
-
-    def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        farms = (_read_farm(one_batch(pieces)) for _, pieces in sorted_groups(batches, ["asset_id"]))
-        for bundle in _bundles(farms):
-            for label, learner in learners.items():
-                for farm, model in zip(bundle, learner.fit([farm.data for farm in bundle])):
-                    result = {"asset_id": farm.asset_id, "label": label, "on_grid": farm.data.centres is not None}
-                    if len(farm.test_rows) and "message" not in model:
-                        result |= _errors(learner, model, farm.test_rows)
-                    yield _model_row(model | result, schema, keep_models)
-
-    spark = points.sparkSession
-    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
-    by_farm = points.repartition(max(1, min(n_tasks, most)), "asset_id")
-    return by_farm.sortWithinPartitions(F.size("features"), "asset_id").mapInArrow(fit_partition, _FITS)
-
-
-def _read_farm(rows: pa.RecordBatch) -> _Farm:
-    is_test = column(rows, "is_test")
-    fields = [matrix(rows, "features"), column(rows, "power_real"), column(rows, "weight")]
-    if "centres" in rows.schema.names:
-        fields.append(matrix(rows, "centres"))
-        content = fields[-1].T
-    else:
-        with np.errstate(over="ignore"):
-            content = np.vstack([fields[0].T.astype(np.float32), *fields[1:]])
-    order = np.lexsort(content)
-    fitting = order[~is_test[order]]
-    return _Farm(rows["asset_id"][0].as_py(), FarmData(*(field[fitting] for field in fields)), rows.filter(is_test))
-
-
-def _bundles(farms: Iterable[_Farm]) -> Iterator[list[_Farm]]:
-    """Runs of equally wide farms that together have about ``BATCH_POINTS`` points."""
-    for _, equally_wide in groupby(farms, lambda farm: farm.data.features.shape[1]):
-        bundle, n_points = [], 0
-        for farm in equally_wide:
-            if n_points >= BATCH_POINTS:
-                yield bundle
-                bundle, n_points = [], 0
-            bundle.append(farm)
-            n_points += len(farm.data.target)
-        yield bundle
-
-
-def _errors(learner: Learner, model: dict[str, Any], rows: pa.RecordBatch) -> dict[str, Any]:
-    try:
-        errors = learner.predict(model, matrix(rows, "features")) - column(rows, "power_real")
-    except learner.farm_errors as error:
-        return {"message": describe(error)}
-    weight = column(rows, "weight")
-    return {"mae": np.average(np.abs(errors), weights=weight), "rmse": np.sqrt(np.average(errors**2, weights=weight))}
-
-
-def _model_row(model: dict[str, Any], schema: pa.Schema, keep_model: bool) -> pa.RecordBatch:
-    row = {"coefficients": [], "importances": [], **model, "trees": []}
-    if not keep_model:
-        row["payload"] = None
-    batch = pa.RecordBatch.from_pylist([row], schema)
-    if keep_model and "trees" in model:
-        trees, slot = model["trees"].to_arrow(), schema.get_field_index("trees")
-        nested = pa.ListArray.from_arrays([0, len(trees)], trees).cast(schema.field(slot).type)
-        batch = batch.set_column(slot, schema.field(slot), nested)
-    return batch
-
-
-def _test_in_shards(rows: DataFrame, models: DataFrame, learners: Mapping[str, Learner]) -> DataFrame:
-    schema = to_arrow_schema(_SHARD_ERRORS)
-
-    def shard_errors(shard: pa.RecordBatch, own_models: pa.Table) -> pa.Table:
-        common = {"asset_id": shard["asset_id"][0].as_py(), "n_rows": column(shard, "weight").sum()}
-        results = [
-            common | {"label": label} | _errors(learners[label], load_model(own_models[index:]), shard)
-            for index, label in enumerate(own_models["label"].to_pylist())
-        ]
-        return pa.Table.from_pylist(results, schema)
-
-    succeeded = F.expr("count(message) = 0")
-    return (
-        apply_to_shards(rows, models, "asset_id", shard_errors, _SHARD_ERRORS)
-        .groupBy("asset_id", "label")
-        .agg(
-            F.when(succeeded, mae("mae", "n_rows")).alias("mae"),
-            F.when(succeeded, rmse("rmse", "n_rows")).alias("rmse"),
-            F.expr("min(message) AS message"),
-        )
-    )
+    return Fits(errors.select(*_ERRORS), models.select(*_MODEL))
+
+
+def _error_sums(learner: Learner, model: Model, rows: pa.RecordBatch) -> np.ndarray:
+    """The number of rows, and their summed absolute and squared errors."""
+    errors = np.abs(learner.predict(model, matrix(rows, "features")) - column(rows, "power_real"))
+    return np.array([(column(rows, "weight") * errors**power).sum() for power in (0, 1, 2)])
+
+
+def _stage_sums(learner: BoostedTrees, model: Model, rows: pa.RecordBatch) -> np.ndarray:
+    """For 0, 1, 2, ... trees, the summed squared errors of the fitting rows and then of the test rows."""
+    errors = learner.stages(model, matrix(rows, "features")) - column(rows, "power_real")
+    squares, is_test = column(rows, "weight") * errors**2, column(rows, "is_test")
+    return np.column_stack([squares[:, ~is_test].sum(axis=1), squares[:, is_test].sum(axis=1)]).ravel()

@@ -18,6 +18,9 @@ LARGE_FOREST_ROWS, LARGE_FOREST_DEPTH = 10_000, 10
 # Trees are grown in batches of about this many points, which stay in the processor's cache.
 BATCH_POINTS = 8_000
 
+# A fitted model, by the names of the model store's columns; or just a ``message`` why there is none.
+Model = dict[str, Any]
+
 
 class FarmData(NamedTuple):
     """All of one farm's fitting rows as weighted points, in an order that depends on content only.
@@ -35,30 +38,29 @@ class FarmData(NamedTuple):
         """The mean measured power over all rows."""
         return float(np.average(self.target, weights=self.weight))
 
-    def sorted_columns(self) -> tuple[np.ndarray, np.ndarray]:
-        """What trees split on, one line per feature, and the order that sorts each line.
+    def columns(self) -> np.ndarray:
+        """What trees split on, with one line per feature.
 
         A threshold between two centres never cuts through a cell. Single precision hides the last
         bits of averaged forecasts, which depend on the order of summation.
         """
         largest = np.finfo(np.float32).max
         values = self.features if self.centres is None else self.centres
-        columns = np.clip(values.T, -largest, largest).astype(np.float32, order="C")
-        return columns, np.argsort(columns, axis=1, kind="stable")
+        return np.clip(values.T, -largest, largest).astype(np.float32, order="C")
 
 
 class Learner(ABC):
-    """How one model type is fitted, applied and stored. A model is a dict of model-store columns."""
+    """How one model type is fitted, applied and stored."""
 
     # Errors of ``predict`` that fail one farm only. Any other error fails the task, which Spark retries.
     farm_errors: ClassVar[tuple[type[Exception], ...]] = ()
 
     @abstractmethod
-    def fit(self, farms: Sequence[FarmData]) -> Iterator[dict[str, Any]]:
-        """One model, or a ``message`` why there is none, for each of some farms of equal width."""
+    def fit(self, farms: Sequence[FarmData]) -> Iterator[Model]:
+        """One model for each of some farms that have equally many features."""
 
     @abstractmethod
-    def predict(self, model: dict[str, Any], features: np.ndarray) -> np.ndarray:
+    def predict(self, model: Model, features: np.ndarray) -> np.ndarray:
         """One value for each row."""
 
 
@@ -75,15 +77,16 @@ class RandomForest(Learner):
     def __post_init__(self) -> None:
         _require_sizes(self.n_estimators, self.max_depth)
 
-    def fit(self, farms: Sequence[FarmData]) -> Iterator[dict[str, Any]]:
+    def fit(self, farms: Sequence[FarmData]) -> Iterator[Model]:
         return map(self._fit_farm, farms)
 
-    def predict(self, model: dict[str, Any], features: np.ndarray) -> np.ndarray:
+    def predict(self, model: Model, features: np.ndarray) -> np.ndarray:
         outputs = model["trees"].outputs(features)
         return np.clip(outputs.mean(axis=0), outputs.min(axis=0), outputs.max(axis=0))
 
-    def _fit_farm(self, farm: FarmData) -> dict[str, Any]:
-        columns, order = farm.sorted_columns()
+    def _fit_farm(self, farm: FarmData) -> Model:
+        columns = farm.columns()
+        order = columns.argsort(kind="stable")
         n_rows, n_points = int(farm.weight.sum()), len(farm.weight)
         depth = self.max_depth or (LARGE_FOREST_DEPTH if n_rows > LARGE_FOREST_ROWS else None)
         random, batch = np.random.default_rng(self.random_state), max(2 * BATCH_POINTS // n_points, 1)
@@ -121,11 +124,11 @@ class BoostedTrees(Learner):
         if self.learning_rate <= 0 or self.reg_lambda < 0:
             raise ValueError("learning_rate must be positive and reg_lambda must not be negative")
 
-    def fit(self, farms: Sequence[FarmData]) -> Iterator[dict[str, Any]]:
+    def fit(self, farms: Sequence[FarmData]) -> Iterator[Model]:
         """A farm's trees follow one another, so the farms grow their n-th trees side by side."""
-        columns, orders = zip(*(farm.sorted_columns() for farm in farms))
+        columns = [farm.columns() for farm in farms]
         sizes = np.array([len(farm.target) for farm in farms])
-        order = np.hstack(orders) + np.repeat(sizes.cumsum() - sizes, sizes)
+        order = np.hstack([own.argsort(kind="stable") for own in columns]) + np.repeat(sizes.cumsum() - sizes, sizes)
         points = Points(sizes, np.hstack(columns), order, np.concatenate([farm.weight for farm in farms]))
         residual = np.concatenate([farm.target - farm.mean_target() for farm in farms])
         stages, gain, n_splits = [], 0.0, 0.0
@@ -139,16 +142,16 @@ class BoostedTrees(Learner):
             own = trees.take(np.arange(index, len(trees.sizes), len(farms)))
             yield {"intercept": farm.mean_target(), "trees": own, "importances": importances[index]}
 
-    def predict(self, model: dict[str, Any], features: np.ndarray) -> np.ndarray:
+    def predict(self, model: Model, features: np.ndarray) -> np.ndarray:
         return self.stages(model, features)[-1]
 
-    def stages(self, model: dict[str, Any], features: np.ndarray) -> np.ndarray:
+    def stages(self, model: Model, features: np.ndarray) -> np.ndarray:
         """The predictions of the first 0, 1, 2, ... trees, with one line for each count."""
         start = np.full((1, len(features)), model["intercept"])
         return np.vstack([start, model["trees"].outputs(features)]).cumsum(axis=0)
 
 
-def load_model(stored: pa.Table) -> dict[str, Any]:
+def load_model(stored: pa.Table) -> Model:
     """The model in the first row of ``(intercept, trees, payload)``."""
     return {
         "intercept": stored["intercept"][0].as_py(),

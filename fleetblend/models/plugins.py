@@ -18,7 +18,7 @@ from typing import Any
 import numpy as np
 from pyspark import cloudpickle
 
-from fleetblend.models.learners import FarmData, Learner, describe
+from fleetblend.models.learners import FarmData, Learner, Model, describe
 
 
 @dataclass(frozen=True)
@@ -30,14 +30,14 @@ class PluginLearner(Learner):
 
     farm_errors = (Exception,)
 
-    def fit(self, farms: Sequence[FarmData]) -> Iterator[dict[str, Any]]:
+    def fit(self, farms: Sequence[FarmData]) -> Iterator[Model]:
         return map(self._fit_farm, farms)
 
-    def predict(self, model: dict[str, Any], features: np.ndarray) -> np.ndarray:
+    def predict(self, model: Model, features: np.ndarray) -> np.ndarray:
         values = pickle.loads(model["payload"]).predict(features.copy())
         return np.asarray(values, float).reshape(len(features))
 
-    def _fit_farm(self, farm: FarmData) -> dict[str, Any]:
+    def _fit_farm(self, farm: FarmData) -> Model:
         try:
             regressor = self.factory(**self.params)
             if farm.centres is None:

@@ -16,14 +16,15 @@ from pyspark.sql.types import StructType
 
 from fleetblend.functions.features import filled_features, linear_blend
 from fleetblend.models.arrow import matrix, one_batch
-from fleetblend.models.catalog import learner_for
+from fleetblend.models.catalog import learners_for
 from fleetblend.models.learners import describe, load_model
 from fleetblend.operators.relational import shard_count, shard_of
 from fleetblend.settings import LINEAR, Settings
 from fleetblend.sources.scratch import materialize
+from fleetblend.sources.tables import days_covering
 
 # The small columns of a stored version. A row that has them and ``forecasts`` can be scored.
-MODEL_HEAD = ["run_id", "model_type", "model_version", "providers", "intercept", "coefficients"]
+MODEL_HEAD = ["run_id", "model_type", "model_version", "trained_at", "providers", "intercept", "coefficients"]
 
 
 def score(rows: DataFrame, versions: DataFrame, model_types: Sequence[str], settings: Settings) -> DataFrame:
@@ -38,7 +39,7 @@ def score(rows: DataFrame, versions: DataFrame, model_types: Sequence[str], sett
         .withColumns({"forecast_value": linear, "message": F.lit(None).cast("string")})
         .drop("forecasts", "providers", "intercept", "coefficients")
     )
-    learners = {name: learner_for(name, settings) for name in model_types if name != LINEAR}
+    learners = learners_for(model_types, settings)
     if not learners:
         return rows.drop("features")
 
@@ -55,10 +56,13 @@ def score(rows: DataFrame, versions: DataFrame, model_types: Sequence[str], sett
         return pa.table({name: result.get(name, shard[name]) for name in schema.names}).cast(arrow_schema)
 
     in_task = F.col("model_type").isin(*learners) & F.col("run_id").isNotNull()
-    counts = rows.where(in_task).groupBy("run_id").count()
-    shards = materialize(counts.select("run_id", shard_count("count", settings.task_rows).alias("n_shards")))
+    counts = rows.where(in_task).groupBy("run_id", "trained_at").count()
+    needed = materialize(counts.withColumn("n_shards", shard_count("count", settings.task_rows)))
+    shards = needed.select("run_id", "n_shards")
     sharded = rows.join(shards, "run_id").withColumn("shard", shard_of(rows.columns, F.col("n_shards")))
-    models = versions.select("run_id", "intercept", "trees", "payload").join(shards, "run_id")
+    # The store keeps the trees of every training there has been; the filter skips those of other days.
+    recent = versions.where(days_covering(needed, "trained_at"))
+    models = recent.select("run_id", "intercept", "trees", "payload").join(shards, "run_id")
     scored = apply_to_shards(sharded, models, "run_id", score_shard, schema)
     return scored.unionByName(rows.where(~in_task).drop("features"))
 

@@ -3,12 +3,21 @@
 from fleetblend.plans.shared_sql import ALIASES, half_even, number, same_model
 
 KEY = "client_name, model_type, asset_id"
+RUN_NAME = "model_type || '_client_' || client_name || coalesce('_asset_' || asset_id, '')"
 
 LOAD_CHAMPIONS = f"""
 WITH {ALIASES}
 SELECT {KEY}, model_version, run_id, trained_at, providers, {number("mae")} AS mae, {number("rmse")} AS rmse
 FROM champions"""
 
+MODEL_RUNS = f"""
+WITH {ALIASES}
+SELECT run_id, {RUN_NAME} AS run_name, {KEY}, model_version, trained_at,
+       {number("mae")} AS mae, {number("rmse")} AS rmse, providers,
+       [param['param_name'] || '=' || param['param_value'] FOR param IN params] AS params,
+       list_sort(ARRAY(SELECT alias_name FROM aliased WHERE aliased.run_id = v.run_id)) AS aliases
+FROM model_versions v"""
+
 SELECT_BEST_MODEL = f"""
 WITH {ALIASES}
 SELECT client_name, asset_id, model_type, model_version, rmse,
@@ -52,8 +61,7 @@ WITH judged AS (
 SELECT run_id, {KEY}, failure IS NULL AS passed, failure[1] AS failed_metric, failure[2] AS reason FROM judged"""
 
 REGISTER_CANDIDATES = f"""
-SELECT run_id, {KEY},
-       model_type || '_client_' || client_name || coalesce('_asset_' || asset_id, '') AS run_name,
+SELECT run_id, {KEY}, {RUN_NAME} AS run_name,
        CAST(coalesce((SELECT max(model_version) FROM model_versions v WHERE {same_model("v", "c")}), 0)
             + row_number() OVER (PARTITION BY {KEY} ORDER BY trained_at, run_id) AS INTEGER) AS model_version,
        mae, rmse

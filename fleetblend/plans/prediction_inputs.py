@@ -10,6 +10,12 @@ from fleetblend.operators import forecasts
 from fleetblend.operators.checks import check_provider_coverage, judge_runs
 from fleetblend.operators.farms import of_assets
 from fleetblend.plans.scenario import DEFAULT, Scenario
+from fleetblend.sources.readers import ParquetSource
+
+
+def latest_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each provider's newest forecast rows for every asset and target time there has ever been."""
+    return forecasts.newest_rows(forecasts.read_forecasts(ParquetSource(spark, folder)))
 
 
 def horizon_forecasts(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT) -> DataFrame:

@@ -1,6 +1,11 @@
 """The results of ``prediction_inputs`` in DuckDB's SQL."""
 
-from fleetblend.plans.shared_sql import ALIASES, FEATURES, HORIZON, MODEL_TYPES, OWN_VALUES
+from fleetblend.plans.shared_sql import ALIASES, FEATURES, HORIZON, MODEL_TYPES, OWN_VALUES, SERIES
+
+LATEST_FORECAST = f"""
+WITH {SERIES}
+SELECT * FROM forecasts
+QUALIFY available_date = max(available_date) OVER (PARTITION BY asset_id, prediction_date, provider_id)"""
 
 HORIZON_FORECASTS = f"""
 WITH {HORIZON}

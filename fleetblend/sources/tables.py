@@ -185,12 +185,12 @@ class KeyedTable(_Table):
         super().__init__(spark, path, schema, time_column)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        """The newest row of every key. Filters on key columns reach the Parquet scans."""
+    def read(self, keys: Column | str = "true") -> DataFrame:
+        """The newest row of every key. ``keys``, a condition on key columns, prunes all the scans behind it."""
         live = self._live()
-        rows = self._scan(live[:1])
+        rows = self._scan(live[:1]).where(keys)
         if len(live) > 1:
-            changes = self._scan(live[1:])
+            changes = self._scan(live[1:]).where(keys)
             newest = changes if len(live) == 2 else self._newest(changes)
             rows = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti").unionByName(newest)
         return self._visible(rows)
@@ -198,9 +198,8 @@ class KeyedTable(_Table):
     def lookup(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The rows that agree with a row of ``wanted`` in the key, or in the part of it named ``on``."""
         on = list(on or self.key)
-        rows = self.read()
-        if self.time_column in on and not self.is_new():
-            rows = rows.where(days_covering(wanted, self.time_column))
+        by_time = self.time_column in on and not self.is_new()
+        rows = self.read(days_covering(wanted, self.time_column)) if by_time else self.read()
         return join_null_safe(rows, wanted.select(*on), on, "left_semi")
 
     def upsert(self, rows: DataFrame, label: str | None = None, delete: DataFrame | None = None) -> DataFrame:

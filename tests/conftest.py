@@ -20,9 +20,9 @@ _CONFIG = {
     "spark.master": "local[*]",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.session.timeZone": "Australia/Lord_Howe",
-    "spark.driver.extraJavaOptions": "-Duser.timezone=America/New_York -XX:+UseParallelGC -XX:TieredStopAtLevel=1"
-    " -XX:ReservedCodeCacheSize=256m -Xmn256m",
-    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-Duser.timezone=America/New_York -XX:ReservedCodeCacheSize=512m"
+    " -XX:+UseParallelGC -Xmn400m -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+    "spark.driver.memory": "2g",
     "spark.buffer.pageSize": "1m",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -44,6 +45,7 @@ SQL_OF = {
     training_data.training_status: training_data_sql.TRAINING_STATUS,
     training_data.model_signatures: training_data_sql.MODEL_SIGNATURES,
     training_data.provider_coverage: training_data_sql.PROVIDER_COVERAGE,
+    prediction_inputs.latest_forecast: prediction_inputs_sql.LATEST_FORECAST,
     prediction_inputs.horizon_forecasts: prediction_inputs_sql.HORIZON_FORECASTS,
     prediction_inputs.prediction_features: prediction_inputs_sql.PREDICTION_FEATURES,
     prediction_inputs.check_complete_provider: prediction_inputs_sql.CHECK_COMPLETE_PROVIDER,
@@ -62,6 +64,7 @@ SQL_OF = {
     stored_predictions.stale_predictions: stored_predictions_sql.STALE_PREDICTIONS,
     stored_predictions.published_accuracy: stored_predictions_sql.PUBLISHED_ACCURACY,
     model_store.load_champions: model_store_sql.LOAD_CHAMPIONS,
+    model_store.model_runs: model_store_sql.MODEL_RUNS,
     model_store.select_best_model: model_store_sql.SELECT_BEST_MODEL,
     model_store.version_regressions: model_store_sql.VERSION_REGRESSIONS,
     model_store.linear_provider_weights: model_store_sql.LINEAR_PROVIDER_WEIGHTS,
@@ -86,11 +89,19 @@ SQL_OF = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, any_dir):
+    """The selected queries' results. They mostly wait for small Spark jobs, so several run at once."""
+    selected = {item.callspec.params["query"] for item in request.session.items if "results" in item.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(lambda run: run(spark, any_dir).toArrow(), query) for query in selected}
+
+
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, any_dir, query):
-    result, expected = query(spark, any_dir), run_sql(any_dir, SQL_OF[query])
+def test_query_equals_its_sql(results, any_dir, query):
+    result, expected = results[query].result(), run_sql(any_dir, SQL_OF[query])
     assert len(expected) > 0
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
 
 

@@ -16,14 +16,10 @@ from fleetblend.plans import accuracy, audits, experiments, intake, model_store,
 from fleetblend.session import configure
 from fleetblend.settings import Settings
 from fleetblend.sources.readers import ParquetSource
-from tests.compare import assert_same_rows, records
+from tests.compare import assert_same_rows, plan_of, records
 from tests.odd_fleet import START, at, frame
 
 
-def plan_of(rows) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-
-
 @pytest.fixture
 def no_broadcast(spark):
     """A session that treats every table as too large to broadcast, and small partitions as large."""

@@ -150,6 +150,13 @@ def test_model_types_that_are_not_on_offer_are_refused(spark, odd_dir, scenario,
         job(scenario.client(spark, odd_dir), model_type)
 
 
+@pytest.mark.parametrize(("params", "error"), [({"subsample": 0.5}, TypeError), ({"n_estimators": 0}, ValueError)])
+def test_wrong_parameters_are_refused_before_any_work(spark, odd_dir, scenario, monkeypatch, params, error):
+    monkeypatch.delattr(TrainingSet, "build")
+    with pytest.raises(error, match=next(iter(params))):
+        train(replace(scenario, settings=Settings().with_params(BOOSTED, **params)).client(spark, odd_dir), BOOSTED)
+
+
 def test_a_plugged_in_regressor_is_exact_also_on_a_grid(spark, odd_dir, odd_farms):
     def residuals(farm):
         misses = farm.target - farm.features.mean(axis=1)
