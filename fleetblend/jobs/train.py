@@ -60,9 +60,8 @@ def train_models(client: Client, wanted: DataFrame, model_types: Sequence[str],
     """
     # Wrong parameters should show now, not after the history has been read.
     learners_for(model_types, client.settings)
-    params = _params(model_types, client.settings)
-    identity = F.struct(F.lit(client.name), F.lit(as_of.isoformat()), *_MODEL, params)
-    runs = wanted.select(*_MODEL, params.alias("params"), F.md5(F.to_json(identity)).alias("run_id"))
+    params = _params(model_types, client.settings).alias("params")
+    runs = wanted.select(*_MODEL, params, _run_id(client, model_types, as_of))
     with scratch_scope(client.spark):
         pending = materialize(runs.join(_outcomes_at(client, as_of), "run_id", "left_anti"))
         if not pending.isEmpty():
@@ -74,6 +73,11 @@ def _outcomes_at(client: Client, as_of: datetime) -> DataFrame:
     return client.training_outcomes.read().where(F.col("trained_at") == as_of)
 
 
+def _run_id(client: Client, model_types: Sequence[str], as_of: datetime) -> Column:
+    identity = F.struct(F.lit(client.name), F.lit(as_of.isoformat()), *_MODEL, _params(model_types, client.settings))
+    return F.md5(F.to_json(identity)).alias("run_id")
+
+
 def _params(model_types: Sequence[str], settings: Settings) -> Column:
     """The parameter overrides of the row's model type, as the model store keeps them."""
     params = F.array().cast(PARAMS)
@@ -87,11 +91,12 @@ def _params(model_types: Sequence[str], settings: Settings) -> Column:
 
 def _train_and_save(client: Client, runs: DataFrame, model_types: Sequence[str], as_of: datetime) -> None:
     settings = client.settings
-    training = TrainingSet.build(client.source, runs.select("asset_id").distinct(), as_of, settings)
-    fits = Fits.union(
-        fit_and_test(training.only(runs.where(F.col("model_type") == model_type)), [model_type])
-        for model_type in model_types
-    )
+    training = TrainingSet.build(client.source, runs, as_of, settings)
+    if len(model_types) == 1:
+        fits = fit_and_test(training, model_types)
+    else:
+        farms_of = {model_type: runs.where(F.col("model_type") == model_type) for model_type in model_types}
+        fits = Fits.union(fit_and_test(training.only(farms), [model_type]) for model_type, farms in farms_of.items())
     errors, models = (part.withColumnRenamed("label", "model_type") for part in fits)
     tested = (
         runs.join(training.farms.select("asset_id", "status", "n_rows", "providers", "input_example"), "asset_id")
@@ -105,6 +110,8 @@ def _train_and_save(client: Client, runs: DataFrame, model_types: Sequence[str],
     outcomes = materialize(judge_models(tested, settings.quality_limits).withColumns(verdict))
 
     accepted = outcomes.where("accepted").withColumn("client_name", F.lit(client.name))
-    client.models.save_champions(models.join(accepted, _MODEL))
+    # The store joins by run id too, so the fitted models are shuffled once at most.
+    fitted = models.select("*", _run_id(client, model_types, as_of)).drop(*_MODEL)
+    client.models.save_champions(fitted.join(accepted, "run_id"))
     versions = client.registry(*model_types).versions.where(F.col("trained_at") == as_of)
     client.training_outcomes.append(outcomes.join(versions.select("run_id", "model_version"), "run_id", "left"))

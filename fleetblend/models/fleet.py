@@ -47,13 +47,13 @@ def fit_and_test(training: TrainingSet, model_types: Sequence[str], keep_models:
     learners = learners_for(model_types, training.settings)
     parts = [fit_and_test_learners(training, learners, keep_models)] if learners else []
     if LINEAR in model_types:
-        parts.append(_fit_and_test_linear(training.rows()))
+        parts.append(_fit_and_test_linear(training.rows))
     return Fits.union(parts)
 
 
 def fit_and_test_learners(training: TrainingSet, learners: Mapping[str, Learner], keep_models: bool) -> Fits:
     """As ``fit_and_test``, for learners under labels of one's choice."""
-    rows = training.rows().withColumn("is_measured", F.col("is_test"))
+    rows = training.rows.withColumn("is_measured", F.col("is_test"))
     models, measurements = fit_fleet(training, rows, FitTask(learners, _error_sums, keep_models))
     absolute, squared = (F.expr(f"IF(count(message) = 0, sum(sums[{slot}]) / sum(sums[0]), NULL)") for slot in (1, 2))
     errors = measurements.groupBy("asset_id", "label").agg(
@@ -64,13 +64,13 @@ def fit_and_test_learners(training: TrainingSet, learners: Mapping[str, Learner]
 
 def importances(training: TrainingSet, learner: Learner) -> DataFrame:
     """``(asset_id, importances)`` of models fitted on all rows of each ready farm."""
-    rows = training.rows().withColumns({"is_test": F.lit(False), "is_measured": F.lit(False)})
+    rows = training.rows.withColumns({"is_test": F.lit(False), "is_measured": F.lit(False)})
     return fit_fleet(training, rows, FitTask({"only": learner})).models.select("asset_id", "importances")
 
 
 def loss_curves(training: TrainingSet, learner: BoostedTrees) -> DataFrame:
     """Per ready farm and ``n_trees``, the ``fit_rmse`` and ``test_rmse`` of its first so many trees."""
-    rows = training.rows().withColumn("is_measured", F.lit(True))
+    rows = training.rows.withColumn("is_measured", F.lit(True))
     measurements = fit_fleet(training, rows, FitTask({"only": learner}, _stage_sums)).measurements
     errors = (
         rounded(F.expr(f"sqrt(sum(IF(slot % 2 = {slot}, squares, 0)) / n_{side})")).alias(f"{side}_rmse")
@@ -86,7 +86,7 @@ def loss_curves(training: TrainingSet, learner: BoostedTrees) -> DataFrame:
 
 def baseline_errors(training: TrainingSet) -> DataFrame:
     """Per ready farm, ``baseline_rmse``: the test error of always predicting the fitting rows' mean."""
-    tested = training.rows().where("is_test").groupBy("asset_id")
+    tested = training.rows.where("is_test").groupBy("asset_id")
     return tested.agg(rounded(rmse("power_real - fit_mean", "weight")).alias("baseline_rmse"))
 
 

@@ -29,7 +29,7 @@ _MAX_EXPONENT = 100
 def grid_cells(rows: DataFrame, max_features: int, settings: Settings) -> DataFrame:
     """One row ``(asset_id, centres, features, power_real, weight)`` per farm and occupied cell.
 
-    A farm may occupy about twice ``task_rows`` cells and one more for every ten rows, up to
+    A farm may occupy about ``task_rows`` cells, or one for every ten rows if that is more, up to
     ``grid_cells``. No farm has more than ``max_features`` features. Nothing depends on row order.
     """
     rows = rows.select("asset_id", "features", "power_real", "weight")
@@ -55,7 +55,7 @@ def _centres() -> Column:
 
 def _grids(rows: DataFrame, settings: Settings) -> DataFrame:
     """Per farm, each feature's top and the least ``width`` at which the cells stay within budget."""
-    budget = f"least({settings.grid_cells}, {2 * settings.task_rows} + n_rows / {_ROWS_PER_CELL})"
+    budget = f"least({settings.grid_cells}, greatest({settings.task_rows}, n_rows / {_ROWS_PER_CELL}))"
     return (
         rows.join(_tops(rows), "asset_id")
         .withColumn("width", F.expr(f"explode(array{_CELL_WIDTHS})"))

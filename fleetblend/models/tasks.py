@@ -7,7 +7,6 @@ them into grid cells for fitting, and the model is measured on shards of them.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import groupby
@@ -23,7 +22,7 @@ from fleetblend.models.arrow import column, matrix, one_batch, sorted_groups
 from fleetblend.models.grid import grid_cells
 from fleetblend.models.learners import BATCH_POINTS, FarmData, Learner, Model, describe, load_model
 from fleetblend.models.scoring import apply_to_shards
-from fleetblend.operators.relational import shard_count
+from fleetblend.operators.relational import shard_count, union_all
 from fleetblend.operators.training_set import TrainingSet
 from fleetblend.sources.schemas import BIGINT, BINARY, BOOLEAN, DOUBLES, FITTED_MODEL, STRING, struct
 from fleetblend.sources.scratch import materialize
@@ -97,34 +96,36 @@ def fit_fleet(training: TrainingSet, rows: DataFrame, task: FitTask) -> Fitted:
     """Fit on the training set's ``rows`` without ``is_test``, and measure on those with ``is_measured``."""
     settings = training.settings
     is_large = F.col("n_rows") > settings.task_rows
-    sizes = [F.sum(F.when(~is_large, F.col("n_rows"))), F.count_if(is_large), F.max(F.size("providers"))]
-    n_small_rows, n_large, max_features = (size or 0 for size in training.ready_farms().agg(*sizes).first())
-    small_fits = _fit(rows.where(~is_large).select(*_POINT), task, math.ceil(n_small_rows / _MIN_ROWS_PER_TASK))
+    sizes = training.ready_farms().agg(F.sum("n_rows"), F.count_if(is_large), F.max(F.size("providers")))
+    n_rows, n_large, max_features = sizes.first()
+    points = rows.where(~is_large).select(*_POINT, (F.col("n_rows") < _MIN_ROWS_PER_TASK).alias("is_quick"))
     if not n_large:
-        fits = materialize(small_fits)
+        fits = _fit(points, task, n_rows or 0)
         return Fitted(fits, fits.select(*MEASUREMENTS.names))
 
     large = materialize(rows.where(is_large).select(*_POINT, "shard"))
     cells = grid_cells(large.where("NOT is_test"), max_features, settings)
-    large_fits = _fit(cells.selectExpr("*", "false AS is_test", "false AS is_measured"), task, n_large)
-    # The large farms come first, so the longest tasks start first.
-    fits = materialize(large_fits.unionByName(small_fits))
+    cells = cells.selectExpr("*", "false AS is_test", "false AS is_measured", "false AS is_quick")
+    fits = _fit(union_all([points, cells]), task, n_rows)
     n_shards = training.farms.select("asset_id", shard_count("n_rows", settings.task_rows).alias("n_shards"))
     unmeasured = fits.where("on_grid AND message IS NULL").join(n_shards, "asset_id")
     shards = apply_to_shards(large.where("is_measured"), unmeasured, "asset_id", task.measure_shard, MEASUREMENTS)
     return Fitted(fits, fits.select(*MEASUREMENTS.names).unionByName(shards))
 
 
-def _fit(points: DataFrame, task: FitTask, n_tasks: int) -> DataFrame:
+def _fit(points: DataFrame, task: FitTask, n_rows: int) -> DataFrame:
+    """Ranges give all tasks about equally many points, start slow farms first, and keep equal widths together."""
     spark = points.sparkSession
-    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
-    by_farm = points.repartition(max(1, min(n_tasks, most)), "asset_id")
-    return by_farm.sortWithinPartitions(F.size("features"), "asset_id").mapInArrow(task.fit_partition, _FITS)
+    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    order = ["is_quick", F.size("features").desc(), "asset_id"]
+    by_farm = points.repartitionByRange(min(n_rows // _MIN_ROWS_PER_TASK + 1, most), *order)
+    return materialize(by_farm.sortWithinPartitions(*order).mapInArrow(task.fit_partition, _FITS))
 
 
 def _read_farm(rows: pa.RecordBatch) -> _Farm:
     """Put the fitting points into an order that follows from their content, whatever order they came in."""
-    centres = matrix(rows, "centres") if "centres" in rows.schema.names else None
+    on_grid = "centres" in rows.schema.names and rows["centres"][0].is_valid
+    centres = matrix(rows, "centres") if on_grid else None
     points = FarmData(matrix(rows, "features"), column(rows, "power_real"), column(rows, "weight"), centres)
     order = np.lexsort([*points.columns(), points.target, points.weight])
     fitting = order[~column(rows, "is_test")[order]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from fleetblend.operators.forecasts import TARGET_KEY, all_offers, list_providers, provider_cells, read_forecasts
+from fleetblend.operators.forecasts import CELL_KEY, TARGET_KEY, all_offers, list_providers, read_forecasts
 from fleetblend.operators.readings import actuals, read_readings
 from fleetblend.settings import Settings
-from fleetblend.sources.readers import Source
+from fleetblend.sources.readers import Period, Source
 from fleetblend.sources.schemas import BIGINT, DOUBLE, struct
 from fleetblend.sources.scratch import materialize
 
@@ -30,10 +31,17 @@ _MOMENTS = struct(
 )
 
 
+def measured_offers(source: Source, settings: Settings, first_target: datetime | None = None) -> DataFrame:
+    """The offers of every issue whose target was measured, each with the ``actual``."""
+    issued = read_forecasts(source, first_target and Period("prediction_date", first_target))
+    measured = read_readings(source, first_target and Period("read_at", first_target))
+    return all_offers(issued, list_providers(issued)).join(actuals(measured, settings), TARGET_KEY)
+
+
 def cell_errors(source: Source, settings: Settings) -> DataFrame:
     """Every cell whose target was measured, with its ``error``: the forecast minus the actual."""
-    measured = provider_cells(read_forecasts(source)).join(actuals(read_readings(source), settings), TARGET_KEY)
-    return measured.withColumn("error", F.expr("power_forecast - actual"))
+    cells = measured_offers(source, settings).selectExpr("*", "explode(forecasts) AS (provider_id, power_forecast)")
+    return cells.selectExpr(*CELL_KEY, "power_forecast - actual AS error")
 
 
 def error_correlations(source: Source, settings: Settings) -> DataFrame:
@@ -43,9 +51,7 @@ def error_correlations(source: Source, settings: Settings) -> DataFrame:
     pair of providers, and those are combined as in Chan, Golub and LeVeque (1979). The correlation
     is null if either provider's errors are all equal.
     """
-    issued = read_forecasts(source)
-    offers = all_offers(issued, list_providers(issued)).join(actuals(read_readings(source), settings), TARGET_KEY)
-    cells = offers.selectExpr("map_entries(forecasts) AS cells", "actual")
+    cells = measured_offers(source, settings).selectExpr("map_entries(forecasts) AS cells", "actual")
     parts = materialize(cells.mapInArrow(_batch_moments, _MOMENTS))
     totals = parts.groupBy(*_PAIR).agg(
         F.expr("sum(n) AS n_shared"),

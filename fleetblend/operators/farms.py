@@ -16,25 +16,36 @@ Assets = Iterable[int] | DataFrame | None
 
 
 def select_farms(source: Source, settings: Settings, requested: Assets = None) -> DataFrame:
-    """One row ``(asset_id, type_name)`` per asset whose type is named exactly as in the settings.
+    """The ``asset_id`` of every asset whose type is named exactly as in the settings.
 
     Requested ids that repeat count once, those that are no farm are ignored, and an empty request
     selects nothing.
     """
-    farm_types = source.read("asset_type").where(F.col("name").isin(*settings.farm_types))
-    farms = (
-        source.read("asset")
-        .selectExpr("id AS asset_id", "asset_type_id")
-        .join(farm_types.selectExpr("id AS asset_type_id", "name AS type_name"), "asset_type_id")
-        .drop("asset_type_id")
-    )
+    farms = _with_farm_type(source, settings, "left_semi")
     if requested is None:
         return farms
     if not isinstance(requested, DataFrame):
         requested = source.spark.createDataFrame(pa.table({"asset_id": pa.array(requested, pa.int64())}))
-    return of_assets(farms, requested)
+    # Spark sizes a semi join by its left side, so it can tell beforehand that a short request is small.
+    return of_assets(requested.select(F.col("asset_id").cast("bigint")).distinct(), farms)
+
+
+def typed_farms(source: Source, settings: Settings) -> DataFrame:
+    """Every farm's ``asset_id`` and ``type_name``."""
+    return _with_farm_type(source, settings, "inner")
 
 
 def of_assets(rows: DataFrame, assets: DataFrame) -> DataFrame:
-    """The rows whose ``asset_id`` occurs in ``assets``."""
+    """The rows whose ``asset_id`` occurs in ``assets``.
+
+    Apply it right after aggregating a large table. If ``assets`` is small enough to broadcast,
+    Spark moves the filter down to the scan itself; if not, the raw rows are spared a shuffle.
+    """
     return rows.join(assets.select("asset_id"), "asset_id", "left_semi")
+
+
+def _with_farm_type(source: Source, settings: Settings, how: str) -> DataFrame:
+    types = source.read("asset_type").selectExpr("id AS asset_type_id", "name AS type_name")
+    farm_types = types.where(F.col("type_name").isin(*settings.farm_types))
+    assets = source.read("asset").withColumnRenamed("id", "asset_id")
+    return assets.join(farm_types, "asset_type_id", how).drop("asset_type_id")

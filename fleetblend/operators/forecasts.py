@@ -48,10 +48,9 @@ def horizon_of(start: datetime, settings: Settings, last_start: datetime | None
     return Period("prediction_date", as_utc(start), as_utc(last_start or start) + settings.horizon)
 
 
-def forecasts_in_horizon(source: Source, farms: DataFrame, horizon: Period, settings: Settings) -> DataFrame:
-    """The farms' forecasts, of every issue, for the on-grid target times of the horizon."""
-    forecasts = read_forecasts(source, horizon).where(on_grid("prediction_date", settings.grid_minutes))
-    return of_assets(forecasts, farms)
+def forecasts_in_horizon(source: Source, horizon: Period | None, settings: Settings) -> DataFrame:
+    """The forecasts of every issue for the on-grid target times of the horizon, or of all time."""
+    return read_forecasts(source, horizon).where(on_grid("prediction_date", settings.grid_minutes))
 
 
 def with_key(forecasts: DataFrame) -> DataFrame:
@@ -160,6 +159,11 @@ def current_offers(newest: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def offers_to_score(forecasts: DataFrame, farms: DataFrame) -> DataFrame:
+    """From forecasts of all issues to the farms' ``current_offers``."""
+    return current_offers(of_assets(newest_issues(issue_totals(forecasts)), farms))
+
+
 def offers_in_horizon(source: Source, farms: DataFrame, horizon: Period, settings: Settings) -> DataFrame:
     """The current offer for each of the farms' on-grid target times in the horizon."""
-    return current_offers(newest_issues(issue_totals(forecasts_in_horizon(source, farms, horizon, settings))))
+    return offers_to_score(forecasts_in_horizon(source, horizon, settings), farms)

@@ -29,13 +29,13 @@ def resolve_requests(requests: DataFrame, farms: DataFrame, names: DataFrame, se
     status = f"""
         CASE WHEN job_kind NOT IN ('{TRAIN}', '{PREDICT}') THEN 'bad_job'
              WHEN model_type_id IS NULL THEN 'bad_model'
-             WHEN asset_id IS NOT NULL AND type_name IS NULL THEN 'not_a_farm'
+             WHEN asset_id IS NOT NULL AND is_farm IS NULL THEN 'not_a_farm'
              ELSE '{ACCEPTED}' END"""
     model_type = F.coalesce(F.expr("nullif(model_type, '')"), F.lit(settings.default_model_type))
     judged = (
         requests.withColumn("model_type", model_type)
         .join(model_type_ids(names, settings), "model_type", "left")
-        .join(farms, "asset_id", "left")
+        .join(farms.selectExpr("asset_id", "true AS is_farm"), "asset_id", "left")
         .withColumn("status", F.expr(status))
     )
     accepted = F.col("status") == ACCEPTED

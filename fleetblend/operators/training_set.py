@@ -32,17 +32,17 @@ PAIR_COUNTS = ["n_rows", "n_out_of_range", "n_missing", "n_infinite"]
 def training_offers(source: Source, farms: DataFrame, as_of: datetime, settings: Settings) -> DataFrame:
     """The farms' offers of the training interval."""
     history = forecast_history(source, as_of, settings)
-    return all_offers(of_assets(history, farms), list_providers(history))
+    return of_assets(all_offers(history, list_providers(history)), farms)
 
 
 def pair_with_readings(offers: DataFrame, readings: DataFrame) -> DataFrame:
-    """Match every offer, whenever it was issued, with the readings of its asset and target time."""
-    return offers.join(weighted(readings), TARGET_KEY)
+    """Match every offer, whenever it was issued, with the ``weighted`` readings of its asset and target."""
+    return offers.join(readings, TARGET_KEY)
 
 
 def training_pairs(source: Source, farms: DataFrame, as_of: datetime, settings: Settings) -> DataFrame:
     """The farms' pairs of the training interval. The readings are not checked yet."""
-    readings = of_assets(reading_history(source, as_of, settings), farms)
+    readings = of_assets(weighted(reading_history(source, as_of, settings)), farms)
     return pair_with_readings(training_offers(source, farms, as_of, settings), readings)
 
 
@@ -86,8 +86,7 @@ def farm_profiles(farms: DataFrame, days: DataFrame, settings: Settings) -> Data
         provider_union("providers").alias("providers"),
     )
     return (
-        farms.select("asset_id")
-        .join(totals, "asset_id", "left")
+        farms.join(totals, "asset_id", "left")
         .fillna(0, [*PAIR_COUNTS, "n_days", "n_test"])
         .withColumns(
             {
@@ -110,28 +109,35 @@ def model_rows(pairs: DataFrame, profiles: DataFrame, settings: Settings) -> Dat
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The pairs and the farm profiles of one training, each computed once for all later steps."""
+    """The data of one training, computed once for all later steps.
+
+    ``farms`` has every farm's profile. ``rows`` are the ``model_rows`` of the ready ones, with
+    ``is_test`` and the mean power of the farm's fitting rows, ``fit_mean``.
+    """
 
-    pairs: DataFrame
     farms: DataFrame
+    rows: DataFrame
     settings: Settings
 
     @classmethod
     def build(cls, source: Source, farms: DataFrame, as_of: datetime, settings: Settings) -> TrainingSet:
-        """Read the farms' history from the source."""
+        """Read, validate and split the history of the farms, whose ids may repeat."""
         pairs = materialize(training_pairs(source, farms, as_of, settings))
-        return cls(pairs, materialize(farm_profiles(farms, day_profiles(pairs, settings), settings)), settings)
+        days = day_profiles(pairs, settings)
+        profiles = materialize(farm_profiles(farms.select("asset_id").distinct(), days, settings))
+        ready = _ready(profiles).select("asset_id", "n_rows", "providers", "test_days", "fit_mean")
+        is_test = F.array_contains("test_days", utc_day("prediction_date"))
+        rows = model_rows(pairs, ready, settings).withColumn("is_test", is_test)
+        return cls(profiles, materialize(rows.drop("test_days", "available_date")), settings)
 
     def only(self, assets: DataFrame) -> TrainingSet:
         """The part that belongs to the given assets."""
-        return replace(self, farms=of_assets(self.farms, assets))
+        return replace(self, farms=of_assets(self.farms, assets), rows=of_assets(self.rows, assets))
 
     def ready_farms(self) -> DataFrame:
         """The profiles of the farms that passed validation."""
-        return self.farms.where(F.col("status") == READY)
+        return _ready(self.farms)
+
 
-    def rows(self) -> DataFrame:
-        """The ready farms' pairs as ``model_rows``, with ``is_test`` and the fitting rows' mean power ``fit_mean``."""
-        profiles = self.ready_farms().select("asset_id", "n_rows", "providers", "test_days", "fit_mean")
-        rows = model_rows(self.pairs, profiles, self.settings)
-        return rows.withColumn("is_test", F.array_contains("test_days", utc_day("prediction_date"))).drop("test_days")
+def _ready(profiles: DataFrame) -> DataFrame:
+    return profiles.where(F.col("status") == READY)

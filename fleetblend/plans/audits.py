@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetblend.functions.times import on_grid, utc_day
 from fleetblend.operators import forecasts, readings
 from fleetblend.operators.checks import check_values, fault_counts
+from fleetblend.operators.farms import typed_farms
 from fleetblend.operators.forecasts import CELL_KEY, TARGET_KEY
 from fleetblend.plans.scenario import DEFAULT, Scenario
 from fleetblend.sources.readers import ParquetSource
@@ -25,7 +26,8 @@ def farm_inventory(spark: SparkSession, folder: str, scenario: Scenario = DEFAUL
         F.expr("count(*) AS n_readings"), F.expr("max(prediction_date) AS last_reading")
     )
     counts = ["n_forecasts", "n_providers", "n_readings"]
-    inventory = client.farms().join(issued, "asset_id", "left").join(measured, "asset_id", "left").fillna(0, counts)
+    farms = typed_farms(client.source, scenario.settings)
+    inventory = farms.join(issued, "asset_id", "left").join(measured, "asset_id", "left").fillna(0, counts)
     return inventory.select("asset_id", "type_name", *counts, "last_issue", "last_reading")
 
 
@@ -74,7 +76,7 @@ def match_audit(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT)
             F.expr("count_if(NOT forecast) AS n_reading_only"),
         )
     )
-    return client.farms().select("asset_id").join(counts, "asset_id", "left").fillna(0)
+    return client.farms().join(counts, "asset_id", "left").fillna(0)
 
 
 def _repeats(rows: DataFrame, key: list[str], value: str) -> DataFrame:

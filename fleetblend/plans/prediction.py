@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetblend.jobs.predict import Predictor, predict
 from fleetblend.jobs.requests import predict_requested
 from fleetblend.jobs.schedule import PredictionSchedule
+from fleetblend.operators.farms import typed_farms
 from fleetblend.plans.scenario import DEFAULT, Scenario
 from fleetblend.settings import BOOSTED, FOREST, LINEAR
 from fleetblend.sources.schemas import PREDICTIONS
@@ -62,7 +63,7 @@ def predict_with_best_model(spark: SparkSession, folder: str, scenario: Scenario
 def fleet_forecast_totals(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT) -> DataFrame:
     """The linear predictions added up per farm type and target time, with how many farms are absent."""
     client = scenario.client(spark, folder)
-    predictor, farms = Predictor(client, [LINEAR]), client.farms()
+    predictor, farms = Predictor(client, [LINEAR]), typed_farms(client.source, scenario.settings)
     totals = (
         predictor.score(predictor.for_each_type(scenario.current_offers(client)))
         .where("model_version IS NOT NULL")

@@ -21,8 +21,8 @@ def latest_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def horizon_forecasts(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT) -> DataFrame:
     """Each provider's newest forecast rows for every farm and on-grid target time of the horizon."""
     client = scenario.client(spark, folder)
-    in_horizon = forecasts.forecasts_in_horizon(client.source, client.farms(), scenario.horizon(), scenario.settings)
-    return forecasts.newest_rows(in_horizon)
+    in_horizon = forecasts.forecasts_in_horizon(client.source, scenario.horizon(), scenario.settings)
+    return of_assets(forecasts.newest_rows(in_horizon), client.farms())
 
 
 def prediction_features(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT) -> DataFrame:
@@ -55,7 +55,7 @@ def provider_drift(spark: SparkSession, folder: str, scenario: Scenario = DEFAUL
     """The providers that each champion was trained on against those that deliver now: kept, gone or new."""
     client = scenario.client(spark, folder)
     champions = of_assets(client.registry(scenario.settings.default_model_type).resolve(), client.farms())
-    in_horizon = forecasts.forecasts_in_horizon(client.source, champions, scenario.horizon(), scenario.settings)
+    in_horizon = forecasts.forecasts_in_horizon(client.source, scenario.horizon(), scenario.settings)
     delivering = (
         forecasts.newest_issues(forecasts.issue_totals(in_horizon))
         .where("n_values > 0")
@@ -63,7 +63,7 @@ def provider_drift(spark: SparkSession, folder: str, scenario: Scenario = DEFAUL
         .agg(F.expr("count(*) AS n_targets"))
     )
     listed = champions.selectExpr("asset_id", "explode(providers) AS provider_id", "true AS listed")
-    return listed.join(delivering, ["asset_id", "provider_id"], "full").selectExpr(
+    return listed.join(of_assets(delivering, champions), ["asset_id", "provider_id"], "full").selectExpr(
         "asset_id",
         "provider_id",
         "CASE WHEN listed IS NULL THEN 'new' WHEN n_targets IS NULL THEN 'gone' ELSE 'kept' END AS drift",

@@ -14,6 +14,7 @@ from fleetblend.operators.readings import actuals, read_readings
 from fleetblend.plans.scenario import DEFAULT, Scenario
 from fleetblend.sources.readers import ParquetSource
 from fleetblend.sources.schemas import PREDICTION_KEY
+from fleetblend.sources.scratch import materialize
 
 
 def upsert_predictions(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT) -> DataFrame:
@@ -21,12 +22,9 @@ def upsert_predictions(spark: SparkSession, folder: str, scenario: Scenario = DE
     client = scenario.client(spark, folder, copy_predictions=True)
     before, writes = client.predictions.read(), client.source.read("prediction_writes")
     apply_writes(client, writes)
-    outcomes = (
-        writes.select(*PREDICTION_KEY)
-        .distinct()
-        .join(before.selectExpr(*PREDICTION_KEY, "'updated' AS outcome"), PREDICTION_KEY, "left")
-        .fillna("inserted", "outcome")
-    )
+    written = writes.select(*PREDICTION_KEY).distinct()
+    updated = before.join(written, PREDICTION_KEY, "left_semi").selectExpr(*PREDICTION_KEY, "'updated' AS outcome")
+    outcomes = materialize(written.join(updated, PREDICTION_KEY, "left").fillna("inserted", "outcome"))
     return client.predictions.read().join(outcomes, PREDICTION_KEY, "left").fillna("kept", "outcome")
 
 

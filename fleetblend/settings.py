@@ -59,7 +59,7 @@ class Settings:
 
     # Size limits for Python tasks. A farm with more than ``task_rows`` rows is spread over
     # several tasks, or aggregated by Spark into at most ``grid_cells`` weighted cells.
-    task_rows: int = 10_000
+    task_rows: int = 30_000
     grid_cells: int = 200_000
 
     def __post_init__(self) -> None:

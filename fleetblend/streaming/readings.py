@@ -133,7 +133,7 @@ class LinearRefit(StreamJob):
         if self.offers.is_new():
             self.offers.append(training_offers(self.client.source, self.client.farms(), self.as_of, self.settings))
         offers = self.offers.read().where(days_covering(readings, "prediction_date"))
-        return materialize(pair_with_readings(offers, readings))
+        return materialize(pair_with_readings(offers, weighted(readings)))
 
     def _advanced_state(self, pairs: DataFrame) -> DataFrame:
         day = utc_day("prediction_date")

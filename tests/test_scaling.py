@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import re
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetblend.operators import forecasts
+from fleetblend.operators.readings import weighted
 from fleetblend.operators.relational import highest_as_of, running_total
 from fleetblend.operators.training_set import model_rows, pair_with_readings
 from fleetblend.plans import accuracy, audits, experiments, intake, model_store, prediction_inputs, training_data
@@ -48,6 +49,17 @@ def test_relational_queries_need_no_python_no_cross_join_and_no_broadcast(no_bro
     assert not re.search("Python|Arrow|Cartesian|Broadcast|SinglePartition", plan_of(query(no_broadcast, odd_dir)))
 
 
+@pytest.mark.parametrize("query", [training_data.training_status, prediction_inputs.prediction_status])
+def test_raw_forecasts_are_never_shuffled_and_a_small_fleet_filters_them_first(spark, no_broadcast, odd_dir, query):
+    def steps_before_first_shuffle(session) -> str:
+        lines = query(session, odd_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+        scan = next(index for index, line in enumerate(lines) if "FileScan" in line and "forecast_value" in line)
+        return " ".join(takewhile(lambda line: "Exchange" not in line, reversed(lines[:scan])))
+
+    assert "HashAggregate" in steps_before_first_shuffle(no_broadcast)
+    assert re.search("LeftSemi.*HashAggregate", steps_before_first_shuffle(spark))
+
+
 def test_filters_and_column_lists_reach_the_scans(spark, odd_dir):
     plan = plan_of(prediction_inputs.prediction_features(spark, odd_dir))
     assert "GreaterThanOrEqual(prediction_date" in plan and "LessThanOrEqual(prediction_date" in plan
@@ -84,7 +96,7 @@ def test_a_dominant_farm_is_split_in_joins_and_cut_into_even_shards(no_broadcast
 def test_copies_of_a_forecast_and_of_a_reading_collapse_before_they_meet(spark):
     copies = spark.range(200_000).select(F.lit(7).alias("asset_id"), F.lit(START).alias("prediction_date"))
     issued = copies.selectExpr("*", "prediction_date AS available_date", "1L AS provider_id", "2D AS power_forecast")
-    pairs = pair_with_readings(forecasts.all_offers(issued), copies.selectExpr("*", "3D AS power_real"))
+    pairs = pair_with_readings(forecasts.all_offers(issued), weighted(copies.selectExpr("*", "3D AS power_real")))
     assert [(row["forecasts"], row["weight"]) for row in records(pairs)] == [([(1, 2.0)], 200_000)]
 
 
