@@ -17,6 +17,7 @@ LARGE_FOREST_ROWS, LARGE_FOREST_DEPTH = 10_000, 10
 
 # Trees are grown in batches of about this many points, which stay in the processor's cache.
 BATCH_POINTS = 8_000
+_BLOCK_OUTPUTS = 100_000
 
 # A fitted model, by the names of the model store's columns; or just a ``message`` why there is none.
 Model = dict[str, Any]
@@ -81,8 +82,8 @@ class RandomForest(Learner):
         return map(self._fit_farm, farms)
 
     def predict(self, model: Model, features: np.ndarray) -> np.ndarray:
-        outputs = model["trees"].outputs(features)
-        return np.clip(outputs.mean(axis=0), outputs.min(axis=0), outputs.max(axis=0))
+        blocks = map(model["trees"].outputs, _in_blocks(features, model))
+        return np.concatenate([np.clip(each.mean(axis=0), each.min(axis=0), each.max(axis=0)) for each in blocks])
 
     def _fit_farm(self, farm: FarmData) -> Model:
         columns = farm.columns()
@@ -143,7 +144,7 @@ class BoostedTrees(Learner):
             yield {"intercept": farm.mean_target(), "trees": own, "importances": importances[index]}
 
     def predict(self, model: Model, features: np.ndarray) -> np.ndarray:
-        return self.stages(model, features)[-1]
+        return np.concatenate([self.stages(model, block)[-1].copy() for block in _in_blocks(features, model)])
 
     def stages(self, model: Model, features: np.ndarray) -> np.ndarray:
         """The predictions of the first 0, 1, 2, ... trees, with one line for each count."""
@@ -165,6 +166,12 @@ def describe(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 
 
+def _in_blocks(features: np.ndarray, model: Model) -> list[np.ndarray]:
+    """The rows in blocks that are small enough to send through all of the model's trees at once."""
+    step = max(_BLOCK_OUTPUTS // len(model["trees"].sizes), 1)
+    return [features[start : start + step] for start in range(0, len(features), step)]
+
+
 def _require_sizes(n_estimators: int, max_depth: int | None) -> None:
     if n_estimators < 1 or (max_depth is not None and max_depth < 1):
         raise ValueError("n_estimators and max_depth must be at least 1")

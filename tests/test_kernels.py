@@ -153,6 +153,14 @@ def test_a_forest_stays_within_the_range_of_its_targets():
     assert farm.target.min() <= predicted.min() and predicted.max() <= farm.target.max()
 
 
+@pytest.mark.parametrize("learner", [RandomForest(), BoostedTrees()])
+def test_many_rows_are_scored_like_few(learner):
+    farm = noisy_farm(8)
+    (model,) = learner.fit([farm])
+    expected = np.tile(learner.predict(model, farm.features), 77)
+    assert learner.predict(model, np.tile(farm.features, (77, 1))) == pytest.approx(expected)
+
+
 def test_trees_come_back_unchanged_from_the_stored_form():
     farm, learner = noisy_farm(7), RandomForest(n_estimators=5)
     (model,) = learner.fit([farm])
