@@ -146,11 +146,15 @@ def current_offers(newest: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     mirrors training, where the features of a row all come from one issue time.
     """
     key = [*within, *TARGET_KEY]
-    cell = "struct(available_date, struct(provider_id, total / n_values) AS entry)"
+    cell = "struct(available_date, struct(provider_id, try_divide(total, n_values)) AS entry)"
+    # Filtering before the aggregation would keep Spark from moving ``of_assets`` down to the scan.
     return (
-        newest.where("n_values > 0")
-        .groupBy(*key)
-        .agg(F.expr("max(available_date) AS issued_at"), F.expr(f"collect_list({cell}) AS cells"))
+        newest.groupBy(*key)
+        .agg(
+            F.expr("max(available_date) FILTER (WHERE n_values > 0) AS issued_at"),
+            F.expr(f"collect_list({cell}) FILTER (WHERE n_values > 0) AS cells"),
+        )
+        .where("issued_at IS NOT NULL")
         .selectExpr(
             *key,
             "issued_at",

@@ -19,8 +19,9 @@ from fleetblend.sources.scratch import new_shared_path
 
 @dataclass(frozen=True)
 class Scenario:
-    """Without an ``output`` folder, each query writes to a new one below ``spark.checkpoint.dir``.
+    """The client, the time and the settings of a query. The defaults suit the sample tables.
 
+    Without an ``output`` folder, each query writes to a new one below ``spark.checkpoint.dir``.
     With one, running a query again resumes from what it left there.
     """
 

@@ -26,8 +26,7 @@ class ReadOnlyModelStore:
 
     def read(self) -> Registry:
         """The versions and aliases."""
-        versions = conform(self.source.read("model_versions"), STORED_VERSIONS)
-        return Registry(versions, self.source.read("model_aliases"))
+        return Registry(_as_stored(self.source.read("model_versions")), self.source.read("model_aliases"))
 
 
 class ModelStore:
@@ -46,18 +45,18 @@ class ModelStore:
         self.versions.append(existing.versions, "seed")
         self.aliases.append(existing.aliases, "seed")
 
-    def register(self, candidates: DataFrame) -> DataFrame:
+    def register(self, candidates: DataFrame, label: str | None = None) -> DataFrame:
         """Store each candidate whose run is new as the next version of its model; return those."""
-        return self.versions.append(registry.next_versions(candidates, self.versions.read()))
+        return self.versions.append(_as_stored(registry.next_versions(candidates, self.versions.read())), label)
 
     def save_champions(self, candidates: DataFrame) -> DataFrame:
         """Register the candidates, then make the new versions champions; return those versions.
 
-        A save that was stopped between the two steps is finished on the way.
+        If the save before was stopped between these two steps, it is finished first.
         """
-        numbered = registry.next_versions(candidates, self.versions.read())
-        added = self.versions.append(numbered, f"{_PROMOTE}{uuid4().hex}")
-        self._finish_promotions()
+        self._promote_last_save()
+        added = self.register(candidates, f"{_PROMOTE}{uuid4().hex}")
+        self._promote_last_save()
         return added
 
     def move_alias(self, targets: DataFrame, alias: str = registry.CHAMPION, label: str | None = None) -> None:
@@ -67,12 +66,15 @@ class ModelStore:
     def resume_saves(self) -> DataFrame:
         """Promote every newest version that never became champion, and return those versions."""
         unfinished = self.read().unfinished_saves()
-        self._finish_promotions()
+        self._promote_last_save()
         self.move_alias(self.read().unfinished_saves())
         return unfinished
 
-    def _finish_promotions(self) -> None:
-        promoted = set(self.aliases.labels())
-        for label in self.versions.labels():
-            if label.startswith(_PROMOTE) and label not in promoted:
-                self.move_alias(self.versions.written(label), label=label)
+    def _promote_last_save(self) -> None:
+        saves = [label for label in self.versions.labels() if label.startswith(_PROMOTE)]
+        if saves and not self.aliases.has(saves[-1]):
+            self.move_alias(self.versions.written(saves[-1]), label=saves[-1])
+
+
+def _as_stored(versions: DataFrame) -> DataFrame:
+    return conform(versions, STORED_VERSIONS, optional=["run_name", "input_example", "payload"])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -25,8 +25,10 @@ from fleetblend.sources.schemas import BOOLEAN, STRING, struct
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _COMMIT_NAME = re.compile(rf"commit=(\d+)-({_SNAPSHOT}|{_CHANGES})-([\w.-]+)", re.ASCII)
+_COMPACTION = "compaction-"
 _MAX_TIME_RANGES = 16
 _COMPACTION_CHECK_EVERY = 8
+_KEPT_COMMITS = 8
 
 
 class _Commit(NamedTuple):
@@ -36,11 +38,11 @@ class _Commit(NamedTuple):
     label: str
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The schema's columns in its order and types, null where ``rows`` lacks one."""
-    origins = {name: f"`{name}`" for name in rows.columns}
-    casts = (f"CAST({origins.get(c.name, 'NULL')} AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
-    return rows.selectExpr(*casts)
+def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
+    """The schema's columns in its order and types. Only ``optional`` ones may be absent, and are then null."""
+    absent = set(optional) - set(rows.columns)
+    origins = {name: "NULL" if name in absent else f"`{name}`" for name in schema.names}
+    return rows.selectExpr(*(f"CAST({origins[c.name]} AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema))
 
 
 def days_covering(rows: DataFrame, time: str) -> Column:
@@ -76,8 +78,9 @@ class _Table(ABC):
         """The table's present rows."""
 
     def labels(self) -> list[str]:
-        """Labels of the finished commits, oldest first."""
-        return [commit.label for commit in self._attempts() if self._is_finished(commit)]
+        """Labels of the finished commits, oldest first. Compactions, which bring nothing new, are left out."""
+        finished = filter(self._is_finished, self._attempts())
+        return [commit.label for commit in finished if not commit.label.startswith(_COMPACTION)]
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label is finished."""
@@ -97,13 +100,13 @@ class _Table(ABC):
 
     def compact(self) -> None:
         """Rewrite the present rows as one commit."""
-        self.replace(self.read())
+        self.replace(self.read(), f"{_COMPACTION}{uuid4().hex}")
 
     def superseded_paths(self) -> list[str]:
-        """Folders that new readers no longer use, for a retention policy to expire."""
+        """Folders that a retention policy may expire. The latest stay, since a retry may ask for their labels."""
         live = self._live()
         oldest = live[0].number if live else 0
-        return [f"{self.path}/{commit.name}" for commit in self._attempts() if commit.number < oldest]
+        return [f"{self.path}/{commit.name}" for commit in self._attempts()[:-_KEPT_COMMITS] if commit.number < oldest]
 
     def _attempts(self) -> list[_Commit]:
         matches = filter(None, map(_COMMIT_NAME.fullmatch, children(self.spark, self.path)))
@@ -129,7 +132,7 @@ class _Table(ABC):
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = struct(self.schema, deleted=BOOLEAN, commit=STRING)
         if not commits:
-            return conform(self.spark.range(0).select().limit(0), schema)
+            return conform(self.spark.range(0).select().limit(0), schema, optional=schema.names)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{commit.name}" for commit in commits))
 
@@ -214,9 +217,8 @@ class KeyedTable(_Table):
             changes = changes.unionByName(removals, allowMissingColumns=True)
         stored = self._commit(changes, _CHANGES, label)
         live = self._live()
-        if len(live) % _COMPACTION_CHECK_EVERY == 0:
-            if self._scan(live[1:]).count() >= self._scan(live[:1]).count():
-                self.compact()
+        if len(live) % _COMPACTION_CHECK_EVERY == 0 and self._scan(live[1:]).count() >= self._scan(live[:1]).count():
+            self.compact()
         return stored
 
     def _newest(self, changes: DataFrame) -> DataFrame:

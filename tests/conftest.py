@@ -14,10 +14,10 @@ from fleetblend.sources import tables
 from tests import odd_fleet
 from tests.brute_force import Farm, ready_farms
 
-# Neither zone is UTC and both have daylight saving, so any dependence on them shows. The other
-# options suit many short jobs on little data.
+# Neither zone is UTC and both have daylight saving, so any dependence on them shows. A failed
+# task gets a second attempt, as on a cluster. The other options suit many short jobs on little data.
 _CONFIG = {
-    "spark.master": "local[*]",
+    "spark.master": "local[*,2]",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.session.timeZone": "Australia/Lord_Howe",
     "spark.driver.extraJavaOptions": "-Duser.timezone=America/New_York -XX:ReservedCodeCacheSize=512m"

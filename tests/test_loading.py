@@ -45,6 +45,7 @@ def test_every_delivery_ends_up_once_whatever_stops_and_repeats(spark, odd_dir,
         job.ingest(deliveries.where("delivery_id < 30"))
     for batch in (deliveries, deliveries, deliveries.where("false")):
         DeliveryIntake(client).ingest(batch)
+        job.ledger.compact()
 
     verdicts = by(run_sql(odd_dir, intake_sql.INGEST_FORECAST_DELIVERIES), "delivery_id")
     good = [{name: row[name] for name in FORECASTS.names} for row in verdicts.values() if not row["bad_field"]]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import threading
+import time
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -84,6 +87,16 @@ def test_a_batch_that_spark_hands_over_again_counts_once(client):
     assert [tuple(row.values())[2:] for row in records(job.report())] == [(3, 1, 1, 0, False)]
 
 
+def test_a_file_that_was_written_long_ago_still_counts(client):
+    job = ReadingChecks(client)
+    feed(job, [(PLAIN, START, 5.0)])
+    path = f"{job.inboxes['farm_data_power_real'].path}/arrived/old.parquet"
+    pq.write_table(odd_fleet.arrow_table(TABLES["farm_data_power_real"], [(PLAIN, START, 6.0)]), path)
+    os.utime(path, (0, time.time() - timedelta(days=400).total_seconds()))
+    job.drain()
+    assert [row["n_readings"] for row in records(job.report())] == [2]
+
+
 def test_ties_on_the_newest_issue_add_up_across_batches(client):
     job = LatestForecasts(client)
     for issued, values in ((-1, [10.0, None]), (-2, [99.0]), (-1, [10.0, 40.0])):

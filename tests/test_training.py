@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from fleetblend.jobs.predict import predict
 from fleetblend.jobs.train import train
@@ -199,3 +201,20 @@ def test_a_regressors_errors_fail_only_their_farm(spark, odd_dir, odd_farms, sce
     assert {asset_id for asset_id, _ in stored} == {COLLINEAR} and stored[key]["model_type_id"] == 4
     plain_mean = brute_force.offer_features([offer[key]], farm.providers).mean()
     assert stored[key]["forecast_value"] == pytest.approx(plain_mean + offset)
+
+
+def test_a_worker_that_dies_is_replaced_and_leaves_no_trace(spark, odd_dir, scenario, tmp_path):
+    marker = tmp_path / "died"
+
+    class Mortal(EqualBlend):
+        def fit(self, features, target):
+            if not target.any() and TaskContext.get().attemptNumber() == 0:
+                marker.touch()
+                os._exit(1)
+            return super().fit(features, target)
+
+    settings = Settings().with_regressor("equal_blend", Mortal)
+    client = replace(scenario, settings=settings).client(spark, odd_dir, copy_models=True)
+    outcomes = by(train(client, "equal_blend", as_of=START), "asset_id")
+    assert marker.exists() and outcomes.keys() == odd_fleet.FARMS
+    assert by(client.registry("equal_blend").versions, "asset_id").keys() == NEW_VERSIONS.keys()
