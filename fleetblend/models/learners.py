@@ -15,7 +15,8 @@ from fleetblend.models.trees import Points, Trees, grow
 # Unless told otherwise, a forest on more rows than this stops at this depth to keep the model small.
 LARGE_FOREST_ROWS, LARGE_FOREST_DEPTH = 10_000, 10
 
-# Trees are grown in batches of about this many points, which stay in the processor's cache.
+# Trees are grown on about this many points at once, and give about this many outputs at once,
+# which keeps the arrays in the processor's cache.
 BATCH_POINTS = 8_000
 _BLOCK_OUTPUTS = 100_000
 

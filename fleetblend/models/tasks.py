@@ -35,6 +35,7 @@ _POINT = ["asset_id", "features", "power_real", "weight", "is_test", "is_measure
 
 # Fitting takes far longer per row than Spark assumes when it merges small partitions.
 _MIN_ROWS_PER_TASK = 4_000
+_MEASURED_AT_ONCE = 1_000
 
 
 class Fitted(NamedTuple):
@@ -86,8 +87,9 @@ class FitTask:
 
     def _measure(self, label: str, model: Model, rows: pa.RecordBatch) -> dict:
         learner = self.learners[label]
+        blocks = (rows.slice(start, _MEASURED_AT_ONCE) for start in range(0, len(rows), _MEASURED_AT_ONCE))
         try:
-            return {"sums": self.measure(learner, model, rows)}
+            return {"sums": sum(self.measure(learner, model, block) for block in blocks)}
         except learner.farm_errors as error:
             return {"message": describe(error)}
 

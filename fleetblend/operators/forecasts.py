@@ -89,9 +89,10 @@ def all_offers(forecasts: DataFrame, providers: Sequence[int] | None = None) ->
 
 
 def wide_offers(forecasts: DataFrame, providers: Sequence[int]) -> DataFrame:
-    """Offers with a column ``provider_<id>`` for each of ``providers``, null where it has no cell."""
+    """The offers of ``providers``, with a column ``provider_<id>`` for each, null where it has no cell."""
     cells = (f"avg(IF(provider_id = {p}L, power_forecast, NULL)) AS {_column_of(p)}" for p in providers)
-    return complete(forecasts).groupBy(*ISSUE_KEY).agg(*map(F.expr, cells))
+    listed = complete(forecasts).where(F.col("provider_id").isin(*providers))
+    return listed.groupBy(*ISSUE_KEY).agg(*map(F.expr, cells))
 
 
 def widen(offers: DataFrame) -> DataFrame:
