@@ -14,6 +14,7 @@ from fleetblend.llm.sampling import is_held_out
 from fleetblend.llm.secret_scan import RANDOM, find_secrets
 from fleetblend.llm.simhash import find_near_duplicates
 from fleetblend.llm.token_counts import count_tokens
+from fleetblend.llm.toxicity import score_toxicity, train_toxicity_model
 from fleetblend.session import configure
 
 EXACT_DEDUP_SQL = """
@@ -52,6 +53,13 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a network that never saw a label of the held-out quarter."""
+    docs = read_table(spark, folder).withColumn("held_out", is_held_out())
+    model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~is_held_out()))
+    return score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
 def packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
     pieces = pack(read_table(spark, folder), bpe.BpeCodec.from_file())
