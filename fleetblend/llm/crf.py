@@ -64,10 +64,11 @@ class LabelledChains:
         return loss, ChainModel((singles - self.labels) @ self.features, pairs - seen)
 
 
-def fit_chain_model(chains: LabelledChains, l2: float = 0.3, iterations: int = 120) -> ChainModel:
+def fit_chain_model(chains: LabelledChains, l2: float = 0.3, iterations: int = 150) -> ChainModel:
     """Maximise the likelihood of the labels, less ``l2 / 2`` times the squared parameters."""
     model = ChainModel(np.zeros(chains.features.shape[1]), np.zeros((2, 2)))
-    optimizer = Adam(model, rate=0.3)
-    for _ in range(iterations):
+    optimizer = Adam(model, 0)
+    for rate in np.linspace(0.5, 0, iterations, endpoint=False):
+        optimizer.rate = rate
         optimizer.step([slope + l2 * values for slope, values in zip(chains.loss(model)[1], model)])
     return model

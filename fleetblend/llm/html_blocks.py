@@ -9,7 +9,9 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from functools import reduce
 from html.parser import HTMLParser
+from operator import and_
 from typing import NamedTuple
 
 # Elements that do not interrupt a block, that have no content, and whose content a reader never sees as text.
@@ -57,7 +59,7 @@ _CONTAINERS = frozenset("article aside body div footer form header main nav sect
 _LENGTH_STEPS = (10, 25, 60, 150, 400)
 _LINK_STEPS = (0.0, 0.3, 0.7)
 
-CONTENT, BOILERPLATE = "content", frozenset(_ROLE_WORDS) - {"content"}
+BOILERPLATE = frozenset(_ROLE_WORDS) - {"content"}
 FEATURES = [
     "any",
     *(f"in:{tag}" for tag in _ANCESTOR_TAGS),
@@ -66,9 +68,11 @@ FEATURES = [
     *(f"tag:{tag}" for tag in _OWN_TAGS),
     *(f"length:{step}" for step in range(len(_LENGTH_STEPS) + 1)),
     *(f"links:{step}" for step in range(len(_LINK_STEPS) + 1)),
-    *"full_stop copyright is_title before_heading declared outside_declared in_densest densest_alike".split(),
+    *"full_stop copyright is_title before_headline under_headline".split(),
+    *"boilerplate declared outside_declared in_densest densest_alike".split(),
 ]
 _BIT = {name: 1 << position for position, name in enumerate(FEATURES)}
+_WRAPPERS = _BIT["in:form"] | _BIT["within:form"] | _BIT["within:sidebar"] | _BIT["within:header"]
 
 
 class Block(NamedTuple):
@@ -109,36 +113,43 @@ def leaf_blocks(html: str) -> list[Block]:
     if not page.leaves:
         return []
     densest, title = page.densest_container(), " ".join("".join(page.title).split())
-    heading = next((index for index, leaf in enumerate(page.leaves) if leaf.parent.block_tag == "h1"), 0)
+    headline = _find_headline(page.leaves, title)
+    headed = range(0) if headline is None else page.surroundings(page.leaves[headline].parent)
     any_declared = any(leaf.parent.is_declared for leaf in page.leaves)
+    # A role that the whole page has, as within a form that wraps it, says nothing about a block.
+    everywhere = reduce(and_, (leaf.parent.ancestry for leaf in page.leaves))
     blocks = []
     for index, (text, link_share, parent) in enumerate(page.leaves):
+        role = "" if _BIT.get(f"within:{parent.role}", 0) & everywhere & _WRAPPERS else parent.role
         observed = {
             "any": True,
-            f"nearest:{parent.role}": True,
+            f"nearest:{role}": True,
+            "boilerplate": role in BOILERPLATE and parent.block_tag != "h1",
             f"tag:{parent.block_tag}": True,
             f"length:{bisect_left(_LENGTH_STEPS, len(text))}": True,
             f"links:{bisect_left(_LINK_STEPS, link_share)}": True,
             "full_stop": text[-1] in ".!?…。！？",
             "copyright": "©" in text,
-            "is_title": len(text) > _LENGTH_STEPS[0] and title.startswith(text),
-            "before_heading": index < heading,
+            "is_title": _is_title(text, title),
+            "before_headline": index < (headline or 0),
+            "under_headline": parent.container in headed and index >= headline,
             "declared": parent.is_declared,
             "outside_declared": any_declared and not parent.is_declared,
             "in_densest": parent.container in densest and parent.role == page.containers[densest.start].role,
             "densest_alike": page.paths[parent.container] == page.paths[densest.start],
         }
-        blocks.append(Block(text, parent.ancestry | sum(_BIT.get(name, 0) for name in observed if observed[name])))
+        own = sum(_BIT.get(name, 0) for name in observed if observed[name])
+        blocks.append(Block(text, parent.ancestry & ~(everywhere & _WRAPPERS) | own))
     return blocks
 
 
 class _PageReader(HTMLParser):
-    """Collects a page's leaves. ``paths`` gives two containers one number if their tags and classes agree to the root."""
+    """Collects a page's leaves. Two containers have one of the ``paths`` if tags and classes agree up to the root."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open, self.n_open = [_Element("")], Counter()
-        self.containers, self.paths, self.ends = [self.open[0]], [0], {}
+        self.containers, self.parents, self.paths, self.ends = [self.open[0]], [0], [0], {}
         self.leaves: list[_Leaf] = []
         self.title: list[str] = []
         self._parts: list[str] = []
@@ -178,13 +189,24 @@ class _PageReader(HTMLParser):
         self._end_block()
 
     def densest_container(self) -> range:
-        """The container whose own blocks hold the most unlinked text, with its descendants. Boilerplate counts little."""
-        mass = Counter()
+        """The container that holds the most unlinked text itself, with its descendants. Boilerplate counts little.
+
+        A container that looks like its siblings, as the sections of an article do, passes its text on to its parent.
+        """
+        mass, alike = Counter(), Counter(self.paths)
         for text, link_share, parent in self.leaves:
             is_boilerplate = parent.role in BOILERPLATE or parent.ancestry & _BIT["within:comments"]
-            mass[parent.container] += len(text) * (1 - link_share) * (0.01 if is_boilerplate else 1)
-        densest = max(mass, key=mass.get)
-        return range(densest, self.ends.get(densest, len(self.containers)))
+            holder = self.parents[parent.container] if alike[self.paths[parent.container]] > 1 else parent.container
+            mass[holder] += len(text) * (1 - link_share) * (0.01 if is_boilerplate else 1)
+        return self._with_descendants(max(mass, key=mass.get))
+
+    def surroundings(self, element: _Element) -> range:
+        """An element's container with its descendants. For a header, it is the container that the header belongs to."""
+        is_header = self.containers[element.container].role == "header"
+        return self._with_descendants(self.parents[element.container] if is_header else element.container)
+
+    def _with_descendants(self, container: int) -> range:
+        return range(container, self.ends.get(container, len(self.containers)))
 
     def _interrupts(self, tag: str) -> bool:
         return tag not in _INLINE and tag not in _UNSEEN and not self.open[-1].is_unseen
@@ -204,9 +226,11 @@ class _PageReader(HTMLParser):
         container = len(self.containers) if tag in _CONTAINERS else parent.container
         element = _Element(tag, tag, ancestry, role or parent.role, container, is_declared, is_link)
         if tag in _CONTAINERS:
-            path = (self.paths[parent.container], tag, attributes.get("class") or container)
+            look = attributes.get("class") or ("" if tag == "section" else container)
+            path = (self.paths[parent.container], tag, look)
             self.paths.append(self._path_numbers.setdefault(path, len(self._path_numbers) + 1))
             self.containers.append(element)
+            self.parents.append(parent.container)
         return element
 
     def _close(self, tag: str) -> None:
@@ -227,6 +251,20 @@ class _PageReader(HTMLParser):
             self._parts, self._linked = [], 0
 
 
+def _find_headline(leaves: list[_Leaf], title: str) -> int | None:
+    """The position of the likeliest headline: one that the title repeats, else one outside the page's header."""
+    ranked = [
+        (not _is_title(text, title), parent.role in BOILERPLATE and not parent.ancestry & _BIT["within:content"], index)
+        for index, (text, link_share, parent) in enumerate(leaves)
+        if not link_share and (parent.block_tag == "h1" or _is_title(text, title))
+    ]
+    return min(ranked)[-1] if ranked else None
+
+
+def _is_title(text: str, title: str) -> bool:
+    return len(text) > _LENGTH_STEPS[0] and title.startswith(text)
+
+
 def _role(tag: str, attributes: dict) -> str:
     if tag in ("html", "body"):
         return ""

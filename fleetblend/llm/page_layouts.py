@@ -8,7 +8,7 @@ themselves, so filler serves for any language.
 from __future__ import annotations
 
 import random
-import string
+from itertools import batched
 
 # The tag that a part has on a site with semantic markup, and common class names for it.
 _PARTS = {
@@ -39,6 +39,7 @@ class _Page:
     def __init__(self, chance: random.Random):
         self.chance, self.style = chance, chance.choice([_SEMANTIC, _SEMANTIC, _NAMED, _NAMED, _BARE])
         self.title = self.words(2, 10) + chance.choice(["", "", "."])
+        self.box = chance.choice(["div"] * 4 + ["section", "td"])
         self.main_text: list[str] = []
 
     def html(self) -> str:
@@ -48,20 +49,25 @@ class _Page:
         self.chance.shuffle(columns)
         body = above + "".join(columns) + self.some(self.footer, share=0.9) + self.some(self.notice, share=0.2)
         wrapper = self.chance.choice(["div"] * 9 + ['div class="layout-sidebar"', "form"])
-        return f"<html><head><title>{self.title}</title></head><body><{wrapper}>{body}</body></html>"
+        title = self.title if self.often(0.6) else self.words(1, 4)
+        return f"<html><head><title>{title}</title></head><body><{wrapper}>{body}</body></html>"
 
     def article(self) -> str:
-        heading = self.main("h1", self.title) if self.often(0.85) else ""
+        heading = self.main(self.chance.choice(["h1"] * 9 + ["h2"]), self.title) if self.often(0.85) else ""
         heading += self.some(self.byline, share=0.3) if self.style != _BARE else ""
         heading = self.part("header", heading) if self.style != _BARE and self.often(0.25) else heading
-        tag = self.chance.choice(["p"] * 6 + ["div"])
+        tag = self.chance.choice(["p"] * 4 + ["div", "span"])
         passages = [self.passage(tag) for _ in range(self.chance.choice([1, 2, 3, 5, 8, 13, 20]))]
-        for _ in range(self.chance.choice([0, 0, 1, 2])):
-            inserts = [self.links] if self.style == _BARE else [self.advert, self.links, self.form, self.sidebar, self.notice]
+        inserts = [self.links] + ([] if self.style == _BARE else [self.advert, self.form, self.sidebar, self.notice])
+        for _ in range(self.chance.choice([0, 1, 2, 3])):
             passages.insert(self.chance.randint(0, len(passages)), self.chance.choice(inserts)())
-        body = f"<div>{''.join(passages)}</div>" if self.often(0.3) else "".join(passages)
+        if self.often(0.4):
+            box, size = self.chance.choice(["div", "section"]), self.chance.choice([1, 2, 4, len(passages)])
+            passages = [f"<{box}>{''.join(group)}</{box}>" for group in batched(passages, size)]
+        body = "".join(passages)
         body += self.some(self.footer, self.comments, share=0.15) if self.style != _BARE else ""
-        return heading + self.part("article", body) if self.often(0.1) else self.part("article", heading + body)
+        name = self.chance.choice(["article"] * 4 + ["main"])
+        return heading + self.part(name, body) if self.often(0.1) else self.part(name, heading + body)
 
     def passage(self, tag: str) -> str:
         kind = self.chance.choices(["prose", "heading", "list", "quote", "code", "table"], [30, 3, 2, 1, 1, 1])[0]
@@ -77,7 +83,7 @@ class _Page:
         words = text.split(" ")
         if len(words) > 2 and self.often(0.2):
             words[1] = f'<a href="#">{words[1]}</a>'
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+        return f"<{tag}>{' '.join(words)}</{tag}>" + ("<br>" if tag == "span" else "")
 
     def header(self) -> str:
         tag = self.chance.choice(["div", "div", "h1", "p"])
@@ -120,17 +126,18 @@ class _Page:
 
     def part(self, name: str, content: str) -> str:
         tag, classes = _PARTS[name]
-        if self.style == _BARE:
-            return f'<div class="c{self.chance.randrange(1000)}">{content}</div>'
-        tag = tag if self.style == _SEMANTIC else "div"
-        speaks_for_itself = tag not in ("div", "section") and self.often(0.7)
-        attribute = "" if speaks_for_itself else f' class="{self.chance.choice(classes)}"'
-        return f"<{tag}{attribute}>{content}</{tag}>"
+        if self.style == _SEMANTIC and tag not in ("div", "section") and self.often(0.7):
+            return f"<{tag}>{content}</{tag}>"
+        tag = tag if self.style == _SEMANTIC else self.box
+        own_class = f"c{self.chance.randrange(1000)}" if self.style == _BARE else self.chance.choice(classes)
+        element = f'<{tag} class="{own_class}">{content}</{tag}>'
+        return f"<table><tr>{element}</tr></table>" if tag == "td" else element
 
     def link_list(self, most_words: int = 9) -> str:
         if self.often(0.3):
             return f"<div>{self.several(lambda: self.link(1, most_words) + ' | ')}</div>"
-        return f"<ul>{self.several(lambda: '<li>' + self.link(1, most_words))}</ul>"
+        tag = self.chance.choice(["ul", "ul", "ol"])
+        return f"<{tag}>{self.several(lambda: '<li>' + self.link(1, most_words))}</{tag}>"
 
     def link(self, fewest: int, most: int) -> str:
         return f'<a href="#">{self.words(fewest, most)}</a>'
@@ -147,8 +154,7 @@ class _Page:
         return self.words(1, self.chance.choice([4, 25, 60, 60, 200])) + ("." if self.often(0.85) else "")
 
     def words(self, fewest: int, most: int) -> str:
-        lengths = self.chance.choices(range(3, 9), k=self.chance.randint(fewest, most))
-        return " ".join("".join(self.chance.choices(string.ascii_lowercase, k=length)) for length in lengths)
+        return self.chance.randbytes(3 * self.chance.randint(fewest, most)).hex(" ", 3)
 
     def some(self, *makers, share: float = 0.45) -> str:
         return "".join(make() for make in makers if self.often(share))
