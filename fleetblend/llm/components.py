@@ -17,11 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetblend.models.arrow import column
+from fleetblend.models.bootstrap import scrambled
 from fleetblend.sources.scratch import materialize
 
-# The increment and the multipliers of the SplitMix64 generator.
-_GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, leader)`` for every end of the edges ``(a, b)``. Nodes share a leader if and only if connected."""
@@ -63,7 +61,4 @@ def _solve_batches(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.
 
 def _ranks(nodes: np.ndarray, seed: int) -> np.ndarray:
     """A pseudo-random permutation of the 64-bit integers, so ranks never tie."""
-    mixed = nodes.view(np.uint64) + np.uint64(seed * _GOLDEN % 2**64)
-    mixed = (mixed ^ mixed >> 30) * np.uint64(_MIX_1)
-    mixed = (mixed ^ mixed >> 27) * np.uint64(_MIX_2)
-    return (mixed ^ mixed >> 31).view(np.int64)
+    return scrambled(scrambled(nodes) + np.uint64(seed)).view(np.int64)

@@ -15,7 +15,6 @@ from fleetblend.llm.secret_scan import RANDOM, find_secrets
 from fleetblend.llm.simhash import find_near_duplicates
 from fleetblend.llm.token_counts import count_tokens
 from fleetblend.llm.toxicity import score_toxicity, train_toxicity_model
-from fleetblend.session import configure
 
 EXACT_DEDUP_SQL = """
 SELECT doc_id,
@@ -30,7 +29,7 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 
 def read_table(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """One of the folder's tables."""
-    return configure(spark).read.parquet(f"{folder}/{table}.parquet")
+    return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
