@@ -5,19 +5,29 @@ from __future__ import annotations
 import argparse
 import json
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
 
+from dateutil.relativedelta import relativedelta
 from pyspark.sql import DataFrame
 
-from fleetblend.clients import Client
+from fleetblend.clients import DEFAULT_TASK, Client
 from fleetblend.jobs.load import load_tables
 from fleetblend.jobs.predict import predict
 from fleetblend.jobs.train import train
 from fleetblend.models.catalog import UnknownModelType
 from fleetblend.session import build_session
-from fleetblend.settings import Settings
+from fleetblend.settings import Limit, Settings
 from fleetblend.sources.readers import ParquetSource
-from fleetblend.sources.schemas import CLIENT_TABLES, SchemaError
+from fleetblend.sources.schemas import SchemaError
+
+# How the settings that are neither numbers nor names are read from JSON.
+_FROM_JSON = {
+    "training_interval": lambda units: relativedelta(**units),
+    **dict.fromkeys(["horizon", "train_every", "predict_every"], lambda units: timedelta(**units)),
+    **dict.fromkeys(["farm_types", "model_types"], tuple),
+    "quality_limits": lambda limits: tuple(Limit(**limit) for limit in limits),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -26,22 +36,32 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.job == "load" and not args.tables:
         parser.error("load needs --tables")
-    settings = Settings()
-    settings = settings.with_params(args.model or settings.default_model_type, **args.params)
+    tasks = _read_tasks(args.tasks) if args.tasks else {DEFAULT_TASK: Settings()}
+    task = args.task or next(iter(tasks))
+    if task not in tasks:
+        parser.error(f"the tasks are {sorted(tasks)}, not {task!r}")
+    settings = tasks[task]
+    if args.params:
+        settings = settings.with_params(args.model or settings.default_model_type, **args.params)
     spark = build_session(f"fleetblend {args.job} {args.client}")
     source = ParquetSource(spark, args.tables) if args.tables else None
     try:
-        summary = _run(Client(spark, args.client, args.root, settings, source=source), args)
+        summary = _run(Client(spark, args.client, args.root, {task: settings}, source=source), args)
     except (SchemaError, UnknownModelType) as refusal:
         parser.error(str(refusal))
     print(json.dumps(dict(summary.collect()), sort_keys=True))
 
 
+def _read_tasks(file: Path) -> dict[str, Settings]:
+    return {
+        task: Settings(**given | {name: read(given[name]) for name, read in _FROM_JSON.items() if name in given})
+        for task, given in json.loads(file.read_text()).items()
+    }
+
+
 def _run(client: Client, args: argparse.Namespace) -> DataFrame:
     if args.job == "load":
         return load_tables(client, client.source).groupBy("table_name").sum("n_rows")
-    for table in CLIENT_TABLES:
-        client.source.validate(table)
     if args.job == "train":
         return train(client, args.model, args.assets, args.at).groupBy("status").count()
     return predict(client, args.model, args.assets, args.at).outcomes.groupBy("status").count()
@@ -53,6 +73,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--client", required=True, help="the client's name")
     parser.add_argument("--root", required=True, help="shared folder that holds a folder for each client")
     parser.add_argument("--tables", help="folder of Parquet source tables (default: the client's lake)")
+    parser.add_argument("--tasks", type=Path, help="JSON file with each task's settings where they are not the default")
+    parser.add_argument("--task", help="one of those tasks (default: the first)")
     parser.add_argument("--model", help=f"one of {', '.join(Settings().model_types)} (default: the first)")
     parser.add_argument("--params", type=json.loads, default={}, help="parameter overrides for training, as JSON")
     parser.add_argument("--assets", type=int, nargs="+", help="asset ids (default: all farms)")

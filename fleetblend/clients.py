@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,16 +17,26 @@ from fleetblend.sources import schemas
 from fleetblend.sources.database import Connection, DatabaseSource, DatabaseTable
 from fleetblend.sources.model_store import ModelStore, ReadOnlyModelStore
 from fleetblend.sources.readers import LakeSource, Source
-from fleetblend.sources.tables import AppendTable, KeyedTable
+from fleetblend.sources.tables import KeyedTable
 
 RUN_KEY = ["asset_id", "model_type", "available_date"]
+DEFAULT_TASK = "default"
+
+# The settings of a client's only task, or those of each of its tasks by name.
+Tasks = Settings | Mapping[str, Settings]
+
+
+class UnknownTask(ValueError):
+    """A task that the client does not have."""
 
 
 class Client:
-    """Everything that the jobs need to know about one client.
+    """Everything that the jobs need to know about one client, as one of its tasks sees it.
 
     All that the service writes for the client lies in ``<root>/<name>``. By default the jobs read
-    the ``lake`` there, which the load and ingest jobs fill.
+    the ``lake`` there, which the load and ingest jobs fill. Tasks share the source and the model
+    store, but each has its own settings, versions, champions, outcomes and predictions. A new client
+    stands for its first task, to which any ``models`` and ``predictions`` given here belong.
     """
 
     def __init__(
@@ -33,36 +44,52 @@ class Client:
         spark: SparkSession,
         name: str,
         root: str,
-        settings: Settings = Settings(),
+        settings: Tasks = Settings(),
         *,
         source: Source | None = None,
         models: ModelStore | ReadOnlyModelStore | None = None,
         predictions: KeyedTable | DatabaseTable | None = None,
     ):
-        if not re.fullmatch(r"[^\W_][\w.-]*", name or ""):
-            raise ValueError(f"a client needs a name of letters, digits, '_', '.' and '-', not {name!r}")
-        self.spark, self.name, self.settings = spark, name, settings
-        self.home = home = f"{root}/{name}"
-        self.lake = LakeSource(spark, f"{home}/tables")
+        tasks = {DEFAULT_TASK: settings} if isinstance(settings, Settings) else settings
+        for given in (name, *(tasks or [""])):
+            if not re.fullmatch(r"[^\W_][\w.-]*", given or ""):
+                raise ValueError(f"a client or task needs a name of letters, digits, '_', '.' and '-', not {given!r}")
+        self.spark, self.name, self.home = spark, name, f"{root}/{name}"
+        self.lake = LakeSource(spark, f"{self.home}/tables")
         self.source = source or self.lake
-        self.models = models or ModelStore(spark, f"{home}/models")
-        self.predictions = predictions or KeyedTable(
-            spark, f"{home}/prediction_data", schemas.PREDICTIONS, schemas.PREDICTION_KEY, "prediction_date"
-        )
-        self.training_outcomes = AppendTable(spark, f"{home}/training_outcomes", schemas.TRAINING_OUTCOMES)
-        self.prediction_outcomes = KeyedTable(
-            spark, f"{home}/prediction_outcomes", schemas.PREDICTION_OUTCOMES, RUN_KEY
+        self._by_task: dict[str, Client] = {}
+        for task, own_settings in tasks.items():
+            (copy(self) if self._by_task else self)._take_on(task, own_settings)
+        self.models, self.predictions = models or self.models, predictions or self.predictions
+
+    def _take_on(self, task: str, settings: Settings) -> None:
+        self.task, self.settings, self.task_home = task, settings, f"{self.home}/tasks/{task}"
+        self._by_task[task] = self
+        self.models = ModelStore(self.spark, f"{self.home}/models", task)
+        self.predictions, self.training_outcomes, self.prediction_outcomes = (
+            KeyedTable(self.spark, f"{self.task_home}/{table}", schema, key, run_time)
+            for table, schema, key, run_time in (
+                ("prediction_data", schemas.PREDICTIONS, schemas.PREDICTION_KEY, "available_date"),
+                ("training_outcomes", schemas.TRAINING_OUTCOMES, ["run_id", "trained_at"], "trained_at"),
+                ("prediction_outcomes", schemas.PREDICTION_OUTCOMES, RUN_KEY, "available_date"),
+            )
         )
 
     @classmethod
     def with_database(
-        cls, spark: SparkSession, name: str, root: str, connection: Connection, settings: Settings = Settings()
+        cls, spark: SparkSession, name: str, root: str, connection: Connection, settings: Tasks = Settings()
     ) -> Client:
-        """A client whose input tables and predictions are in its own relational database."""
-        database = DatabaseSource(spark, connection)
-        predictions = DatabaseTable(database, "prediction_data", schemas.PREDICTION_KEY)
+        """A client whose input tables, and whose first task's predictions, are in its own relational database."""
+        database, journal = DatabaseSource(spark, connection), f"{root}/{name}/sent_predictions"
+        predictions = DatabaseTable(database, "prediction_data", schemas.PREDICTION_KEY, journal)
         return cls(spark, name, root, settings, source=database, predictions=predictions)
 
+    def for_task(self, task: str | None) -> Client:
+        """The client as the named task sees it; for None, as it is. Raises ``UnknownTask``."""
+        if task is not None and task not in self._by_task:
+            raise UnknownTask(f"client {self.name} has the tasks {sorted(self._by_task)}, not {task!r}")
+        return self if task is None else self._by_task[task]
+
     def farms(self, assets: Assets = None) -> DataFrame:
         """The client's farms, or the requested ones among them."""
         return select_farms(self.source, self.settings, assets)

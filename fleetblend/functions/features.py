@@ -19,6 +19,11 @@ def _mean(values: str) -> str:
     return f"try_divide({_sum(values)}, size({values}))"
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` bound to ``value``. Spark would otherwise compute the value anew inside every lambda."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def _own_values(forecasts: str, providers: str) -> str:
     return f"transform({providers}, provider -> {forecasts}[provider])"
 
@@ -34,8 +39,8 @@ def filled_features(forecasts: str = "forecasts", providers: str = "providers")
     An absent provider gets the mean of the listed providers that are present, or 0 if none is.
     Providers outside the list have no influence.
     """
-    own = _own_values(forecasts, providers)
-    return F.expr(f"transform({own}, own -> coalesce(own, {_mean(f'array_compact({own})')}, 0D))")
+    filled = _let("mean", _mean("array_compact(own)"), "transform(own, value -> coalesce(value, mean, 0D))")
+    return F.expr(_let("own", _own_values(forecasts, providers), filled))
 
 
 def count_present(forecasts: str = "forecasts", providers: str = "providers") -> Column:

@@ -14,10 +14,12 @@ from fleetblend.clients import RUN_KEY, Client
 from fleetblend.functions.times import run_time
 from fleetblend.models.scoring import MODEL_HEAD, score
 from fleetblend.operators.checks import judge_runs
-from fleetblend.operators.farms import Assets
+from fleetblend.operators.farms import Assets, narrowed_to
 from fleetblend.operators.forecasts import horizon_of, offers_in_horizon
-from fleetblend.operators.predictions import as_predictions, winning_writes
-from fleetblend.sources.scratch import materialize
+from fleetblend.operators.predictions import as_predictions, type_id, winning_writes
+from fleetblend.sources.schemas import PREDICTIONS
+from fleetblend.sources.scratch import materialize, scratch_scope
+from fleetblend.sources.tables import no_rows
 
 _log = logging.getLogger(__name__)
 
@@ -45,7 +47,7 @@ class Predictor:
     def score(self, offers: DataFrame) -> DataFrame:
         """Score offers that name a ``model_type``. Those of a farm without a champion stay, unscored."""
         rows = offers.join(self.champions, ["asset_id", "model_type"], "left")
-        return score(rows, self.registry.versions, self.model_types, self.client.settings)
+        return score(rows, self.registry, self.model_types, self.client.settings)
 
     def predictions(self, scored: DataFrame) -> DataFrame:
         """The scored rows in the shape of the prediction table, followed by ``model_version``."""
@@ -57,16 +59,21 @@ class Predictor:
     def publish(self, runs: DataFrame, scored: DataFrame) -> Published:
         """Upsert the predictions in one write, then record the outcome of each of ``runs``.
 
-        A run is an ``(asset_id, model_type, available_date)``; the last is its start.
+        A run is an ``(asset_id, model_type, available_date)``; the last is its start. The result is read
+        from what was stored, so it outlives all intermediate results.
         """
         scored = materialize(scored)
         predictions = self.predictions(scored)
+        stored = no_rows(self.client.spark, PREDICTIONS)
         if not predictions.isEmpty():
-            self.client.predictions.upsert(predictions)
+            stored = self.client.predictions.upsert(predictions)
         targets = scored.groupBy(*RUN_KEY).agg(F.expr("count(*) AS n_targets"), F.expr("min(message) AS message"))
         outcomes = judge_runs(runs.select(*RUN_KEY).join(targets, RUN_KEY, "left"), self.champions)
         outcomes = outcomes.withColumn("status", F.expr("IF(message IS NULL, status, 'failed')"))
-        return Published(predictions, self.client.prediction_outcomes.upsert(outcomes))
+        outcomes = self.client.prediction_outcomes.upsert(outcomes)
+        by_run = outcomes.groupBy("asset_id", type_id(self.type_ids).alias("model_type_id"), "available_date")
+        versions = by_run.agg(F.expr("max(model_version) AS model_version"))
+        return Published(stored.join(versions, ["asset_id", "model_type_id", "available_date"], "left"), outcomes)
 
 
 def predict(
@@ -74,19 +81,24 @@ def predict(
     model_type: str | Sequence[str] | None = None,
     assets: Assets = None,
     start: datetime | None = None,
+    *,
+    task: str | None = None,
 ) -> Published:
-    """Predict the horizon from ``start`` for the requested farms, with one model type or several.
+    """Predict the horizon from ``start`` for the requested farms, with one or several of a task's model types.
 
     A run uses the newest forecasts that the source holds, also if it is backdated. Farms without
     forecasts or without a champion are reported in the outcomes, and the others carry on.
     """
+    client = client.for_task(task)
     model_type = model_type or client.settings.default_model_type
-    predictor = Predictor(client, [model_type] if isinstance(model_type, str) else model_type)
-    start, farms = run_time(start), client.farms(assets)
-    offers = offers_in_horizon(client.source, farms, horizon_of(start, client.settings), client.settings)
-    runs = predictor.for_each_type(farms).withColumn("available_date", F.lit(start))
-    scored = predictor.score(predictor.for_each_type(offers)).withColumn("available_date", F.lit(start))
-    return predictor.publish(runs, scored)
+    with scratch_scope(client.spark):
+        predictor = Predictor(client, [model_type] if isinstance(model_type, str) else model_type)
+        start, farms = run_time(start), client.farms(assets)
+        source = client.source if assets is None else narrowed_to(client.source, farms)
+        offers = offers_in_horizon(source, farms, horizon_of(start, client.settings), client.settings)
+        runs = predictor.for_each_type(farms).withColumn("available_date", F.lit(start))
+        scored = predictor.score(predictor.for_each_type(offers)).withColumn("available_date", F.lit(start))
+        return predictor.publish(runs, scored)
 
 
 def predict_for_clients(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -12,70 +13,122 @@ from fleetblend.clients import Client
 from fleetblend.functions.times import run_time
 from fleetblend.models.catalog import learners_for
 from fleetblend.models.fleet import Fits, baseline_errors, fit_and_test
+from fleetblend.models.studies import fleet_wide_blend, with_first_pooled_row
 from fleetblend.operators.checks import READY, judge_models
-from fleetblend.operators.farms import Assets
+from fleetblend.operators.farms import Assets, narrowed_to, of_assets
 from fleetblend.operators.monitoring import champion_accuracy
 from fleetblend.operators.training_set import TrainingSet
-from fleetblend.settings import Settings
-from fleetblend.sources.schemas import PARAMS
+from fleetblend.settings import LINEAR, Settings
+from fleetblend.sources.schemas import BIGINT, MODEL_CANDIDATES, PARAMS, STRING, struct
 from fleetblend.sources.scratch import materialize, scratch_scope
+from fleetblend.sources.tables import AppendTable
 
 _MODEL = ["asset_id", "model_type"]
 
 
 def train(
-    client: Client, model_type: str | None = None, assets: Assets = None, as_of: datetime | None = None
+    client: Client,
+    model_type: str | None = None,
+    assets: Assets = None,
+    as_of: datetime | None = None,
+    *,
+    task: str | None = None,
+    retry_rejected: bool = False,
 ) -> DataFrame:
-    """Train one model type for the requested farms, and return each farm's outcome.
+    """Train one model type for the requested farms, with the settings of a task, and return each farm's outcome.
 
-    A farm is validated, fitted on most of its days and tested on the others. If the errors are
+    A farm is validated, fitted on most of its days and tested on the others. If its metrics are
     within the quality limits, the model is stored as it is and becomes champion, even if the last
     one was better. Otherwise the old champion stays, and ``status`` or ``message`` says why.
     """
+    client = client.for_task(task)
     model_type = model_type or client.settings.default_model_type
     client.model_type_ids([model_type])
     wanted = client.farms(assets).withColumn("model_type", F.lit(model_type))
-    return train_models(client, wanted, [model_type], run_time(as_of))
+    return train_models(client, wanted, [model_type], run_time(as_of), retry_rejected)
 
 
 def retrain_degraded(client: Client, model_type: str | None = None, as_of: datetime | None = None) -> DataFrame:
-    """Train only the farms that are due, and add the ``reason``: ``no_champion`` or ``degraded``."""
-    model_type = model_type or client.settings.default_model_type
-    farms, registry = client.farms(), client.registry(model_type)
-    degraded = champion_accuracy(client.source, farms, registry, [model_type], client.settings).where("degraded")
-    unserved = farms.join(registry.resolve(), "asset_id", "left_anti")
-    due = materialize(
-        unserved.selectExpr("asset_id", "'no_champion' AS reason").unionByName(
-            degraded.selectExpr("asset_id", "'degraded' AS reason")
-        )
-    )
-    return train(client, model_type, due, as_of).join(due, "asset_id")
+    """Train only the farms that are due. In their outcomes, ``reason`` is why: ``no_champion`` or ``degraded``.
+
+    Training changes who is due, so the list is stored first, and a restart goes by it.
+    """
+    model_type, as_of = model_type or client.settings.default_model_type, run_time(as_of)
+    lists = AppendTable(client.spark, f"{client.task_home}/due_farms", struct(asset_id=BIGINT, reason=STRING))
+    label = _training_id(client, model_type, as_of)
+    if not lists.has(label):
+        with scratch_scope(client.spark):
+            lists.replace(_due_farms(client, model_type), label)
+    due = lists.written(label)
+    return train(client, model_type, due, as_of).drop("reason").join(due, "asset_id")
+
 
+def train_client_wide(client: Client, as_of: datetime | None = None) -> DataFrame:
+    """Fit one linear blend on all ready farms together, and make it the champion of no single asset.
 
-def train_models(client: Client, wanted: DataFrame, model_types: Sequence[str], as_of: datetime) -> DataFrame:
+    No day is held out and no limit applies; its metrics are ``fit_rmse`` and ``n_rows``. Returns the
+    stored version, or no row if no farm is ready.
+    """
+    as_of = run_time(as_of)
+    run_id = _training_id(client, LINEAR, as_of)
+    client.models.finish_last_save()
+    if client.registry(LINEAR).versions.where(F.col("run_id") == run_id).isEmpty():
+        with scratch_scope(client.spark):
+            training = TrainingSet.build(client.source, client.farms(), as_of, client.settings)
+            if n_rows := training.ready_farms().agg(F.sum("n_rows")).first()[0]:
+                run = {"run_id": run_id, "client_name": client.name, "model_type": LINEAR, "trained_at": as_of}
+                run |= {"asset_id": None, "mae": None, "rmse": None, "params": [], "importances": [], "trees": []}
+                columns = {name: F.lit(value).cast(MODEL_CANDIDATES[name].dataType) for name, value in run.items()}
+                columns["metrics"] = F.expr(f"map('fit_rmse', fit_rmse, 'n_rows', {n_rows:d}D)")
+                blend = materialize(with_first_pooled_row(fleet_wide_blend(training), training))
+                client.models.save_champions(blend.where("coefficients IS NOT NULL").withColumns(columns))
+    return client.registry(LINEAR).versions.where(F.col("run_id") == run_id)
+
+
+def train_models(
+    client: Client, wanted: DataFrame, model_types: Sequence[str], as_of: datetime, retry_rejected: bool = False
+) -> DataFrame:
     """Train the distinct ``(asset_id, model_type)`` rows of ``wanted``, sharing one read of the history.
 
-    A run's id follows from the model key, the time and the parameters. Runs whose outcome is on
-    record are not trained again, and the store takes no run twice, so a restart is harmless.
+    A run's id follows from the model key, the time and every setting that bears on its outcome. A run
+    on record is repeated only if its model raised an error or, with ``retry_rejected``, if it was not
+    accepted, as after a repair of the data. The store takes no run twice, so a restart is harmless.
     """
     # Wrong parameters should show now, not after the history has been read.
     learners_for(model_types, client.settings)
-    params = _params(model_types, client.settings).alias("params")
+    params, is_first = _params(model_types, client.settings).alias("params"), client.training_outcomes.is_new()
     runs = wanted.select(*_MODEL, params, _run_id(client, model_types, as_of))
+    is_settled = "accepted" if retry_rejected else f"status != '{READY}' OR metrics IS NOT NULL"
+    settled = _outcomes_at(client, as_of).where(is_settled)
     with scratch_scope(client.spark):
-        pending = materialize(runs.join(_outcomes_at(client, as_of), "run_id", "left_anti"))
+        pending = materialize(runs.join(settled, "run_id", "left_anti"))
         if not pending.isEmpty():
             _train_and_save(client, pending.withColumn("trained_at", F.lit(as_of)), model_types, as_of)
+        if not is_first:
+            _reinstate(client, settled.where("accepted").join(runs, "run_id", "left_semi"), model_types, as_of)
     return _outcomes_at(client, as_of).join(runs, "run_id", "left_semi")
 
 
+def _due_farms(client: Client, model_type: str) -> DataFrame:
+    farms, registry = client.farms(), client.registry(model_type)
+    degraded = champion_accuracy(client.source, farms, registry, [model_type], client.settings).where("degraded")
+    unserved = farms.join(registry.resolve(), "asset_id", "left_anti").withColumn("reason", F.lit("no_champion"))
+    return unserved.unionByName(degraded.selectExpr("asset_id", "'degraded' AS reason"))
+
+
 def _outcomes_at(client: Client, as_of: datetime) -> DataFrame:
     return client.training_outcomes.read().where(F.col("trained_at") == as_of)
 
 
+def _training_id(client: Client, model_type: str, as_of: datetime) -> str:
+    identity = (client.name, client.task, model_type, as_of.isoformat(), client.settings.training_terms(model_type))
+    return hashlib.sha256(repr(identity).encode()).hexdigest()[:32]
+
+
 def _run_id(client: Client, model_types: Sequence[str], as_of: datetime) -> Column:
-    identity = F.struct(F.lit(client.name), F.lit(as_of.isoformat()), *_MODEL, _params(model_types, client.settings))
-    return F.md5(F.to_json(identity)).alias("run_id")
+    pairs = (F.lit(text) for name in model_types for text in (name, _training_id(client, name, as_of)))
+    training_id = F.create_map(*pairs).cast("map<string, string>")[F.col("model_type")]
+    return F.md5(F.concat_ws(" ", training_id, "asset_id")).alias("run_id")
 
 
 def _params(model_types: Sequence[str], settings: Settings) -> Column:
@@ -91,27 +144,40 @@ def _params(model_types: Sequence[str], settings: Settings) -> Column:
 
 def _train_and_save(client: Client, runs: DataFrame, model_types: Sequence[str], as_of: datetime) -> None:
     settings = client.settings
-    training = TrainingSet.build(client.source, runs, as_of, settings)
+    training = TrainingSet.build(narrowed_to(client.source, runs), runs, as_of, settings)
     if len(model_types) == 1:
         fits = fit_and_test(training, model_types)
     else:
         farms_of = {model_type: runs.where(F.col("model_type") == model_type) for model_type in model_types}
         fits = Fits.union(fit_and_test(training.only(farms), [model_type]) for model_type, farms in farms_of.items())
-    errors, models = (part.withColumnRenamed("label", "model_type") for part in fits)
     tested = (
         runs.join(training.farms.select("asset_id", "status", "n_rows", "providers", "input_example"), "asset_id")
-        .join(errors, _MODEL, "left")
+        .join(fits.errors.withColumnRenamed("label", "model_type"), _MODEL, "left")
         .join(baseline_errors(training), "asset_id", "left")
     )
     verdict = {
-        "accepted": F.expr("passed AND rmse IS NOT NULL"),
-        "message": F.expr(f"coalesce(message, IF(status = '{READY}', concat(failed_metric, ' ', reason), NULL))"),
+        "accepted": F.expr("passed AND metrics IS NOT NULL"),
+        "message": F.expr("IF(metrics IS NULL, message, concat(failed_metric, ' ', reason))"),
+        **{name: F.expr(f"IF(metrics IS NULL, NULL, {name})") for name in ("failed_metric", "reason")},
     }
     outcomes = materialize(judge_models(tested, settings.quality_limits).withColumns(verdict))
-
     accepted = outcomes.where("accepted").withColumn("client_name", F.lit(client.name))
-    # The store joins by run id too, so the fitted models are shuffled once at most.
-    fitted = models.select("*", _run_id(client, model_types, as_of)).drop(*_MODEL)
-    client.models.save_champions(fitted.join(accepted, "run_id"))
+
+    def if_accepted(fitted: DataFrame) -> DataFrame:
+        # The store joins by run id too, so the fitted models are shuffled once at most.
+        named = fitted.withColumnRenamed("label", "model_type").select("*", _run_id(client, model_types, as_of))
+        return named.drop(*_MODEL).join(accepted, "run_id")
+
+    client.models.save_champions(if_accepted(fits.models), None if fits.parts is None else if_accepted(fits.parts))
     versions = client.registry(*model_types).versions.where(F.col("trained_at") == as_of)
-    client.training_outcomes.append(outcomes.join(versions.select("run_id", "model_version"), "run_id", "left"))
+    client.training_outcomes.upsert(outcomes.join(versions.select("run_id", "model_version"), "run_id", "left"))
+
+
+def _reinstate(client: Client, repeated: DataFrame, model_types: Sequence[str], as_of: datetime) -> None:
+    """Make the models of repeated runs champions again where a run for the same time displaced them."""
+    if not repeated.isEmpty():
+        champions = of_assets(client.registry(*model_types).resolve().where(F.col("trained_at") == as_of), repeated)
+        rivals = champions.join(repeated, "run_id", "left_anti").select(*_MODEL, "client_name")
+        displaced = materialize(repeated.select(*_MODEL, "model_version").join(rivals, _MODEL))
+        if not displaced.isEmpty():
+            client.models.move_alias(displaced)

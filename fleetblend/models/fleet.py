@@ -14,73 +14,76 @@ from fleetblend.functions.values import rmse, rounded
 from fleetblend.models import linear
 from fleetblend.models.arrow import column, matrix
 from fleetblend.models.catalog import learners_for
-from fleetblend.models.learners import BoostedTrees, Learner, Model
-from fleetblend.models.tasks import FitTask, fit_fleet
+from fleetblend.models.learners import BoostedTrees, Learner, in_blocks, load_model
+from fleetblend.models.scoring import apply_to_shards
+from fleetblend.models.tasks import Fitted, fit_fleet
 from fleetblend.operators.relational import union_all
-from fleetblend.operators.training_set import TrainingSet
+from fleetblend.operators.training_set import PAIR_IDENTITY, TrainingSet
 from fleetblend.settings import LINEAR
-from fleetblend.sources.schemas import FITTED_MODEL
+from fleetblend.sources.schemas import BIGINT, DOUBLE, FITTED_MODEL, METRICS, struct
 from fleetblend.sources.scratch import materialize
 
-_ERRORS = ["asset_id", "label", "mae", "rmse", "message"]
-_MODEL = ["asset_id", "label", *FITTED_MODEL.names, "payload"]
+_STAGE_SUMS = struct(asset_id=BIGINT, n_trees=BIGINT, fit=DOUBLE, test=DOUBLE)
 
 
 class Fits(NamedTuple):
     """Two rows for each ready farm and ``label``, kept apart because a model can be large.
 
-    ``errors`` has ``mae`` and ``rmse`` as they are reported, or a ``message`` if the farm failed.
-    ``models`` has the columns of the fitted model.
+    ``errors`` has the ``metrics`` as they are reported, with ``mae`` and ``rmse`` also as columns, or
+    a ``message`` if the farm failed. ``models`` has the columns of the fitted model. ``parts`` has the
+    trees that large forests link to, and is None if there are none.
     """
 
     errors: DataFrame
     models: DataFrame
+    parts: DataFrame | None
 
     @classmethod
-    def union(cls, parts: Iterable[Fits]) -> Fits:
-        """The fits of all parts."""
-        return cls(*map(union_all, zip(*parts)))
+    def union(cls, fits: Iterable[Fits]) -> Fits:
+        """All these fits together."""
+        errors, models, parts = zip(*fits)
+        parts = [each for each in parts if each is not None]
+        return cls(union_all(errors), union_all(models), union_all(parts) if parts else None)
 
 
 def fit_and_test(training: TrainingSet, model_types: Sequence[str], keep_models: bool = True) -> Fits:
     """Fit each type on the farms' fitting days and measure it on their test days. Its name is the label."""
     learners = learners_for(model_types, training.settings)
-    parts = [fit_and_test_learners(training, learners, keep_models)] if learners else []
+    fits = [fit_and_test_learners(training, learners, keep_models)] if learners else []
     if LINEAR in model_types:
-        parts.append(_fit_and_test_linear(training.rows))
-    return Fits.union(parts)
+        fits.append(_fit_and_test_linear(training.rows))
+    return Fits.union(fits)
 
 
 def fit_and_test_learners(training: TrainingSet, learners: Mapping[str, Learner], keep_models: bool) -> Fits:
     """As ``fit_and_test``, for learners under labels of one's choice."""
-    rows = training.rows.withColumn("is_measured", F.col("is_test"))
-    models, measurements = fit_fleet(training, rows, FitTask(learners, _error_sums, keep_models))
-    absolute, squared = (F.expr(f"IF(count(message) = 0, sum(sums[{slot}]) / sum(sums[0]), NULL)") for slot in (1, 2))
-    errors = measurements.groupBy("asset_id", "label").agg(
-        rounded(absolute).alias("mae"), rounded(F.sqrt(squared)).alias("rmse"), F.expr("min(message) AS message")
-    )
-    return Fits(errors, models.select(*_MODEL))
+    return Fits.union(_reported(fit_fleet(training, learners[label], keep_models), label) for label in learners)
 
 
 def importances(training: TrainingSet, learner: Learner) -> DataFrame:
     """``(asset_id, importances)`` of models fitted on all rows of each ready farm."""
-    rows = training.rows.withColumns({"is_test": F.lit(False), "is_measured": F.lit(False)})
-    return fit_fleet(training, rows, FitTask({"only": learner})).models.select("asset_id", "importances")
+    return fit_fleet(training.unsplit(), learner, keep_models=False).models.select("asset_id", "importances")
 
 
 def loss_curves(training: TrainingSet, learner: BoostedTrees) -> DataFrame:
     """Per ready farm and ``n_trees``, the ``fit_rmse`` and ``test_rmse`` of its first so many trees."""
-    rows = training.rows.withColumn("is_measured", F.lit(True))
-    measurements = fit_fleet(training, rows, FitTask({"only": learner}, _stage_sums)).measurements
-    errors = (
-        rounded(F.expr(f"sqrt(sum(IF(slot % 2 = {slot}, squares, 0)) / n_{side})")).alias(f"{side}_rmse")
-        for slot, side in enumerate(["fit", "test"])
-    )
+
+    def stage_sums(shard: pa.RecordBatch, stored: pa.Table) -> pa.Table:
+        model, sums = load_model(stored), 0.0
+        for rows in in_blocks(shard, model["trees"]):
+            errors = learner.stages(model, matrix(rows, "features")) - column(rows, "power_real")
+            sides = column(rows, "weight") * [~column(rows, "is_test"), column(rows, "is_test")]
+            sums = sums + sides @ errors.T**2
+        n_trees = np.arange(sums.shape[1])
+        return pa.table([np.full_like(n_trees, shard["asset_id"][0].as_py()), n_trees, *sums], _STAGE_SUMS.names)
+
+    models = fit_fleet(training, learner, keep_models=True).models.select("asset_id", "intercept", "trees", "payload")
+    rows = training.rows.select("asset_id", *PAIR_IDENTITY, "features", "weight", "is_test")
     return (
-        measurements.join(training.farms, "asset_id")
-        .selectExpr("asset_id", "n_fit", "n_test", "posexplode(sums) AS (slot, squares)")
-        .groupBy("asset_id", F.expr("int(slot div 2) AS n_trees"), "n_fit", "n_test")
-        .agg(*errors)
+        apply_to_shards(rows, models, ["asset_id"], stage_sums, _STAGE_SUMS, training.settings.task_rows)
+        .join(training.farms, "asset_id")
+        .groupBy("asset_id", F.expr("int(n_trees) AS n_trees"), "n_fit", "n_test")
+        .agg(*(rounded(F.expr(f"sqrt(sum({side}) / n_{side})")).alias(f"{side}_rmse") for side in ("fit", "test")))
     )
 
 
@@ -91,20 +94,16 @@ def baseline_errors(training: TrainingSet) -> DataFrame:
 
 
 def _fit_and_test_linear(rows: DataFrame) -> Fits:
-    constants = {"label": F.lit(LINEAR), "importances": F.array(), "trees": F.array(), "payload": F.lit(None)}
-    models = materialize(linear.fit_without_test_rows(rows)).withColumns(constants)
+    unused = {"importances": F.array(), "trees": F.array(), "payload": F.lit(None)}
+    models = materialize(linear.fit_without_test_rows(rows)).withColumns(unused)
     errors = models.join(linear.held_out_errors(rows, models), "asset_id")
-    return Fits(errors.select(*_ERRORS), models.select(*_MODEL))
-
-
-def _error_sums(learner: Learner, model: Model, rows: pa.RecordBatch) -> np.ndarray:
-    """The number of rows, and their summed absolute and squared errors."""
-    errors = np.abs(learner.predict(model, matrix(rows, "features")) - column(rows, "power_real"))
-    return np.array([(column(rows, "weight") * errors**power).sum() for power in (0, 1, 2)])
+    errors = errors.withColumn("metrics", F.lit(None).cast(METRICS))
+    return _reported(Fitted(errors, models.select("asset_id", *FITTED_MODEL.names, "payload"), None), LINEAR)
 
 
-def _stage_sums(learner: BoostedTrees, model: Model, rows: pa.RecordBatch) -> np.ndarray:
-    """For 0, 1, 2, ... trees, the summed squared errors of the fitting rows and then of the test rows."""
-    errors = learner.stages(model, matrix(rows, "features")) - column(rows, "power_real")
-    squares, is_test = column(rows, "weight") * errors**2, column(rows, "is_test")
-    return np.column_stack([squares[:, ~is_test].sum(axis=1), squares[:, is_test].sum(axis=1)]).ravel()
+def _reported(fitted: Fitted, label: str) -> Fits:
+    measured = F.create_map(F.lit("mae"), rounded("mae"), F.lit("rmse"), rounded("rmse"))
+    errors = fitted.errors.withColumn("metrics", F.when(F.isnull("message"), F.coalesce("metrics", measured)))
+    errors = errors.selectExpr("asset_id", "metrics['mae'] AS mae", "metrics['rmse'] AS rmse", "metrics", "message")
+    tables = fitted._replace(errors=errors)
+    return Fits(*(None if rows is None else rows.withColumn("label", F.lit(label)) for rows in tables))

@@ -1,7 +1,13 @@
-"""Model types that are fitted inside a task, on a bounded number of points for each farm."""
+"""Model types that are fitted inside tasks.
+
+Trees follow the same rules for every farm, and these rules make all statistics add up exactly across
+any division of its rows: thresholds lie between rounded feature values, targets are whole numbers of a
+small unit, and a row's bootstrap draws follow from its key.
+"""
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -10,45 +16,51 @@ from typing import Any, ClassVar, NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from fleetblend.models.trees import Points, Trees, grow
-
-# Unless told otherwise, a forest on more rows than this stops at this depth to keep the model small.
-LARGE_FOREST_ROWS, LARGE_FOREST_DEPTH = 10_000, 10
+from fleetblend.models.bootstrap import poisson_draws
+from fleetblend.models.trees import Points, SplitRules, Trees, grow, split_values
 
 # Trees are grown on about this many points at once, and give about this many outputs at once,
 # which keeps the arrays in the processor's cache.
 BATCH_POINTS = 8_000
 _BLOCK_OUTPUTS = 100_000
 
+# A farm's targets add up to less than 2 to this power, which leaves room in 64 bits for draws and residuals.
+_SUM_BITS = 56
+
 # A fitted model, by the names of the model store's columns; or just a ``message`` why there is none.
 Model = dict[str, Any]
 
 
-class FarmData(NamedTuple):
-    """All of one farm's fitting rows as weighted points, in an order that depends on content only.
+class Scale(NamedTuple):
+    """The range and the number of all of a farm's fitting targets."""
+
+    lowest: float
+    highest: float
+    n_rows: int
+
+    @property
+    def unit(self) -> float:
+        """The power of two in which the farm's targets are counted."""
+        exponent = math.frexp(max(-self.lowest, self.highest) * self.n_rows)[1]
+        return math.ldexp(1, max(exponent - _SUM_BITS, -1000))
 
-    A point is a distinct row, or for a large farm a grid cell with the means of its rows; then
-    ``centres`` has the middle of each cell.
-    """
+    def in_units(self, target: np.ndarray) -> np.ndarray:
+        """Targets as whole numbers of the unit."""
+        return np.rint(target / self.unit).astype(np.int64)
+
+
+class FarmData(NamedTuple):
+    """Rows of one farm as *points*: distinct rows, each with its number of copies and a hash that identifies it."""
 
     features: np.ndarray
     target: np.ndarray
     weight: np.ndarray
-    centres: np.ndarray | None = None
-
-    def mean_target(self) -> float:
-        """The mean measured power over all rows."""
-        return float(np.average(self.target, weights=self.weight))
-
-    def columns(self) -> np.ndarray:
-        """What trees split on, with one line per feature.
+    keys: np.ndarray
+    providers: Sequence[int] = ()
 
-        A threshold between two centres never cuts through a cell. Single precision hides the last
-        bits of averaged forecasts, which depend on the order of summation.
-        """
-        largest = np.finfo(np.float32).max
-        values = self.features if self.centres is None else self.centres
-        return np.clip(values.T, -largest, largest).astype(np.float32, order="C")
+    def scale(self) -> Scale:
+        """The scale of a farm whose fitting rows are all here."""
+        return Scale(self.target.min(), self.target.max(), int(self.weight.sum()))
 
 
 class Learner(ABC):
@@ -65,6 +77,12 @@ class Learner(ABC):
     def predict(self, model: Model, features: np.ndarray) -> np.ndarray:
         """One value for each row."""
 
+    def evaluate(self, model: Model, test: FarmData) -> dict:
+        """The unrounded ``mae`` and ``rmse`` on all of a farm's test rows, or the model's own ``metrics``."""
+        errors = np.abs(self.predict(model, test.features) - test.target)
+        absolute, squared = (np.average(errors**power, weights=test.weight) for power in (1, 2))
+        return {"mae": absolute, "rmse": squared**0.5}
+
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
@@ -79,36 +97,46 @@ class RandomForest(Learner):
     def __post_init__(self) -> None:
         _require_sizes(self.n_estimators, self.max_depth)
 
+    @property
+    def rules(self) -> SplitRules:
+        """When its trees split."""
+        return SplitRules(self.max_depth or math.inf, self.min_samples_leaf, 0.0)
+
     def fit(self, farms: Sequence[FarmData]) -> Iterator[Model]:
-        return map(self._fit_farm, farms)
+        for farm in farms:
+            trees, gains = self.grow_trees(farm, farm.scale(), range(self.n_estimators))
+            yield {"intercept": 0.0, "trees": trees, "importances": _shares(_shares(gains).sum(axis=0))}
 
     def predict(self, model: Model, features: np.ndarray) -> np.ndarray:
-        blocks = map(model["trees"].outputs, _in_blocks(features, model))
+        blocks = map(model["trees"].outputs, in_blocks(features, model["trees"]))
         return np.concatenate([np.clip(each.mean(axis=0), each.min(axis=0), each.max(axis=0)) for each in blocks])
 
-    def _fit_farm(self, farm: FarmData) -> Model:
-        columns = farm.columns()
-        order = columns.argsort(kind="stable")
-        n_rows, n_points = int(farm.weight.sum()), len(farm.weight)
-        depth = self.max_depth or (LARGE_FOREST_DEPTH if n_rows > LARGE_FOREST_ROWS else None)
-        random, batch = np.random.default_rng(self.random_state), max(2 * BATCH_POINTS // n_points, 1)
+    def draws(self, keys: np.ndarray, weight: np.ndarray, numbers: Sequence[int]) -> np.ndarray:
+        """How often each point counts in each of the trees with these numbers, with one line per tree."""
+        if not self.bootstrap:
+            return np.tile(weight, (len(numbers), 1))
+        return poisson_draws(keys, weight, numbers, self.random_state)
+
+    def grow_trees(self, farm: FarmData, scale: Scale, numbers: range, depth: int = 0) -> tuple[Trees, np.ndarray]:
+        """Those trees and their gains by feature; or their subtrees, if ``farm`` is one node at ``depth``."""
+        columns, target = split_values(farm.features), scale.in_units(farm.target)
+        order, batch = columns.argsort(kind="stable"), max(2 * BATCH_POINTS // len(target), 1)
         parts, gains = [], []
-        for done in range(0, self.n_estimators, batch):
-            n_trees = min(batch, self.n_estimators - done)
-            if self.bootstrap:
-                draws = random.multinomial(n_rows, farm.weight / n_rows, n_trees)
-            else:
-                draws = np.tile(farm.weight, (n_trees, 1))
+        for done in range(0, len(numbers), batch):
+            draws = self.draws(farm.keys, farm.weight, numbers[done : done + batch])
+            draws[~draws.any(axis=1)] = farm.weight
             drawn = draws > 0
             point, number = np.nonzero(drawn)[1], drawn.cumsum().reshape(drawn.shape) - 1
             drawn_order = np.array([number[:, line][drawn[:, line]] for line in order])
             points = Points(drawn.sum(axis=1), columns.take(point, axis=1), drawn_order, draws[drawn])
-            growth = grow(points, farm.target[point], depth, self.min_samples_leaf)
+            growth = grow(points, target[point], self.rules, depth)
             parts.append(growth.trees)
             gains.append(growth.gain)
-        trees = Trees.concat(parts)
-        np.clip(trees.leaf_value, farm.target.min(), farm.target.max(), out=trees.leaf_value)
-        return {"intercept": 0.0, "trees": trees, "importances": _shares(_shares(np.vstack(gains)).sum(axis=0))}
+        return self.in_power(Trees.concat(parts), scale), np.vstack(gains)
+
+    def in_power(self, trees: Trees, scale: Scale) -> Trees:
+        """Trees with their leaves converted from units, and kept within the range of the targets."""
+        return trees._replace(leaf_value=np.clip(trees.leaf_value * scale.unit, scale.lowest, scale.highest))
 
 
 @dataclass(frozen=True)
@@ -123,35 +151,55 @@ class BoostedTrees(Learner):
 
     def __post_init__(self) -> None:
         _require_sizes(self.n_estimators, self.max_depth)
-        if self.learning_rate <= 0 or self.reg_lambda < 0:
-            raise ValueError("learning_rate must be positive and reg_lambda must not be negative")
+        if not 0 < self.learning_rate <= 2 or self.reg_lambda < 0:
+            raise ValueError("learning_rate must be positive and at most 2, and reg_lambda must not be negative")
+
+    @property
+    def rules(self) -> SplitRules:
+        """When its trees split."""
+        return SplitRules(self.max_depth or math.inf, self.min_child_weight, self.reg_lambda)
 
     def fit(self, farms: Sequence[FarmData]) -> Iterator[Model]:
         """A farm's trees follow one another, so the farms grow their n-th trees side by side."""
-        columns = [farm.columns() for farm in farms]
+        columns, scales = [split_values(farm.features) for farm in farms], [farm.scale() for farm in farms]
         sizes = np.array([len(farm.target) for farm in farms])
         order = np.hstack([own.argsort(kind="stable") for own in columns]) + np.repeat(sizes.cumsum() - sizes, sizes)
         points = Points(sizes, np.hstack(columns), order, np.concatenate([farm.weight for farm in farms]))
-        residual = np.concatenate([farm.target - farm.mean_target() for farm in farms])
+        targets = [scale.in_units(farm.target) for farm, scale in zip(farms, scales)]
+        means = [round(int(farm.weight @ own) / scale.n_rows) for farm, own, scale in zip(farms, targets, scales)]
+        residual = np.concatenate(targets) - np.repeat(means, sizes)
         stages, gain, n_splits = [], 0.0, 0.0
         for _ in range(self.n_estimators):
-            growth = grow(points, residual, self.max_depth, self.min_child_weight, self.reg_lambda)
-            residual -= self.learning_rate * growth.fitted
-            stages.append(growth.trees._replace(leaf_value=self.learning_rate * growth.trees.leaf_value))
+            growth = grow(points, residual, self.rules)
+            residual -= self.steps(growth.fitted)
+            stages.append(growth.trees)
             gain, n_splits = gain + growth.gain, n_splits + growth.n_splits
-        trees, importances = Trees.concat(stages), _shares(gain / np.maximum(n_splits, 1))
-        for index, farm in enumerate(farms):
+        trees = Trees.concat(stages)
+        for index, (mean, scale) in enumerate(zip(means, scales)):
             own = trees.take(np.arange(index, len(trees.sizes), len(farms)))
-            yield {"intercept": farm.mean_target(), "trees": own, "importances": importances[index]}
+            yield self.as_model(mean, own, scale, gain[index], n_splits[index])
 
     def predict(self, model: Model, features: np.ndarray) -> np.ndarray:
-        return np.concatenate([self.stages(model, block)[-1].copy() for block in _in_blocks(features, model)])
+        return np.concatenate([self.stages(model, block)[-1].copy() for block in in_blocks(features, model["trees"])])
 
     def stages(self, model: Model, features: np.ndarray) -> np.ndarray:
         """The predictions of the first 0, 1, 2, ... trees, with one line for each count."""
         start = np.full((1, len(features)), model["intercept"])
         return np.vstack([start, model["trees"].outputs(features)]).cumsum(axis=0)
 
+    def draws(self, keys: np.ndarray, weight: np.ndarray, numbers: Sequence[int]) -> np.ndarray:
+        """Every tree sees all rows."""
+        return np.tile(weight, (len(numbers), 1))
+
+    def steps(self, leaf_values: np.ndarray) -> np.ndarray:
+        """By how many whole units leaves with these values move a prediction."""
+        return np.rint(self.learning_rate * leaf_values).astype(np.int64)
+
+    def as_model(self, mean: int, trees: Trees, scale: Scale, gain: np.ndarray, n_splits: np.ndarray) -> Model:
+        """The model of a mean and of trees that are counted in units."""
+        in_power = trees._replace(leaf_value=self.steps(trees.leaf_value) * scale.unit)
+        return {"intercept": mean * scale.unit, "trees": in_power, "importances": _shares(gain / n_splits.clip(1))}
+
 
 def load_model(stored: pa.Table) -> Model:
     """The model in the first row of ``(intercept, trees, payload)``."""
@@ -162,15 +210,25 @@ def load_model(stored: pa.Table) -> Model:
     }
 
 
+def as_batch(row: dict, schema: pa.Schema) -> pa.RecordBatch:
+    """One row with a model. The trees go in as whole arrays, since there may be many thousands of nodes."""
+    batch = pa.RecordBatch.from_pylist([{"coefficients": [], "importances": [], **row, "trees": []}], schema)
+    if row.get("trees") is None:
+        return batch
+    trees, field = row["trees"].to_arrow(), schema.field("trees")
+    nested = pa.ListArray.from_arrays([0, len(trees)], trees).cast(field.type)
+    return batch.set_column(schema.get_field_index("trees"), field, nested)
+
+
 def describe(error: Exception) -> str:
     """An error as the ``message`` of the farm that it failed."""
     return f"{type(error).__name__}: {error}"
 
 
-def _in_blocks(features: np.ndarray, model: Model) -> list[np.ndarray]:
-    """The rows in blocks that are small enough to send through all of the model's trees at once."""
-    step = max(_BLOCK_OUTPUTS // len(model["trees"].sizes), 1)
-    return [features[start : start + step] for start in range(0, len(features), step)]
+def in_blocks(rows: np.ndarray | pa.RecordBatch, trees: Trees) -> list:
+    """The rows in blocks that are small enough to send through all of the trees at once."""
+    step = max(_BLOCK_OUTPUTS // len(trees.sizes), 1)
+    return [rows[start : start + step] for start in range(0, len(rows), step)]
 
 
 def _require_sizes(n_estimators: int, max_depth: int | None) -> None:

@@ -1,9 +1,14 @@
 """Users' own regressors.
 
-A regressor is any object with ``fit(features, target)`` and ``predict(features)`` over NumPy
-arrays, as in scikit-learn. ``Settings.with_regressor`` puts it on offer under a name, and the
-jobs then treat it like a built-in type. A farm with more than ``Settings.task_rows`` rows comes
-as means over grid cells, with their row counts in the keyword ``sample_weight``.
+A regressor is any object with ``fit(features, target)`` and ``predict(features)`` over NumPy arrays, as in
+scikit-learn. ``Settings.with_regressor`` puts it on offer under a name, and the jobs then treat it like a
+built-in type. It always gets all of a farm's rows, repeats included, in order of issue and target time, so
+one task must have the memory for the largest farm. Three more methods are optional:
+
+- ``use_providers(providers)`` is told, before fitting, which provider each feature belongs to.
+- ``evaluate(features, target)`` gets the test rows and returns metrics by name. They are judged and stored
+  as they are, in place of ``mae`` and ``rmse``.
+- ``provider_weights()`` returns weights by provider, which are stored as the model's ``importances``.
 
 Fitted regressors are stored pickled, so a model store that holds them must be trusted like code.
 """
@@ -13,6 +18,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from typing import Any
 
 import numpy as np
@@ -31,22 +37,31 @@ class PluginLearner(Learner):
     farm_errors = (Exception,)
 
     def fit(self, farms: Sequence[FarmData]) -> Iterator[Model]:
-        return map(self._fit_farm, farms)
+        for farm in farms:
+            try:
+                yield self._fit_farm(farm)
+            except Exception as error:
+                yield {"message": describe(error)}
 
     def predict(self, model: Model, features: np.ndarray) -> np.ndarray:
         values = pickle.loads(model["payload"]).predict(features.copy())
         return np.asarray(values, float).reshape(len(features))
 
+    def evaluate(self, model: Model, test: FarmData) -> dict:
+        regressor = pickle.loads(model["payload"])
+        if not hasattr(regressor, "evaluate"):
+            return super().evaluate(model, test)
+        metrics = regressor.evaluate(*_every_row(test)).items()
+        return {"metrics": {str(name): None if value is None else float(value) for name, value in metrics}}
+
     def _fit_farm(self, farm: FarmData) -> Model:
-        try:
-            regressor = self.factory(**self.params)
-            if farm.centres is None:
-                regressor.fit(farm.features.repeat(farm.weight, axis=0), farm.target.repeat(farm.weight))
-            else:
-                regressor.fit(farm.features.copy(), farm.target.copy(), sample_weight=farm.weight.copy())
-            return {"intercept": 0.0, "payload": cloudpickle.dumps(regressor)}
-        except Exception as error:
-            return {"message": describe(error)}
+        regressor = self.factory(**self.params)
+        if hasattr(regressor, "use_providers"):
+            regressor.use_providers(list(farm.providers))
+        regressor.fit(*_every_row(farm))
+        weights = regressor.provider_weights() if hasattr(regressor, "provider_weights") else None
+        importances = [float(weights.get(provider, 0)) for provider in farm.providers] if weights else []
+        return {"intercept": 0.0, "importances": importances, "payload": cloudpickle.dumps(regressor)}
 
 
 class EqualBlend:
@@ -55,11 +70,51 @@ class EqualBlend:
     def __init__(self) -> None:
         self.offset = 0.0
 
-    def fit(self, features: np.ndarray, target: np.ndarray, sample_weight: np.ndarray | None = None) -> EqualBlend:
+    def fit(self, features: np.ndarray, target: np.ndarray) -> EqualBlend:
         """Set the offset to the mean of measured power minus the providers' mean."""
-        self.offset = float(np.average(target - features.mean(axis=1), weights=sample_weight))
+        self.offset = float(np.mean(target - features.mean(axis=1)))
         return self
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The providers' mean plus the offset."""
         return features.mean(axis=1) + self.offset
+
+
+class SkillBlend:
+    """An example with all optional methods: a mean in which providers weigh less the more they have erred."""
+
+    def __init__(self) -> None:
+        self.providers, self.weights = [], np.zeros(0)
+
+    def use_providers(self, providers: list[int]) -> None:
+        """Remember whose the features are."""
+        self.providers = providers
+
+    def fit(self, features: np.ndarray, target: np.ndarray) -> SkillBlend:
+        """Weigh each provider by 1 over 1 plus its mean squared error."""
+        self.weights = 1 / (1 + np.mean((features - target[:, None]) ** 2, axis=0))
+        return self
+
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        """The weighted mean of the providers."""
+        return np.average(features, axis=1, weights=self.weights)
+
+    def evaluate(self, features: np.ndarray, target: np.ndarray) -> dict[str, float | None]:
+        """``mae``, ``rmse`` and ``r2`` to two decimals. Without any variation in power there is no ``r2``."""
+        errors = self.predict(features) - target
+        squared = np.mean(errors**2)
+        r2 = _two_decimals(1 - squared / target.var()) if target.min() < target.max() else None
+        return {"mae": _two_decimals(np.abs(errors).mean()), "rmse": _two_decimals(squared**0.5), "r2": r2}
+
+    def provider_weights(self) -> dict[int, float]:
+        """The weight of each provider."""
+        return dict(zip(self.providers, self.weights))
+
+
+def _every_row(farm: FarmData) -> tuple[np.ndarray, np.ndarray]:
+    return farm.features.repeat(farm.weight, axis=0), farm.target.repeat(farm.weight)
+
+
+def _two_decimals(value: float) -> float:
+    """Rounded half-even as a decimal number, as the jobs round their own metrics."""
+    return float(round(Decimal(f"{value:.8f}"), 2)) if abs(value) < 1e15 else float(value)

@@ -1,13 +1,15 @@
 """Applying stored models to rows.
 
 Linear models are a column expression. Any other model meets its rows in a co-grouped task, so it
-travels once for each shard of rows instead of once for each row.
+travels once for each shard of rows instead of once for each row. Where a forest's trees link to
+parts, a second such step takes each row to just the parts that it has reached.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +17,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetblend.functions.features import filled_features, linear_blend
+from fleetblend.functions.times import days_covering
 from fleetblend.models.arrow import matrix, one_batch
 from fleetblend.models.catalog import learners_for
-from fleetblend.models.learners import describe, load_model
-from fleetblend.operators.relational import shard_count, shard_of
-from fleetblend.settings import LINEAR, Settings
+from fleetblend.models.learners import Learner, describe, in_blocks, load_model
+from fleetblend.models.trees import LINK, Trees
+from fleetblend.operators.registry import Registry
+from fleetblend.operators.relational import shard_count, shard_of, union_all
+from fleetblend.settings import FOREST, LINEAR, Settings
+from fleetblend.sources.schemas import BIGINT, BIGINTS, DOUBLE, STRING, struct
 from fleetblend.sources.scratch import materialize
-from fleetblend.sources.tables import days_covering
 
 # The small columns of a stored version. A row that has them and ``forecasts`` can be scored.
 MODEL_HEAD = ["run_id", "model_type", "model_version", "trained_at", "providers", "intercept", "coefficients"]
 
+_RESULT = struct(forecast_value=DOUBLE, message=STRING)
 
-def score(rows: DataFrame, versions: DataFrame, model_types: Sequence[str], settings: Settings) -> DataFrame:
+# The leaves that a row has reached so far, and the parts in which its other leaves lie.
+_LEAVES = struct(leaf_sum=DOUBLE, leaf_min=DOUBLE, leaf_max=DOUBLE, n_leaves=BIGINT, parts=BIGINTS)
+
+
+def score(rows: DataFrame, registry: Registry, model_types: Sequence[str], settings: Settings) -> DataFrame:
     """Give each of some distinct rows the ``forecast_value`` of the stored version named by its ``run_id``.
 
     A row without a model gets null. If a user's regressor raises an error, the rows of that model
@@ -43,46 +53,114 @@ def score(rows: DataFrame, versions: DataFrame, model_types: Sequence[str], sett
     if not learners:
         return rows.drop("features")
 
-    rows = materialize(rows)
-    schema = rows.drop("features").schema
-    arrow_schema = to_arrow_schema(schema)
+    in_task = F.col("model_type").isin(*learners) & F.col("run_id").isNotNull()
+    rows = materialize(rows.withColumn("features", F.when(in_task, F.col("features"))))
+    waiting = rows.where(in_task).drop(*_RESULT.names)
+    # The store keeps the trees of every training there has been; the filter skips those of other days.
+    is_recent = days_covering(waiting, "trained_at")
+    parts = registry.parts.where(is_recent) if registry.parts is not None and FOREST in learners else None
+    scored = apply_models(
+        waiting,
+        registry.versions.where(is_recent),
+        parts,
+        "run_id",
+        lambda shard: learners[shard["model_type"][0].as_py()],
+        settings.task_rows,
+    )
+    return scored.unionByName(rows.where(~in_task).drop("features"))
 
-    def score_shard(shard: pa.RecordBatch, model: pa.Table) -> pa.Table:
-        learner = learners[shard["model_type"][0].as_py()]
+
+def apply_models(
+    rows: DataFrame,
+    models: DataFrame,
+    parts: DataFrame | None,
+    key: str,
+    learner_of: Callable[[pa.RecordBatch], Learner],
+    task_rows: int,
+) -> DataFrame:
+    """Replace the ``features`` of distinct, stored rows with the result of the model that has their ``key``."""
+    models, has_parts = models.select(key, "intercept", "trees", "payload"), parts is not None
+
+    def apply_model(shard: pa.RecordBatch, stored: pa.Table) -> dict:
+        learner, model, features = learner_of(shard), load_model(stored), matrix(shard, "features")
+        if (model["trees"].feature == LINK).any():
+            if not has_parts:
+                raise ValueError("a forest links to parts that its model store does not have")
+            return _reach_leaves(model["trees"], features)
         try:
-            result = {"forecast_value": learner.predict(load_model(model), matrix(shard, "features"))}
+            return {"forecast_value": learner.predict(model, features)}
         except learner.farm_errors as error:
-            result = {"message": [describe(error)] * len(shard)}
-        return pa.table({name: result.get(name, shard[name]) for name in schema.names}).cast(arrow_schema)
+            return {"message": [describe(error)] * len(shard)}
 
-    in_task = F.col("model_type").isin(*learners) & F.col("run_id").isNotNull()
-    counts = rows.where(in_task).groupBy("run_id", "trained_at").count()
-    needed = materialize(counts.withColumn("n_shards", shard_count("count", settings.task_rows)))
-    shards = needed.select("run_id", "n_shards")
-    sharded = rows.join(shards, "run_id").withColumn("shard", shard_of(rows.columns, F.col("n_shards")))
-    # The store keeps the trees of every training there has been; the filter skips those of other days.
-    recent = versions.where(days_covering(needed, "trained_at"))
-    models = recent.select("run_id", "intercept", "trees", "payload").join(shards, "run_id")
-    scored = apply_to_shards(sharded, models, "run_id", score_shard, schema)
-    return scored.unionByName(rows.where(~in_task).drop("features"))
+    def apply_part(shard: pa.RecordBatch, stored: pa.Table) -> dict:
+        return _reach_leaves(Trees.from_arrow(stored["trees"][0].values), matrix(shard, "features"))
+
+    identity = rows.drop("features").schema
+    if not has_parts:
+        return _with_columns(rows, models, [key], apply_model, struct(identity, _RESULT), task_rows)
+
+    with_leaves = struct(rows.schema, _RESULT, _LEAVES)
+    begun = materialize(_with_columns(rows, models, [key], apply_model, with_leaves, task_rows))
+    sent = begun.select(*rows.columns, F.explode("parts").alias("part"))
+    parts, by_part = parts.selectExpr(key, "bigint(part) AS part", "trees"), [key, "part"]
+    reached = _with_columns(sent, parts, by_part, apply_part, struct(identity, _LEAVES), task_rows)
+    mean = F.expr("greatest(min(leaf_min), least(max(leaf_max), sum(leaf_sum) / sum(n_leaves))) AS forecast_value")
+    linked = union_all([begun.where("parts IS NOT NULL"), reached]).groupBy(*identity.names).agg(mean)
+    return union_all([begun.where("parts IS NULL").select(*identity.names, *_RESULT.names), linked])
 
 
 def apply_to_shards(
     rows: DataFrame,
     models: DataFrame,
-    key: str,
+    key: Sequence[str],
     function: Callable[[pa.RecordBatch, pa.Table], pa.Table],
     schema: StructType,
+    task_rows: int,
 ) -> DataFrame:
-    """Call ``function`` on each ``shard`` of a key's rows together with the key's models.
-
-    ``models`` says in ``n_shards`` how many shards its key has.
-    """
-    nothing = to_arrow_schema(schema).empty_table()
+    """Call ``function`` on each shard of about ``task_rows`` of a key's distinct rows, with the key's model."""
+    nothing, own_key = to_arrow_schema(schema).empty_table(), {name: f"model_{name}" for name in key}
 
     def apply(shard, own_models):
         return function(one_batch(shard.to_batches()), own_models) if len(shard) and len(own_models) else nothing
 
-    copies = models.withColumn("model_shard", F.expr("explode(sequence(0L, n_shards - 1))"))
-    copies = copies.withColumnRenamed(key, "model_key").drop("n_shards")
-    return rows.groupBy(key, "shard").cogroup(copies.groupBy("model_key", "model_shard")).applyInArrow(apply, schema)
+    shards = materialize(rows.groupBy(*key).count().select(*key, shard_count("count", task_rows).alias("n_shards")))
+    sharded = rows.join(shards, list(key)).withColumn("shard", shard_of(rows.columns, F.col("n_shards")))
+    copies = models.join(shards, list(key)).withColumn("model_shard", F.expr("explode(sequence(0L, n_shards - 1))"))
+    copies = copies.withColumnsRenamed(own_key).drop("n_shards").groupBy(*own_key.values(), "model_shard")
+    return sharded.groupBy(*key, "shard").cogroup(copies).applyInArrow(apply, schema)
+
+
+def _with_columns(
+    rows: DataFrame,
+    models: DataFrame,
+    key: Sequence[str],
+    compute: Callable[[pa.RecordBatch, pa.Table], dict],
+    schema: StructType,
+    task_rows: int,
+) -> DataFrame:
+    """The rows in ``schema``. A column comes from ``compute``, else from the rows, and is otherwise null."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def extend(shard: pa.RecordBatch, model: pa.Table) -> pa.Table:
+        known = dict(zip(shard.schema.names, shard.columns)) | compute(shard, model)
+        columns = {field.name: known.get(field.name, pa.nulls(len(shard), field.type)) for field in arrow_schema}
+        return pa.table(columns).cast(arrow_schema)
+
+    return apply_to_shards(rows, models, key, extend, schema, task_rows)
+
+
+def _reach_leaves(trees: Trees, features: np.ndarray) -> dict:
+    blocks = []
+    for nodes in map(trees.leaves, in_blocks(features, trees)):
+        is_leaf, values = trees.feature[nodes] != LINK, trees.leaf_value[nodes]
+        # A row that reaches a part passes through all its trees, so the link to the first stands for the others.
+        enters = (~is_leaf & (trees.right_child[nodes] == 0)).T
+        figures = [
+            values.sum(axis=0, where=is_leaf),
+            values.min(axis=0, where=is_leaf, initial=np.inf),
+            values.max(axis=0, where=is_leaf, initial=-np.inf),
+            is_leaf.sum(axis=0),
+            pa.ListArray.from_arrays(np.append(0, enters.sum(axis=1).cumsum()), trees.left_child[nodes.T[enters]]),
+        ]
+        blocks.append(pa.table(figures, _LEAVES.names))
+    return dict(zip(_LEAVES.names, pa.concat_tables(blocks).combine_chunks().columns))

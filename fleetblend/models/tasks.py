@@ -1,158 +1,214 @@
-"""Spreading the fitting of learners over Python tasks of bounded size.
+"""Sharing out the fitting of one learner among Python tasks. Size decides where work is done, never its result.
 
-A farm of up to ``Settings.task_rows`` rows is fitted and measured within one task, so its model
-need not even leave that task. The rows of a larger farm never come together: Spark aggregates
-them into grid cells for fitting, and the model is measured on shards of them.
+Most farms are fitted and tested within one task, so their models need not even leave it. A forest that is
+too much work for a task is grown and stored in *parts*, to which its trees link. A farm with more than
+``Settings.task_rows`` distinct fitting rows is never in one task at all; see ``large_farms``. The exception
+is a user's own regressor, which can only be given its whole farm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from fleetblend.functions.values import mae, rmse
+from fleetblend.models import large_farms
 from fleetblend.models.arrow import column, matrix, one_batch, sorted_groups
-from fleetblend.models.grid import grid_cells
-from fleetblend.models.learners import BATCH_POINTS, FarmData, Learner, Model, describe, load_model
-from fleetblend.models.scoring import apply_to_shards
-from fleetblend.operators.relational import shard_count, union_all
-from fleetblend.operators.training_set import TrainingSet
-from fleetblend.sources.schemas import BIGINT, BINARY, BOOLEAN, DOUBLES, FITTED_MODEL, STRING, struct
+from fleetblend.models.learners import BATCH_POINTS, FarmData, Learner, Model, RandomForest, Scale, as_batch, describe
+from fleetblend.models.plugins import PluginLearner
+from fleetblend.models.scoring import apply_models
+from fleetblend.models.trees import LINK
+from fleetblend.operators.farms import of_assets
+from fleetblend.operators.relational import union_all
+from fleetblend.operators.training_set import PAIR_IDENTITY, TrainingSet
+from fleetblend.sources import schemas
+from fleetblend.sources.schemas import BIGINT, BINARY, DOUBLE, FITTED_MODEL, STRING, struct
 from fleetblend.sources.scratch import materialize
 
-MEASUREMENTS = struct(asset_id=BIGINT, label=STRING, sums=DOUBLES, message=STRING)
+_MODEL = struct(struct(asset_id=BIGINT), FITTED_MODEL, payload=BINARY)
+_ERRORS = struct(mae=DOUBLE, rmse=DOUBLE, metrics=schemas.METRICS, message=STRING)
 
-_FITS = struct(MEASUREMENTS, FITTED_MODEL, payload=BINARY, on_grid=BOOLEAN)
-_ARROW_MEASUREMENTS, _ARROW_FITS = to_arrow_schema(MEASUREMENTS), to_arrow_schema(_FITS)
-_POINT = ["asset_id", "features", "power_real", "weight", "is_test", "is_measured"]
+# ``gains`` has a line for each tree of a part or of a forest's crowns, from ``first_tree`` on.
+_FITS = struct(_MODEL, _ERRORS, part=BIGINT, first_tree=BIGINT, gains=schemas.DOUBLE_MATRIX)
+_ARROW_FITS = to_arrow_schema(_FITS)
+
+_POINT = ["asset_id", "key", "features", "power_real", "weight"]
+_SCALE = ["fit_lowest", "fit_highest", "n_fit"]
+_WHOLE = -1
 
 # Fitting takes far longer per row than Spark assumes when it merges small partitions.
 _MIN_ROWS_PER_TASK = 4_000
-_MEASURED_AT_ONCE = 1_000
 
 
 class Fitted(NamedTuple):
-    """One row of ``models`` per farm and label, and ``MEASUREMENTS`` with one or more, which add up."""
+    """Per farm, a row of unrounded ``errors`` and one of ``models``; and the ``parts`` of forests, if there are any."""
 
+    errors: DataFrame
     models: DataFrame
-    measurements: DataFrame
+    parts: DataFrame | None
+
+
+def fit_fleet(training: TrainingSet, learner: Learner, keep_models: bool) -> Fitted:
+    """Fit on each ready farm's fitting rows and test on the others. Trees and payloads need ``keep_models``."""
+    task_rows, farms = training.settings.task_rows, training.ready_farms()
+    is_large, is_divided, is_apart = classes = _size_classes(learner, task_rows)
+    n_pairs, n_large, n_divided, n_apart = farms.agg(F.sum("n_pairs"), *map(F.count_if, classes)).first()
+    rows = training.rows.withColumns({"key": F.xxhash64(*PAIR_IDENTITY), "is_apart": is_apart})
+    context = ["providers", "available_date", "prediction_date"] if isinstance(learner, PluginLearner) else []
+    whole = rows.where(~is_divided & ~(is_apart & F.col("is_test")))
+    work = [whole.select(*_POINT, *context, "is_test", "is_apart", "n_pairs", F.lit(_WHOLE).alias("part"))]
+
+    fitting, grown = rows.where("NOT is_test"), []
+    if n_divided > n_large:
+        work.append(_in_batches_of_trees(fitting.where(is_divided & ~is_large), learner, task_rows))
+    for group in large_farms.in_groups(farms.where(is_large), learner, task_rows) if n_large else ():
+        if isinstance(learner, RandomForest):
+            models, routed = large_farms.divide_forests(fitting.select(*_POINT, *_SCALE), group, learner, task_rows)
+            work.append(routed.withColumn("n_trees", F.lit(1)))
+        else:
+            models = large_farms.boost(fitting.select(*_POINT), group, learner, task_rows)
+        table = pa.Table.from_batches([as_batch(model, _ARROW_FITS) for model in models])
+        grown.append(materialize(rows.sparkSession.createDataFrame(table, _FITS)))
+
+    fits = union_all([_run(union_all(work), _FitTask(learner, keep_models), n_pairs or 0), *grown])
+    models, parts = fits.where("first_tree IS NULL").select(*_MODEL.names), None
+    if n_divided and isinstance(learner, RandomForest):
+        parts = fits.where("part IS NOT NULL").select("asset_id", "part", "trees")
+        models = union_all([models, _divided_forests(fits, farms.where(is_divided & ~is_large), learner, task_rows)])
+    errors = fits.where("mae IS NOT NULL OR metrics IS NOT NULL OR message IS NOT NULL")
+    errors = errors.select("asset_id", *_ERRORS.names)
+    if n_apart:
+        untested = Fitted(errors, of_assets(models, farms.where(is_apart)), parts)
+        errors = union_all([errors, _test_apart(rows.where("is_apart AND is_test"), untested, learner, task_rows)])
+    return Fitted(errors, models, parts)
+
+
+def _size_classes(learner: Learner, task_rows: int) -> tuple[Column, Column, Column]:
+    """Whether a farm's fitting rows exceed a task; whether its fitting does; and whether it is tested apart."""
+    if isinstance(learner, PluginLearner):
+        return F.lit(False), F.lit(False), F.lit(False)
+    is_divided = is_large = F.col("n_fit_pairs") > task_rows
+    if isinstance(learner, RandomForest):
+        is_divided = is_large | F.expr(f"{_trees_per_part(task_rows)} < {learner.n_estimators:d}")
+    return is_large, is_divided, is_divided | (F.col("n_pairs") - F.col("n_fit_pairs") > task_rows)
+
+
+def _trees_per_part(task_rows: int) -> str:
+    """A part has as many trees as together see ``task_rows`` points, which also bounds its nodes."""
+    return f"greatest({task_rows:d} div greatest(n_fit_pairs, 1), 1)"
+
+
+def _in_batches_of_trees(rows: DataFrame, forest: RandomForest, task_rows: int) -> DataFrame:
+    per_part = _trees_per_part(task_rows)
+    firsts = f"posexplode(sequence(0L, {forest.n_estimators - 1:d}L, {per_part})) AS (part, first_tree)"
+    n_trees = f"least({per_part}, {forest.n_estimators:d} - first_tree) AS n_trees"
+    return rows.selectExpr("*", firsts).selectExpr(*_POINT, *_SCALE, "part", "first_tree", n_trees, "0 AS depth")
+
+
+def _divided_forests(fits: DataFrame, uncrowned: DataFrame, forest: RandomForest, task_rows: int) -> DataFrame:
+    """The models of forests in parts. Where whole trees lie in the parts, each tree of the model is a single link."""
+    per_part = _trees_per_part(task_rows)
+    link = f"array(struct({LINK}, double(NULL), tree div {per_part}, tree % {per_part}, double(NULL)))"
+    links = F.expr(f"transform(sequence(0, {forest.n_estimators - 1:d}), tree -> {link})")
+    crowns = fits.where("first_tree IS NOT NULL AND part IS NULL").select("asset_id", "trees")
+    trees = crowns.unionByName(uncrowned.select("asset_id", links.cast(_MODEL["trees"].dataType).alias("trees")))
+    importances = (
+        fits.selectExpr("asset_id", "first_tree", "posexplode(gains) AS (later, by_slot)")
+        .selectExpr("asset_id", "first_tree + later AS tree", "posexplode(by_slot) AS (slot, gain)")
+        .groupBy("asset_id", "tree", "slot")
+        .agg(F.expr("sum(gain) AS gain"))
+        .repartition("asset_id")
+        .withColumn("share", F.try_divide("gain", F.sum("gain").over(Window.partitionBy("asset_id", "tree"))))
+        .groupBy("asset_id", "slot")
+        .agg(F.expr("coalesce(avg(share), 0D) AS share"))
+        .groupBy("asset_id")
+        .agg(F.expr("sort_array(collect_list(struct(slot, share))).share AS importances"))
+    )
+    constants = {"intercept": F.lit(0.0), "coefficients": F.array().cast(schemas.DOUBLES)}
+    return materialize(trees.join(importances, "asset_id").withColumns(constants))
+
+
+def _test_apart(rows: DataFrame, fitted: Fitted, learner: Learner, task_rows: int) -> DataFrame:
+    rows = materialize(rows.select("asset_id", *PAIR_IDENTITY, "weight", "features"))
+    scored = apply_models(rows, fitted.models, fitted.parts, "asset_id", lambda _: learner, task_rows)
+    error = "forecast_value - power_real"
+    return scored.groupBy("asset_id").agg(mae(error, "weight").alias("mae"), rmse(error, "weight").alias("rmse"))
+
+
+def _run(points: DataFrame, task: _FitTask, n_points: int) -> DataFrame:
+    """Ranges give all tasks about equally many points, start slow work first, and keep equal widths together."""
+    spark = points.sparkSession
+    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    order = [F.col("n_pairs") < _MIN_ROWS_PER_TASK, F.size("features").desc(), "asset_id", "part"]
+    within_farm = PAIR_IDENTITY if "available_date" in points.columns else []
+    by_farm = points.repartitionByRange(min(n_points // _MIN_ROWS_PER_TASK + 2, most), *order)
+    return materialize(by_farm.sortWithinPartitions(*order, *within_farm).mapInArrow(task.fit_partition, _FITS))
 
 
 class _Farm(NamedTuple):
     asset_id: int
-    data: FarmData
-    measured: pa.RecordBatch
+    fitting: FarmData
+    test: FarmData
+    is_apart: bool
 
 
 @dataclass(frozen=True)
-class FitTask:
-    """What a task does with a farm: fit each of the labelled ``learners``, and ``measure`` the models.
-
-    A measure gives an array of sums for a model and some of its farm's rows. Without
-    ``keep_models``, trees and payloads may be left out of the result.
-    """
-
-    learners: Mapping[str, Learner]
-    measure: Callable[[Learner, Model, pa.RecordBatch], np.ndarray] | None = None
-    keep_models: bool = False
+class _FitTask:
+    learner: Learner
+    keep_models: bool
 
     def fit_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Work through a partition in which each farm's points follow one another."""
-        farms = (_read_farm(one_batch(pieces)) for _, pieces in sorted_groups(batches, ["asset_id"]))
+        """Work through a partition in which the points of each farm or part follow one another."""
+        groups = (one_batch(pieces) for _, pieces in sorted_groups(batches, ["asset_id", "part"]))
+        for is_whole, alike in groupby(groups, lambda rows: rows["part"][0].as_py() == _WHOLE):
+            results = self._fit_farms(map(_read_farm, alike)) if is_whole else map(self._fit_part, alike)
+            yield from (as_batch(result, _ARROW_FITS) for result in results)
+
+    def _fit_farms(self, farms: Iterable[_Farm]) -> Iterator[Model]:
         for bundle in _bundles(farms):
-            for label, learner in self.learners.items():
-                for farm, model in zip(bundle, learner.fit([farm.data for farm in bundle])):
-                    row = {"asset_id": farm.asset_id, "label": label, "on_grid": farm.data.centres is not None, **model}
-                    if len(farm.measured) and "message" not in model:
-                        row |= self._measure(label, model, farm.measured)
-                    if not (self.keep_models or row["on_grid"]):
-                        row |= {"trees": None, "payload": None}
-                    yield _as_batch(row)
-
-    def measure_shard(self, shard: pa.RecordBatch, models: pa.Table) -> pa.Table:
-        """Measure a large farm's models on one shard of its rows."""
-        asset_id = shard["asset_id"][0].as_py()
-        results = [
-            {"asset_id": asset_id, "label": label, **self._measure(label, load_model(models[index:]), shard)}
-            for index, label in enumerate(models["label"].to_pylist())
-        ]
-        return pa.Table.from_pylist(results, _ARROW_MEASUREMENTS)
-
-    def _measure(self, label: str, model: Model, rows: pa.RecordBatch) -> dict:
-        learner = self.learners[label]
-        blocks = (rows.slice(start, _MEASURED_AT_ONCE) for start in range(0, len(rows), _MEASURED_AT_ONCE))
+            for farm, model in zip(bundle, self.learner.fit([farm.fitting for farm in bundle])):
+                errors = self._test(model, farm.test) if len(farm.test.target) and "message" not in model else {}
+                dropped = {} if self.keep_models or farm.is_apart else {"trees": None, "payload": None}
+                yield {"asset_id": farm.asset_id, **model, **errors, **dropped}
+
+    def _fit_part(self, rows: pa.RecordBatch) -> Model:
+        (part,) = rows[:1].to_pylist()
+        numbers, scale = range(part["first_tree"], part["first_tree"] + part["n_trees"]), Scale(*map(part.get, _SCALE))
+        trees, gains = self.learner.grow_trees(FarmData(*_read_points(rows)), scale, numbers, part["depth"])
+        return {**part, "trees": trees, "gains": list(gains)}
+
+    def _test(self, model: Model, test: FarmData) -> dict:
         try:
-            return {"sums": sum(self.measure(learner, model, block) for block in blocks)}
-        except learner.farm_errors as error:
+            return self.learner.evaluate(model, test)
+        except self.learner.farm_errors as error:
             return {"message": describe(error)}
 
 
-def fit_fleet(training: TrainingSet, rows: DataFrame, task: FitTask) -> Fitted:
-    """Fit on the training set's ``rows`` without ``is_test``, and measure on those with ``is_measured``."""
-    settings = training.settings
-    is_large = F.col("n_rows") > settings.task_rows
-    sizes = training.ready_farms().agg(F.sum("n_rows"), F.count_if(is_large), F.max(F.size("providers")))
-    n_rows, n_large, max_features = sizes.first()
-    points = rows.where(~is_large).select(*_POINT, (F.col("n_rows") < _MIN_ROWS_PER_TASK).alias("is_quick"))
-    if not n_large:
-        fits = _fit(points, task, n_rows or 0)
-        return Fitted(fits, fits.select(*MEASUREMENTS.names))
-
-    large = materialize(rows.where(is_large).select(*_POINT, "shard"))
-    cells = grid_cells(large.where("NOT is_test"), max_features, settings)
-    cells = cells.selectExpr("*", "false AS is_test", "false AS is_measured", "false AS is_quick")
-    fits = _fit(union_all([points, cells]), task, n_rows)
-    n_shards = training.farms.select("asset_id", shard_count("n_rows", settings.task_rows).alias("n_shards"))
-    unmeasured = fits.where("on_grid AND message IS NULL").join(n_shards, "asset_id")
-    shards = apply_to_shards(large.where("is_measured"), unmeasured, "asset_id", task.measure_shard, MEASUREMENTS)
-    return Fitted(fits, fits.select(*MEASUREMENTS.names).unionByName(shards))
-
-
-def _fit(points: DataFrame, task: FitTask, n_rows: int) -> DataFrame:
-    """Ranges give all tasks about equally many points, start slow farms first, and keep equal widths together."""
-    spark = points.sparkSession
-    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    order = ["is_quick", F.size("features").desc(), "asset_id"]
-    by_farm = points.repartitionByRange(min(n_rows // _MIN_ROWS_PER_TASK + 1, most), *order)
-    return materialize(by_farm.sortWithinPartitions(*order).mapInArrow(task.fit_partition, _FITS))
+def _read_points(rows: pa.RecordBatch) -> list:
+    return [matrix(rows, "features"), column(rows, "power_real"), column(rows, "weight"), column(rows, "key")]
 
 
 def _read_farm(rows: pa.RecordBatch) -> _Farm:
-    """Put the fitting points into an order that follows from their content, whatever order they came in."""
-    on_grid = "centres" in rows.schema.names and rows["centres"][0].is_valid
-    centres = matrix(rows, "centres") if on_grid else None
-    points = FarmData(matrix(rows, "features"), column(rows, "power_real"), column(rows, "weight"), centres)
-    order = np.lexsort([*points.columns(), points.target, points.weight])
-    fitting = order[~column(rows, "is_test")[order]]
-    data = FarmData(*(None if field is None else field[fitting] for field in points))
-    return _Farm(rows["asset_id"][0].as_py(), data, rows.filter(rows["is_measured"]))
+    points, is_test, (first,) = _read_points(rows), column(rows, "is_test"), rows[:1].to_pylist()
+    sides = (FarmData(*(field[side] for field in points), first.get("providers", ())) for side in (~is_test, is_test))
+    return _Farm(first["asset_id"], *sides, first["is_apart"])
 
 
 def _bundles(farms: Iterable[_Farm]) -> Iterator[list[_Farm]]:
     """Runs of equally wide farms that together have about ``BATCH_POINTS`` points."""
-    for _, equally_wide in groupby(farms, lambda farm: farm.data.features.shape[1]):
+    for _, equally_wide in groupby(farms, lambda farm: farm.fitting.features.shape[1]):
         bundle, n_points = [], 0
         for farm in equally_wide:
             if n_points >= BATCH_POINTS:
                 yield bundle
                 bundle, n_points = [], 0
             bundle.append(farm)
-            n_points += len(farm.data.target)
+            n_points += len(farm.fitting.target)
         yield bundle
-
-
-def _as_batch(row: dict) -> pa.RecordBatch:
-    """One row of fits. The trees go in as whole arrays, since there may be many thousands of nodes."""
-    batch = pa.RecordBatch.from_pylist([{"coefficients": [], "importances": [], **row, "trees": []}], _ARROW_FITS)
-    if row.get("trees") is None:
-        return batch
-    trees, field = row["trees"].to_arrow(), _ARROW_FITS.field("trees")
-    nested = pa.ListArray.from_arrays([0, len(trees)], trees).cast(field.type)
-    return batch.set_column(_ARROW_FITS.get_field_index("trees"), field, nested)

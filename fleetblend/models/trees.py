@@ -12,7 +12,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-LEAF = -1
+# In place of a feature, a node may be a leaf, or a link to the tree ``right_child`` of the part ``left_child``.
+LEAF, LINK = -1, -2
+
+# Of the 23 bits of a single-precision fraction, split values lack this many. That leaves 256 in each doubling.
+_DROPPED_BITS = 15
 
 # A split must gain more than this share of its node's score; less is rounding noise.
 _MIN_GAIN = 1e-13
@@ -47,8 +51,7 @@ class Trees(NamedTuple):
 
     def to_arrow(self) -> pa.ListArray:
         """The trees as the model store keeps them."""
-        leaf = self.feature == LEAF
-        unused = {"threshold": leaf, "leaf_value": ~leaf}
+        unused = {"threshold": self.feature < 0, "leaf_value": self.feature != LEAF}
         fields = [pa.array(getattr(self, name), mask=unused.get(name)) for name in self._fields[1:]]
         nodes = pa.StructArray.from_arrays(fields, self._fields[1:])
         return pa.ListArray.from_arrays(np.append(0, self.sizes.cumsum()).astype(np.int32), nodes)
@@ -61,17 +64,21 @@ class Trees(NamedTuple):
 
     def outputs(self, features: np.ndarray) -> np.ndarray:
         """Every tree's leaf value for every row, with one line per tree."""
+        return self.leaf_value[self.leaves(features)]
+
+    def leaves(self, features: np.ndarray) -> np.ndarray:
+        """The leaf or link at which every row ends, with one line per tree."""
         roots, (n_rows, width) = _starts(self.sizes), features.shape
         offset, values = np.repeat(roots, self.sizes), features.ravel()
         left, right = self.left_child + offset, self.right_child + offset
         node = np.repeat(roots, n_rows)
-        moving = np.flatnonzero(self.feature[node] != LEAF)
+        moving = np.flatnonzero(self.feature[node] >= 0)
         while len(moving):
             at = node[moving]
             goes_left = values[moving % n_rows * width + self.feature[at]] <= self.threshold[at]
             node[moving] = at = np.where(goes_left, left[at], right[at])
-            moving = moving[self.feature[at] != LEAF]
-        return self.leaf_value[node].reshape(len(roots), n_rows)
+            moving = moving[self.feature[at] >= 0]
+        return node.reshape(len(roots), n_rows)
 
 
 class Points(NamedTuple):
@@ -96,22 +103,39 @@ class Growth(NamedTuple):
     n_splits: np.ndarray
 
 
-def grow(points: Points, target: np.ndarray, max_depth: int | None, min_leaf: float, l2: float = 0.0) -> Growth:
-    """Grow one greedy squared-error tree on each set of points, trying every threshold.
+class SplitRules(NamedTuple):
+    """A leaf gives ``sum(weight * target) / (sum(weight) + l2)``, and weighs at least ``min_leaf``."""
+
+    max_depth: float
+    min_leaf: float
+    l2: float
+
 
-    A leaf gives ``sum(weight * target) / (sum(weight) + l2)`` and weighs at least ``min_leaf``.
+def split_values(features: np.ndarray) -> np.ndarray:
+    """What trees split on, with one line per feature: the values rounded to within 0.2%, halves downwards.
+
+    The rounding depends on no other row, and leaves a feature few enough values to sum rows by.
     """
-    mass = points.weight * target
-    units, unit_size = _fixed_point(mass, points.sizes)
-    nodes = _Nodes(points)
-    for _ in range(max_depth or len(mass)):
-        if not len(nodes.open):
-            break
-        nodes.split(*_best_splits(nodes.points, nodes.owner, units, min_leaf, l2))
-    leaf_mass, leaf_weight = (np.bincount(nodes.node_of, part, nodes.count) for part in (mass, points.weight))
-    value = leaf_mass / (leaf_weight.clip(1) + l2)
-    gain, n_splits = nodes.totals_by_feature()
-    return Growth(nodes.as_trees(value), value.take(nodes.node_of), gain * unit_size[:, None] ** 2, n_splits)
+    bits = np.clip(features.T, -1e38, 1e38).astype(np.float32, order="C").view(np.int32)
+    rounded = (bits + (1 << _DROPPED_BITS - 1) - (bits >= 0)) >> _DROPPED_BITS << _DROPPED_BITS
+    return rounded.view(np.float32) + np.float32(0)
+
+
+def grow(points: Points, target: np.ndarray, rules: SplitRules, depth: int = 0) -> Growth:
+    """Grow one greedy squared-error tree on each set of points, from a root at ``depth``.
+
+    Targets are whole numbers. Their sums are exact, so a tree does not depend on those that grow beside it.
+    """
+    mass, nodes = points.weight * target, _Nodes(points)
+    while len(nodes.open) and depth < rules.max_depth:
+        sizes, columns, order, weight = nodes.points
+        values = np.array([feature.take(line) for feature, line in zip(columns, order)])
+        nodes.split(*best_splits(sizes, nodes.owner, values, mass.take(order), weight.take(order), rules))
+        depth += 1
+    leaf_mass = np.zeros(nodes.count, np.int64)
+    np.add.at(leaf_mass, nodes.node_of, mass)
+    value = leaf_mass / (np.bincount(nodes.node_of, points.weight, nodes.count).clip(1) + rules.l2)
+    return Growth(nodes.as_trees(value), value.take(nodes.node_of), *nodes.totals_by_feature())
 
 
 class _Nodes:
@@ -184,33 +208,26 @@ def _starts(sizes: np.ndarray) -> np.ndarray:
     return sizes.cumsum() - sizes
 
 
-def _fixed_point(mass: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Masses as whole numbers of one unit per tree, and those units.
+def best_splits(
+    sizes: np.ndarray, owner: np.ndarray, values: np.ndarray, masses: np.ndarray, weights: np.ndarray, rules: SplitRules
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node: the best feature, the last place to go left, and the gain, 0 if there is none.
 
-    Running sums of whole numbers are exact, so a tree does not depend on those that grow beside it.
+    Each feature has a line that lists the nodes' places by ascending value, with their weights and
+    weighted targets. It makes no difference whether a place is one point or all points of one value.
     """
-    exponent = np.frexp(np.maximum.reduceat(np.abs(mass), _starts(sizes)) * sizes)[1] - 52
-    return np.rint(np.ldexp(mass, -np.repeat(exponent, sizes))).astype(np.int64), np.ldexp(1.0, exponent)
-
-
-def _best_splits(
-    nodes: Points, owner: np.ndarray, units: np.ndarray, min_leaf: float, l2: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node: the best feature, the place of the last point to go left, and the gain, 0 if there is none."""
-    sizes, columns, order, weight = nodes
-    ends, width = sizes.cumsum() - 1, len(columns)
+    ends, width, (_, min_leaf, l2) = sizes.cumsum() - 1, len(values), rules
 
-    def both_sides(amount: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        running = amount.take(order).cumsum(axis=1)
+    def both_sides(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        running = amounts.cumsum(axis=1)
         after = running[0].take(ends)
         before = np.concatenate([[0], after[:-1]])
         running -= before.take(owner)
         left, total = running.astype(float), after - before
         return left, total.astype(float).take(owner) - left, total
 
-    score, right_score, mass = both_sides(units)
-    left_weight, right_weight, node_weight = both_sides(weight)
-    values = np.array([feature.take(line) for feature, line in zip(columns, order)])
+    score, right_score, mass = both_sides(masses)
+    left_weight, right_weight, node_weight = both_sides(weights)
     allowed = (left_weight >= min_leaf) & (right_weight >= max(min_leaf, 1))
     allowed[:, :-1] &= values[:, :-1] != values[:, 1:]
     for side_score, side_weight in ((score, left_weight), (right_score, right_weight)):
@@ -220,14 +237,13 @@ def _best_splits(
     score += right_score
     score *= allowed
 
-    best_here, best, cut = score.max(axis=0), np.zeros(len(sizes)), ends.copy()
+    best_here, best = score.max(axis=0), np.zeros(len(sizes))
     np.maximum.at(best, owner, best_here)
     hits = np.flatnonzero(best_here == best.take(owner))
-    np.minimum.at(cut, owner.take(hits), hits)
     # Small nodes are often split equally well by several features. Letting the node's content
     # decide whose turn it is keeps the first provider from collecting all that importance.
-    lines = np.arange(width)[:, None]
-    turn = lines + width * (lines <= mass % 8191 % width)
-    feature = (turn * (score.take(cut, axis=1) == best)).max(axis=0) % width
+    lines, node, choice = np.arange(width)[:, None], owner.take(hits), np.zeros(len(sizes), np.int64)
+    turn = (lines + width * (lines <= (mass % 8191 % width).take(node))) * (score.take(hits, axis=1) == best.take(node))
+    np.maximum.at(choice, node, turn.max(axis=0) << 32 | ends.take(node) - hits)
     gain = best - mass.astype(float) ** 2 / (node_weight + l2)
-    return feature, cut, gain * (gain > _MIN_GAIN * best)
+    return (choice >> 32) % width, ends - (choice & 0xFFFFFFFF), gain * (gain > _MIN_GAIN * best)

@@ -2,33 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetblend.operators.forecasts import CELL_KEY, TARGET_KEY, all_offers, list_providers, read_forecasts
 from fleetblend.operators.readings import actuals, read_readings
 from fleetblend.settings import Settings
 from fleetblend.sources.readers import Period, Source
-from fleetblend.sources.schemas import BIGINT, DOUBLE, struct
-from fleetblend.sources.scratch import materialize
-
-_PAIR = ["provider_a", "provider_b"]
-_MOMENTS = struct(
-    provider_a=BIGINT,
-    provider_b=BIGINT,
-    n=BIGINT,
-    mean_a=DOUBLE,
-    mean_b=DOUBLE,
-    squares_a=DOUBLE,
-    squares_b=DOUBLE,
-    products=DOUBLE,
-)
 
 
 def measured_offers(source: Source, settings: Settings, first_target: datetime | None = None) -> DataFrame:
@@ -47,37 +29,17 @@ def cell_errors(source: Source, settings: Settings) -> DataFrame:
 def error_correlations(source: Source, settings: Settings) -> DataFrame:
     """For every two providers, the Pearson ``correlation`` of their errors in the ``n_shared`` offers of both.
 
-    Pairs of cells are never formed. Each Arrow batch of offers is reduced to centred moments per
-    pair of providers, and those are combined as in Chan, Golub and LeVeque (1979). The correlation
-    is null if either provider's errors are all equal.
+    The few providers of an offer are paired within its row, and only moments per pair are shuffled.
+    The correlation is null if either provider's errors are all equal.
     """
-    cells = measured_offers(source, settings).selectExpr("map_entries(forecasts) AS cells", "actual")
-    parts = materialize(cells.mapInArrow(_batch_moments, _MOMENTS))
-    totals = parts.groupBy(*_PAIR).agg(
-        F.expr("sum(n) AS n_shared"),
-        *(F.expr(f"sum(n * mean_{side}) / sum(n) AS centre_{side}") for side in "ab"),
-        *(F.expr(f"max(squares_{side}) > 0 OR min(mean_{side}) < max(mean_{side}) AS varies_{side}") for side in "ab"),
+    errors = "map_entries(transform_values(forecasts, (provider, value) -> value - actual)) AS errors"
+    both_vary = "min(a.value) < max(a.value) AND min(b.value) < max(b.value)"
+    correlation = "try_divide(covar_pop(a.value, b.value), stddev_pop(a.value) * stddev_pop(b.value))"
+    return (
+        measured_offers(source, settings)
+        .selectExpr(errors)
+        .selectExpr("errors", "posexplode(errors) AS (slot, a)")
+        .selectExpr("a", "explode(slice(errors, slot + 2, size(errors))) AS b")
+        .groupBy(F.expr("a.key AS provider_a"), F.expr("b.key AS provider_b"))
+        .agg(F.expr("count(*) AS n_shared"), F.expr(f"IF({both_vary}, {correlation}, NULL) AS correlation"))
     )
-    spread_a, spread_b = (f"sqrt(sum(squares_{side} + n * pow(mean_{side} - centre_{side}, 2)))" for side in "ab")
-    together = "sum(products + n * (mean_a - centre_a) * (mean_b - centre_b))"
-    correlation = f"IF(bool_and(varies_a AND varies_b), try_divide({together}, {spread_a} * {spread_b}), NULL)"
-    return parts.join(totals, _PAIR).groupBy(*_PAIR, "n_shared").agg(F.expr(correlation).alias("correlation"))
-
-
-def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = to_arrow_schema(_MOMENTS)
-    for batch in batches:
-        cells, offer = batch["cells"].flatten(), batch["cells"].value_parent_indices().to_numpy()
-        providers, line = np.unique(cells.field("key").to_numpy(), return_inverse=True)
-        errors, present = np.zeros((len(providers), len(batch))), np.zeros((len(providers), len(batch)), bool)
-        errors[line, offer] = cells.field("value").to_numpy() - batch["actual"].to_numpy()[offer]
-        present[line, offer] = True
-        moments = []
-        for a, b in zip(*np.nonzero(np.triu(present @ present.T, 1))):
-            shared = errors[[a, b]].compress(present[a] & present[b], axis=1)
-            # Measuring from the first value makes the squares of equal errors exactly zero.
-            means = shared[:, 0] + (shared - shared[:, :1]).mean(axis=1)
-            first, second = shared - means[:, None]
-            figures = [len(first), *means, first @ first, second @ second, first @ second]
-            moments.append(dict(zip(schema.names, [providers[a], providers[b], *figures])))
-        yield pa.RecordBatch.from_pylist(moments, schema)

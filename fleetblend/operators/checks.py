@@ -88,11 +88,15 @@ def check_provider_coverage(rows: DataFrame) -> DataFrame:
 def judge_models(models: DataFrame, limits: Sequence[Limit]) -> DataFrame:
     """Add ``passed``, and else the first ``failed_metric`` and its ``reason``.
 
-    The reason is ``missing`` (null, NaN or no such column), ``above_max`` or ``below_min``.
+    Values come from the map ``metrics`` if the models have one, and else from columns of their names.
+    The reason is ``missing`` (null, NaN or absent), ``above_max`` or ``below_min``.
     """
     failures = []
     for limit in limits:
-        value = nan_to_null(limit.metric) if limit.metric in models.columns else F.lit(None)
+        if "metrics" in models.columns:
+            value = F.nanvl(F.col("metrics")[limit.metric], F.lit(None))
+        else:
+            value = nan_to_null(limit.metric) if limit.metric in models.columns else F.lit(None)
         reason = F.when(value.isNull(), "missing")
         if limit.maximum is not None:
             reason = reason.when(value > limit.maximum, "above_max")

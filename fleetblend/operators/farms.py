@@ -14,6 +14,8 @@ from fleetblend.sources.readers import Source
 # Requested assets: ids, a DataFrame with an ``asset_id`` column, or None for all farms.
 Assets = Iterable[int] | DataFrame | None
 
+_MAX_LISTED_ASSETS = 1_000
+
 
 def select_farms(source: Source, settings: Settings, requested: Assets = None) -> DataFrame:
     """The ``asset_id`` of every asset whose type is named exactly as in the settings.
@@ -30,6 +32,15 @@ def select_farms(source: Source, settings: Settings, requested: Assets = None) -
     return of_assets(requested.select(F.col("asset_id").cast("bigint")).distinct(), farms)
 
 
+def narrowed_to(source: Source, assets: DataFrame) -> Source:
+    """The source with the assets' ids pushed into its scans, if they are few enough to list.
+
+    It spares reading other assets' history; results are still to be filtered with ``of_assets``.
+    """
+    found = assets.select("asset_id").take(_MAX_LISTED_ASSETS + 1)
+    return source.only({asset_id for (asset_id,) in found}) if len(found) <= _MAX_LISTED_ASSETS else source
+
+
 def typed_farms(source: Source, settings: Settings) -> DataFrame:
     """Every farm's ``asset_id`` and ``type_name``."""
     return _with_farm_type(source, settings, "inner")

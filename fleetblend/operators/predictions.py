@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetblend.functions.values import nan_to_null
@@ -17,11 +17,16 @@ SERIES_KEY = ["asset_id", "model_type_id", "prediction_date"]
 _LIMITS = ("lower_limit", "upper_limit")
 
 
+def type_id(type_ids: Mapping[str, int]) -> Column:
+    """The id of the row's ``model_type``."""
+    ids = F.create_map(*map(F.lit, chain.from_iterable(type_ids.items()))).cast("map<string, bigint>")
+    return ids[F.col("model_type")]
+
+
 def as_predictions(scored: DataFrame, type_ids: Mapping[str, int], *also: str) -> DataFrame:
     """Scored rows in the columns of the prediction table, followed by ``also``. Absent limits are null."""
-    ids = F.create_map(*map(F.lit, chain.from_iterable(type_ids.items()))).cast("map<string, bigint>")
     absent = {limit: F.lit(None).cast("double") for limit in _LIMITS if limit not in scored.columns}
-    return scored.withColumns({"model_type_id": ids[F.col("model_type")], **absent}).select(*PREDICTIONS.names, *also)
+    return scored.withColumns({"model_type_id": type_id(type_ids), **absent}).select(*PREDICTIONS.names, *also)
 
 
 def winning_writes(writes: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 A model's key is its client, type and asset. A null asset is a key value of its own and stands
 for a model of the whole fleet. Aliases are a log of moves, in which the highest ``seq`` counts.
+Where several runs carry one version number, it names the latest, by ``trained_at`` and then ``run_id``.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetblend.functions.times import epoch_day
 from fleetblend.functions.values import nan_to_null, rounded
-from fleetblend.operators.relational import join_null_safe, running_total
+from fleetblend.operators.relational import join_null_safe, latest_per_key, running_total
 from fleetblend.sources.schemas import MODEL_KEY
 from fleetblend.sources.scratch import materialize
 
@@ -22,27 +23,35 @@ CHALLENGER = "challenger"
 VERSION_KEY = [*MODEL_KEY, "model_version"]
 ALIAS_KEY = [*MODEL_KEY, "alias_name"]
 
+_RECENCY = "struct(trained_at, run_id)"
 _SEQ_LANES = 256
 _VERSIONS_PER_BLOCK = 4096
 
 
 @dataclass(frozen=True)
 class Registry:
-    """The content of a model store at one moment."""
+    """The content of a model store at one moment. Only a store with large forests has ``parts``."""
 
     versions: DataFrame
     aliases: DataFrame
+    parts: DataFrame | None = None
 
     def of(self, client_name: str, *model_types: str) -> Registry:
         """Only one client's models of the given types."""
         wanted = (F.col("client_name") == client_name) & F.col("model_type").isin(*model_types)
-        return Registry(self.versions.where(wanted), self.aliases.where(wanted))
+        return Registry(self.versions.where(wanted), self.aliases.where(wanted), self.parts)
 
     def resolve(self, alias: str = CHAMPION) -> DataFrame:
         """The version that the alias points to now, per key. A key is absent if that version is gone."""
         moves = self.aliases.where(F.col("alias_name") == alias)
         current = moves.groupBy(*MODEL_KEY).agg(F.expr("max_by(model_version, seq) AS model_version"))
-        return join_null_safe(self.versions, current, VERSION_KEY, "left_semi")
+        latest_first = Window.partitionBy(*MODEL_KEY).orderBy(F.desc("trained_at"), F.desc("run_id"))
+        named = join_null_safe(self.versions, current, VERSION_KEY, "left_semi")
+        return named.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1").drop("_age")
+
+    def named_runs(self) -> DataFrame:
+        """The ``run_id`` that each stored version number names."""
+        return self.versions.groupBy(*VERSION_KEY).agg(F.expr(f"max_by(run_id, {_RECENCY}) AS run_id"))
 
     def best_champions(self, metric: str) -> DataFrame:
         """Per client and asset, the champion with the lowest stored metric; ties go by type name."""
@@ -62,8 +71,7 @@ class Registry:
 
     def unfinished_saves(self) -> DataFrame:
         """Newest versions that no champion move has ever reached. A rollback does not count as one."""
-        highest = self.versions.groupBy(*MODEL_KEY).agg(F.expr("max(model_version) AS model_version"))
-        newest = join_null_safe(self.versions.select(*VERSION_KEY, "run_id"), highest, VERSION_KEY, "left_semi")
+        newest = latest_per_key(self.named_runs(), MODEL_KEY, "model_version")
         moves = self.aliases.where(F.col("alias_name") == CHAMPION)
         reached = moves.groupBy(*MODEL_KEY).agg(F.expr("max(model_version) AS reached"))
         unfinished = join_null_safe(newest, reached, MODEL_KEY, "left")
@@ -111,15 +119,15 @@ def alias_moves(targets: DataFrame, alias: str, log: DataFrame) -> DataFrame:
 
 
 def with_previous_version(versions: DataFrame, metric: str) -> DataFrame:
-    """Each version that has a lower one, with ``previous_version`` and the metric of both.
+    """Each run whose key has a lower version, with ``previous_version`` and the metric of both.
 
     Versions are compared within blocks of consecutive numbers, and only each block's last is handed
-    on, so no task sorts a key's whole history. A number that is stored twice hands on its worse metric.
+    on, so no task sorts a key's whole history.
     """
-    rated = versions.select(*VERSION_KEY, nan_to_null(metric))
+    rated = versions.select(*VERSION_KEY, "run_id", "trained_at", nan_to_null(metric))
     numbers = (
         rated.groupBy(*VERSION_KEY)
-        .agg(F.struct("model_version", F.max(metric).alias("metric")).alias("this"))
+        .agg(F.struct("model_version", F.expr(f"max_by({metric}, {_RECENCY}) AS metric")).alias("this"))
         .withColumn("block", F.expr(f"floor(model_version / {_VERSIONS_PER_BLOCK})"))
     )
     handed_on = (
@@ -130,9 +138,8 @@ def with_previous_version(versions: DataFrame, metric: str) -> DataFrame:
     in_block = F.lag("this").over(Window.partitionBy(*MODEL_KEY, "block").orderBy("model_version"))
     steps = join_null_safe(numbers, handed_on, [*MODEL_KEY, "block"])
     steps = steps.withColumn("previous", F.coalesce(in_block, "handed_on")).where("previous IS NOT NULL")
-    return join_null_safe(rated, steps, VERSION_KEY).selectExpr(
-        *VERSION_KEY, "previous.model_version AS previous_version", metric, f"previous.metric AS previous_{metric}"
-    )
+    compared = ["previous.model_version AS previous_version", metric, f"previous.metric AS previous_{metric}"]
+    return join_null_safe(rated, steps, VERSION_KEY).selectExpr(*VERSION_KEY, "run_id", *compared)
 
 
 def provider_weights(models: DataFrame, weights: str) -> DataFrame:

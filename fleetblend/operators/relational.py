@@ -32,6 +32,15 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: str, *also: Colum
     return rows.groupBy(*key).agg(*others, *also)
 
 
+def repeated(rows: DataFrame, block: int = 1_024) -> DataFrame:
+    """Each row ``weight`` times, without that column. A heavy row is dealt out to many tasks in blocks."""
+    blocks = F.expr(f"posexplode(sequence(weight, 1L, -{block:d}L))").alias("_block", "_left")
+    heavy = rows.where(F.col("weight") > block).select("*", blocks).hint("rebalance", "_block")
+    parts = [rows.where(F.col("weight") <= block), heavy.withColumn("weight", F.least("_left", F.lit(block)))]
+    copies = union_all(parts).withColumn("_copy", F.expr("explode(sequence(1L, weight))"))
+    return copies.drop("weight", "_block", "_left", "_copy")
+
+
 def running_total(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column, amount: Column, name: str
 ) -> DataFrame:

@@ -20,11 +20,11 @@ def model_type_ids(names: DataFrame, settings: Settings) -> DataFrame:
     return offered.groupBy(F.col("name").alias("model_type")).agg(F.expr("min(id) AS model_type_id"))
 
 
-def resolve_requests(requests: DataFrame, farms: DataFrame, names: DataFrame, settings: Settings) -> DataFrame:
-    """Give each request a ``status``, and an accepted one its farms, model type id and horizon.
+def judge_requests(requests: DataFrame, farms: DataFrame, names: DataFrame, settings: Settings) -> DataFrame:
+    """Give each request a ``status``, and an accepted one its model type id and horizon.
 
     The status is ``bad_job``, ``bad_model``, ``not_a_farm`` or ``accepted``, whichever applies
-    first. An accepted request without an asset becomes one row per farm.
+    first. A request for all farms stays one row, without an asset.
     """
     status = f"""
         CASE WHEN job_kind NOT IN ('{TRAIN}', '{PREDICT}') THEN 'bad_job'
@@ -40,7 +40,7 @@ def resolve_requests(requests: DataFrame, farms: DataFrame, names: DataFrame, se
     )
     accepted = F.col("status") == ACCEPTED
     start = F.when(accepted & (F.col("job_kind") == PREDICT), F.coalesce("start_date", whole_seconds("requested_at")))
-    resolved = judged.select(
+    return judged.select(
         "request_id",
         "asset_id",
         "job_kind",
@@ -49,13 +49,16 @@ def resolve_requests(requests: DataFrame, farms: DataFrame, names: DataFrame, se
         F.when(accepted, F.col("model_type_id")).alias("model_type_id"),
         start.alias("start_date"),
     ).withColumn("end_date", shifted("start_date", settings.horizon))
-    fleet_wide = accepted & F.col("asset_id").isNull()
-    return resolved.where(~fleet_wide).unionByName(_for_each_farm(resolved.where(fleet_wide), farms))
 
 
-def _for_each_farm(requests: DataFrame, farms: DataFrame) -> DataFrame:
-    """Send each request to every slice of the fleet. The slices expand in parallel, neither side
-    has to fit one task, and every row that the join makes is a row of the result."""
-    per_slice = requests.drop("asset_id").withColumn("slice", F.expr(f"explode(sequence(0, {_FLEET_SLICES - 1}))"))
+def for_each_farm(judged: DataFrame, farms: DataFrame) -> DataFrame:
+    """Turn each accepted request without an asset into one row per farm.
+
+    It is sent to every slice of the fleet. The slices expand in parallel, neither side has to fit
+    one task, and every row that the join makes is a row of the result.
+    """
+    fleet_wide = (F.col("status") == ACCEPTED) & F.col("asset_id").isNull()
+    each_slice = F.expr(f"explode(sequence(0, {_FLEET_SLICES - 1}))")
     slices = farms.selectExpr("asset_id", f"pmod(hash(asset_id), {_FLEET_SLICES}) AS slice")
-    return per_slice.join(slices, "slice").drop("slice")
+    expanded = judged.where(fleet_wide).drop("asset_id").withColumn("slice", each_slice).join(slices, "slice")
+    return judged.where(~fleet_wide).unionByName(expanded.drop("slice"))

@@ -1,7 +1,6 @@
 """Holding out whole days, so that neighbouring times never stand on both sides of a test."""
 
 import math
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +23,9 @@ def mark_test_days(days: DataFrame, share: float, seed: int) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def is_test(day_index: pa.Array, n_days: pa.Array) -> pa.Array:
-        positions = cache(lambda count: held_out_positions(count, share, seed))
-        pairs = zip(day_index.to_pylist(), n_days.to_pylist())
-        return pa.array([index in positions(count) for index, count in pairs], pa.bool_())
+        position, length = day_index.to_numpy(), n_days.to_numpy()
+        drawn = [n << 32 | day for n in np.unique(length).tolist() for day in held_out_positions(n, share, seed)]
+        return pa.array(np.isin(length << 32 | position, drawn))
 
     farm = Window.partitionBy("asset_id")
     numbered = days.withColumns(

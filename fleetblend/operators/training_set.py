@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +67,10 @@ def day_profiles(pairs: DataFrame, settings: Settings) -> DataFrame:
     days = pairs.groupBy("asset_id", utc_day("prediction_date").alias("utc_day")).agg(
         *pair_counts(settings),
         provider_union("map_keys(forecasts)").alias("providers"),
+        F.expr("count(*) AS n_pairs"),
         F.expr("sum(weight * power_real) AS total_power"),
+        F.expr("min(power_real) AS lowest"),
+        F.expr("max(power_real) AS highest"),
         F.expr("min(available_date) AS first_issue"),
         F.expr("""min_by(struct(available_date, prediction_date, forecasts),
                          struct(available_date, prediction_date)) AS first_offer"""),
@@ -77,8 +81,13 @@ def day_profiles(pairs: DataFrame, settings: Settings) -> DataFrame:
 def farm_profiles(farms: DataFrame, days: DataFrame, settings: Settings) -> DataFrame:
     """One row per farm, also without data: counts, ``status``, providers, test days and first offer."""
     totals = days.groupBy("asset_id").agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in PAIR_COUNTS),
+        *(F.expr(f"sum({name}) AS {name}") for name in (*PAIR_COUNTS, "n_pairs")),
         F.expr("count(*) AS n_days"),
+        F.expr("min(lowest) AS lowest"),
+        F.expr("max(highest) AS highest"),
+        F.expr("min(IF(is_test, NULL, lowest)) AS fit_lowest"),
+        F.expr("max(IF(is_test, NULL, highest)) AS fit_highest"),
+        F.expr("sum(IF(is_test, 0, n_pairs)) AS n_fit_pairs"),
         F.expr("sum(IF(is_test, n_rows, 0)) AS n_test"),
         F.expr("sum(IF(is_test, 0, total_power)) / sum(IF(is_test, 0, n_rows)) AS fit_mean"),
         F.expr("collect_list(IF(is_test, utc_day, NULL)) AS test_days"),
@@ -109,14 +118,10 @@ def model_rows(pairs: DataFrame, profiles: DataFrame, settings: Settings) -> Dat
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The data of one training, computed once for all later steps.
-
-    ``farms`` has every farm's profile. ``rows`` are the ``model_rows`` of the ready ones, with
-    ``is_test`` and the mean power of the farm's fitting rows, ``fit_mean``.
-    """
+    """The data of one training, stored once for all later steps: every farm's profile, and the ``pairs``."""
 
     farms: DataFrame
-    rows: DataFrame
+    pairs: DataFrame
     settings: Settings
 
     @classmethod
@@ -124,15 +129,25 @@ class TrainingSet:
         """Read, validate and split the history of the farms, whose ids may repeat."""
         pairs = materialize(training_pairs(source, farms, as_of, settings))
         days = day_profiles(pairs, settings)
-        profiles = materialize(farm_profiles(farms.select("asset_id").distinct(), days, settings))
-        ready = _ready(profiles).select("asset_id", "n_rows", "providers", "test_days", "fit_mean")
+        return cls(materialize(farm_profiles(farms.select("asset_id").distinct(), days, settings)), pairs, settings)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The ``model_rows`` of the ready farms, with ``is_test`` and the figures of the farm's fitting rows."""
+        figures = ["n_rows", "n_pairs", "n_fit", "n_fit_pairs", "fit_mean", "fit_lowest", "fit_highest"]
+        ready = self.ready_farms().select("asset_id", "providers", "test_days", *figures)
         is_test = F.array_contains("test_days", utc_day("prediction_date"))
-        rows = model_rows(pairs, ready, settings).withColumn("is_test", is_test)
-        return cls(profiles, materialize(rows.drop("test_days", "available_date")), settings)
+        return model_rows(self.pairs, ready, self.settings).withColumn("is_test", is_test).drop("test_days")
 
     def only(self, assets: DataFrame) -> TrainingSet:
         """The part that belongs to the given assets."""
-        return replace(self, farms=of_assets(self.farms, assets), rows=of_assets(self.rows, assets))
+        return replace(self, farms=of_assets(self.farms, assets))
+
+    def unsplit(self) -> TrainingSet:
+        """The same data with no day held out."""
+        whole = {"n_fit": "n_rows", "n_fit_pairs": "n_pairs", "fit_lowest": "lowest", "fit_highest": "highest"}
+        whole |= {"n_test": "0L", "fit_mean": "double(NULL)", "test_days": "CAST(array() AS array<date>)"}
+        return replace(self, farms=self.farms.withColumns({name: F.expr(value) for name, value in whole.items()}))
 
     def ready_farms(self) -> DataFrame:
         """The profiles of the farms that passed validation."""

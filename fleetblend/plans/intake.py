@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetblend.jobs.load import DeliveryIntake, load_tables
 from fleetblend.operators import forecasts
-from fleetblend.operators.requests import resolve_requests
+from fleetblend.operators.requests import for_each_farm, judge_requests
 from fleetblend.plans.scenario import DEFAULT, Scenario
 from fleetblend.sources.scratch import materialize
 from fleetblend.sources.tables import AppendTable
@@ -44,5 +44,5 @@ def pivot_providers(spark: SparkSession, folder: str, scenario: Scenario = DEFAU
 def resolve_run_requests(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT) -> DataFrame:
     """Accept or refuse each train and predict request, and work out its farms, type id and horizon."""
     client = scenario.client(spark, folder)
-    read = client.source.read
-    return resolve_requests(read("run_requests"), client.farms(), read("ml_model_type"), scenario.settings)
+    read, farms = client.source.read, client.farms()
+    return for_each_farm(judge_requests(read("run_requests"), farms, read("ml_model_type"), scenario.settings), farms)

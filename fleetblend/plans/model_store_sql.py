@@ -27,14 +27,14 @@ QUALIFY row_number() OVER (PARTITION BY client_name, asset_id ORDER BY rmse, mod
 
 VERSION_REGRESSIONS = f"""
 WITH {ALIASES},
-rated AS (SELECT {KEY}, model_version, {number("rmse")} AS rmse FROM model_versions)
-SELECT {KEY}, model_version, previous_version, rmse, previous_rmse, rmse > previous_rmse AS is_worse,
-       EXISTS (FROM champions c WHERE {same_model("c", "v")} AND c.model_version = v.model_version) AS is_champion
+rated AS (SELECT {KEY}, model_version, run_id, {number("rmse")} AS rmse FROM model_versions)
+SELECT {KEY}, model_version, run_id, previous_version, rmse, previous_rmse, rmse > previous_rmse AS is_worse,
+       run_id IN (SELECT run_id FROM champions) AS is_champion
 FROM rated v
 JOIN LATERAL (
-    SELECT p.model_version AS previous_version, max(p.rmse) AS previous_rmse
-    FROM rated p WHERE {same_model("p", "v")} AND p.model_version < v.model_version
-    GROUP BY p.model_version ORDER BY p.model_version DESC LIMIT 1) ON true"""
+    SELECT p.model_version AS previous_version, {number("p.rmse")} AS previous_rmse
+    FROM named_runs p WHERE {same_model("p", "v")} AND p.model_version < v.model_version
+    ORDER BY p.model_version DESC LIMIT 1) ON true"""
 
 PROVIDER_WEIGHTS = f"""
 WITH slots AS (
@@ -81,7 +81,7 @@ FROM changes"""
 RESUME_MODEL_SAVES = f"""
 WITH {ALIASES},
 highest AS (
-    SELECT {KEY}, model_version, run_id FROM model_versions
+    SELECT {KEY}, model_version, run_id FROM named_runs
     QUALIFY model_version = max(model_version) OVER (PARTITION BY {KEY}))
 SELECT *, (SELECT model_version FROM champions c WHERE {same_model("c", "h")}) AS old_version
 FROM highest h

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetblend.clients import Client
+from fleetblend.clients import Client, Tasks
 from fleetblend.operators.farms import select_farms
 from fleetblend.operators.forecasts import horizon_of, offers_in_horizon
 from fleetblend.operators.training_set import TrainingSet
@@ -39,13 +39,22 @@ class Scenario:
         return self.output or new_shared_path(spark, "output")
 
     def client(
-        self, spark: SparkSession, folder: str, *, copy_models: bool = False, copy_predictions: bool = False
+        self,
+        spark: SparkSession,
+        folder: str,
+        *,
+        copy_models: bool = False,
+        copy_predictions: bool = False,
+        tasks: Tasks | None = None,
     ) -> Client:
-        """A client that reads ``folder``, with writable copies of its models and predictions if asked for."""
+        """A client that reads ``folder``, with writable copies of its models and predictions if asked for.
+
+        The copies belong to the first of the ``tasks``. By default there is one, with the scenario's settings.
+        """
         source = ParquetSource(spark, folder)
         stored = ReadOnlyModelStore(source)
         models = None if copy_models else stored
-        client = Client(spark, self.client_name, self.root(spark), self.settings, source=source, models=models)
+        client = Client(spark, self.client_name, self.root(spark), tasks or self.settings, source=source, models=models)
         if copy_models:
             client.models.seed(stored.read())
         if copy_predictions:

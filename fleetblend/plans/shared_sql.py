@@ -65,9 +65,13 @@ ALIASES = f"""
 moves AS (
     SELECT * FROM model_aliases
     QUALIFY row_number() OVER (PARTITION BY client_name, model_type, asset_id, alias_name ORDER BY seq DESC) = 1),
+named_runs AS (
+    SELECT * FROM model_versions
+    QUALIFY row_number() OVER (
+        PARTITION BY client_name, model_type, asset_id, model_version ORDER BY trained_at DESC, run_id DESC) = 1),
 aliased AS (
     SELECT v.*, m.alias_name
-    FROM model_versions v JOIN moves m ON {same_model("v", "m")} AND v.model_version = m.model_version),
+    FROM named_runs v JOIN moves m ON {same_model("v", "m")} AND v.model_version = m.model_version),
 champions AS (SELECT * EXCLUDE (alias_name) FROM aliased WHERE alias_name = 'champion'),
 own_champions AS (SELECT * FROM champions WHERE client_name = 'tenant_a' AND model_type IN {MODEL_TYPES})"""
 

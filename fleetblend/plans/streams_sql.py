@@ -36,4 +36,4 @@ FROM complete JOIN readings USING (asset_id, prediction_date) WHERE power_real B
 STREAM_MODEL_ALIASES = f"""
 WITH {ALIASES}
 SELECT m.client_name, m.model_type, m.asset_id, m.alias_name, m.seq, m.model_version, v.run_id
-FROM moves m LEFT JOIN model_versions v ON {same_model("m", "v")} AND m.model_version = v.model_version"""
+FROM moves m LEFT JOIN named_runs v ON {same_model("m", "v")} AND m.model_version = v.model_version"""

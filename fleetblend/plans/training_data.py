@@ -7,15 +7,10 @@ from pyspark.sql import functions as F
 
 from fleetblend.functions.features import filled_features
 from fleetblend.operators.farms import of_assets
-from fleetblend.operators.forecasts import ISSUE_KEY, TARGET_KEY, forecast_history
+from fleetblend.operators.forecasts import ISSUE_KEY, forecast_history
 from fleetblend.operators.readings import reading_history
-from fleetblend.operators.training_set import (
-    active_providers,
-    day_profiles,
-    farm_profiles,
-    training_offers,
-    training_pairs,
-)
+from fleetblend.operators.relational import repeated
+from fleetblend.operators.training_set import active_providers, day_profiles, farm_profiles, training_pairs
 from fleetblend.plans.scenario import DEFAULT, Scenario
 from fleetblend.sources.scratch import materialize
 
@@ -34,11 +29,9 @@ def scan_actuals(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT)
 
 def training_rows(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT) -> DataFrame:
     """One row for each offer and each reading of its target, with gaps filled and the reading unchecked."""
-    client = scenario.client(spark, folder)
-    offers = training_offers(client.source, client.farms(), scenario.as_of, scenario.settings)
-    pairs = materialize(offers.join(scan_actuals(spark, folder, scenario), TARGET_KEY))
+    pairs = materialize(_farms_and_pairs(spark, folder, scenario)[1])
     rows = pairs.join(active_providers(pairs), "asset_id")
-    return rows.select(*ISSUE_KEY, "providers", filled_features().alias("features"), "power_real")
+    return repeated(rows.select(*ISSUE_KEY, "providers", filled_features().alias("features"), "power_real", "weight"))
 
 
 def training_status(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT) -> DataFrame:

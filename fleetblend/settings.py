@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
@@ -14,6 +16,9 @@ LINEAR = "positive_linear"
 BOOSTED = "xgboost"
 FOREST = "random_forest"
 
+# A bootstrap sample of more rows than this is never empty, so no task needs to ask another whether it is.
+MIN_TASK_ROWS = 50
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -57,16 +62,22 @@ class Settings:
     train_every: timedelta = timedelta(days=1)
     predict_every: timedelta = timedelta(hours=4)
 
-    # Size limits for Python tasks. A farm with more than ``task_rows`` rows is spread over
-    # several tasks, or aggregated by Spark into at most ``grid_cells`` weighted cells.
-    task_rows: int = 30_000
-    grid_cells: int = 200_000
+    # How many distinct rows of one farm a Python task may hold. It decides where work is done, never its result.
+    task_rows: int = 250_000
 
     def __post_init__(self) -> None:
         if not 0 < self.test_share < 1:
             raise ValueError("test_share must lie strictly between 0 and 1")
-        if min(self.grid_minutes, self.task_rows, self.grid_cells) < 1:
-            raise ValueError("grid_minutes, task_rows and grid_cells must be positive")
+        if self.grid_minutes < 1 or self.task_rows < MIN_TASK_ROWS:
+            raise ValueError(f"grid_minutes must be positive, and task_rows at least {MIN_TASK_ROWS}")
+
+    def training_terms(self, model_type: str) -> str:
+        """Everything that bears on the outcome of training that type, as text that is the same in every process."""
+        terms = [self.training_interval, self.test_share, self.seed, self.min_training_rows, self.power_min]
+        terms += [self.power_max, self.quality_limits, sorted(self.model_params.get(model_type, {}).items())]
+        if factory := self.regressors.get(model_type):
+            terms += [factory, _source_code(factory)]
+        return re.sub(r" at 0x[0-9a-f]+", "", repr(terms))
 
     def with_params(self, model_type: str, **params: Any) -> Settings:
         """These settings with the parameter overrides of one model type replaced."""
@@ -81,3 +92,10 @@ class Settings:
             model_types=(*self.model_types, model_type),
             regressors={**self.regressors, model_type: factory},
         )
+
+
+def _source_code(factory: Callable[..., Any]) -> str:
+    try:
+        return inspect.getsource(factory)
+    except (OSError, TypeError):
+        return ""

@@ -16,7 +16,7 @@ from fleetblend.functions.times import to_utc_clock
 from fleetblend.functions.values import nan_to_null
 from fleetblend.sources.readers import Period, Source
 from fleetblend.sources.schemas import BIGINT, DOUBLE, STRING, TABLES, TIME_COLUMNS, TIMESTAMP
-from fleetblend.sources.tables import conform
+from fleetblend.sources.tables import AppendTable, conform
 
 _ROWS_PER_TRIP = 10_000
 
@@ -98,7 +98,8 @@ class DatabaseSource(Source):
             )
 
     def _load(self, table: str, period: Period | None) -> DataFrame:
-        origin = self._name_of(table) + (f" WHERE {_around(period)}" if period else "")
+        condition = " AND ".join(filter(None, [period and _around(period), self._asset_condition(table)]))
+        origin = self._name_of(table) + (f" WHERE {condition}" if condition else "")
         columns, times = list(TABLES[table].names), {}
         for time in self._zoneless(table):
             seconds = f"{{fn hour({time})}} * 3600 + {{fn minute({time})}} * 60 + {{fn second({time})}}"
@@ -186,16 +187,22 @@ def _new_table_name() -> str:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A database table with a primary key, which the batch jobs can use in place of a ``KeyedTable``."""
+    """A database table with a primary key, which the batch jobs can use in place of a ``KeyedTable``.
+
+    A database cannot tell which rows one write brought, so each batch is also kept in the folder ``journal``.
+    """
 
     database: DatabaseSource
     table: str
     key: Sequence[str]
+    journal: str
 
     def read(self) -> DataFrame:
         """The table's present rows."""
         return self.database.read(self.table)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace whole rows in one commit."""
-        self.database.merge(self.table, rows, self.key)
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert or replace whole rows in one commit, and return them."""
+        batch = AppendTable(self.database.spark, self.journal, TABLES[self.table]).replace(rows)
+        self.database.merge(self.table, batch, self.key)
+        return batch

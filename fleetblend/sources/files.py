@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,8 +36,38 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(folder)) if system.exists(folder) else []
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in all files below a folder."""
+    system, folder = locate(spark, path)
+    return system.getContentSummary(folder).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, file = locate(spark, path)
+    with closing(system.open(file)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that appears whole or not at all. An existing file is an error."""
+    draft = f"{path}.{uuid4().hex}.draft"
+    system, file = locate(spark, draft)
+    with closing(system.create(file, False)) as stream:
+        stream.write(text.encode())
+    if exists(spark, path):
+        raise FileExistsError(f"another writer has made {path}")
+    rename(spark, draft, path)
+
+
 def rename(spark: SparkSession, old: str, new: str) -> None:
-    """Move a folder within one file system."""
+    """Move a file or folder within one file system."""
     system, origin = locate(spark, old)
     if not system.rename(origin, locate(spark, new)[1]):
         raise OSError(f"could not rename {old} to {new}")
@@ -42,8 +75,7 @@ def rename(spark: SparkSession, old: str, new: str) -> None:
 
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether ``write_parquet`` ran to its end there."""
-    system, marker = locate(spark, f"{path}/_SUCCESS")
-    return system.exists(marker)
+    return exists(spark, f"{path}/_SUCCESS")
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetblend.operators import registry
 from fleetblend.operators.registry import Registry
 from fleetblend.sources.readers import Source
-from fleetblend.sources.schemas import MODEL_ALIASES, STORED_VERSIONS
+from fleetblend.sources.schemas import MODEL_ALIASES, MODEL_PARTS, STORED_VERSIONS
 from fleetblend.sources.tables import AppendTable, conform
 
 # Commits of versions with this prefix are meant to become champions. Their alias moves are
@@ -30,33 +30,36 @@ class ReadOnlyModelStore:
 
 
 class ModelStore:
-    """A writable model store in one folder. Each forecasting task has a store of its own."""
+    """One task's share of the writable model store in a folder. It never sees another task's models."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.versions = AppendTable(spark, f"{folder}/model_versions", STORED_VERSIONS)
-        self.aliases = AppendTable(spark, f"{folder}/model_aliases", MODEL_ALIASES)
+    def __init__(self, spark: SparkSession, folder: str, task: str):
+        self.versions = AppendTable(spark, f"{folder}/model_versions/{task}", STORED_VERSIONS)
+        self.aliases = AppendTable(spark, f"{folder}/model_aliases/{task}", MODEL_ALIASES)
+        self.parts = AppendTable(spark, f"{folder}/model_parts/{task}", MODEL_PARTS)
 
     def read(self) -> Registry:
-        """The versions and aliases as of now. Later writes do not change the result."""
-        return Registry(self.versions.read(), self.aliases.read())
+        """The content as of now. Later writes do not change the result."""
+        aliases, versions = self.aliases.read(), self.versions.read()
+        return Registry(versions, aliases, None if self.parts.is_new() else self.parts.read())
 
     def seed(self, existing: Registry) -> None:
         """Start from a copy of another store. Seeding a second time does nothing."""
-        self.versions.append(existing.versions, "seed")
+        if existing.parts is not None:
+            self.parts.append(existing.parts, "seed")
+        self.versions.append(_as_stored(existing.versions), "seed")
         self.aliases.append(existing.aliases, "seed")
 
     def register(self, candidates: DataFrame, label: str | None = None) -> DataFrame:
         """Store each candidate whose run is new as the next version of its model; return those."""
+        self.finish_last_save()
         return self.versions.append(_as_stored(registry.next_versions(candidates, self.versions.read())), label)
 
-    def save_champions(self, candidates: DataFrame) -> DataFrame:
-        """Register the candidates, then make the new versions champions; return those versions.
-
-        If the save before was stopped between these two steps, it is finished first.
-        """
-        self._promote_last_save()
+    def save_champions(self, candidates: DataFrame, parts: DataFrame | None = None) -> DataFrame:
+        """Store any ``parts`` of forests, register the candidates, and return the new versions, now champions."""
+        if parts is not None:
+            self.parts.append(parts.join(self.parts.read().select("run_id").distinct(), "run_id", "left_anti"))
         added = self.register(candidates, f"{_PROMOTE}{uuid4().hex}")
-        self._promote_last_save()
+        self.finish_last_save()
         return added
 
     def move_alias(self, targets: DataFrame, alias: str = registry.CHAMPION, label: str | None = None) -> None:
@@ -66,15 +69,16 @@ class ModelStore:
     def resume_saves(self) -> DataFrame:
         """Promote every newest version that never became champion, and return those versions."""
         unfinished = self.read().unfinished_saves()
-        self._promote_last_save()
+        self.finish_last_save()
         self.move_alias(self.read().unfinished_saves())
         return unfinished
 
-    def _promote_last_save(self) -> None:
-        saves = [label for label in self.versions.labels() if label.startswith(_PROMOTE)]
-        if saves and not self.aliases.has(saves[-1]):
-            self.move_alias(self.versions.written(saves[-1]), label=saves[-1])
+    def finish_last_save(self) -> None:
+        """Move the champions' aliases if the last ``save_champions`` was stopped before it got to them."""
+        label = self.versions.last_label() or ""
+        if label.startswith(_PROMOTE) and not self.aliases.has(label):
+            self.move_alias(self.versions.written(label), label=label)
 
 
 def _as_stored(versions: DataFrame) -> DataFrame:
-    return conform(versions, STORED_VERSIONS, optional=["run_name", "input_example", "payload"])
+    return conform(versions, STORED_VERSIONS, optional=["run_name", "input_example", "metrics", "payload"])

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection, Iterable
+from copy import copy
 from datetime import datetime
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetblend.functions.times import as_utc, from_utc_clock
-from fleetblend.session import configure
-from fleetblend.sources.schemas import TABLES, TIME_COLUMNS, require_columns
+from fleetblend.sources.schemas import ASSET_COLUMNS, TABLES, TIME_COLUMNS, require_columns
 from fleetblend.sources.tables import AppendTable
 
 
@@ -33,11 +34,20 @@ class Source(ABC):
     """Gives each table of ``schemas.TABLES`` by name, in its declared schema."""
 
     def __init__(self, spark: SparkSession):
-        self.spark = configure(spark)
+        self.spark = spark
+        self._asset_ids: list[int] | None = None
+
+    def only(self, asset_ids: Iterable[int]) -> Self:
+        """The same source, but fetching the forecasts and readings of these assets alone."""
+        narrowed = copy(self)
+        narrowed._asset_ids = sorted(asset_ids)
+        return narrowed
 
     def read(self, table: str, period: Period | None = None) -> DataFrame:
         """All rows of the table, or those of one period."""
         rows = self._load(table, period)
+        if of_assets := self._asset_condition(table):
+            rows = rows.where(of_assets)
         return rows.where(period.condition()) if period else rows
 
     def validate(self, table: str) -> None:
@@ -51,15 +61,26 @@ class Source(ABC):
     def _stored_schema(self, table: str) -> StructType:
         return self._load(table, None).schema
 
+    def _asset_condition(self, table: str) -> str | None:
+        """The effect of ``only`` on a table, in SQL that Spark and databases both understand."""
+        if self._asset_ids is None or table not in ASSET_COLUMNS:
+            return None
+        listed = ", ".join(f"{asset_id:d}" for asset_id in self._asset_ids)
+        return f"{ASSET_COLUMNS[table]} IN ({listed})" if listed else "1 = 0"
+
 
 class ParquetSource(Source):
     """A folder with a file or subfolder ``<table>.parquet`` for each table."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
-        self.folder = folder
+        self.folder, self._validated = folder, set()
 
     def _load(self, table: str, period: Period | None) -> DataFrame:
+        # Under a declared schema, a column that the files lack would read as nulls.
+        if table not in self._validated:
+            self.validate(table)
+            self._validated.add(table)
         return self.spark.read.schema(TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
 
     def _stored_schema(self, table: str) -> StructType:
@@ -96,3 +117,14 @@ class LakeSource(Source):
 
     def _load(self, table: str, period: Period | None) -> DataFrame:
         return self.table(table).read()
+
+
+class MixedSource(Source):
+    """Takes the named ``tables`` from one source, such as the lake, and the rest from another."""
+
+    def __init__(self, tables: Collection[str], own: Source, rest: Source):
+        super().__init__(rest.spark)
+        self.tables, self.own, self.rest = tables, own, rest
+
+    def _load(self, table: str, period: Period | None) -> DataFrame:
+        return (self.own if table in self.tables else self.rest).read(table, period)

@@ -14,7 +14,9 @@ STRING = T.StringType()
 TIMESTAMP = T.TimestampType()
 BIGINTS = T.ArrayType(BIGINT)
 DOUBLES = T.ArrayType(DOUBLE)
+DOUBLE_MATRIX = T.ArrayType(DOUBLES)
 FORECAST_MAP = T.MapType(BIGINT, DOUBLE)
+METRICS = T.MapType(STRING, DOUBLE)
 
 
 def struct(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
@@ -78,7 +80,11 @@ MODEL_ALIASES = struct(
 )
 
 # What the model store keeps beside a version. ``payload`` holds a user's own fitted regressor.
-STORED_VERSIONS = struct(MODEL_VERSIONS, run_name=STRING, input_example=DOUBLES, payload=BINARY)
+STORED_VERSIONS = struct(MODEL_VERSIONS, run_name=STRING, input_example=DOUBLES, metrics=METRICS, payload=BINARY)
+
+# A large forest continues in further rows. A node with ``feature`` -2 stands for the tree at position
+# ``right_child`` in the part numbered ``left_child``.
+MODEL_PARTS = struct(run_id=STRING, trained_at=TIMESTAMP, part=INT, trees=FITTED_MODEL["trees"].dataType)
 
 RUN_REQUESTS = struct(
     request_id=BIGINT,
@@ -108,8 +114,11 @@ TRAINING_OUTCOMES = struct(
     n_rows=BIGINT,
     mae=DOUBLE,
     rmse=DOUBLE,
+    metrics=METRICS,
     baseline_rmse=DOUBLE,
     accepted=BOOLEAN,
+    failed_metric=STRING,
+    reason=STRING,
     model_version=INT,
     message=STRING,
 )
@@ -141,6 +150,9 @@ TABLES = {
     "run_requests": RUN_REQUESTS,
 }
 
+# The column that names the asset in the two tables of history.
+ASSET_COLUMNS = {"power_forecast_data": "asset_id", "farm_data_power_real": "farm_id"}
+
 # The time by which each large table is laid out on disk and split for parallel reads.
 TIME_COLUMNS = {
     "power_forecast_data": "prediction_date",

@@ -26,7 +26,7 @@ def new_shared_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/fleetblend-{purpose}-{uuid4().hex}"
 
 
-class _ScratchFolder:
+class ScratchFolder:
     """A folder that this process creates under a random name and removes again, at exit at the latest."""
 
     def __init__(self, spark: SparkSession):
@@ -35,12 +35,19 @@ class _ScratchFolder:
         self._fs.mkdirs(self._created)
         self._fs.deleteOnExit(self._created)
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the rows here, and read them from here for as long as the folder exists."""
+        path = f"{self.path}/{uuid4().hex}"
+        write_parquet(rows, path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
     def remove(self) -> None:
+        """Remove the folder with all that was stored in it."""
         self._fs.delete(self._created, True)
         self._fs.cancelDeleteOnExit(self._created)
 
 
-_current: ContextVar[_ScratchFolder | None] = ContextVar("scratch_folder", default=None)
+_current: ContextVar[ScratchFolder | None] = ContextVar("scratch_folder", default=None)
 
 
 @contextmanager
@@ -49,7 +56,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Jobs whose results are stored elsewhere use it, so a long-running service leaves nothing behind.
     """
-    folder = _ScratchFolder(spark)
+    folder = ScratchFolder(spark)
     token = _current.set(folder)
     try:
         yield
@@ -64,7 +71,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the written table lets later steps prune columns, and tells the planner
     its true size when it decides what to broadcast.
     """
-    spark = rows.sparkSession
-    path = f"{(_current.get() or _ScratchFolder(spark)).path}/{uuid4().hex}"
-    write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (_current.get() or ScratchFolder(rows.sparkSession)).store(rows)

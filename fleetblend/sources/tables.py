@@ -1,41 +1,34 @@
 """Parquet tables that can be changed safely without ever overwriting a file.
 
-Every write is a *commit*: a new subfolder ``commit=<number>-<kind>-<label>``. Readers see it only
-once Spark has finished it, so a stopped write changes nothing. A label is committed at most once,
-which makes retries harmless. A DataFrame keeps showing the commits that existed when it was
-read. Each table has one writer at a time.
+A *commit* writes new folders, and then a small version file that lists the folders the table now consists
+of. Reading is a plain scan of those. So a stopped write changes nothing, and a DataFrame keeps showing the
+version that it was made from. A label is committed at most once, which makes retries harmless. Each table
+has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Iterable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetblend.functions.times import epoch_day
 from fleetblend.operators.relational import join_null_safe
-from fleetblend.sources.files import children, is_finished, write_parquet
-from fleetblend.sources.schemas import BOOLEAN, STRING, struct
+from fleetblend.sources.files import children, exists, publish_text, read_text, size_of, write_parquet
+from fleetblend.sources.schemas import TIMESTAMP
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_COMMIT_NAME = re.compile(rf"commit=(\d+)-({_SNAPSHOT}|{_CHANGES})-([\w.-]+)", re.ASCII)
-_COMPACTION = "compaction-"
-_MAX_TIME_RANGES = 16
-_COMPACTION_CHECK_EVERY = 8
-_KEPT_COMMITS = 8
+MAX_SMALL_FOLDERS = 16
 
+_SMALL_BYTES = 256 * 1024**2
+_LARGE = "large:"
 
-class _Commit(NamedTuple):
-    name: str
-    number: int
-    kind: str
-    label: str
+# The folders of one version, relative to the table, under names that the kind of table chooses.
+_Folders = dict[str, str]
 
 
 def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
@@ -45,136 +38,131 @@ def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ())
     return rows.selectExpr(*(f"CAST({origins[c.name]} AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema))
 
 
-def days_covering(rows: DataFrame, time: str) -> Column:
-    """A filter on ``time`` that Parquet can prune by, covering every UTC day found in ``rows``.
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return conform(spark.range(0).select().limit(0), schema, optional=schema.names)
 
-    Only the distinct days are collected. The widest gaps between them stay out of the filter, so
-    a few very late rows do not pull in all the history in between.
-    """
-    days = sorted(day for (day,) in rows.select(epoch_day(time)).distinct().collect() if day is not None)
-    if not days:
-        return F.lit(False)
-    gaps = [(before, after) for before, after in zip(days, days[1:]) if after - before > 1]
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_TIME_RANGES - 1])
-    firsts = [days[0], *(after for _, after in widest)]
-    lasts = [*(before for before, _ in widest), days[-1]]
-    ranges = [
-        f"{time} >= timestamp_seconds({first * 86_400}) AND {time} < timestamp_seconds({(last + 1) * 86_400})"
-        for first, last in zip(firsts, lasts)
-    ]
-    return F.expr(" OR ".join(ranges))
-
-
-class _Table(ABC):
-    """What both kinds of table share: listing, reading and writing commits."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time_column: str | None = None):
-        """With a ``time_column``, files are clustered by it so that time filters skip most of them."""
-        self.spark, self.path, self.schema, self.time_column = spark, path, schema, time_column
-        self._finished: set[_Commit] = set()
+class _Table:
+    """What both kinds of table share: finding, reading and adding versions."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+        self._newest_known = 0
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The table's present rows."""
+        return self._scan(self._folders().values())
 
-    def labels(self) -> list[str]:
-        """Labels of the finished commits, oldest first. Compactions, which bring nothing new, are left out."""
-        finished = filter(self._is_finished, self._attempts())
-        return [commit.label for commit in finished if not commit.label.startswith(_COMPACTION)]
+    def folders_in_use(self) -> list[str]:
+        """A retention policy may expire all other Parquet files, once no reader or retry can need them."""
+        return [f"{self.path}/{folder}" for folder in self._folders().values()]
 
-    def has(self, label: str) -> bool:
-        """Whether a commit with this label is finished."""
-        return bool(self._labelled(label))
+    def last_label(self) -> str | None:
+        """The label of the latest commit, if there is one."""
+        return self._version(self._newest())["label"]
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
-        return not any(map(self._is_finished, self._attempts()))
+        return not self._newest()
+
+    def has(self, label: str) -> bool:
+        """Whether this label has been committed."""
+        return bool(self._committed(label))
 
     def written(self, label: str) -> DataFrame:
-        """The rows that the commit with this label wrote."""
-        return self._visible(self._scan(self._labelled(label)))
+        """The rows that the commit with this label was given."""
+        return self._scan(f"{attempt}/rows" for attempt in self._committed(label))
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole content of the table, and return them as stored."""
-        return self._commit(conform(rows, self.schema), _SNAPSHOT, label)
-
-    def compact(self) -> None:
-        """Rewrite the present rows as one commit."""
-        self.replace(self.read(), f"{_COMPACTION}{uuid4().hex}")
-
-    def superseded_paths(self) -> list[str]:
-        """Folders that a retention policy may expire. The latest stay, since a retry may ask for their labels."""
-        live = self._live()
-        oldest = live[0].number if live else 0
-        return [f"{self.path}/{commit.name}" for commit in self._attempts()[:-_KEPT_COMMITS] if commit.number < oldest]
-
-    def _attempts(self) -> list[_Commit]:
-        matches = filter(None, map(_COMMIT_NAME.fullmatch, children(self.spark, self.path)))
-        return [_Commit(match[0], int(match[1]), match[2], match[3]) for match in matches]
-
-    def _is_finished(self, commit: _Commit) -> bool:
-        if commit not in self._finished and is_finished(self.spark, f"{self.path}/{commit.name}"):
-            self._finished.add(commit)
-        return commit in self._finished
-
-    def _labelled(self, label: str) -> list[_Commit]:
-        return [commit for commit in self._attempts() if commit.label == label and self._is_finished(commit)]
-
-    def _live(self) -> list[_Commit]:
-        """The last snapshot, if there is one, and the changes since."""
-        live = []
-        for commit in filter(self._is_finished, reversed(self._attempts())):
-            live.append(commit)
-            if commit.kind == _SNAPSHOT:
-                break
-        return live[::-1]
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        schema = struct(self.schema, deleted=BOOLEAN, commit=STRING)
-        if not commits:
-            return conform(self.spark.range(0).select().limit(0), schema, optional=schema.names)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{commit.name}" for commit in commits))
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where("deleted IS NULL").drop("deleted", "commit")
-
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+    def _commit(self, label: str | None, write: Callable[[str, _Folders], _Folders]) -> DataFrame:
+        """``write`` gets a new folder and the present version's folders, and returns those of the next."""
         label = label or uuid4().hex
-        if not self.has(label):
-            number = max((commit.number for commit in self._attempts()), default=0) + 1
-            name = f"commit={number:010d}-{kind}-{label}"
-            if not _COMMIT_NAME.fullmatch(name):
-                raise ValueError(f"a label consists of letters, digits, '_', '.' and '-', unlike {label!r}")
-            write_parquet(self._clustered(rows), f"{self.path}/{name}")
-        return self.written(label)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        if self.time_column is None:
-            return rows
-        # Rebalancing, unlike repartitioning, splits a day that is too large for one task.
-        by_day = rows.withColumn("_day", epoch_day(self.time_column)).hint("rebalance", "_day")
-        return by_day.drop("_day").sortWithinPartitions(self.time_column)
+        if not re.fullmatch(r"\w[\w.-]*", label):
+            raise ValueError(f"a label consists of letters, digits, '_', '.' and '-', unlike {label!r}")
+        if self.has(label):
+            return self.written(label)
+        number = self._newest() + 1
+        attempt = f"data/{label}/{number}-{uuid4().hex}"
+        version = {"label": label, "attempt": attempt, "folders": write(attempt, self._version(number - 1)["folders"])}
+        publish_text(self.spark, self._version_file(number), json.dumps(version))
+        return self._scan([f"{attempt}/rows"])
+
+    def _committed(self, label: str) -> list[str]:
+        names, newest = children(self.spark, f"{self.path}/data/{label}"), self._newest()
+        attempts = {f"data/{label}/{name}": int(name.partition("-")[0]) for name in names}
+        return [attempt for attempt, n in attempts.items() if n <= newest and self._version(n)["attempt"] == attempt]
+
+    def _newest(self) -> int:
+        """Versions are numbered without gaps, so doubling steps find the newest without listing them."""
+        step = 1
+        while step:
+            if exists(self.spark, self._version_file(self._newest_known + step)):
+                self._newest_known, step = self._newest_known + step, 2 * step
+            else:
+                step //= 2
+        return self._newest_known
+
+    def _version(self, number: int) -> dict:
+        if not number:
+            return {"label": None, "folders": {}}
+        return json.loads(read_text(self.spark, self._version_file(number)))
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number}.json"
+
+    def _folders(self) -> _Folders:
+        return self._version(self._newest())["folders"]
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class AppendTable(_Table):
-    """A table that rows are only added to."""
+    """A table that rows are only added to. Small folders are merged whenever there are ``MAX_SMALL_FOLDERS``."""
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """The table's rows, leaving out the commit labelled ``without``."""
-        return self._visible(self._scan([commit for commit in self._live() if commit.label != without]))
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time_column: str | None = None):
+        """With a ``time_column``, files are clustered by it so that time filters skip most of them."""
+        super().__init__(spark, path, schema)
+        self.time_column = time_column
+
+    def read_before_last_commit(self) -> DataFrame:
+        """The table's rows as they were one commit ago."""
+        return self._scan(self._version(max(self._newest() - 1, 0))["folders"].values())
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add the rows unless ``label`` was committed before, and return that commit's rows."""
-        return self._commit(conform(rows, self.schema), _CHANGES, label)
+        return self._commit(label, lambda new, old: self._merge_small(old, new) | self._write(rows, f"{new}/rows"))
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole content of the table, and return them as stored."""
+        return self._commit(label, lambda new, _: self._write(rows, f"{new}/rows"))
+
+    def _merge_small(self, folders: _Folders, new: str) -> _Folders:
+        unmeasured = [folder for name, folder in folders.items() if not name.startswith(_LARGE)]
+        if len(unmeasured) < MAX_SMALL_FOLDERS:
+            return folders
+        small = [folder for folder in unmeasured if size_of(self.spark, f"{self.path}/{folder}") < _SMALL_BYTES]
+        large = {f"{_LARGE}{folder}": folder for folder in folders.values() if folder not in small}
+        return large | (self._write(self._scan(small), f"{new}/merged") if small else {})
+
+    def _write(self, rows: DataFrame, folder: str) -> _Folders:
+        rows = conform(rows, self.schema)
+        if self.time_column:
+            # Rebalancing, unlike repartitioning, splits a day that is too large for one task.
+            by_day = rows.withColumn("_day", epoch_day(self.time_column)).hint("rebalance", "_day")
+            rows = by_day.drop("_day").sortWithinPartitions(self.time_column)
+        write_parquet(rows, f"{self.path}/{folder}")
+        return {folder: folder}
 
 
 class KeyedTable(_Table):
     """A table with one row per key, in which null is a key value like any other.
 
-    An upsert writes its own rows only, whatever the size of the table; reading picks the newest
-    row of each key. The table is compacted once the changes outnumber the rows before them, so
-    a row is rewritten only a few times on average.
+    It has a folder for every ``span`` UTC days or ids of the key column ``partition_by``. An upsert
+    rewrites only the partitions that it touches. A table that does not grow needs no partitions.
     """
 
     def __init__(
@@ -183,27 +171,23 @@ class KeyedTable(_Table):
         path: str,
         schema: StructType,
         key: Sequence[str],
-        time_column: str | None = None,
+        partition_by: str | None = None,
+        span: int = 1,
     ):
-        super().__init__(spark, path, schema, time_column)
-        self.key = list(key)
-
-    def read(self, keys: Column | str = "true") -> DataFrame:
-        """The newest row of every key. ``keys``, a condition on key columns, prunes all the scans behind it."""
-        live = self._live()
-        rows = self._scan(live[:1]).where(keys)
-        if len(live) > 1:
-            changes = self._scan(live[1:]).where(keys)
-            newest = changes if len(live) == 2 else self._newest(changes)
-            rows = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti").unionByName(newest)
-        return self._visible(rows)
+        super().__init__(spark, path, schema)
+        self.key, self.partition_by, self.span = list(key), partition_by, span
+        if partition_by not in (None, *key):
+            raise ValueError(f"a table can only be partitioned by a key column, not by {partition_by}")
 
     def lookup(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The rows that agree with a row of ``wanted`` in the key, or in the part of it named ``on``."""
-        on = list(on or self.key)
-        by_time = self.time_column in on and not self.is_new()
-        rows = self.read(days_covering(wanted, self.time_column)) if by_time else self.read()
-        return join_null_safe(rows, wanted.select(*on), on, "left_semi")
+        on, folders = list(on or self.key), self._folders()
+        relevant = self._partitions_of(wanted) & folders.keys() if folders and self.partition_by in on else folders
+        return join_null_safe(self._scan(map(folders.get, relevant)), wanted.select(*on), on, "left_semi")
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole content of the table, and return them as stored."""
+        return self._commit(label, lambda new, _: self._write(rows, f"{new}/rows"))
 
     def upsert(self, rows: DataFrame, label: str | None = None, delete: DataFrame | None = None) -> DataFrame:
         """Insert or replace whole rows and remove the keys in ``delete``, in one commit.
@@ -211,16 +195,35 @@ class KeyedTable(_Table):
         No key may occur twice in ``rows`` and ``delete`` together. Nothing is written if
         ``label`` was committed before. Returns the rows of that commit as stored.
         """
-        changes = conform(rows, self.schema)
-        if delete is not None:
-            removals = delete.select(*self.key, F.lit(True).alias("deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        stored = self._commit(changes, _CHANGES, label)
-        live = self._live()
-        if len(live) % _COMPACTION_CHECK_EVERY == 0 and self._scan(live[1:]).count() >= self._scan(live[:1]).count():
-            self.compact()
-        return stored
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
-        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
+        def merge(new: str, stored: _Folders) -> _Folders:
+            fresh = self._write(rows, f"{new}/rows")
+            touched = stored.keys() & fresh.keys()
+            overlapping = self._scan(map(fresh.get, touched))
+            outdated = overlapping.select(*self.key)
+            if stored and delete is not None:
+                touched |= stored.keys() & self._partitions_of(delete)
+                outdated = outdated.unionByName(delete.select(*self.key))
+            if not touched:
+                return stored | fresh
+            staying = join_null_safe(self._scan(map(stored.get, touched)), outdated, self.key, "left_anti")
+            untouched = {part: folder for part, folder in (stored | fresh).items() if part not in touched}
+            return untouched | self._write(staying.unionByName(overlapping), f"{new}/merged")
+
+        return self._commit(label, merge)
+
+    def _partition(self) -> Column:
+        if self.partition_by is None:
+            return F.lit("all")
+        is_time = self.schema[self.partition_by].dataType == TIMESTAMP
+        position = epoch_day(self.partition_by) if is_time else F.col(self.partition_by)
+        return F.coalesce(F.floor(position / self.span).cast("string"), F.lit("none"))
+
+    def _partitions_of(self, keys: DataFrame) -> set[str]:
+        return {partition for (partition,) in keys.select(self._partition()).distinct().collect()}
+
+    def _write(self, rows: DataFrame, folder: str) -> _Folders:
+        partitioned = conform(rows, self.schema).withColumn("part", self._partition()).hint("rebalance", "part")
+        write_parquet(partitioned, f"{self.path}/{folder}", "part")
+        names = (name for name in children(self.spark, f"{self.path}/{folder}") if name.startswith("part="))
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}

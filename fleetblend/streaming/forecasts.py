@@ -56,7 +56,7 @@ class LatestForecasts(StreamJob):
 
     def __init__(self, client: Client):
         super().__init__(client)
-        self.newest = self.table("newest_issues", _NEWEST_ISSUES, _SERIES_KEY, "prediction_date")
+        self.newest = self.table("newest_issues", _NEWEST_ISSUES, _SERIES_KEY, "prediction_date", span=7)
 
     def process(self, batch: DataFrame, label: str) -> None:
         self._take_in(batch, label)

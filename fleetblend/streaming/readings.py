@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetblend.clients import Client
 from fleetblend.functions.features import provider_union
-from fleetblend.functions.times import as_utc, utc_day, utc_midnight
+from fleetblend.functions.times import as_utc, days_covering, utc_day, utc_midnight
 from fleetblend.functions.values import rounded
 from fleetblend.models import linear
 from fleetblend.operators import forecasts
@@ -20,7 +20,7 @@ from fleetblend.operators.relational import union_all
 from fleetblend.operators.training_set import PAIR_COUNTS, model_rows, pair_counts, pair_with_readings, training_offers
 from fleetblend.sources.schemas import BIGINT, DATE, DOUBLE, FORECAST_MAP, TIMESTAMP, struct
 from fleetblend.sources.scratch import materialize
-from fleetblend.sources.tables import AppendTable, days_covering
+from fleetblend.sources.tables import AppendTable
 from fleetblend.streaming.base import StreamJob, accumulate, rows_of
 
 _TARGET = struct(asset_id=BIGINT, prediction_date=TIMESTAMP)
@@ -37,7 +37,7 @@ class ReadingChecks(StreamJob):
     def __init__(self, client: Client):
         super().__init__(client)
         schema = struct(asset_id=BIGINT, midnight=TIMESTAMP, **dict.fromkeys(self._COUNTS, BIGINT))
-        self.counts = self.table("daily_counts", schema, ["asset_id", "midnight"], "midnight")
+        self.counts = self.table("daily_counts", schema, ["asset_id", "midnight"], "midnight", span=30)
 
     def process(self, batch: DataFrame, label: str) -> None:
         days = located(tidy_readings(batch)).groupBy("asset_id", utc_midnight("prediction_date").alias("midnight"))
@@ -80,7 +80,7 @@ class ForecastErrors(StreamJob):
         new_forecasts = self.forecasts.append(counted, label)
         new_readings = self.readings.append(weighted(plausible), label)
 
-        sides = [(new_forecasts, self.readings.read()), (new_readings, self.forecasts.read(without=label))]
+        sides = [(new_forecasts, self.readings.read()), (new_readings, self.forecasts.read_before_last_commit())]
         pairs = union_all(new.join(old.where(days_covering(new, "prediction_date")), TARGET_KEY) for new, old in sides)
         fresh = pairs.groupBy("provider_id", utc_day("prediction_date").alias("utc_day")).agg(
             F.expr("sum(copies * weight) AS n_pairs"),

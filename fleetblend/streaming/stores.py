@@ -24,7 +24,7 @@ class PredictionWrites(StreamJob):
 
     def __init__(self, client: Client):
         super().__init__(client)
-        self.applied = self.table("applied", PREDICTION_WRITES, PREDICTION_KEY, "prediction_date")
+        self.applied = self.table("applied", PREDICTION_WRITES, PREDICTION_KEY, "available_date")
 
     def process(self, batch: DataFrame, label: str) -> None:
         if not self.applied.has(label):
@@ -58,6 +58,5 @@ class AliasFollower(StreamJob):
 
     def current(self) -> DataFrame:
         """Each alias with its move in force, and the ``run_id`` of that version if it is stored."""
-        runs = self.client.models.read().versions.select(*VERSION_KEY, "run_id")
-        resolved = join_null_safe(self.moves.read(), runs, VERSION_KEY, "left")
+        resolved = join_null_safe(self.moves.read(), self.client.models.read().named_runs(), VERSION_KEY, "left")
         return resolved.select(*ALIAS_KEY, "seq", "model_version", "run_id")

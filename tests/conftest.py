@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from fleetblend.plans.scenario import DEFAULT
-from fleetblend.session import build_session
+from fleetblend.session import build_session, configure
 from fleetblend.sources import tables
 from tests import odd_fleet
 from tests.brute_force import Farm, ready_farms
@@ -55,6 +55,17 @@ def odd_farms(odd_dir) -> dict[int, Farm]:
     return ready_farms(odd_dir)
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """A session that treats every table as too large to broadcast, and small partitions as large."""
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    return session
+
+
 @pytest.fixture
 def scenario(tmp_path):
     """The default scenario with a fixed output folder, so that a second call resumes the first."""
@@ -67,12 +78,11 @@ def stop_writing(monkeypatch):
     write = tables.write_parquet
 
     def arm(table: str) -> None:
-        def stopping(rows, path):
-            if f"/{table}/" not in path:
-                return write(rows, path)
-            monkeypatch.setattr(tables, "write_parquet", write)
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-            raise InterruptedError(f"stopped while writing {table}")
+        def stopping(rows, path, *partition_by):
+            write(rows, path, *partition_by)
+            if f"/{table}/" in path:
+                monkeypatch.setattr(tables, "write_parquet", write)
+                raise InterruptedError(f"stopped while writing {table}")
 
         monkeypatch.setattr(tables, "write_parquet", stopping)
 

@@ -215,7 +215,8 @@ def _model_store() -> tuple[list, list, list]:
         stored(BOOSTED, PLAIN, 1),
         stored(BOOSTED, NOISE, 1, rmse=10.0),
         stored("retired_type", SHORT, 1, rmse=1.0),
-        *(stored(BOOSTED, None, version, rmse=rmse) for version, rmse in ((1, 5.0), (1, 7.0), (2, 6.0))),
+        *(stored(BOOSTED, None, version, rmse=rmse) for version, rmse in ((1, 7.0), (1, 5.0), (2, 6.0))),
+        *(stored(BOOSTED, None, version, days=-70) for version in (1, 2)),
     ]
     champions = [(LINEAR, PLAIN, 5), (LINEAR, PLAIN, 2), (LINEAR, COLLINEAR, 1), (LINEAR, COLLINEAR, 9001)]
     champions += [(LINEAR, asset, 1) for asset in (LARGE, NOISE, SHORT, NO_DATA, SUBSTATION, None)]
@@ -228,6 +229,7 @@ def _model_store() -> tuple[list, list, list]:
         ("tenant_a", FOREST, PLAIN, "challenger", 2),
         ("tenant_a", LINEAR, LARGE, "challenger", 1),
         ("tenant_a", LINEAR, COLLINEAR, "challenger", 1),
+        ("tenant_a", BOOSTED, None, "champion", 1),
     ]
     candidates = [
         model(LINEAR, PLAIN, run_id="run-0"),

@@ -53,6 +53,7 @@ def test_times_are_stored_and_filtered_in_utc(spark, client):
     recent = database.read("farm_data_power_real", Period("read_at", AWKWARD_TIMES[0]))
     assert sorted(row["read_at"] for row in records(recent)) == [AWKWARD_TIMES[0], AWKWARD_TIMES[0], START]
     assert database.read("farm_data_power_real", Period("read_at", at(1), at(2))).isEmpty()
+    assert [database.only(ids).read("farm_data_power_real").count() for ids in ([1, 2], [2], [])] == [10, 0, 0]
 
 
 def test_a_wrongly_typed_column_is_refused(client):

@@ -9,9 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetblend.models.bootstrap import poisson_draws
 from fleetblend.models.learners import BoostedTrees, FarmData, RandomForest
 from fleetblend.models.least_squares import Summary
-from fleetblend.models.trees import Trees
+from fleetblend.models.trees import Trees, split_values
 from fleetblend.operators.split import held_out_positions
 from tests import brute_force
 from tests.brute_force import rms
@@ -24,7 +25,7 @@ def noisy_farm(seed: int, n_rows: int = 40, width: int = 3) -> FarmData:
     random = np.random.default_rng(seed)
     target = random.uniform(0, 1000, n_rows)
     features = (target[:, None] + random.normal(0, 200, (n_rows, width))).round(-1)
-    return FarmData(features, target, random.integers(1, 4, n_rows))
+    return FarmData(features, target, random.integers(1, 4, n_rows), np.arange(n_rows))
 
 
 def solve(features, target):
@@ -60,7 +61,7 @@ def test_overflowing_forecasts_are_refused():
 @many_cases
 @given(seeds, st.integers(1, 40), st.sampled_from(["plain", "mean", "copy", "opposed", "outlier", "exact"]))
 def test_least_squares_reaches_the_best_fit_of_any_subset(seed, n_rows, oddity):
-    features, target, _, _ = noisy_farm(seed, n_rows, width=5)
+    features, target, *_ = noisy_farm(seed, n_rows, width=5)
     if oddity == "outlier":
         features[0, :3] *= 1000
     features[:, 4] = {
@@ -78,7 +79,7 @@ def test_least_squares_reaches_the_best_fit_of_any_subset(seed, n_rows, oddity):
 @many_cases
 @given(seeds)
 def test_summaries_with_different_providers_merge_to_the_fit_of_all_rows(seed):
-    own, target, weight, _ = noisy_farm(seed, 60, width=4)
+    own, target, weight, *_ = noisy_farm(seed, 60, width=4)
     summaries = []
     for rows, providers in zip(np.split(np.arange(60), [2, 30]), ([1], [0, 1, 3], [1, 2])):
         summaries.append(Summary.of(np.array(providers), own[np.ix_(rows, providers)], target[rows], weight[rows]))
@@ -93,7 +94,8 @@ def test_summaries_with_different_providers_merge_to_the_fit_of_all_rows(seed):
     [(RandomForest(n_estimators=1, bootstrap=False), [0, 0, 10, 10]), (BoostedTrees(n_estimators=1), [4, 4, 6, 6])],
 )
 def test_one_tree_on_a_step(learner, expected):
-    farm = FarmData(np.array([[0.0], [0.0], [1.0], [1.0]]), np.array([0.0, 0.0, 10.0, 10.0]), np.ones(4, int))
+    step = np.array([0.0, 0.0, 1.0, 1.0])
+    farm = FarmData(step[:, None], 10 * step, np.ones(4, int), np.arange(4))
     (model,) = learner.fit([farm])
     assert learner.predict(model, farm.features) == pytest.approx(expected)
 
@@ -168,3 +170,20 @@ def test_trees_come_back_unchanged_from_the_stored_form():
     assert list(learner.predict({"trees": Trees.from_arrow(stored)}, farm.features)) == list(expected)
     by_hand = brute_force.apply_stored({"model_type": "random_forest", "trees": stored.to_pylist()}, farm.features)
     assert by_hand == pytest.approx(expected)
+
+
+def test_a_threshold_between_split_values_divides_the_rows_as_it_does_their_values():
+    values = np.sort(np.append(np.arange(-3_000, 3_000) / 2, [-1e30, -1e-9, -0.0, 1e-9, 1e30]))
+    (rounded,) = split_values(values[:, None]).astype(float)
+    assert rounded == pytest.approx(values, rel=0.002)
+    thresholds = (np.unique(rounded)[1:] + np.unique(rounded)[:-1]) / 2
+    assert (np.searchsorted(thresholds, values) == np.searchsorted(thresholds, rounded)).all()
+
+
+@pytest.mark.parametrize("weight", [1, 3, 10**9])
+def test_bootstrap_draws_are_poisson_and_independent(weight):
+    keys = np.arange(20_000)
+    draws = poisson_draws(keys, np.full(len(keys), weight), range(3), seed=42)
+    assert (draws.mean(), draws.var()) == pytest.approx((weight, weight), rel=0.03)
+    assert np.abs(np.corrcoef(draws) - np.eye(3)).max() < 0.03
+    assert (poisson_draws(keys[5:9], np.full(4, weight), [2], seed=42) == draws[2, 5:9]).all()

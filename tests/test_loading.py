@@ -12,6 +12,8 @@ import pytest
 
 from fleetblend.__main__ import main
 from fleetblend.jobs.load import DeliveryIntake
+from fleetblend.jobs.predict import predict
+from fleetblend.jobs.train import train
 from fleetblend.operators.forecasts import ISSUE_KEY, read_forecasts
 from fleetblend.plans import intake, intake_sql
 from fleetblend.sources.readers import CatalogSource, ParquetSource
@@ -36,8 +38,18 @@ def test_nothing_is_loaded_from_a_source_with_a_wrong_schema(spark, tmp_path, sc
     assert not Path(scenario.output).exists()
 
 
+@pytest.mark.parametrize("job", [train, predict])
+def test_jobs_refuse_a_source_with_a_missing_column(spark, tmp_path, scenario, job):
+    folder = odd_fleet.write_tables(tmp_path / "tables", **odd_fleet.tables())
+    file = f"{folder}/power_forecast_data.parquet"
+    pq.write_table(pq.read_table(file).rename_columns({"forecast_value": "value"}), file)
+    with pytest.raises(SchemaError, match="forecast_value should be double but is missing"):
+        job(scenario.client(spark, folder))
+
+
 @pytest.mark.parametrize("table", ["delivery_ledger", "power_forecast_data", "delivery_quarantine"])
-def test_every_delivery_ends_up_once_whatever_stops_and_repeats(spark, odd_dir, scenario, stop_writing, table):
+def test_each_delivery_counts_once_through_stops_and_merges(spark, odd_dir, scenario, stop_writing, monkeypatch, table):
+    monkeypatch.setattr("fleetblend.sources.tables.MAX_SMALL_FOLDERS", 1)
     client = scenario.client(spark, odd_dir)
     deliveries, job = client.source.read("forecast_delivery"), DeliveryIntake(client)
     stop_writing(table)
@@ -45,7 +57,6 @@ def test_every_delivery_ends_up_once_whatever_stops_and_repeats(spark, odd_dir,
         job.ingest(deliveries.where("delivery_id < 30"))
     for batch in (deliveries, deliveries, deliveries.where("false")):
         DeliveryIntake(client).ingest(batch)
-        job.ledger.compact()
 
     verdicts = by(run_sql(odd_dir, intake_sql.INGEST_FORECAST_DELIVERIES), "delivery_id")
     good = [{name: row[name] for name in FORECASTS.names} for row in verdicts.values() if not row["bad_field"]]
@@ -56,7 +67,7 @@ def test_every_delivery_ends_up_once_whatever_stops_and_repeats(spark, odd_dir,
 
 def test_the_wide_table_has_a_column_for_each_provider_with_a_value(spark, odd_dir, scenario):
     offers = by(intake.pivot_providers(spark, odd_dir, scenario), *ISSUE_KEY)
-    wide = spark.read.parquet(f"{scenario.output}/tenant_a/forecasts_by_provider").drop("commit")
+    wide = spark.read.parquet(f"{scenario.output}/tenant_a/forecasts_by_provider/data", recursiveFileLookup=True)
     providers = sorted({provider for offer in offers.values() for provider in offer["providers"]})
     assert wide.columns == ISSUE_KEY + [f"provider_{provider}" for provider in providers]
     rows = by(wide, *ISSUE_KEY)
@@ -85,5 +96,10 @@ def test_the_command_line_loads_trains_and_predicts(spark, odd_dir, tmp_path, ca
     assert run("load", "--tables", odd_dir)["asset"] == 16
     assert run("train", "--assets", "1", "5", "20") == {"ready": 1, "too_few_rows": 1}
     assert run("predict") == {"ready": 1, "no_champion": 5, "no_data": 6}
-    with pytest.raises(SystemExit):
-        run("predict", "--model", "ridge")
+
+    tasks = tmp_path / "tasks.json"
+    tasks.write_text(json.dumps({"default": {}, "recent": {"training_interval": {"days": 5}}}))
+    assert run("train", "--assets", "1", "--tasks", str(tasks), "--task", "recent") == {"too_few_rows": 1}
+    for refused in (["--model", "ridge"], ["--task", "recent"]):
+        with pytest.raises(SystemExit):
+            run("predict", *refused)

@@ -62,6 +62,16 @@ def test_resuming_promotes_unfinished_saves_once(spark, odd_dir, scenario, clien
     assert model_store.resume_model_saves(spark, odd_dir, scenario).isEmpty()
 
 
+def test_a_repeated_version_number_names_its_latest_run(spark, odd_dir):
+    def of_fleet(query) -> list[dict]:
+        return records(query(spark, odd_dir).where("model_type = 'xgboost' AND asset_id IS NULL"))
+
+    assert [row["run_id"] for row in of_fleet(model_store.load_champions)] == ["run-21"]
+    assert [row["run_id"] for row in of_fleet(model_store.resume_model_saves)] == ["run-22"]
+    steps = {row["run_id"]: row["previous_rmse"] for row in of_fleet(model_store.version_regressions)}
+    assert steps == {"run-22": 5, "run-24": 5}
+
+
 def test_limits_may_have_a_minimum_or_name_a_metric_that_models_lack(spark):
     models = frame(spark, "id int, r2 double", [(1, 0.49), (2, 0.5), (3, 1.01), (4, NAN)])
     judged = by(judge_models(models, [Limit("r2", minimum=0.5, maximum=1), Limit("bias")]), "id")

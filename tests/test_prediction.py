@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -12,11 +13,13 @@ from fleetblend.clients import Client
 from fleetblend.jobs.predict import apply_writes, predict, predict_for_clients
 from fleetblend.jobs.requests import predict_requested, request_log, train_requested
 from fleetblend.jobs.schedule import PredictionSchedule
+from fleetblend.operators.requests import for_each_farm
 from fleetblend.plans import intake_sql, prediction, prediction_inputs_sql, prediction_sql
-from fleetblend.settings import Settings
+from fleetblend.settings import FOREST, Settings
 from fleetblend.sources.model_store import ReadOnlyModelStore
 from fleetblend.sources.readers import ParquetSource
 from fleetblend.sources.schemas import PREDICTION_KEY
+from fleetblend.sources.scratch import new_shared_path
 from tests.compare import assert_same_rows, by, records, run_sql
 from tests.odd_fleet import IDLE, NO_DATA, PLAIN, START, at
 
@@ -44,6 +47,13 @@ def test_an_empty_result_writes_nothing_but_is_reported(spark, odd_dir, scenario
     assert published.predictions.isEmpty() and not Path(client.predictions.path).exists()
 
 
+def test_a_run_leaves_no_intermediate_results_behind(spark, odd_dir, scenario):
+    shared = Path(urlparse(new_shared_path(spark, "any")).path).parent
+    before = set(shared.iterdir())
+    published = predict(scenario.client(spark, odd_dir), FOREST, start=START)
+    assert set(shared.iterdir()) == before and {row["model_version"] for row in records(published.predictions)} == {1}
+
+
 def test_horizon_and_grid_are_settings_and_a_start_without_zone_is_utc(spark, odd_dir, scenario):
     settings = Settings(horizon=timedelta(hours=1), grid_minutes=5)
     published = predict(replace(scenario, settings=settings).client(spark, odd_dir), start=datetime(2024, 7, 1))
@@ -70,7 +80,9 @@ def test_the_schedule_carries_on_after_a_stop(spark, odd_dir, scenario, stop_wri
 def test_requests_are_answered_in_a_log_and_their_runs_reported(spark, odd_dir, scenario):
     client = scenario.client(spark, odd_dir)
     outcomes = records(predict_requested(client, client.source.read("run_requests")).outcomes)
-    assert_same_rows(request_log(client).read(), run_sql(odd_dir, intake_sql.RESOLVE_RUN_REQUESTS))
+    log = request_log(client).read()
+    assert log.count() == client.source.read("run_requests").count()
+    assert_same_rows(for_each_farm(log, client.farms()), run_sql(odd_dir, intake_sql.RESOLVE_RUN_REQUESTS))
     assert_same_rows(client.predictions.read(), run_sql(odd_dir, prediction_sql.PREDICT_REQUESTED_RUNS))
     assert {row["status"] for row in outcomes} == {"ready", "no_data", "no_champion"}
     assert sum(row["n_targets"] for row in outcomes if row["status"] == "ready") == client.predictions.read().count()
@@ -105,4 +117,4 @@ def test_a_client_needs_a_proper_name(spark, tmp_path, name):
 def test_an_empty_batch_of_writes_changes_nothing(spark, odd_dir, scenario):
     client = scenario.client(spark, odd_dir, copy_predictions=True)
     apply_writes(client, client.source.read("prediction_writes").where("false"))
-    assert client.predictions.labels() == ["seed"]
+    assert client.predictions.last_label() == "seed"

@@ -9,27 +9,19 @@ from itertools import accumulate, takewhile
 import pytest
 from pyspark.sql import functions as F
 
+from fleetblend.jobs.predict import predict
+from fleetblend.jobs.train import train
 from fleetblend.operators import forecasts
 from fleetblend.operators.readings import weighted
-from fleetblend.operators.relational import highest_as_of, running_total
+from fleetblend.operators.relational import highest_as_of, repeated, running_total
 from fleetblend.operators.training_set import model_rows, pair_with_readings
 from fleetblend.plans import accuracy, audits, experiments, intake, model_store, prediction_inputs, training_data
-from fleetblend.session import configure
+from fleetblend.session import RUNTIME_DEFAULTS
 from fleetblend.settings import Settings
+from fleetblend.sources import scratch
 from fleetblend.sources.readers import ParquetSource
 from tests.compare import assert_same_rows, plan_of, records
-from tests.odd_fleet import START, at, frame
-
-
-@pytest.fixture
-def no_broadcast(spark):
-    """A session that treats every table as too large to broadcast, and small partitions as large."""
-    session = configure(spark.newSession())
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    return session
+from tests.odd_fleet import LARGE, PLAIN, START, at, frame
 
 
 @pytest.mark.parametrize(
@@ -67,6 +59,27 @@ def test_filters_and_column_lists_reach_the_scans(spark, odd_dir):
     assert "GreaterThan(available_date" in plan_of(training_data.training_status(spark, odd_dir))
 
 
+@pytest.mark.parametrize(("job", "columns"), [(train, ["asset_id", "farm_id"]), (predict, ["asset_id"])])
+def test_the_ids_of_requested_assets_reach_the_scans_of_history(spark, odd_dir, scenario, monkeypatch, job, columns):
+    plans, write = [], scratch.write_parquet
+    monkeypatch.setattr(scratch, "write_parquet", lambda rows, path: (plans.append(plan_of(rows)), write(rows, path)))
+    job(scenario.client(spark, odd_dir, copy_models=True), None, [PLAIN, LARGE], START)
+    pushed = re.findall(r"(?:power_forecast_data|farm_data_power_real).parquet\]\nPushedFilters: (.*)", "".join(plans))
+    assert sorted({re.search(r"In\((\w+), \[1,7\]\)", filters)[1] for filters in pushed}) == columns
+
+
+def test_reading_a_source_leaves_the_callers_session_alone(spark, odd_dir):
+    session = spark.newSession()
+    ParquetSource(session, odd_dir).read("asset")
+    assert all(session.conf.get(name, None) is None for name in RUNTIME_DEFAULTS)
+
+
+def test_weighted_rows_are_repeated_exactly(spark):
+    weights = {1: 1, 2: 8, 3: 9, 4: 16, 5: 1_001}
+    rows = repeated(frame(spark, "id int, weight long", list(weights.items())), block=8)
+    assert rows.columns == ["id"] and dict(rows.groupBy("id").count().collect()) == weights
+
+
 def test_the_number_of_spark_jobs_does_not_follow_the_number_of_farms(spark, odd_dir, sample_dir):
     context, n_jobs = spark.sparkContext, []
     for folder in (odd_dir, sample_dir.replace("sf0.001", "sf0.01")):

@@ -6,6 +6,7 @@ import os
 import threading
 import time
 from datetime import timedelta
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetblend.clients import Client
 from fleetblend.plans import streams, streams_sql
+from fleetblend.settings import LINEAR, Settings
 from fleetblend.sources.schemas import TABLES
 from fleetblend.streaming.forecasts import LatestForecasts, PredictionRefresh
 from fleetblend.streaming.readings import ForecastErrors, LinearRefit, ReadingChecks
@@ -113,7 +115,7 @@ def test_a_refresh_rewrites_touched_targets_only_and_removes_those_without_a_val
     assert stored(table.read()) == {at(1): 70, at(2): 70, at(3): 70}
     feed(job, [(LARGE, at(-2), at(1), 2, 300.0), (LARGE, at(-1), at(2), 1, NAN)])
     assert stored(table.read()) == {at(1): 170, at(3): 70}
-    assert stored(table.written(table.labels()[-1])) == {at(1): 170}
+    assert stored(table.written(table.last_label())) == {at(1): 170}
 
 
 def test_forecasts_and_readings_pair_up_whichever_comes_first(client):
@@ -150,7 +152,7 @@ def test_refitted_farms_enter_gain_providers_and_leave(client, odd_farms):
     feed(job, readings.where(~early & sound))
     assert OUT_OF_RANGE in by(job.models.read(), "asset_id")
     feed(job, readings.where(~early & ~sound))
-    assert job.models.written(job.models.labels()[-1]).isEmpty()
+    assert job.models.written(job.models.last_label()).isEmpty()
     brute_force.assert_best_blends(by(job.models.read(), "asset_id"), odd_farms)
 
 
@@ -169,9 +171,36 @@ def test_the_service_predicts_every_four_hours_with_the_champions_of_the_time(sp
     client, given = Client(spark, "tenant_a", scenario.output), scenario.client(spark, odd_dir).source
     for table in Service.inputs:
         assert_same_rows(client.lake.read(table), given.read(table))
-    commits = client.predictions.labels(), client.models.versions.labels()
+    commits = client.predictions.last_label(), client.models.versions.last_label()
     Service(client, START).advance(at(hours=27))
-    assert (client.predictions.labels(), client.models.versions.labels()) == commits
+    assert (client.predictions.last_label(), client.models.versions.last_label()) == commits
+
+
+def test_the_service_makes_up_every_missed_training_in_its_turn(spark, tmp_path):
+    settings = Settings(training_interval=timedelta(days=3), min_training_rows=4)
+    client = Client(spark, "tenant_a", str(tmp_path), settings)
+    issued, measured = [(1, at(-1), at(5), 1, 10.0)], []
+    for day, factor in ((-3, 2), (-2, 3), (-1, 4), (0, 5)):
+        for hour in (2, 3):
+            issued.append((1, at(day, hours=1), at(day, hours=hour), 1, float(hour)))
+            measured.append((1, at(day, hours=hour), float(factor * hour)))
+    content = {"asset": [(1, 1)], "asset_type": [(1, "Wind farm")], "ml_model_type": [(1, LINEAR)]}
+    for table, rows in (content | {"power_forecast_data": issued, "farm_data_power_real": measured}).items():
+        client.lake.table(table).replace(frame(spark, TABLES[table], rows))
+
+    service = Service(client, START)
+    service.advance(at(2, hours=4))
+    # Of the 4, 3 and 2 days within the interval, the second, the first and the second are held out.
+    slopes = [(2 + 4 + 5) / 3, (4 + 5) / 2, 4]
+    found = {row["available_date"]: row for row in records(service.schedule.published())}
+    assert sorted(found) == [at(hours=hour) for hour in range(0, 53, 4)]
+    for start, row in found.items():
+        day = (start - START).days
+        assert (row["model_version"], row["forecast_value"]) == (day + 1, pytest.approx(10 * slopes[day]))
+
+    with mock.patch("fleetblend.streaming.service.train") as train:
+        Service(client, START).advance(at(2, hours=5))
+    train.assert_not_called()
 
 
 def test_the_service_advances_until_it_is_stopped(spark, tmp_path, monkeypatch):

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
+from datetime import timedelta
 
 import numpy as np
 import pytest
 from pyspark import TaskContext
 
 from fleetblend.jobs.predict import predict
-from fleetblend.jobs.train import train
+from fleetblend.jobs.train import retrain_degraded, train
 from fleetblend.models.catalog import UnknownModelType
 from fleetblend.models.plugins import EqualBlend
 from fleetblend.operators.training_set import TrainingSet
 from fleetblend.plans import accuracy_sql, prediction_sql, training, training_data_sql
 from fleetblend.plans.scenario import DEFAULT
 from fleetblend.plans.shared_sql import HORIZON
-from fleetblend.settings import BOOSTED, FOREST, LINEAR, Settings
+from fleetblend.settings import BOOSTED, FOREST, LINEAR, Limit, Settings
 from tests import brute_force, odd_fleet
 from tests.compare import assert_same_rows, by, records, run_sql
 from tests.odd_fleet import COLLINEAR, IDLE, JUST_ENOUGH, LARGE, NOISE, PLAIN, SHORT, START, SUBSTATION, at
@@ -141,6 +142,49 @@ def test_only_farms_without_a_sound_champion_are_retrained(spark, odd_dir, linea
     assert_same_rows(training.retrain_degraded_farms(spark, odd_dir), expected)
 
 
+def test_retraining_gives_the_same_rows_after_a_stop_at_each_write(spark, odd_dir, scenario, stop_writing):
+    client = scenario.client(spark, odd_dir, copy_models=True)
+    for table in ("due_farms", "model_versions", "model_aliases", "training_outcomes"):
+        stop_writing(table)
+        with pytest.raises(InterruptedError):
+            retrain_degraded(client, as_of=START)
+    undisturbed = records(training.retrain_degraded_farms(spark, odd_dir))
+    for _ in range(2):
+        assert_same_rows(training.retrain_degraded_farms(spark, odd_dir, scenario), undisturbed)
+
+
+def test_a_rerun_follows_the_present_settings(spark, odd_dir, scenario):
+    def rerun(**changes) -> tuple:
+        client = replace(scenario, settings=Settings(**changes)).client(spark, odd_dir, copy_models=True)
+        (outcome,) = records(train(client, assets=[LARGE], as_of=START))
+        return outcome["message"] or outcome["status"], outcome["model_version"], champion_versions(client)[LARGE]
+
+    assert rerun() == rerun(task_rows=1_000, grid_minutes=5) == ("ready", 2, 2)
+    assert rerun(quality_limits=(Limit("mae", maximum=-1),)) == ("mae above_max", None, 2)
+    assert rerun(seed=1) == ("ready", 3, 3)
+    assert rerun(training_interval=timedelta(days=5)) == ("too_few_rows", None, 3)
+    assert rerun() == ("ready", 2, 2)
+
+
+def test_every_setting_that_bears_on_training_changes_its_terms():
+    changes = {"test_share": 0.3, "seed": 1, "min_training_rows": 5, "power_min": -1.0, "power_max": 9.0}
+    variants = [Settings(**{name: value}).with_regressor("own", EqualBlend) for name, value in changes.items()]
+    variants += [Settings().with_regressor("own", factory) for factory in (EqualBlend, dict, lambda: EqualBlend())]
+    variants.append(variants[-1].with_params("own", alpha=1))
+    assert len({settings.training_terms("own") for settings in variants}) == len(variants)
+    assert "0x" not in variants[-1].training_terms("own")
+
+
+def test_rejected_farms_can_be_tried_again_after_a_repair(spark, odd_dir, scenario, tmp_path):
+    tables = odd_fleet.tables()
+    tables["farm_data_power_real"].append((LARGE, at(-2), -1.0))
+    faulty = scenario.client(spark, odd_fleet.write_tables(tmp_path / "faulty", **tables), copy_models=True)
+    repaired = scenario.client(spark, odd_dir, copy_models=True)
+    for client, retry, expected in ((faulty, False, None), (repaired, False, None), (repaired, True, 2)):
+        outcomes = train(client, assets=[PLAIN, LARGE], as_of=START, retry_rejected=retry)
+        assert dict(outcomes.select("asset_id", "model_version").collect()) == {PLAIN: 6, LARGE: expected}
+
+
 def test_an_empty_list_of_assets_trains_nothing(spark, odd_dir, scenario):
     assert train(scenario.client(spark, odd_dir), assets=[], as_of=START).isEmpty()
 
@@ -159,7 +203,7 @@ def test_wrong_parameters_are_refused_before_any_work(spark, odd_dir, scenario,
         train(replace(scenario, settings=Settings().with_params(BOOSTED, **params)).client(spark, odd_dir), BOOSTED)
 
 
-def test_a_plugged_in_regressor_is_exact_also_on_a_grid(spark, odd_dir, odd_farms):
+def test_a_plugged_in_regressor_is_exact_on_farms_of_any_size(spark, odd_dir, odd_farms):
     def residuals(farm):
         misses = farm.target - farm.features.mean(axis=1)
         return misses[farm.is_test] - misses[~farm.is_test].mean()
@@ -184,10 +228,9 @@ def test_a_regressors_errors_fail_only_their_farm(spark, odd_dir, odd_farms, sce
     settings = Settings(task_rows=1000).with_regressor("equal_blend", Touchy)
     client = replace(scenario, settings=settings).client(spark, odd_dir, copy_models=True)
     outcomes = by(train(client, "equal_blend", [PLAIN, COLLINEAR, IDLE, JUST_ENOUGH, LARGE], START), "asset_id")
-    assert {asset_id for asset_id, row in outcomes.items() if row["accepted"]} == {PLAIN, COLLINEAR}
+    assert {asset_id for asset_id, row in outcomes.items() if row["accepted"]} == {PLAIN, COLLINEAR, LARGE}
     assert outcomes[IDLE]["message"] == "ValueError: idle"
     assert outcomes[JUST_ENOUGH]["message"] == "ValueError: unlucky"
-    assert "sample_weight" in outcomes[LARGE]["message"]
 
     published = predict(client, "equal_blend", [PLAIN, COLLINEAR], START)
     assert {row["asset_id"]: row["status"] for row in records(published.outcomes)} == {

@@ -1,31 +1,27 @@
-"""Forests and boosted trees as Spark jobs. The largest farm is always too large for one task here."""
+"""Forests and boosted trees as Spark jobs."""
 
 from __future__ import annotations
 
 from dataclasses import replace
 from statistics import median
 
-import numpy as np
 import pytest
 
-from fleetblend.models.grid import grid_cells
-from fleetblend.models.learners import BoostedTrees, FarmData
 from fleetblend.plans import experiments, training
 from fleetblend.plans.scenario import DEFAULT
-from fleetblend.settings import BOOSTED, FOREST, LINEAR, Settings
+from fleetblend.settings import BOOSTED, FOREST, LINEAR
 from tests import brute_force, odd_fleet
 from tests.brute_force import rms
 from tests.compare import by, records
 from tests.odd_fleet import IDLE, LARGE, NOISE, PLAIN
 
-GRIDDED = replace(DEFAULT, settings=Settings(task_rows=400))
 JOBS = {FOREST: training.train_fleet_forest, BOOSTED: training.train_fleet_boosted}
 
 
 @pytest.fixture(scope="module")
 def trained(spark, odd_dir, tmp_path_factory):
     """Outcomes and champions of both tree types, by type and farm."""
-    scenario = replace(GRIDDED, output=str(tmp_path_factory.mktemp("trees")))
+    scenario = replace(DEFAULT, output=str(tmp_path_factory.mktemp("trees")))
     outcomes = {model_type: by(job(spark, odd_dir, scenario), "asset_id") for model_type, job in JOBS.items()}
     client = scenario.client(spark, odd_dir, copy_models=True)
     return outcomes, {model_type: by(client.registry(model_type).resolve(), "asset_id") for model_type in JOBS}
@@ -52,7 +48,7 @@ def test_results_do_not_depend_on_row_order_or_other_farms(spark, tmp_path, trai
     tables = odd_fleet.tables(order_seed=1)
     tables["asset"] = [row for row in tables["asset"] if row[0] in (PLAIN, LARGE, NOISE)]
     folder = odd_fleet.write_tables(tmp_path, **tables)
-    compared = by(experiments.compare_model_types(spark, folder, GRIDDED), "asset_id", "model_type")
+    compared = by(experiments.compare_model_types(spark, folder, DEFAULT), "asset_id", "model_type")
     assert len(compared) == 9
     for (asset_id, model_type), row in compared.items():
         if model_type != LINEAR:
@@ -61,24 +57,27 @@ def test_results_do_not_depend_on_row_order_or_other_farms(spark, tmp_path, trai
         assert row["is_best"] == (row["rmse"] == lowest and asset_id != NOISE)
 
 
-def test_test_rows_never_affect_a_model(spark, tmp_path, odd_farms, trained):
+@pytest.mark.parametrize("model_type", JOBS)
+def test_neither_the_values_nor_the_number_of_test_rows_affect_a_model(spark, tmp_path, odd_farms, trained, model_type):
     test_days = {asset_id: set(odd_farms[asset_id].days[odd_farms[asset_id].is_test]) for asset_id in (PLAIN, LARGE)}
     tables = odd_fleet.tables()
     tables["asset"] = [row for row in tables["asset"] if row[0] in test_days]
-    tables["farm_data_power_real"] = [
-        (farm, time, power * 2 if time and time.date() in test_days.get(farm, ()) else power)
+    tables["farm_data_power_real"] += [
+        (farm, time, power * 2 + extra)
         for farm, time, power in tables["farm_data_power_real"]
+        for extra in (0, 0, 1, 2, 3)
+        if time and time.date() in test_days.get(farm, ())
     ]
-    folder, scenario = odd_fleet.write_tables(tmp_path, **tables), replace(GRIDDED, output=str(tmp_path / "output"))
-    training.train_fleet_boosted(spark, folder, scenario)
-    champions = by(scenario.client(spark, folder, copy_models=True).registry(BOOSTED).resolve(), "asset_id")
+    folder, scenario = odd_fleet.write_tables(tmp_path, **tables), replace(DEFAULT, output=str(tmp_path / "output"))
+    JOBS[model_type](spark, folder, scenario)
+    champions = by(scenario.client(spark, folder, copy_models=True).registry(model_type).resolve(), "asset_id")
     for asset_id in test_days:
-        before = trained[1][BOOSTED][asset_id]
+        before = trained[1][model_type][asset_id]
         assert champions[asset_id]["trees"] == before["trees"] and champions[asset_id]["rmse"] > before["rmse"]
 
 
 def test_the_loss_curve_falls_from_the_mean_to_the_trained_model(spark, odd_dir, odd_farms, trained):
-    curves = by(experiments.boosting_loss_curve(spark, odd_dir, GRIDDED), "asset_id", "n_trees")
+    curves = by(experiments.boosting_loss_curve(spark, odd_dir, DEFAULT), "asset_id", "n_trees")
     assert len(curves) == 101 * len(odd_farms)
     for asset_id, farm in odd_farms.items():
         first, last, outcome = curves[asset_id, 0], curves[asset_id, 100], trained[0][BOOSTED][asset_id]
@@ -90,7 +89,7 @@ def test_the_loss_curve_falls_from_the_mean_to_the_trained_model(spark, odd_dir,
 
 
 def test_forest_importances_are_ranked_shares(spark, odd_dir, odd_farms):
-    rows = records(experiments.fit_forest_importances(spark, odd_dir, GRIDDED))
+    rows = records(experiments.fit_forest_importances(spark, odd_dir, DEFAULT))
     assert len(rows) == sum(len(farm.providers) for farm in odd_farms.values())
     for asset_id, farm in odd_farms.items():
         own = [row for row in rows if row["asset_id"] == asset_id]
@@ -102,7 +101,7 @@ def test_forest_importances_are_ranked_shares(spark, odd_dir, odd_farms):
 
 
 def test_every_tuned_setting_beats_the_baseline_on_held_out_days(spark, sample_dir):
-    rows = by(experiments.tune_tree_params(spark, sample_dir, GRIDDED), "asset_id", "model_type", "setting")
+    rows = by(experiments.tune_tree_params(spark, sample_dir, DEFAULT), "asset_id", "model_type", "setting")
     farms = brute_force.ready_farms(sample_dir)
     assert len(rows) == 4 * len(farms)
     for model_type in JOBS:
@@ -111,27 +110,3 @@ def test_every_tuned_setting_beats_the_baseline_on_held_out_days(spark, sample_d
             assert median(row["rmse"] / row["baseline_rmse"] for row in tried if row["baseline_rmse"]) < 0.7
         for old, new in zip(default, override):
             assert (old["is_best"], new["is_best"]) == (old["rmse"] <= new["rmse"], old["rmse"] > new["rmse"])
-
-
-def test_a_grid_is_bounded_keeps_every_row_and_costs_little_accuracy(spark):
-    random = np.random.default_rng(0)
-    target = random.uniform(0, 50_000, 22_000)
-    features = target[:, None] + random.normal(0, 4_000, (len(target), 4))
-    features[::500, 0] *= 1000
-    features[:, 3] = 0
-    fit, test = slice(20_000), slice(20_000, None)
-    rows = [(1, list(row), power, 2) for row, power in zip(features[fit], target[fit])]
-    frame = odd_fleet.frame(spark, "asset_id long, features array<double>, power_real double, weight long", rows)
-    cells = grid_cells(frame, 6, Settings(task_rows=100, grid_cells=3_000)).toArrow().to_pydict()
-    on_grid = FarmData(*(np.array(cells[name]) for name in ("features", "power_real", "weight", "centres")))
-
-    assert 500 < len(on_grid.target) < 4_000 and on_grid.weight.sum() == 40_000
-    assert on_grid.mean_target() == pytest.approx(target[fit].mean())
-    assert np.average(on_grid.features, 0, on_grid.weight) == pytest.approx(features[fit].mean(axis=0))
-    learner = BoostedTrees(n_estimators=30)
-    coarse, exact = learner.fit([on_grid, FarmData(features[fit], target[fit], np.full(20_000, 2))])
-    errors = [rms(learner.predict(model, features[test]) - target[test]) for model in (coarse, exact)]
-    assert errors[0] < 1.05 * errors[1]
-    # Every row takes the same path through the trees as its cell.
-    cell_mean = np.average(learner.predict(coarse, on_grid.centres) ** 2, weights=on_grid.weight)
-    assert np.mean(learner.predict(coarse, features[fit]) ** 2) == pytest.approx(cell_mean, rel=1e-12)
