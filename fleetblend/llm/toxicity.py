@@ -133,17 +133,19 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the ``text`` of documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
-    Null ids and labels teach nothing, a text counts once however often it occurs, and it is toxic if
-    any of its labels in the sample says so. Unless there are texts of both classes, the model gives
-    every text the smoothed share of toxic labels, which is close to 0 if there are none.
+    Null ids and labels teach nothing, and of rows that share an id only the greatest text does. A text
+    counts once however often it occurs, and it is toxic if any of its labels in the sample says so.
+    Unless there are texts of both classes, the model gives every text the smoothed share of toxic
+    labels, which is close to 0 if there are none.
     """
     known = labels.selectExpr("doc_id", "int(toxic) AS label").where("doc_id IS NOT NULL AND label IN (0, 1)")
     sizes, random = class_sizes(known), np.random.default_rng(training.seed)
     drawn = lowest_lots(known.withColumn("lot", lot("doc_id")), sizes, training.docs_per_class).distinct()
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").withColumn("text", whole_text())
     short = texts.where(F.length("text") <= training.max_doc_chars)
+    one_per_id = short.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     with scratch_scope(docs.sparkSession):
-        stored = materialize(short.groupBy("text").agg(F.max("label").alias("label")))
+        stored = materialize(one_per_id.groupBy("text").agg(F.max("label").alias("label")))
         tables = _initial_tables(stored, training, random)
         sample = stored.toArrow().sort_by("text")
 
@@ -210,7 +212,8 @@ def _initial_tables(sample: DataFrame, training: ToxicityTraining, random: np.ra
     evidence = f"ln((toxic + {share:e}) / (other + {1 - share:e}) * {(1 - share) / share:e})"
     counted = sample.mapInArrow(_count_features, "kind long, hash long, toxic long, other long")
     totals = counted.groupBy("kind", "hash").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    features = materialize(totals.where("toxic + other > 1").selectExpr("*", f"{gain} AS gain", f"{evidence} AS evidence"))
+    rated = totals.where("toxic + other > 1").selectExpr("*", f"{gain} AS gain", f"{evidence} AS evidence")
+    features = materialize(rated)
 
     tables = []
     for kind, n_frequent in enumerate([training.frequent_words, 0]):
@@ -218,7 +221,7 @@ def _initial_tables(sample: DataFrame, training: ToxicityTraining, random: np.ra
         n_features, best = own.agg(F.count("*"), F.max("gain")).first()
         telling = own.where(F.col("gain") >= min(math.log(1 + n_features / _CHANCE_FEATURES), (best or 0) / 2))
         telling = telling.orderBy(F.desc("gain"), "hash").limit(training.telling_features).select("hash", "evidence")
-        frequent = own.orderBy(F.desc(F.col("toxic") + F.col("other")), "hash").limit(n_frequent).select("hash", F.lit(0.0))
+        frequent = own.orderBy(F.expr("toxic + other").desc(), "hash").limit(n_frequent).select("hash", F.lit(0.0))
         chosen = dict(frequent.collect()) | dict(telling.collect())
         vectors = random.normal(0, 0.01, (len(chosen), training.vector_size)).astype(np.float32)
         vectors[:, 0] = np.array(list(chosen.values())) / 4

@@ -95,7 +95,8 @@ def test_held_out_documents_of_the_sample_are_told_apart(spark, sample_dir):
     tested = [(label["toxic"], rows[label["doc_id"]]["predicted"]) for label in labels if held_out(label["doc_id"])]
     toxic, predicted = np.array(tested).T
     assert 2 * (toxic & predicted).sum() / (toxic.sum() + predicted.sum()) > 0.85
-    assert all(row["predicted"] == (row["score"] >= 0.3) and row["held_out"] == held_out(key) for key, row in rows.items())
+    for doc_id, row in rows.items():
+        assert (row["predicted"], row["held_out"]) == (row["score"] >= 0.3, held_out(doc_id))
 
 
 def test_held_out_labels_are_never_read(spark, tmp_path):
