@@ -50,6 +50,8 @@ _ROLE_WORDS = {
     "content": "article body content entry main post story text",
 }
 _ROLE_OF = {word: role for role, words in _ROLE_WORDS.items() for word in words.split()}
+# Within a longer name, such as ``border-top``, these words are mostly about styling.
+_WHOLE_NAMES_ONLY = frozenset({"bottom", "side", "text", "top"})
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -271,5 +273,6 @@ def _role(tag: str, attributes: dict) -> str:
     names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
     # Classes such as ``has-sidebar`` and ``tag-cookies`` describe the surroundings or the topic, not the element.
     own = [name for name in names.split() if not name.startswith(("has-", "with-", "no-", "tag-", "category-"))]
-    roles = {_ROLE_OF.get(word.lower()) for word in _NAME_WORD.findall(" ".join([tag, *own]))}
+    words = {word.lower() for word in _NAME_WORD.findall(" ".join(own))} - _WHOLE_NAMES_ONLY
+    roles = set(map(_ROLE_OF.get, [tag, *own, *words]))
     return next((role for role in _ROLE_WORDS if role in roles), "")

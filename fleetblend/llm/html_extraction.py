@@ -93,7 +93,8 @@ def _label_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         chains = []
         for page in batch.to_pylist():
-            blocks, lines = leaf_blocks(page["html"]), {" ".join(line.split()) for line in page["main_text"].split("\n")}
+            blocks = leaf_blocks(page["html"])
+            lines = {" ".join(line.split()) for line in page["main_text"].split("\n")}
             chains.append({"features": _packed(blocks), "labels": bytes(block.text in lines for block in blocks)})
         yield pa.RecordBatch.from_pylist(chains, _CHAINS)
 

@@ -101,7 +101,8 @@ class _Page:
 
     def sidebar(self) -> str:
         teaser = self.part("article", f"<h3>{self.link(3, 8)}</h3>{self.blurb()}") if self.often(0.2) else ""
-        return self.part("sidebar", self.some(self.caption, self.blurb, self.link_list, self.advert, share=0.6) + teaser)
+        widgets = self.some(self.caption, self.blurb, self.link_list, self.advert, share=0.6)
+        return self.part("sidebar", widgets + teaser)
 
     def links(self) -> str:
         return self.part("links", self.some(self.caption) + self.link_list())
