@@ -1,6 +1,6 @@
 """Document fingerprints that approximate how well two texts would compress together.
 
-A text is parsed as LZ78 would: each phrase is the shortest string ahead that is not yet in the dictionary.
+A text's bytes are parsed as by LZ78: each phrase is the shortest string ahead that is not yet in the dictionary.
 The smallest hashes of the phrase set are its fingerprint, and two fingerprints estimate the Jaccard
 similarity of the sets (Raff and Nicholas, 2017). It needs no notion of words, so it suits any script.
 """
@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetblend.llm.batches import apply_kernel, whole_text
+from fleetblend.llm.batches import apply_kernel, ranges, segment_sums, whole_text
+from fleetblend.models.bootstrap import scrambled
 
 SIGNATURE_SIZE = 128
 
@@ -26,9 +26,9 @@ def fingerprint(text: Column | str, size: int = SIGNATURE_SIZE) -> Column:
     """
 
     def signatures(texts: pa.Array) -> pa.Array:
-        return pa.array([_smallest_hashes(phrases(each), size) for each in texts.to_pylist()], pa.list_(pa.int64()))
+        return pa.array([_smallest_hashes(each, size) for each in texts.to_pylist()], pa.list_(pa.int64()))
 
-    return apply_kernel(signatures, whole_text(text), "array<long>")
+    return apply_kernel(signatures, whole_text(text).cast("binary"), "array<long>")
 
 
 def likeness(first: Column | str, second: Column | str, size: int = SIGNATURE_SIZE) -> Column:
@@ -43,20 +43,26 @@ def likeness(first: Column | str, second: Column | str, size: int = SIGNATURE_SI
     return F.when(both_empty, 1.0).otherwise(F.array_size(shared) / F.array_size(smallest))
 
 
-def phrases(text: str) -> set[str]:
-    """The LZ78 dictionary of a text. What is left over at the end is a phrase that it already holds."""
-    dictionary, phrase = set(), ""
-    for character in text:
-        phrase += character
-        if phrase not in dictionary:
-            dictionary.add(phrase)
-            phrase = ""
-    return dictionary
-
-
-def _smallest_hashes(dictionary: set[str], size: int) -> np.ndarray:
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, dictionary)), np.int64, len(dictionary))
-    hashes.sort()
+def phrase_offsets(text: bytes) -> np.ndarray:
+    """The offsets that delimit a text's phrases. What is left over at the end is in the dictionary already."""
+    trie = node = {}
+    unread, n_unread = iter(text), [len(text)]
+    count_unread = unread.__length_hint__
+    for byte in unread:
+        if byte in node:
+            node = node[byte]
+        else:
+            node[byte], node = {}, trie
+            n_unread.append(count_unread())
+    return len(text) - np.array(n_unread)
+
+
+def _smallest_hashes(text: bytes, size: int) -> np.ndarray:
+    """A phrase's hash is the upper half of a sum with one random term for each byte and its place."""
+    offsets = phrase_offsets(text)
+    places = ranges(0 * offsets[1:], np.diff(offsets))
+    terms = scrambled(places << 8 | np.frombuffer(text, np.uint8, offsets[-1]))
+    hashes = np.sort((segment_sums(terms, offsets) >> 32).astype(np.int64))
     is_new = np.ones(len(hashes), bool)
     is_new[1:] = hashes[1:] != hashes[:-1]
     return hashes[is_new][:size]
