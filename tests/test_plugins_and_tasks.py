@@ -84,7 +84,7 @@ def test_a_models_own_metrics_are_gated_and_stored_with_its_weights(spark, odd_d
         for provider, weight in zip(odd_farms[asset_id].providers, skill_weights(odd_farms[asset_id]))
     }
     assert shares[JUST_ENOUGH, 7]["weight_rank"] == 1
-    assert records(client.lake.read("ml_model_type").where("name = 'skill_blend'")) == [{"id": 10, "name": "skill_blend"}]
+    assert by(client.lake.read("ml_model_type").where("name = 'skill_blend'"), "id").keys() == {10}
 
 
 def test_a_stored_regressor_predicts_for_the_accepted_farms(spark, odd_dir, odd_farms):
