@@ -67,9 +67,11 @@ def drop_near_duplicates(docs: DataFrame, rules: SimHashRules = SimHashRules())
     """
     key, place = free_name(docs, "row_key"), free_name(docs, "place")
     doc_id = F.col("doc_id").cast("long")
-    keyed = docs.withColumn(key, F.struct(doc_id.isNull(), doc_id, F.xxhash64(whole_text())))
-    prints = keyed.select(key, _fingerprint(rules).alias("fingerprint"))
-    staying = _components(prints, key, rules).groupBy("leader").agg(F.min("first").alias(key))
+    rank = F.struct(doc_id.isNull(), doc_id, F.xxhash64(whole_text()))
+    prints = docs.select(rank.alias("rank"), _fingerprint(rules).alias("fingerprint"))
+    # As text, the key has one type on both sides, so the join keeps the window's partitioning.
+    staying = _components(prints, "rank", rules).groupBy("leader").agg(F.min("first").cast("string").alias(key))
+    keyed = docs.withColumn(key, rank.cast("string"))
     numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
     return numbered.where(F.col(place) == 1).join(staying, key, "left_semi").drop(key, place)
 
