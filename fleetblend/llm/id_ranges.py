@@ -45,6 +45,13 @@ def range_of(doc_id: Column, starts: Sequence[int]) -> Column:
     )
 
 
+def deal_out(rows: DataFrame, starts: Sequence[int]) -> DataFrame:
+    """Send the ``id_range`` values to the tasks in turn. Hashing would give some tasks several times their share."""
+    spark = rows.sparkSession
+    wanted = max(len(starts) + 1, spark.sparkContext.defaultParallelism)
+    return rows.repartitionById(min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), "id_range")
+
+
 def starts_array(starts: Sequence[int]) -> Column:
     """The starts as one constant, rather than as one expression each."""
     return F.from_json(F.lit(json.dumps(list(starts))), "array<long>")

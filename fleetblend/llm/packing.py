@@ -3,7 +3,8 @@
 Documents follow one another by ``doc_id``. A dynamic programme chooses the cuts that minimise the
 unused places of all sequences plus a penalty for every document that is cut. The corpus is shuffled
 once, into ranges of ids, and each range is encoded and solved exactly in blocks of a few megabytes.
-A block ends its last sequence early, which leaves about one place in a thousand unused.
+A block ends its last sequence early, which leaves about one place in a thousand unused. A sequence whose
+length is a power of two needs no padding, but it still takes a place in a batch and so costs like any other.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetblend.llm.batches import SLICE_BYTES, binary_array, byte_view, ranges, whole_text
 from fleetblend.llm.bpe import TOKEN_ID, BpeCodec
-from fleetblend.llm.id_ranges import RANGE_BYTES, range_of, range_starts
+from fleetblend.llm.id_ranges import RANGE_BYTES, deal_out, range_of, range_starts
 from fleetblend.models.arrow import one_batch, sorted_groups
 from fleetblend.sources.schemas import BIGINT, BINARY, struct
 
@@ -66,10 +67,9 @@ def pack(
     ``doc_id`` come first. Rows that share an id, repeated rows too, are all packed, in the order of
     their texts. Other columns are ignored, and an empty table gives no pieces.
     """
-    doc_id = F.col("doc_id").cast("long")
-    id_range = range_of(doc_id, range_starts(docs, range_bytes))
-    ranged = docs.select(id_range.alias("id_range"), doc_id.alias("doc_id"), whole_text().alias("text"))
-    in_order = ranged.repartition("id_range").sortWithinPartitions("id_range", "doc_id", "text")
+    doc_id, starts = F.col("doc_id").cast("long"), range_starts(docs, range_bytes)
+    ranged = docs.select(range_of(doc_id, starts).alias("id_range"), doc_id.alias("doc_id"), whole_text().alias("text"))
+    in_order = deal_out(ranged, starts).sortWithinPartitions("id_range", "doc_id", "text")
     return in_order.mapInArrow(_Packer(codec, rules).pack_partition, PIECES)
 
 
