@@ -1,7 +1,7 @@
 """The leaf blocks of a web page, each described by its ancestors and its text.
 
-A leaf block is a run of text that no block-level tag or line break interrupts. The standard library reads
-the markup; this module only tracks which elements are open, closing those that a page leaves unclosed.
+A leaf block is a run of text that no block-level tag or line break interrupts. Tags are found by a pattern
+that takes linear time on any input; ``html.parser`` needs minutes for some kilobytes of unfinished tags.
 """
 
 from __future__ import annotations
@@ -10,10 +10,27 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from functools import reduce
-from html.parser import HTMLParser
+from html import unescape
 from operator import and_
 from typing import NamedTuple
 
+# A comment, a start or end tag, or a declaration. As in a browser, one that is never finished ends with the page.
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:--!?>|\Z)"""
+    r"""|<(?P<slash>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:=\s*+"[^"]*+"?|=\s*+'[^']*+'?|[^>])*+)>?"""
+    r"""|<[!?/][^>]*+>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+
+# Eight digits are beyond Unicode already, and Python refuses to convert thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+# Elements whose content is no markup, and what ends them.
+_RAW_TEXT_END = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("iframe", "script", "style", "textarea", "title")
+}
+
 # Elements that do not interrupt a block, that have no content, and whose content a reader never sees as text.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
@@ -109,9 +126,7 @@ class _Leaf(NamedTuple):
 
 def leaf_blocks(html: str) -> list[Block]:
     """All blocks that show any text, in page order."""
-    page = _PageReader()
-    page.feed(html)
-    page.close()
+    page = _Page(html)
     if not page.leaves:
         return []
     densest, title = page.densest_container(), " ".join("".join(page.title).split())
@@ -145,50 +160,17 @@ def leaf_blocks(html: str) -> list[Block]:
     return blocks
 
 
-class _PageReader(HTMLParser):
-    """Collects a page's leaves. Two containers have one of the ``paths`` if tags and classes agree up to the root."""
+class _Page:
+    """A page's leaves. Two containers have one of the ``paths`` if tags and classes agree up to the root."""
 
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
+    def __init__(self, html: str):
         self.open, self.n_open = [_Element("")], Counter()
         self.containers, self.parents, self.paths, self.ends = [self.open[0]], [0], [0], {}
         self.leaves: list[_Leaf] = []
         self.title: list[str] = []
         self._parts: list[str] = []
         self._linked, self._path_numbers = 0, {}
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._interrupts(tag):
-            self._end_block()
-            if tag != "br" and self.open[-1].block_tag == "p":
-                self._close("p")
-            while self.open[-1].block_tag in _ENDS.get(tag, ()):
-                self._close(self.open[-1].block_tag)
-        if tag not in _VOID:
-            self.open.append(self._child(tag, dict(attrs)))
-            self.n_open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if self._interrupts(tag):
-            self._end_block()
-        if self.n_open[tag]:
-            self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        parent = self.open[-1]
-        if not parent.is_unseen:
-            self._parts.append(data)
-            self._linked += len(data.strip()) if parent.is_link else 0
-        elif parent.tag == "title":
-            self.title.append(data)
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read ``<![...>`` as a comment; the base class would raise an error for most."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+        self._read(html)
 
     def densest_container(self) -> range:
         """The container that holds the most unlinked text itself, with its descendants. Boilerplate counts little.
@@ -210,6 +192,50 @@ class _PageReader(HTMLParser):
     def _with_descendants(self, container: int) -> range:
         return range(container, self.ends.get(container, len(self.containers)))
 
+    def _read(self, html: str) -> None:
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            self._add_text(html[at : markup.start()])
+            at, tag, attributes = markup.end(), (markup["tag"] or "").lower(), markup["attributes"]
+            if markup["slash"]:
+                self._end_tag(tag)
+            elif tag:
+                self._start_tag(tag, {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)})
+                if attributes.endswith("/") and tag in _UNSEEN:
+                    self._end_tag(tag)
+                elif tag in _RAW_TEXT_END:
+                    at = _RAW_TEXT_END[tag].search(html, at).start()
+                    self._add_text(html[markup.end() : at])
+        self._add_text(html[at:])
+        self._end_block()
+
+    def _start_tag(self, tag: str, attributes: dict) -> None:
+        if self._interrupts(tag):
+            self._end_block()
+            if tag != "br" and self.open[-1].block_tag == "p":
+                self._close("p")
+            while self.open[-1].block_tag in _ENDS.get(tag, ()):
+                self._close(self.open[-1].block_tag)
+        if tag not in _VOID:
+            self.open.append(self._child(tag, attributes))
+            self.n_open[tag] += 1
+
+    def _end_tag(self, tag: str) -> None:
+        if self._interrupts(tag):
+            self._end_block()
+        if self.n_open[tag]:
+            self._close(tag)
+
+    def _add_text(self, text: str) -> None:
+        parent = self.open[-1]
+        if "&" in text:
+            text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
+        if not parent.is_unseen:
+            self._parts.append(text)
+            self._linked += len(text.strip()) if parent.is_link else 0
+        elif parent.tag == "title":
+            self.title.append(text)
+
     def _interrupts(self, tag: str) -> bool:
         return tag not in _INLINE and tag not in _UNSEEN and not self.open[-1].is_unseen
 
