@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,10 +27,11 @@ from fleetblend.sources.schemas import TIMESTAMP
 MAX_SMALL_FOLDERS = 16
 
 _SMALL_BYTES = 256 * 1024**2
-_LARGE = "large:"
+_SHARED_FOLDER_ROWS = 2_000_000
+_IDS_PER_PARTITION = 1_000_000
 
-# The folders of one version, relative to the table, under names that the kind of table chooses.
-_Folders = dict[str, str]
+# The folders of one version, relative to the table, each with what the kind of table notes about it.
+_Folders = dict[str, Any]
 
 
 def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
@@ -52,11 +55,11 @@ class _Table:
 
     def read(self) -> DataFrame:
         """The table's present rows."""
-        return self._scan(self._folders().values())
+        return self._scan(self._folders())
 
     def folders_in_use(self) -> list[str]:
         """A retention policy may expire all other Parquet files, once no reader or retry can need them."""
-        return [f"{self.path}/{folder}" for folder in self._folders().values()]
+        return [f"{self.path}/{folder}" for folder in self._folders()]
 
     def last_label(self) -> str | None:
         """The label of the latest commit, if there is one."""
@@ -130,7 +133,7 @@ class AppendTable(_Table):
 
     def read_before_last_commit(self) -> DataFrame:
         """The table's rows as they were one commit ago."""
-        return self._scan(self._version(max(self._newest() - 1, 0))["folders"].values())
+        return self._scan(self._version(max(self._newest() - 1, 0))["folders"])
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add the rows unless ``label`` was committed before, and return that commit's rows."""
@@ -141,11 +144,12 @@ class AppendTable(_Table):
         return self._commit(label, lambda new, _: self._write(rows, f"{new}/rows"))
 
     def _merge_small(self, folders: _Folders, new: str) -> _Folders:
-        unmeasured = [folder for name, folder in folders.items() if not name.startswith(_LARGE)]
+        """Each folder is noted with whether it has been found large."""
+        unmeasured = [folder for folder, is_large in folders.items() if not is_large]
         if len(unmeasured) < MAX_SMALL_FOLDERS:
             return folders
         small = [folder for folder in unmeasured if size_of(self.spark, f"{self.path}/{folder}") < _SMALL_BYTES]
-        large = {f"{_LARGE}{folder}": folder for folder in folders.values() if folder not in small}
+        large = {folder: True for folder in folders if folder not in small}
         return large | (self._write(self._scan(small), f"{new}/merged") if small else {})
 
     def _write(self, rows: DataFrame, folder: str) -> _Folders:
@@ -155,39 +159,35 @@ class AppendTable(_Table):
             by_day = rows.withColumn("_day", epoch_day(self.time_column)).hint("rebalance", "_day")
             rows = by_day.drop("_day").sortWithinPartitions(self.time_column)
         write_parquet(rows, f"{self.path}/{folder}")
-        return {folder: folder}
+        return {folder: False}
 
 
 class KeyedTable(_Table):
     """A table with one row per key, in which null is a key value like any other.
 
-    It has a folder for every ``span`` UTC days or ids of the key column ``partition_by``. An upsert
-    rewrites only the partitions that it touches. A table that does not grow needs no partitions.
+    Its partitions are the UTC days, or ranges of ids, of the key column ``partition_by``; a table that
+    does not grow needs none. Each has a folder, which only small ones share. An upsert rewrites just
+    the folders that it touches.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Sequence[str],
-        partition_by: str | None = None,
-        span: int = 1,
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], partition_by: str | None = None
     ):
         super().__init__(spark, path, schema)
-        self.key, self.partition_by, self.span = list(key), partition_by, span
+        self.key, self.partition_by = list(key), partition_by
         if partition_by not in (None, *key):
             raise ValueError(f"a table can only be partitioned by a key column, not by {partition_by}")
 
     def lookup(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The rows that agree with a row of ``wanted`` in the key, or in the part of it named ``on``."""
         on, folders = list(on or self.key), self._folders()
-        relevant = self._partitions_of(wanted) & folders.keys() if folders and self.partition_by in on else folders
-        return join_null_safe(self._scan(map(folders.get, relevant)), wanted.select(*on), on, "left_semi")
+        if len(folders) > 1 and self.partition_by in on:
+            folders = _holding(folders, self._sizes(wanted))
+        return join_null_safe(self._scan(folders), wanted.select(*on), on, "left_semi")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
-        return self._commit(label, lambda new, _: self._write(rows, f"{new}/rows"))
+        return self._commit(label, lambda new, _: self._merge(rows, None, {}, new))
 
     def upsert(self, rows: DataFrame, label: str | None = None, delete: DataFrame | None = None) -> DataFrame:
         """Insert or replace whole rows and remove the keys in ``delete``, in one commit.
@@ -195,35 +195,53 @@ class KeyedTable(_Table):
         No key may occur twice in ``rows`` and ``delete`` together. Nothing is written if
         ``label`` was committed before. Returns the rows of that commit as stored.
         """
-
-        def merge(new: str, stored: _Folders) -> _Folders:
-            fresh = self._write(rows, f"{new}/rows")
-            touched = stored.keys() & fresh.keys()
-            overlapping = self._scan(map(fresh.get, touched))
-            outdated = overlapping.select(*self.key)
-            if stored and delete is not None:
-                touched |= stored.keys() & self._partitions_of(delete)
-                outdated = outdated.unionByName(delete.select(*self.key))
-            if not touched:
-                return stored | fresh
-            staying = join_null_safe(self._scan(map(stored.get, touched)), outdated, self.key, "left_anti")
-            untouched = {part: folder for part, folder in (stored | fresh).items() if part not in touched}
-            return untouched | self._write(staying.unionByName(overlapping), f"{new}/merged")
-
-        return self._commit(label, merge)
+        return self._commit(label, lambda new, stored: self._merge(rows, delete, stored, new))
+
+    def _merge(self, rows: DataFrame, delete: DataFrame | None, stored: _Folders, new: str) -> _Folders:
+        """Each folder is noted with its partitions and an upper bound of their rows."""
+        write_parquet(conform(rows, self.schema), f"{self.path}/{new}/rows")
+        fresh = self._scan([f"{new}/rows"])
+        changed = fresh.select(*self.key)
+        if stored and delete is not None:
+            changed = changed.union(delete.select(*self.key))
+        sizes = self._sizes(changed)
+        touched = _holding(stored, sizes)
+        untouched = {folder: noted for folder, noted in stored.items() if folder not in touched}
+        groups = _share_folders(sum(map(Counter, touched.values()), sizes))
+        if not touched and len(groups) < 2:
+            return untouched | {f"{new}/rows": group for group in groups}
+
+        merged = join_null_safe(self._scan(touched), changed, self.key, "left_anti").union(fresh)
+        if len(groups) == 1:
+            write_parquet(merged, f"{self.path}/{new}/merged")
+            return untouched | {f"{new}/merged": groups[0]}
+        numbers = ", ".join(f"'{partition}', {number}" for number, group in enumerate(groups) for partition in group)
+        merged = merged.withColumn("part", F.expr(f"map({numbers})")[self._partition()]).hint("rebalance", "part")
+        write_parquet(merged, f"{self.path}/{new}/merged", "part")
+        filled = set(children(self.spark, f"{self.path}/{new}/merged"))
+        return untouched | {f"{new}/merged/part={n}": group for n, group in enumerate(groups) if f"part={n}" in filled}
 
     def _partition(self) -> Column:
         if self.partition_by is None:
             return F.lit("all")
         is_time = self.schema[self.partition_by].dataType == TIMESTAMP
-        position = epoch_day(self.partition_by) if is_time else F.col(self.partition_by)
-        return F.coalesce(F.floor(position / self.span).cast("string"), F.lit("none"))
+        number = epoch_day(self.partition_by) if is_time else F.floor(F.col(self.partition_by) / _IDS_PER_PARTITION)
+        return F.coalesce(number.cast("string"), F.lit("none"))
 
-    def _partitions_of(self, keys: DataFrame) -> set[str]:
-        return {partition for (partition,) in keys.select(self._partition()).distinct().collect()}
+    def _sizes(self, keys: DataFrame) -> Counter:
+        return Counter(dict(keys.groupBy(self._partition()).count().collect()) if self.partition_by else {"all": 1})
 
-    def _write(self, rows: DataFrame, folder: str) -> _Folders:
-        partitioned = conform(rows, self.schema).withColumn("part", self._partition()).hint("rebalance", "part")
-        write_parquet(partitioned, f"{self.path}/{folder}", "part")
-        names = (name for name in children(self.spark, f"{self.path}/{folder}") if name.startswith("part="))
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+
+def _holding(folders: _Folders, partitions: Counter) -> _Folders:
+    return {folder: noted for folder, noted in folders.items() if partitions.keys() & noted.keys()}
+
+
+def _share_folders(sizes: Counter) -> list[dict[str, int]]:
+    """Neighbouring partitions share a folder while it stays cheap to rewrite."""
+    groups, room = [], 0
+    for partition, n_rows in sorted(sizes.items()):
+        if n_rows > room:
+            groups.append({})
+            room = _SHARED_FOLDER_ROWS
+        groups[-1][partition], room = n_rows, room - n_rows
+    return groups
