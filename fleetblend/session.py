@@ -20,6 +20,9 @@ STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Python workers keep freed memory, instead of faulting the pages of every temporary array in anew.
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 * 1024**2),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(128 * 1024**2),
 }
 
 

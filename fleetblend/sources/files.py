@@ -9,11 +9,12 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 # One row of a model table can hold a whole forest. Small row groups, measured after every row,
-# keep the buffers of writers and vectorised readers small.
+# keep the buffers of writers and vectorised readers small. Leaves hardly repeat, so dictionaries do not pay.
 _LARGE_ROW_OPTIONS = {
     "parquet.block.size": str(4 * 1024 * 1024),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "16",
+    "parquet.enable.dictionary": "false",
 }
 _LARGE_COLUMNS = {"trees", "payload"}
 
