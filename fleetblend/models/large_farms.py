@@ -2,7 +2,7 @@
 
 The rows stay where they are. For each level of the trees, Spark sums them by node, feature and split value,
 and picks every node's best split from its sums. These are the very sums that a task would form, so the
-trees are the same. Only the *crowns*, the parts of the trees that grow this way, pass through the driver.
+trees are the same. Only the *crowns*, the parts of the trees that grow this way, are ever collected.
 A forest's crowns end where a node's rows fit a task, which then grows the subtree below it.
 """
 
