@@ -57,29 +57,34 @@ def pair_counts(settings: Settings) -> list[Column]:
     ]
 
 
-def active_providers(pairs: DataFrame) -> DataFrame:
-    """Per farm, the ascending list of the ``providers`` that have a value in any of its pairs."""
-    return pairs.groupBy("asset_id").agg(provider_union("map_keys(forecasts)").alias("providers"))
+def signatures(pairs: DataFrame) -> DataFrame:
+    """Per farm, the ascending ``providers`` that have a value in any pair, and its ``first_offer`` as a model input."""
+    times = "available_date, prediction_date"
+    found = pairs.groupBy("asset_id").agg(
+        provider_union("map_keys(forecasts)").alias("providers"),
+        F.expr(f"min_by(struct({times}, forecasts), struct({times})) AS first_offer"),
+    )
+    return found.withColumn("input_example", filled_features("first_offer.forecasts"))
 
 
 def day_profiles(pairs: DataFrame, settings: Settings) -> DataFrame:
-    """One row per farm and UTC target day, with counts, providers and the side of the split."""
+    """One row per farm and UTC target day, with counts and the side of the split.
+
+    Farm-days are many, so they carry plain numbers only, which Spark adds up without sorting the pairs.
+    """
     days = pairs.groupBy("asset_id", utc_day("prediction_date").alias("utc_day")).agg(
         *pair_counts(settings),
-        provider_union("map_keys(forecasts)").alias("providers"),
         F.expr("count(*) AS n_pairs"),
         F.expr("sum(weight * power_real) AS total_power"),
         F.expr("min(power_real) AS lowest"),
         F.expr("max(power_real) AS highest"),
         F.expr("min(available_date) AS first_issue"),
-        F.expr("""min_by(struct(available_date, prediction_date, forecasts),
-                         struct(available_date, prediction_date)) AS first_offer"""),
     )
     return mark_test_days(days, settings.test_share, settings.seed)
 
 
 def farm_profiles(farms: DataFrame, days: DataFrame, settings: Settings) -> DataFrame:
-    """One row per farm, also without data: counts, ``status``, providers, test days and first offer."""
+    """One row per farm, also without data: counts, ``status`` and test days."""
     totals = days.groupBy("asset_id").agg(
         *(F.expr(f"sum({name}) AS {name}") for name in (*PAIR_COUNTS, "n_pairs")),
         F.expr("count(*) AS n_days"),
@@ -91,19 +96,11 @@ def farm_profiles(farms: DataFrame, days: DataFrame, settings: Settings) -> Data
         F.expr("sum(IF(is_test, n_rows, 0)) AS n_test"),
         F.expr("sum(IF(is_test, 0, total_power)) / sum(IF(is_test, 0, n_rows)) AS fit_mean"),
         F.expr("collect_list(IF(is_test, utc_day, NULL)) AS test_days"),
-        F.expr("min_by(first_offer, day_index) AS first_offer"),
-        provider_union("providers").alias("providers"),
     )
     return (
         farms.join(totals, "asset_id", "left")
         .fillna(0, [*PAIR_COUNTS, "n_days", "n_test"])
-        .withColumns(
-            {
-                "n_fit": F.expr("n_rows - n_test"),
-                "status": training_verdict(settings),
-                "input_example": filled_features("first_offer.forecasts"),
-            }
-        )
+        .withColumns({"n_fit": F.expr("n_rows - n_test"), "status": training_verdict(settings)})
     )
 
 
@@ -118,7 +115,7 @@ def model_rows(pairs: DataFrame, profiles: DataFrame, settings: Settings) -> Dat
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The data of one training, stored once for all later steps: every farm's profile, and the ``pairs``."""
+    """The data of one training, stored once for all later steps: each farm's profile and signature, and the pairs."""
 
     farms: DataFrame
     pairs: DataFrame
@@ -128,8 +125,8 @@ class TrainingSet:
     def build(cls, source: Source, farms: DataFrame, as_of: datetime, settings: Settings) -> TrainingSet:
         """Read, validate and split the history of the farms, whose ids may repeat."""
         pairs = materialize(training_pairs(source, farms, as_of, settings))
-        days = day_profiles(pairs, settings)
-        return cls(materialize(farm_profiles(farms.select("asset_id").distinct(), days, settings)), pairs, settings)
+        profiles = farm_profiles(farms.select("asset_id").distinct(), day_profiles(pairs, settings), settings)
+        return cls(materialize(profiles.join(signatures(pairs), "asset_id", "left")), pairs, settings)
 
     @cached_property
     def rows(self) -> DataFrame:

@@ -10,7 +10,7 @@ from fleetblend.operators.farms import of_assets
 from fleetblend.operators.forecasts import ISSUE_KEY, forecast_history
 from fleetblend.operators.readings import reading_history
 from fleetblend.operators.relational import repeated
-from fleetblend.operators.training_set import active_providers, day_profiles, farm_profiles, training_pairs
+from fleetblend.operators.training_set import day_profiles, farm_profiles, signatures, training_pairs
 from fleetblend.plans.scenario import DEFAULT, Scenario
 from fleetblend.sources.scratch import materialize
 
@@ -30,21 +30,22 @@ def scan_actuals(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT)
 def training_rows(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT) -> DataFrame:
     """One row for each offer and each reading of its target, with gaps filled and the reading unchecked."""
     pairs = materialize(_farms_and_pairs(spark, folder, scenario)[1])
-    rows = pairs.join(active_providers(pairs), "asset_id")
+    rows = pairs.join(signatures(pairs).select("asset_id", "providers"), "asset_id")
     return repeated(rows.select(*ISSUE_KEY, "providers", filled_features().alias("features"), "power_real", "weight"))
 
 
 def training_status(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT) -> DataFrame:
     """Whether each farm's data is fit for training, and if not, the first reason."""
-    profiles = _profiles(spark, folder, scenario)
+    farms, pairs = _farms_and_pairs(spark, folder, scenario)
+    profiles = farm_profiles(farms, day_profiles(pairs, scenario.settings), scenario.settings)
     return profiles.select("asset_id", "status", "n_rows", "n_days", "n_out_of_range", "n_missing")
 
 
 def model_signatures(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT) -> DataFrame:
     """The providers that each farm's model would take, and its first row as an example of the input."""
-    profiles = _profiles(spark, folder, scenario).where("providers IS NOT NULL")
+    found = signatures(_farms_and_pairs(spark, folder, scenario)[1])
     times = ["first_offer.available_date", "first_offer.prediction_date"]
-    return profiles.select("asset_id", "providers", *times, "input_example")
+    return found.select("asset_id", "providers", *times, "input_example")
 
 
 def split_by_day(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT) -> DataFrame:
@@ -81,8 +82,3 @@ def _farms_and_pairs(spark: SparkSession, folder: str, scenario: Scenario) -> tu
     client = scenario.client(spark, folder)
     farms = client.farms()
     return farms, training_pairs(client.source, farms, scenario.as_of, scenario.settings)
-
-
-def _profiles(spark: SparkSession, folder: str, scenario: Scenario) -> DataFrame:
-    farms, pairs = _farms_and_pairs(spark, folder, scenario)
-    return farm_profiles(farms, day_profiles(pairs, scenario.settings), scenario.settings)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from fleetblend.jobs.predict import predict
 from fleetblend.jobs.train import train
 from fleetblend.operators import forecasts
+from fleetblend.operators.farms import select_farms
 from fleetblend.operators.readings import weighted
 from fleetblend.operators.relational import highest_as_of, repeated, running_total
-from fleetblend.operators.training_set import model_rows, pair_with_readings
+from fleetblend.operators.training_set import day_profiles, model_rows, pair_with_readings, training_pairs
 from fleetblend.plans import accuracy, audits, experiments, intake, model_store, prediction_inputs, training_data
 from fleetblend.session import RUNTIME_DEFAULTS
 from fleetblend.settings import Settings
@@ -52,6 +53,12 @@ def test_raw_forecasts_are_never_shuffled_and_a_small_fleet_filters_them_first(s
     assert re.search("LeftSemi.*HashAggregate", steps_before_first_shuffle(spark))
 
 
+def test_farm_days_are_added_up_without_sorting_their_pairs(spark, odd_dir):
+    source, settings = ParquetSource(spark, odd_dir), Settings()
+    days = day_profiles(training_pairs(source, select_farms(source, settings), START, settings), settings)
+    assert not re.search("ObjectHashAggregate|SortAggregate", plan_of(days))
+
+
 def test_filters_and_column_lists_reach_the_scans(spark, odd_dir):
     plan = plan_of(prediction_inputs.prediction_features(spark, odd_dir))
     assert "GreaterThanOrEqual(prediction_date" in plan and "LessThanOrEqual(prediction_date" in plan
