@@ -40,7 +40,9 @@ def filled_features(forecasts: str = "forecasts", providers: str = "providers")
     Providers outside the list have no influence.
     """
     filled = _let("mean", _mean("array_compact(own)"), "transform(own, value -> coalesce(value, mean, 0D))")
-    return F.expr(_let("own", _own_values(forecasts, providers), filled))
+    with_gaps = _let("own", _own_values(forecasts, providers), filled)
+    # Spark interprets lambdas, so a row that has just the listed providers is spared them.
+    return F.expr(f"IF(map_keys({forecasts}) = {providers}, map_values({forecasts}), {with_gaps})")
 
 
 def count_present(forecasts: str = "forecasts", providers: str = "providers") -> Column:
