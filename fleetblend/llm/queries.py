@@ -100,5 +100,6 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's numbers of unigram tokens and of pre-tokens, and the log-probability of those tokens."""
-    return count_tokens(read_table(spark, folder)).select("doc_id", "n_tokens", "n_pre_tokens", "log_probability")
+    """Each document's numbers of unigram tokens and of pre-tokens, and how likely its tokens and its text are."""
+    counted = count_tokens(read_table(spark, folder))
+    return counted.select("doc_id", "n_tokens", "n_pre_tokens", "log_probability", "log_likelihood")

@@ -1,8 +1,8 @@
 """Counting tokens under a unigram model, without ever producing them.
 
-The distinct pre-tokens of a few megabytes of text go into a trie. One pass down the trie gives every
-shared prefix the score and the length of its best segmentation (Kudo, 2018). The count stored at a
-word's terminal node then serves all its occurrences. Nothing is shuffled.
+The distinct pre-tokens of a few megabytes of text go into a trie. Going down the trie, every shared prefix
+gets its forward scores once: the sum over all its segmentations, and the score and length of the best one
+(Kudo, 2018). The count stored at a word's terminal node then serves all its occurrences. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from fleetblend.llm.vocabulary import PieceTrie, read_ranked_pieces
 from fleetblend.llm.words import pre_tokens
 from fleetblend.sources.schemas import BIGINT, DOUBLE, struct
 
-_COUNTS = struct(n_tokens=BIGINT, n_pre_tokens=BIGINT, log_probability=DOUBLE)
+_COUNTS = struct(n_tokens=BIGINT, n_pre_tokens=BIGINT, log_probability=DOUBLE, log_likelihood=DOUBLE)
 
 
 class UnigramModel:
@@ -40,9 +40,10 @@ class UnigramModel:
     def count(self, texts: pa.Array) -> pa.StructArray:
         """The columns of ``count_tokens`` for some texts."""
         words = pre_tokens(texts, max_bytes=MAX_WORD_BYTES)
-        at_terminals = self._best_segmentations(PrefixLattice(words.distinct, self.vocabulary))
-        n_tokens, score = (segment_sums(values.take(words.index), words.offsets) for values in at_terminals)
-        return pa.StructArray.from_arrays([n_tokens, np.diff(words.offsets), score], _COUNTS.names)
+        trie = PrefixLattice(words.distinct, self.vocabulary)
+        at_terminals = *self._best_segmentations(trie), trie.forward(self.log_probabilities)[trie.terminal]
+        n_tokens, best, total = (segment_sums(values.take(words.index), words.offsets) for values in at_terminals)
+        return pa.StructArray.from_arrays([n_tokens, np.diff(words.offsets), best, total], _COUNTS.names)
 
     def _best_segmentations(self, trie: PrefixLattice) -> tuple[np.ndarray, np.ndarray]:
         n_tokens, score = np.zeros(trie.n_nodes, np.int64), np.zeros(trie.n_nodes)
@@ -57,6 +58,7 @@ class UnigramModel:
 def count_tokens(docs: DataFrame, model: UnigramModel | None = None) -> DataFrame:
     """Add ``n_tokens`` and ``log_probability`` of each text's likeliest segmentation, and ``n_pre_tokens``.
 
+    ``log_likelihood`` is the log of the text's probability summed over all its segmentations.
     Of equally likely segmentations, the one with the fewest tokens counts. A null or empty text has
     zeros. No piece spans the joint in a run of more than ``MAX_WORD_BYTES`` bytes. Repeated rows are
     each counted, other columns pass through unless replaced, and an empty table stays empty.

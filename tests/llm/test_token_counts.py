@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -30,23 +31,25 @@ def count_by_hand(model):
     scores = dict(zip(read_ranked_pieces("byte_bpe_50k.tiktoken"), model.log_probabilities))
 
     @cache
-    def best(word: bytes) -> tuple[float, int]:
-        found = [(0.0, 0)]
+    def segment(word: bytes) -> tuple[float, int, float]:
+        found, total = [(0.0, 0)], [0.0]
         for end in range(1, len(word) + 1):
             starts = [start for start in range(end) if word[start:end] in scores]
             found.append(max((found[start][0] + scores[word[start:end]], found[start][1] - 1) for start in starts))
-        return found[-1]
+            total.append(np.logaddexp.reduce([total[start] + scores[word[start:end]] for start in starts]))
+        return *found[-1], total[-1]
 
-    def count(text: str | None) -> tuple[int, int, float]:
+    def count(text: str | None) -> tuple[int, int, float, float]:
         runs = [run.encode() for run in regex.findall(PRE_TOKEN_PATTERN, text or "")]
-        words = [best(run[at : at + MAX_WORD_BYTES]) for run in runs for at in range(0, len(run), MAX_WORD_BYTES)]
-        return -sum(tokens for _, tokens in words), len(words), pytest.approx(sum(score for score, _ in words))
+        words = [segment(run[at : at + MAX_WORD_BYTES]) for run in runs for at in range(0, len(run), MAX_WORD_BYTES)]
+        best, tokens, total = np.reshape(words, (-1, 3)).sum(axis=0)
+        return -tokens, len(words), pytest.approx(best), pytest.approx(total)
 
     return count
 
 
 def counts(row: dict) -> tuple:
-    return row["n_tokens"], row["n_pre_tokens"], row["log_probability"]
+    return row["n_tokens"], row["n_pre_tokens"], row["log_probability"], row["log_likelihood"]
 
 
 def test_the_sample_is_counted_exactly_and_close_to_bpe(spark, sample_dir, sample_docs, count_by_hand, tokenizer):
@@ -54,7 +57,7 @@ def test_the_sample_is_counted_exactly_and_close_to_bpe(spark, sample_dir, sampl
     found = {doc_id: counts(row) for doc_id, row in by(result, "doc_id").items()}
     assert found == {doc_id: count_by_hand(doc["text"]) for doc_id, doc in sample_docs.items()}
     by_merging = sum(len(tokenizer.encode(doc["text"])) for doc in sample_docs.values())
-    assert sum(n_tokens for n_tokens, _, _ in found.values()) == pytest.approx(by_merging, rel=0.05)
+    assert sum(n_tokens for n_tokens, *_ in found.values()) == pytest.approx(by_merging, rel=0.05)
     assert "Exchange" not in plan_of(result)
 
 
@@ -75,6 +78,13 @@ def test_the_likeliest_segmentation_counts_and_a_tie_goes_to_the_shorter():
     assert model.count(pa.array(["ab", "cd"])).field("n_tokens").to_pylist() == [1, 2]
 
 
+def test_the_likelihood_adds_up_all_segmentations():
+    model = UnigramModel([*BYTES, b"ab", b"bc"], np.log([0.002] * 256 + [0.1, 0.2]))
+    (counted,) = model.count(pa.array(["abc"])).to_pylist()
+    assert np.exp(counted["log_probability"]) == pytest.approx(0.002 * 0.2)
+    assert np.exp(counted["log_likelihood"]) == pytest.approx(0.002**3 + 0.1 * 0.002 + 0.002 * 0.2)
+
+
 def test_words_share_the_nodes_of_their_prefixes(model):
     trie = PrefixLattice(pa.array([b"there", b"the", b"then", b"to"]), model.vocabulary)
     assert trie.n_nodes == len({"", "t", "th", "the", "ther", "there", "then", "to"})
