@@ -1,17 +1,21 @@
 """Cutting a corpus into runs of consecutive ``doc_id`` that hold about equally much text.
 
 Unlike those of ``repartitionByRange``, these ranges follow from the rows alone. Work that depends on
-them gives the same result in every run, however the table is partitioned.
+them gives the same result in every run, however the table is partitioned. An id, null included, whose
+rows would fill several ranges is *crowded*, and gets that many.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetblend.llm.batches import whole_text
+from fleetblend.operators.relational import join_null_safe
 from fleetblend.sources.scratch import materialize, scratch_scope
 
 RANGE_BYTES = 2 << 20
@@ -19,33 +23,59 @@ MAX_RANGES = 50_000
 
 _DRAWS_PER_RANGE = 16
 _BYTES_PER_ROW = 16
+_COPIES_AT_ONCE = 4_096
+_ORDER = ["id_range", "doc_id", "text"]
+
+
+def in_ranges(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """``(id_range, doc_id, text)`` for every row. Each range lies in one partition, sorted by these columns."""
+    doc_id, starts = F.col("doc_id").cast("long"), range_starts(docs, range_bytes)
+    rows = docs.select(range_of(doc_id, starts), doc_id, whole_text()).toDF(*_ORDER)
+    crowded = [(key, n_ranges) for key, n_ranges in Counter([None, *starts]).items() if n_ranges > 1]
+    if not crowded:
+        return deal_out(rows, starts).sortWithinPartitions(*_ORDER)
+
+    # There are fewer crowded ids than ranges.
+    shares = F.broadcast(docs.sparkSession.createDataFrame(crowded, "doc_id long, n_ranges long"))
+    others = join_null_safe(rows, shares, ["doc_id"], "left_anti").withColumn("copies", F.lit(1))
+    return (
+        deal_out(others.unionByName(_spread(join_null_safe(rows, shares, ["doc_id"]))), starts)
+        .sortWithinPartitions(*_ORDER)
+        .withColumn("remaining", F.expr(f"explode(sequence(copies, 1L, -{_COPIES_AT_ONCE}L))"))
+        .withColumn("copy", F.expr(f"explode(sequence(1L, least(remaining, {_COPIES_AT_ONCE})))"))
+        .select(*_ORDER)
+    )
 
 
-def range_starts(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> list[int]:
-    """The ascending ids of the documents that open the second and all later ranges.
+def range_starts(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> list[int | None]:
+    """The ascending ids, null first, that open the second and all later ranges. A crowded id opens several.
 
     There are at most ``MAX_RANGES`` of them; the ranges of a larger corpus are longer instead.
     """
     size = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long") + _BYTES_PER_ROW
+    by_id = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     with scratch_scope(docs.sparkSession):
-        sizes = materialize(docs.select(F.col("doc_id").cast("long"), size.alias("size")).dropna())
+        sizes = materialize(by_id.agg(F.sum(size).alias("size"), F.count("*").alias("n_rows")))
         total = sizes.agg(F.sum("size")).first()[0] or 0
-        bytes_per_draw = max(range_bytes, 2 * total // MAX_RANGES) // _DRAWS_PER_RANGE + 1
-        drawn = sizes.where(F.pmod(F.xxhash64("doc_id"), F.lit(bytes_per_draw)) < F.col("size"))
-        ids = drawn.select("doc_id").distinct().orderBy("doc_id").limit(MAX_RANGES * _DRAWS_PER_RANGE).toArrow()
-    return ids["doc_id"].to_pylist()[_DRAWS_PER_RANGE::_DRAWS_PER_RANGE]
-
-
-def range_of(doc_id: Column, starts: Sequence[int]) -> Column:
-    """The number of the range that an id lies in, by binary search. A null id lies in range 0."""
-    table = starts_array(starts)
-    steps = F.array(*(F.lit(1 << bit) for bit in range(len(starts).bit_length(), -1, -1)))
-    return F.aggregate(
+        per_draw = max(range_bytes, 2 * total // MAX_RANGES) // _DRAWS_PER_RANGE + 1
+        by_size = f"(size + pmod(xxhash64(doc_id), {per_draw})) div {per_draw}"
+        drawn = sizes.selectExpr("doc_id", f"least({by_size}, n_rows * {_DRAWS_PER_RANGE}) AS n").where("n > 0")
+        found = drawn.orderBy("doc_id").limit(MAX_RANGES * _DRAWS_PER_RANGE).toArrow()
+    draws = [key for key, n in zip(*found.to_pydict().values()) for _ in range(n)]
+    return draws[_DRAWS_PER_RANGE::_DRAWS_PER_RANGE]
+
+
+def range_of(doc_id: Column, starts: Sequence[int | None]) -> Column:
+    """The number of the range that an id lies in, by binary search. For a crowded id it is the last of them."""
+    ids = [start for start in starts if start is not None]
+    table, steps = starts_array(ids), F.array(*(F.lit(1 << bit) for bit in range(len(ids).bit_length(), -1, -1)))
+    passed = F.aggregate(
         steps, F.lit(0), lambda found, step: found + F.when(F.get(table, found + step - 1) <= doc_id, step).otherwise(0)
     )
+    return passed + (len(starts) - len(ids))
 
 
-def deal_out(rows: DataFrame, starts: Sequence[int]) -> DataFrame:
+def deal_out(rows: DataFrame, starts: Sequence[int | None]) -> DataFrame:
     """Send the ``id_range`` values to the tasks in turn. Hashing would give some tasks several times their share."""
     spark = rows.sparkSession
     wanted = max(len(starts) + 1, spark.sparkContext.defaultParallelism)
@@ -55,3 +85,15 @@ def deal_out(rows: DataFrame, starts: Sequence[int]) -> DataFrame:
 def starts_array(starts: Sequence[int]) -> Column:
     """The starts as one constant, rather than as one expression each."""
     return F.from_json(F.lit(json.dumps(list(starts))), "array<long>")
+
+
+def _spread(crowded: DataFrame) -> DataFrame:
+    """Deal each text's copies round its id's ``n_ranges``, from one chosen by hash. They travel as a count."""
+    texts = crowded.groupBy(*_ORDER, "n_ranges").agg(F.count("*").alias("n"))
+    first = texts.withColumn("first", F.pmod(F.xxhash64("text"), "n_ranges"))
+    return first.withColumn("turn", F.expr("explode(sequence(0L, least(n, n_ranges) - 1))")).selectExpr(
+        "int(id_range - (first + turn) % n_ranges) AS id_range",
+        "doc_id",
+        "text",
+        "(n - turn - 1) div n_ranges + 1 AS copies",
+    )

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetblend.llm.batches import SLICE_BYTES, binary_array, byte_view, ranges, whole_text
+from fleetblend.llm.batches import SLICE_BYTES, binary_array, byte_view, ranges
 from fleetblend.llm.bpe import TOKEN_ID, BpeCodec
-from fleetblend.llm.id_ranges import RANGE_BYTES, deal_out, range_of, range_starts
+from fleetblend.llm.id_ranges import RANGE_BYTES, in_ranges
 from fleetblend.models.arrow import one_batch, sorted_groups
 from fleetblend.sources.schemas import BIGINT, BINARY, struct
 
@@ -65,12 +65,10 @@ def pack(
 
     A null or empty text is the end id alone, and a long one spans many sequences. Rows with a null
     ``doc_id`` come first. Rows that share an id, repeated rows too, are all packed, in the order of
-    their texts. Other columns are ignored, and an empty table gives no pieces.
+    their texts; if they fill several ranges, they are shared out among these first. Other columns are
+    ignored, and an empty table gives no pieces.
     """
-    doc_id, starts = F.col("doc_id").cast("long"), range_starts(docs, range_bytes)
-    ranged = docs.select(range_of(doc_id, starts).alias("id_range"), doc_id.alias("doc_id"), whole_text().alias("text"))
-    in_order = deal_out(ranged, starts).sortWithinPartitions("id_range", "doc_id", "text")
-    return in_order.mapInArrow(_Packer(codec, rules).pack_partition, PIECES)
+    return in_ranges(docs, range_bytes).mapInArrow(_Packer(codec, rules).pack_partition, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, length: int = PackingRules.length, pad_id: int = 0) -> DataFrame:

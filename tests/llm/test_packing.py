@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 from itertools import accumulate, combinations, groupby, pairwise
 
 import numpy as np
 import pytest
 
 from fleetblend.llm import queries
-from fleetblend.llm.id_ranges import range_of, range_starts
+from fleetblend.llm.id_ranges import in_ranges, range_of, range_starts
 from fleetblend.llm.packing import PackingRules, assemble_sequences, cheapest_cuts, pack
 from tests.compare import records
 from tests.llm.corpus import documents, odd_rows, prose
@@ -97,6 +98,27 @@ def test_ranges_are_even_however_the_ids_are_spread(spark):
     assert sorted(sizes) == list(range(len(starts) + 1)) and max(sizes.values()) < 2_000
 
 
+@pytest.mark.parametrize("crowded_id", ["NULL", "7001"])
+@pytest.mark.parametrize("crowded_text", ["'copy'", "string(id)"])
+def test_an_id_with_a_third_of_the_rows_is_shared_out(spark, crowded_id, crowded_text):
+    columns = f"IF(id % 3 = 0, {crowded_id}, id) AS doc_id", f"IF(id % 3 = 0, {crowded_text}, 'word') AS text"
+    docs = spark.range(15_000).selectExpr(*columns)
+    rows = sorted(in_ranges(docs, 10_000).collect(), key=lambda row: row.id_range)
+    assert Counter(row[1:] for row in rows) == Counter(map(tuple, docs.collect()))
+    assert max(Counter(row.id_range for row in rows).values()) < 1_200
+    ids = [-1 if row.doc_id is None else row.doc_id for row in rows]
+    assert ids == sorted(ids)
+
+
+def test_the_copies_of_a_crowded_id_are_all_packed_however_they_are_partitioned(spark, codec, tokenizer):
+    docs = spark.range(20_002).selectExpr("CASE id WHEN 0 THEN 1 WHEN 1 THEN 9 ELSE 5 END AS doc_id", "'a b.' AS text")
+    first, second = (in_sequences(pack(rows, codec, range_bytes=100_000)) for rows in (docs, docs.repartition(3)))
+    assert first == second and len({own[0]["sequence_id"] >> 40 for own in first}) >= 3
+    expected = [(doc_id, ids_of(tokenizer, "a b.")) for doc_id in (1, 5, 9)]
+    pieces = [(piece["doc_id"], unpacked(piece)) for own in first for piece in own]
+    assert pieces == [expected[0], *[expected[1]] * 20_000, expected[2]]
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, codec, tokenizer):
     texts = ["a b c d e f g h", "a b c d e f g"]
     pieces = pack(documents(spark, texts), codec, PackingRules(length=12))
