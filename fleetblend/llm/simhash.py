@@ -79,17 +79,18 @@ def drop_near_duplicates(docs: DataFrame, rules: SimHashRules = SimHashRules())
 def near_pairs(points: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:
     """Each pair ``(a, b)``, ``a < b``, of distinct ``fingerprint`` values within the distance, exactly once.
 
-    Of the shortest grid paths from ``a`` to ``b``, one goes through the segments in ascending order.
-    The pair counts only in the middle cell of that path.
+    A pair may meet in several cells. It counts only in that of the fingerprint halfway between the
+    two, which is ``a`` with the lowest of the differing bits flipped.
     """
-    reach = _cells_within(points, (rules.max_distance + 1) // 2, rules.segment_bits)
-    rest = _cells_within(points, rules.max_distance // 2, rules.segment_bits) if rules.max_distance % 2 else reach
-    halfway = "size(a_moves) - size(b_moves) IN (0, 1)"
-    last, first = "array_max(a_moves)", "array_min(b_moves)"
-    ascending = f"coalesce({last} div 2 <= {first} div 2 AND {last} != {first}, true)"
-    met = reach.toDF("cell", "a", "a_moves").join(rest.toDF("cell", "b", "b_moves"), "cell")
-    candidates = met.where(f"a < b AND {halfway} AND {ascending}")
-    return candidates.where(f"bit_count(a ^ b) <= {rules.max_distance:d}").select("a", "b")
+    further, nearer = (rules.max_distance + 1) // 2, rules.max_distance // 2
+    reach = _cells_within(points, further, rules.segment_bits)
+    rest = reach if nearer == further else _cells_within(points, nearer, rules.segment_bits)
+    unflipped = differing = F.col("a").bitwiseXOR(F.col("b"))
+    for _ in range(further):
+        unflipped = unflipped.bitwiseAND(F.coalesce(F.try_subtract(unflipped, F.lit(1)), F.lit(0)))
+    is_halfway = F.col("cell") == _cell_of(F.col("b").bitwiseXOR(unflipped), rules.segment_bits)
+    candidates = reach.toDF("cell", "a").join(rest.toDF("cell", "b"), "cell").where("a < b")
+    return candidates.where((F.bit_count(differing) <= rules.max_distance) & is_halfway).select("a", "b")
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -117,30 +118,42 @@ def _components(prints: DataFrame, key: str, rules: SimHashRules) -> DataFrame:
     return points.join(leaders, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "fingerprint"))
 
 
+def _cell_of(fingerprint: Column, segment_bits: int) -> Column:
+    """Every segment's number of ones, in that segment's own bits. Neighbouring counts are added in pairs."""
+
+    def halves(counts: Column, width: int) -> tuple[Column, Column]:
+        lower = F.lit((2**64 - 1) // (2**width + 1))
+        return counts.bitwiseAND(lower), F.shiftrightunsigned(counts, width).bitwiseAND(lower)
+
+    # Sum and carry are set apart, since a carry into the sign bit would be an overflow.
+    low, high = halves(fingerprint, 1)
+    cell = low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
+    for level in range(1, segment_bits.bit_length() - 1):
+        low, high = halves(cell, 2**level)
+        cell = low + high
+    return cell
+
+
 def _cells_within(points: DataFrame, radius: int, segment_bits: int) -> DataFrame:
-    """``(cell, fingerprint, moves)`` for each grid cell within a Manhattan ``radius`` of each point.
+    """``(cell, fingerprint)``, once for each grid cell within a Manhattan ``radius`` of each point.
 
-    A cell holds every segment's count in that segment's own bits. Move ``2s`` lowers the count of
-    segment ``s`` and move ``2s + 1`` raises it. The moves to a cell are listed in ascending order.
+    Move ``2s`` lowers the count of segment ``s``, move ``2s + 1`` raises it, and move -1 ends a path.
+    Paths go through the segments in ascending order, so just one leads to each cell.
     """
-    mask = f"{(1 << segment_bits) - 1}L"
-    counts = (
-        f"shiftleft(bigint(bit_count(shiftright(fingerprint, {shift}) & {mask})), {shift})"
-        for shift in range(0, 64, segment_bits)
-    )
-    cells = points.selectExpr(f"{' | '.join(counts)} AS cell", "fingerprint", "CAST(array() AS array<byte>) AS moves")
+    own_cell = _cell_of(F.col("fingerprint"), segment_bits)
+    cells = points.select(own_cell.alias("cell"), "fingerprint", F.lit(-2).alias("last_move"))
     shift = f"int(move div 2) * {segment_bits}"
-    count = f"(shiftright(cell, {shift}) & {mask})"
+    count = f"(shiftright(cell, {shift}) & {(1 << segment_bits) - 1}L)"
     changed = f"({count} + move % 2 * 2 - 1)"
-    goes_on = "coalesce(move = array_max(moves) OR move div 2 > array_max(moves) div 2, true)"
-    for taken in range(radius):
+    goes_on = "last_move != -1 AND (move = last_move OR move div 2 > last_move div 2)"
+    for _ in range(radius):
         cells = (
             cells.withColumn("move", F.expr(f"explode(sequence(-1, {2 * 64 // segment_bits - 1}))"))
-            .where(f"move < 0 OR size(moves) = {taken} AND {goes_on} AND {changed} BETWEEN 0 AND {segment_bits}")
+            .where(f"move < 0 OR {goes_on} AND {changed} BETWEEN 0 AND {segment_bits}")
             .selectExpr(
                 f"IF(move < 0, cell, cell ^ shiftleft({count} ^ {changed}, {shift})) AS cell",
                 "fingerprint",
-                "IF(move < 0, moves, concat(moves, array(tinyint(move)))) AS moves",
+                "move AS last_move",
             )
         )
-    return cells
+    return cells.drop("last_move")

@@ -13,6 +13,7 @@ import xxhash
 from fleetblend.llm import queries
 from fleetblend.llm.components import connected_components
 from fleetblend.llm.simhash import SimHashRules, drop_near_duplicates, find_near_duplicates, near_pairs, simhash
+from fleetblend.sources.scratch import materialize
 from tests.compare import by, plan_of, records
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.odd_fleet import frame
@@ -57,6 +58,12 @@ def test_the_grid_finds_every_near_pair_once(spark, max_distance, segment_bits):
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(pairs))
 
 
+def test_both_sides_of_the_grid_join_share_one_shuffle(no_broadcast):
+    points = materialize(no_broadcast.range(2_000).selectExpr("xxhash64(id div 2) ^ (id % 2 * 5) AS fingerprint"))
+    pairs = near_pairs(points)
+    assert len(pairs.collect()) == 1_000 and "ReusedExchange" in plan_of(pairs)
+
+
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     draw, session = random.Random(0), spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "60")
