@@ -66,25 +66,22 @@ def highest_as_of(
 ) -> DataFrame:
     """Give each distinct probe the highest ``value`` among its key's events up to its own time.
 
-    Probes before the first event drop out. The history is condensed to one value per key and
-    day, so a probe meets only that value and the events of its own day.
+    Probes before the first event drop out. Probes and events are never paired: they are sorted together
+    within one day of one key, and each day opens with the highest value of the days before it.
     """
-    probes = probes.withColumn("_day", epoch_day(probe_time))
-    events = events.select(key, epoch_day(event_time).alias("_day"), event_time, value)
+    moments = events.groupBy(key, F.col(event_time).alias("_time")).agg(F.max(value).alias(value))
+    asked = probes.withColumns({"_time": F.col(probe_time), "_is_probe": F.lit(True)})
+    timeline = union_all([asked, moments]).dropna(subset=[key, "_time"]).withColumn("_day", epoch_day("_time"))
     earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     at_midnight = (
-        union_all([events, probes.select(key, "_day")])
-        .groupBy(key, "_day")
-        .agg(F.max(value).alias(value))
-        .withColumn(value, F.max(value).over(earlier_days))
-        .where(F.col(value).isNotNull())
+        timeline.groupBy(key, "_day").agg(F.max(value).alias(value)).withColumn(value, F.max(value).over(earlier_days))
     )
+    so_far = Window.partitionBy(key, "_day").orderBy(F.asc_nulls_first("_time"))
     return (
-        probes.join(union_all([events, at_midnight]), [key, "_day"])
-        .where(f"{event_time} IS NULL OR {event_time} <= {probe_time}")
-        .groupBy(*probes.columns)
-        .agg(F.max(value).alias(value))
-        .drop("_day")
+        union_all([timeline, at_midnight])
+        .withColumn(value, F.max(value).over(so_far))
+        .where(F.col("_is_probe") & F.col(value).isNotNull())
+        .select(*probes.columns, value)
     )
 
 

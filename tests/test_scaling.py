@@ -152,3 +152,12 @@ def test_the_highest_value_as_of_a_time_equals_brute_force(spark):
     earlier = {(key, asked): [v for k, time, v in events if k == key and time <= asked] for key, asked in probes}
     expected = [{"key": key, "asked": asked, "value": max(seen)} for (key, asked), seen in earlier.items() if seen]
     assert_same_rows(found, expected)
+
+
+def test_probes_are_not_paired_with_the_events_of_a_busy_day(spark):
+    events = spark.range(80_000).selectExpr("1 AS key", "timestamp_seconds(id div 2) AS happened", "id AS value")
+    undated = spark.range(1).selectExpr("1 AS key", "timestamp(NULL) AS happened", "999999 AS value")
+    probes = spark.range(-5, 40_000).selectExpr("1 AS key", "timestamp_seconds(id) AS asked", "id")
+    found = highest_as_of(probes, events.union(undated), "key", "asked", "happened", "value")
+    assert "Join" not in plan_of(found)
+    assert tuple(found.selectExpr("count(*)", "count_if(value = 2 * id + 1)").first()) == (40_000, 40_000)
