@@ -20,13 +20,17 @@ from fleetblend.models.arrow import column
 from fleetblend.models.bootstrap import scrambled
 from fleetblend.sources.scratch import materialize
 
+# Edges that lie a few to a task hardly contract, so the last passes gather them into full batches.
+_MIN_EDGES_PER_TASK = 10_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, leader)`` for every end of the edges ``(a, b)``. Nodes share a leader if and only if connected."""
     edges, passes = materialize(edges.select("a", "b")), []
-    while not edges.isEmpty():
+    while n_edges := edges.count():
         solve = partial(_solve_batches, seed=len(passes) + 1)
-        stars = materialize(edges.mapInArrow(solve, "node long, centre long, rank long"))
+        gathered = edges.coalesce(n_edges // _MIN_EDGES_PER_TASK + 1)
+        stars = materialize(gathered.mapInArrow(solve, "node long, centre long, rank long"))
         leaders = materialize(stars.groupBy("node").agg(F.min_by("centre", "rank").alias("leader")))
         passes.append(leaders)
         contracted = (
