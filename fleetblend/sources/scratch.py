@@ -35,10 +35,10 @@ class ScratchFolder:
         self._fs.mkdirs(self._created)
         self._fs.deleteOnExit(self._created)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, large_rows: bool = False) -> DataFrame:
         """Write the rows here, and read them from here for as long as the folder exists."""
         path = f"{self.path}/{uuid4().hex}"
-        write_parquet(rows, path)
+        write_parquet(rows, path, large_rows=large_rows)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def remove(self) -> None:
@@ -65,10 +65,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Compute the rows once and read them from shared storage from here on.
 
     Unlike a checkpoint, the written table lets later steps prune columns, and tells the planner
-    its true size when it decides what to broadcast.
+    its true size when it decides what to broadcast. Say ``large_rows`` if one row may take megabytes.
     """
-    return (_current.get() or ScratchFolder(rows.sparkSession)).store(rows)
+    return (_current.get() or ScratchFolder(rows.sparkSession)).store(rows, large_rows)

@@ -69,7 +69,12 @@ def test_filters_and_column_lists_reach_the_scans(spark, odd_dir):
 @pytest.mark.parametrize(("job", "columns"), [(train, ["asset_id", "farm_id"]), (predict, ["asset_id"])])
 def test_the_ids_of_requested_assets_reach_the_scans_of_history(spark, odd_dir, scenario, monkeypatch, job, columns):
     plans, write = [], scratch.write_parquet
-    monkeypatch.setattr(scratch, "write_parquet", lambda rows, path: (plans.append(plan_of(rows)), write(rows, path)))
+
+    def noting_the_plan(rows, path, **options):
+        plans.append(plan_of(rows))
+        write(rows, path, **options)
+
+    monkeypatch.setattr(scratch, "write_parquet", noting_the_plan)
     job(scenario.client(spark, odd_dir, copy_models=True), None, [PLAIN, LARGE], START)
     pushed = re.findall(r"(?:power_forecast_data|farm_data_power_real).parquet\]\nPushedFilters: (.*)", "".join(plans))
     assert sorted({re.search(r"In\((\w+), \[1,7\]\)", filters)[1] for filters in pushed}) == columns
