@@ -6,15 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetblend.llm import bpe
+from fleetblend.llm.best_fit import assign_slots, cut_into_pieces
+from fleetblend.llm.centroids import cluster, quantize
 from fleetblend.llm.exact_dedup import find_exact_duplicates
 from fleetblend.llm.html_extraction import common_layouts, extract_main_text, label_by_markup, train_extractor
 from fleetblend.llm.language_id import identify_languages, train_language_model
+from fleetblend.llm.lexical_search import build_index, search
 from fleetblend.llm.packing import pack
 from fleetblend.llm.sampling import is_held_out
 from fleetblend.llm.secret_scan import RANDOM, find_secrets
 from fleetblend.llm.simhash import find_near_duplicates
 from fleetblend.llm.token_counts import count_tokens
 from fleetblend.llm.toxicity import score_toxicity, train_toxicity_model
+from fleetblend.llm.word_bpe import WordBpeEncoder
 
 EXACT_DEDUP_SQL = """
 SELECT doc_id,
@@ -26,6 +30,63 @@ FROM documents
 WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
+_CLUSTERING_ROUND_SQL = """,
+assigned_{this} AS MATERIALIZED (
+    SELECT vec_id, point, cluster, centroid,
+           list_sum([(point[i] - centroid[i]) * (point[i] - centroid[i]) FOR i IN range(1, 65)])::BIGINT AS distance
+    FROM points, centroids_{this}
+    QUALIFY row_number() OVER (PARTITION BY number ORDER BY distance, cluster) = 1),
+means_{this} AS (
+    SELECT cluster, list(mean ORDER BY i) AS centroid
+    FROM (SELECT cluster, i, sum(point[i]) AS total, count(*) AS n, ((total - (total % n + n) % n) // n)::BIGINT AS mean
+          FROM assigned_{this}, range(1, 65) slots(i) GROUP BY cluster, i)
+    GROUP BY cluster),
+centroids_{next} AS MATERIALIZED (
+    SELECT cluster, coalesce(moved.centroid, stayed.centroid) AS centroid
+    FROM centroids_{this} stayed LEFT JOIN means_{this} moved USING (cluster))"""
+
+CENTROID_CLUSTERING_SQL = f"""
+WITH points AS MATERIALIZED (
+    SELECT vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point,
+           row_number() OVER (ORDER BY sha256('1:' || vec_id) NULLS LAST, point) - 1 AS number
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+centroids_0 AS (SELECT number::INTEGER AS cluster, point AS centroid FROM points WHERE number < 16)
+{"".join(_CLUSTERING_ROUND_SQL.format(this=number, next=number + 1) for number in range(4))}
+SELECT vec_id, cluster, distance,
+       sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+       sum(distance) OVER ()::BIGINT AS inertia,
+       sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned_3
+"""
+
+LEXICAL_SEARCH_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT true AS is_document, row_number() OVER () AS number, doc_id AS id, text FROM documents
+    UNION ALL SELECT DISTINCT false, 0, item_id, text FROM benchmark),
+terms AS MATERIALIZED (
+    SELECT is_document, number, id, term, count(*) AS tf
+    FROM (SELECT *, unnest(regexp_extract_all(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts)
+    GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT number) AS n_documents, sum(tf) AS all_terms FROM terms WHERE is_document),
+gains AS (
+    SELECT number, id AS doc_id, term,
+           floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight,
+           25 + 75 * sum(tf) OVER (PARTITION BY number) * n_documents // all_terms AS m,
+           weight * (1000000000 * tf // (1000 * tf + 8 * m)) AS gain
+    FROM terms, corpus WHERE is_document),
+scores AS (
+    SELECT asked.id AS item_id, doc_id, sum(tf * gain)::BIGINT AS score
+    FROM terms asked JOIN gains USING (term) WHERE NOT is_document
+    GROUP BY asked.id, gains.number, doc_id)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id NULLS LAST)::INTEGER AS rank,
+       doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 10
+"""
+
 
 def read_table(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """One of the folder's tables."""
@@ -103,3 +164,21 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's numbers of unigram tokens and of pre-tokens, and how likely its tokens and its text are."""
     counted = count_tokens(read_table(spark, folder))
     return counted.select("doc_id", "n_tokens", "n_pre_tokens", "log_probability", "log_likelihood")
+
+
+def centroid_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster after three rounds of k-means, with distances and a digest of the centroid."""
+    clustered = cluster(quantize(read_table(spark, folder, "embeddings")))
+    digest = "sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256"
+    return clustered.selectExpr("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
+
+
+def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = cut_into_pieces(read_table(spark, folder), WordBpeEncoder())
+    return assign_slots(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(build_index(read_table(spark, folder)), read_table(spark, folder, "benchmark"))

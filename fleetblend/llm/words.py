@@ -20,6 +20,9 @@ from fleetblend.llm.batches import binary_array, byte_view, offsets_of, ranges
 PRE_TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 
+# The split pattern of the vocabularies that mark word ends. It drops white space and takes digits one by one.
+BARE_PRE_TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
+
 _LETTER, _DIGIT, _SYMBOL, _SPACE = range(4)
 _ASCII_KINDS = bytes(
     _LETTER if byte.isalpha() else _DIGIT if byte.isdigit() else _SPACE if byte.isspace() else _SYMBOL
@@ -60,8 +63,28 @@ def alphanumeric_words(texts: pa.Array) -> Words:
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
     continues[offsets] = False
-    starts, lasts = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:])
-    return _listed(binary_array(data[inside], offsets_of(lasts - starts + 1)), np.searchsorted(starts, offsets))
+    return _runs(data, offsets, inside, continues)
+
+
+def runs_between(texts: pa.Array, separators: bytes, reserved: Collection[bytes] = ()) -> Words:
+    """The longest runs without any of the ASCII ``separators``. A ``reserved`` string is a run of its own."""
+    data, offsets = byte_view(texts)
+    inside = np.frombuffer(bytearray(data).translate(bytes(byte not in separators for byte in range(256))), bool)
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = inside[1:] & inside[:-1]
+    continues[offsets] = continues[_find_reserved(data, offsets, reserved).ravel()] = False
+    return _runs(data, offsets, inside, continues)
+
+
+def bare_pre_tokens(texts: pa.Array) -> Words:
+    """The matches of ``BARE_PRE_TOKEN_PATTERN`` in each text."""
+    data, offsets = byte_view(texts)
+    kinds, is_edge = _byte_kinds(data), np.zeros(len(data) + 1, bool)
+    is_edge[offsets] = True
+    opens = is_edge.copy()
+    opens[1:-1] |= (kinds[1:] != kinds[:-1]) | (kinds[1:] == _DIGIT) & (data[1:] >> 6 != 0b10)
+    _set_contractions_apart(data, opens, is_edge)
+    return _runs(data, offsets, kinds != _SPACE, ~opens)
 
 
 def letter_pre_tokens(texts: pa.Array, max_bytes: int) -> Words:
@@ -75,6 +98,11 @@ def letter_pre_tokens(texts: pa.Array, max_bytes: int) -> Words:
     return Words(words.distinct.filter(is_used), index, offsets_of(kept)[words.offsets])
 
 
+def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, continues: np.ndarray) -> Words:
+    starts, lasts = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:])
+    return _listed(binary_array(data[inside], offsets_of(lasts - starts + 1)), np.searchsorted(starts, offsets))
+
+
 def _listed(words: pa.Array, offsets: np.ndarray) -> Words:
     listed = words.dictionary_encode()
     return Words(listed.dictionary, listed.indices.to_numpy().astype(np.intp), offsets)
@@ -103,7 +131,11 @@ def _word_openings(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     wide = np.flatnonzero(last_byte >= 0x80)
     last_space[wide] -= np.where(data[last_space[wide] - 1] >= 0xC0, 1, 2)
     opens[last_space] = True
+    _set_contractions_apart(data, opens, is_edge)
+    return opens
 
+
+def _set_contractions_apart(data: np.ndarray, opens: np.ndarray, is_edge: np.ndarray) -> None:
     apostrophes = np.flatnonzero((data == ord("'")) & opens[:-1])
     for contraction in _CONTRACTIONS:
         found = apostrophes
@@ -111,7 +143,6 @@ def _word_openings(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
             found = found[~is_edge[found + step]]
             found = found[data[found + step] == contraction[step]]
         opens[found + 1], opens[found + len(contraction)] = False, True
-    return opens
 
 
 def _byte_kinds(data: np.ndarray) -> np.ndarray:

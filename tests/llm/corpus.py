@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import zlib
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,3 +68,11 @@ def odd_rows() -> list[tuple]:
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     """The table with a text column under each of the ``CLASHING_NAMES``, and one whose name needs quoting."""
     return docs.withColumns({name: F.lit("own") for name in [*CLASHING_NAMES, "odd.name"]})
+
+
+def run_corpus_sql(folder: str, sql: str) -> pa.Table:
+    """Run SQL in DuckDB, with the folder's corpus tables as views."""
+    with duckdb.connect() as database:
+        for table in ("documents", "embeddings", "benchmark"):
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return database.sql(sql).to_arrow_table()
