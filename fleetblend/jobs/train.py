@@ -164,9 +164,7 @@ def _train_and_save(client: Client, runs: DataFrame, model_types: Sequence[str],
     accepted = outcomes.where("accepted").withColumn("client_name", F.lit(client.name))
 
     def if_accepted(fitted: DataFrame) -> DataFrame:
-        # The store joins by run id too, so the fitted models are shuffled once at most.
-        named = fitted.withColumnRenamed("label", "model_type").select("*", _run_id(client, model_types, as_of))
-        return named.drop(*_MODEL).join(accepted, "run_id")
+        return fitted.withColumnRenamed("label", "model_type").join(accepted, _MODEL)
 
     client.models.save_champions(if_accepted(fits.models), None if fits.parts is None else if_accepted(fits.parts))
     versions = client.registry(*model_types).versions.where(F.col("trained_at") == as_of)

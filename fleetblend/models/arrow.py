@@ -25,6 +25,11 @@ def one_batch(pieces: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.concat_batches(list(pieces))
 
 
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row as a batch of its own."""
+    return (batch.slice(index, 1) for batch in batches for index in range(len(batch)))
+
+
 def sorted_groups(
     batches: Iterable[pa.RecordBatch], key: Sequence[str]
 ) -> Iterator[tuple[dict, Iterator[pa.RecordBatch]]]:

@@ -1,11 +1,12 @@
-"""Bootstrap samples that need no coordination between the tasks that hold a farm's rows.
+"""Random samples of rows and features that need no coordination between the tasks that hold a farm's rows.
 
-Each row is drawn a Poisson number of times with mean 1 (Oza and Russell, 2001), by a hash of its key.
+Every draw is a hash of the tree's *salt* and of what is drawn. For a bootstrap sample, each row is drawn a
+Poisson number of times with mean 1 (Oza and Russell, 2001).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -13,18 +14,36 @@ import numpy as np
 _GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
+def tree_salts(numbers: Sequence[int], seed: int) -> np.ndarray:
+    """What sets the draws of each of the numbered trees apart."""
+    return scrambled(scrambled(np.array([seed])) + np.array(numbers, np.uint64))
+
+
 def poisson_draws(keys: np.ndarray, weight: np.ndarray, samples: Sequence[int], seed: int) -> np.ndarray:
     """For each of the numbered samples, how often each point of ``weight`` rows is drawn."""
-    salts = scrambled(scrambled(np.array([seed])) + np.array(samples, np.uint64))
-    uniform = (scrambled(keys.view(np.uint64) + salts[:, None]) >> 11) / 2**53
-    draws = np.empty(uniform.shape, np.int64)
-    for mean in np.unique(weight):
-        reach = 10 * int(mean**0.5) + 10
-        counts = np.arange(max(mean - reach, 0), mean + reach)
-        log_odds = np.log(mean / counts.clip(1)).cumsum()
-        cumulative, own = np.exp(log_odds - log_odds.max()).cumsum(), weight == mean
-        draws[:, own] = counts[np.searchsorted(cumulative / cumulative[-1], uniform[:, own])]
-    return draws
+
+    def odds(n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+        counts = _counts_around(n_rows)
+        return counts, n_rows / counts.clip(1)
+
+    return _draws(keys, weight, tree_salts(samples, seed), odds)
+
+
+def binomial_draws(keys: np.ndarray, weight: np.ndarray, samples: Sequence[int], seed: int, share: float) -> np.ndarray:
+    """As ``poisson_draws``, where each row is drawn once or not at all. Its chance is a ``share`` below 1."""
+
+    def odds(n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+        counts = _counts_around(int(n_rows * share))
+        counts = counts[counts <= n_rows]
+        return counts, (n_rows - counts + 1) / counts.clip(1) * share / (1 - share)
+
+    return _draws(keys, weight, tree_salts(samples, seed), odds)
+
+
+def drawn_features(salts: np.ndarray, width: int, count: int) -> np.ndarray:
+    """Whether each feature is among the ``count`` that are drawn, with a line per feature and a column per salt."""
+    lots = scrambled(salts + np.arange(width, dtype=np.uint64)[:, None])
+    return lots <= np.sort(lots, axis=0)[count - 1]
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -33,3 +52,20 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     mixed = (mixed ^ mixed >> 30) * _MIX_1
     mixed = (mixed ^ mixed >> 27) * _MIX_2
     return mixed ^ mixed >> 31
+
+
+def _counts_around(mean: int) -> np.ndarray:
+    reach = 10 * int(mean**0.5) + 10
+    return np.arange(max(mean - reach, 0), mean + reach)
+
+
+def _draws(keys: np.ndarray, weight: np.ndarray, salts: np.ndarray, odds: Callable) -> np.ndarray:
+    """``odds`` gives the possible counts for a weight, and how much likelier each is than the one before."""
+    uniform = (scrambled(keys.view(np.uint64) + salts[:, None]) >> 11) / 2**53
+    draws = np.empty(uniform.shape, np.int64)
+    for n_rows in np.unique(weight):
+        counts, ratios = odds(n_rows)
+        log_odds = np.log(ratios).cumsum()
+        cumulative, own = np.exp(log_odds - log_odds.max()).cumsum(), weight == n_rows
+        draws[:, own] = counts[np.searchsorted(cumulative / cumulative[-1], uniform[:, own])]
+    return draws

@@ -24,10 +24,8 @@ def learner_for(model_type: str, settings: Settings) -> Learner:
     A parameter that a built-in learner does not know raises ``TypeError``.
     """
     params = dict(settings.model_params.get(model_type, {}))
-    if model_type == FOREST:
-        return RandomForest(**{"random_state": settings.seed, **params})
-    if model_type == BOOSTED:
-        return BoostedTrees(**params)
+    if model_type in (FOREST, BOOSTED):
+        return (RandomForest if model_type == FOREST else BoostedTrees)(**{"random_state": settings.seed, **params})
     if model_type in settings.regressors:
         return PluginLearner(settings.regressors[model_type], params)
     raise UnknownModelType(f"no regressor is registered as {model_type!r}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +14,7 @@ from fleetblend.functions.values import rmse, rounded
 from fleetblend.models import linear
 from fleetblend.models.arrow import column, matrix
 from fleetblend.models.catalog import learners_for
-from fleetblend.models.learners import BoostedTrees, Learner, in_blocks, load_model
+from fleetblend.models.learners import BoostedTrees, Learner, Model, in_blocks
 from fleetblend.models.scoring import apply_to_shards
 from fleetblend.models.tasks import Fitted, fit_fleet
 from fleetblend.operators.relational import union_all
@@ -30,8 +30,8 @@ class Fits(NamedTuple):
     """Two rows for each ready farm and ``label``, kept apart because a model can be large.
 
     ``errors`` has the ``metrics`` as they are reported, with ``mae`` and ``rmse`` also as columns, or
-    a ``message`` if the farm failed. ``models`` has the columns of the fitted model. ``parts`` has the
-    trees that large forests link to, and is None if there are none.
+    a ``message`` if the farm failed. ``models`` has the fitted model, or its small columns and its address.
+    ``parts`` has the addresses of the trees that large forests link to, and is None if there are none.
     """
 
     errors: DataFrame
@@ -68,19 +68,20 @@ def importances(training: TrainingSet, learner: Learner) -> DataFrame:
 def loss_curves(training: TrainingSet, learner: BoostedTrees) -> DataFrame:
     """Per ready farm and ``n_trees``, the ``fit_rmse`` and ``test_rmse`` of its first so many trees."""
 
-    def stage_sums(shard: pa.RecordBatch, stored: pa.Table) -> pa.Table:
-        model, sums = load_model(stored), 0.0
+    def stage_sums(shard: pa.RecordBatch, stored: Iterator[Model]) -> pa.RecordBatch:
+        model, sums = next(stored), 0.0
         for rows in in_blocks(shard, model["trees"]):
             errors = learner.stages(model, matrix(rows, "features")) - column(rows, "power_real")
             sides = column(rows, "weight") * [~column(rows, "is_test"), column(rows, "is_test")]
             sums = sums + sides @ errors.T**2
         n_trees = np.arange(sums.shape[1])
-        return pa.table([np.full_like(n_trees, shard["asset_id"][0].as_py()), n_trees, *sums], _STAGE_SUMS.names)
+        farm = np.full_like(n_trees, shard["asset_id"][0].as_py())
+        return pa.record_batch([farm, n_trees, *sums], _STAGE_SUMS.names)
 
-    models = fit_fleet(training, learner, keep_models=True).models.select("asset_id", "intercept", "trees", "payload")
+    models = fit_fleet(training, learner, keep_models=True).models
     rows = training.rows.select("asset_id", *PAIR_IDENTITY, "features", "weight", "is_test")
     return (
-        apply_to_shards(rows, models, ["asset_id"], stage_sums, _STAGE_SUMS, training.settings.task_rows)
+        apply_to_shards(rows, models, None, ["asset_id"], stage_sums, _STAGE_SUMS, training.settings.task_rows)
         .join(training.farms, "asset_id")
         .groupBy("asset_id", F.expr("int(n_trees) AS n_trees"), "n_fit", "n_test")
         .agg(*(rounded(F.expr(f"sqrt(sum({side}) / n_{side})")).alias(f"{side}_rmse") for side in ("fit", "test")))

@@ -1,235 +1,292 @@
-"""Growing trees on farms whose rows do not fit one task (Panda et al., 2009).
+"""Growing trees on farms that are too much for one task.
 
-The rows stay where they are. For each level of the trees, Spark sums them by node, feature and split value,
-and picks every node's best split from its sums. These are the very sums that a task would form, so the
-trees are the same. Only the *crowns*, the parts of the trees that grow this way, are ever collected.
-A forest's crowns end where a node's rows fit a task, which then grows the subtree below it.
+Such a farm's points are binned and stored once, in compact blocks. Tasks are sent only the addresses of blocks
+and the numbers of trees, and they grow the same trees as a single task would:
+
+- A forest's trees are independent, so each task reads the farm's blocks and grows a few of them. Above
+  ``task_rows`` points it grows a tree's crown from histograms, and then the subtrees below it one by one.
+- Boosted trees follow one another, so a *gang* of tasks shares out the blocks instead. The members keep their
+  blocks and residuals from the first tree to the last, and exchange only histograms, all within one stage.
+- If even its blocks exceed a task, a forest's crowns are grown by a gang too. Only then are points shuffled
+  again, each to the subtrees that have drawn it, which is less data than those subtrees will be.
+
+Farms get members in proportion to their points, so one dominant farm has the whole cluster and a fleet of large
+farms has a task for each. A member that cannot hold all its blocks reads the others again for every pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
-from itertools import groupby
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from fleetblend.models.arrow import column, matrix
-from fleetblend.models.learners import BoostedTrees, Model, RandomForest, Scale
-from fleetblend.models.trees import LEAF, LINK, SplitRules, Trees, best_splits, split_values
-from fleetblend.sources.scratch import ScratchFolder, materialize
-
-# The farms that grow together are as many as keep their crowns to about this many nodes.
-_NODES_AT_ONCE = 2_000_000
-
-_NODE = ["asset_id", "tree", "node"]
-_SUMS = ["mass", "weight", "n_points"]
-_ADDRESS = ["part", "first_tree", "depth"]
-_HISTOGRAM = "asset_id long, tree long, node long, feature long, value float, mass long, weight long, n_points long"
-_SPLIT = "asset_id long, tree long, node long, feature long, threshold double, gain double, sides array<array<long>>"
-
-TreeLearner = RandomForest | BoostedTrees
-
-
-class LargeFarm(NamedTuple):
-    """The few figures of a farm that steer its growth."""
-
-    asset_id: int
-    width: int
-    n_points: int
-    scale: Scale
-
-
-class Crown:
-    """The top of one tree, with leaves in units. ``open`` nodes may still split, ``small`` ones are left to tasks."""
-
-    def __init__(self, width: int):
-        self.nodes, self.depths = [(LEAF, 0.0, LEAF, LEAF, 0.0)], [0]
-        self.open, self.small = [0], []
-        self.gain, self.n_splits = np.zeros((2, width))
-
-    def as_trees(self) -> Trees:
-        """The tree as far as it has grown."""
-        return Trees(np.array([len(self.nodes)]), *map(np.array, zip(*self.nodes)))
-
-    def add_level(self, splits: Sequence[Row], rules: SplitRules, task_points: int) -> None:
-        """Apply the best splits of all open nodes. As in a task, all left children are numbered first."""
-        made = [split for split in splits if split.gain]
-        for split in splits:
-            mass, weight, _ = map(sum, zip(*split.sides))
-            self.nodes[split.node] = _leaf(mass, weight, rules)
-        for left, split in enumerate(made, len(self.nodes)):
-            self.nodes[split.node] = (split.feature, split.threshold, left, left + len(made), 0.0)
-            self.gain[split.feature] += split.gain
-            self.n_splits[split.feature] += 1
-        self.open, depth = [], self.depths[-1] + 1
-        for mass, weight, n_points in (split.sides[side] for side in (0, 1) for split in made):
-            if depth < rules.max_depth and n_points > 1:
-                (self.open if n_points > task_points else self.small).append(len(self.nodes))
-            self.nodes.append(_leaf(mass, weight, rules))
-            self.depths.append(depth)
-
-
-def in_groups(profiles: DataFrame, learner: TreeLearner, task_rows: int) -> Iterator[list[LargeFarm]]:
-    """The profiled farms in groups that can grow together. There is at most one for every ``task_rows`` rows."""
-    figures = profiles.select("asset_id", F.size("providers"), "n_fit_pairs", "fit_lowest", "fit_highest", "n_fit")
-    group, n_nodes = [], 0
-    for farm in (LargeFarm(*row[:3], Scale(*row[3:])) for row in figures.collect()):
-        leaves = farm.n_points if isinstance(learner, BoostedTrees) else 2 * farm.n_points / task_rows
-        n_nodes += 2 * learner.n_estimators * min(leaves, 2.0 ** min(learner.rules.max_depth, 64))
-        group.append(farm)
-        if n_nodes >= _NODES_AT_ONCE:
-            yield group
-            group, n_nodes = [], 0
-    if group:
-        yield group
-
-
-def boost(rows: DataFrame, farms: Sequence[LargeFarm], learner: BoostedTrees, task_rows: int) -> Iterator[Model]:
-    """The boosted model of each farm from its fitting ``rows``. Residuals are stored anew after every tree."""
-    folder, points = ScratchFolder(rows.sparkSession), _in_units(rows, farms, task_rows)
-    totals = dict(points.groupBy("asset_id").agg(F.expr("sum(weight * units)")).collect())
-    means = {farm.asset_id: round(totals[farm.asset_id] / farm.scale.n_rows) for farm in farms}
-    points = points.select("asset_id", "key", "features", "weight", (F.col("units") - _by_farm(means)).alias("units"))
-    grown: dict[int, list[Crown]] = {farm.asset_id: [] for farm in farms}
-    for _ in range(learner.n_estimators):
-        outdated, folder = folder, ScratchFolder(rows.sparkSession)
-        points = folder.store(points)
-        outdated.remove()
-        for asset_id, crowns in _grow_crowns(points, farms, learner, n_trees=1, task_points=0).items():
-            grown[asset_id] += crowns
-        newest = {asset_id: crowns[-1].as_trees() for asset_id, crowns in grown.items()}
-        points = points.mapInArrow(partial(_subtract, newest, learner), points.schema)
-    folder.remove()
-    for asset_id, _, _, scale in farms:
-        trees = Trees.concat([crown.as_trees() for crown in grown[asset_id]])
-        gain, n_splits = sum(np.array([crown.gain, crown.n_splits]) for crown in grown[asset_id])
-        yield {"asset_id": asset_id, **learner.as_model(means[asset_id], trees, scale, gain, n_splits)}
-
-
-def divide_forests(
-    rows: DataFrame, farms: Sequence[LargeFarm], learner: RandomForest, task_rows: int
-) -> tuple[list[Model], DataFrame]:
-    """Each farm's crowns, whose small nodes link to numbered parts, and the fitting ``rows`` of every such part.
-
-    The rows gain the columns ``part``, ``first_tree`` and ``depth``.
-    """
-    points, models, routes = _in_units(rows, farms, task_rows), [], {}
-    grown = _grow_crowns(points, farms, learner, learner.n_estimators, task_rows)
-    for asset_id, _, _, scale in farms:
-        crowns = grown[asset_id]
-        for part, (crown, node) in enumerate((crown, node) for crown in crowns for node in crown.small):
-            crown.nodes[node] = (LINK, 0.0, part, 0, 0.0)
-        routes[asset_id] = [(crown.as_trees(), np.array(crown.depths)) for crown in crowns]
-        trees = learner.in_power(Trees.concat([crown.as_trees() for crown in crowns]), scale)
-        gains = [crown.gain for crown in crowns]
-        models.append({"asset_id": asset_id, "intercept": 0.0, "trees": trees, "first_tree": 0, "gains": gains})
-    routed = ", ".join([points.schema.toDDL(), *(f"{name} long" for name in _ADDRESS)])
-    return models, points.mapInArrow(partial(_route, routes, learner), routed).drop("units")
-
-
-def _grow_crowns(
-    points: DataFrame, farms: Sequence[LargeFarm], learner: TreeLearner, n_trees: int, task_points: int
-) -> dict[int, list[Crown]]:
-    """One pass over the points grows all trees of all farms by a level."""
-    crowns = {farm.asset_id: [Crown(farm.width) for _ in range(n_trees)] for farm in farms}
-    while any(crown.open for own in crowns.values() for crown in own):
-        growing = {
-            asset_id: {tree: (crown.as_trees(), crown.open) for tree, crown in enumerate(own) if crown.open}
-            for asset_id, own in crowns.items()
-        }
-        splits = (
-            points.mapInArrow(partial(_histograms, growing, learner), _HISTOGRAM)
-            .groupBy(*_NODE, "feature", "value")
-            .agg(*(F.sum(name).alias(name) for name in _SUMS))
-            .groupBy(*_NODE)
-            .applyInArrow(lambda histogram: _best_split(histogram, learner.rules), _SPLIT)
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from fleetblend.models.arrow import column, matrix, one_batch, single_rows, sorted_groups
+from fleetblend.models.bins import SAMPLE_PER_BIN, Binned, Bins, Scale
+from fleetblend.models.crowns import Crown, Sample, grow_crown
+from fleetblend.models.gangs import Gang, gang_slots, meeting_place
+from fleetblend.models.learners import FarmData, Model, RandomForest, TreeLearner
+from fleetblend.models.storage import FITS, as_batch
+from fleetblend.models.trees import LINK, Trees
+from fleetblend.operators.relational import shard_count, union_all
+from fleetblend.sources.addresses import RowReader, by_address, reader_count
+from fleetblend.sources.schemas import BIGINT, BINARY, DOUBLE, DOUBLE_MATRIX, struct
+from fleetblend.sources.scratch import materialize, scratch_uri
+
+# A task can hold this many times more points in blocks than it can sort.
+HELD_PER_SORTED = 32
+
+_BLOCKS_PER_SORTED = 8
+
+_SCALE = struct(fit_lowest=DOUBLE, fit_highest=DOUBLE, n_fit=BIGINT)
+_CONTENT = struct(points=BINARY, cuts=DOUBLE_MATRIX)
+_BLOCKS = struct(struct(asset_id=BIGINT, block=BIGINT, n_fit_pairs=BIGINT), _SCALE, _CONTENT)
+
+# Besides finished rows, a gang writes the points of each subtree, and once what else its growing takes.
+_GROWN = struct(FITS, _SCALE, _CONTENT, depth=BIGINT)
+
+
+def trees_per_part(task_rows: int) -> Column:
+    """A part has as many trees as together see ``task_rows`` points, which also bounds its nodes."""
+    return F.expr(f"greatest({task_rows:d} div greatest(n_fit_pairs, 1), 1)")
+
+
+def fit_large_farms(points: DataFrame, farms: DataFrame, learner: TreeLearner, task_rows: int) -> DataFrame:
+    """Rows of ``FITS`` for the profiled farms, from their fitting points. A forest still needs ``assemble_forests``."""
+    blocks = by_address(materialize(_blocks(points, learner, task_rows), large_rows=True), _CONTENT.names)
+    worker, results = _Worker(learner, task_rows, HELD_PER_SORTED * task_rows), []
+    by_trees = F.lit(isinstance(learner, RandomForest)) & (F.col("n_fit_pairs") <= worker.held_points)
+    n_parts = F.sum(F.when(by_trees, F.ceil(learner.n_estimators / trees_per_part(task_rows))))
+    n_parts, n_other_points = farms.agg(n_parts, F.sum(F.when(~by_trees, F.col("n_fit_pairs")))).first()
+    if n_parts:
+        firsts = F.sequence(F.lit(0), F.lit(learner.n_estimators - 1), trees_per_part(task_rows))
+        work = blocks.where(by_trees).select("*", F.posexplode(firsts).alias("turn", "first_tree"))
+        work = work.withColumn("n_trees", trees_per_part(task_rows))
+        results.append(worker.run(work, min(n_parts, 4 * reader_count(points.sparkSession))))
+    if n_other_points:
+        for grown in _in_gangs(blocks.where(~by_trees), farms.where(~by_trees), n_other_points, worker):
+            # Spark repeats a barrier stage that has lost a task only if the stage ends in a shuffle.
+            by_part = grown.fillna(-1, "part").repartition(reader_count(points.sparkSession), "asset_id", "part")
+            by_part = by_part.sortWithinPartitions("asset_id", "part", F.isnull("cuts"))
+            results.append(by_part.mapInArrow(worker.grow_subtrees, _GROWN))
+    return union_all(results).select(*FITS.names)
+
+
+def assemble_forests(fits: DataFrame, forest: RandomForest) -> DataFrame:
+    """One row of ``FITS`` for each forest that was grown in parts. Its trees are the crowns, which link to those."""
+    schema = to_arrow_schema(FITS)
+
+    def assemble(found):
+        rows = found.sort_by([("first_tree", "ascending"), ("part", "ascending")]).to_pylist()
+        gains = np.zeros((forest.n_estimators, len(rows[0]["gains"][0])))
+        for row in rows:
+            gains[row["first_tree"] :][: len(row["gains"])] += row["gains"]
+        crowns = Trees.concat([Trees.unpack(row["crowns"]) for row in rows if row["crowns"]])
+        return pa.table(as_batch({"asset_id": rows[0]["asset_id"], **forest.as_model(crowns, gains)}, schema))
+
+    grown = fits.where("first_tree IS NOT NULL").select("asset_id", "first_tree", "part", "crowns", "gains")
+    return grown.groupBy("asset_id").applyInArrow(assemble, FITS)
+
+
+def _block_count(task_rows: int) -> Column:
+    return shard_count("n_fit_pairs", task_rows // _BLOCKS_PER_SORTED)
+
+
+def _blocks(points: DataFrame, learner: TreeLearner, task_rows: int) -> DataFrame:
+    """Each farm's bins follow from its lowest keys, of which a filter lets through about twice as many as it takes."""
+    schema, wanted = to_arrow_schema(_BLOCKS), 2 * SAMPLE_PER_BIN * learner.max_bin + 64
+
+    def find_cuts(sample):
+        rows = one_batch(sample.to_batches())
+        bins = Bins.of(matrix(rows, "features"), column(rows, "key"), learner.max_bin)
+        return pa.Table.from_pylist([{**rows[:1].to_pylist()[0], "cuts": list(bins.cuts)}], schema)
+
+    def fill(block, own):
+        (row,) = block.to_pylist()
+        binned = FarmData.of(one_batch(own.to_batches())).binned(*_frame(row)).pack() if len(own) else b""
+        return pa.Table.from_pylist([{**row, "points": binned}], schema)
+
+    points = points.select("asset_id", *FarmData.COLUMNS, "n_fit_pairs", *_SCALE.names)
+    sample = points.where(F.col("key") / 2.0**64 + 0.5 <= wanted / F.col("n_fit_pairs"))
+    numbers = F.explode(F.sequence(F.lit(0), _block_count(task_rows) - 1))
+    empty = sample.groupBy("asset_id").applyInArrow(find_cuts, _BLOCKS).withColumn("block", numbers)
+    dealt = points.withColumn("block", F.pmod("key", _block_count(task_rows)))
+    return empty.groupBy("asset_id", "block").cogroup(dealt.groupBy("asset_id", "block")).applyInArrow(fill, _BLOCKS)
+
+
+def _in_gangs(blocks: DataFrame, farms: DataFrame, n_points: int, worker: _Worker) -> Iterator[DataFrame]:
+    """The work of the farms whose share of all ``n_points`` earns them just one task, and that of the others."""
+    spark = blocks.sparkSession
+    work = blocks.selectExpr("*", "0 AS turn", "0 AS first_tree", f"{worker.learner.n_estimators:d} AS n_trees")
+    # Tasks that cannot open the stored blocks cannot meet in shared storage either.
+    slots = 1 if "points" in blocks.columns else gang_slots(spark)
+    size = F.least(F.expr(f"n_fit_pairs * {slots:d} div {n_points:d}"), _block_count(worker.task_rows))
+    # The sizes add up to no more than the slots, so this is a short list.
+    sizes = dict(farms.where(size > 1).select("asset_id", size).collect())
+    yield worker.run(work.where(~F.col("asset_id").isin(*sizes)), reader_count(spark))
+    if sizes:
+        firsts, parent = [0, *accumulate(sizes.values())], scratch_uri(spark)
+        gangs = pa.table({"asset_id": list(sizes), "size": list(sizes.values()), "first_task": firsts[:-1]})
+        yield (
+            work.join(F.broadcast(spark.createDataFrame(gangs)), "asset_id")
+            .withColumn("member", F.expr("block % size"))
+            .repartitionById(firsts[-1], F.expr("int(first_task + member)"))
+            .mapInArrow(lambda batches: worker.work_in_gang(batches, parent), _GROWN, barrier=True)
         )
-        for (asset_id, tree), own in groupby(sorted(splits.collect()), lambda split: split[:2]):
-            crowns[asset_id][tree].add_level(list(own), learner.rules, task_points)
-    return crowns
-
-
-def _histograms(
-    growing: Mapping[int, Mapping], learner: TreeLearner, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for asset_id, rows, columns in _farm_by_farm(batches):
-        bins = [np.unique(values, return_inverse=True) for values in columns]
-        for tree, (crown, open_nodes) in growing[asset_id].items():
-            weight, (node,) = _draws(rows, learner, tree), crown.leaves(columns.T)
-            counted = np.flatnonzero((weight > 0) & np.isin(node, open_nodes))
-            amounts = ((weight * column(rows, "units"))[counted], weight[counted], 1)
-            for feature, (values, bin_of) in enumerate(bins):
-                cells, cell_of = np.unique(node[counted] * len(values) + bin_of[counted], return_inverse=True)
-                sums = np.zeros((len(_SUMS), len(cells)), np.int64)
-                for total, amount in zip(sums, amounts):
-                    np.add.at(total, cell_of, amount)
-                farm, number, line = (np.full(len(cells), constant) for constant in (asset_id, tree, feature))
-                found = [farm, number, cells // len(values), line, values[cells % len(values)], *sums]
-                yield pa.record_batch(found, [*_NODE, "feature", "value", *_SUMS])
-
-
-def _best_split(histogram: pa.Table, rules: SplitRules) -> pa.Table:
-    """One node's best split, with the sums on either side. Features with fewer values are padded with empty bins."""
-    histogram = histogram.sort_by([("feature", "ascending"), ("value", "ascending")])
-    n_bins = np.bincount(column(histogram, "feature"))[:, None]
-    place = np.arange(n_bins.max())
-    source = n_bins.cumsum(axis=0) - n_bins + np.minimum(place, n_bins - 1)
-    values = column(histogram, "value")[source]
-    sums = np.array([column(histogram, name)[source] * (place < n_bins) for name in _SUMS])
-    (feature,), (cut,), (gain,) = best_splits(np.array([len(place)]), 0 * place, values, sums[0], sums[1], rules)
-    sides = [side.sum(axis=1).tolist() for side in np.split(sums[:, feature], [cut + 1], axis=1)]
-    split = {"feature": int(feature), "threshold": values[feature, cut : cut + 2].astype(float).mean(), "gain": gain}
-    return pa.Table.from_pylist([{**histogram.select(_NODE)[:1].to_pylist()[0], **split, "sides": sides}])
-
-
-def _subtract(
-    newest: Mapping[int, Trees], learner: BoostedTrees, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for asset_id, rows, columns in _farm_by_farm(batches):
-        residual = column(rows, "units") - learner.steps(newest[asset_id].outputs(columns.T)[0])
-        yield rows.drop_columns("units").append_column("units", pa.array(residual))
-
-
-def _route(
-    routes: Mapping[int, Sequence], learner: RandomForest, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for asset_id, rows, columns in _farm_by_farm(batches):
-        for tree, (crown, depths) in enumerate(routes[asset_id]):
-            (node,) = crown.leaves(columns.T)
-            sent = np.flatnonzero((_draws(rows, learner, tree) > 0) & (crown.feature[node] == LINK))
-            address = [crown.left_child[node[sent]], np.full(len(sent), tree), depths[node[sent]]]
-            yield pa.record_batch(rows.take(sent).columns + address, rows.schema.names + _ADDRESS)
-
-
-def _farm_by_farm(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
-    for batch in batches:
-        owners = column(batch, "asset_id")
-        for asset_id in np.unique(owners).tolist():
-            rows = batch.filter(owners == asset_id)
-            yield asset_id, rows, split_values(matrix(rows, "features"))
-
-
-def _draws(rows: pa.RecordBatch, learner: TreeLearner, tree: int) -> np.ndarray:
-    return learner.draws(column(rows, "key"), column(rows, "weight"), [tree])[0]
-
-
-def _in_units(rows: DataFrame, farms: Sequence[LargeFarm], task_rows: int) -> DataFrame:
-    """The farms' rows with their targets as ``units``, stored in even shards."""
-    units = {farm.asset_id: farm.scale.unit for farm in farms}
-    own = rows.where(F.col("asset_id").isin(*units))
-    own = own.withColumn("units", F.rint(F.col("power_real") / _by_farm(units)).cast("long"))
-    n_shards = sum(farm.n_points for farm in farms) // task_rows + rows.sparkSession.sparkContext.defaultParallelism
-    return materialize(own.repartitionByRange(n_shards, "asset_id", "key"))
-
-
-def _by_farm(values: Mapping[int, float]) -> Column:
-    return F.map_from_arrays(F.lit(list(values)).cast("array<long>"), F.lit(list(values.values())))[F.col("asset_id")]
-
-
-def _leaf(mass: int, weight: int, rules: SplitRules) -> tuple:
-    return LEAF, 0.0, LEAF, LEAF, float(mass) / (weight + rules.l2)
+
+
+def _frame(row: dict) -> tuple[Bins, Scale]:
+    return Bins(np.array(row["cuts"])), Scale(*map(row.get, _SCALE.names))
+
+
+class _Share:
+    """A task's blocks of one farm. It holds as many as it may, and reads the ``others`` whenever they are needed."""
+
+    def __init__(self, rows: Sequence[pa.RecordBatch], max_points: int, add_up: Callable = lambda sums: sums):
+        self._reader, self.add_up = RowReader(_CONTENT.names), add_up
+        (self.orders,) = rows[0].to_pylist()
+        self.speaks_for_all = not self.orders.get("member")
+        self.bins, self.scale = _frame({**self.orders, "cuts": self._reader.read(rows[0])["cuts"][0].as_py()})
+        self.held: list[Binned] = []
+        while len(self.held) < len(rows) and max_points > 0:
+            self.held.append(self._read(rows[len(self.held)]))
+            max_points -= len(self.held[-1].keys)
+        self._unheld = rows[len(self.held) :]
+
+    def others(self) -> Iterator[Binned]:
+        return map(self._read, self._unheld)
+
+    def _read(self, row: pa.RecordBatch) -> Binned:
+        return Binned.unpack(self._reader.read(row)["points"][0].as_py(), len(self.bins.cuts))
+
+
+@dataclass(frozen=True)
+class _Worker:
+    learner: TreeLearner
+    task_rows: int
+    held_points: int
+
+    def run(self, work: DataFrame, n_tasks: int) -> DataFrame:
+        """Give each farm's ``turn`` to one task, and its further turns to the following ones."""
+        dealt = work.repartitionById(n_tasks, F.expr(f"pmod(hash(asset_id), {n_tasks:d}) + turn"))
+        return dealt.sortWithinPartitions("asset_id", "turn", "block").mapInArrow(self.work_alone, _GROWN)
+
+    def work_alone(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, pieces in sorted_groups(batches, ["asset_id", "turn"]):
+            yield from self._grow(_Share(list(single_rows(pieces)), self.held_points))
+
+    def work_in_gang(self, batches: Iterator[pa.RecordBatch], parent: str) -> Iterator[pa.RecordBatch]:
+        rows = list(single_rows(batches))
+        (own,) = rows[0].to_pylist()
+        gang = Gang(f"{meeting_place(parent)}/{own['asset_id']}", own["member"], own["size"])
+        return self._grow(_Share(rows, self.held_points, gang.add_up))
+
+    def grow_subtrees(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn the points that gangs have sent to a part into its subtree. Finished rows pass through."""
+        schema = to_arrow_schema(_GROWN)
+        for key, pieces in sorted_groups(batches, ["asset_id", "part"]):
+            rows = (row for piece in pieces for row in piece.to_pylist())
+            if key["part"] < 0:
+                yield from (as_batch({**row, "part": None}, schema) for row in rows)
+            else:
+                orders = next(rows)
+                points = Binned.concat([Binned.unpack(row["points"], len(orders["cuts"])) for row in rows])
+                numbers = range(orders["first_tree"], orders["first_tree"] + 1)
+                yield as_batch(key | self._part(points, *_frame(orders), numbers, orders["depth"]), schema)
+
+    def _grow(self, share: _Share) -> Iterator[pa.RecordBatch]:
+        orders, schema = share.orders, to_arrow_schema(_GROWN)
+        numbers = range(self.learner.n_estimators)[orders["first_tree"] :][: orders["n_trees"]]
+        if not isinstance(self.learner, RandomForest):
+            model = self._boost(share)
+            rows = [model] if share.speaks_for_all else []
+        elif orders["n_fit_pairs"] <= self.task_rows:
+            rows = self._whole_trees(share, numbers)
+        else:
+            rows = chain.from_iterable(self._divided_tree(share, number) for number in numbers)
+        return (as_batch({"asset_id": orders["asset_id"], **row}, schema) for row in rows)
+
+    def _boost(self, share: _Share) -> Model:
+        total = sum(int(points.weight @ points.units) for points in chain(share.held, share.others()))
+        mean, crowns = round(int(share.add_up(np.array([total]))[0]) / share.scale.n_rows), []
+
+        def after(some: Iterable[Crown], points: Binned, offset: int = 0) -> Binned:
+            steps = (self.learner.steps(crown.tree.leaf_value).take(_ends(crown, points)) for crown in some)
+            return points._replace(units=points.units - sum(steps, offset))
+
+        share.held = [after([], points, mean) for points in share.held]
+        for number in range(self.learner.n_estimators):
+            crowns.append(self._crown(share, number, lambda points: after(crowns, points, mean)))
+            share.held = [after(crowns[-1:], points) for points in share.held]
+        trees, _, gains, n_splits = zip(*crowns)
+        return self.learner.as_model(mean, Trees.concat(trees), share.bins, share.scale, sum(gains), sum(n_splits))
+
+    def _whole_trees(self, share: _Share, numbers: range) -> list[dict]:
+        part = self._first_part(numbers[0])
+        grown = self._part(Binned.concat(share.held), share.bins, share.scale, numbers, 0)
+        return [{**grown, "part": part, "crowns": Trees.links_to(part, len(numbers)).pack()}]
+
+    def _divided_tree(self, share: _Share, number: int) -> Iterator[dict]:
+        crown, first = self._crown(share, number, small_points=self.task_rows), self._first_part(number)
+        for part, (node, _) in enumerate(crown.small, first):
+            crown.tree.feature[node], crown.tree.left_child[node], crown.tree.right_child[node] = LINK, part, 0
+        pieces = (piece for points in chain(share.held, share.others()) for piece in self._by_part(crown, points, number))
+        if share.speaks_for_all:
+            tree = self.learner.in_power(crown.tree, share.bins, share.scale)
+            yield {"first_tree": number, "crowns": tree.pack(), "gains": [crown.gain]}
+
+        if share.orders["n_fit_pairs"] <= self.held_points:
+            gathered = [[] for _ in crown.small]
+            for part, points in pieces:
+                gathered[part - first].append(points)
+            for part, (own, (_, depth)) in enumerate(zip(gathered, crown.small), first):
+                numbers = range(number, number + 1)
+                yield {"part": part, **self._part(Binned.concat(own), share.bins, share.scale, numbers, depth)}
+        else:
+            yield from ({"part": part, "points": points.pack()} for part, points in pieces)
+            frame = {"cuts": list(share.bins.cuts), **dict(zip(_SCALE.names, share.scale))}
+            for part, (_, depth) in enumerate(crown.small if share.speaks_for_all else (), first):
+                yield {"part": part, "first_tree": number, "depth": depth, **frame}
+
+    def _crown(self, share: _Share, number: int, update: Callable = lambda points: points, small_points: int = 0) -> Crown:
+        """``update`` brings the targets of a block that was read again up to date."""
+
+        def sample(points: Binned) -> Sample:
+            (draws,) = self.learner.draws(points, [number])
+            drawn = slice(None) if draws.all() else np.flatnonzero(draws)
+            weight = draws[drawn]
+            amounts = [weight * points.units[drawn], weight, np.ones_like(weight)][: 3 if small_points else 2]
+            return Sample(np.ascontiguousarray(points.columns[:, drawn]), np.array(amounts), np.zeros_like(weight))
+
+        def samples() -> Iterator[Sample]:
+            return chain(held, (sample(update(points)) for points in share.others()))
+
+        held, shape = list(map(sample, share.held)), share.bins.cuts.shape
+        rules, salt = self.learner.rules(shape[0]), self.learner.salts([number])
+        return grow_crown(samples, share.add_up, shape, rules, salt, small_points)
+
+    def _by_part(self, crown: Crown, points: Binned, number: int) -> Iterator[tuple[int, Binned]]:
+        """Those of the points that a tree has drawn, by the part that its crown leads them to."""
+        node = _ends(crown, points)
+        sent = np.flatnonzero((self.learner.draws(points, [number])[0] > 0) & (crown.tree.feature[node] == LINK))
+        part = crown.tree.left_child[node[sent]]
+        order = part.argsort()
+        parts, starts = np.unique(part[order], return_index=True)
+        return zip(parts.tolist(), map(points.take, np.split(sent[order], starts[1:])))
+
+    def _part(self, points: Binned, bins: Bins, scale: Scale, numbers: range, depth: int) -> dict:
+        trees, gains = self.learner.grow_trees(points, numbers, depth)
+        return {"first_tree": numbers[0], "trees": self.learner.in_power(trees, bins, scale), "gains": list(gains)}
+
+    def _first_part(self, tree: int) -> int:
+        """Each tree numbers its parts within a range of its own. An odd step spreads them over any power of two."""
+        return tree * (2**31 // self.learner.n_estimators - 2 | 1)
+
+
+def _ends(crown: Crown, points: Binned) -> np.ndarray:
+    return crown.tree.descend(np.zeros(len(points.keys), np.intp), points.columns)

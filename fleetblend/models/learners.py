@@ -1,8 +1,8 @@
 """Model types that are fitted inside tasks.
 
 Trees follow the same rules for every farm, and these rules make all statistics add up exactly across
-any division of its rows: thresholds lie between rounded feature values, targets are whole numbers of a
-small unit, and a row's bootstrap draws follow from its key.
+any division of its rows: features are quantile bins, targets are whole numbers of a small unit, and
+every random draw is a hash.
 """
 
 from __future__ import annotations
@@ -16,39 +16,22 @@ from typing import Any, ClassVar, NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from fleetblend.models.bootstrap import poisson_draws
-from fleetblend.models.trees import Points, SplitRules, Trees, grow, split_values
+from fleetblend.models.arrow import column, matrix
+from fleetblend.models.bins import MAX_BINS, Binned, Bins, Scale
+from fleetblend.models.bootstrap import binomial_draws, poisson_draws, tree_salts
+from fleetblend.models.trees import Growth, Points, SplitRules, Trees, grow
 
 # Trees are grown on about this many points at once, and give about this many outputs at once,
 # which keeps the arrays in the processor's cache.
 BATCH_POINTS = 8_000
 _BLOCK_OUTPUTS = 100_000
 
-# A farm's targets add up to less than 2 to this power, which leaves room in 64 bits for draws and residuals.
-_SUM_BITS = 56
+_NAMED_COUNTS = {"sqrt": math.sqrt, "log2": math.log2, None: float}
 
 # A fitted model, by the names of the model store's columns; or just a ``message`` why there is none.
 Model = dict[str, Any]
 
 
-class Scale(NamedTuple):
-    """The range and the number of all of a farm's fitting targets."""
-
-    lowest: float
-    highest: float
-    n_rows: int
-
-    @property
-    def unit(self) -> float:
-        """The power of two in which the farm's targets are counted."""
-        exponent = math.frexp(max(-self.lowest, self.highest) * self.n_rows)[1]
-        return math.ldexp(1, max(exponent - _SUM_BITS, -1000))
-
-    def in_units(self, target: np.ndarray) -> np.ndarray:
-        """Targets as whole numbers of the unit."""
-        return np.rint(target / self.unit).astype(np.int64)
-
-
 class FarmData(NamedTuple):
     """Rows of one farm as *points*: distinct rows, each with its number of copies and a hash that identifies it."""
 
@@ -58,9 +41,21 @@ class FarmData(NamedTuple):
     keys: np.ndarray
     providers: Sequence[int] = ()
 
-    def scale(self) -> Scale:
-        """The scale of a farm whose fitting rows are all here."""
-        return Scale(self.target.min(), self.target.max(), int(self.weight.sum()))
+    COLUMNS = ("features", "power_real", "weight", "key")
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> FarmData:
+        """The points in the ``COLUMNS`` of some rows."""
+        return cls(matrix(rows, "features"), *(column(rows, name) for name in cls.COLUMNS[1:]))
+
+    def frame(self, max_bin: int) -> tuple[Bins, Scale]:
+        """The bins and the scale of a farm whose fitting rows are all here."""
+        scale = Scale(self.target.min(), self.target.max(), int(self.weight.sum()))
+        return Bins.of(self.features, self.keys, max_bin), scale
+
+    def binned(self, bins: Bins, scale: Scale) -> Binned:
+        """The points as trees see them."""
+        return Binned(self.keys, self.weight, scale.in_units(self.target), bins.numbers(self.features))
 
 
 class Learner(ABC):
@@ -84,100 +79,150 @@ class Learner(ABC):
         return {"mae": absolute, "rmse": squared**0.5}
 
 
+class TreeLearner(Learner):
+    """What forests and boosted trees share. ``max_bin`` is the most bins that a feature is cut into."""
+
+    n_estimators: int
+    max_depth: int | None
+    random_state: int
+    max_bin: int
+
+    def __post_init__(self) -> None:
+        if self.n_estimators < 1 or (self.max_depth is not None and self.max_depth < 1):
+            raise ValueError("n_estimators and max_depth must be at least 1")
+        if not 2 <= self.max_bin <= MAX_BINS or not isinstance(self.random_state, int):
+            raise ValueError(f"max_bin must lie from 2 to {MAX_BINS}, and random_state must be a whole number")
+
+    @abstractmethod
+    def rules(self, width: int) -> SplitRules:
+        """When its trees split, given so many features."""
+
+    @abstractmethod
+    def draws(self, points: Binned, numbers: Sequence[int]) -> np.ndarray:
+        """How often each point counts in each of the trees with these numbers, with one line per tree."""
+
+    def salts(self, numbers: Sequence[int]) -> np.ndarray:
+        """What decides which features the trees with these numbers draw."""
+        return tree_salts(numbers, self.random_state)
+
+
 @dataclass(frozen=True)
-class RandomForest(Learner):
-    """The mean of trees grown on bootstrap samples, each split trying all features (Breiman, 2001)."""
+class RandomForest(TreeLearner):
+    """The mean of trees grown on bootstrap samples (Breiman, 2001).
+
+    ``max_features`` are drawn for each split: a whole number of them, a share, ``"sqrt"``, ``"log2"`` or all.
+    """
 
     n_estimators: int = 100
     max_depth: int | None = None
     min_samples_leaf: int = 1
     bootstrap: bool = True
     random_state: int = 0
+    max_features: int | float | str | None = None
+    max_bin: int = 1024
 
     def __post_init__(self) -> None:
-        _require_sizes(self.n_estimators, self.max_depth)
-
-    @property
-    def rules(self) -> SplitRules:
-        """When its trees split."""
-        return SplitRules(self.max_depth or math.inf, self.min_samples_leaf, 0.0)
+        super().__post_init__()
+        wanted = self.max_features
+        if not (wanted >= 1 if isinstance(wanted, int) else wanted in _NAMED_COUNTS or _is_share(wanted)):
+            raise ValueError("max_features must be a positive count, a share up to 1.0, 'sqrt', 'log2' or None")
+
+    def rules(self, width: int) -> SplitRules:
+        if self.max_features in _NAMED_COUNTS:
+            count = _NAMED_COUNTS[self.max_features](width)
+        else:
+            count = self.max_features if isinstance(self.max_features, int) else self.max_features * width
+        return SplitRules(self.max_depth or math.inf, self.min_samples_leaf, 0.0, max(int(count), 1), per_split=True)
 
     def fit(self, farms: Sequence[FarmData]) -> Iterator[Model]:
         for farm in farms:
-            trees, gains = self.grow_trees(farm, farm.scale(), range(self.n_estimators))
-            yield {"intercept": 0.0, "trees": trees, "importances": _shares(_shares(gains).sum(axis=0))}
+            frame = farm.frame(self.max_bin)
+            trees, gains = self.grow_trees(farm.binned(*frame), range(self.n_estimators))
+            yield self.as_model(self.in_power(trees, *frame), gains)
 
     def predict(self, model: Model, features: np.ndarray) -> np.ndarray:
         blocks = map(model["trees"].outputs, in_blocks(features, model["trees"]))
         return np.concatenate([np.clip(each.mean(axis=0), each.min(axis=0), each.max(axis=0)) for each in blocks])
 
-    def draws(self, keys: np.ndarray, weight: np.ndarray, numbers: Sequence[int]) -> np.ndarray:
-        """How often each point counts in each of the trees with these numbers, with one line per tree."""
+    def draws(self, points: Binned, numbers: Sequence[int]) -> np.ndarray:
         if not self.bootstrap:
-            return np.tile(weight, (len(numbers), 1))
-        return poisson_draws(keys, weight, numbers, self.random_state)
+            return np.tile(points.weight, (len(numbers), 1))
+        return poisson_draws(points.keys, points.weight, numbers, self.random_state)
 
-    def grow_trees(self, farm: FarmData, scale: Scale, numbers: range, depth: int = 0) -> tuple[Trees, np.ndarray]:
+    def grow_trees(self, farm: Binned, numbers: range, depth: int = 0) -> tuple[Trees, np.ndarray]:
         """Those trees and their gains by feature; or their subtrees, if ``farm`` is one node at ``depth``."""
-        columns, target = split_values(farm.features), scale.in_units(farm.target)
-        order, batch = columns.argsort(kind="stable"), max(2 * BATCH_POINTS // len(target), 1)
+        order, batch = farm.columns.argsort(kind="stable"), max(2 * BATCH_POINTS // len(farm.keys), 1)
         parts, gains = [], []
-        for done in range(0, len(numbers), batch):
-            draws = self.draws(farm.keys, farm.weight, numbers[done : done + batch])
+        for some in (numbers[done : done + batch] for done in range(0, len(numbers), batch)):
+            draws = self.draws(farm, some)
             draws[~draws.any(axis=1)] = farm.weight
             drawn = draws > 0
             point, number = np.nonzero(drawn)[1], drawn.cumsum().reshape(drawn.shape) - 1
             drawn_order = np.array([number[:, line][drawn[:, line]] for line in order])
-            points = Points(drawn.sum(axis=1), columns.take(point, axis=1), drawn_order, draws[drawn])
-            growth = grow(points, target[point], self.rules, depth)
+            columns = farm.columns.take(point, axis=1)
+            points = Points(drawn.sum(axis=1), columns, drawn_order, draws[drawn], self.salts(some))
+            growth = grow(points, farm.units[point], self.rules(len(order)), depth)
             parts.append(growth.trees)
             gains.append(growth.gain)
-        return self.in_power(Trees.concat(parts), scale), np.vstack(gains)
+        return Trees.concat(parts), np.vstack(gains)
 
-    def in_power(self, trees: Trees, scale: Scale) -> Trees:
-        """Trees with their leaves converted from units, and kept within the range of the targets."""
-        return trees._replace(leaf_value=np.clip(trees.leaf_value * scale.unit, scale.lowest, scale.highest))
+    def in_power(self, trees: Trees, bins: Bins, scale: Scale) -> Trees:
+        """Trees converted from bins and units, with their leaves kept within the range of the targets."""
+        leaf_value = np.clip(trees.leaf_value * scale.unit, scale.lowest, scale.highest)
+        return bins.in_values(trees._replace(leaf_value=leaf_value))
+
+    def as_model(self, trees: Trees, gains: np.ndarray) -> Model:
+        """The model of converted trees and of their gains by feature."""
+        return {"intercept": 0.0, "trees": trees, "importances": _shares(_shares(gains).sum(axis=0))}
 
 
 @dataclass(frozen=True)
-class BoostedTrees(Learner):
-    """Gradient boosting on squared error with an L2 penalty on leaves (Chen and Guestrin, 2016)."""
+class BoostedTrees(TreeLearner):
+    """Gradient boosting on squared error with an L2 penalty on leaves (Chen and Guestrin, 2016).
+
+    Each tree draws every row with the chance ``subsample``, and the share ``colsample_bytree`` of the features.
+    """
 
     n_estimators: int = 100
     max_depth: int | None = 6
     learning_rate: float = 0.3
     reg_lambda: float = 1.0
     min_child_weight: float = 1.0
+    subsample: float = 1.0
+    colsample_bytree: float = 1.0
+    random_state: int = 0
+    max_bin: int = 256
 
     def __post_init__(self) -> None:
-        _require_sizes(self.n_estimators, self.max_depth)
+        super().__post_init__()
         if not 0 < self.learning_rate <= 2 or self.reg_lambda < 0:
             raise ValueError("learning_rate must be positive and at most 2, and reg_lambda must not be negative")
+        if not (_is_share(self.subsample) and _is_share(self.colsample_bytree)):
+            raise ValueError("subsample and colsample_bytree must be positive and at most 1")
 
-    @property
-    def rules(self) -> SplitRules:
-        """When its trees split."""
-        return SplitRules(self.max_depth or math.inf, self.min_child_weight, self.reg_lambda)
+    def rules(self, width: int) -> SplitRules:
+        count = max(int(self.colsample_bytree * width), 1)
+        return SplitRules(self.max_depth or math.inf, self.min_child_weight, self.reg_lambda, count, per_split=False)
 
     def fit(self, farms: Sequence[FarmData]) -> Iterator[Model]:
         """A farm's trees follow one another, so the farms grow their n-th trees side by side."""
-        columns, scales = [split_values(farm.features) for farm in farms], [farm.scale() for farm in farms]
-        sizes = np.array([len(farm.target) for farm in farms])
-        order = np.hstack([own.argsort(kind="stable") for own in columns]) + np.repeat(sizes.cumsum() - sizes, sizes)
-        points = Points(sizes, np.hstack(columns), order, np.concatenate([farm.weight for farm in farms]))
-        targets = [scale.in_units(farm.target) for farm, scale in zip(farms, scales)]
-        means = [round(int(farm.weight @ own) / scale.n_rows) for farm, own, scale in zip(farms, targets, scales)]
-        residual = np.concatenate(targets) - np.repeat(means, sizes)
+        frames = [farm.frame(self.max_bin) for farm in farms]
+        binned = [farm.binned(*frame) for farm, frame in zip(farms, frames)]
+        every, sizes = Binned.concat(binned), np.array([len(own.keys) for own in binned])
+        order = np.hstack([own.columns.argsort(kind="stable") for own in binned]) + (sizes.cumsum() - sizes).repeat(sizes)
+        means = [round(int(own.weight @ own.units) / scale.n_rows) for own, (_, scale) in zip(binned, frames)]
+        residual = every.units - np.repeat(means, sizes)
         stages, gain, n_splits = [], 0.0, 0.0
-        for _ in range(self.n_estimators):
-            growth = grow(points, residual, self.rules)
+        for number, salt in enumerate(self.salts(range(self.n_estimators))):
+            points = Points(sizes, every.columns, order, self.draws(every, [number])[0], salt.repeat(len(farms)))
+            growth = (grow if self.subsample == 1 else _grow_on_drawn)(points, residual, self.rules(len(order)))
             residual -= self.steps(growth.fitted)
             stages.append(growth.trees)
             gain, n_splits = gain + growth.gain, n_splits + growth.n_splits
         trees = Trees.concat(stages)
-        for index, (mean, scale) in enumerate(zip(means, scales)):
+        for index, (mean, frame) in enumerate(zip(means, frames)):
             own = trees.take(np.arange(index, len(trees.sizes), len(farms)))
-            yield self.as_model(mean, own, scale, gain[index], n_splits[index])
+            yield self.as_model(mean, own, *frame, gain[index], n_splits[index])
 
     def predict(self, model: Model, features: np.ndarray) -> np.ndarray:
         return np.concatenate([self.stages(model, block)[-1].copy() for block in in_blocks(features, model["trees"])])
@@ -187,37 +232,19 @@ class BoostedTrees(Learner):
         start = np.full((1, len(features)), model["intercept"])
         return np.vstack([start, model["trees"].outputs(features)]).cumsum(axis=0)
 
-    def draws(self, keys: np.ndarray, weight: np.ndarray, numbers: Sequence[int]) -> np.ndarray:
-        """Every tree sees all rows."""
-        return np.tile(weight, (len(numbers), 1))
+    def draws(self, points: Binned, numbers: Sequence[int]) -> np.ndarray:
+        if self.subsample == 1:
+            return np.tile(points.weight, (len(numbers), 1))
+        return binomial_draws(points.keys, points.weight, numbers, self.random_state, self.subsample)
 
     def steps(self, leaf_values: np.ndarray) -> np.ndarray:
         """By how many whole units leaves with these values move a prediction."""
         return np.rint(self.learning_rate * leaf_values).astype(np.int64)
 
-    def as_model(self, mean: int, trees: Trees, scale: Scale, gain: np.ndarray, n_splits: np.ndarray) -> Model:
-        """The model of a mean and of trees that are counted in units."""
-        in_power = trees._replace(leaf_value=self.steps(trees.leaf_value) * scale.unit)
-        return {"intercept": mean * scale.unit, "trees": in_power, "importances": _shares(gain / n_splits.clip(1))}
-
-
-def load_model(stored: pa.Table) -> Model:
-    """The model in the first row of ``(intercept, trees, payload)``."""
-    return {
-        "intercept": stored["intercept"][0].as_py(),
-        "trees": Trees.from_arrow(stored["trees"][0].values),
-        "payload": stored["payload"][0].as_py(),
-    }
-
-
-def as_batch(row: dict, schema: pa.Schema) -> pa.RecordBatch:
-    """One row with a model. The trees go in as whole arrays, since there may be many thousands of nodes."""
-    batch = pa.RecordBatch.from_pylist([{"coefficients": [], "importances": [], **row, "trees": []}], schema)
-    if row.get("trees") is None:
-        return batch
-    trees, field = row["trees"].to_arrow(), schema.field("trees")
-    nested = pa.ListArray.from_arrays([0, len(trees)], trees).cast(field.type)
-    return batch.set_column(schema.get_field_index("trees"), field, nested)
+    def as_model(self, mean: int, trees: Trees, bins: Bins, scale: Scale, gain: np.ndarray, splits: np.ndarray) -> Model:
+        """The model of a mean and of trees in bins and units, with their summed gain and splits by feature."""
+        in_power = bins.in_values(trees._replace(leaf_value=self.steps(trees.leaf_value) * scale.unit))
+        return {"intercept": mean * scale.unit, "trees": in_power, "importances": _shares(gain / splits.clip(1))}
 
 
 def describe(error: Exception) -> str:
@@ -231,9 +258,21 @@ def in_blocks(rows: np.ndarray | pa.RecordBatch, trees: Trees) -> list:
     return [rows[start : start + step] for start in range(0, len(rows), step)]
 
 
-def _require_sizes(n_estimators: int, max_depth: int | None) -> None:
-    if n_estimators < 1 or (max_depth is not None and max_depth < 1):
-        raise ValueError("n_estimators and max_depth must be at least 1")
+def _grow_on_drawn(points: Points, target: np.ndarray, rules: SplitRules) -> Growth:
+    """As ``grow``, where points of weight 0 shape no tree but still get their leaf's value."""
+    firsts, drawn = points.sizes.cumsum() - points.sizes, points.weight > 0
+    # A tree that has drawn nothing gets one weightless point, and so a single leaf of 0.
+    drawn[firsts] |= ~np.logical_or.reduceat(drawn, firsts)
+    order = (drawn.cumsum() - 1).take(points.order[drawn.take(points.order)]).reshape(len(points.order), -1)
+    sizes, columns = np.add.reduceat(drawn, firsts, dtype=np.intp), points.columns.compress(drawn, axis=1)
+    growth = grow(Points(sizes, columns, order, points.weight[drawn], points.salts), target[drawn], rules)
+    trees = growth.trees
+    roots = (trees.sizes.cumsum() - trees.sizes).repeat(points.sizes)
+    return growth._replace(fitted=trees.leaf_value.take(trees.descend(roots, points.columns)))
+
+
+def _is_share(value: Any) -> bool:
+    return isinstance(value, int | float) and 0 < value <= 1
 
 
 def _shares(amounts: np.ndarray) -> np.ndarray:

@@ -2,13 +2,16 @@
 
 A regressor is any object with ``fit(features, target)`` and ``predict(features)`` over NumPy arrays, as in
 scikit-learn. ``Settings.with_regressor`` puts it on offer under a name, and the jobs then treat it like a
-built-in type. It always gets all of a farm's rows, repeats included, in order of issue and target time, so
-one task must have the memory for the largest farm. Three more methods are optional:
+built-in type. It gets all of a farm's rows, repeats included, in order of issue and target time, so one
+task must have the memory for the largest farm, unless it can be merged. Four more methods are optional:
 
 - ``use_providers(providers)`` is told, before fitting, which provider each feature belongs to.
 - ``evaluate(features, target)`` gets the test rows and returns metrics by name. They are judged and stored
   as they are, in place of ``mae`` and ``rmse``.
 - ``provider_weights()`` returns weights by provider, which are stored as the model's ``importances``.
+- ``merge(other)`` takes in a regressor that was fitted on other rows of the same farm. A class that has it is
+  fitted on shards of ``Settings.task_rows`` rows in as many tasks, and the results are merged one after another.
+  As its own ``evaluate`` needs all test rows at once, a class with both still gets its whole farm.
 
 Fitted regressors are stored pickled, so a model store that holds them must be trusted like code.
 """
@@ -16,7 +19,7 @@ Fitted regressors are stored pickled, so a model store that holds them must be t
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from typing import Any
@@ -36,13 +39,37 @@ class PluginLearner(Learner):
 
     farm_errors = (Exception,)
 
+    @property
+    def can_merge(self) -> bool:
+        """Whether a farm may be fitted in shards."""
+        return hasattr(self.factory, "merge") and not hasattr(self.factory, "evaluate")
+
     def fit(self, farms: Sequence[FarmData]) -> Iterator[Model]:
         for farm in farms:
             try:
-                yield self._fit_farm(farm)
+                yield _as_model(self._fitted(farm), farm.providers)
             except Exception as error:
                 yield {"message": describe(error)}
 
+    def merge(self, shards: Iterable[Model], providers: Sequence[int]) -> Model:
+        """The model of a farm from those of its shards. One that has failed fails the farm."""
+        merged = None
+        for shard in shards:
+            if shard["message"]:
+                return {"message": shard["message"]}
+            try:
+                regressor = pickle.loads(shard["payload"])
+                if merged is None:
+                    merged = regressor
+                else:
+                    merged.merge(regressor)
+            except Exception as error:
+                return {"message": describe(error)}
+        try:
+            return _as_model(merged, providers)
+        except Exception as error:
+            return {"message": describe(error)}
+
     def predict(self, model: Model, features: np.ndarray) -> np.ndarray:
         values = pickle.loads(model["payload"]).predict(features.copy())
         return np.asarray(values, float).reshape(len(features))
@@ -54,27 +81,30 @@ class PluginLearner(Learner):
         metrics = regressor.evaluate(*_every_row(test)).items()
         return {"metrics": {str(name): None if value is None else float(value) for name, value in metrics}}
 
-    def _fit_farm(self, farm: FarmData) -> Model:
+    def _fitted(self, farm: FarmData) -> Any:
         regressor = self.factory(**self.params)
         if hasattr(regressor, "use_providers"):
             regressor.use_providers(list(farm.providers))
         regressor.fit(*_every_row(farm))
-        weights = regressor.provider_weights() if hasattr(regressor, "provider_weights") else None
-        importances = [float(weights.get(provider, 0)) for provider in farm.providers] if weights else []
-        return {"intercept": 0.0, "importances": importances, "payload": cloudpickle.dumps(regressor)}
+        return regressor
 
 
 class EqualBlend:
     """An example regressor: the plain mean of the providers, corrected by its average error."""
 
     def __init__(self) -> None:
-        self.offset = 0.0
+        self.offset, self.n_rows = 0.0, 0
 
     def fit(self, features: np.ndarray, target: np.ndarray) -> EqualBlend:
         """Set the offset to the mean of measured power minus the providers' mean."""
-        self.offset = float(np.mean(target - features.mean(axis=1)))
+        self.offset, self.n_rows = float(np.mean(target - features.mean(axis=1))), len(target)
         return self
 
+    def merge(self, other: EqualBlend) -> None:
+        """Become the blend of the rows of both."""
+        self.n_rows += other.n_rows
+        self.offset += (other.offset - self.offset) * other.n_rows / self.n_rows
+
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The providers' mean plus the offset."""
         return features.mean(axis=1) + self.offset
@@ -111,6 +141,12 @@ class SkillBlend:
         return dict(zip(self.providers, self.weights))
 
 
+def _as_model(regressor: Any, providers: Sequence[int]) -> Model:
+    weights = regressor.provider_weights() if hasattr(regressor, "provider_weights") else None
+    importances = [float(weights.get(provider, 0)) for provider in providers] if weights else []
+    return {"intercept": 0.0, "importances": importances, "payload": cloudpickle.dumps(regressor)}
+
+
 def _every_row(farm: FarmData) -> tuple[np.ndarray, np.ndarray]:
     return farm.features.repeat(farm.weight, axis=0), farm.target.repeat(farm.weight)
 

@@ -1,13 +1,15 @@
 """Applying stored models to rows.
 
-Linear models are a column expression. Any other model meets its rows in a co-grouped task, so it
-travels once for each shard of rows instead of once for each row. Where a forest's trees link to
-parts, a second such step takes each row to just the parts that it has reached.
+Linear models are a column expression. Any other model stays in its file: the rows are shuffled to its address,
+and their task reads it from there, as it does the parts that a forest's trees link to. Only a forest of very
+many parts has them in several *sections*, and a second step takes each row to the further sections it reaches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,23 +20,31 @@ from pyspark.sql.types import StructType
 
 from fleetblend.functions.features import filled_features, linear_blend
 from fleetblend.functions.times import days_covering
-from fleetblend.models.arrow import matrix, one_batch
+from fleetblend.models.arrow import matrix, one_batch, sorted_groups
 from fleetblend.models.catalog import learners_for
-from fleetblend.models.learners import Learner, describe, in_blocks, load_model
-from fleetblend.models.trees import LINK, Trees
+from fleetblend.models.learners import Learner, Model, describe, in_blocks
+from fleetblend.models.storage import LARGE, load_model
+from fleetblend.models.trees import LEAF, LINK, Trees
 from fleetblend.operators.registry import Registry
 from fleetblend.operators.relational import shard_count, shard_of, union_all
 from fleetblend.settings import FOREST, LINEAR, Settings
+from fleetblend.sources.addresses import ADDRESS, RowReader, by_address, neighbourhood, reader_count
 from fleetblend.sources.schemas import BIGINT, BIGINTS, DOUBLE, STRING, struct
 from fleetblend.sources.scratch import materialize
 
 # The small columns of a stored version. A row that has them and ``forecasts`` can be scored.
 MODEL_HEAD = ["run_id", "model_type", "model_version", "trained_at", "providers", "intercept", "coefficients"]
 
+# One task reads up to about this many parts for a shard of rows.
+SECTION_PARTS = 256
+
 _RESULT = struct(forecast_value=DOUBLE, message=STRING)
 
-# The leaves that a row has reached so far, and the parts in which its other leaves lie.
-_LEAVES = struct(leaf_sum=DOUBLE, leaf_min=DOUBLE, leaf_max=DOUBLE, n_leaves=BIGINT, parts=BIGINTS)
+# The leaves that a row has reached so far, and the sections in which its other leaves lie.
+_LEAVES = struct(leaf_sum=DOUBLE, leaf_min=DOUBLE, leaf_max=DOUBLE, n_leaves=BIGINT, sections=BIGINTS)
+
+# A task meets a shard's rows first, then their model, and then its parts, whose numbers are not negative.
+_ROWS, _MODEL = -2, -1
 
 
 def score(rows: DataFrame, registry: Registry, model_types: Sequence[str], settings: Settings) -> DataFrame:
@@ -58,11 +68,11 @@ def score(rows: DataFrame, registry: Registry, model_types: Sequence[str], setti
     waiting = rows.where(in_task).drop(*_RESULT.names)
     # The store keeps the trees of every training there has been; the filter skips those of other days.
     is_recent = days_covering(waiting, "trained_at")
-    parts = registry.parts.where(is_recent) if registry.parts is not None and FOREST in learners else None
+    has_parts = registry.parts is not None and FOREST in learners
     scored = apply_models(
         waiting,
-        registry.versions.where(is_recent),
-        parts,
+        by_address(registry.versions.where(is_recent), LARGE),
+        by_address(registry.parts.where(is_recent), LARGE) if has_parts else None,
         "run_id",
         lambda shard: learners[shard["model_type"][0].as_py()],
         settings.task_rows,
@@ -78,89 +88,132 @@ def apply_models(
     learner_of: Callable[[pa.RecordBatch], Learner],
     task_rows: int,
 ) -> DataFrame:
-    """Replace the ``features`` of distinct, stored rows with the result of the model that has their ``key``."""
-    models, has_parts = models.select(key, "intercept", "trees", "payload"), parts is not None
-
-    def apply_model(shard: pa.RecordBatch, stored: pa.Table) -> dict:
-        learner, model, features = learner_of(shard), load_model(stored), matrix(shard, "features")
-        if (model["trees"].feature == LINK).any():
-            if not has_parts:
-                raise ValueError("a forest links to parts that its model store does not have")
-            return _reach_leaves(model["trees"], features)
-        try:
-            return {"forecast_value": learner.predict(model, features)}
-        except learner.farm_errors as error:
-            return {"message": [describe(error)] * len(shard)}
-
-    def apply_part(shard: pa.RecordBatch, stored: pa.Table) -> dict:
-        return _reach_leaves(Trees.from_arrow(stored["trees"][0].values), matrix(shard, "features"))
-
-    identity = rows.drop("features").schema
-    if not has_parts:
-        return _with_columns(rows, models, [key], apply_model, struct(identity, _RESULT), task_rows)
-
-    with_leaves = struct(rows.schema, _RESULT, _LEAVES)
-    begun = materialize(_with_columns(rows, models, [key], apply_model, with_leaves, task_rows))
-    sent = begun.select(*rows.columns, F.explode("parts").alias("part"))
-    parts, by_part = parts.selectExpr(key, "bigint(part) AS part", "trees"), [key, "part"]
-    reached = _with_columns(sent, parts, by_part, apply_part, struct(identity, _LEAVES), task_rows)
+    """Replace the ``features`` of distinct, stored rows with the result of the model that has their ``key``.
+
+    The models and their parts come ``by_address``.
+    """
+    identity, by_section = rows.drop("features").schema, [key, "section"]
+
+    def in_sections(sent: DataFrame, own_models: DataFrame, own_parts: DataFrame | None, schema: StructType) -> DataFrame:
+        arrow_schema = to_arrow_schema(schema)
+
+        def extend(shard: pa.RecordBatch, stored: Iterator[Model]) -> pa.RecordBatch:
+            known = dict(zip(shard.schema.names, shard.columns)) | _apply_model(learner_of(shard), shard, stored)
+            columns = {field.name: known.get(field.name, pa.nulls(len(shard), field.type)) for field in arrow_schema}
+            return pa.record_batch(columns).cast(arrow_schema)
+
+        return apply_to_shards(sent, own_models, own_parts, by_section, extend, schema, task_rows)
+
+    n_sections = F.expr(f"shiftleft(1L, int(ceil(log2(count / {SECTION_PARTS})))) AS n_sections")
+    divided = parts and materialize(parts.groupBy(key).count().where(f"count > {SECTION_PARTS}").select(key, n_sections))
+    if divided is None or divided.isEmpty():
+        undivided = (each and each.withColumn("section", F.lit(0)) for each in (rows, models, parts))
+        return in_sections(*undivided, struct(identity, _RESULT))
+
+    models, parts = (each.join(divided, key, "left").fillna(1, "n_sections") for each in (models, parts))
+    models = models.withColumn("section", F.expr("explode(sequence(0L, n_sections - 1))"))
+    parts = parts.withColumn("section", F.expr("part % n_sections"))
+    first = rows.withColumn("section", F.lit(0).cast("long"))
+    begun = materialize(in_sections(first, models, parts, struct(rows.schema, _RESULT, _LEAVES)))
+    further = begun.select(*rows.columns, F.explode("sections").alias("section"))
+    reached = in_sections(further, models, parts, struct(identity, _LEAVES))
     mean = F.expr("greatest(min(leaf_min), least(max(leaf_max), sum(leaf_sum) / sum(n_leaves))) AS forecast_value")
-    linked = union_all([begun.where("parts IS NOT NULL"), reached]).groupBy(*identity.names).agg(mean)
-    return union_all([begun.where("parts IS NULL").select(*identity.names, *_RESULT.names), linked])
+    linked = union_all([begun.where("sections IS NOT NULL"), reached]).groupBy(*identity.names).agg(mean)
+    return union_all([begun.where("sections IS NULL").select(*identity.names, *_RESULT.names), linked])
 
 
 def apply_to_shards(
     rows: DataFrame,
     models: DataFrame,
+    parts: DataFrame | None,
     key: Sequence[str],
-    function: Callable[[pa.RecordBatch, pa.Table], pa.Table],
+    function: Callable[[pa.RecordBatch, Iterator[Model]], pa.RecordBatch],
     schema: StructType,
     task_rows: int,
 ) -> DataFrame:
-    """Call ``function`` on each shard of about ``task_rows`` of a key's distinct rows, with the key's model."""
-    nothing, own_key = to_arrow_schema(schema).empty_table(), {name: f"model_{name}" for name in key}
-
-    def apply(shard, own_models):
-        return function(one_batch(shard.to_batches()), own_models) if len(shard) and len(own_models) else nothing
+    """Call ``function`` on each shard of about ``task_rows`` of a key's distinct rows.
 
-    shards = materialize(rows.groupBy(*key).count().select(*key, shard_count("count", task_rows).alias("n_shards")))
-    sharded = rows.join(shards, list(key)).withColumn("shard", shard_of(rows.columns, F.col("n_shards")))
-    copies = models.join(shards, list(key)).withColumn("model_shard", F.expr("explode(sequence(0L, n_shards - 1))"))
-    copies = copies.withColumnsRenamed(own_key).drop("n_shards").groupBy(*own_key.values(), "model_shard")
-    return sharded.groupBy(*key, "shard").cogroup(copies).applyInArrow(apply, schema)
+    It also gets the key's model followed by its parts, each read from its address when it is asked for.
+    Models that lie side by side go to the same task in that order, so their files are read about once.
+    """
+    key, wanted = list(key), {*key, *ADDRESS, *LARGE, "part", "intercept", "n_sections"}
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model_reader, part_reader = RowReader(LARGE), RowReader(LARGE)
+
+        def load(found: dict, pieces: Iterator[pa.RecordBatch]) -> Model:
+            row, reader = next(pieces), model_reader if found["part"] == _MODEL else part_reader
+            small = {name: row[name][0].as_py() for name in ("intercept", "n_sections") if name in row.schema.names}
+            return found | small | load_model(reader.read(row))
+
+        groups = sorted_groups(batches, [*key, "shard", "part"])
+        for _, own in groupby(groups, lambda group: group[0] | {"part": None}):
+            found, pieces = next(own)
+            if found["part"] == _ROWS:
+                yield function(one_batch(pieces), (load(*group) for group in own))
+
+    places = models.select(*key, neighbourhood(*key), F.xxhash64("stored_file"), "stored_row")
+    sizes = rows.groupBy(*key).count().select(*key, shard_count("count", task_rows).alias("n_shards"))
+    shards = materialize(sizes.join(places.toDF(*key, "nearby", "file", "place"), key))
+    stored = union_all([models.withColumn("part", F.lit(_MODEL)), *([] if parts is None else [parts])])
+    stored = stored.select(*(name for name in stored.columns if name in wanted))
+    copies = stored.join(shards, key).withColumn("shard", F.expr("explode(sequence(0L, n_shards - 1))"))
+    sharded = rows.join(shards, key).withColumns({"shard": shard_of(rows.columns, F.col("n_shards")), "part": F.lit(_ROWS)})
+    return (
+        union_all([sharded, copies])
+        .repartition(reader_count(rows.sparkSession), "nearby", *key[1:], "shard")
+        .sortWithinPartitions("file", "place", *key, "shard", "part")
+        .mapInArrow(apply, schema)
+    )
 
 
-def _with_columns(
-    rows: DataFrame,
-    models: DataFrame,
-    key: Sequence[str],
-    compute: Callable[[pa.RecordBatch, pa.Table], dict],
-    schema: StructType,
-    task_rows: int,
-) -> DataFrame:
-    """The rows in ``schema``. A column comes from ``compute``, else from the rows, and is otherwise null."""
-    arrow_schema = to_arrow_schema(schema)
-
-    def extend(shard: pa.RecordBatch, model: pa.Table) -> pa.Table:
-        known = dict(zip(shard.schema.names, shard.columns)) | compute(shard, model)
-        columns = {field.name: known.get(field.name, pa.nulls(len(shard), field.type)) for field in arrow_schema}
-        return pa.table(columns).cast(arrow_schema)
-
-    return apply_to_shards(rows, models, key, extend, schema, task_rows)
-
-
-def _reach_leaves(trees: Trees, features: np.ndarray) -> dict:
-    blocks = []
-    for nodes in map(trees.leaves, in_blocks(features, trees)):
-        is_leaf, values = trees.feature[nodes] != LINK, trees.leaf_value[nodes]
-        # A row that reaches a part passes through all its trees, so the link to the first stands for the others.
-        enters = (~is_leaf & (trees.right_child[nodes] == 0)).T
-        figures = [
-            values.sum(axis=0, where=is_leaf),
-            values.min(axis=0, where=is_leaf, initial=np.inf),
-            values.max(axis=0, where=is_leaf, initial=-np.inf),
-            is_leaf.sum(axis=0),
-            pa.ListArray.from_arrays(np.append(0, enters.sum(axis=1).cumsum()), trees.left_child[nodes.T[enters]]),
-        ]
-        blocks.append(pa.table(figures, _LEAVES.names))
-    return dict(zip(_LEAVES.names, pa.concat_tables(blocks).combine_chunks().columns))
+def _apply_model(learner: Learner, shard: pa.RecordBatch, stored: Iterator[Model]) -> dict:
+    model, features = next(stored), matrix(shard, "features")
+    if model["trees"] is not None and (model["trees"].feature == LINK).any():
+        return _follow_links(model["trees"], stored, features, model["section"], model.get("n_sections", 1))
+    try:
+        return {"forecast_value": learner.predict(model, features)}
+    except learner.farm_errors as error:
+        return {"message": [describe(error)] * len(shard)}
+
+
+def _follow_links(crowns: Trees, parts: Iterator[Model], features: np.ndarray, section: int, n_sections: int) -> dict:
+    """The leaves that each row reaches in one section of a forest. Those of the crowns belong to the first."""
+    total, count = np.zeros(len(features)), np.zeros(len(features), np.int64)
+    lowest, highest = np.full(len(features), np.inf), np.full(len(features), -np.inf)
+
+    def add(rows: np.ndarray, trees: Trees) -> None:
+        for block in in_blocks(rows, trees):
+            nodes = trees.leaves(features[block])
+            values, is_leaf = trees.leaf_value[nodes], trees.feature[nodes] == LEAF
+            total[block] += values.sum(axis=0, where=is_leaf)
+            count[block] += is_leaf.sum(axis=0)
+            lowest[block] = np.minimum(lowest[block], values.min(axis=0, where=is_leaf, initial=np.inf))
+            highest[block] = np.maximum(highest[block], values.max(axis=0, where=is_leaf, initial=-np.inf))
+
+    @lru_cache(maxsize=1)
+    def part_reached(tree: int) -> np.ndarray:
+        crown = crowns.take([tree])
+        (nodes,) = crown.leaves(features)
+        return np.where(crown.feature[nodes] == LINK, crown.left_child[nodes], -1)
+
+    # A row that reaches a part passes through all its trees, so the link to the first stands for the others.
+    entries = np.flatnonzero((crowns.feature == LINK) & (crowns.right_child == 0))
+    tree_of = dict(zip(crowns.left_child[entries].tolist(), np.searchsorted(crowns.sizes.cumsum(), entries, "right")))
+    missing = {part for part in tree_of if part % n_sections == section}
+    for part in parts:
+        missing.remove(part["part"])
+        add(np.flatnonzero(part_reached(tree_of[part["part"]]) == part["part"]), part["trees"])
+    if missing:
+        raise ValueError("a forest links to parts that its model store does not have")
+    if section == 0:
+        add(np.arange(len(features)), crowns)
+    if n_sections == 1:
+        return {"forecast_value": np.clip(total / count, lowest, highest)}
+
+    leaves = dict(zip(_LEAVES.names, (total, lowest, highest, count)))
+    if section == 0:
+        reached = np.sort(np.column_stack([part_reached(tree).clip(0) % n_sections for tree in set(tree_of.values())]))
+        is_new = np.diff(reached, prepend=np.int32(0)) > 0
+        leaves["sections"] = pa.ListArray.from_arrays(np.append(0, is_new.sum(axis=1).cumsum()), reached[is_new])
+    return leaves

@@ -1,46 +1,36 @@
 """Sharing out the fitting of one learner among Python tasks. Size decides where work is done, never its result.
 
-Most farms are fitted and tested within one task, so their models need not even leave it. A forest that is
-too much work for a task is grown and stored in *parts*, to which its trees link. A farm with more than
-``Settings.task_rows`` distinct fitting rows is never in one task at all; see ``large_farms``. The exception
-is a user's own regressor, which can only be given its whole farm.
+Most farms are fitted and tested within one task, so their models need not even leave it. Trees that are too
+much work for a task are left to ``large_farms``, and such a forest is stored in *parts*, to which its trees
+link. A user's own regressor is fitted in shards if it can be merged, and is otherwise given its whole farm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, chain, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetblend.functions.values import mae, rmse
 from fleetblend.models import large_farms
-from fleetblend.models.arrow import column, matrix, one_batch, sorted_groups
-from fleetblend.models.learners import BATCH_POINTS, FarmData, Learner, Model, RandomForest, Scale, as_batch, describe
+from fleetblend.models.arrow import column, one_batch, sorted_groups
+from fleetblend.models.learners import BATCH_POINTS, FarmData, Learner, Model, RandomForest, describe
 from fleetblend.models.plugins import PluginLearner
 from fleetblend.models.scoring import apply_models
-from fleetblend.models.trees import LINK
-from fleetblend.operators.farms import of_assets
-from fleetblend.operators.relational import union_all
-from fleetblend.operators.training_set import PAIR_IDENTITY, TrainingSet
-from fleetblend.sources import schemas
-from fleetblend.sources.schemas import BIGINT, BINARY, DOUBLE, FITTED_MODEL, STRING, struct
+from fleetblend.models.storage import ERRORS, FITS, LARGE, as_batch
+from fleetblend.operators.relational import shard_count, union_all
+from fleetblend.operators.training_set import TrainingSet
+from fleetblend.sources.addresses import by_address
+from fleetblend.sources.schemas import DOUBLES
 from fleetblend.sources.scratch import materialize
 
-_MODEL = struct(struct(asset_id=BIGINT), FITTED_MODEL, payload=BINARY)
-_ERRORS = struct(mae=DOUBLE, rmse=DOUBLE, metrics=schemas.METRICS, message=STRING)
-
-# ``gains`` has a line for each tree of a part or of a forest's crowns, from ``first_tree`` on.
-_FITS = struct(_MODEL, _ERRORS, part=BIGINT, first_tree=BIGINT, gains=schemas.DOUBLE_MATRIX)
-_ARROW_FITS = to_arrow_schema(_FITS)
-
-_POINT = ["asset_id", "key", "features", "power_real", "weight"]
-_SCALE = ["fit_lowest", "fit_highest", "n_fit"]
+_ARROW_FITS = to_arrow_schema(FITS)
 _WHOLE = -1
 
 # Fitting takes far longer per row than Spark assumes when it merges small partitions.
@@ -48,7 +38,10 @@ _MIN_ROWS_PER_TASK = 4_000
 
 
 class Fitted(NamedTuple):
-    """Per farm, a row of unrounded ``errors`` and one of ``models``; and the ``parts`` of forests, if there are any."""
+    """Per farm, a row of unrounded ``errors`` and one of ``models``; and the ``parts`` of forests, if there are any.
+
+    What is large in the last two is given by its address; see ``models.storage``.
+    """
 
     errors: DataFrame
     models: DataFrame
@@ -57,103 +50,86 @@ class Fitted(NamedTuple):
 
 def fit_fleet(training: TrainingSet, learner: Learner, keep_models: bool) -> Fitted:
     """Fit on each ready farm's fitting rows and test on the others. Trees and payloads need ``keep_models``."""
-    task_rows, farms = training.settings.task_rows, training.ready_farms()
-    is_large, is_divided, is_apart = classes = _size_classes(learner, task_rows)
-    n_pairs, n_large, n_divided, n_apart = farms.agg(F.sum("n_pairs"), *map(F.count_if, classes)).first()
-    rows = training.rows.withColumns({"key": F.xxhash64(*PAIR_IDENTITY), "is_apart": is_apart})
-    context = ["providers", "available_date", "prediction_date"] if isinstance(learner, PluginLearner) else []
-    whole = rows.where(~is_divided & ~(is_apart & F.col("is_test")))
-    work = [whole.select(*_POINT, *context, "is_test", "is_apart", "n_pairs", F.lit(_WHOLE).alias("part"))]
-
-    fitting, grown = rows.where("NOT is_test"), []
-    if n_divided > n_large:
-        work.append(_in_batches_of_trees(fitting.where(is_divided & ~is_large), learner, task_rows))
-    for group in large_farms.in_groups(farms.where(is_large), learner, task_rows) if n_large else ():
-        if isinstance(learner, RandomForest):
-            models, routed = large_farms.divide_forests(fitting.select(*_POINT, *_SCALE), group, learner, task_rows)
-            work.append(routed.withColumn("n_trees", F.lit(1)))
-        else:
-            models = large_farms.boost(fitting.select(*_POINT), group, learner, task_rows)
-        table = pa.Table.from_batches([as_batch(model, _ARROW_FITS) for model in models])
-        grown.append(materialize(rows.sparkSession.createDataFrame(table, _FITS)))
-
-    fits = union_all([_run(union_all(work), _FitTask(learner, keep_models), n_pairs or 0), *grown])
-    models, parts = fits.where("first_tree IS NULL").select(*_MODEL.names), None
-    if n_divided and isinstance(learner, RandomForest):
-        parts = fits.where("part IS NOT NULL").select("asset_id", "part", "trees")
-        models = union_all([models, _divided_forests(fits, farms.where(is_divided & ~is_large), learner, task_rows)])
-    errors = fits.where("mae IS NOT NULL OR metrics IS NOT NULL OR message IS NOT NULL")
-    errors = errors.select("asset_id", *_ERRORS.names)
-    if n_apart:
-        untested = Fitted(errors, of_assets(models, farms.where(is_apart)), parts)
-        errors = union_all([errors, _test_apart(rows.where("is_apart AND is_test"), untested, learner, task_rows)])
-    return Fitted(errors, models, parts)
-
-
-def _size_classes(learner: Learner, task_rows: int) -> tuple[Column, Column, Column]:
-    """Whether a farm's fitting rows exceed a task; whether its fitting does; and whether it is tested apart."""
-    if isinstance(learner, PluginLearner):
-        return F.lit(False), F.lit(False), F.lit(False)
-    is_divided = is_large = F.col("n_fit_pairs") > task_rows
+    task_rows, farms, is_plugin = training.settings.task_rows, training.ready_farms(), isinstance(learner, PluginLearner)
+    is_divided = _is_divided(learner, task_rows)
+    is_apart = is_divided if is_plugin else is_divided | (F.col("n_pairs") - F.col("n_fit_pairs") > task_rows)
+    is_sent = ~is_divided | F.lit(is_plugin)
+    figures = F.sum(F.when(is_sent, F.col("n_pairs"))), F.count_if(is_divided), F.count_if(is_apart)
+    by_width = farms.groupBy(F.size("input_example")).agg(*figures).collect()
+    n_divided, n_apart = (sum(row[figure] for row in by_width) for figure in (2, 3))
+
+    rows = training.rows.withColumns({"key": F.xxhash64(*training.identity), "is_apart": is_apart})
+    shard = F.when(is_divided, F.pmod("key", shard_count("n_fit_pairs", task_rows))).otherwise(_WHOLE).alias("part")
+    order = [*training.identity] if is_plugin else []
+    columns = dict.fromkeys(["asset_id", *FarmData.COLUMNS, "is_test", "is_apart", *order, *(order and ["providers"])])
+    points = rows.where(is_sent & ~(is_apart & F.col("is_test"))).select(*columns, shard)
+    dealt = _deal_out(points, {width: n_pairs for width, n_pairs, *_ in by_width if n_pairs}, task_rows)
+    dealt = dealt.sortWithinPartitions("asset_id", "part", *order)
+    work = [dealt.mapInArrow(_FitTask(learner, keep_models).fit_partition, FITS)]
+    if n_divided and not is_plugin:
+        fitting = rows.where(is_divided & ~F.col("is_test"))
+        work.insert(0, large_farms.fit_large_farms(fitting, farms.where(is_divided), learner, task_rows))
+
+    results, parts = [fits := materialize(union_all(work))], None
+    if n_divided and is_plugin:
+        results.append(materialize(_merge_shards(fits.where("part IS NOT NULL"), farms, learner)))
+    elif n_divided and isinstance(learner, RandomForest):
+        results.append(materialize(large_farms.assemble_forests(fits, learner)))
+        parts = by_address(fits.where("part IS NOT NULL").select("asset_id", "part", "nodes"), LARGE)
+    wholes = [result.where("part IS NULL AND first_tree IS NULL") for result in results]
+    kept = (whole.select("asset_id", "intercept", "importances", "nodes", "payload", "message") for whole in wholes)
+    models = union_all(by_address(each, LARGE) for each in kept).where("message IS NULL").drop("message")
+    errors = union_all(whole.select("asset_id", *ERRORS.names) for whole in wholes).dropna("all", subset=ERRORS.names)
+    fitted = Fitted(errors, models.withColumn("coefficients", F.array().cast(DOUBLES)), parts)
+    return _test_apart(rows.where("is_apart AND is_test"), fitted, learner, task_rows) if n_apart else fitted
+
+
+def _is_divided(learner: Learner, task_rows: int) -> Column:
+    """Whether a farm's fitting takes more than one task."""
+    if isinstance(learner, PluginLearner) and not learner.can_merge:
+        return F.lit(False)
+    is_large = F.col("n_fit_pairs") > task_rows
     if isinstance(learner, RandomForest):
-        is_divided = is_large | F.expr(f"{_trees_per_part(task_rows)} < {learner.n_estimators:d}")
-    return is_large, is_divided, is_divided | (F.col("n_pairs") - F.col("n_fit_pairs") > task_rows)
-
-
-def _trees_per_part(task_rows: int) -> str:
-    """A part has as many trees as together see ``task_rows`` points, which also bounds its nodes."""
-    return f"greatest({task_rows:d} div greatest(n_fit_pairs, 1), 1)"
-
-
-def _in_batches_of_trees(rows: DataFrame, forest: RandomForest, task_rows: int) -> DataFrame:
-    per_part = _trees_per_part(task_rows)
-    firsts = f"posexplode(sequence(0L, {forest.n_estimators - 1:d}L, {per_part})) AS (part, first_tree)"
-    n_trees = f"least({per_part}, {forest.n_estimators:d} - first_tree) AS n_trees"
-    return rows.selectExpr("*", firsts).selectExpr(*_POINT, *_SCALE, "part", "first_tree", n_trees, "0 AS depth")
-
-
-def _divided_forests(fits: DataFrame, uncrowned: DataFrame, forest: RandomForest, task_rows: int) -> DataFrame:
-    """The models of forests in parts. Where whole trees lie in the parts, each tree of the model is a single link."""
-    per_part = _trees_per_part(task_rows)
-    link = f"array(struct({LINK}, double(NULL), tree div {per_part}, tree % {per_part}, double(NULL)))"
-    links = F.expr(f"transform(sequence(0, {forest.n_estimators - 1:d}), tree -> {link})")
-    crowns = fits.where("first_tree IS NOT NULL AND part IS NULL").select("asset_id", "trees")
-    trees = crowns.unionByName(uncrowned.select("asset_id", links.cast(_MODEL["trees"].dataType).alias("trees")))
-    importances = (
-        fits.selectExpr("asset_id", "first_tree", "posexplode(gains) AS (later, by_slot)")
-        .selectExpr("asset_id", "first_tree + later AS tree", "posexplode(by_slot) AS (slot, gain)")
-        .groupBy("asset_id", "tree", "slot")
-        .agg(F.expr("sum(gain) AS gain"))
-        .repartition("asset_id")
-        .withColumn("share", F.try_divide("gain", F.sum("gain").over(Window.partitionBy("asset_id", "tree"))))
-        .groupBy("asset_id", "slot")
-        .agg(F.expr("coalesce(avg(share), 0D) AS share"))
-        .groupBy("asset_id")
-        .agg(F.expr("sort_array(collect_list(struct(slot, share))).share AS importances"))
-    )
-    constants = {"intercept": F.lit(0.0), "coefficients": F.array().cast(schemas.DOUBLES)}
-    return materialize(trees.join(importances, "asset_id").withColumns(constants))
-
-
-def _test_apart(rows: DataFrame, fitted: Fitted, learner: Learner, task_rows: int) -> DataFrame:
-    rows = materialize(rows.select("asset_id", *PAIR_IDENTITY, "weight", "features"))
-    scored = apply_models(rows, fitted.models, fitted.parts, "asset_id", lambda _: learner, task_rows)
-    error = "forecast_value - power_real"
-    return scored.groupBy("asset_id").agg(mae(error, "weight").alias("mae"), rmse(error, "weight").alias("rmse"))
+        return is_large | (large_farms.trees_per_part(task_rows) < learner.n_estimators)
+    return is_large
 
 
-def _run(points: DataFrame, task: _FitTask, n_points: int) -> DataFrame:
-    """Ranges give all tasks about equally many points, start slow work first, and keep equal widths together."""
-    spark = points.sparkSession
+def _deal_out(points: DataFrame, n_points: Mapping[int, int], task_rows: int) -> DataFrame:
+    """Farms with equally many features are fitted side by side, so each width gets tasks in proportion to its work."""
+    spark, total = points.sparkSession, sum(n_points.values())
     most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    order = [F.col("n_pairs") < _MIN_ROWS_PER_TASK, F.size("features").desc(), "asset_id", "part"]
-    within_farm = PAIR_IDENTITY if "available_date" in points.columns else []
-    by_farm = points.repartitionByRange(min(n_points // _MIN_ROWS_PER_TASK + 2, most), *order)
-    return materialize(by_farm.sortWithinPartitions(*order, *within_farm).mapInArrow(task.fit_partition, _FITS))
+    n_tasks = max(min(total // _MIN_ROWS_PER_TASK, most), total // task_rows)
+    work = {width: n * (width + 2) for width, n in sorted(n_points.items(), reverse=True)}
+    counts = [max(round(n_tasks * own / sum(work.values())), 1) for own in work.values()]
+    task = F.lit(0)
+    for width, first, count in zip(work, accumulate(counts, initial=0), counts):
+        task = F.when(F.size("features") == width, first + F.pmod(F.hash("asset_id", "part"), count)).otherwise(task)
+    return points.repartitionById(max(sum(counts), 1), task)
+
+
+def _merge_shards(shards: DataFrame, farms: DataFrame, learner: PluginLearner) -> DataFrame:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for farm, pieces in sorted_groups(batches, ["asset_id"]):
+            models = (row for piece in pieces for row in piece.to_pylist())
+            first = next(models)
+            yield as_batch(farm | learner.merge(chain([first], models), first["providers"]), _ARROW_FITS)
+
+    shards = shards.select("asset_id", "part", "payload", "message").join(farms.select("asset_id", "providers"), "asset_id")
+    return shards.repartition("asset_id").sortWithinPartitions("asset_id", "part").mapInArrow(merge, FITS)
+
+
+def _test_apart(rows: DataFrame, fitted: Fitted, learner: Learner, task_rows: int) -> Fitted:
+    rows = materialize(rows.select("asset_id", *FarmData.COLUMNS))
+    scored = apply_models(rows, fitted.models, fitted.parts, "asset_id", lambda _: learner, task_rows)
+    error = "forecast_value - power_real"
+    figures = mae(error, "weight").alias("mae"), rmse(error, "weight").alias("rmse"), F.min("message").alias("message")
+    return fitted._replace(errors=union_all([fitted.errors, scored.groupBy("asset_id").agg(*figures)]))
 
 
 class _Farm(NamedTuple):
-    asset_id: int
+    """A whole farm or one shard of it."""
+
+    identity: dict
     fitting: FarmData
     test: FarmData
     is_apart: bool
@@ -165,24 +141,13 @@ class _FitTask:
     keep_models: bool
 
     def fit_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Work through a partition in which the points of each farm or part follow one another."""
-        groups = (one_batch(pieces) for _, pieces in sorted_groups(batches, ["asset_id", "part"]))
-        for is_whole, alike in groupby(groups, lambda rows: rows["part"][0].as_py() == _WHOLE):
-            results = self._fit_farms(map(_read_farm, alike)) if is_whole else map(self._fit_part, alike)
-            yield from (as_batch(result, _ARROW_FITS) for result in results)
-
-    def _fit_farms(self, farms: Iterable[_Farm]) -> Iterator[Model]:
+        """Work through a partition of equally wide farms, in which the points of each follow one another."""
+        farms = (_read_farm(one_batch(pieces)) for _, pieces in sorted_groups(batches, ["asset_id", "part"]))
         for bundle in _bundles(farms):
             for farm, model in zip(bundle, self.learner.fit([farm.fitting for farm in bundle])):
                 errors = self._test(model, farm.test) if len(farm.test.target) and "message" not in model else {}
                 dropped = {} if self.keep_models or farm.is_apart else {"trees": None, "payload": None}
-                yield {"asset_id": farm.asset_id, **model, **errors, **dropped}
-
-    def _fit_part(self, rows: pa.RecordBatch) -> Model:
-        (part,) = rows[:1].to_pylist()
-        numbers, scale = range(part["first_tree"], part["first_tree"] + part["n_trees"]), Scale(*map(part.get, _SCALE))
-        trees, gains = self.learner.grow_trees(FarmData(*_read_points(rows)), scale, numbers, part["depth"])
-        return {**part, "trees": trees, "gains": list(gains)}
+                yield as_batch(farm.identity | model | errors | dropped, _ARROW_FITS)
 
     def _test(self, model: Model, test: FarmData) -> dict:
         try:
@@ -191,24 +156,21 @@ class _FitTask:
             return {"message": describe(error)}
 
 
-def _read_points(rows: pa.RecordBatch) -> list:
-    return [matrix(rows, "features"), column(rows, "power_real"), column(rows, "weight"), column(rows, "key")]
-
-
 def _read_farm(rows: pa.RecordBatch) -> _Farm:
-    points, is_test, (first,) = _read_points(rows), column(rows, "is_test"), rows[:1].to_pylist()
+    points, is_test, (first,) = FarmData.of(rows)[:4], column(rows, "is_test"), rows[:1].to_pylist()
     sides = (FarmData(*(field[side] for field in points), first.get("providers", ())) for side in (~is_test, is_test))
-    return _Farm(first["asset_id"], *sides, first["is_apart"])
+    identity = {"asset_id": first["asset_id"], "part": None if first["part"] == _WHOLE else first["part"]}
+    return _Farm(identity, *sides, first["is_apart"])
 
 
 def _bundles(farms: Iterable[_Farm]) -> Iterator[list[_Farm]]:
-    """Runs of equally wide farms that together have about ``BATCH_POINTS`` points."""
-    for _, equally_wide in groupby(farms, lambda farm: farm.fitting.features.shape[1]):
-        bundle, n_points = [], 0
-        for farm in equally_wide:
-            if n_points >= BATCH_POINTS:
-                yield bundle
-                bundle, n_points = [], 0
-            bundle.append(farm)
-            n_points += len(farm.fitting.target)
+    """Runs of farms that together have about ``BATCH_POINTS`` points."""
+    bundle, n_points = [], 0
+    for farm in farms:
+        bundle.append(farm)
+        n_points += len(farm.fitting.target)
+        if n_points >= BATCH_POINTS:
+            yield bundle
+            bundle, n_points = [], 0
+    if bundle:
         yield bundle

@@ -12,12 +12,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from fleetblend.models.bootstrap import drawn_features, scrambled
+
 # In place of a feature, a node may be a leaf, or a link to the tree ``right_child`` of the part ``left_child``.
 LEAF, LINK = -1, -2
 
-# Of the 23 bits of a single-precision fraction, split values lack this many. That leaves 256 in each doubling.
-_DROPPED_BITS = 15
-
 # A split must gain more than this share of its node's score; less is rounding noise.
 _MIN_GAIN = 1e-13
 
@@ -49,6 +48,26 @@ class Trees(NamedTuple):
         left, right = (np.where(feature == LEAF, LEAF, child).astype(np.int32) for child in (left, right))
         return cls(trees.value_lengths().to_numpy(), feature, threshold, left, right, value)
 
+    @classmethod
+    def links_to(cls, part: int, n_trees: int) -> Trees:
+        """Trees that are nothing but a link to their like in one part."""
+        ones, unused = np.ones(n_trees, np.int32), np.zeros(n_trees)
+        return cls(ones, LINK * ones, unused, part * ones, np.arange(n_trees, dtype=np.int32), unused)
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> Trees:
+        """The reverse of ``pack``."""
+        n_nodes = int.from_bytes(packed[-4:], "little")
+        numbers, whole = np.frombuffer(packed, "<f8", n_nodes), np.frombuffer(packed, "<i4", offset=8 * n_nodes)
+        feature, left, right, sizes = np.split(whole[:-1], [n_nodes, 2 * n_nodes, 3 * n_nodes])
+        return cls(sizes, feature, numbers, left, right, numbers)
+
+    def pack(self) -> bytes:
+        """Little-endian: each node's threshold or leaf value, then in 32 bits the other fields, and the node count."""
+        numbers = np.where(self.feature == LEAF, self.leaf_value, self.threshold).astype("<f8")
+        whole = [self.feature, self.left_child, self.right_child, self.sizes, [len(numbers)]]
+        return numbers.tobytes() + np.concatenate(whole, dtype="<i4").tobytes()
+
     def to_arrow(self) -> pa.ListArray:
         """The trees as the model store keeps them."""
         unused = {"threshold": self.feature < 0, "leaf_value": self.feature != LEAF}
@@ -80,18 +99,32 @@ class Trees(NamedTuple):
             moving = moving[self.feature[at] >= 0]
         return node.reshape(len(roots), n_rows)
 
+    def descend(self, node: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Move each point, in place, from its own ``node`` to a leaf or link. ``columns`` has a line per feature."""
+        offset, values = np.repeat(_starts(self.sizes), self.sizes), columns.ravel()
+        successor = np.column_stack([self.left_child + offset, self.right_child + offset]).ravel()
+        line, splits = self.feature.astype(np.intp) * len(node), self.feature >= 0
+        moving = np.flatnonzero(splits.take(node))
+        while len(moving):
+            at = node.take(moving)
+            goes_right = values.take(line.take(at) + moving) > self.threshold.take(at)
+            node[moving] = at = successor.take(2 * at + goes_right)
+            moving = moving.compress(splits.take(at))
+        return node
+
 
 class Points(NamedTuple):
     """Weighted points for several trees, tree after tree, ``sizes`` for each.
 
     ``columns`` has one line per feature. The same line of ``order`` lists each tree's points by
-    ascending value of that feature.
+    ascending value of that feature. ``salts`` decide which features each tree draws.
     """
 
     sizes: np.ndarray
     columns: np.ndarray
     order: np.ndarray
     weight: np.ndarray
+    salts: np.ndarray
 
 
 class Growth(NamedTuple):
@@ -104,21 +137,16 @@ class Growth(NamedTuple):
 
 
 class SplitRules(NamedTuple):
-    """A leaf gives ``sum(weight * target) / (sum(weight) + l2)``, and weighs at least ``min_leaf``."""
+    """A leaf gives ``sum(weight * target) / (sum(weight) + l2)``, and weighs at least ``min_leaf``.
+
+    A split tries ``n_features``, which are drawn anew ``per_split`` or else once for the tree.
+    """
 
     max_depth: float
     min_leaf: float
     l2: float
-
-
-def split_values(features: np.ndarray) -> np.ndarray:
-    """What trees split on, with one line per feature: the values rounded to within 0.2%, halves downwards.
-
-    The rounding depends on no other row, and leaves a feature few enough values to sum rows by.
-    """
-    bits = np.clip(features.T, -1e38, 1e38).astype(np.float32, order="C").view(np.int32)
-    rounded = (bits + (1 << _DROPPED_BITS - 1) - (bits >= 0)) >> _DROPPED_BITS << _DROPPED_BITS
-    return rounded.view(np.float32) + np.float32(0)
+    n_features: int
+    per_split: bool
 
 
 def grow(points: Points, target: np.ndarray, rules: SplitRules, depth: int = 0) -> Growth:
@@ -128,9 +156,10 @@ def grow(points: Points, target: np.ndarray, rules: SplitRules, depth: int = 0)
     """
     mass, nodes = points.weight * target, _Nodes(points)
     while len(nodes.open) and depth < rules.max_depth:
-        sizes, columns, order, weight = nodes.points
+        sizes, columns, order, weight, salts = nodes.points
         values = np.array([feature.take(line) for feature, line in zip(columns, order)])
-        nodes.split(*best_splits(sizes, nodes.owner, values, mass.take(order), weight.take(order), rules))
+        salts = salts.take(nodes.tree.take(nodes.open))
+        nodes.split(*best_splits(sizes, nodes.owner, values, mass.take(order), weight.take(order), rules, salts))
         depth += 1
     leaf_mass = np.zeros(nodes.count, np.int64)
     np.add.at(leaf_mass, nodes.node_of, mass)
@@ -157,7 +186,7 @@ class _Nodes:
 
     def split(self, feature: np.ndarray, cut: np.ndarray, gain: np.ndarray) -> None:
         """Split each open node that has a gain after the place ``cut`` in its feature's order."""
-        sizes, columns, order, _ = self.points
+        sizes, columns, order, *_ = self.points
         chosen, place = np.flatnonzero(gain), np.arange(len(self.owner))
         parents, last_left = self.open[chosen], cut[chosen]
         children = self.count + np.arange(2 * len(chosen)).reshape(2, -1)
@@ -209,14 +238,20 @@ def _starts(sizes: np.ndarray) -> np.ndarray:
 
 
 def best_splits(
-    sizes: np.ndarray, owner: np.ndarray, values: np.ndarray, masses: np.ndarray, weights: np.ndarray, rules: SplitRules
+    sizes: np.ndarray,
+    owner: np.ndarray,
+    values: np.ndarray,
+    masses: np.ndarray,
+    weights: np.ndarray,
+    rules: SplitRules,
+    salts: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per node: the best feature, the last place to go left, and the gain, 0 if there is none.
 
     Each feature has a line that lists the nodes' places by ascending value, with their weights and
     weighted targets. It makes no difference whether a place is one point or all points of one value.
     """
-    ends, width, (_, min_leaf, l2) = sizes.cumsum() - 1, len(values), rules
+    ends, width, min_leaf, l2 = sizes.cumsum() - 1, len(values), max(rules.min_leaf, 1), rules.l2 or _TINY
 
     def both_sides(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         running = amounts.cumsum(axis=1)
@@ -228,10 +263,14 @@ def best_splits(
 
     score, right_score, mass = both_sides(masses)
     left_weight, right_weight, node_weight = both_sides(weights)
-    allowed = (left_weight >= min_leaf) & (right_weight >= max(min_leaf, 1))
+    allowed = (left_weight >= min_leaf) & (right_weight >= min_leaf)
     allowed[:, :-1] &= values[:, :-1] != values[:, 1:]
+    if rules.n_features < width:
+        # A node is known by its sums wherever it is grown, which is not so for its number.
+        salts = salts + scrambled(scrambled(mass) + node_weight.view(np.uint64)) if rules.per_split else salts
+        allowed &= drawn_features(salts, width, rules.n_features).take(owner, axis=1)
     for side_score, side_weight in ((score, left_weight), (right_score, right_weight)):
-        side_weight += l2 or _TINY
+        side_weight += l2
         side_score *= side_score
         side_score /= side_weight
     score += right_score

@@ -120,11 +120,16 @@ class TrainingSet:
     farms: DataFrame
     pairs: DataFrame
     settings: Settings
+    identity: tuple[str, ...] = tuple(PAIR_IDENTITY)
 
     @classmethod
     def build(cls, source: Source, farms: DataFrame, as_of: datetime, settings: Settings) -> TrainingSet:
         """Read, validate and split the history of the farms, whose ids may repeat."""
-        pairs = materialize(training_pairs(source, farms, as_of, settings))
+        return cls._of_pairs(training_pairs(source, farms, as_of, settings), farms, settings)
+
+    @classmethod
+    def _of_pairs(cls, pairs: DataFrame, farms: DataFrame, settings: Settings) -> TrainingSet:
+        pairs = materialize(pairs)
         profiles = farm_profiles(farms.select("asset_id").distinct(), day_profiles(pairs, settings), settings)
         return cls(materialize(profiles.join(signatures(pairs), "asset_id", "left")), pairs, settings)
 
@@ -140,6 +145,13 @@ class TrainingSet:
         """The part that belongs to the given assets."""
         return replace(self, farms=of_assets(self.farms, assets))
 
+    def pooled(self) -> TrainingSet:
+        """The pairs of all ready farms as those of one farm, split anew. They keep their own as ``farm_id``."""
+        own = of_assets(self.pairs, self.ready_farms()).withColumnRenamed("asset_id", "farm_id")
+        pool = self.farms.sparkSession.range(0, 1, numPartitions=1).toDF("asset_id")
+        pooled = self._of_pairs(own.withColumn("asset_id", F.lit(0).cast("long")), pool, self.settings)
+        return replace(pooled, identity=(*self.identity, "farm_id"))
+
     def unsplit(self) -> TrainingSet:
         """The same data with no day held out."""
         whole = {"n_fit": "n_rows", "n_fit_pairs": "n_pairs", "fit_lowest": "lowest", "fit_highest": "highest"}

@@ -16,7 +16,7 @@ _LARGE_ROW_OPTIONS = {
     "parquet.page.size.row.check.max": "16",
     "parquet.enable.dictionary": "false",
 }
-_LARGE_COLUMNS = {"trees", "payload"}
+_LARGE_COLUMNS = {"trees", "nodes", "payload"}
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

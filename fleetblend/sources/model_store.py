@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetblend.models.storage import with_nodes, with_trees
 from fleetblend.operators import registry
 from fleetblend.operators.registry import Registry
 from fleetblend.sources.readers import Source
@@ -52,12 +53,14 @@ class ModelStore:
     def register(self, candidates: DataFrame, label: str | None = None) -> DataFrame:
         """Store each candidate whose run is new as the next version of its model; return those."""
         self.finish_last_save()
-        return self.versions.append(_as_stored(registry.next_versions(candidates, self.versions.read())), label)
+        numbered = registry.next_versions(candidates, self.versions.read())
+        return self.versions.append(_as_stored(with_trees(numbered)), label)
 
     def save_champions(self, candidates: DataFrame, parts: DataFrame | None = None) -> DataFrame:
         """Store any ``parts`` of forests, register the candidates, and return the new versions, now champions."""
         if parts is not None:
-            self.parts.append(parts.join(self.parts.read().select("run_id").distinct(), "run_id", "left_anti"))
+            known = self.parts.read().select("run_id").distinct()
+            self.parts.append(with_nodes(parts.join(known, "run_id", "left_anti")))
         added = self.register(candidates, f"{_PROMOTE}{uuid4().hex}")
         self.finish_last_save()
         return added

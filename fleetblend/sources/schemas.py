@@ -83,8 +83,8 @@ MODEL_ALIASES = struct(
 STORED_VERSIONS = struct(MODEL_VERSIONS, run_name=STRING, input_example=DOUBLES, metrics=METRICS, payload=BINARY)
 
 # A large forest continues in further rows. A node with ``feature`` -2 stands for the tree at position
-# ``right_child`` in the part numbered ``left_child``.
-MODEL_PARTS = struct(run_id=STRING, trained_at=TIMESTAMP, part=INT, trees=FITTED_MODEL["trees"].dataType)
+# ``right_child`` in the part numbered ``left_child``. A part's trees are packed as by ``Trees.pack``.
+MODEL_PARTS = struct(run_id=STRING, trained_at=TIMESTAMP, part=INT, nodes=BINARY)
 
 RUN_REQUESTS = struct(
     request_id=BIGINT,

@@ -65,6 +65,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def scratch_uri(spark: SparkSession) -> str:
+    """The full URI of an unused path for tasks to write to. It goes when the results of ``materialize`` go."""
+    system, path = locate(spark, f"{(_current.get() or ScratchFolder(spark)).path}/{uuid4().hex}")
+    return system.makeQualified(path).toUri().toString()
+
+
 def materialize(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Compute the rows once and read them from shared storage from here on.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -9,10 +11,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetblend.models.bootstrap import poisson_draws
+from fleetblend.models import crowns
+from fleetblend.models.bins import SAMPLE_PER_BIN, Bins
+from fleetblend.models.bootstrap import binomial_draws, poisson_draws
+from fleetblend.models.gangs import Gang
 from fleetblend.models.learners import BoostedTrees, FarmData, RandomForest
 from fleetblend.models.least_squares import Summary
-from fleetblend.models.trees import Trees, split_values
+from fleetblend.models.trees import Trees
 from fleetblend.operators.split import held_out_positions
 from tests import brute_force
 from tests.brute_force import rms
@@ -168,16 +173,117 @@ def test_trees_come_back_unchanged_from_the_stored_form():
     (model,) = learner.fit([farm])
     stored, expected = model["trees"].to_arrow(), learner.predict(model, farm.features)
     assert list(learner.predict({"trees": Trees.from_arrow(stored)}, farm.features)) == list(expected)
+    assert Trees.unpack(model["trees"].pack()).to_arrow() == stored
     by_hand = brute_force.apply_stored({"model_type": "random_forest", "trees": stored.to_pylist()}, farm.features)
     assert by_hand == pytest.approx(expected)
 
 
-def test_a_threshold_between_split_values_divides_the_rows_as_it_does_their_values():
-    values = np.sort(np.append(np.arange(-3_000, 3_000) / 2, [-1e30, -1e-9, -0.0, 1e-9, 1e30]))
-    (rounded,) = split_values(values[:, None]).astype(float)
-    assert rounded == pytest.approx(values, rel=0.002)
-    thresholds = (np.unique(rounded)[1:] + np.unique(rounded)[:-1]) / 2
-    assert (np.searchsorted(thresholds, values) == np.searchsorted(thresholds, rounded)).all()
+def test_a_threshold_between_bins_divides_the_rows_as_it_does_their_values():
+    values = np.sort(np.append(np.arange(-3_000, 3_000) / 2, [-1e300, -1e-9, -0.0, 1e-9, 1e300]))[:, None]
+    bins = Bins.of(values, np.random.default_rng(0).permutation(len(values)), 64)
+    (numbers,), (cuts,) = bins.numbers(values), bins.cuts
+    assert ((values <= cuts) == (numbers[:, None] <= np.arange(64))).all()
+    assert np.bincount(numbers).max() < 2 * len(values) / 64
+
+
+def test_bins_are_the_same_from_merged_samples_in_any_order():
+    random = np.random.default_rng(1)
+    features, keys = random.exponential(size=(5_000, 2)).round(2), random.integers(-(2**63), 2**63, 5_000)
+    lowest = [shard[keys[shard].argsort()[: 8 * SAMPLE_PER_BIN]] for shard in np.split(random.permutation(5_000), 5)]
+    merged = random.permutation(np.concatenate(lowest))
+    assert (Bins.of(features[merged], keys[merged], 8).cuts == Bins.of(features, keys, 8).cuts).all()
+
+
+@pytest.mark.parametrize("learner", [RandomForest(n_estimators=10), BoostedTrees(n_estimators=30)])
+def test_a_step_in_a_narrow_range_of_large_values_is_recovered(learner):
+    random = np.random.default_rng(2)
+    values = random.uniform(100_000, 100_100, (6_000, 1))
+    (model,) = learner.fit([FarmData(values, 500.0 * (values[:, 0] > 100_040), np.ones(6_000, int), np.arange(6_000))])
+    assert learner.predict(model, np.array([[100_039.0], [100_041.0]])) == pytest.approx([0, 500], abs=1)
+
+
+@pytest.mark.parametrize("cells_at_once", [1, 1 << 19])
+@pytest.mark.parametrize("seed", range(8))
+def test_histograms_with_sibling_subtraction_give_the_tree_of_sorted_points(monkeypatch, seed, cells_at_once):
+    monkeypatch.setattr(crowns, "_CELLS_AT_ONCE", cells_at_once)
+    farm, forest = noisy_farm(seed, 150, 4), RandomForest(1, bootstrap=False, max_features=seed % 4 + 1, max_bin=32)
+    bins, scale = farm.frame(forest.max_bin)
+    points = farm.binned(bins, scale)
+    shards = map(points.take, np.split(np.arange(150), [0, 60]))
+    samples = [crowns.Sample(own.columns, own.weight * [own.units, 1 + 0 * own.units], 0 * own.keys) for own in shards]
+    crown = crowns.grow_crown(lambda: samples, lambda sums: sums, bins.cuts.shape, forest.rules(4), forest.salts([0]))
+    (tree, (gain,)), probes = forest.grow_trees(points, range(1)), np.random.default_rng(0).integers(0, 32, (5_000, 4))
+    assert (crown.tree.outputs(probes) == tree.outputs(probes)).all() and crown.gain == pytest.approx(gain)
+
+
+def test_the_members_of_a_large_gang_all_get_every_total_and_leave_only_their_last_message(tmp_path):
+    def take_part(member: int) -> list:
+        gang = Gang(tmp_path.as_uri(), member, 20)
+        return [gang.add_up(np.array([[member], [step]])).tolist() for step in range(4)]
+
+    with ThreadPoolExecutor(20) as members:
+        assert list(members.map(take_part, range(20))) == [[[[190], [20 * step]] for step in range(4)]] * 20
+    assert len(list(tmp_path.iterdir())) == 20
+
+
+def features_by_tree(model) -> list[set]:
+    return [{node["feature"] for node in tree} - {-1} for tree in model["trees"].to_arrow().to_pylist()]
+
+
+def test_features_are_drawn_for_each_boosted_tree_and_for_each_split_of_a_forest():
+    farm = noisy_farm(9, 200, width=5)
+    farm.features[:, 0] = farm.target
+    (boosted,), (forest,) = BoostedTrees(40, colsample_bytree=0.5).fit([farm]), RandomForest(400, max_features=2).fit([farm])
+    assert max(map(len, features_by_tree(boosted))) == 2 and len(set().union(*features_by_tree(boosted))) == 5
+    roots = forest["trees"].feature[forest["trees"].sizes.cumsum() - forest["trees"].sizes]
+    assert np.mean(roots == 0) == pytest.approx(2 / 5, abs=0.07) and min(map(len, features_by_tree(forest))) == 5
+
+
+@pytest.mark.parametrize(("wanted", "count"), [(None, 9), (1.0, 9), (1, 1), (0.5, 4), (0.01, 1), ("sqrt", 3), ("log2", 3)])
+def test_feature_counts_round_down_to_at_least_one(wanted, count):
+    assert RandomForest(max_features=wanted).rules(9).n_features == count
+
+
+@many_cases
+@given(seeds)
+def test_a_subsampled_tree_is_the_greedy_tree_on_the_drawn_rows(seed):
+    farm, learner = noisy_farm(seed), BoostedTrees(n_estimators=3, max_depth=3, subsample=0.6, random_state=seed)
+    (model,) = learner.fit([farm])
+    stages = learner.stages(model, farm.features)
+    for number, draws in enumerate(binomial_draws(farm.keys, farm.weight, range(3), seed, 0.6)):
+        residual = (farm.target - stages[number]).repeat(draws)
+        expected = 0.3 * brute_force.tree_values(farm.features.repeat(draws, axis=0), residual, 3, l2=1.0)
+        assert (stages[number + 1] - stages[number]).repeat(draws) == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_tree_that_draws_no_row_changes_nothing():
+    farm, learner = noisy_farm(1, 3), BoostedTrees(n_estimators=5, subsample=1e-9, reg_lambda=0)
+    (model,) = learner.fit([farm])
+    assert learner.predict(model, farm.features) == pytest.approx([np.average(farm.target, weights=farm.weight)] * 3)
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [RandomForest(5, bootstrap=False, max_features=1), BoostedTrees(5, subsample=0.8), BoostedTrees(5, colsample_bytree=0.4)],
+)
+def test_another_seed_gives_other_draws(learner):
+    first, again, other = (next(replace(learner, random_state=seed).fit([noisy_farm(0)]))["trees"] for seed in (7, 7, 8))
+    assert first.pack() == again.pack() != other.pack()
+
+
+@pytest.mark.parametrize(
+    ("learner", "params"),
+    [(RandomForest, {"max_features": 1.5}), (RandomForest, {"max_features": "all"}), (BoostedTrees, {"subsample": 0})],
+)
+def test_impossible_parameters_are_refused(learner, params):
+    with pytest.raises(ValueError, match=next(iter(params))):
+        learner(**params)
+
+
+@pytest.mark.parametrize("weight", [1, 3, 10**9])
+def test_subsampling_draws_each_copy_of_a_row_by_itself(weight):
+    draws = binomial_draws(np.arange(20_000), np.full(20_000, weight), range(3), 42, 0.8)
+    assert (draws.mean(), draws.var()) == pytest.approx((0.8 * weight, 0.16 * weight), rel=0.03) and draws.max() <= weight
 
 
 @pytest.mark.parametrize("weight", [1, 3, 10**9])

@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 import random
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from fleetblend.jobs.predict import predict
 from fleetblend.jobs.train import train
-from fleetblend.models.learners import RandomForest
+from fleetblend.models import large_farms, scoring
+from fleetblend.models.learners import BoostedTrees, RandomForest
+from fleetblend.models.plugins import EqualBlend
+from fleetblend.models.storage import with_nodes, with_trees
 from fleetblend.models.tasks import fit_fleet
-from fleetblend.models.trees import LEAF, LINK
+from fleetblend.models.trees import LEAF, LINK, Trees
 from fleetblend.plans.scenario import DEFAULT
 from fleetblend.settings import BOOSTED, FOREST, Settings
+from fleetblend.sources import addresses
+from fleetblend.sources.scratch import materialize
 from tests import odd_fleet
-from tests.compare import assert_same_rows, records
-from tests.odd_fleet import LARGE, START, at
+from tests.compare import assert_same_rows, plan_of, records
+from tests.measure import measured
+from tests.odd_fleet import LARGE, PLAIN, START, at
 
 # Small enough for the largest farm's rows, and even its test rows, to exceed a task.
 TINY_TASKS, HUGE_TASKS = 110, 10**9
@@ -37,6 +45,51 @@ def depth(tree) -> int:
     return 1 + max(map(depth, tree[2:])) if isinstance(tree, tuple) else 0
 
 
+def unpacked(part: dict) -> list[list[dict]]:
+    return Trees.unpack(part["nodes"]).to_arrow().to_pylist()
+
+
+def train_and_predict(spark, folder: str, output: Path, model_type: str, params: dict, task_rows: int):
+    settings = Settings(task_rows=task_rows).with_params(model_type, **params)
+    scenario = replace(DEFAULT, settings=settings, output=str(output / str(task_rows)))
+    client = scenario.client(spark, folder, copy_models=True)
+    outcomes = train(client, model_type, as_of=START)
+    registry, parts = client.registry(model_type), {}
+    for row in records(registry.parts) if registry.parts is not None else ():
+        parts.setdefault(row["run_id"], {})[row["part"]] = unpacked(row)
+    saved = registry.versions.where("run_name IS NOT NULL")
+    trees = {
+        row["asset_id"]: (row["intercept"], [nested(tree, parts.get(row["run_id"])) for tree in row["trees"]])
+        for row in records(saved)
+    }
+    tables = outcomes, saved.select("asset_id", "importances"), predict(client, model_type, start=START).predictions
+    return trees, parts, tables
+
+
+def assert_size_changes_nothing(spark, folder: str, output: Path, model_type: str, params: dict) -> None:
+    runs = (train_and_predict(spark, folder, output, model_type, params, size) for size in (TINY_TASKS, HUGE_TASKS))
+    (spread, parts, tables), (whole, no_parts, expected) = runs
+    assert spread == whole and depth(whole[LARGE][1][0]) >= 3
+    assert not no_parts and bool(parts) == (model_type == FOREST)
+    assert all(sum(map(len, trees)) < 2 * TINY_TASKS for own in parts.values() for trees in own.values())
+    for found, wanted in zip(tables, expected):
+        assert_same_rows(found, wanted)
+
+
+@pytest.fixture(scope="module")
+def dominant_farm(spark, tmp_path_factory):
+    """The training set of one farm with 14,000 rows."""
+    draw, issued, readings = random.Random(0), [], []
+    for step in range(14_000):
+        time, power = at(minutes=-15 * step), draw.uniform(0, 5_000)
+        readings.append((1, time, power))
+        issued += [(1, time, time, provider, power + draw.gauss(0, 300)) for provider in (1, 2)]
+    tables = {"asset": [(1, 1)], "asset_type": [(1, "Wind farm")], "farm_data_power_real": readings}
+    folder = odd_fleet.write_tables(tmp_path_factory.mktemp("dominant"), power_forecast_data=issued, **tables)
+    training = DEFAULT.training_set(spark, folder)
+    return lambda task_rows: replace(training, settings=Settings(task_rows=task_rows))
+
+
 @pytest.mark.parametrize(
     ("model_type", "params"),
     [
@@ -46,43 +99,110 @@ def depth(tree) -> int:
     ],
 )
 def test_tiny_and_huge_tasks_give_the_same_trees_and_predictions(spark, odd_dir, tmp_path, model_type, params):
-    def run(task_rows: int):
-        settings = Settings(task_rows=task_rows).with_params(model_type, **params)
-        scenario = replace(DEFAULT, settings=settings, output=str(tmp_path / str(task_rows)))
-        client = scenario.client(spark, odd_dir, copy_models=True)
-        outcomes = train(client, model_type, as_of=START)
-        registry, parts = client.registry(model_type), {}
-        for row in records(registry.parts) if registry.parts is not None else ():
-            parts.setdefault(row["run_id"], {})[row["part"]] = row["trees"]
-        saved = registry.versions.where("run_name IS NOT NULL")
-        trees = {
-            row["asset_id"]: (row["intercept"], [nested(tree, parts.get(row["run_id"])) for tree in row["trees"]])
-            for row in records(saved)
-        }
-        tables = outcomes, saved.select("asset_id", "importances"), predict(client, model_type, start=START).predictions
-        return trees, parts, tables
-
-    (spread, parts, tables), (whole, no_parts, expected) = run(TINY_TASKS), run(HUGE_TASKS)
-    assert spread == whole and depth(whole[LARGE][1][0]) >= 3
-    assert not no_parts and bool(parts) == (model_type == FOREST)
-    assert all(sum(map(len, trees)) < 2 * TINY_TASKS for own in parts.values() for trees in own.values())
-    for found, wanted in zip(tables, expected):
-        assert_same_rows(found, wanted)
+    assert_size_changes_nothing(spark, odd_dir, tmp_path, model_type, params)
 
 
-def test_a_dominant_farms_forest_is_deep_and_grown_in_several_tasks(spark, tmp_path):
-    draw, issued, measured = random.Random(0), [], []
-    for step in range(14_000):
-        time, power = at(minutes=-15 * step), draw.uniform(0, 5_000)
-        measured.append((1, time, power))
-        issued += [(1, time, time, provider, power + draw.gauss(0, 300)) for provider in (1, 2)]
-    tables = {"asset": [(1, 1)], "asset_type": [(1, "Wind farm")]}
-    folder = odd_fleet.write_tables(tmp_path, power_forecast_data=issued, farm_data_power_real=measured, **tables)
-    training = replace(DEFAULT, settings=Settings(task_rows=40_000)).training_set(spark, folder)
+@pytest.mark.parametrize(
+    ("model_type", "params"),
+    [
+        (FOREST, {"n_estimators": 3, "max_features": 0.5, "max_bin": 16}),
+        (BOOSTED, {"n_estimators": 4, "max_depth": None, "subsample": 0.7, "colsample_bytree": 0.5, "max_bin": 16}),
+    ],
+)
+def test_so_do_sampled_trees_on_farms_whose_blocks_and_parts_exceed_a_task(
+    spark, odd_dir, tmp_path, monkeypatch, model_type, params
+):
+    monkeypatch.setattr(large_farms, "HELD_PER_SORTED", 1)
+    monkeypatch.setattr(large_farms, "gang_slots", lambda _: 4)
+    monkeypatch.setattr(scoring, "SECTION_PARTS", 4)
+    assert_size_changes_nothing(spark, odd_dir, tmp_path, model_type, params)
+
+
+def test_so_does_storage_that_only_spark_can_open(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(addresses, "tasks_can_open", lambda *_: False)
+    assert_size_changes_nothing(spark, odd_dir, tmp_path, FOREST, {"n_estimators": 2})
+
 
-    errors, models, parts = fit_fleet(training, RandomForest(n_estimators=8), keep_models=True)
-    (model,), trees_of = records(models), {row["part"]: row["trees"] for row in records(parts)}
+def test_a_dominant_farms_forest_is_deep_and_grown_in_several_tasks(dominant_farm):
+    errors, models, parts = fit_fleet(dominant_farm(40_000), RandomForest(n_estimators=8), keep_models=True)
+    (model,) = records(with_trees(models, "asset_id"))
+    trees_of = {row["part"]: unpacked(row) for row in records(with_nodes(parts, "asset_id"))}
     assert sorted(map(len, trees_of.values())) == [2, 3, 3]
-    assert parts.selectExpr("input_file_name()").distinct().count() > 1
+    assert parts.select("stored_file").distinct().count() == 3
     assert min(depth(nested(tree, trees_of)) for tree in model["trees"]) > 10
     assert errors.first().rmse < 300
+
+
+@pytest.mark.parametrize("task_rows", [12_000, 3_000])
+def test_more_trees_shuffle_no_more_rows_and_scoring_shuffles_no_trees(spark, dominant_farm, task_rows):
+    training, shuffled = dominant_farm(task_rows), []
+    for n_trees in (2, 24):
+        with measured(spark) as work:
+            errors, models, parts = fit_fleet(training, forest := RandomForest(n_trees), keep_models=True)
+            errors.collect()
+        shuffled.append(work["shuffle_bytes"])
+    assert 0 < shuffled[1] < 1.1 * shuffled[0]
+
+    rows = materialize(training.rows.select("asset_id", "features").limit(100))
+    with measured(spark) as work:
+        scored = scoring.apply_models(rows, models, parts, "asset_id", lambda _: forest, task_rows)
+        assert len(scored.collect()) == 100
+    stored_bytes = with_nodes(parts, "asset_id").selectExpr("sum(length(nodes))").first()[0]
+    assert work["shuffle_bytes"] < stored_bytes / 100 and "nodes" not in plan_of(scored)
+
+
+def test_the_jobs_of_boosting_a_large_farm_follow_neither_trees_nor_depth(spark, dominant_farm):
+    n_jobs = []
+    for learner in (BoostedTrees(1, max_depth=1), BoostedTrees(100, max_depth=6)):
+        with measured(spark) as work:
+            error = fit_fleet(dominant_farm(3_000), learner, keep_models=True).errors.first().rmse
+        n_jobs.append(work["jobs"])
+    assert n_jobs[1] <= n_jobs[0] + 2 < 40 and error < 300
+
+
+def test_a_gang_that_loses_a_task_starts_again_and_grows_the_same_trees(dominant_farm, tmp_path):
+    lost = tmp_path / "lost"
+
+    @dataclass(frozen=True)
+    class LosesATask(BoostedTrees):
+        def draws(self, points, numbers):
+            if numbers == [3] and TaskContext.get().partitionId() == 1 and not lost.exists():
+                lost.touch()
+                raise ConnectionError("a failure that is made up for the test")
+            return super().draws(points, numbers)
+
+    retried = fit_fleet(dominant_farm(3_000), LosesATask(6), keep_models=True).models
+    in_one_task = fit_fleet(dominant_farm(HUGE_TASKS), BoostedTrees(6), keep_models=True).models
+    assert lost.exists()
+    assert_same_rows(with_trees(retried, "asset_id"), with_trees(in_one_task, "asset_id"))
+
+
+def test_a_regressor_that_can_be_merged_is_fitted_in_shards_with_the_same_result(spark, odd_dir, tmp_path):
+    class NotesItsShards(EqualBlend):
+        def fit(self, features, target):
+            (tmp_path / f"shard-{TaskContext.get().taskAttemptId()}-{target.sum()}").write_text(str(len(set(target))))
+            return super().fit(features, target)
+
+    def run(regressor, task_rows: int):
+        settings = Settings(task_rows=task_rows).with_regressor("equal_blend", regressor)
+        scenario = replace(DEFAULT, settings=settings, output=str(tmp_path / str(task_rows)))
+        client = scenario.client(spark, odd_dir, copy_models=True)
+        outcomes = train(client, "equal_blend", [LARGE], START).drop("run_id")
+        return outcomes, predict(client, "equal_blend", [LARGE], START).predictions
+
+    for found, wanted in zip(run(NotesItsShards, TINY_TASKS), run(EqualBlend, HUGE_TASKS)):
+        assert_same_rows(found, wanted)
+    shards = list(tmp_path.glob("shard-*"))
+    assert len({shard.name.split("-")[1] for shard in shards}) > 1
+    assert max(int(shard.read_text()) for shard in shards) < 1.5 * TINY_TASKS
+
+
+def test_a_merge_that_fails_fails_its_farm_only(spark, odd_dir, odd_farms, scenario):
+    class WillNotMerge(EqualBlend):
+        def merge(self, other):
+            raise ArithmeticError("no way")
+
+    settings = Settings(task_rows=len(odd_farms[PLAIN].target)).with_regressor("equal_blend", WillNotMerge)
+    client = replace(scenario, settings=settings).client(spark, odd_dir, copy_models=True)
+    outcomes = train(client, "equal_blend", [PLAIN, LARGE], START).select("asset_id", "accepted", "message")
+    assert sorted(map(tuple, outcomes.collect())) == [(PLAIN, True, None), (LARGE, False, "ArithmeticError: no way")]
