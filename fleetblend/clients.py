@@ -30,6 +30,11 @@ class UnknownTask(ValueError):
     """A task that the client does not have."""
 
 
+def _require_name(given: str | None) -> None:
+    if not re.fullmatch(r"[^\W_][\w.-]*", given or ""):
+        raise ValueError(f"a client or task needs a name of letters, digits, '_', '.' and '-', not {given!r}")
+
+
 class Client:
     """Everything that the jobs need to know about one client, as one of its tasks sees it.
 
@@ -52,8 +57,7 @@ class Client:
     ):
         tasks = {DEFAULT_TASK: settings} if isinstance(settings, Settings) else settings
         for given in (name, *(tasks or [""])):
-            if not re.fullmatch(r"[^\W_][\w.-]*", given or ""):
-                raise ValueError(f"a client or task needs a name of letters, digits, '_', '.' and '-', not {given!r}")
+            _require_name(given)
         self.spark, self.name, self.home = spark, name, f"{root}/{name}"
         self.lake = LakeSource(spark, f"{self.home}/tables")
         self.source = source or self.lake
@@ -84,6 +88,14 @@ class Client:
         predictions = DatabaseTable(database, "prediction_data", schemas.PREDICTION_KEY, journal)
         return cls(spark, name, root, settings, source=database, predictions=predictions)
 
+    def add_task(self, task: str, settings: Settings) -> Client:
+        """Give the client a further task, and return the client as that task sees it."""
+        _require_name(task)
+        if task in self._by_task:
+            raise ValueError(f"client {self.name} has a task {task!r} already")
+        copy(self)._take_on(task, settings)
+        return self._by_task[task]
+
     def for_task(self, task: str | None) -> Client:
         """The client as the named task sees it; for None, as it is. Raises ``UnknownTask``."""
         if task is not None and task not in self._by_task:

@@ -7,6 +7,8 @@ same when providers come and go, and no farm's features depend on another farm's
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,14 +47,32 @@ def filled_features(forecasts: str = "forecasts", providers: str = "providers")
     return F.expr(f"IF(map_keys({forecasts}) = {providers}, map_values({forecasts}), {with_gaps})")
 
 
+def task_features(features: Mapping[str, str]) -> Column:
+    """A task's own features, as in ``Settings.features``, in their order."""
+    return F.array(*(F.expr(sql).cast("double") for sql in features.values())).cast("array<double>")
+
+
+def model_inputs(features: Mapping[str, str]) -> Column:
+    """What a model that is trained now reads: the task's own features if it has any, else ``filled_features``."""
+    return task_features(features) if features else filled_features()
+
+
+def stored_model_inputs(features: Mapping[str, str]) -> Column:
+    """What a stored model reads. One of its ``feature_names`` that the task no longer defines gives null."""
+    by_name = F.map_from_arrays(F.lit(list(features)).cast("array<string>"), task_features(features))
+    named = F.transform("feature_names", lambda name: by_name[name])
+    return F.when(F.isnull("feature_names"), filled_features()).otherwise(named)
+
+
 def count_present(forecasts: str = "forecasts", providers: str = "providers") -> Column:
     """How many of the listed providers have a value of their own."""
     return F.expr(f"size(array_intersect({providers}, map_keys({forecasts})))")
 
 
-def all_finite(forecasts: str = "forecasts") -> Column:
-    """Whether every value is finite, and so is the mean that would fill a gap."""
-    return F.expr(f"abs({_sum(f'map_values({forecasts})')}) < double('Infinity')")
+def all_finite(values: Column) -> Column:
+    """Whether every value of an array is present and finite, and so is the mean that would fill a gap."""
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    return (F.abs(total) < float("inf")).eqNullSafe(True)
 
 
 def array_mean(values: str) -> Column:

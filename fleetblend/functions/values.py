@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,14 @@ def nan_to_null(value: str) -> Column:
     return F.expr(f"nanvl({value}, NULL)").alias(value)
 
 
+def metric_value(models: DataFrame, metric: str) -> Column:
+    """A model's value of a metric, from its map ``metrics`` if it has one, else from the column of that name."""
+    value = F.col(metric) if metric in models.columns else F.lit(None).cast("double")
+    if "metrics" in models.columns:
+        value = F.when(F.isnull("metrics"), value).otherwise(F.col("metrics")[metric])
+    return F.nanvl(value, F.lit(None))
+
+
 def rounded(metric: Column | str, decimals: int = 2) -> Column:
     """A metric as it is reported and judged: rounded half-even.
 

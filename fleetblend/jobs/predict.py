@@ -18,11 +18,13 @@ from fleetblend.operators.farms import Assets, narrowed_to
 from fleetblend.operators.forecasts import horizon_of, offers_in_horizon
 from fleetblend.operators.predictions import as_predictions, type_id, winning_writes
 from fleetblend.sources.schemas import PREDICTIONS
-from fleetblend.sources.scratch import materialize, scratch_scope
+from fleetblend.sources.scratch import materialize, materialize_counting, scratch_scope
 from fleetblend.sources.tables import no_rows
 
 _log = logging.getLogger(__name__)
 
+_HAS_PREDICTION = "model_version IS NOT NULL AND message IS NULL"
+
 
 class Published(NamedTuple):
     """What a job stored: its predictions, with the ``model_version`` behind each, and each run's outcome."""
@@ -49,12 +51,20 @@ class Predictor:
         rows = offers.join(self.champions, ["asset_id", "model_type"], "left")
         return score(rows, self.registry, self.model_types, self.client.settings)
 
-    def predictions(self, scored: DataFrame) -> DataFrame:
-        """The scored rows in the shape of the prediction table, followed by ``model_version``."""
-        rows = scored.where("model_version IS NOT NULL")
-        if any(model_type in self.client.settings.regressors for model_type in self.model_types):
+    def run(self, assets: Assets, start: datetime) -> tuple[DataFrame, DataFrame]:
+        """The runs of the requested farms from ``start``, and their scored offers. No other farm's are fetched."""
+        client, farms, starting = self.client, self.client.farms(assets), {"available_date": F.lit(start)}
+        source = client.source if assets is None else narrowed_to(client.source, farms)
+        offers = offers_in_horizon(source, farms, horizon_of(start, client.settings), client.settings)
+        runs, scored = self.for_each_type(farms), self.score(self.for_each_type(offers))
+        return runs.withColumns(starting), scored.withColumns(starting)
+
+    def predictions(self, scored: DataFrame, *also: str) -> DataFrame:
+        """The scored rows in the shape of the prediction table, followed by ``model_version`` and ``also``."""
+        rows, settings = scored.where(_HAS_PREDICTION), self.client.settings
+        if settings.features or settings.regressors.keys() & self.model_types:
             rows = rows.join(scored.where("message IS NOT NULL").select(*RUN_KEY).distinct(), RUN_KEY, "left_anti")
-        return as_predictions(rows, self.type_ids, "model_version")
+        return as_predictions(rows, self.type_ids, "model_version", *also)
 
     def publish(self, runs: DataFrame, scored: DataFrame) -> Published:
         """Upsert the predictions in one write, then record the outcome of each of ``runs``.
@@ -62,11 +72,10 @@ class Predictor:
         A run is an ``(asset_id, model_type, available_date)``; the last is its start. The result is read
         from what was stored, so it outlives all intermediate results.
         """
-        scored = materialize(scored)
-        predictions = self.predictions(scored)
+        scored, n_predictions = materialize_counting(scored, _HAS_PREDICTION)
         stored = no_rows(self.client.spark, PREDICTIONS)
-        if not predictions.isEmpty():
-            stored = self.client.predictions.upsert(predictions)
+        if n_predictions:
+            stored = self.client.predictions.upsert(self.predictions(scored))
         targets = scored.groupBy(*RUN_KEY).agg(F.expr("count(*) AS n_targets"), F.expr("min(message) AS message"))
         outcomes = judge_runs(runs.select(*RUN_KEY).join(targets, RUN_KEY, "left"), self.champions)
         outcomes = outcomes.withColumn("status", F.expr("IF(message IS NULL, status, 'failed')"))
@@ -93,12 +102,7 @@ def predict(
     model_type = model_type or client.settings.default_model_type
     with scratch_scope(client.spark):
         predictor = Predictor(client, [model_type] if isinstance(model_type, str) else model_type)
-        start, farms = run_time(start), client.farms(assets)
-        source = client.source if assets is None else narrowed_to(client.source, farms)
-        offers = offers_in_horizon(source, farms, horizon_of(start, client.settings), client.settings)
-        runs = predictor.for_each_type(farms).withColumn("available_date", F.lit(start))
-        scored = predictor.score(predictor.for_each_type(offers)).withColumn("available_date", F.lit(start))
-        return predictor.publish(runs, scored)
+        return predictor.publish(*predictor.run(assets, run_time(start)))
 
 
 def predict_for_clients(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetblend.clients import Client
 from fleetblend.functions.times import run_time
 from fleetblend.models.catalog import learners_for
-from fleetblend.models.fleet import Fits, baseline_errors, fit_and_test
+from fleetblend.models.fleet import Fits, fit_and_test
 from fleetblend.models.studies import fleet_wide_blend, with_first_pooled_row
 from fleetblend.operators.checks import READY, judge_models
 from fleetblend.operators.farms import Assets, narrowed_to, of_assets
@@ -20,7 +20,7 @@ from fleetblend.operators.monitoring import champion_accuracy
 from fleetblend.operators.training_set import TrainingSet
 from fleetblend.settings import LINEAR, Settings
 from fleetblend.sources.schemas import BIGINT, MODEL_CANDIDATES, PARAMS, STRING, struct
-from fleetblend.sources.scratch import materialize, scratch_scope
+from fleetblend.sources.scratch import materialize, materialize_counting, scratch_scope
 from fleetblend.sources.tables import AppendTable
 
 _MODEL = ["asset_id", "model_type"]
@@ -28,14 +28,14 @@ _MODEL = ["asset_id", "model_type"]
 
 def train(
     client: Client,
-    model_type: str | None = None,
+    model_type: str | Sequence[str] | None = None,
     assets: Assets = None,
     as_of: datetime | None = None,
     *,
     task: str | None = None,
     retry_rejected: bool = False,
 ) -> DataFrame:
-    """Train one model type for the requested farms, with the settings of a task, and return each farm's outcome.
+    """Train one or several model types for the requested farms, with a task's settings, and return the outcomes.
 
     A farm is validated, fitted on most of its days and tested on the others. If its metrics are
     within the quality limits, the model is stored as it is and becomes champion, even if the last
@@ -43,9 +43,9 @@ def train(
     """
     client = client.for_task(task)
     model_type = model_type or client.settings.default_model_type
-    client.model_type_ids([model_type])
-    wanted = client.farms(assets).withColumn("model_type", F.lit(model_type))
-    return train_models(client, wanted, [model_type], run_time(as_of), retry_rejected)
+    model_types = list(client.model_type_ids([model_type] if isinstance(model_type, str) else model_type))
+    wanted = client.farms(assets).withColumn("model_type", F.explode(F.lit(model_types)))
+    return train_models(client, wanted, model_types, run_time(as_of), retry_rejected, whole_fleet=assets is None)
 
 
 def retrain_degraded(client: Client, model_type: str | None = None, as_of: datetime | None = None) -> DataFrame:
@@ -85,8 +85,41 @@ def train_client_wide(client: Client, as_of: datetime | None = None) -> DataFram
     return client.registry(LINEAR).versions.where(F.col("run_id") == run_id)
 
 
+def train_pooled(client: Client, pool: TrainingSet, model_types: Sequence[str], as_of: datetime) -> DataFrame:
+    """Fit each type on the fitting days of a ``pooled`` training set, and make it the champion of no single asset.
+
+    Its metrics are those of the pool's test days, and no limit applies. Returns the stored versions: none if no
+    farm is ready. A type that was saved for the same time and settings before is not fitted again.
+    """
+    learners_for(model_types, client.settings)
+    as_of = run_time(as_of)
+    run_ids = {model_type: f"pooled-{_training_id(client, model_type, as_of)}" for model_type in model_types}
+    is_own = F.col("run_id").isin(*run_ids.values())
+    client.models.finish_last_save()
+    saved = {name for (name,) in client.registry(*model_types).versions.where(is_own).select("model_type").collect()}
+    for model_type in [] if pool.ready_farms().isEmpty() else sorted(run_ids.keys() - saved):
+        run = {"run_id": F.lit(run_ids[model_type]), "model_type": F.lit(model_type), "trained_at": F.lit(as_of)}
+        with scratch_scope(client.spark):
+            errors, *fitted = fit_and_test(pool, [model_type])
+            tested = materialize(
+                pool.farms.select("asset_id", "providers", "input_example")
+                .join(errors.where("message IS NULL").drop("label"), "asset_id")
+                .withColumns(run | _owner(client))
+                .withColumn("params", _params([model_type], client.settings))
+            )
+            no_asset = F.lit(None).cast(BIGINT)
+            named = (rows and rows.join(tested, "asset_id").withColumn("asset_id", no_asset) for rows in fitted)
+            client.models.save_fitted(*named)
+    return client.registry(*model_types).versions.where(is_own)
+
+
 def train_models(
-    client: Client, wanted: DataFrame, model_types: Sequence[str], as_of: datetime, retry_rejected: bool = False
+    client: Client,
+    wanted: DataFrame,
+    model_types: Sequence[str],
+    as_of: datetime,
+    retry_rejected: bool = False,
+    whole_fleet: bool = False,
 ) -> DataFrame:
     """Train the distinct ``(asset_id, model_type)`` rows of ``wanted``, sharing one read of the history.
 
@@ -101,12 +134,15 @@ def train_models(
     is_settled = "accepted" if retry_rejected else f"status != '{READY}' OR metrics IS NOT NULL"
     settled = _outcomes_at(client, as_of).where(is_settled)
     with scratch_scope(client.spark):
-        pending = materialize(runs.join(settled, "run_id", "left_anti"))
-        if not pending.isEmpty():
-            _train_and_save(client, pending.withColumn("trained_at", F.lit(as_of)), model_types, as_of)
+        pending, n_pending = materialize_counting(runs.join(settled, "run_id", "left_anti"))
+        if n_pending:
+            source = client.source if whole_fleet and settled.isEmpty() else narrowed_to(client.source, pending)
+            training = TrainingSet.build(source, pending, as_of, client.settings)
+            _train_and_save(client, training, pending.withColumn("trained_at", F.lit(as_of)), model_types, as_of)
         if not is_first:
             _reinstate(client, settled.where("accepted").join(runs, "run_id", "left_semi"), model_types, as_of)
-    return _outcomes_at(client, as_of).join(runs, "run_id", "left_semi")
+    outcomes = _outcomes_at(client, as_of)
+    return outcomes if is_first else outcomes.join(runs, "run_id", "left_semi")
 
 
 def _due_farms(client: Client, model_type: str) -> DataFrame:
@@ -142,31 +178,34 @@ def _params(model_types: Sequence[str], settings: Settings) -> Column:
     return params
 
 
-def _train_and_save(client: Client, runs: DataFrame, model_types: Sequence[str], as_of: datetime) -> None:
-    settings = client.settings
-    training = TrainingSet.build(narrowed_to(client.source, runs), runs, as_of, settings)
+def _owner(client: Client) -> dict[str, Column]:
+    """What all models of the client's task are stored with."""
+    names = F.lit(list(client.settings.features) or None).cast("array<string>")
+    return {"client_name": F.lit(client.name), "feature_names": names}
+
+
+def _train_and_save(
+    client: Client, training: TrainingSet, runs: DataFrame, model_types: Sequence[str], as_of: datetime
+) -> None:
     if len(model_types) == 1:
         fits = fit_and_test(training, model_types)
     else:
         farms_of = {model_type: runs.where(F.col("model_type") == model_type) for model_type in model_types}
         fits = Fits.union(fit_and_test(training.only(farms), [model_type]) for model_type, farms in farms_of.items())
-    tested = (
-        runs.join(training.farms.select("asset_id", "status", "n_rows", "providers", "input_example"), "asset_id")
-        .join(fits.errors.withColumnRenamed("label", "model_type"), _MODEL, "left")
-        .join(baseline_errors(training), "asset_id", "left")
-    )
+    profiles = training.farms.select("asset_id", "status", "n_rows", "providers", "input_example")
+    tested = runs.join(profiles, "asset_id").join(fits.errors.withColumnRenamed("label", "model_type"), _MODEL, "left")
     verdict = {
         "accepted": F.expr("passed AND metrics IS NOT NULL"),
         "message": F.expr("IF(metrics IS NULL, message, concat(failed_metric, ' ', reason))"),
         **{name: F.expr(f"IF(metrics IS NULL, NULL, {name})") for name in ("failed_metric", "reason")},
     }
-    outcomes = materialize(judge_models(tested, settings.quality_limits).withColumns(verdict))
-    accepted = outcomes.where("accepted").withColumn("client_name", F.lit(client.name))
+    outcomes = materialize(judge_models(tested, client.settings.quality_limits).withColumns(verdict))
+    accepted = outcomes.where("accepted").withColumns(_owner(client))
 
     def if_accepted(fitted: DataFrame) -> DataFrame:
         return fitted.withColumnRenamed("label", "model_type").join(accepted, _MODEL)
 
-    client.models.save_champions(if_accepted(fits.models), None if fits.parts is None else if_accepted(fits.parts))
+    client.models.save_fitted(if_accepted(fits.models), fits.parts and if_accepted(fits.parts))
     versions = client.registry(*model_types).versions.where(F.col("trained_at") == as_of)
     client.training_outcomes.upsert(outcomes.join(versions.select("run_id", "model_version"), "run_id", "left"))
 

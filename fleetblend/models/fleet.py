@@ -10,17 +10,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetblend.functions.values import rmse, rounded
+from fleetblend.functions.values import reported_errors, rmse, rounded
 from fleetblend.models import linear
 from fleetblend.models.arrow import column, matrix
 from fleetblend.models.catalog import learners_for
 from fleetblend.models.learners import BoostedTrees, Learner, Model, in_blocks
 from fleetblend.models.scoring import apply_to_shards
+from fleetblend.models.storage import ERRORS, SHAPE
 from fleetblend.models.tasks import Fitted, fit_fleet
 from fleetblend.operators.relational import union_all
 from fleetblend.operators.training_set import PAIR_IDENTITY, TrainingSet
 from fleetblend.settings import LINEAR
-from fleetblend.sources.schemas import BIGINT, DOUBLE, FITTED_MODEL, METRICS, struct
+from fleetblend.sources.schemas import BIGINT, DOUBLE, FITTED_MODEL, struct
 from fleetblend.sources.scratch import materialize
 
 _STAGE_SUMS = struct(asset_id=BIGINT, n_trees=BIGINT, fit=DOUBLE, test=DOUBLE)
@@ -88,23 +89,19 @@ def loss_curves(training: TrainingSet, learner: BoostedTrees) -> DataFrame:
     )
 
 
-def baseline_errors(training: TrainingSet) -> DataFrame:
-    """Per ready farm, ``baseline_rmse``: the test error of always predicting the fitting rows' mean."""
-    tested = training.rows.where("is_test").groupBy("asset_id")
-    return tested.agg(rounded(rmse("power_real - fit_mean", "weight")).alias("baseline_rmse"))
-
-
 def _fit_and_test_linear(rows: DataFrame) -> Fits:
     unused = {"importances": F.array(), "trees": F.array(), "payload": F.lit(None)}
     models = materialize(linear.fit_without_test_rows(rows)).withColumns(unused)
-    errors = models.join(linear.held_out_errors(rows, models), "asset_id")
-    errors = errors.withColumn("metrics", F.lit(None).cast(METRICS))
+    tested = linear.with_residual(rows.where("is_test").join(models, "asset_id"))
+    baseline = rmse("power_real - fit_mean", "weight").alias("baseline_rmse")
+    errors = tested.groupBy("asset_id", "message").agg(*reported_errors("residual", "weight"), baseline)
+    errors = errors.withColumns({field.name: F.lit(None).cast(field.dataType) for field in (ERRORS["metrics"], *SHAPE)})
     return _reported(Fitted(errors, models.select("asset_id", *FITTED_MODEL.names, "payload"), None), LINEAR)
 
 
 def _reported(fitted: Fitted, label: str) -> Fits:
     measured = F.create_map(F.lit("mae"), rounded("mae"), F.lit("rmse"), rounded("rmse"))
     errors = fitted.errors.withColumn("metrics", F.when(F.isnull("message"), F.coalesce("metrics", measured)))
-    errors = errors.selectExpr("asset_id", "metrics['mae'] AS mae", "metrics['rmse'] AS rmse", "metrics", "message")
-    tables = fitted._replace(errors=errors)
+    figures = {name: F.col("metrics")[name] for name in ("mae", "rmse")} | {"baseline_rmse": rounded("baseline_rmse")}
+    tables = fitted._replace(errors=errors.withColumns(figures))
     return Fits(*(None if rows is None else rows.withColumn("label", F.lit(label)) for rows in tables))

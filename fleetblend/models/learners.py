@@ -173,7 +173,8 @@ class RandomForest(TreeLearner):
 
     def as_model(self, trees: Trees, gains: np.ndarray) -> Model:
         """The model of converted trees and of their gains by feature."""
-        return {"intercept": 0.0, "trees": trees, "importances": _shares(_shares(gains).sum(axis=0))}
+        importances = _shares(_shares(gains).sum(axis=0))
+        return {"intercept": 0.0, "trees": trees, "importances": importances, **_shape(gains > 0)}
 
 
 @dataclass(frozen=True)
@@ -244,7 +245,10 @@ class BoostedTrees(TreeLearner):
     def as_model(self, mean: int, trees: Trees, bins: Bins, scale: Scale, gain: np.ndarray, splits: np.ndarray) -> Model:
         """The model of a mean and of trees in bins and units, with their summed gain and splits by feature."""
         in_power = bins.in_values(trees._replace(leaf_value=self.steps(trees.leaf_value) * scale.unit))
-        return {"intercept": mean * scale.unit, "trees": in_power, "importances": _shares(gain / splits.clip(1))}
+        is_used, inner = np.zeros((len(trees.sizes), len(gain)), bool), trees.feature >= 0
+        is_used[np.arange(len(is_used)).repeat(trees.sizes)[inner], trees.feature[inner]] = True
+        importances = _shares(gain / splits.clip(1))
+        return {"intercept": mean * scale.unit, "trees": in_power, "importances": importances, **_shape(is_used)}
 
 
 def describe(error: Exception) -> str:
@@ -271,6 +275,11 @@ def _grow_on_drawn(points: Points, target: np.ndarray, rules: SplitRules) -> Gro
     return growth._replace(fitted=trees.leaf_value.take(trees.descend(roots, points.columns)))
 
 
+def _shape(is_used: np.ndarray) -> dict:
+    """From whether each tree splits on each feature."""
+    return {"n_trees": len(is_used), "tree_features": int(is_used.sum(axis=1).max())}
+
+
 def _is_share(value: Any) -> bool:
     return isinstance(value, int | float) and 0 < value <= 1
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetblend.functions.features import filled_features, linear_blend
+from fleetblend.functions.features import all_finite, linear_blend, stored_model_inputs
 from fleetblend.functions.times import days_covering
 from fleetblend.models.arrow import matrix, one_batch, sorted_groups
 from fleetblend.models.catalog import learners_for
@@ -32,8 +32,9 @@ from fleetblend.sources.addresses import ADDRESS, RowReader, by_address, neighbo
 from fleetblend.sources.schemas import BIGINT, BIGINTS, DOUBLE, STRING, struct
 from fleetblend.sources.scratch import materialize
 
-# The small columns of a stored version. A row that has them and ``forecasts`` can be scored.
-MODEL_HEAD = ["run_id", "model_type", "model_version", "trained_at", "providers", "intercept", "coefficients"]
+# The small columns of a stored version. An offer that has them and ``issued_at`` can be scored.
+_TERMS = ["providers", "feature_names", "intercept", "coefficients"]
+MODEL_HEAD = ["run_id", "model_type", "model_version", "trained_at", *_TERMS]
 
 # One task reads up to about this many parts for a shard of rows.
 SECTION_PARTS = 256
@@ -50,20 +51,21 @@ _ROWS, _MODEL = -2, -1
 def score(rows: DataFrame, registry: Registry, model_types: Sequence[str], settings: Settings) -> DataFrame:
     """Give each of some distinct rows the ``forecast_value`` of the stored version named by its ``run_id``.
 
-    A row without a model gets null. If a user's regressor raises an error, the rows of that model
-    get a ``message`` instead. The inputs of the calculation are dropped from the result.
+    A row without a model gets null. Where one of a task's own features has no finite value, or a user's
+    regressor raises an error, rows get a ``message`` instead. The inputs of the calculation are dropped.
     """
-    linear = F.when(F.col("model_type") == LINEAR, linear_blend())
+    lacks_input = F.col("feature_names").isNotNull() & ~all_finite(F.col("features"))
     rows = (
-        rows.withColumn("features", filled_features())
-        .withColumns({"forecast_value": linear, "message": F.lit(None).cast("string")})
-        .drop("forecasts", "providers", "intercept", "coefficients")
+        rows.withColumn("features", stored_model_inputs(settings.features))
+        .withColumn("message", F.when(lacks_input, "a feature of the model is undefined or not finite"))
+        .withColumn("forecast_value", F.when((F.col("model_type") == LINEAR) & F.isnull("message"), linear_blend()))
+        .drop("forecasts", *_TERMS)
     )
     learners = learners_for(model_types, settings)
     if not learners:
         return rows.drop("features")
 
-    in_task = F.col("model_type").isin(*learners) & F.col("run_id").isNotNull()
+    in_task = F.col("model_type").isin(*learners) & F.col("run_id").isNotNull() & F.isnull("message")
     rows = materialize(rows.withColumn("features", F.when(in_task, F.col("features"))))
     waiting = rows.where(in_task).drop(*_RESULT.names)
     # The store keeps the trees of every training there has been; the filter skips those of other days.

@@ -19,13 +19,18 @@ from fleetblend.sources.schemas import BIGINT, BINARY, DOUBLE, DOUBLES, FITTED_M
 # The columns in which a model or a part of one may be large.
 LARGE = ("trees", "nodes", "payload")
 
-ERRORS = struct(mae=DOUBLE, rmse=DOUBLE, metrics=schemas.METRICS, message=STRING)
+# ``baseline_rmse`` is the test error of always predicting the mean of the fitting rows.
+ERRORS = struct(mae=DOUBLE, rmse=DOUBLE, metrics=schemas.METRICS, baseline_rmse=DOUBLE, message=STRING)
+
+# The number of a model's trees, and the most distinct features that one of them splits on.
+SHAPE = struct(n_trees=schemas.INT, tree_features=schemas.INT)
 
 # What fitting tasks write. A row with a ``first_tree`` has a part of a forest or the crowns of some of its trees,
 # and a line of ``gains`` for each of those trees. Any other row with a ``part`` is a regressor of just one shard.
 FITS = struct(
     struct(asset_id=BIGINT, intercept=DOUBLE, importances=DOUBLES, nodes=BINARY, payload=BINARY),
     ERRORS,
+    SHAPE,
     part=BIGINT,
     first_tree=BIGINT,
     crowns=BINARY,

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from itertools import accumulate, chain, groupby
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -23,7 +24,7 @@ from fleetblend.models.arrow import column, one_batch, sorted_groups
 from fleetblend.models.learners import BATCH_POINTS, FarmData, Learner, Model, RandomForest, describe
 from fleetblend.models.plugins import PluginLearner
 from fleetblend.models.scoring import apply_models
-from fleetblend.models.storage import ERRORS, FITS, LARGE, as_batch
+from fleetblend.models.storage import ERRORS, FITS, LARGE, SHAPE, as_batch
 from fleetblend.operators.relational import shard_count, union_all
 from fleetblend.operators.training_set import TrainingSet
 from fleetblend.sources.addresses import by_address
@@ -55,15 +56,16 @@ def fit_fleet(training: TrainingSet, learner: Learner, keep_models: bool) -> Fit
     is_apart = is_divided if is_plugin else is_divided | (F.col("n_pairs") - F.col("n_fit_pairs") > task_rows)
     is_sent = ~is_divided | F.lit(is_plugin)
     figures = F.sum(F.when(is_sent, F.col("n_pairs"))), F.count_if(is_divided), F.count_if(is_apart)
-    by_width = farms.groupBy(F.size("input_example")).agg(*figures).collect()
-    n_divided, n_apart = (sum(row[figure] for row in by_width) for figure in (2, 3))
+    by_kind = farms.groupBy(*_kind()).agg(*figures).collect()
+    n_divided, n_apart = (sum(row[figure] for row in by_kind) for figure in (3, 4))
 
     rows = training.rows.withColumns({"key": F.xxhash64(*training.identity), "is_apart": is_apart})
-    shard = F.when(is_divided, F.pmod("key", shard_count("n_fit_pairs", task_rows))).otherwise(_WHOLE).alias("part")
+    shard = F.when(is_divided, F.pmod("key", shard_count("n_fit_pairs", task_rows))).otherwise(_WHOLE)
     order = [*training.identity] if is_plugin else []
     columns = dict.fromkeys(["asset_id", *FarmData.COLUMNS, "is_test", "is_apart", *order, *(order and ["providers"])])
-    points = rows.where(is_sent & ~(is_apart & F.col("is_test"))).select(*columns, shard)
-    dealt = _deal_out(points, {width: n_pairs for width, n_pairs, *_ in by_width if n_pairs}, task_rows)
+    n_tasks, task = _share_out(rows.sparkSession, {row[:2]: row[2] for row in by_kind if row[2]}, task_rows)
+    points = rows.where(is_sent & ~(is_apart & F.col("is_test"))).withColumn("part", shard).withColumn("task", task)
+    dealt = points.select(*columns, "part", "task").repartitionById(n_tasks, "task")
     dealt = dealt.sortWithinPartitions("asset_id", "part", *order)
     work = [dealt.mapInArrow(_FitTask(learner, keep_models).fit_partition, FITS)]
     if n_divided and not is_plugin:
@@ -79,7 +81,7 @@ def fit_fleet(training: TrainingSet, learner: Learner, keep_models: bool) -> Fit
     wholes = [result.where("part IS NULL AND first_tree IS NULL") for result in results]
     kept = (whole.select("asset_id", "intercept", "importances", "nodes", "payload", "message") for whole in wholes)
     models = union_all(by_address(each, LARGE) for each in kept).where("message IS NULL").drop("message")
-    errors = union_all(whole.select("asset_id", *ERRORS.names) for whole in wholes).dropna("all", subset=ERRORS.names)
+    errors = union_all(whole.select("asset_id", *ERRORS.names, *SHAPE.names) for whole in wholes)
     fitted = Fitted(errors, models.withColumn("coefficients", F.array().cast(DOUBLES)), parts)
     return _test_apart(rows.where("is_apart AND is_test"), fitted, learner, task_rows) if n_apart else fitted
 
@@ -94,17 +96,25 @@ def _is_divided(learner: Learner, task_rows: int) -> Column:
     return is_large
 
 
-def _deal_out(points: DataFrame, n_points: Mapping[int, int], task_rows: int) -> DataFrame:
-    """Farms with equally many features are fitted side by side, so each width gets tasks in proportion to its work."""
-    spark, total = points.sparkSession, sum(n_points.values())
+def _kind() -> tuple[Column, Column]:
+    """Whether a farm is slow to fit, and its number of features."""
+    return F.col("n_pairs") >= _MIN_ROWS_PER_TASK, F.size("providers")
+
+
+def _share_out(spark: SparkSession, n_points: Mapping[tuple[bool, int], int], task_rows: int) -> tuple[int, Column]:
+    """The number of tasks, and each point's task.
+
+    Equally wide farms are fitted side by side, so each kind gets tasks in proportion to its work. Slow ones go first.
+    """
+    total, task = sum(n_points.values()), F.lit(0)
     most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     n_tasks = max(min(total // _MIN_ROWS_PER_TASK, most), total // task_rows)
-    work = {width: n * (width + 2) for width, n in sorted(n_points.items(), reverse=True)}
-    counts = [max(round(n_tasks * own / sum(work.values())), 1) for own in work.values()]
-    task = F.lit(0)
-    for width, first, count in zip(work, accumulate(counts, initial=0), counts):
-        task = F.when(F.size("features") == width, first + F.pmod(F.hash("asset_id", "part"), count)).otherwise(task)
-    return points.repartitionById(max(sum(counts), 1), task)
+    work = {kind: n * (kind[1] + 2) for kind, n in sorted(n_points.items(), reverse=True)}
+    counts, (is_slow, width) = [max(round(n_tasks * own / sum(work.values())), 1) for own in work.values()], _kind()
+    for kind, first, count in zip(work, accumulate(counts, initial=0), counts):
+        own = first + F.pmod(F.hash("asset_id") + F.col("part"), count).cast("int")
+        task = F.when((is_slow == kind[0]) & (width == kind[1]), own).otherwise(task)
+    return max(sum(counts), 1), task
 
 
 def _merge_shards(shards: DataFrame, farms: DataFrame, learner: PluginLearner) -> DataFrame:
@@ -119,11 +129,18 @@ def _merge_shards(shards: DataFrame, farms: DataFrame, learner: PluginLearner) -
 
 
 def _test_apart(rows: DataFrame, fitted: Fitted, learner: Learner, task_rows: int) -> Fitted:
-    rows = materialize(rows.select("asset_id", *FarmData.COLUMNS))
+    """Fill in the errors of the farms whose test rows did not go to the task that fitted them."""
+    rows = materialize(rows.select("asset_id", *FarmData.COLUMNS, "fit_mean"))
     scored = apply_models(rows, fitted.models, fitted.parts, "asset_id", lambda _: learner, task_rows)
-    error = "forecast_value - power_real"
-    figures = mae(error, "weight").alias("mae"), rmse(error, "weight").alias("rmse"), F.min("message").alias("message")
-    return fitted._replace(errors=union_all([fitted.errors, scored.groupBy("asset_id").agg(*figures)]))
+    figures = {
+        "mae": mae("forecast_value - power_real", "weight"),
+        "rmse": rmse("forecast_value - power_real", "weight"),
+        "baseline_rmse": rmse("fit_mean - power_real", "weight"),
+        "message": F.min("message"),
+    }
+    tested = scored.groupBy("asset_id").agg(F.struct(*(figures[name].alias(name) for name in figures)).alias("apart"))
+    merged = {name: F.coalesce(name, f"apart.{name}") for name in figures}
+    return fitted._replace(errors=fitted.errors.join(tested, "asset_id", "left").withColumns(merged).drop("apart"))
 
 
 class _Farm(NamedTuple):
@@ -145,15 +162,17 @@ class _FitTask:
         farms = (_read_farm(one_batch(pieces)) for _, pieces in sorted_groups(batches, ["asset_id", "part"]))
         for bundle in _bundles(farms):
             for farm, model in zip(bundle, self.learner.fit([farm.fitting for farm in bundle])):
-                errors = self._test(model, farm.test) if len(farm.test.target) and "message" not in model else {}
+                errors = self._test(model, farm.fitting, farm.test) if len(farm.test.target) else {}
                 dropped = {} if self.keep_models or farm.is_apart else {"trees": None, "payload": None}
                 yield as_batch(farm.identity | model | errors | dropped, _ARROW_FITS)
 
-    def _test(self, model: Model, test: FarmData) -> dict:
+    def _test(self, model: Model, fitting: FarmData, test: FarmData) -> dict:
+        misses = test.target - np.average(fitting.target, weights=fitting.weight)
+        baseline = {"baseline_rmse": np.average(misses**2, weights=test.weight) ** 0.5}
         try:
-            return self.learner.evaluate(model, test)
+            return baseline if "message" in model else baseline | self.learner.evaluate(model, test)
         except self.learner.farm_errors as error:
-            return {"message": describe(error)}
+            return baseline | {"message": describe(error)}
 
 
 def _read_farm(rows: pa.RecordBatch) -> _Farm:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetblend.functions.features import count_present, own_values
-from fleetblend.functions.values import nan_to_null
+from fleetblend.functions.values import metric_value, nan_to_null
 from fleetblend.settings import Limit, Settings
 
 READY = "ready"
@@ -93,10 +93,7 @@ def judge_models(models: DataFrame, limits: Sequence[Limit]) -> DataFrame:
     """
     failures = []
     for limit in limits:
-        if "metrics" in models.columns:
-            value = F.nanvl(F.col("metrics")[limit.metric], F.lit(None))
-        else:
-            value = nan_to_null(limit.metric) if limit.metric in models.columns else F.lit(None)
+        value = metric_value(models, limit.metric)
         reason = F.when(value.isNull(), "missing")
         if limit.maximum is not None:
             reason = reason.when(value > limit.maximum, "above_max")

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetblend.settings import Settings
-from fleetblend.sources.readers import Source
+from fleetblend.sources.readers import AssetSelection, Source
 
 # Requested assets: ids, a DataFrame with an ``asset_id`` column, or None for all farms.
 Assets = Iterable[int] | DataFrame | None
 
-_MAX_LISTED_ASSETS = 1_000
+MAX_LISTED_ASSETS = 50_000
 
 
 def select_farms(source: Source, settings: Settings, requested: Assets = None) -> DataFrame:
@@ -33,12 +33,18 @@ def select_farms(source: Source, settings: Settings, requested: Assets = None) -
 
 
 def narrowed_to(source: Source, assets: DataFrame) -> Source:
-    """The source with the assets' ids pushed into its scans, if they are few enough to list.
+    """The source with the assets pushed into its scans: their ids, or ranges around them if they are too many.
 
     It spares reading other assets' history; results are still to be filtered with ``of_assets``.
     """
-    found = assets.select("asset_id").take(_MAX_LISTED_ASSETS + 1)
-    return source.only({asset_id for (asset_id,) in found}) if len(found) <= _MAX_LISTED_ASSETS else source
+    ids = assets.select("asset_id").distinct()
+    listed = ids.limit(MAX_LISTED_ASSETS + 1).toArrow()["asset_id"].to_pylist()
+    if len(listed) <= MAX_LISTED_ASSETS:
+        return source.only(listed)
+    extent = F.min("asset_id"), F.max("asset_id")
+    lowest, highest = ids.agg(*extent).first()
+    stretch = F.shiftright("asset_id", ((highest - lowest) // MAX_LISTED_ASSETS).bit_length())
+    return source.only(AssetSelection.covering(sorted(row[1:] for row in ids.groupBy(stretch).agg(*extent).collect())))
 
 
 def typed_farms(source: Source, settings: Settings) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetblend.functions.times import epoch_day
-from fleetblend.functions.values import nan_to_null, rounded
+from fleetblend.functions.values import metric_value, nan_to_null, rounded
 from fleetblend.operators.relational import join_null_safe, latest_per_key, running_total
 from fleetblend.sources.schemas import MODEL_KEY
 from fleetblend.sources.scratch import materialize
@@ -53,16 +53,19 @@ class Registry:
         """The ``run_id`` that each stored version number names."""
         return self.versions.groupBy(*VERSION_KEY).agg(F.expr(f"max_by(run_id, {_RECENCY}) AS run_id"))
 
-    def best_champions(self, metric: str) -> DataFrame:
-        """Per client and asset, the champion with the lowest stored metric; ties go by type name."""
-        rated = self.resolve().where(F.col("asset_id").isNotNull() & nan_to_null(metric).isNotNull())
-        best = rated.groupBy("client_name", "asset_id").agg(
-            F.min(F.struct(metric, "model_type", "model_version")).alias("best"),
+    def best_champions(self, metric: str, highest_is_best: bool = False) -> DataFrame:
+        """Per client and asset, the champion with the best stored value of a metric; ties go by type name.
+
+        It may be one that a model reported itself. Champions without a value for it are not compared.
+        """
+        rated = self.resolve().withColumn("value", metric_value(self.versions, metric))
+        loss = -F.col("value") if highest_is_best else F.col("value")
+        best = rated.dropna(subset=["asset_id", "value"]).groupBy("client_name", "asset_id").agg(
+            F.min(F.struct(loss.alias("loss"), "model_type", "model_version", "value")).alias("best"),
             F.expr("count(*) AS n_compared"),
         )
-        return best.select(
-            "client_name", "asset_id", "best.model_type", "best.model_version", f"best.{metric}", "n_compared"
-        )
+        chosen = "best.model_type", "best.model_version", F.col("best.value").alias(metric)
+        return best.select("client_name", "asset_id", *chosen, "n_compared")
 
     def with_old_version(self, keys: DataFrame) -> DataFrame:
         """Add each key's present champion as ``old_version``, null if it has none."""
@@ -98,6 +101,13 @@ def next_versions(candidates: DataFrame, versions: DataFrame) -> DataFrame:
     return candidates.join(materialize(numbers), "run_id")
 
 
+def next_version_of_each(candidates: DataFrame, versions: DataFrame) -> DataFrame:
+    """``next_versions`` for small rows of which no two have the same key, as one training leaves them."""
+    highest = versions.groupBy(*MODEL_KEY).agg(F.expr("max(model_version) AS highest"))
+    fresh = join_null_safe(candidates.join(versions, "run_id", "left_anti"), highest, MODEL_KEY, "left")
+    return fresh.withColumns({"run_name": run_name(), "model_version": F.expr("coalesce(highest, 0) + 1")})
+
+
 def alias_moves(targets: DataFrame, alias: str, log: DataFrame) -> DataFrame:
     """New rows for the alias log that point ``alias`` at each target version in ascending order.
 

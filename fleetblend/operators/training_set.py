@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetblend.functions.features import all_finite, filled_features, provider_union
+from fleetblend.functions.features import all_finite, model_inputs, provider_union, task_features
 from fleetblend.functions.times import utc_day
 from fleetblend.operators.checks import READY, training_verdict
 from fleetblend.operators.farms import of_assets
@@ -41,6 +41,11 @@ def pair_with_readings(offers: DataFrame, readings: DataFrame) -> DataFrame:
     return offers.join(readings, TARGET_KEY)
 
 
+def with_issue_time(offers: DataFrame) -> DataFrame:
+    """Offers with their issue time also as ``issued_at``, the name that it has when they are scored."""
+    return offers.withColumn("issued_at", F.col("available_date"))
+
+
 def training_pairs(source: Source, farms: DataFrame, as_of: datetime, settings: Settings) -> DataFrame:
     """The farms' pairs of the training interval. The readings are not checked yet."""
     readings = of_assets(weighted(reading_history(source, as_of, settings)), farms)
@@ -49,7 +54,8 @@ def training_pairs(source: Source, farms: DataFrame, as_of: datetime, settings:
 
 def pair_counts(settings: Settings) -> list[Column]:
     """The aggregates named in ``PAIR_COUNTS``. Those of two sets of pairs add up."""
-    conditions = [F.lit(True), ~in_range(settings), F.isnull("power_real"), ~all_finite()]
+    inputs = task_features(settings.features) if settings.features else F.map_values("forecasts")
+    conditions = [F.lit(True), ~in_range(settings), F.isnull("power_real"), ~all_finite(inputs)]
     weight = F.col("weight")
     return [
         F.sum(F.when(condition, weight).otherwise(0)).alias(name)
@@ -57,14 +63,22 @@ def pair_counts(settings: Settings) -> list[Column]:
     ]
 
 
-def signatures(pairs: DataFrame) -> DataFrame:
+def signatures(pairs: DataFrame, settings: Settings) -> DataFrame:
     """Per farm, the ascending ``providers`` that have a value in any pair, and its ``first_offer`` as a model input."""
-    times = "available_date, prediction_date"
+    order = ", ".join(name for name in ("farm_id", "available_date", "prediction_date") if name in pairs.columns)
     found = pairs.groupBy("asset_id").agg(
-        provider_union("map_keys(forecasts)").alias("providers"),
-        F.expr(f"min_by(struct({times}, forecasts), struct({times})) AS first_offer"),
+        feature_list(settings).alias("providers"),
+        F.expr(f"min_by(struct(available_date, prediction_date, forecasts), struct({order})) AS first_offer"),
     )
-    return found.withColumn("input_example", filled_features("first_offer.forecasts"))
+    first = with_issue_time(found.select("*", "first_offer.*"))
+    return first.select(*found.columns, model_inputs(settings.features).alias("input_example"))
+
+
+def feature_list(settings: Settings) -> Column:
+    """Aggregate: the ascending providers of some pairs, or the positions of the task's own features."""
+    if settings.features:
+        return F.lit(list(range(len(settings.features)))).cast("array<bigint>")
+    return provider_union("map_keys(forecasts)")
 
 
 def day_profiles(pairs: DataFrame, settings: Settings) -> DataFrame:
@@ -72,7 +86,7 @@ def day_profiles(pairs: DataFrame, settings: Settings) -> DataFrame:
 
     Farm-days are many, so they carry plain numbers only, which Spark adds up without sorting the pairs.
     """
-    days = pairs.groupBy("asset_id", utc_day("prediction_date").alias("utc_day")).agg(
+    days = with_issue_time(pairs).groupBy("asset_id", utc_day("prediction_date").alias("utc_day")).agg(
         *pair_counts(settings),
         F.expr("count(*) AS n_pairs"),
         F.expr("sum(weight * power_real) AS total_power"),
@@ -110,7 +124,8 @@ def model_rows(pairs: DataFrame, profiles: DataFrame, settings: Settings) -> Dat
     ``shard`` cuts a large farm into parts of about ``task_rows`` rows; most farms have just one.
     """
     shard = shard_of(PAIR_IDENTITY, shard_count("n_rows", settings.task_rows))
-    return pairs.join(profiles, "asset_id").withColumns({"features": filled_features(), "shard": shard})
+    rows = with_issue_time(pairs.join(profiles, "asset_id"))
+    return rows.withColumns({"features": model_inputs(settings.features), "shard": shard})
 
 
 @dataclass(frozen=True)
@@ -131,7 +146,7 @@ class TrainingSet:
     def _of_pairs(cls, pairs: DataFrame, farms: DataFrame, settings: Settings) -> TrainingSet:
         pairs = materialize(pairs)
         profiles = farm_profiles(farms.select("asset_id").distinct(), day_profiles(pairs, settings), settings)
-        return cls(materialize(profiles.join(signatures(pairs), "asset_id", "left")), pairs, settings)
+        return cls(materialize(profiles.join(signatures(pairs, settings), "asset_id", "left")), pairs, settings)
 
     @cached_property
     def rows(self) -> DataFrame:

@@ -54,7 +54,8 @@ inputs AS (
     SELECT asset_id, prediction_date, model_version, run_id, actual, {FEATURES} AS features
     FROM current_offers JOIN actuals USING (asset_id, prediction_date) JOIN model_versions USING (asset_id)
     WHERE client_name = 'tenant_a' AND model_type = 'positive_linear' AND trained_at <= run_start
-    QUALIFY model_version = max(model_version) OVER (PARTITION BY asset_id, prediction_date)),
+    QUALIFY row_number() OVER (
+        PARTITION BY asset_id, prediction_date ORDER BY model_version DESC, trained_at DESC, run_id DESC) = 1),
 {SCORED}
 SELECT asset_id, prediction_date, model_version, forecast_value, actual FROM scored"""
 

@@ -8,12 +8,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetblend.functions.parsing import parse_time
+from fleetblend.jobs.deliveries import predict_after_delivery
 from fleetblend.jobs.predict import Predictor, predict
 from fleetblend.jobs.requests import predict_requested
 from fleetblend.jobs.schedule import PredictionSchedule
 from fleetblend.operators.farms import typed_farms
+from fleetblend.operators.relational import union_all
 from fleetblend.plans.scenario import DEFAULT, Scenario
 from fleetblend.settings import BOOSTED, FOREST, LINEAR
+from fleetblend.sources.readers import MixedSource
 from fleetblend.sources.schemas import PREDICTIONS
 
 
@@ -51,11 +55,28 @@ def predict_on_schedule(spark: SparkSession, folder: str, scenario: Scenario = D
     return PredictionSchedule(client, LINEAR).published().select(*PREDICTIONS.names)
 
 
+def ingest_then_predict(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT) -> DataFrame:
+    """Take in the delivered forecasts in two loads, and after each predict anew for the farms that it names.
+
+    The runs start 28 and 32 hours after ``as_of``. The first load holds what was issued by the first of these.
+    """
+    client, table = scenario.client(spark, folder, copy_predictions=True), "power_forecast_data"
+    client.lake.table(table).append(client.source.read(table), "seed")
+    client.source = MixedSource([table], client.lake, client.source)
+    deliveries = client.source.read("forecast_delivery")
+    starts = [scenario.as_of + timedelta(hours=hours) for hours in (28, 32)]
+    is_early = (parse_time("available_date") <= starts[0]).eqNullSafe(True)
+    loads = zip([deliveries.where(is_early), deliveries.where(~is_early)], starts)
+    runs = [predict_after_delivery(client, load, LINEAR, start) for load, start in loads]
+    return union_all(runs).select(*PREDICTIONS.names, "issued_at")
+
+
 def predict_with_best_model(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT) -> DataFrame:
     """One series per farm, from whichever of its champions has the best stored metric. It is not stored."""
     client, settings = scenario.client(spark, folder), scenario.settings
     predictor = Predictor(client, settings.model_types)
-    best = client.models.read().best_champions(settings.selection_metric).where(F.col("client_name") == client.name)
+    best = client.models.read().best_champions(settings.selection_metric, settings.highest_is_best)
+    best = best.where(F.col("client_name") == client.name)
     offers = scenario.current_offers(client).join(best.select("asset_id", "model_type"), "asset_id")
     return predictor.predictions(predictor.score(offers.withColumn("available_date", F.lit(scenario.as_of))))
 

@@ -1,5 +1,6 @@
 """The results of ``prediction`` in DuckDB's SQL."""
 
+from fleetblend.plans.intake_sql import INGEST_FORECAST_DELIVERIES
 from fleetblend.plans.model_store_sql import SELECT_BEST_MODEL
 from fleetblend.plans.shared_sql import (
     ALIASES,
@@ -33,6 +34,21 @@ PREDICT_FLEET_LINEAR = f"{PREDICT_ALL_MODEL_TYPES} WHERE model_type = 'positive_
 PREDICT_FLEET_FOREST = f"{PREDICT_ALL_MODEL_TYPES} WHERE model_type = 'random_forest'"
 PREDICT_FLEET_BOOSTED = f"{PREDICT_ALL_MODEL_TYPES} WHERE model_type = 'xgboost'"
 
+INGEST_THEN_PREDICT = f"""
+WITH RECURSIVE {SERIES}, {TYPE_IDS},
+loads AS (
+    SELECT asset_id, available_date, prediction_date, provider_id, forecast_value AS power_forecast,
+           {START} + to_hours(IF(available_date <= {START} + INTERVAL 28 HOURS, 28, 32)) AS loaded_at
+    FROM ({INGEST_FORECAST_DELIVERIES}) WHERE bad_field IS NULL),
+runs AS (SELECT DISTINCT asset_id, loaded_at AS run_start FROM loads SEMI JOIN farms USING (asset_id)),
+visible AS (
+    SELECT * FROM (FROM forecasts UNION ALL BY NAME FROM loads) JOIN runs USING (asset_id)
+    WHERE coalesce(loaded_at <= run_start, true) AND {IN_HORIZON}),
+{CURRENT_OFFERS}, {PREDICTED}
+SELECT {PREDICTION_COLUMNS}, issued_at
+FROM predicted JOIN current_offers USING (asset_id, run_start, prediction_date) WHERE model_type = 'positive_linear'
+"""
+
 PREDICT_REQUESTED_RUNS = f"""
 WITH RECURSIVE {SERIES}, {REQUESTS},
 runs AS (SELECT asset_id, model_type, start_date AS run_start FROM requests WHERE start_date IS NOT NULL),

@@ -30,7 +30,7 @@ def scan_actuals(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT)
 def training_rows(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT) -> DataFrame:
     """One row for each offer and each reading of its target, with gaps filled and the reading unchecked."""
     pairs = materialize(_farms_and_pairs(spark, folder, scenario)[1])
-    rows = pairs.join(signatures(pairs).select("asset_id", "providers"), "asset_id")
+    rows = pairs.join(signatures(pairs, scenario.settings).select("asset_id", "providers"), "asset_id")
     return repeated(rows.select(*ISSUE_KEY, "providers", filled_features().alias("features"), "power_real", "weight"))
 
 
@@ -43,7 +43,7 @@ def training_status(spark: SparkSession, folder: str, scenario: Scenario = DEFAU
 
 def model_signatures(spark: SparkSession, folder: str, scenario: Scenario = DEFAULT) -> DataFrame:
     """The providers that each farm's model would take, and its first row as an example of the input."""
-    found = signatures(_farms_and_pairs(spark, folder, scenario)[1])
+    found = signatures(_farms_and_pairs(spark, folder, scenario)[1], scenario.settings)
     times = ["first_offer.available_date", "first_offer.prediction_date"]
     return found.select("asset_id", "providers", *times, "input_example")
 

@@ -42,6 +42,10 @@ class Settings:
     model_params: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
     regressors: Mapping[str, Callable[..., Any]] = field(default_factory=dict)
 
+    # A task's own features by name, in place of one for each provider. They are Spark SQL expressions over the map
+    # ``forecasts`` of the values present by provider, their issue time ``issued_at``, and ``prediction_date``.
+    features: Mapping[str, str] = field(default_factory=dict)
+
     # Training: how much history, what share of a farm's days is held out, what data is valid.
     training_interval: relativedelta | timedelta = relativedelta(years=1)
     test_share: float = 0.2
@@ -50,9 +54,10 @@ class Settings:
     power_min: float = 0.0
     power_max: float = 1_000_000.0
 
-    # Judging models: limits are checked in this order; the lowest selection metric is best.
+    # Judging models: limits are checked in this order; the lowest selection metric is best, unless the highest is.
     quality_limits: tuple[Limit, ...] = (Limit("mae", maximum=10_000.0), Limit("rmse", maximum=15_000.0))
     selection_metric: str = "rmse"
+    highest_is_best: bool = False
 
     # Prediction: how far ahead, and which minutes of the hour.
     horizon: timedelta = timedelta(days=15)
@@ -75,6 +80,7 @@ class Settings:
         """Everything that bears on the outcome of training that type, as text that is the same in every process."""
         terms = [self.training_interval, self.test_share, self.seed, self.min_training_rows, self.power_min]
         terms += [self.power_max, self.quality_limits, sorted(self.model_params.get(model_type, {}).items())]
+        terms += self.features.items()
         if factory := self.regressors.get(model_type):
             terms += [factory, _source_code(factory)]
         return re.sub(r" at 0x[0-9a-f]+", "", repr(terms))

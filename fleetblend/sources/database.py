@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
+from itertools import accumulate, batched, pairwise
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -14,11 +16,15 @@ from pyspark.sql.types import StructType
 
 from fleetblend.functions.times import to_utc_clock
 from fleetblend.functions.values import nan_to_null
-from fleetblend.sources.readers import Period, Source
-from fleetblend.sources.schemas import BIGINT, DOUBLE, STRING, TABLES, TIME_COLUMNS, TIMESTAMP
+from fleetblend.sources.readers import Period, Source, id_list
+from fleetblend.sources.schemas import ASSET_COLUMNS, BIGINT, DOUBLE, STRING, TABLES, TIME_COLUMNS, TIMESTAMP
 from fleetblend.sources.tables import AppendTable, conform
 
 _ROWS_PER_TRIP = 10_000
+_ALL_ROWS = "1 = 1"
+
+# Some databases accept no longer list.
+_IDS_PER_STATEMENT = 1_000
 
 
 @dataclass(frozen=True)
@@ -38,7 +44,7 @@ class Connection:
 
 
 class DatabaseSource(Source):
-    """Reads large tables in parallel time ranges, and writes through staging tables."""
+    """Reads large tables in parallel, by lists of assets and by periods, and writes through staging tables."""
 
     def __init__(self, spark: SparkSession, connection: Connection):
         super().__init__(spark)
@@ -98,16 +104,17 @@ class DatabaseSource(Source):
             )
 
     def _load(self, table: str, period: Period | None) -> DataFrame:
-        condition = " AND ".join(filter(None, [period and _around(period), self._asset_condition(table)]))
-        origin = self._name_of(table) + (f" WHERE {condition}" if condition else "")
         columns, times = list(TABLES[table].names), {}
         for time in self._zoneless(table):
             seconds = f"{{fn hour({time})}} * 3600 + {{fn minute({time})}} * 60 + {{fn second({time})}}"
             columns += [f"CAST({time} AS DATE) AS {time}_day", f"{seconds} AS {time}_seconds"]
             micros = f"unix_date({time}_day) * 86400000000 + floor({time}_seconds * 1e6 + 0.5)"
             times[time] = F.timestamp_micros(F.expr(micros))
-        reader = self._reader(f"SELECT {', '.join(columns)} FROM {origin}").options(**self._ranges(table, origin))
-        rows = reader.load()
+        origin = f"{self._name_of(table)} WHERE {_around(period) if period else _ALL_ROWS}"
+        query, partitions = f"(SELECT {', '.join(columns)} FROM {origin}) selected", self._partitions(table, origin)
+        properties = {**self.connection.properties, "fetchsize": str(_ROWS_PER_TRIP)}
+        rows = self.spark.read.jdbc(self.connection.url, query, predicates=partitions, properties=properties)
+        rows = rows.coalesce(self.connection.max_connections)
         return conform(rows.toDF(*map(str.lower, rows.columns)).withColumns(times), TABLES[table])
 
     def _stored_schema(self, table: str) -> StructType:
@@ -117,15 +124,34 @@ class DatabaseSource(Source):
         reader = self.spark.read.format("jdbc").option("fetchsize", _ROWS_PER_TRIP)
         return reader.options(**self._options, dbtable=f"({query}) selected")
 
-    def _ranges(self, table: str, origin: str) -> dict[str, str | int]:
-        """Options that split a read by time, which also spreads a farm that dominates the table."""
-        time = TIME_COLUMNS.get(table)
-        if time is None:
-            return {}
-        extent = self._reader(f"SELECT MIN({time}) AS earliest, MAX({time}) AS latest FROM {origin}").load()
-        earliest, latest = extent.selectExpr("string(earliest)", "string(latest)").first()
-        bounds = {"partitionColumn": time, "lowerBound": earliest, "upperBound": latest}
-        return bounds | {"numPartitions": self.connection.max_connections} if earliest else {}
+    def _of_selected_assets(self, table: str, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _partitions(self, table: str, origin: str) -> list[str]:
+        """Conditions that divide the rows of the selected assets among the connections."""
+        by_asset, assets, column = [_ALL_ROWS], self._assets, ASSET_COLUMNS.get(table)
+        if assets is not None and column:
+            lists = [id_list(column, some) for some in batched(assets.ids or (), _IDS_PER_STATEMENT)]
+            by_asset = lists or [assets.condition(column)]
+        time, n_ranges = TIME_COLUMNS.get(table), self.connection.max_connections // len(by_asset)
+        if time is None or n_ranges < 2:
+            return by_asset
+        ranges = {own: self._time_ranges(time, f"{origin} AND {own}", n_ranges) for own in by_asset}
+        return [f"{own} AND {period}" for own in by_asset for period in ranges[own]]
+
+    def _time_ranges(self, time: str, origin: str, n_ranges: int) -> list[str]:
+        """Periods with about equally many rows, from counts per hour. They also spread a farm that dominates."""
+        hours = f"SELECT CAST({time} AS DATE) AS on_day, {{fn hour({time})}} AS in_hour FROM {origin}"
+        counts = self._reader(f"SELECT on_day, in_hour, COUNT(*) AS n FROM ({hours}) hours GROUP BY on_day, in_hour")
+        start = "format_string('%s %02d:00:00', string(on_day), int(in_hour))"
+        found = sorted(counts.load().dropna().selectExpr(start, "bigint(n)").collect())
+        totals = list(accumulate((n for _, n in found), initial=0))
+        firsts = {bisect_left(totals, totals[-1] * part / n_ranges) for part in range(1, n_ranges)} - {0, len(found)}
+        if not firsts:
+            return [_ALL_ROWS]
+        cuts = [self._parsed(f"'{found[first][0]}'") for first in sorted(firsts)]
+        between = (f"{time} >= {first} AND {time} < {after}" for first, after in pairwise(cuts))
+        return [f"({time} < {cuts[0]} OR {time} IS NULL)", *between, f"{time} >= {cuts[-1]}"]
 
     @contextmanager
     def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:

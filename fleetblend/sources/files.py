@@ -79,11 +79,13 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, *, large_rows: bool = False) -> None:
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: str | None = None, *, large_rows: bool = False, **options: int
+) -> None:
     """Write a new folder, whose ``_SUCCESS`` file appears last. An existing folder is an error.
 
     ``large_rows`` says that a row may take megabytes, as is assumed for any table of models.
     """
-    options = _LARGE_ROW_OPTIONS if large_rows or _LARGE_COLUMNS.intersection(rows.columns) else {}
+    options |= _LARGE_ROW_OPTIONS if large_rows or _LARGE_COLUMNS.intersection(rows.columns) else {}
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.options(**options).parquet(path, mode="errorifexists", partitionBy=partition_by)

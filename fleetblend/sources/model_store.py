@@ -11,7 +11,7 @@ from fleetblend.models.storage import with_nodes, with_trees
 from fleetblend.operators import registry
 from fleetblend.operators.registry import Registry
 from fleetblend.sources.readers import Source
-from fleetblend.sources.schemas import MODEL_ALIASES, MODEL_PARTS, STORED_VERSIONS
+from fleetblend.sources.schemas import MODEL_ALIASES, MODEL_PARTS, MODEL_VERSIONS, STORED_VERSIONS
 from fleetblend.sources.tables import AppendTable, conform
 
 # Commits of versions with this prefix are meant to become champions. Their alias moves are
@@ -53,17 +53,23 @@ class ModelStore:
     def register(self, candidates: DataFrame, label: str | None = None) -> DataFrame:
         """Store each candidate whose run is new as the next version of its model; return those."""
         self.finish_last_save()
-        numbered = registry.next_versions(candidates, self.versions.read())
-        return self.versions.append(_as_stored(with_trees(numbered)), label)
+        return self.versions.append(_as_stored(registry.next_versions(candidates, self.versions.read())), label)
 
-    def save_champions(self, candidates: DataFrame, parts: DataFrame | None = None) -> DataFrame:
-        """Store any ``parts`` of forests, register the candidates, and return the new versions, now champions."""
+    def save_champions(self, candidates: DataFrame) -> DataFrame:
+        """Register the candidates, and return the new versions, of which each key's highest is now champion."""
+        added = self.register(candidates, f"{_PROMOTE}{uuid4().hex}")
+        self.finish_last_save()
+        return added
+
+    def save_fitted(self, models: DataFrame, parts: DataFrame | None = None) -> None:
+        """As ``save_champions`` for one training's models, which may come by address, and their forests' parts."""
+        self.finish_last_save()
         if parts is not None:
             known = self.parts.read().select("run_id").distinct()
             self.parts.append(with_nodes(parts.join(known, "run_id", "left_anti")))
-        added = self.register(candidates, f"{_PROMOTE}{uuid4().hex}")
+        numbered = registry.next_version_of_each(models, self.versions.read())
+        self.versions.append(_as_stored(with_trees(numbered)), f"{_PROMOTE}{uuid4().hex}")
         self.finish_last_save()
-        return added
 
     def move_alias(self, targets: DataFrame, alias: str = registry.CHAMPION, label: str | None = None) -> None:
         """Point the alias of each model key in ``targets`` at its ``model_version``."""
@@ -84,4 +90,4 @@ class ModelStore:
 
 
 def _as_stored(versions: DataFrame) -> DataFrame:
-    return conform(versions, STORED_VERSIONS, optional=["run_name", "input_example", "metrics", "payload"])
+    return conform(versions, STORED_VERSIONS, optional=STORED_VERSIONS.names[len(MODEL_VERSIONS) :])

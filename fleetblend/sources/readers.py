@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from copy import copy
 from datetime import datetime
+from itertools import batched, chain, pairwise
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ from fleetblend.functions.times import as_utc, from_utc_clock
 from fleetblend.sources.schemas import ASSET_COLUMNS, TABLES, TIME_COLUMNS, require_columns
 from fleetblend.sources.tables import AppendTable
 
+_MAX_ID_RANGES = 64
+
 
 class Period(NamedTuple):
     """The rows whose ``column`` lies from ``first`` to ``last``, both included. ``last`` may be open."""
@@ -30,24 +33,52 @@ class Period(NamedTuple):
         return time.between(as_utc(self.first), as_utc(self.last)) if self.last else time >= as_utc(self.first)
 
 
+class AssetSelection(NamedTuple):
+    """Some assets: a few ``ranges`` of ids that cover them, and their ascending ``ids`` unless those are too many."""
+
+    ranges: Sequence[tuple[int, int]]
+    ids: Sequence[int] | None = None
+
+    @classmethod
+    def of(cls, asset_ids: Iterable[int]) -> AssetSelection:
+        """Exactly these assets."""
+        ids = sorted(set(asset_ids))
+        return cls.covering(list(zip(ids, ids)))._replace(ids=ids)
+
+    @classmethod
+    def covering(cls, spans: Sequence[tuple[int, int]]) -> AssetSelection:
+        """At least the assets of some ascending spans of ids. The widest gaps between them stay out."""
+        gaps = [(last, first) for (_, last), (first, _) in pairwise(spans) if first > last + 1]
+        widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_ID_RANGES - 1])
+        return cls(list(batched([spans[0][0], *chain.from_iterable(widest), spans[-1][1]], 2)) if spans else [])
+
+    def condition(self, column: str) -> str:
+        """The selection in SQL. Parquet skips pages by ranges, but by a long list only as far as its two ends go."""
+        in_ranges = " OR ".join(f"{column} >= {first:d} AND {column} <= {last:d}" for first, last in self.ranges)
+        return f"{id_list(column, self.ids)} AND ({in_ranges})" if self.ids else f"({in_ranges or '1 = 0'})"
+
+
+def id_list(column: str, ids: Iterable[int]) -> str:
+    """The SQL condition that a column has one of some ids."""
+    return f"{column} IN ({', '.join(f'{each:d}' for each in ids)})"
+
+
 class Source(ABC):
     """Gives each table of ``schemas.TABLES`` by name, in its declared schema."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._asset_ids: list[int] | None = None
+        self._assets: AssetSelection | None = None
 
-    def only(self, asset_ids: Iterable[int]) -> Self:
+    def only(self, assets: AssetSelection | Iterable[int]) -> Self:
         """The same source, but fetching the forecasts and readings of these assets alone."""
         narrowed = copy(self)
-        narrowed._asset_ids = sorted(asset_ids)
+        narrowed._assets = assets if isinstance(assets, AssetSelection) else AssetSelection.of(assets)
         return narrowed
 
     def read(self, table: str, period: Period | None = None) -> DataFrame:
         """All rows of the table, or those of one period."""
-        rows = self._load(table, period)
-        if of_assets := self._asset_condition(table):
-            rows = rows.where(of_assets)
+        rows = self._of_selected_assets(table, self._load(table, period))
         return rows.where(period.condition()) if period else rows
 
     def validate(self, table: str) -> None:
@@ -61,12 +92,9 @@ class Source(ABC):
     def _stored_schema(self, table: str) -> StructType:
         return self._load(table, None).schema
 
-    def _asset_condition(self, table: str) -> str | None:
-        """The effect of ``only`` on a table, in SQL that Spark and databases both understand."""
-        if self._asset_ids is None or table not in ASSET_COLUMNS:
-            return None
-        listed = ", ".join(f"{asset_id:d}" for asset_id in self._asset_ids)
-        return f"{ASSET_COLUMNS[table]} IN ({listed})" if listed else "1 = 0"
+    def _of_selected_assets(self, table: str, rows: DataFrame) -> DataFrame:
+        is_narrowed = self._assets is not None and table in ASSET_COLUMNS
+        return rows.where(self._assets.condition(ASSET_COLUMNS[table])) if is_narrowed else rows
 
 
 class ParquetSource(Source):
@@ -106,8 +134,9 @@ class LakeSource(Source):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
+        layouts = {table: (time, ASSET_COLUMNS.get(table, "asset_id")) for table, time in TIME_COLUMNS.items()}
         self._tables = {
-            table: AppendTable(spark, f"{folder}/{table}", schema, TIME_COLUMNS.get(table))
+            table: AppendTable(spark, f"{folder}/{table}", schema, layouts.get(table, ()))
             for table, schema in TABLES.items()
         }
 
@@ -126,5 +155,9 @@ class MixedSource(Source):
         super().__init__(rest.spark)
         self.tables, self.own, self.rest = tables, own, rest
 
+    def only(self, assets: AssetSelection | Iterable[int]) -> MixedSource:
+        own = self.own.only(assets)
+        return MixedSource(self.tables, own, self.rest.only(own._assets))
+
     def _load(self, table: str, period: Period | None) -> DataFrame:
         return (self.own if table in self.tables else self.rest).read(table, period)

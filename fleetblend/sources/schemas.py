@@ -79,8 +79,16 @@ MODEL_ALIASES = struct(
     model_version=INT,
 )
 
-# What the model store keeps beside a version. ``payload`` holds a user's own fitted regressor.
-STORED_VERSIONS = struct(MODEL_VERSIONS, run_name=STRING, input_example=DOUBLES, metrics=METRICS, payload=BINARY)
+# What the model store keeps beside a version. ``payload`` holds a user's own fitted regressor. A model of a
+# task's own features has their ``feature_names``, and its ``providers`` are then just their positions.
+STORED_VERSIONS = struct(
+    MODEL_VERSIONS,
+    run_name=STRING,
+    input_example=DOUBLES,
+    feature_names=T.ArrayType(STRING),
+    metrics=METRICS,
+    payload=BINARY,
+)
 
 # A large forest continues in further rows. A node with ``feature`` -2 stands for the tree at position
 # ``right_child`` in the part numbered ``left_child``. A part's trees are packed as by ``Trees.pack``.
@@ -116,6 +124,8 @@ TRAINING_OUTCOMES = struct(
     rmse=DOUBLE,
     metrics=METRICS,
     baseline_rmse=DOUBLE,
+    n_trees=INT,
+    tree_features=INT,
     accepted=BOOLEAN,
     failed_metric=STRING,
     reason=STRING,

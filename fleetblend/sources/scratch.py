@@ -9,7 +9,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fleetblend.sources.files import locate, write_parquet
 
@@ -30,7 +31,7 @@ class ScratchFolder:
     """A folder that this process creates under a random name and removes again, at exit at the latest."""
 
     def __init__(self, spark: SparkSession):
-        self.path = new_shared_path(spark, "scratch")
+        self._spark, self.path = spark, new_shared_path(spark, "scratch")
         self._fs, self._created = locate(spark, self.path)
         self._fs.mkdirs(self._created)
         self._fs.deleteOnExit(self._created)
@@ -39,7 +40,7 @@ class ScratchFolder:
         """Write the rows here, and read them from here for as long as the folder exists."""
         path = f"{self.path}/{uuid4().hex}"
         write_parquet(rows, path, large_rows=large_rows)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def remove(self) -> None:
         """Remove the folder with all that was stored in it."""
@@ -78,3 +79,9 @@ def materialize(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     its true size when it decides what to broadcast. Say ``large_rows`` if one row may take megabytes.
     """
     return (_current.get() or ScratchFolder(rows.sparkSession)).store(rows, large_rows)
+
+
+def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """``materialize``, and how many of the rows meet a condition. They are counted as they are written."""
+    observation = Observation()
+    return materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS n"))), observation.get["n"]

@@ -1,8 +1,8 @@
 """Parquet tables that can be changed safely without ever overwriting a file.
 
-A *commit* writes new folders, and then a small version file that lists the folders the table now consists
-of. Reading is a plain scan of those. So a stopped write changes nothing, and a DataFrame keeps showing the
-version that it was made from. A label is committed at most once, which makes retries harmless. Each table
+A *commit* writes new folders, and then a small version file that lists the folders and files the table now
+consists of. Reading is a plain scan of those. So a stopped write changes nothing, and a DataFrame keeps showing
+the version that it was made from. A label is committed at most once, which makes retries harmless. Each table
 has one writer at a time.
 """
 
@@ -10,27 +10,28 @@ from __future__ import annotations
 
 import json
 import re
-from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetblend.functions.times import epoch_day
 from fleetblend.operators.relational import join_null_safe
 from fleetblend.sources.files import children, exists, publish_text, read_text, size_of, write_parquet
-from fleetblend.sources.schemas import TIMESTAMP
 
 MAX_SMALL_FOLDERS = 16
+FILE_ROWS = 100_000
 
 _SMALL_BYTES = 256 * 1024**2
-_SHARED_FOLDER_ROWS = 2_000_000
-_IDS_PER_PARTITION = 1_000_000
 
-# The folders of one version, relative to the table, each with what the kind of table notes about it.
+# Readers skip whole pages by their lowest and highest values, so pages of history are kept short.
+_SHORT_PAGES = {"parquet.page.row.count.limit": 2_000}
+
+# The folders or files of one version, relative to the table, each with what the kind of table notes about it.
 _Folders = dict[str, Any]
 
 
@@ -57,7 +58,7 @@ class _Table:
         """The table's present rows."""
         return self._scan(self._folders())
 
-    def folders_in_use(self) -> list[str]:
+    def paths_in_use(self) -> list[str]:
         """A retention policy may expire all other Parquet files, once no reader or retry can need them."""
         return [f"{self.path}/{folder}" for folder in self._folders()]
 
@@ -126,10 +127,10 @@ class _Table:
 class AppendTable(_Table):
     """A table that rows are only added to. Small folders are merged whenever there are ``MAX_SMALL_FOLDERS``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time_column: str | None = None):
-        """With a ``time_column``, files are clustered by it so that time filters skip most of them."""
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, cluster_by: Sequence[str] = ()):
+        """``cluster_by`` is a time and an asset column. Files then hold each week asset by asset, for filters to skip."""
         super().__init__(spark, path, schema)
-        self.time_column = time_column
+        self.cluster_by = cluster_by
 
     def read_before_last_commit(self) -> DataFrame:
         """The table's rows as they were one commit ago."""
@@ -154,40 +155,37 @@ class AppendTable(_Table):
 
     def _write(self, rows: DataFrame, folder: str) -> _Folders:
         rows = conform(rows, self.schema)
-        if self.time_column:
-            # Rebalancing, unlike repartitioning, splits a day that is too large for one task.
-            by_day = rows.withColumn("_day", epoch_day(self.time_column)).hint("rebalance", "_day")
-            rows = by_day.drop("_day").sortWithinPartitions(self.time_column)
-        write_parquet(rows, f"{self.path}/{folder}")
+        if self.cluster_by:
+            time, asset = self.cluster_by
+            # Rebalancing, unlike repartitioning, splits a week that is too large for one task.
+            by_week = rows.withColumn("_week", F.floor(epoch_day(time) / 7)).hint("rebalance", "_week")
+            rows = by_week.sortWithinPartitions("_week", asset, time).drop("_week")
+        write_parquet(rows, f"{self.path}/{folder}", **(_SHORT_PAGES if self.cluster_by else {}))
         return {folder: False}
 
 
 class KeyedTable(_Table):
     """A table with one row per key, in which null is a key value like any other.
 
-    Its partitions are the UTC days, or ranges of ids, of the key column ``partition_by``; a table that
-    does not grow needs none. Each has a folder, which only small ones share. An upsert rewrites just
-    the folders that it touches.
+    Its files have at most ``FILE_ROWS`` rows, clustered by the key column ``order_by``, a time or an id, and then
+    by asset. An upsert rewrites just the files that hold one of its keys, so new keys rewrite nothing.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], partition_by: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], order_by: str):
         super().__init__(spark, path, schema)
-        self.key, self.partition_by = list(key), partition_by
-        if partition_by not in (None, *key):
-            raise ValueError(f"a table can only be partitioned by a key column, not by {partition_by}")
+        self.key, self.order_by = list(key), order_by
+        if order_by not in key:
+            raise ValueError(f"a table can only be ordered by a key column, not by {order_by}")
 
-    def lookup(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The rows that agree with a row of ``wanted`` in the key, or in the part of it named ``on``."""
-        on, folders = list(on or self.key), self._folders()
-        if len(folders) > 1 and self.partition_by in on:
-            folders = _holding(folders, self._sizes(wanted))
-        return join_null_safe(self._scan(folders), wanted.select(*on), on, "left_semi")
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that have the key of a row of ``wanted``."""
+        stored = self._folders()
+        near = _overlapping(stored, wanted.agg(*self._extent()).first()) if len(stored) > 1 else stored
+        return join_null_safe(self._scan(near), wanted.select(*self.key), self.key, "left_semi")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
-        return self._commit(label, lambda new, _: self._merge(rows, None, {}, new))
+        return self._commit(label, lambda new, _: self._write(rows, f"{new}/rows"))
 
     def upsert(self, rows: DataFrame, label: str | None = None, delete: DataFrame | None = None) -> DataFrame:
         """Insert or replace whole rows and remove the keys in ``delete``, in one commit.
@@ -198,50 +196,37 @@ class KeyedTable(_Table):
         return self._commit(label, lambda new, stored: self._merge(rows, delete, stored, new))
 
     def _merge(self, rows: DataFrame, delete: DataFrame | None, stored: _Folders, new: str) -> _Folders:
-        """Each folder is noted with its partitions and an upper bound of their rows."""
-        write_parquet(conform(rows, self.schema), f"{self.path}/{new}/rows")
-        fresh = self._scan([f"{new}/rows"])
-        changed = fresh.select(*self.key)
+        added = self._write(rows, f"{new}/rows")
+        changed, extent = self._scan(added).select(*self.key), added.get(f"{new}/rows")
         if stored and delete is not None:
             changed = changed.union(delete.select(*self.key))
-        sizes = self._sizes(changed)
-        touched = _holding(stored, sizes)
-        untouched = {folder: noted for folder, noted in stored.items() if folder not in touched}
-        groups = _share_folders(sum(map(Counter, touched.values()), sizes))
-        if not touched and len(groups) < 2:
-            return untouched | {f"{new}/rows": group for group in groups}
-
-        merged = join_null_safe(self._scan(touched), changed, self.key, "left_anti").union(fresh)
-        if len(groups) == 1:
-            write_parquet(merged, f"{self.path}/{new}/merged")
-            return untouched | {f"{new}/merged": groups[0]}
-        numbers = ", ".join(f"'{partition}', {number}" for number, group in enumerate(groups) for partition in group)
-        merged = merged.withColumn("part", F.expr(f"map({numbers})")[self._partition()]).hint("rebalance", "part")
-        write_parquet(merged, f"{self.path}/{new}/merged", "part")
-        filled = set(children(self.spark, f"{self.path}/{new}/merged"))
-        return untouched | {f"{new}/merged/part={n}": group for n, group in enumerate(groups) if f"part={n}" in filled}
-
-    def _partition(self) -> Column:
-        if self.partition_by is None:
-            return F.lit("all")
-        is_time = self.schema[self.partition_by].dataType == TIMESTAMP
-        number = epoch_day(self.partition_by) if is_time else F.floor(F.col(self.partition_by) / _IDS_PER_PARTITION)
-        return F.coalesce(number.cast("string"), F.lit("none"))
-
-    def _sizes(self, keys: DataFrame) -> Counter:
-        return Counter(dict(keys.groupBy(self._partition()).count().collect()) if self.partition_by else {"all": 1})
-
-
-def _holding(folders: _Folders, partitions: Counter) -> _Folders:
-    return {folder: noted for folder, noted in folders.items() if partitions.keys() & noted.keys()}
-
-
-def _share_folders(sizes: Counter) -> list[dict[str, int]]:
-    """Neighbouring partitions share a folder while it stays cheap to rewrite."""
-    groups, room = [], 0
-    for partition, n_rows in sorted(sizes.items()):
-        if n_rows > room:
-            groups.append({})
-            room = _SHARED_FOLDER_ROWS
-        groups[-1][partition], room = n_rows, room - n_rows
-    return groups
+            extent = changed.agg(*self._extent()).first()
+        small = {path for path, noted in stored.items() if noted["n_rows"] < FILE_ROWS / MAX_SMALL_FOLDERS}
+        outdated = small if len(small) >= MAX_SMALL_FOLDERS else set()
+        if near := extent and _overlapping(stored, extent).keys() - outdated:
+            keys = self._scan(near).select(*self.key, F.substring_index("_metadata.file_path", "/", -5).alias("_file"))
+            holders = join_null_safe(keys, changed, self.key, "left_semi").select("_file").distinct()
+            outdated |= {unquote(file) for (file,) in holders.collect()}
+        for folder in stored.keys() & {path.rpartition("/")[0] for path in outdated}:
+            files = (f"{folder}/{name}" for name in children(self.spark, f"{self.path}/{folder}"))
+            stored |= dict.fromkeys((file for file in files if file.endswith(".parquet")), stored.pop(folder))
+        if outdated:
+            added |= self._write(join_null_safe(self._scan(outdated), changed, self.key, "left_anti"), f"{new}/kept")
+        return {path: noted for path, noted in stored.items() if path not in outdated} | added
+
+    def _write(self, rows: DataFrame, folder: str) -> _Folders:
+        """The folder is noted with its ``_extent``, unless it is empty."""
+        order, extent = dict.fromkeys([self.order_by, *{"asset_id"}.intersection(self.key)]), Observation()
+        rows = conform(rows, self.schema).hint("rebalance", *order).sortWithinPartitions(*order, *self.key)
+        write_parquet(rows.observe(extent, *self._extent()), f"{self.path}/{folder}", maxRecordsPerFile=FILE_ROWS)
+        return {folder: extent.get} if extent.get["n_rows"] else {}
+
+    def _extent(self) -> list[Column]:
+        place = f"coalesce(bigint({self.order_by}), 0)"
+        return [F.expr("count(*) AS n_rows"), F.expr(f"min({place}) AS low"), F.expr(f"max({place}) AS high")]
+
+
+def _overlapping(stored: _Folders, extent: Any) -> _Folders:
+    if not extent["n_rows"]:
+        return {}
+    return {path: own for path, own in stored.items() if own["low"] <= extent["high"] and extent["low"] <= own["high"]}

@@ -15,8 +15,9 @@ from fleetblend.operators import forecasts
 from fleetblend.operators.farms import of_assets
 from fleetblend.operators.forecasts import CELL_KEY, TARGET_KEY
 from fleetblend.sources.schemas import BIGINT, DOUBLE, FORECASTS, TIMESTAMP, struct
-from fleetblend.sources.scratch import materialize
+from fleetblend.sources.scratch import materialize, materialize_counting
 from fleetblend.streaming.base import StreamJob, accumulate
+from fleetblend.streaming.offer_state import changed_offers
 
 _SERIES_KEY = [*TARGET_KEY, "provider_id"]
 _NEWEST_ISSUES = struct(
@@ -59,48 +60,54 @@ class LatestForecasts(StreamJob):
         self.newest = self.table("newest_issues", _NEWEST_ISSUES, _SERIES_KEY, "prediction_date")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        self._take_in(batch, label)
-
-    def latest(self) -> DataFrame:
-        """The newest issues with the mean of their values, which is null if they have none."""
-        mean = "try_divide(total, n_values) AS power_forecast"
-        return self.newest.read().selectExpr(*_SERIES_KEY, "available_date", "n_rows", mean)
-
-    def _take_in(self, batch: DataFrame, label: str) -> DataFrame:
         def combine(parts: DataFrame) -> DataFrame:
             sums = (F.sum(name).alias(name) for name in ("n_rows", "n_values", "total"))
             return forecasts.newest_issues(parts.groupBy(*CELL_KEY).agg(*sums))
 
         fresh = forecasts.newest_issues(forecasts.issue_totals(forecasts.tidy_forecasts(batch)))
-        return accumulate(self.newest, fresh, combine, label)
+        accumulate(self.newest, fresh, combine, label)
+
+    def latest(self) -> DataFrame:
+        """The newest issues with the mean of their values, which is null if they have none."""
+        mean = "try_divide(total, n_values) AS power_forecast"
+        return self.newest.read().selectExpr(*_SERIES_KEY, "available_date", "n_rows", mean)
 
 
-class PredictionRefresh(LatestForecasts):
+class PredictionRefresh(StreamJob):
     """Keeps the predictions of one run equal to what the batch job would give for the forecasts so far.
 
-    Only the targets that a batch touches are scored again. A target whose newest issues have no
-    value loses its prediction. The client's predictions must be a ``KeyedTable``.
+    The newest issues are held in Spark's state store, and a batch consists of the targets whose offer has
+    changed. Only those are scored again, and one that is left without a value loses its prediction. The
+    client's predictions must be a ``KeyedTable``.
     """
 
+    inputs = ("power_forecast_data",)
+
     def __init__(self, client: Client, start: datetime, model_type: str | None = None):
         self.run_start, self.model_type = as_utc(start), model_type or client.settings.default_model_type
         self.name = f"refresh_{self.model_type}_{self.run_start:%Y%m%dT%H%M%S}"
         super().__init__(client)
         self.predictor = Predictor(client, [self.model_type])
+        self._served = materialize(of_assets(client.farms(), self.predictor.champions))
 
     def relevant(self) -> Column:
         horizon = forecasts.horizon_of(self.run_start, self.settings)
         return horizon.condition() & on_grid("prediction_date", self.settings.grid_minutes)
 
+    def stream(self) -> DataFrame:
+        return changed_offers(forecasts.tidy_forecasts(super().stream()))
+
     def process(self, batch: DataFrame, label: str) -> None:
-        run = {
-            "available_date": F.lit(self.run_start),
-            "model_type": F.lit(self.model_type),
-            "model_type_id": F.lit(self.predictor.type_ids[self.model_type]),
-        }
-        touched = self._take_in(of_assets(batch, self.client.farms()), label).select(*TARGET_KEY).distinct()
-        offers = forecasts.current_offers(self.newest.lookup(touched, TARGET_KEY))
-        predictions = materialize(self.predictor.predictions(self.predictor.score(offers.withColumns(run))))
-        served = of_assets(touched, self.predictor.champions)
-        lost = served.join(predictions, TARGET_KEY, "left_anti").withColumns(run)
-        self.client.predictions.upsert(predictions, label, delete=lost)
+        # Spark commits its state only if the whole batch is computed, also when it is a repeat.
+        changed, n_changed = materialize_counting(batch)
+        if n_changed:
+            run = {
+                "available_date": F.lit(self.run_start),
+                "model_type": F.lit(self.model_type),
+                "model_type_id": F.lit(self.predictor.type_ids[self.model_type]),
+            }
+            changed = of_assets(changed, self._served).withColumns(run)
+            scored = self.predictor.score(changed.where("issued_at IS NOT NULL"))
+            predictions = materialize(self.predictor.predictions(scored))
+            lost = changed.join(predictions, TARGET_KEY, "left_anti")
+            self.client.predictions.upsert(predictions, label, delete=lost)

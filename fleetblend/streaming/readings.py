@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetblend.clients import Client
-from fleetblend.functions.features import provider_union
 from fleetblend.functions.times import as_utc, days_covering, utc_day, utc_midnight
 from fleetblend.functions.values import rounded
 from fleetblend.models import linear
@@ -17,13 +16,22 @@ from fleetblend.operators.checks import READY, fault_counts, training_verdict
 from fleetblend.operators.forecasts import TARGET_KEY
 from fleetblend.operators.readings import in_range, located, tidy_readings, weighted
 from fleetblend.operators.relational import union_all
-from fleetblend.operators.training_set import PAIR_COUNTS, model_rows, pair_counts, pair_with_readings, training_offers
+from fleetblend.operators.training_set import (
+    PAIR_COUNTS,
+    feature_list,
+    model_rows,
+    pair_counts,
+    pair_with_readings,
+    training_offers,
+    with_issue_time,
+)
 from fleetblend.sources.schemas import BIGINT, DATE, DOUBLE, FORECAST_MAP, TIMESTAMP, struct
 from fleetblend.sources.scratch import materialize
 from fleetblend.sources.tables import AppendTable
 from fleetblend.streaming.base import StreamJob, accumulate, rows_of
 
 _TARGET = struct(asset_id=BIGINT, prediction_date=TIMESTAMP)
+_BY_WEEK_AND_ASSET = ("prediction_date", "asset_id")
 
 
 class ReadingChecks(StreamJob):
@@ -64,14 +72,14 @@ class ForecastErrors(StreamJob):
     def __init__(self, client: Client):
         super().__init__(client)
         self.forecasts, self.readings = (
-            AppendTable(self.spark, f"{self.home}/{name}", schema, "prediction_date")
+            AppendTable(self.spark, f"{self.home}/{name}", schema, _BY_WEEK_AND_ASSET)
             for name, schema in (
                 ("seen_forecasts", struct(_TARGET, provider_id=BIGINT, power_forecast=DOUBLE, copies=BIGINT)),
                 ("seen_readings", struct(_TARGET, power_real=DOUBLE, weight=BIGINT)),
             )
         )
         sums = struct(provider_id=BIGINT, utc_day=DATE, n_pairs=BIGINT, absolute=DOUBLE, squared=DOUBLE)
-        self.sums = self.table("daily_sums", sums, ["provider_id", "utc_day"])
+        self.sums = self.table("daily_sums", sums, ["provider_id", "utc_day"], "provider_id")
 
     def process(self, batch: DataFrame, label: str) -> None:
         arrived = forecasts.complete(forecasts.tidy_forecasts(rows_of(batch, "power_forecast_data")))
@@ -114,9 +122,10 @@ class LinearRefit(StreamJob):
         counts = struct(asset_id=BIGINT, **dict.fromkeys(PAIR_COUNTS, BIGINT), first_day=DATE, last_day=DATE)
         state = struct(counts, linear.SOLUTION)
         published = ("asset_id", "n_rows", "providers", "intercept", "coefficients", "fit_rmse")
-        self.offers = AppendTable(self.spark, f"{self.home}/offers", offers, "prediction_date")
-        self.state = self.table("farm_state", state, ["asset_id"])
-        self.models = self.table("models", struct(**{name: state[name].dataType for name in published}), ["asset_id"])
+        self.offers = AppendTable(self.spark, f"{self.home}/offers", offers, _BY_WEEK_AND_ASSET)
+        self.state = self.table("farm_state", state, ["asset_id"], "asset_id")
+        models = struct(**{name: state[name].dataType for name in published})
+        self.models = self.table("models", models, ["asset_id"], "asset_id")
 
     def relevant(self) -> Column:
         return F.col("read_at") > self.as_of - self.settings.training_interval
@@ -138,11 +147,13 @@ class LinearRefit(StreamJob):
     def _advanced_state(self, pairs: DataFrame) -> DataFrame:
         day = utc_day("prediction_date")
         fresh = materialize(
-            pairs.groupBy("asset_id").agg(
+            with_issue_time(pairs)
+            .groupBy("asset_id")
+            .agg(
                 *pair_counts(self.settings),
                 F.min(day).alias("first_day"),
                 F.max(day).alias("last_day"),
-                provider_union("map_keys(forecasts)").alias("providers"),
+                feature_list(self.settings).alias("providers"),
             )
         )
         stored = self.state.lookup(fresh)

@@ -47,7 +47,7 @@ class AliasFollower(StreamJob):
 
     def __init__(self, client: Client):
         super().__init__(client)
-        self.moves = self.table("moves_in_force", MODEL_ALIASES, ALIAS_KEY)
+        self.moves = self.table("moves_in_force", MODEL_ALIASES, ALIAS_KEY, "asset_id")
 
     def stream(self) -> DataFrame:
         return latest_per_key(super().stream().drop("origin"), ALIAS_KEY, "seq")

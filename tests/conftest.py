@@ -78,8 +78,8 @@ def stop_writing(monkeypatch):
     write = tables.write_parquet
 
     def arm(table: str) -> None:
-        def stopping(rows, path, *partition_by):
-            write(rows, path, *partition_by)
+        def stopping(rows, path, **options):
+            write(rows, path, **options)
             if f"/{table}/" in path:
                 monkeypatch.setattr(tables, "write_parquet", write)
                 raise InterruptedError(f"stopped while writing {table}")

@@ -57,6 +57,7 @@ SQL_OF = {
     prediction.predict_all_model_types: prediction_sql.PREDICT_ALL_MODEL_TYPES,
     prediction.predict_requested_runs: prediction_sql.PREDICT_REQUESTED_RUNS,
     prediction.predict_on_schedule: prediction_sql.PREDICT_ON_SCHEDULE,
+    prediction.ingest_then_predict: prediction_sql.INGEST_THEN_PREDICT,
     prediction.predict_with_best_model: prediction_sql.PREDICT_WITH_BEST_MODEL,
     prediction.fleet_forecast_totals: prediction_sql.FLEET_FORECAST_TOTALS,
     stored_predictions.upsert_predictions: stored_predictions_sql.UPSERT_PREDICTIONS,

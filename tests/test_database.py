@@ -7,15 +7,16 @@ from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from fleetblend.clients import Client
 from fleetblend.jobs.predict import predict
 from fleetblend.plans import prediction_sql
 from fleetblend.sources.database import Connection
 from fleetblend.sources.model_store import ReadOnlyModelStore
-from fleetblend.sources.readers import ParquetSource, Period
+from fleetblend.sources.readers import AssetSelection, ParquetSource, Period
 from fleetblend.sources.schemas import CLIENT_TABLES, PREDICTION_KEY, PREDICTIONS, READINGS, SchemaError
-from tests.compare import assert_same_rows, records, run_sql
+from tests.compare import assert_same_rows, plan_of, records, run_sql
 from tests.odd_fleet import NAN, START, at, frame
 
 # In the JVM's zone, New York, the first clock time does not exist and the next two instants share one.
@@ -56,6 +57,28 @@ def test_times_are_stored_and_filtered_in_utc(spark, client):
     assert [database.only(ids).read("farm_data_power_real").count() for ids in ([1, 2], [2], [])] == [10, 0, 0]
 
 
+def partition_sizes(rows) -> list[int]:
+    return sorted(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_stray_timestamps_leave_the_connections_evenly_loaded(spark, client):
+    times = [at(minutes=-15 * step) for step in range(3_000)] + [at(-19_000), at(200_000), None]
+    client.source.create_table("farm_data_power_real")
+    client.source.insert("farm_data_power_real", frame(spark, READINGS, [(1, time, 0.1) for time in times]))
+    sizes = partition_sizes(client.source.read("farm_data_power_real"))
+    assert sum(sizes) == len(times) and sizes == pytest.approx([1_001] * 3, abs=5)
+
+
+def test_any_number_of_named_assets_is_filtered_in_the_database(spark, client):
+    database, table = client.source, "farm_data_power_real"
+    database.create_table(table)
+    database.insert(table, frame(spark, READINGS, [(farm, START, 0.1) for farm in range(9_000)]))
+    listed = database.only(range(0, 8_002, 2)).read(table)
+    assert sorted(farm for farm, *_ in listed.collect()) == list(range(0, 8_002, 2)) and "Filter" not in plan_of(listed)
+    assert len(partition_sizes(listed)) == database.connection.max_connections
+    assert database.only(AssetSelection([(-5, 9), (8_990, 2**62)])).read(table).count() == 20
+
+
 def test_a_wrongly_typed_column_is_refused(client):
     client.source.execute("CREATE TABLE asset (id VARCHAR(9))")
     with pytest.raises(SchemaError, match="id should be bigint but is string; asset_type_id .* missing"):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetblend.jobs.predict import predict
 from fleetblend.jobs.train import train
 from fleetblend.operators import forecasts
-from fleetblend.operators.farms import select_farms
+from fleetblend.operators.farms import narrowed_to, select_farms
 from fleetblend.operators.readings import weighted
 from fleetblend.operators.relational import highest_as_of, repeated, running_total
 from fleetblend.operators.training_set import day_profiles, model_rows, pair_with_readings, training_pairs
@@ -20,8 +20,9 @@ from fleetblend.plans import accuracy, audits, experiments, intake, model_store,
 from fleetblend.session import RUNTIME_DEFAULTS
 from fleetblend.settings import Settings
 from fleetblend.sources import scratch
-from fleetblend.sources.readers import ParquetSource
+from fleetblend.sources.readers import LakeSource, ParquetSource
 from tests.compare import assert_same_rows, plan_of, records
+from tests.measure import measured
 from tests.odd_fleet import LARGE, PLAIN, START, at, frame
 
 
@@ -80,6 +81,28 @@ def test_the_ids_of_requested_assets_reach_the_scans_of_history(spark, odd_dir,
     assert sorted({re.search(r"In\((\w+), \[1,7\]\)", filters)[1] for filters in pushed}) == columns
 
 
+@pytest.fixture(scope="module")
+def lake(spark, tmp_path_factory):
+    """Two weeks of hourly readings of 3,000 farms, written in the order of time."""
+    source = LakeSource(spark, str(tmp_path_factory.mktemp("lake")))
+    columns = ["id % 3000 AS farm_id", "timestamp_seconds(3600 * (id div 3000)) AS read_at", "id AS power_real"]
+    source.table("farm_data_power_real").append(spark.range(3_000 * 336).selectExpr(*columns))
+    return source
+
+
+@pytest.mark.parametrize(
+    ("ids", "max_listed", "share"),
+    [([1_234], 50_000, 0.01), ([*range(500), *range(2_499, 3_000)], 50_000, 0.35), ([*range(300), 2_999], 100, 0.11)],
+    ids=["one", "over a thousand", "too many to list"],
+)
+def test_named_farms_read_just_their_share_of_the_lake(spark, lake, monkeypatch, ids, max_listed, share):
+    monkeypatch.setattr("fleetblend.operators.farms.MAX_LISTED_ASSETS", max_listed)
+    source = narrowed_to(lake, frame(spark, "asset_id long", [(asset_id,) for asset_id in ids * 2]))
+    with measured(spark) as work:
+        found = dict(source.read("farm_data_power_real").groupBy("farm_id").count().collect())
+    assert found == dict.fromkeys(ids, 336) and work["rows_read"] < share * 3_000 * 336
+
+
 def test_reading_a_source_leaves_the_callers_session_alone(spark, odd_dir):
     session = spark.newSession()
     ParquetSource(session, odd_dir).read("asset")

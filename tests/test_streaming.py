@@ -6,6 +6,7 @@ import os
 import threading
 import time
 from datetime import timedelta
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetblend.clients import Client
 from fleetblend.plans import streams, streams_sql
 from fleetblend.settings import LINEAR, Settings
+from fleetblend.sources import tables
 from fleetblend.sources.schemas import TABLES
 from fleetblend.streaming.forecasts import LatestForecasts, PredictionRefresh
 from fleetblend.streaming.readings import ForecastErrors, LinearRefit, ReadingChecks
@@ -118,6 +120,21 @@ def test_a_refresh_rewrites_touched_targets_only_and_removes_those_without_a_val
     assert stored(table.written(table.last_label())) == {at(1): 170}
 
 
+def test_a_refresh_writes_for_changed_offers_only_and_leaves_the_rest_of_the_run(client, monkeypatch):
+    def rows_on_disk() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet"))
+
+    monkeypatch.setattr(tables, "FILE_ROWS", 100)
+    table, run = client.predictions, [(LARGE, at(-2), at(minutes=15 * step), 1, 100.0) for step in range(1_441)]
+    feed(PredictionRefresh(client, START), run)
+    assert rows_on_disk() == 1_441
+    feed(PredictionRefresh(client, START), run + [(LARGE, at(-3), target, 2, 5.0) for _, _, target, *_ in run])
+    assert rows_on_disk() == 1_441
+    feed(PredictionRefresh(client, START), [(LARGE, at(-2), at(1), 1, 400.0)])
+    assert rows_on_disk() <= 1_441 + 100
+    assert dict(table.read().groupBy("forecast_value").count().collect()) == {70: 1_440, 170: 1}
+
+
 def test_forecasts_and_readings_pair_up_whichever_comes_first(client):
     job = ForecastErrors(client)
     feed(job, [(PLAIN, at(-300), 10.0)], "farm_data_power_real")
