@@ -8,6 +8,7 @@ Texts are read in lower case, and digits and punctuation are no evidence for any
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetblend.llm.batches import apply_kernel, segment_sums, slices, whole_text, with_kernel_columns
-from fleetblend.llm.lattice import MAX_WORD_BYTES, PrefixLattice
+from fleetblend.llm.lattice import PrefixLattice
 from fleetblend.llm.sampling import class_sizes, lot, lowest_lots
 from fleetblend.llm.vocabulary import PieceTrie, read_ranked_pieces
 from fleetblend.llm.words import Words, letter_pre_tokens
@@ -73,6 +74,11 @@ class LanguageModel:
                 through = flow[target] * np.exp(total[level.origin] + model[level.piece] - total[target])
                 np.add.at(flow, level.origin, through)
                 np.add.at(uses[language], level.piece, through)
+            flows, totals, chances, used = map(memoryview, (flow, total, model, uses[language]))
+            for origin, target, piece in lattice.chain_arcs(-1):
+                through = flows[target] * math.exp(totals[origin] + chances[piece] - totals[target])
+                flows[origin] += through
+                used[piece] += through
         language, piece = np.nonzero(uses)
         yield pa.record_batch({"language": language, "piece": piece, "uses": uses[language, piece]})
 
@@ -83,6 +89,7 @@ def train_language_model(
     """Learn from the whole ``text`` of up to ``docs_per_language`` documents of each ``lang``, drawn by ``doc_id``.
 
     Rows whose ``lang`` is null or ``und`` teach nothing. Without any other, the model knows no language.
+    Every task holds the whole model, so more than ``sampling.MAX_CLASSES`` languages raise ``ValueError``.
     """
     vocabulary = PieceTrie(read_ranked_pieces(rank_file))
     labelled = docs.select(F.col("lang").cast("string").alias("label"), lot("doc_id").alias("lot"), "text")
@@ -136,7 +143,7 @@ def _uniform(vocabulary: PieceTrie) -> np.ndarray:
 
 
 def _words(texts: pa.Array) -> Words:
-    return letter_pre_tokens(pc.utf8_lower(texts), MAX_WORD_BYTES)
+    return letter_pre_tokens(pc.utf8_lower(texts))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,10 +2,14 @@
 
 A node is a distinct prefix. An arc leads from a shorter prefix to a longer one if the bytes between
 them are a piece. Whatever is computed for a prefix is thus computed once for all words that share it.
+The trie is worked through level by level. A word too long to share levels with many others is a *chain* of
+prefixes of its own instead, whose arcs are visited one by one; that changes the speed and not the result.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +19,9 @@ import pyarrow.compute as pc
 from fleetblend.llm.batches import byte_view, offsets_of, ranges
 from fleetblend.llm.vocabulary import DEAD, NO_PIECE, ROOT, PieceTrie
 
-# An unbroken run of more bytes is read as several words, which bounds the depth of the trie.
-MAX_WORD_BYTES = 1024
+MAX_LEVELS = 256
+
+_ORIGINS_AT_ONCE = 1 << 15
 
 
 class Level(NamedTuple):
@@ -41,7 +46,8 @@ class PrefixLattice:
         self.terminal, self.n_nodes = np.zeros(len(words), np.intp), 1
 
         # In sorted order, words with a common prefix are neighbours.
-        word = pc.sort_indices(words).to_numpy().astype(np.intp)
+        word, is_long = pc.sort_indices(words).to_numpy().astype(np.intp), np.diff(offsets) > MAX_LEVELS
+        word = word[~is_long[word]]
         at, end, parent = offsets[word], offsets[word + 1], np.zeros(len(word), np.intp)
         matches = _OpenMatches(vocabulary)
         while len(word):
@@ -54,12 +60,37 @@ class PrefixLattice:
             longer = np.flatnonzero(at + 1 < end)
             word, at, end, parent = word[longer], at[longer] + 1, end[longer], node[longer]
 
+        self._vocabulary, self._chains = vocabulary, []
+        for word in np.flatnonzero(is_long):
+            self._chains.append((self.n_nodes - 1, data[offsets[word] : offsets[word + 1]]))
+            self.n_nodes += offsets[word + 1] - offsets[word]
+            self.terminal[word] = self.n_nodes - 1
+
+    def chain_arcs(self, direction: int = 1) -> Iterator[tuple[int, int, int]]:
+        """``(origin, target, piece)`` of every arc of the chains, by ascending origin, or descending for -1."""
+        for before, word in self._chains:
+            for first in range(0, len(word), _ORIGINS_AT_ONCE)[::direction]:
+                start = end = np.arange(first, min(first + _ORIGINS_AT_ONCE, len(word)))
+                state, found = np.full(len(start), ROOT), []
+                while len(start):
+                    state, end = self._vocabulary.step(state, word[end]), end + 1
+                    piece = self._vocabulary.piece[state]
+                    found.append(np.array([(before + start) * (start > 0), before + end, piece])[:, piece != NO_PIECE])
+                    going = (state != DEAD) & (end < len(word))
+                    start, end, state = start[going], end[going], state[going]
+                arcs = np.hstack(found)
+                yield from zip(*arcs[:, arcs[0].argsort(kind="stable")[::direction]].tolist())
+
     def forward(self, log_probabilities: np.ndarray) -> np.ndarray:
         """For every prefix, the log of the summed probabilities of all its segmentations."""
-        total = np.zeros(self.n_nodes)
+        total = np.append(0.0, np.full(self.n_nodes - 1, -np.inf))
         for level in self.levels:
             arcs = total.take(level.origin) + log_probabilities.take(level.piece)
             total[level.nodes] = np.logaddexp.reduceat(arcs, level.first_arcs)
+        totals, chances = memoryview(total), memoryview(log_probabilities)
+        for origin, target, piece in self.chain_arcs():
+            known, new = totals[target], totals[origin] + chances[piece]
+            totals[target] = max(known, new) + math.log1p(math.exp(-abs(known - new)))
         return total
 
 

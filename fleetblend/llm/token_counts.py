@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetblend.llm.batches import segment_sums, with_kernel_columns
-from fleetblend.llm.lattice import MAX_WORD_BYTES, PrefixLattice
+from fleetblend.llm.lattice import PrefixLattice
 from fleetblend.llm.vocabulary import PieceTrie, read_ranked_pieces
 from fleetblend.llm.words import pre_tokens
 from fleetblend.sources.schemas import BIGINT, DOUBLE, struct
@@ -39,7 +39,7 @@ class UnigramModel:
 
     def count(self, texts: pa.Array) -> pa.StructArray:
         """The columns of ``count_tokens`` for some texts."""
-        words = pre_tokens(texts, max_bytes=MAX_WORD_BYTES)
+        words = pre_tokens(texts)
         trie = PrefixLattice(words.distinct, self.vocabulary)
         at_terminals = *self._best_segmentations(trie), trie.forward(self.log_probabilities)[trie.terminal]
         n_tokens, best, total = (segment_sums(values.take(words.index), words.offsets) for values in at_terminals)
@@ -50,8 +50,13 @@ class UnigramModel:
         for level in trie.levels:
             arcs = score.take(level.origin) + self.log_probabilities.take(level.piece)
             score[level.nodes] = best = np.maximum.reduceat(arcs, level.first_arcs)
-            before = np.where(arcs == best.take(level.target), n_tokens.take(level.origin), MAX_WORD_BYTES)
+            before = np.where(arcs == best.take(level.target), n_tokens.take(level.origin), trie.n_nodes)
             n_tokens[level.nodes] = np.minimum.reduceat(before, level.first_arcs) + 1
+        counts, scores, chances = map(memoryview, (n_tokens, score, self.log_probabilities))
+        for origin, target, piece in trie.chain_arcs():
+            new, count = scores[origin] + chances[piece], counts[origin] + 1
+            if not counts[target] or (new, -count) > (scores[target], -counts[target]):
+                scores[target], counts[target] = new, count
         return n_tokens[trie.terminal], score[trie.terminal]
 
 
@@ -60,7 +65,7 @@ def count_tokens(docs: DataFrame, model: UnigramModel | None = None) -> DataFram
 
     ``log_likelihood`` is the log of the text's probability summed over all its segmentations.
     Of equally likely segmentations, the one with the fewest tokens counts. A null or empty text has
-    zeros. No piece spans the joint in a run of more than ``MAX_WORD_BYTES`` bytes. Repeated rows are
-    each counted, other columns pass through unless replaced, and an empty table stays empty.
+    zeros. Texts and words may be of any length. Repeated rows are each counted, other columns pass
+    through unless replaced, and an empty table stays empty.
     """
     return with_kernel_columns(docs, (model or UnigramModel.from_ranks()).count, _COUNTS)

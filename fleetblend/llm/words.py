@@ -38,21 +38,16 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def pre_tokens(texts: pa.Array, reserved: Collection[bytes] = (), max_bytes: int | None = None) -> Words:
+def pre_tokens(texts: pa.Array, reserved: Collection[bytes] = ()) -> Words:
     """The pre-tokens of each text. Together they hold every byte of it.
 
     Each occurrence of a ``reserved`` string is a word of its own and separates the text around it.
-    With ``max_bytes``, a longer pre-token continues as a new word after every so many bytes.
     """
     data, offsets = byte_view(texts)
     spans = _find_reserved(data, offsets, reserved)
     opens_word = _word_openings(data, np.concatenate([offsets, spans.ravel()]))
     opens_word[ranges(spans[:, 0] + 1, spans[:, 1] - spans[:, 0] - 1)] = False
     starts = np.flatnonzero(opens_word)
-    if max_bytes is not None:
-        for word in np.flatnonzero(np.diff(starts) > max_bytes):
-            opens_word[starts[word] : starts[word + 1] : max_bytes] = True
-        starts = np.flatnonzero(opens_word)
     return _listed(binary_array(data, starts), np.searchsorted(starts, offsets))
 
 
@@ -87,9 +82,9 @@ def bare_pre_tokens(texts: pa.Array) -> Words:
     return _runs(data, offsets, kinds != _SPACE, ~opens)
 
 
-def letter_pre_tokens(texts: pa.Array, max_bytes: int) -> Words:
+def letter_pre_tokens(texts: pa.Array) -> Words:
     """Those of the ``pre_tokens`` that hold letters."""
-    words = pre_tokens(texts, max_bytes=max_bytes)
+    words = pre_tokens(texts)
     last_bytes = np.diff(byte_view(words.distinct)[1])[words.index].cumsum() - 1
     kept = _byte_kinds(byte_view(texts)[0])[last_bytes] == _LETTER
     is_used = np.zeros(len(words.distinct), bool)

@@ -8,12 +8,14 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from fleetblend.llm import queries
 from fleetblend.llm.language_id import LanguageModel, identify_languages, keep_identified, train_language_model
 from fleetblend.llm.lattice import PrefixLattice
 from fleetblend.llm.sampling import class_sizes, is_held_out, lot, lowest_lots
-from fleetblend.llm.vocabulary import PieceTrie
+from fleetblend.llm.vocabulary import PieceTrie, read_ranked_pieces
+from fleetblend.llm.words import letter_pre_tokens
 from fleetblend.operators.relational import union_all
 from tests.compare import by, records
 from tests.llm.corpus import SYLLABLES, documents, held_out, prose
@@ -34,7 +36,10 @@ def model(spark):
     return train_language_model(union_all([*labelled, *unlabelled]).coalesce(2), docs_per_language=15)
 
 
-def test_the_forward_algorithm_and_the_expectations_cover_all_segmentations():
+@pytest.mark.parametrize("max_levels", [256, 3, 0])
+def test_the_forward_algorithm_and_the_expectations_cover_all_segmentations(monkeypatch, max_levels):
+    monkeypatch.setattr("fleetblend.llm.lattice.MAX_LEVELS", max_levels)
+    monkeypatch.setattr("fleetblend.llm.lattice._ORIGINS_AT_ONCE", 2)
     chances = np.random.default_rng(0).dirichlet(np.ones(len(PIECES)))
     model = LanguageModel(["only"], PieceTrie(PIECES), np.log(chances)[None])
     totals = [sum(math.prod(chances[way]) for way in segmentations(word)) for word in WORDS]
@@ -50,6 +55,26 @@ def test_the_forward_algorithm_and_the_expectations_cover_all_segmentations():
     assert {row["piece"]: row["uses"] for row in uses.to_pylist()} == pytest.approx(dict(expected))
 
 
+def test_predictions_and_scores_equal_a_plain_forward_pass_over_every_word(model):
+    numbers = {piece: number for number, piece in enumerate(read_ranked_pieces("byte_bpe_multi_50k.tiktoken"))}
+    unknown = np.full(len(numbers), -math.log(len(numbers)), np.float32)
+    chances, longest = np.vstack([model.log_probabilities, unknown]), max(map(len, numbers))
+
+    def log_likelihoods(word: bytes) -> np.ndarray:
+        total = [np.zeros(len(chances))]
+        for end in range(1, len(word) + 1):
+            pieces = ((start, numbers.get(word[start:end])) for start in range(max(end - longest, 0), end))
+            total.append(np.logaddexp.reduce([total[at] + chances[:, piece] for at, piece in pieces if piece is not None]))
+        return total[-1]
+
+    texts = ["Es 12, ON!", "a", "ein mente", prose(50, 30, "cc"), "ther" * 2_500 + "einung" * 1_667]
+    for text, found in zip(texts, model.predict(pa.array(texts)).to_pylist()):
+        summed = sum(log_likelihoods(word.encode()) for word in regex.findall(r" ?\p{L}+", text.lower()))
+        score = math.exp(summed[:-1].max() - np.logaddexp.reduce(summed))
+        assert found == {"lang_pred": model.languages[summed[:-1].argmax()], "score": pytest.approx(score)}
+        assert model.log_likelihoods(letter_pre_tokens(pa.array([text.lower()])))[:, 0] == pytest.approx(summed)
+
+
 def test_held_out_documents_of_the_sample_are_identified(spark, sample_dir, sample_docs):
     rows = by(queries.language_id(spark, sample_dir), "doc_id")
     assert {doc_id: row["held_out"] for doc_id, row in rows.items()} == {key: held_out(key) for key in sample_docs}

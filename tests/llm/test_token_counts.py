@@ -10,8 +10,8 @@ import pyarrow as pa
 import pytest
 import regex
 
-from fleetblend.llm import queries
-from fleetblend.llm.lattice import MAX_WORD_BYTES, PrefixLattice
+from fleetblend.llm import lattice, queries
+from fleetblend.llm.lattice import PrefixLattice
 from fleetblend.llm.token_counts import UnigramModel, count_tokens
 from fleetblend.llm.vocabulary import read_ranked_pieces
 from fleetblend.llm.words import PRE_TOKEN_PATTERN
@@ -29,19 +29,19 @@ def model():
 @pytest.fixture(scope="module")
 def count_by_hand(model):
     scores = dict(zip(read_ranked_pieces("byte_bpe_50k.tiktoken"), model.log_probabilities))
+    longest = max(map(len, scores))
 
     @cache
     def segment(word: bytes) -> tuple[float, int, float]:
         found, total = [(0.0, 0)], [0.0]
         for end in range(1, len(word) + 1):
-            starts = [start for start in range(end) if word[start:end] in scores]
+            starts = [start for start in range(max(end - longest, 0), end) if word[start:end] in scores]
             found.append(max((found[start][0] + scores[word[start:end]], found[start][1] - 1) for start in starts))
             total.append(np.logaddexp.reduce([total[start] + scores[word[start:end]] for start in starts]))
         return *found[-1], total[-1]
 
     def count(text: str | None) -> tuple[int, int, float, float]:
-        runs = [run.encode() for run in regex.findall(PRE_TOKEN_PATTERN, text or "")]
-        words = [segment(run[at : at + MAX_WORD_BYTES]) for run in runs for at in range(0, len(run), MAX_WORD_BYTES)]
+        words = [segment(run.encode()) for run in regex.findall(PRE_TOKEN_PATTERN, text or "")]
         best, tokens, total = np.reshape(words, (-1, 3)).sum(axis=0)
         return -tokens, len(words), pytest.approx(best), pytest.approx(total)
 
@@ -67,6 +67,13 @@ def test_odd_rows_and_an_empty_table(model, odd_docs, no_docs, count_by_hand):
     assert {row["score"] for row in rows} == {"own"} and count_tokens(no_docs, model).isEmpty()
 
 
+def test_a_very_long_word_is_segmented_whole(model, count_by_hand, monkeypatch):
+    monkeypatch.setattr(lattice, "_ORIGINS_AT_ONCE", 777)
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("etaoinshré", k=20_000)), "the " + "-" * 3_000 + " " + "a" * 257]
+    assert list(map(counts, model.count(pa.array(texts)).to_pylist())) == list(map(count_by_hand, texts))
+
+
 def test_a_count_does_not_depend_on_the_texts_beside_it(model):
     draw = random.Random(0)
     texts = ["".join(draw.choices("the ré1!\n", k=draw.randrange(40))) for _ in range(60)]
