@@ -9,6 +9,7 @@ length is a power of two needs no padding, but it still takes a place in a batch
 
 from __future__ import annotations
 
+import math
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
@@ -38,16 +39,17 @@ _SURE_STOP = re.compile(r"[\n。！？]\Z")
 class PackingRules:
     """What a sequence holds, and what a cut costs, in places of padding. A cut between documents is free.
 
-    A sentence of more than ``long_sentence`` tokens, or one that fits in no sequence, may also be
-    cut after every ``inner_step`` tokens, at the higher ``inner_penalty``.
+    Only a sentence that fits in no sequence may be cut inside: after every ``inner_step`` tokens, at the
+    higher ``inner_penalty``. To trade whole sentences for less padding, allow the same for all sentences of
+    more than ``long_sentence`` tokens.
     """
 
     length: int = 1024
     end_id: int = 0
     sentence_penalty: int = 8
     inner_penalty: int = 48
-    long_sentence: int = 64
     inner_step: int = 16
+    long_sentence: float = math.inf
 
     def __post_init__(self) -> None:
         if min(self.length, self.long_sentence, self.inner_step) < 1:

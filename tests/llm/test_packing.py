@@ -63,7 +63,18 @@ def test_the_sample_is_packed_whole_in_order_and_tightly(spark, sample_dir, samp
             assert (piece["start"], piece["doc_tokens"], piece["ids_crc32"]) == (start, len(ids), checksum)
             start += piece["length"]
         assert start == len(ids)
-    assert sum(piece["length"] for piece in pieces) > 0.97 * 1024 * len(sequences)
+    assert sum(piece["length"] for piece in pieces) > 0.95 * 1024 * len(sequences)
+
+
+def test_cutting_long_sentences_too_packs_the_sample_more_tightly(spark, sample_dir, codec):
+    sequences = in_sequences(pack(queries.read_table(spark, sample_dir), codec, PackingRules(long_sentence=64)))
+    assert sum(piece["length"] for own in sequences for piece in own) > 0.97 * 1024 * len(sequences)
+
+
+def test_only_a_sentence_that_fits_no_sequence_is_cut_inside(spark, codec):
+    sentences = " a" * 699 + "."
+    pieces = sum(in_sequences(pack(documents(spark, [sentences * 3, " a" * 2_047]), codec)), [])
+    assert [piece["length"] for piece in pieces] == [700, 700, 701, 1024, 1024]
 
 
 def test_cuts_fall_between_documents_or_else_between_sentences(spark, codec, tokenizer):
