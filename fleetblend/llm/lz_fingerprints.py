@@ -7,6 +7,8 @@ similarity of the sets (Raff and Nicholas, 2017). It needs no notion of words, s
 
 from __future__ import annotations
 
+from array import array
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -17,6 +19,10 @@ from fleetblend.models.bootstrap import scrambled
 
 SIGNATURE_SIZE = 128
 
+# Nested dictionaries parse faster than a flat table, but take ten times its memory. Both find the same phrases.
+_FLAT_FROM_BYTES = 1 << 20
+_PHRASES_AT_ONCE = 1 << 9
+
 
 def fingerprint(text: Column | str, size: int = SIGNATURE_SIZE) -> Column:
     """The ``size`` smallest phrase hashes of a whole text of any length, as an ascending ``array<long>``.
@@ -45,6 +51,8 @@ def likeness(first: Column | str, second: Column | str, size: int = SIGNATURE_SI
 
 def phrase_offsets(text: bytes) -> np.ndarray:
     """The offsets that delimit a text's phrases. What is left over at the end is in the dictionary already."""
+    if len(text) >= _FLAT_FROM_BYTES:
+        return _phrase_offsets_by_table(text)
     trie = node = {}
     unread, n_unread = iter(text), [len(text)]
     count_unread = unread.__length_hint__
@@ -57,12 +65,35 @@ def phrase_offsets(text: bytes) -> np.ndarray:
     return len(text) - np.array(n_unread)
 
 
-def _smallest_hashes(text: bytes, size: int) -> np.ndarray:
+def _phrase_offsets_by_table(text: bytes) -> np.ndarray:
+    """The trie as an open-addressed table. A node is the number of its slot, which holds its parent and its byte."""
+    # At most 2^16 + 2^8 phrases are shorter than three bytes, so a sixth of the slots always stays free.
+    root = n_slots = (len(text) * 2 // 5 + (1 << 17)) | 1
+    table, offsets, node = array("q", [-1]) * n_slots, array("q", [0]), root
+    for end, byte in enumerate(text, 1):
+        arc = node << 8 | byte
+        node = arc * 2_654_435_761 % n_slots
+        while (held := table[node]) != arc:
+            if held < 0:
+                table[node], node = arc, root
+                offsets.append(end)
+                break
+            node = (node + 1) % n_slots
+    return np.frombuffer(offsets, np.int64)
+
+
+def _phrase_hashes(text: bytes, offsets: np.ndarray) -> np.ndarray:
     """A phrase's hash is the upper half of a sum with one random term for each byte and its place."""
-    offsets = phrase_offsets(text)
     places = ranges(0 * offsets[1:], np.diff(offsets))
-    terms = scrambled(places << 8 | np.frombuffer(text, np.uint8, offsets[-1]))
-    hashes = np.sort((segment_sums(terms, offsets) >> 32).astype(np.int64))
+    terms = scrambled(places << 8 | np.frombuffer(text, np.uint8, len(places), offsets[0]))
+    return (segment_sums(terms, offsets - offsets[0]) >> 32).astype(np.int64)
+
+
+def _smallest_hashes(text: bytes, size: int) -> np.ndarray:
+    offsets = phrase_offsets(text)
+    step = len(offsets) if len(text) < _FLAT_FROM_BYTES else _PHRASES_AT_ONCE
+    hashes = np.concatenate([_phrase_hashes(text, offsets[at : at + step + 1]) for at in range(0, len(offsets), step)])
+    hashes.sort()
     is_new = np.ones(len(hashes), bool)
     is_new[1:] = hashes[1:] != hashes[:-1]
     return hashes[is_new][:size]

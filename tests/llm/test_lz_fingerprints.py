@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from fleetblend.llm import lz_fingerprints
 from fleetblend.llm.lz_fingerprints import SIGNATURE_SIZE, fingerprint, likeness
 from tests.compare import records
 from tests.llm.corpus import odd_rows, prose
@@ -44,6 +45,14 @@ def test_likeness_is_close_for_long_texts_and_falls_with_the_edit(spark):
     assert found == sorted(found) and found[-1] == 1
 
 
+@pytest.mark.parametrize("text", ["", "a" * 5_000, "\x00" * 9, prose(0, 9_000, "bb")], ids=len)
+def test_the_flat_table_for_very_long_texts_gives_the_same_fingerprint(monkeypatch, text):
+    expected = lz_fingerprints._smallest_hashes(text.encode(), 10**6)
+    monkeypatch.setattr(lz_fingerprints, "_FLAT_FROM_BYTES", 0)
+    assert list(lz_fingerprints._smallest_hashes(text.encode(), 10**6)) == list(expected)
+    assert len(lz_fingerprints.phrase_offsets(text.encode())) - 1 == len(phrases_by_hand(text))
+
+
 def test_the_end_of_a_long_text_counts(spark):
     text = prose(0, 30_000)
     assert estimates(spark, [(text, text + prose(1, 30_000, "cc"))])[0] < 0.7
