@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from functools import reduce
+from functools import lru_cache, reduce
 from html import unescape
 from operator import and_
 from typing import NamedTuple
@@ -69,6 +69,12 @@ _ROLE_WORDS = {
 _ROLE_OF = {word: role for role, words in _ROLE_WORDS.items() for word in words.split()}
 # Within a longer name, such as ``border-top``, these words are mostly about styling.
 _WHOLE_NAMES_ONLY = frozenset({"bottom", "side", "text", "top"})
+# Words that say where an element is or what shape it has, and so leave the role in a name as it is.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box btn buttons col column container global inner item items js left link links "
+    "list outer page panel posts primary right secondary section side site slot stories thread top unit wrap "
+    "wrapper".split()
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -84,14 +90,19 @@ FEATURES = [
     *(f"in:{tag}" for tag in _ANCESTOR_TAGS),
     *(f"within:{role}" for role in _ROLE_WORDS),
     *(f"nearest:{role}" for role in _ROLE_WORDS),
+    *(f"hint:{role}" for role in _ROLE_WORDS),
+    *(f"anchor:{role}" for role in _ROLE_WORDS),
     *(f"tag:{tag}" for tag in _OWN_TAGS),
     *(f"length:{step}" for step in range(len(_LENGTH_STEPS) + 1)),
     *(f"links:{step}" for step in range(len(_LINK_STEPS) + 1)),
     *"full_stop copyright is_title before_headline under_headline".split(),
-    *"boilerplate declared outside_declared in_densest densest_alike".split(),
+    *"boilerplate hinted only_content declared outside_declared in_densest densest_alike".split(),
 ]
 _BIT = {name: 1 << position for position, name in enumerate(FEATURES)}
 _WRAPPERS = _BIT["in:form"] | _BIT["within:form"] | _BIT["within:sidebar"] | _BIT["within:header"]
+_COMMENTS = _BIT["within:comments"] | _BIT["hint:comments"]
+_HINTS = [_BIT[f"hint:{role}"] for role in BOILERPLATE]
+_ANY_BOILERPLATE = sum(_HINTS) | sum(_BIT[f"within:{role}"] for role in BOILERPLATE)
 
 
 class Block(NamedTuple):
@@ -135,6 +146,9 @@ def leaf_blocks(html: str) -> list[Block]:
     any_declared = any(leaf.parent.is_declared for leaf in page.leaves)
     # A role that the whole page has, as within a form that wraps it, says nothing about a block.
     everywhere = reduce(and_, (leaf.parent.ancestry for leaf in page.leaves))
+    # Nor does a mere hint that the bulk of the text has.
+    empty = everywhere & _WRAPPERS | page.hints_of_the_bulk(densest)
+    telling = sum(_HINTS) & ~empty
     blocks = []
     for index, (text, link_share, parent) in enumerate(page.leaves):
         role = "" if _BIT.get(f"within:{parent.role}", 0) & everywhere & _WRAPPERS else parent.role
@@ -142,6 +156,8 @@ def leaf_blocks(html: str) -> list[Block]:
             "any": True,
             f"nearest:{role}": True,
             "boilerplate": role in BOILERPLATE and parent.block_tag != "h1",
+            "hinted": parent.ancestry & telling and parent.block_tag != "h1",
+            "only_content": role == "content" and not parent.ancestry & ~empty & _ANY_BOILERPLATE,
             f"tag:{parent.block_tag}": True,
             f"length:{bisect_left(_LENGTH_STEPS, len(text))}": True,
             f"links:{bisect_left(_LINK_STEPS, link_share)}": True,
@@ -153,10 +169,10 @@ def leaf_blocks(html: str) -> list[Block]:
             "declared": parent.is_declared,
             "outside_declared": any_declared and not parent.is_declared,
             "in_densest": parent.container in densest and parent.role == page.containers[densest.start].role,
-            "densest_alike": page.paths[parent.container] == page.paths[densest.start],
+            "densest_alike": page.paths[densest.start] in page.paths_of(parent.container),
         }
         own = sum(_BIT.get(name, 0) for name in observed if observed[name])
-        blocks.append(Block(text, parent.ancestry & ~(everywhere & _WRAPPERS) | own))
+        blocks.append(Block(text, parent.ancestry & ~empty | own))
     return blocks
 
 
@@ -171,24 +187,38 @@ class _Page:
         self._parts: list[str] = []
         self._linked, self._path_numbers = 0, {}
         self._read(html)
+        self._alike = Counter(self.paths)
 
     def densest_container(self) -> range:
         """The container that holds the most unlinked text itself, with its descendants. Boilerplate counts little.
 
         A container that looks like its siblings, as the sections of an article do, passes its text on to its parent.
         """
-        mass, alike = Counter(), Counter(self.paths)
+        mass = Counter()
         for text, link_share, parent in self.leaves:
-            is_boilerplate = parent.role in BOILERPLATE or parent.ancestry & _BIT["within:comments"]
-            holder = self.parents[parent.container] if alike[self.paths[parent.container]] > 1 else parent.container
-            mass[holder] += len(text) * (1 - link_share) * (0.01 if is_boilerplate else 1)
+            is_boilerplate = parent.role in BOILERPLATE or parent.ancestry & _COMMENTS
+            mass[self._holder(parent.container)] += len(text) * (1 - link_share) * (0.01 if is_boilerplate else 1)
         return self._with_descendants(max(mass, key=mass.get))
 
+    def hints_of_the_bulk(self, containers: range) -> int:
+        """The hints that cover most of the text in some containers."""
+        mass = Counter()
+        for text, _, parent in self.leaves:
+            mass[parent.ancestry] += len(text) * (parent.container in containers)
+        return sum(hint for hint in _HINTS if sum(mass[own] for own in mass if own & hint) > 0.8 * mass.total())
+
     def surroundings(self, element: _Element) -> range:
         """An element's container with its descendants. For a header, it is the container that the header belongs to."""
         is_header = self.containers[element.container].role == "header"
         return self._with_descendants(self.parents[element.container] if is_header else element.container)
 
+    def paths_of(self, container: int) -> tuple[int, int]:
+        """The path of a container, and that of the one that it passes its text on to."""
+        return self.paths[container], self.paths[self._holder(container)]
+
+    def _holder(self, container: int) -> int:
+        return self.parents[container] if self._alike[self.paths[container]] > 1 else container
+
     def _with_descendants(self, container: int) -> range:
         return range(container, self.ends.get(container, len(self.containers)))
 
@@ -247,14 +277,14 @@ class _Page:
         if tag in _INLINE or is_unseen:
             return parent._replace(tag=tag, is_link=is_link, is_unseen=is_unseen)
 
-        role = _role(tag, attributes)
-        ancestry = parent.ancestry | _BIT.get(f"in:{tag}", 0) | _BIT.get(f"within:{role}", 0)
+        role, hints = _role_and_hints(tag, attributes)
+        ancestry = parent.ancestry | hints | _BIT.get(f"in:{tag}", 0) | _BIT.get(f"within:{role}", 0)
         declares = tag == "article" and parent.role not in BOILERPLATE
         is_declared = (parent.is_declared or declares) and role not in BOILERPLATE
         container = len(self.containers) if tag in _CONTAINERS else parent.container
         element = _Element(tag, tag, ancestry, role or parent.role, container, is_declared, is_link)
         if tag in _CONTAINERS:
-            look = attributes.get("class") or ("" if tag == "section" else container)
+            look = attributes.get("class") or ("" if tag == "section" or parent.role == "content" else container)
             path = (self.paths[parent.container], tag, look)
             self.paths.append(self._path_numbers.setdefault(path, len(self._path_numbers) + 1))
             self.containers.append(element)
@@ -293,12 +323,33 @@ def _is_title(text: str, title: str) -> bool:
     return len(text) > _LENGTH_STEPS[0] and title.startswith(text)
 
 
-def _role(tag: str, attributes: dict) -> str:
+def _role_and_hints(tag: str, attributes: dict) -> tuple[str, int]:
+    """What an element surely is, and the feature bits of what its names only hint at.
+
+    A name with a word of unknown meaning, such as ``author-jane``, is a hint. So is one that another name
+    contradicts by calling the element content. The id of a section is mostly an *anchor* made of its heading.
+    """
     if tag in ("html", "body"):
-        return ""
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
+        return "", 0
+    sure, hints = {_ROLE_OF.get(tag)}, 0
+    for attribute in attributes.keys() & {"class", "id", "role", "itemprop"}:
+        for role, is_sure in map(_role_in_name, attributes[attribute].split()):
+            if is_sure:
+                sure.add(role)
+            elif role:
+                hints |= _BIT[f"anchor:{role}" if (tag, attribute) == ("section", "id") else f"hint:{role}"]
+    if "content" in sure:
+        doubted = sure & BOILERPLATE - {_ROLE_OF.get(tag), "comments", "advert"}
+        sure, hints = sure - doubted, hints | sum(_BIT[f"hint:{role}"] for role in doubted)
+    return next((role for role in _ROLE_WORDS if role in sure), ""), hints
+
+
+@lru_cache(maxsize=4_096)
+def _role_in_name(name: str) -> tuple[str, bool]:
+    """The role that one class or id names, and whether all its words are known."""
     # Classes such as ``has-sidebar`` and ``tag-cookies`` describe the surroundings or the topic, not the element.
-    own = [name for name in names.split() if not name.startswith(("has-", "with-", "no-", "tag-", "category-"))]
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join(own))} - _WHOLE_NAMES_ONLY
-    roles = set(map(_ROLE_OF.get, [tag, *own, *words]))
-    return next((role for role in _ROLE_WORDS if role in roles), "")
+    if name.startswith(("has-", "with-", "no-", "tag-", "category-")):
+        return "", False
+    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    roles = set(map(_ROLE_OF.get, [name, *words - _WHOLE_NAMES_ONLY]))
+    return next((role for role in _ROLE_WORDS if role in roles), ""), not words - _ROLE_OF.keys() - _LAYOUT_WORDS

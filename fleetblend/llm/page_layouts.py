@@ -1,8 +1,9 @@
 """Labelled pages for an extractor that has none of its own yet.
 
 Each page puts a made-up article among made-up boilerplate, in one of the ways in which sites mark their
-parts: with semantic tags, with telling class names, or not at all. The extractor never looks at the words
-themselves, so filler serves for any language.
+parts: with semantic tags, with telling class names, or not at all. Some names have a word of the site's own
+added, and some articles and their sections have names that only sound like boilerplate. The extractor never
+looks at the words of the text, so filler serves for any language.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ _PARTS = {
     "article": ("article", ["post", "entry-content", "story", "article-body", "content"]),
     "main": ("main", ["main", "content", "container", "page"]),
 }
+# Words of boilerplate that also turn up in the names of articles, and in the headings that sections are named by.
+_MISLEADING = "author header legal meta modal navigation paywall related search social widget".split()
 _SEMANTIC, _NAMED, _BARE = range(3)
 
 
@@ -63,8 +66,8 @@ class _Page:
             passages.insert(self.chance.randint(0, len(passages)), self.chance.choice(inserts)())
         if self.often(0.4):
             box, size = self.chance.choice(["div", "section"]), self.chance.choice([1, 2, 4, len(passages)])
-            passages = [f"<{box}>{''.join(group)}</{box}>" for group in batched(passages, size)]
-        body = "".join(passages)
+            passages = [self.misnamed(box, "".join(group), 0.3) for group in batched(passages, size)]
+        body = self.misnamed("div", "".join(passages), 1) if self.often(0.15) else "".join(passages)
         body += self.some(self.footer, self.comments, share=0.15) if self.style != _BARE else ""
         name = self.chance.choice(["article"] * 4 + ["main"])
         return heading + self.part(name, body) if self.often(0.1) else self.part(name, heading + body)
@@ -131,9 +134,17 @@ class _Page:
             return f"<{tag}>{content}</{tag}>"
         tag = tag if self.style == _SEMANTIC else self.box
         own_class = f"c{self.chance.randrange(1000)}" if self.style == _BARE else self.chance.choice(classes)
+        own_class += "-own" if self.often(0.5 if name == "advert" else 0.15) else ""
+        own_class += f" {self.chance.choice(_MISLEADING)}-own" if name == "article" and self.often(0.3) else ""
         element = f'<{tag} class="{own_class}">{content}</{tag}>'
         return f"<table><tr>{element}</tr></table>" if tag == "td" else element
 
+    def misnamed(self, tag: str, content: str, share: float) -> str:
+        """A box within the article. Sections take their ids from headings; other boxes are seldom named alone."""
+        attribute, share = ("id", share) if tag == "section" else ("class", share**3)
+        name = f' {attribute}="{self.chance.choice(_MISLEADING)}-own"' if self.often(share) else ""
+        return f"<{tag}{name}>{content}</{tag}>"
+
     def link_list(self, most_words: int = 9) -> str:
         if self.often(0.3):
             return f"<div>{self.several(lambda: self.link(1, most_words) + ' | ')}</div>"
