@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,40 @@ def test_the_gradient_equals_finite_differences():
             assert slope[index] == pytest.approx((loss() - before) / 1e-7, abs=1e-5)
 
 
+def test_a_score_is_that_of_a_plain_recurrent_network_on_the_worst_window(model):
+    network, size = model.network, model.network.from_state.shape[-1]
+
+    def logistic(value):
+        return 1 / (1 + np.exp(-value))
+
+    def vector(word: str) -> np.ndarray:
+        halves = []
+        for table, features in zip(model.tables, hashed_features(pa.array([word]))):
+            known = [table.vectors[table.hashes == key][0] for key in features.keys if key in table.hashes]
+            halves.append(sum(known, np.zeros(table.vectors.shape[1])) / max(len(known), 1) ** 0.5)
+        return np.concatenate(halves)
+
+    def states(side: int, vectors: list) -> list:
+        found = [np.zeros(size)]
+        for each in vectors:
+            given = np.split(network.from_input[side] @ each + network.gate_bias[side][:, 0], 3)
+            recalled = np.split(network.from_state[side] @ found[-1], 3)
+            update, reset = logistic(given[0] + recalled[0]), logistic(given[1] + recalled[1])
+            found.append((1 - update) * found[-1] + update * np.tanh(given[2] + reset * recalled[2]))
+        return found[1:]
+
+    def score(vectors: list) -> float:
+        both = np.hstack([states(0, vectors), states(1, vectors[::-1])[::-1]])
+        pooled = np.average(both, axis=0, weights=np.exp(both @ network.attention))
+        return logistic(pooled @ network.readout + network.bias[0])
+
+    texts = [insulting(1_001), prose(1_002), prose(1_003, 5), f"{prose(1_004, 70)} Grumblok!"]
+    for text, found in zip(texts, scores(model, texts)):
+        vectors = [vector(word) for word in re.findall(r"\w+", text.lower())]
+        starts = [*range(0, len(vectors) - model.window, model.stride), max(len(vectors) - model.window, 0)]
+        assert found == pytest.approx(max(score(vectors[at : at + model.window]) for at in starts), rel=1e-3)
+
+
 def test_a_tables_gradient_mirrors_its_embedding():
     random, (_, grams) = np.random.default_rng(0), hashed_features(pa.array(["réeux", "a", "réeuxon", "other"]))
     hashes = np.unique(grams.keys[: grams.offsets[1]])
