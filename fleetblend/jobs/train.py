@@ -76,12 +76,12 @@ def train_client_wide(client: Client, as_of: datetime | None = None) -> DataFram
         with scratch_scope(client.spark):
             training = TrainingSet.build(client.source, client.farms(), as_of, client.settings)
             if n_rows := training.ready_farms().agg(F.sum("n_rows")).first()[0]:
-                run = {"run_id": run_id, "client_name": client.name, "model_type": LINEAR, "trained_at": as_of}
-                run |= {"asset_id": None, "mae": None, "rmse": None, "params": [], "importances": [], "trees": []}
+                run = {"run_id": run_id, "model_type": LINEAR, "trained_at": as_of, "asset_id": None}
+                run |= {"mae": None, "rmse": None, "params": [], "importances": [], "trees": []}
                 columns = {name: F.lit(value).cast(MODEL_CANDIDATES[name].dataType) for name, value in run.items()}
                 columns["metrics"] = F.expr(f"map('fit_rmse', fit_rmse, 'n_rows', {n_rows:d}D)")
                 blend = materialize(with_first_pooled_row(fleet_wide_blend(training), training))
-                client.models.save_champions(blend.where("coefficients IS NOT NULL").withColumns(columns))
+                client.models.save_fitted(blend.where("coefficients IS NOT NULL").withColumns(columns | _owner(client)))
     return client.registry(LINEAR).versions.where(F.col("run_id") == run_id)
 
 

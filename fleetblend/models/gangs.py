@@ -23,11 +23,15 @@ _PATIENCE_SECONDS = 6 * 3600
 
 
 def gang_slots(spark: SparkSession) -> int:
-    """How many tasks a barrier stage can have. Spark runs none while executors come and go on demand."""
+    """How many tasks a barrier stage may have. A tenth is left spare, so that it can start again on fewer executors.
+
+    Spark runs no such stage while executors come and go on demand.
+    """
     if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
         return 1
     context = spark.sparkContext._jsc.sc()
-    return context.maxNumConcurrentTasks(context.resourceProfileManager().defaultResourceProfile())
+    slots = context.maxNumConcurrentTasks(context.resourceProfileManager().defaultResourceProfile())
+    return slots - slots // 10
 
 
 def meeting_place(parent: str) -> str:

@@ -235,7 +235,8 @@ class _Worker:
         crown, first = self._crown(share, number, small_points=self.task_rows), self._first_part(number)
         for part, (node, _) in enumerate(crown.small, first):
             crown.tree.feature[node], crown.tree.left_child[node], crown.tree.right_child[node] = LINK, part, 0
-        pieces = (piece for points in chain(share.held, share.others()) for piece in self._by_part(crown, points, number))
+        every = chain(share.held, share.others())
+        pieces = (piece for points in every for piece in self._by_part(crown, points, number))
         if share.speaks_for_all:
             tree = self.learner.in_power(crown.tree, share.bins, share.scale)
             yield {"first_tree": number, "crowns": tree.pack(), "gains": [crown.gain]}
@@ -253,7 +254,7 @@ class _Worker:
             for part, (_, depth) in enumerate(crown.small if share.speaks_for_all else (), first):
                 yield {"part": part, "first_tree": number, "depth": depth, **frame}
 
-    def _crown(self, share: _Share, number: int, update: Callable = lambda points: points, small_points: int = 0) -> Crown:
+    def _crown(self, share: _Share, number: int, update: Callable = lambda same: same, small_points: int = 0) -> Crown:
         """``update`` brings the targets of a block that was read again up to date."""
 
         def sample(points: Binned) -> Sample:

@@ -210,7 +210,8 @@ class BoostedTrees(TreeLearner):
         frames = [farm.frame(self.max_bin) for farm in farms]
         binned = [farm.binned(*frame) for farm, frame in zip(farms, frames)]
         every, sizes = Binned.concat(binned), np.array([len(own.keys) for own in binned])
-        order = np.hstack([own.columns.argsort(kind="stable") for own in binned]) + (sizes.cumsum() - sizes).repeat(sizes)
+        order = np.hstack([own.columns.argsort(kind="stable") for own in binned])
+        order += (sizes.cumsum() - sizes).repeat(sizes)
         means = [round(int(own.weight @ own.units) / scale.n_rows) for own, (_, scale) in zip(binned, frames)]
         residual = every.units - np.repeat(means, sizes)
         stages, gain, n_splits = [], 0.0, 0.0
@@ -242,7 +243,9 @@ class BoostedTrees(TreeLearner):
         """By how many whole units leaves with these values move a prediction."""
         return np.rint(self.learning_rate * leaf_values).astype(np.int64)
 
-    def as_model(self, mean: int, trees: Trees, bins: Bins, scale: Scale, gain: np.ndarray, splits: np.ndarray) -> Model:
+    def as_model(
+        self, mean: int, trees: Trees, bins: Bins, scale: Scale, gain: np.ndarray, splits: np.ndarray
+    ) -> Model:
         """The model of a mean and of trees in bins and units, with their summed gain and splits by feature."""
         in_power = bins.in_values(trees._replace(leaf_value=self.steps(trees.leaf_value) * scale.unit))
         is_used, inner = np.zeros((len(trees.sizes), len(gain)), bool), trees.feature >= 0

@@ -30,7 +30,7 @@ from fleetblend.operators.relational import shard_count, shard_of, union_all
 from fleetblend.settings import FOREST, LINEAR, Settings
 from fleetblend.sources.addresses import ADDRESS, RowReader, by_address, neighbourhood, reader_count
 from fleetblend.sources.schemas import BIGINT, BIGINTS, DOUBLE, STRING, struct
-from fleetblend.sources.scratch import materialize
+from fleetblend.sources.scratch import materialize, materialize_counting
 
 # The small columns of a stored version. An offer that has them and ``issued_at`` can be scored.
 _TERMS = ["providers", "feature_names", "intercept", "coefficients"]
@@ -96,7 +96,7 @@ def apply_models(
     """
     identity, by_section = rows.drop("features").schema, [key, "section"]
 
-    def in_sections(sent: DataFrame, own_models: DataFrame, own_parts: DataFrame | None, schema: StructType) -> DataFrame:
+    def in_sections(rows: DataFrame, models: DataFrame, parts: DataFrame | None, schema: StructType) -> DataFrame:
         arrow_schema = to_arrow_schema(schema)
 
         def extend(shard: pa.RecordBatch, stored: Iterator[Model]) -> pa.RecordBatch:
@@ -104,11 +104,14 @@ def apply_models(
             columns = {field.name: known.get(field.name, pa.nulls(len(shard), field.type)) for field in arrow_schema}
             return pa.record_batch(columns).cast(arrow_schema)
 
-        return apply_to_shards(sent, own_models, own_parts, by_section, extend, schema, task_rows)
+        return apply_to_shards(rows, models, parts, by_section, extend, schema, task_rows)
 
-    n_sections = F.expr(f"shiftleft(1L, int(ceil(log2(count / {SECTION_PARTS})))) AS n_sections")
-    divided = parts and materialize(parts.groupBy(key).count().where(f"count > {SECTION_PARTS}").select(key, n_sections))
-    if divided is None or divided.isEmpty():
+    n_divided = 0
+    if parts is not None:
+        n_sections = f"shiftleft(1L, int(ceil(log2(count / {SECTION_PARTS})))) AS n_sections"
+        large = parts.groupBy(key).count().where(F.col("count") > SECTION_PARTS)
+        divided, n_divided = materialize_counting(large.selectExpr(key, n_sections))
+    if not n_divided:
         undivided = (each and each.withColumn("section", F.lit(0)) for each in (rows, models, parts))
         return in_sections(*undivided, struct(identity, _RESULT))
 
@@ -160,9 +163,9 @@ def apply_to_shards(
     stored = union_all([models.withColumn("part", F.lit(_MODEL)), *([] if parts is None else [parts])])
     stored = stored.select(*(name for name in stored.columns if name in wanted))
     copies = stored.join(shards, key).withColumn("shard", F.expr("explode(sequence(0L, n_shards - 1))"))
-    sharded = rows.join(shards, key).withColumns({"shard": shard_of(rows.columns, F.col("n_shards")), "part": F.lit(_ROWS)})
+    sharded = rows.join(shards, key).withColumn("shard", shard_of(rows.columns, F.col("n_shards")))
     return (
-        union_all([sharded, copies])
+        union_all([sharded.withColumn("part", F.lit(_ROWS)), copies])
         .repartition(reader_count(rows.sparkSession), "nearby", *key[1:], "shard")
         .sortWithinPartitions("file", "place", *key, "shard", "part")
         .mapInArrow(apply, schema)

@@ -51,8 +51,8 @@ class Fitted(NamedTuple):
 
 def fit_fleet(training: TrainingSet, learner: Learner, keep_models: bool) -> Fitted:
     """Fit on each ready farm's fitting rows and test on the others. Trees and payloads need ``keep_models``."""
-    task_rows, farms, is_plugin = training.settings.task_rows, training.ready_farms(), isinstance(learner, PluginLearner)
-    is_divided = _is_divided(learner, task_rows)
+    task_rows, farms = training.settings.task_rows, training.ready_farms()
+    is_divided, is_plugin = _is_divided(learner, task_rows), isinstance(learner, PluginLearner)
     is_apart = is_divided if is_plugin else is_divided | (F.col("n_pairs") - F.col("n_fit_pairs") > task_rows)
     is_sent = ~is_divided | F.lit(is_plugin)
     figures = F.sum(F.when(is_sent, F.col("n_pairs"))), F.count_if(is_divided), F.count_if(is_apart)
@@ -124,7 +124,7 @@ def _merge_shards(shards: DataFrame, farms: DataFrame, learner: PluginLearner) -
             first = next(models)
             yield as_batch(farm | learner.merge(chain([first], models), first["providers"]), _ARROW_FITS)
 
-    shards = shards.select("asset_id", "part", "payload", "message").join(farms.select("asset_id", "providers"), "asset_id")
+    shards = shards.join(farms, "asset_id").select("asset_id", "part", "payload", "message", "providers")
     return shards.repartition("asset_id").sortWithinPartitions("asset_id", "part").mapInArrow(merge, FITS)
 
 

@@ -128,7 +128,7 @@ class AppendTable(_Table):
     """A table that rows are only added to. Small folders are merged whenever there are ``MAX_SMALL_FOLDERS``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, cluster_by: Sequence[str] = ()):
-        """``cluster_by`` is a time and an asset column. Files then hold each week asset by asset, for filters to skip."""
+        """With a time and an asset column to ``cluster_by``, files hold each week asset by asset."""
         super().__init__(spark, path, schema)
         self.cluster_by = cluster_by
 

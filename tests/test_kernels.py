@@ -233,13 +233,16 @@ def features_by_tree(model) -> list[set]:
 def test_features_are_drawn_for_each_boosted_tree_and_for_each_split_of_a_forest():
     farm = noisy_farm(9, 200, width=5)
     farm.features[:, 0] = farm.target
-    (boosted,), (forest,) = BoostedTrees(40, colsample_bytree=0.5).fit([farm]), RandomForest(400, max_features=2).fit([farm])
+    (boosted,) = BoostedTrees(40, colsample_bytree=0.5).fit([farm])
+    (forest,) = RandomForest(400, max_features=2).fit([farm])
     assert max(map(len, features_by_tree(boosted))) == 2 and len(set().union(*features_by_tree(boosted))) == 5
     roots = forest["trees"].feature[forest["trees"].sizes.cumsum() - forest["trees"].sizes]
     assert np.mean(roots == 0) == pytest.approx(2 / 5, abs=0.07) and min(map(len, features_by_tree(forest))) == 5
 
 
-@pytest.mark.parametrize(("wanted", "count"), [(None, 9), (1.0, 9), (1, 1), (0.5, 4), (0.01, 1), ("sqrt", 3), ("log2", 3)])
+@pytest.mark.parametrize(
+    ("wanted", "count"), [(None, 9), (1.0, 9), (1, 1), (0.5, 4), (0.01, 1), ("sqrt", 3), ("log2", 3)]
+)
 def test_feature_counts_round_down_to_at_least_one(wanted, count):
     assert RandomForest(max_features=wanted).rules(9).n_features == count
 
@@ -264,11 +267,15 @@ def test_a_tree_that_draws_no_row_changes_nothing():
 
 @pytest.mark.parametrize(
     "learner",
-    [RandomForest(5, bootstrap=False, max_features=1), BoostedTrees(5, subsample=0.8), BoostedTrees(5, colsample_bytree=0.4)],
+    [
+        RandomForest(5, bootstrap=False, max_features=1),
+        BoostedTrees(5, subsample=0.8),
+        BoostedTrees(5, colsample_bytree=0.4),
+    ],
 )
 def test_another_seed_gives_other_draws(learner):
-    first, again, other = (next(replace(learner, random_state=seed).fit([noisy_farm(0)]))["trees"] for seed in (7, 7, 8))
-    assert first.pack() == again.pack() != other.pack()
+    first, again, other = (next(replace(learner, random_state=seed).fit([noisy_farm(0)])) for seed in (7, 7, 8))
+    assert first["trees"].pack() == again["trees"].pack() != other["trees"].pack()
 
 
 @pytest.mark.parametrize(
@@ -283,7 +290,8 @@ def test_impossible_parameters_are_refused(learner, params):
 @pytest.mark.parametrize("weight", [1, 3, 10**9])
 def test_subsampling_draws_each_copy_of_a_row_by_itself(weight):
     draws = binomial_draws(np.arange(20_000), np.full(20_000, weight), range(3), 42, 0.8)
-    assert (draws.mean(), draws.var()) == pytest.approx((0.8 * weight, 0.16 * weight), rel=0.03) and draws.max() <= weight
+    assert (draws.mean(), draws.var()) == pytest.approx((0.8 * weight, 0.16 * weight), rel=0.03)
+    assert draws.max() <= weight
 
 
 @pytest.mark.parametrize("weight", [1, 3, 10**9])

@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from fleetblend.jobs.predict import predict
 from fleetblend.jobs.train import train
 from fleetblend.models import large_farms, scoring
+from fleetblend.models.gangs import gang_slots
 from fleetblend.models.learners import BoostedTrees, RandomForest
 from fleetblend.models.plugins import EqualBlend
 from fleetblend.models.storage import with_nodes, with_trees
@@ -113,7 +114,7 @@ def test_so_do_sampled_trees_on_farms_whose_blocks_and_parts_exceed_a_task(
     spark, odd_dir, tmp_path, monkeypatch, model_type, params
 ):
     monkeypatch.setattr(large_farms, "HELD_PER_SORTED", 1)
-    monkeypatch.setattr(large_farms, "gang_slots", lambda _: 4)
+    monkeypatch.setattr(large_farms, "gang_slots", lambda session: min(gang_slots(session), 4))
     monkeypatch.setattr(scoring, "SECTION_PARTS", 4)
     assert_size_changes_nothing(spark, odd_dir, tmp_path, model_type, params)
 

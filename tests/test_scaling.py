@@ -125,6 +125,13 @@ def test_the_number_of_spark_jobs_does_not_follow_the_number_of_farms(spark, odd
     assert n_farms > 100 and 0 < n_jobs[1] <= n_jobs[0] + 3
 
 
+def test_training_counts_its_rows_while_it_writes_them(spark, odd_dir, scenario):
+    client = scenario.client(spark, odd_dir, copy_models=True)
+    with measured(spark) as work:
+        train(client, as_of=START)
+    assert 0 < work["jobs"] <= 55
+
+
 def test_a_dominant_farm_is_split_in_joins_and_cut_into_even_shards(no_broadcast):
     pairs = no_broadcast.range(0, 60_000, numPartitions=8).selectExpr(
         "IF(id % 2 = 0, -1, id % 1000) AS asset_id",

@@ -196,7 +196,7 @@ def test_model_types_that_are_not_on_offer_are_refused(spark, odd_dir, scenario,
         job(scenario.client(spark, odd_dir), model_type)
 
 
-@pytest.mark.parametrize(("params", "error"), [({"subsample": 0.5}, TypeError), ({"n_estimators": 0}, ValueError)])
+@pytest.mark.parametrize(("params", "error"), [({"sub_sample": 0.5}, TypeError), ({"n_estimators": 0}, ValueError)])
 def test_wrong_parameters_are_refused_before_any_work(spark, odd_dir, scenario, monkeypatch, params, error):
     monkeypatch.delattr(TrainingSet, "build")
     with pytest.raises(error, match=next(iter(params))):
