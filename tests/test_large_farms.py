@@ -174,8 +174,9 @@ def test_a_gang_that_loses_a_task_starts_again_and_grows_the_same_trees(dominant
 
     retried = fit_fleet(dominant_farm(3_000), LosesATask(6), keep_models=True).models
     in_one_task = fit_fleet(dominant_farm(HUGE_TASKS), BoostedTrees(6), keep_models=True).models
-    assert lost.exists()
-    assert_same_rows(with_trees(retried, "asset_id"), with_trees(in_one_task, "asset_id"))
+    (found,), (wanted,) = (records(with_trees(models, "asset_id")) for models in (retried, in_one_task))
+    assert lost.exists() and found["intercept"] == wanted["intercept"]
+    assert [nested(tree, {}) for tree in found["trees"]] == [nested(tree, {}) for tree in wanted["trees"]]
 
 
 def test_a_regressor_that_can_be_merged_is_fitted_in_shards_with_the_same_result(spark, odd_dir, tmp_path):
