@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetblend.llm.batches import free_name
+from fleetblend.llm.survivors import keep_rows, row_hash
 from fleetblend.sources.scratch import materialize
 
 COUNTERS = 8_192
@@ -41,18 +41,15 @@ def find_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 
 
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """One row for each distinct text, with all its columns. Of rows that tie in id and text, one stays."""
-    digest, winner, place = (free_name(docs, name) for name in ("digest", "winner", "place"))
-    winners = frequent_winners(_stored_digests(docs), counters)
-    winners = winners.select(F.col("digest").alias(digest), F.struct("keep_id").alias(winner))
-    return (
-        docs.withColumn(digest, _digest())
-        .join(F.broadcast(winners), digest, "left")
-        .where(f"{winner} IS NULL OR {winner}.keep_id <=> doc_id")
-        .withColumn(place, F.row_number().over(Window.partitionBy(digest).orderBy(F.desc("doc_id"))))
-        .where(F.col(place) == 1)
-        .drop(digest, winner, place)
+    """One row for each distinct text, with all its columns. A hash of those settles a tie in id and text."""
+    digests = _stored_digests(docs, row_hash(docs).alias("row_hash"))
+    staying = (
+        digests.join(F.broadcast(frequent_winners(digests, counters)), "digest", "left")
+        .where("group_size IS NULL OR keep_id <=> doc_id")
+        .groupBy("digest")
+        .agg(F.max(F.struct("doc_id", "row_hash")).alias("winner"))
     )
+    return keep_rows(docs, digests, staying.select("winner.*"))
 
 
 def frequent_winners(digests: DataFrame, counters: int) -> DataFrame:
@@ -95,5 +92,5 @@ def _digest() -> Column:
     return F.unhex(F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256))
 
 
-def _stored_digests(docs: DataFrame) -> DataFrame:
-    return materialize(docs.select(F.col("doc_id").cast("long"), _digest().alias("digest")))
+def _stored_digests(docs: DataFrame, *also: Column) -> DataFrame:
+    return materialize(docs.select(F.col("doc_id").cast("long"), _digest().alias("digest"), *also))

@@ -18,11 +18,12 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetblend.llm.batches import apply_kernel, free_name, whole_text
+from fleetblend.llm.batches import apply_kernel, whole_text
 from fleetblend.llm.components import connected_components
+from fleetblend.llm.survivors import keep_rows, row_hash
 from fleetblend.sources.scratch import materialize
 
 _HASH_SEED = 42
@@ -63,17 +64,13 @@ def find_near_duplicates(docs: DataFrame, rules: SimHashRules = SimHashRules())
 def drop_near_duplicates(docs: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:
     """Exactly one row of each component of ``find_near_duplicates``, with all its columns.
 
-    It is the row with the smallest id. A null id comes last, and a hash of the text settles a tie.
+    It is the row with the smallest id. A null id comes last, and a hash of all columns settles a tie.
     """
-    key, place = free_name(docs, "row_key"), free_name(docs, "place")
     doc_id = F.col("doc_id").cast("long")
-    rank = F.struct(doc_id.isNull(), doc_id, F.xxhash64(whole_text()))
-    prints = docs.select(rank.alias("rank"), _fingerprint(rules).alias("fingerprint"))
-    # As text, the key has one type on both sides, so the join keeps the window's partitioning.
-    staying = _components(prints, "rank", rules).groupBy("leader").agg(F.min("first").cast("string").alias(key))
-    keyed = docs.withColumn(key, rank.cast("string"))
-    numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
-    return numbered.where(F.col(place) == 1).join(staying, key, "left_semi").drop(key, place)
+    rank = F.struct(doc_id.isNull().alias("is_last"), doc_id.alias("doc_id"), row_hash(docs).alias("row_hash"))
+    prints = materialize(docs.select(rank.alias("rank"), _fingerprint(rules).alias("fingerprint")))
+    staying = _components(prints, "rank", rules).groupBy("leader").agg(F.min("first").alias("rank"))
+    return keep_rows(docs, prints.select("rank.doc_id"), staying.select("rank.doc_id", "rank.row_hash"))
 
 
 def near_pairs(points: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:

@@ -12,8 +12,10 @@ import pytest
 
 from fleetblend.llm import queries
 from fleetblend.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates, frequent_winners, misra_gries
-from tests.compare import assert_same_rows, records
-from tests.llm.corpus import documents
+from fleetblend.llm.simhash import drop_near_duplicates
+from tests.compare import assert_same_rows, plan_of, records
+from tests.llm.corpus import DOCUMENTS, documents
+from tests.odd_fleet import frame
 
 
 @pytest.fixture(scope="module")
@@ -73,5 +75,13 @@ def test_odd_rows(odd_docs, counters):
     assert Counter(row["doc_id"] for row in records(staying)) == Counter([2, 3, None, 5, 6, 7, 9, -(2**63), 2**63 - 1])
 
 
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_the_same_row_survives_a_tie_in_any_order_and_unique_ids_shuffle_no_text(spark, drop):
+    rows = [(7, "the same text", "aa", f"source {number}", 13) for number in range(20)]
+    first, second = (drop(frame(spark, DOCUMENTS, order)).collect() for order in (rows, rows[::-1]))
+    assert first == second and len(first) == 1
+    assert "hashpartitioning" not in plan_of(drop(documents(spark, ["one text", "one text", "another"])))
+
+
 def test_an_empty_table(no_docs):
     assert find_exact_duplicates(no_docs).isEmpty() and drop_exact_duplicates(no_docs).isEmpty()
