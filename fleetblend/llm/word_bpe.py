@@ -12,7 +12,8 @@ import string
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Regex, normalizers
+from tokenizers import Regex
+from tokenizers.normalizers import NFC, Lowercase, Replace, Sequence
 from tokenizers.pre_tokenizers import ByteLevel
 
 from fleetblend.llm.automaton import TokenAutomaton
@@ -22,7 +23,7 @@ from fleetblend.llm.vocabulary import NO_PIECE, vocabulary_file
 from fleetblend.llm.words import BARE_PRE_TOKEN_PATTERN, Words, bare_pre_tokens, runs_between
 
 _WORD_END = b"\xff"
-_NORMALIZER = normalizers.Sequence([normalizers.NFC(), normalizers.Replace(Regex(r"\s+"), " "), normalizers.Lowercase()])
+_NORMALIZER = Sequence([NFC(), Replace(Regex(r"\s+"), " "), Lowercase()])
 
 
 class WordBpeEncoder:

@@ -30,6 +30,7 @@ AWKWARD = [
     *[" ", "\n", "\x0b", "\x1c", "\x85", "\xa0", " ", "​", "\x00", "7", "42", "²", "٣", "Ⅻ"],
     *["e", "́", "̣", "̸", "ᄀ", "ᅡ", "İ", "Σ", "ẞ", "K", "ÿ", "漢", "😀"],
 ]
+awkward_texts = st.lists(st.sampled_from(AWKWARD) | st.characters(codec="utf-8"), max_size=14).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +79,7 @@ def found_pieces(pieces: list[dict]) -> Counter:
 
 
 @settings(max_examples=400, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD) | st.characters(codec="utf-8"), max_size=14).map("".join), max_size=5))
+@given(st.lists(awkward_texts, max_size=5))
 def test_ids_are_those_of_the_library(encoder, ids_of, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     assert [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])] == list(map(ids_of, texts))
@@ -114,7 +115,8 @@ def test_the_query_packs_every_id_of_the_sample_as_best_fit_does(spark, sample_d
     found = queries.best_fit_packing(spark, sample_dir)
     pieces = records(found)
     assert found.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
-    assert found_pieces(pieces) == expected_pieces(((key, row["text"]) for key, row in sample_docs.items()), ids_of, 2048)
+    texts = ((doc_id, row["text"]) for doc_id, row in sample_docs.items())
+    assert found_pieces(pieces) == expected_pieces(texts, ids_of, 2048)
     assert fills_of(pieces) == best_fit_one_by_one([piece["length"] for piece in pieces], 2048)
 
 

@@ -35,7 +35,7 @@ def plain_k_means(rows: list[tuple], k: int, rounds: int) -> list[dict]:
     for _ in range(rounds):
         members = [[point for _, point in rows if nearest(point, means) == number] for number in range(len(means))]
         means = [[sum(axis) // len(own) for axis in zip(*own)] or old for own, old in zip(members, means)]
-    found = [(vec_id, number := nearest(point, means), squared_distance(point, means[number])) for vec_id, point in rows]
+    found = [(vec_id, own := nearest(point, means), squared_distance(point, means[own])) for vec_id, point in rows]
     return [
         {
             "vec_id": vec_id,
@@ -70,7 +70,8 @@ def test_the_query_equals_its_sql(spark, sample_dir):
 
 
 def test_unsound_vectors_are_left_out_and_the_others_are_rounded_down(spark):
-    vectors = [[0.26, -0.01], [1e38, -1e38], None, [], [1.0], [1.0, 2.0, 3.0], [None, 1.0], [math.nan, 0], [0, -math.inf]]
+    vectors = [[0.26, -0.01], [1e38, -1e38], None, [], [1.0], [1.0, 2.0, 3.0]]
+    vectors += [[None, 1.0], [math.nan, 0], [0, -math.inf]]
     table = frame(spark, "vec_id long, embedding array<float>", list(enumerate(vectors)))
     found = quantize(table.selectExpr("*", "'own' AS point", "1 AS cluster"), dimensions=2, scale=4)
     assert sorted(map(tuple, found.collect())) == [(0, [1, -1]), (1, [2**63 - 1, -(2**63)])]

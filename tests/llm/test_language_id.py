@@ -64,7 +64,8 @@ def test_predictions_and_scores_equal_a_plain_forward_pass_over_every_word(model
         total = [np.zeros(len(chances))]
         for end in range(1, len(word) + 1):
             pieces = ((start, numbers.get(word[start:end])) for start in range(max(end - longest, 0), end))
-            total.append(np.logaddexp.reduce([total[at] + chances[:, piece] for at, piece in pieces if piece is not None]))
+            arcs = [total[start] + chances[:, piece] for start, piece in pieces if piece is not None]
+            total.append(np.logaddexp.reduce(arcs))
         return total[-1]
 
     texts = ["Es 12, ON!", "a", "ein mente", prose(50, 30, "cc"), "ther" * 2_500 + "einung" * 1_667]
