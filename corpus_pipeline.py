@@ -18,14 +18,15 @@ from fleetblend.llm.queries import read_table
 from fleetblend.llm.sampling import is_held_out
 from fleetblend.llm.secret_scan import redact_secrets
 from fleetblend.llm.simhash import drop_near_duplicates
-from fleetblend.sources.scratch import materialize
+from fleetblend.sources.scratch import ScratchFolder, scratch_scope
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the corpus's languages, which includes null and empty texts.
 
     The languages are learned from ``lang``; a row with a null ``lang`` is judged like any other.
-    If no language can be learned, there are no grounds to drop a text that has a letter.
+    If no language can be learned, there are no grounds to drop a text that has a letter. More than
+    500 distinct values of ``lang`` raise ``ValueError``.
     """
     model = train_language_model(docs.where(~is_held_out()))
     return keep_identified(docs, model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
@@ -47,7 +48,10 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all rows in sequences of 1024 tokens, with their ids and a checksum of those."""
+    """The pieces of all rows in sequences of 1024 tokens, with their ids and a checksum of those.
+
+    A null text is the end id alone. Rows go by id, null first, and then by text; a repeated row is packed again.
+    """
     return pack(docs, BpeCodec.from_file()).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
@@ -61,8 +65,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir)
+    """Apply the stages to the folder's documents. Each result is kept as Parquet until the next is stored."""
+    docs, folder = read_table(spark, sf_dir), ScratchFolder(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        outdated, folder = folder, ScratchFolder(spark)
+        with scratch_scope(spark):
+            docs = folder.store(stage(spark, docs, sf_dir))
+        outdated.remove()
     return docs
