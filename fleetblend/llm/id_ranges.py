@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from fleetblend.sources.scratch import materialize, scratch_scope
 
 RANGE_BYTES = 2 << 20
 MAX_RANGES = 50_000
+TASK_BYTES = 128 << 20
 
 _DRAWS_PER_RANGE = 16
 _BYTES_PER_ROW = 16
@@ -27,19 +29,26 @@ _COPIES_AT_ONCE = 4_096
 _ORDER = ["id_range", "doc_id", "text"]
 
 
+class Ranges(NamedTuple):
+    """The ascending ids, null first, that open the second and all later ranges, and the size of all together."""
+
+    starts: list[int | None]
+    n_bytes: int
+
+
 def in_ranges(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """``(id_range, doc_id, text)`` for every row. Each range lies in one partition, sorted by these columns."""
-    doc_id, starts = F.col("doc_id").cast("long"), range_starts(docs, range_bytes)
-    rows = docs.select(range_of(doc_id, starts), doc_id, whole_text()).toDF(*_ORDER)
-    crowded = [(key, n_ranges) for key, n_ranges in Counter([None, *starts]).items() if n_ranges > 1]
+    doc_id, ranges = F.col("doc_id").cast("long"), plan_ranges(docs, range_bytes)
+    rows = docs.select(range_of(doc_id, ranges.starts), doc_id, whole_text()).toDF(*_ORDER)
+    crowded = [(key, n_ranges) for key, n_ranges in Counter([None, *ranges.starts]).items() if n_ranges > 1]
     if not crowded:
-        return deal_out(rows, starts).sortWithinPartitions(*_ORDER)
+        return deal_out(rows, ranges).sortWithinPartitions(*_ORDER)
 
     # There are fewer crowded ids than ranges.
     shares = F.broadcast(docs.sparkSession.createDataFrame(crowded, "doc_id long, n_ranges long"))
     others = join_null_safe(rows, shares, ["doc_id"], "left_anti").withColumn("copies", F.lit(1))
     return (
-        deal_out(others.unionByName(_spread(join_null_safe(rows, shares, ["doc_id"]))), starts)
+        deal_out(others.unionByName(_spread(join_null_safe(rows, shares, ["doc_id"]))), ranges)
         .sortWithinPartitions(*_ORDER)
         .withColumn("remaining", F.expr(f"explode(sequence(copies, 1L, -{_COPIES_AT_ONCE}L))"))
         .withColumn("copy", F.expr(f"explode(sequence(1L, least(remaining, {_COPIES_AT_ONCE})))"))
@@ -47,8 +56,8 @@ def in_ranges(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     )
 
 
-def range_starts(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> list[int | None]:
-    """The ascending ids, null first, that open the second and all later ranges. A crowded id opens several.
+def plan_ranges(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> Ranges:
+    """Ranges of about ``range_bytes`` each. A crowded id opens several.
 
     There are at most ``MAX_RANGES`` of them; the ranges of a larger corpus are longer instead.
     """
@@ -62,7 +71,7 @@ def range_starts(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> list[int |
         drawn = sizes.selectExpr("doc_id", f"least({by_size}, n_rows * {_DRAWS_PER_RANGE}) AS n").where("n > 0")
         found = drawn.orderBy("doc_id").limit(MAX_RANGES * _DRAWS_PER_RANGE).toArrow()
     draws = [key for key, n in zip(*found.to_pydict().values()) for _ in range(n)]
-    return draws[_DRAWS_PER_RANGE::_DRAWS_PER_RANGE]
+    return Ranges(draws[_DRAWS_PER_RANGE::_DRAWS_PER_RANGE], total)
 
 
 def range_of(doc_id: Column, starts: Sequence[int | None]) -> Column:
@@ -75,11 +84,15 @@ def range_of(doc_id: Column, starts: Sequence[int | None]) -> Column:
     return passed + (len(starts) - len(ids))
 
 
-def deal_out(rows: DataFrame, starts: Sequence[int | None]) -> DataFrame:
-    """Send the ``id_range`` values to the tasks in turn. Hashing would give some tasks several times their share."""
-    spark = rows.sparkSession
-    wanted = max(len(starts) + 1, spark.sparkContext.defaultParallelism)
-    return rows.repartitionById(min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), "id_range")
+def deal_out(rows: DataFrame, ranges: Ranges) -> DataFrame:
+    """Send the ``id_range`` values to the tasks in turn. Hashing would give some tasks several times their share.
+
+    Where the session's number of partitions would give a task over ``TASK_BYTES``, there are more, up to one a range.
+    """
+    spark, n_ranges = rows.sparkSession, len(ranges.starts) + 1
+    wanted = max(n_ranges, spark.sparkContext.defaultParallelism)
+    usual = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(max(usual, min(-(-ranges.n_bytes // TASK_BYTES), n_ranges)), "id_range")
 
 
 def starts_array(starts: Sequence[int]) -> Column:

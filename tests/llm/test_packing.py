@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from fleetblend.llm import queries
-from fleetblend.llm.id_ranges import in_ranges, range_of, range_starts
+from fleetblend.llm.id_ranges import in_ranges, plan_ranges, range_of
 from fleetblend.llm.packing import PackingRules, assemble_sequences, cheapest_cuts, pack
 from tests.compare import records
 from tests.llm.corpus import documents, odd_rows, prose
@@ -104,11 +104,18 @@ def test_the_result_depends_on_neither_row_order_nor_batches(spark, codec):
 
 def test_ranges_are_even_however_the_ids_are_spread(spark):
     docs = spark.range(20_000).selectExpr("id * id * id AS doc_id", "repeat('x', 84) AS text")
-    starts = range_starts(docs, 100_000)
+    starts = plan_ranges(docs, 100_000).starts
     sizes = dict(docs.groupBy(range_of(docs.doc_id, starts)).count().collect())
     assert sorted(sizes) == list(range(len(starts) + 1)) and max(sizes.values()) < 2_000
 
 
+def test_the_number_of_tasks_grows_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr("fleetblend.llm.id_ranges.TASK_BYTES", 100_000)
+    tables = (spark.range(n).selectExpr("id AS doc_id", "repeat('x', 84) AS text") for n in (4_000, 20_000))
+    tasks = (in_ranges(docs, 10_000).selectExpr("spark_partition_id()").distinct() for docs in tables)
+    assert [own.count() for own in tasks] == [8, 20]
+
+
 @pytest.mark.parametrize("crowded_id", ["NULL", "7001"])
 @pytest.mark.parametrize("crowded_text", ["'copy'", "string(id)"])
 def test_an_id_with_a_third_of_the_rows_is_shared_out(spark, crowded_id, crowded_text):
