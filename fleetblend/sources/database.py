@@ -147,9 +147,19 @@ class DatabaseSource(Source):
         found = sorted(counts.load().dropna().selectExpr(start, "bigint(n)").collect())
         totals = list(accumulate((n for _, n in found), initial=0))
         firsts = {bisect_left(totals, totals[-1] * part / n_ranges) for part in range(1, n_ranges)} - {0, len(found)}
-        if not firsts:
+        return self.periods(time, [found[first][0] for first in sorted(firsts)])
+
+    def periods(self, time: str, starts: Sequence[str]) -> list[str]:
+        """Conditions that cut a time column at some ascending clock times of UTC. Every row meets exactly one.
+
+        Each connection may have a time zone of its own, so the cuts of a zoned column name their offset.
+        """
+        if not starts:
             return [_ALL_ROWS]
-        cuts = [self._parsed(f"'{found[first][0]}'") for first in sorted(firsts)]
+        if self.connection.zoned_times:
+            cuts = [f"CAST('{start}+00:00' AS {self._sql_types[TIMESTAMP]})" for start in starts]
+        else:
+            cuts = [self._parsed(f"'{start}'") for start in starts]
         between = (f"{time} >= {first} AND {time} < {after}" for first, after in pairwise(cuts))
         return [f"({time} < {cuts[0]} OR {time} IS NULL)", *between, f"{time} >= {cuts[-1]}"]
 

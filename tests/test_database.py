@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime
 from uuid import uuid4
 
+import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetblend.clients import Client
 from fleetblend.jobs.predict import predict
 from fleetblend.plans import prediction_sql
-from fleetblend.sources.database import Connection
+from fleetblend.sources.database import Connection, DatabaseSource
 from fleetblend.sources.model_store import ReadOnlyModelStore
 from fleetblend.sources.readers import AssetSelection, ParquetSource, Period
 from fleetblend.sources.schemas import CLIENT_TABLES, PREDICTION_KEY, PREDICTIONS, READINGS, SchemaError
@@ -57,6 +59,27 @@ def test_times_are_stored_and_filtered_in_utc(spark, client):
     assert [database.only(ids).read("farm_data_power_real").count() for ids in ([1, 2], [2], [])] == [10, 0, 0]
 
 
+def test_zoned_times_are_read_as_the_instants_that_the_database_gives(spark, client):
+    client.source.create_table("farm_data_power_real")
+    for clock in ("19:59:59", "20:00:00"):
+        client.source.execute(f"INSERT INTO warehouse.readings VALUES (1, '2024-06-30 {clock}', 0.1)")
+    # Derby has no zoned type, but it too hands out instants: those of its clock times in the JVM's zone.
+    zoned = DatabaseSource(spark, replace(client.source.connection, zoned_times=True, max_connections=1))
+    assert [row["read_at"] for row in records(zoned.read("farm_data_power_real", Period("read_at", START)))] == [START]
+
+
+def test_connections_in_different_zones_neither_lose_nor_repeat_zoned_rows(spark):
+    zoned = DatabaseSource(spark, Connection("jdbc:duckdb:", zoned_times=True))
+    periods, found = zoned.periods("read_at", ["2024-07-02 00:00:00", "2024-07-03 00:00:00"]), []
+    with duckdb.connect() as database:
+        read_at = "TIMESTAMPTZ '2024-07-01 00:00:00+00' + INTERVAL (nullif(step, 0)) HOUR"
+        database.execute(f"CREATE TABLE readings AS SELECT step, {read_at} AS read_at FROM range(72) steps(step)")
+        for zone, period in zip(["Asia/Tokyo", "America/New_York", "UTC"], periods, strict=True):
+            database.execute(f"SET TimeZone = '{zone}'")
+            found += database.execute(f"SELECT step FROM readings WHERE {period} ORDER BY step").fetchall()
+    assert [step for (step,) in found] == list(range(72))
+
+
 def partition_sizes(rows) -> list[int]:
     return sorted(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
 
