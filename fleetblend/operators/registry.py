@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetblend.functions.times import epoch_day
 from fleetblend.functions.values import metric_value, nan_to_null, rounded
 from fleetblend.operators.relational import join_null_safe, latest_per_key, running_total
 from fleetblend.sources.schemas import MODEL_KEY
@@ -89,10 +88,14 @@ def run_name() -> Column:
 def next_versions(candidates: DataFrame, versions: DataFrame) -> DataFrame:
     """The candidates whose run is not stored yet, each with ``run_name`` and its ``model_version``.
 
-    A key's new versions follow its highest stored one in order of ``trained_at`` and ``run_id``.
+    A key's new versions follow its highest stored one in order of ``trained_at`` and ``run_id``. They are
+    counted in even stretches, so no task sorts all candidates of one key, even if they were trained at one time.
     """
-    fresh = candidates.select(*MODEL_KEY, "trained_at", "run_id").join(versions, "run_id", "left_anti")
-    ranked = running_total(fresh, MODEL_KEY, ["trained_at", "run_id"], epoch_day("trained_at"), F.lit(1), "rank")
+    order = ["trained_at", "run_id"]
+    fresh = candidates.select(*MODEL_KEY, *order).join(versions, "run_id", "left_anti")
+    # Spark samples the bounds of the stretches anew for every plan, so they are stored before they are read twice.
+    stretches = materialize(fresh.repartitionByRange(*MODEL_KEY, *order).withColumn("stretch", F.spark_partition_id()))
+    ranked = running_total(stretches, MODEL_KEY, order, F.col("stretch"), F.lit(1), "rank")
     highest = versions.groupBy(*MODEL_KEY).agg(F.expr("max(model_version) AS highest"))
     numbers = join_null_safe(ranked, highest, MODEL_KEY, "left").select(
         "run_id", run_name().alias("run_name"), F.expr("int(coalesce(highest, 0) + rank) AS model_version")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetblend.jobs.predict import predict
 from fleetblend.jobs.train import train
-from fleetblend.operators import forecasts
+from fleetblend.operators import forecasts, registry
 from fleetblend.operators.farms import narrowed_to, select_farms
 from fleetblend.operators.readings import weighted
 from fleetblend.operators.relational import highest_as_of, repeated, running_total
@@ -196,3 +196,22 @@ def test_probes_are_not_paired_with_the_events_of_a_busy_day(spark):
     found = highest_as_of(probes, events.union(undated), "key", "asked", "happened", "value")
     assert "Join" not in plan_of(found)
     assert tuple(found.selectExpr("count(*)", "count_if(value = 2 * id + 1)").first()) == (40_000, 40_000)
+
+
+def test_candidates_of_one_key_and_time_are_numbered_in_many_stretches(no_broadcast, monkeypatch):
+    no_broadcast.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    key = ["'tenant_a' AS client_name", "'xgboost' AS model_type", "IF(id % 10 = 0, NULL, 7L) AS asset_id"]
+    run = ["lpad(id, 5, '0') AS run_id", "timestamp_seconds(0) AS trained_at"]
+    candidates = no_broadcast.range(20_000).selectExpr(*key, *run)
+    stored = candidates.where("run_id = '00001'").withColumn("model_version", F.lit(40))
+    bucket_sizes = []
+
+    def counting(rows, key, order, bucket, *rest):
+        bucket_sizes.extend(row["count"] for row in rows.groupBy(*key, bucket).count().collect())
+        return running_total(rows, key, order, bucket, *rest)
+
+    monkeypatch.setattr(registry, "running_total", counting)
+    numbered = records(registry.next_versions(candidates, stored).orderBy("run_id"))
+    assert [row["model_version"] for row in numbered if row["asset_id"]] == list(range(41, 41 + 17_999))
+    assert [row["model_version"] for row in numbered if not row["asset_id"]] == list(range(1, 2_001))
+    assert max(bucket_sizes) < 5_000
