@@ -27,14 +27,12 @@ from fleetblend.llm.embeddings import Features, Table, hashed_features
 from fleetblend.llm.gru import Network, sigmoid
 from fleetblend.llm.sampling import class_sizes, lot, lowest_lots
 from fleetblend.llm.words import Words, alphanumeric_words
+from fleetblend.operators.relational import union_all
 from fleetblend.sources.scratch import materialize, scratch_scope
 
 _WINDOWS_AT_ONCE = 1_024
 _COUNTING_BYTES = 1 << 20
 
-# About this many features, at most, are expected to seem telling by chance alone.
-_CHANCE_FEATURES = 8
-
 
 @dataclass(frozen=True)
 class ToxicityTraining:
@@ -42,11 +40,15 @@ class ToxicityTraining:
 
     The sample has at most ``docs_per_class`` toxic and as many other documents, of at most
     ``max_doc_chars`` characters each. These bounds never apply to scoring.
+
+    At most about ``chance_features`` are expected to seem telling by chance alone. The vectors start from
+    evidence, and learn ``vector_damping`` times slower than the network. Compare settings by ``out_of_fold_scores``.
     """
 
     docs_per_class: int = 2_000
     max_doc_chars: int = 20_000
     telling_features: int = 8_192
+    chance_features: float = 8
     frequent_words: int = 256
     vector_size: int = 6
     hidden_size: int = 8
@@ -55,6 +57,7 @@ class ToxicityTraining:
     steps: int = 240
     docs_per_step: int = 32
     learning_rate: float = 0.03
+    vector_damping: float = 9
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -168,6 +171,27 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def out_of_fold_scores(
+    docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining(), n_folds: int = 3
+) -> DataFrame:
+    """``(doc_id, toxic, fold, score, predicted)`` of each labelled document, by a model of the other folds.
+
+    Equal texts share a fold, so no copy gives a label away. Null ids and labels are left out, a null text is
+    empty, a repeated row is scored again, other columns are ignored, and without labels there are no rows.
+    """
+    if n_folds < 2:
+        raise ValueError("cross-validation takes at least two folds")
+    known = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
+    texts = docs.select("doc_id", "text").join(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
+    labelled = materialize(texts.withColumn("fold", lot(whole_text()) % n_folds))
+
+    def scored(fold: int) -> DataFrame:
+        others = labelled.where(F.col("fold") != fold)
+        return score_toxicity(labelled.where(F.col("fold") == fold), train_toxicity_model(others, others, training))
+
+    return union_all(map(scored, range(n_folds))).drop("text")
+
+
 def _fit(
     model: ToxicityModel, windows: Windows, labels: np.ndarray, training: ToxicityTraining, random: np.random.Generator
 ) -> None:
@@ -182,8 +206,7 @@ def _fit(
         words, present = model.lay_out(windows, _worst_windows(model, windows, vectors, docs))
         slopes, by_input = model.network.gradient(vectors[words].transpose(0, 2, 1), present, labels[docs] == 1)
         by_word = np.split(by_input.transpose(0, 2, 1)[present], len(model.tables), axis=1)
-        # The vectors start from evidence already; moving them fast would only memorise the sample.
-        of_network.rate, of_tables.rate = rate, rate / 3
+        of_network.rate, of_tables.rate = rate, rate / training.vector_damping
         of_network.step(slopes)
         of_tables.step(map(Table.gradient, model.tables, (rows.of(words[present]) for rows in windows.rows), by_word))
 
@@ -219,7 +242,7 @@ def _initial_tables(sample: DataFrame, training: ToxicityTraining, random: np.ra
     for kind, n_frequent in enumerate([training.frequent_words, 0]):
         own = features.where(F.col("kind") == kind)
         n_features, best = own.agg(F.count("*"), F.max("gain")).first()
-        telling = own.where(F.col("gain") >= min(math.log(1 + n_features / _CHANCE_FEATURES), (best or 0) / 2))
+        telling = own.where(F.col("gain") >= min(math.log(1 + n_features / training.chance_features), (best or 0) / 2))
         telling = telling.orderBy(F.desc("gain"), "hash").limit(training.telling_features).select("hash", "evidence")
         frequent = own.orderBy(F.expr("toxic + other").desc(), "hash").limit(n_frequent).select("hash", F.lit(0.0))
         chosen = dict(frequent.collect()) | dict(telling.collect())

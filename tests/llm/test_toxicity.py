@@ -12,7 +12,7 @@ import pytest
 from fleetblend.llm import queries
 from fleetblend.llm.embeddings import Table, hashed_features
 from fleetblend.llm.gru import Network
-from fleetblend.llm.toxicity import ToxicityTraining, score_toxicity, train_toxicity_model
+from fleetblend.llm.toxicity import ToxicityTraining, out_of_fold_scores, score_toxicity, train_toxicity_model
 from tests.compare import by, records
 from tests.llm.corpus import documents, held_out, prose
 from tests.odd_fleet import frame
@@ -155,3 +155,12 @@ def test_without_labels_nothing_is_toxic(spark, odd_docs, no_docs):
     untaught = train_toxicity_model(no_docs, frame(spark, LABELS, []))
     assert score_toxicity(no_docs, untaught).isEmpty()
     assert {row.predicted for row in score_toxicity(odd_docs, untaught).collect()} == {0}
+
+
+def test_a_fold_is_scored_without_its_own_labels(spark):
+    training = ToxicityTraining(steps=20)
+    honest = by(out_of_fold_scores(*labelled(spark, 120), training, n_folds=2), "doc_id")
+    first = {doc_id for doc_id, row in honest.items() if row["fold"] == 0}
+    flipped = by(out_of_fold_scores(*labelled(spark, 120, first.__contains__), training, n_folds=2), "doc_id")
+    unchanged = {doc_id for doc_id, row in honest.items() if row["score"] == pytest.approx(flipped[doc_id]["score"])}
+    assert len(honest) == 120 and 30 < len(first) < 90 and unchanged == first
