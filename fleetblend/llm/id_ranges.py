@@ -84,6 +84,27 @@ def range_of(doc_id: Column, starts: Sequence[int | None]) -> Column:
     return passed + (len(starts) - len(ids))
 
 
+def set_crowded_apart(docs: DataFrame, ranges: Ranges) -> Ranges:
+    """Let the id after a crowded one open a range, so that a range with any rows has some of the id that opens it."""
+    openers = [None, *ranges.starts]
+    if len(set(openers)) == len(openers):
+        return ranges
+    ids = docs.select(F.col("doc_id").cast("long")).withColumn("id_range", range_of(F.col("doc_id"), ranges.starts))
+    opener, earlier = (F.get(starts_array(openers), F.col("id_range") - back) for back in (0, 1))
+    following = ids.where((F.col("id_range") > 0) & opener.eqNullSafe(earlier) & ~opener.eqNullSafe(F.col("doc_id")))
+    added = [key for _, key in following.groupBy("id_range").agg(F.min("doc_id")).collect()]
+    return ranges._replace(starts=sorted(ranges.starts + added, key=lambda key: (key is not None, key)))
+
+
+def range_by_checksum(doc_id: Column, checksum: Column, starts: Sequence[int | None]) -> Column:
+    """As ``range_of``, but a crowded id's ranges take equal, ascending shares of the 32-bit checksums."""
+    last, opened = range_of(doc_id, starts), Counter(openers := [None, *starts])
+    if len(opened) == len(openers):
+        return last
+    n_ranges = F.get(starts_array([opened[key] for key in openers]), last)
+    return (last - F.shiftright((0xFFFFFFFF - checksum) * n_ranges, 32)).cast("int")
+
+
 def deal_out(rows: DataFrame, ranges: Ranges) -> DataFrame:
     """Send the ``id_range`` values to the tasks in turn. Hashing would give some tasks several times their share.
 

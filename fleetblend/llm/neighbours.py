@@ -12,16 +12,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetblend.llm.batches import whole_text
-from fleetblend.llm.id_ranges import RANGE_BYTES, deal_out, plan_ranges, range_of, starts_array
+from fleetblend.llm.id_ranges import (
+    RANGE_BYTES,
+    Ranges,
+    deal_out,
+    plan_ranges,
+    range_by_checksum,
+    set_crowded_apart,
+    starts_array,
+)
 from fleetblend.llm.lz_fingerprints import fingerprint, likeness
+from fleetblend.sources.scratch import materialize
+
+_ORDER = ["doc_id", "checksum", "text"]
 
 
 def compare_with_next(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Each row's ``doc_id``, ``text`` and ``fingerprint``, the ``next_text`` by id, and the likeness ``near_next``.
 
     The first document follows the last, so a single one follows itself. Null ids come first, and rows that share
-    an id, repeated ones too, follow one another in one task, in the order of their texts. A null text is empty,
-    other columns are ignored, and an empty table gives no rows.
+    an id, repeated ones too, go by the CRC-32 of their texts and then by those, which lets tasks share a crowded id.
+    A null text is empty, other columns are ignored, and an empty table gives no rows.
     """
     in_order = _in_overlapping_ranges(docs, range_bytes).withColumn("fingerprint", fingerprint("text"))
     paired = f"{in_order.schema.toDDL()}, next_text string, next_fingerprint array<long>"
@@ -44,17 +55,23 @@ def compare_with_revision(docs: DataFrame, revision: str) -> DataFrame:
 def _in_overlapping_ranges(docs: DataFrame, range_bytes: int) -> DataFrame:
     """Texts are shuffled once, into sorted ranges of ids. Each range borrows the first row of the one after it."""
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    lowest, ranges = rows.agg(F.min(F.struct("doc_id"))["doc_id"]).first()[0], plan_ranges(docs, range_bytes)
-    starts = sorted(set(ranges.starts) - {None, lowest})
-    own = rows.withColumn("id_range", range_of(F.col("doc_id"), starts))
-    borrowed = (
-        own.where(F.col("doc_id").eqNullSafe(F.get(starts_array([lowest, *starts]), "id_range")))
-        .groupBy(F.pmod(F.col("id_range") - 1, len(starts) + 1).alias("id_range"))
-        .agg(F.min(F.struct("doc_id", "text")).alias("first"))
-        .selectExpr("id_range", "first.*", "true AS is_borrowed")
-    )
-    dealt = deal_out(own.withColumn("is_borrowed", F.lit(False)).unionByName(borrowed), ranges._replace(starts=starts))
-    return dealt.sortWithinPartitions("id_range", "is_borrowed", "doc_id", "text")
+    ranges = set_crowded_apart(docs, plan_ranges(docs, range_bytes))
+    own = rows.withColumn("checksum", F.crc32("text"))
+    own = own.withColumn("id_range", range_by_checksum(F.col("doc_id"), F.col("checksum"), ranges.starts))
+    dealt = deal_out(own.withColumn("is_borrowed", F.lit(False)).unionByName(_borrowed(own, ranges)), ranges)
+    return dealt.sortWithinPartitions("id_range", "is_borrowed", *_ORDER).drop("checksum")
+
+
+def _borrowed(own: DataFrame, ranges: Ranges) -> DataFrame:
+    """Each range's first row, moved to the last range before it that has rows. A crowded id may leave some empty."""
+    lowest = own.agg(F.min(F.struct("doc_id"))["doc_id"]).first()[0]
+    opening = own.where(F.col("doc_id").eqNullSafe(F.get(starts_array([lowest, *ranges.starts]), "id_range")))
+    firsts = materialize(opening.groupBy("id_range").agg(F.min(F.struct(*_ORDER)).alias("first")), large_rows=True)
+    # The number of ranges is bounded, whatever the size of the corpus.
+    filled = sorted(number for (number,) in firsts.select("id_range").collect())
+    before = dict(zip(filled, filled[-1:] + filled[:-1]))
+    borrower = F.get(starts_array([before.get(number) for number in range(len(ranges.starts) + 1)]), "id_range")
+    return firsts.select(borrower.cast("int").alias("id_range"), "first.*", F.lit(True).alias("is_borrowed"))
 
 
 def _pair_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

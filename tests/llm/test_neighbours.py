@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
+from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetblend.llm.lz_fingerprints import fingerprint
 from fleetblend.llm.neighbours import compare_with_next, compare_with_revision
@@ -13,8 +15,13 @@ from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.llm.test_lz_fingerprints import jaccard
 
 
+def in_reading_order(rows: list[tuple]) -> list[tuple]:
+    whole = ((key, text or "") for key, text in rows)
+    return sorted(whole, key=lambda row: (row[0] is not None, row[0], crc32(row[1].encode()), row[1]))
+
+
 def neighbours_by_hand(rows: list[tuple]) -> Counter:
-    in_order = sorted(((key, text or "") for key, text in rows), key=lambda row: (row[0] is not None, *row))
+    in_order = in_reading_order(rows)
     return Counter((*row, following) for row, (_, following) in zip(in_order, in_order[1:] + in_order[:1]))
 
 
@@ -29,6 +36,20 @@ def test_every_odd_row_meets_its_successor_across_ranges(spark, range_bytes):
     assert neighbours_of(result) == neighbours_by_hand(rows) and "SinglePartition" not in plan_of(result)
 
 
+@pytest.mark.parametrize("crowded", [None, 0, 50, 99])
+def test_a_crowded_id_is_shared_among_tasks(spark, crowded):
+    rows = [(number, prose(number, 8)) for number in range(100)] + [(crowded, prose(seed, 8)) for seed in range(400)]
+    result = compare_with_next(documents(spark, rows), 1_000).withColumn("task", F.spark_partition_id())
+    assert neighbours_of(result) == neighbours_by_hand(rows)
+    assert max(Counter(row["task"] for row in records(result)).values()) < len(rows) / 3
+
+
+@pytest.mark.parametrize("crowded", [None, 0, 5, 9])
+def test_copies_that_leave_ranges_empty_lose_no_neighbour(spark, crowded):
+    rows = [(number, prose(number, 8)) for number in range(10) if number != crowded] + [(crowded, "again")] * 300
+    assert neighbours_of(compare_with_next(documents(spark, rows), 300)) == neighbours_by_hand(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(4, None)]])
 def test_the_smallest_tables_have_their_neighbours(spark, rows):
     assert neighbours_of(compare_with_next(documents(spark, rows))) == neighbours_by_hand(rows)
