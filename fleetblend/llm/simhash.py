@@ -86,7 +86,8 @@ def near_pairs(points: DataFrame, rules: SimHashRules = SimHashRules()) -> DataF
     for _ in range(further):
         unflipped = unflipped.bitwiseAND(F.coalesce(F.try_subtract(unflipped, F.lit(1)), F.lit(0)))
     is_halfway = F.col("cell") == _cell_of(F.col("b").bitwiseXOR(unflipped), rules.segment_bits)
-    candidates = reach.toDF("cell", "a").join(rest.toDF("cell", "b"), "cell").where("a < b")
+    # Spark takes the cells for as small as the points that they come from, and would broadcast them all.
+    candidates = reach.toDF("cell", "a").join(rest.toDF("cell", "b").hint("merge"), "cell").where("a < b")
     return candidates.where((F.bit_count(differing) <= rules.max_distance) & is_halfway).select("a", "b")
 
 

@@ -64,6 +64,12 @@ def test_both_sides_of_the_grid_join_share_one_shuffle(no_broadcast):
     assert len(pairs.collect()) == 1_000 and "ReusedExchange" in plan_of(pairs)
 
 
+def test_the_cells_of_a_small_stored_table_are_not_broadcast(spark):
+    points = materialize(spark.range(2_000).selectExpr("xxhash64(id div 2) ^ (id % 2 * 5) AS fingerprint"))
+    pairs = near_pairs(points)
+    assert len(pairs.collect()) == 1_000 and "Broadcast" not in plan_of(pairs)
+
+
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     draw, session = random.Random(0), spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "60")
