@@ -13,6 +13,7 @@ import xxhash
 from fleetblend.llm import queries
 from fleetblend.llm.components import connected_components
 from fleetblend.llm.simhash import SimHashRules, drop_near_duplicates, find_near_duplicates, near_pairs, simhash
+from fleetblend.sources import scratch
 from fleetblend.sources.scratch import materialize
 from tests.compare import by, plan_of, records
 from tests.llm.corpus import documents, odd_rows, prose
@@ -70,6 +71,20 @@ def test_the_cells_of_a_small_stored_table_are_not_broadcast(spark):
     assert len(pairs.collect()) == 1_000 and "Broadcast" not in plan_of(pairs)
 
 
+@pytest.mark.parametrize("operator", [find_near_duplicates, drop_near_duplicates])
+def test_no_step_that_expands_fingerprints_broadcasts_them(spark, monkeypatch, operator):
+    plans, write = [], scratch.write_parquet
+
+    def noting_the_plan(rows, path, **options):
+        plans.append(plan_of(rows))
+        write(rows, path, **options)
+
+    monkeypatch.setattr(scratch, "write_parquet", noting_the_plan)
+    operator(documents(spark, [prose(1), prose(2)]))
+    (expanding,) = (plan for plan in plans if "Generate" in plan)
+    assert "Broadcast" not in expanding
+
+
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     draw, session = random.Random(0), spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "60")
