@@ -25,5 +25,12 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = tracker.getJobIdsForGroup(group)
     work["jobs"] = len(jobs)
-    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}):
+    recorded = set()
+    for job in jobs:
+        # A long session forgets skipped stages first. They did no work, but every stage that ran must be counted.
+        own = set(filter(tracker.getStageInfo, tracker.getJobInfo(job).stageIds))
+        n_complete = sum(store.lastStageAttempt(stage).status().name() == "COMPLETE" for stage in own)
+        assert n_complete >= store.job(job).numCompletedStages()
+        recorded |= own
+    for stage in map(store.lastStageAttempt, recorded):
         work.update({name: getattr(stage, figure)() for name, figure in _FIGURES.items()})

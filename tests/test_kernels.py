@@ -178,6 +178,17 @@ def test_trees_come_back_unchanged_from_the_stored_form():
     assert by_hand == pytest.approx(expected)
 
 
+def test_a_packed_forest_takes_under_three_bytes_a_node():
+    (model,) = RandomForest().fit([noisy_farm(7, 200)])
+    packed = model["trees"].pack()
+    assert len(packed) < 3 * model["trees"].sizes.sum() and Trees.unpack(packed).to_arrow() == model["trees"].to_arrow()
+
+
+def test_trees_that_were_stored_uncompressed_can_still_be_read():
+    stored = np.array([0.5, 1, 2], "<f8").tobytes() + np.array([0, -1, -1, 1, -1, -1, 2, -1, -1, 3, 3], "<i4").tobytes()
+    assert Trees.unpack(stored).outputs(np.array([[0.0], [1.0]])).tolist() == [[1, 2]]
+
+
 def test_a_threshold_between_bins_divides_the_rows_as_it_does_their_values():
     values = np.sort(np.append(np.arange(-3_000, 3_000) / 2, [-1e300, -1e-9, -0.0, 1e-9, 1e300]))[:, None]
     bins = Bins.of(values, np.random.default_rng(0).permutation(len(values)), 64)

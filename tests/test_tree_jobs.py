@@ -5,11 +5,15 @@ from __future__ import annotations
 from dataclasses import replace
 from statistics import median
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from fleetblend.models.learners import FarmData, RandomForest
 from fleetblend.plans import experiments, training
 from fleetblend.plans.scenario import DEFAULT
 from fleetblend.settings import BOOSTED, FOREST, LINEAR
+from fleetblend.sources.files import size_of, write_parquet
 from tests import brute_force, odd_fleet
 from tests.brute_force import rms
 from tests.compare import by, records
@@ -44,6 +48,15 @@ def test_stored_trees_have_the_reported_errors_on_the_test_days(odd_farms, train
         assert model["model_version"] == outcome["model_version"]
 
 
+def test_a_stored_forest_takes_under_five_bytes_a_node(spark, tmp_path):
+    values = np.random.default_rng(0).uniform(0, 1_000, (300, 4))
+    (model,) = RandomForest().fit([FarmData(values[:, 1:], values[:, 0], np.ones(300, int), np.arange(300))])
+    trees = pa.ListArray.from_arrays([0, 100], model["trees"].to_arrow())
+    write_parquet(spark.createDataFrame(pa.table({"trees": trees})), folder := str(tmp_path / "models"))
+    assert size_of(spark, folder) < 5 * model["trees"].sizes.sum()
+    assert records(spark.read.parquet(folder)) == [{"trees": trees[0].as_py()}]
+
+
 def test_results_do_not_depend_on_row_order_or_other_farms(spark, tmp_path, trained):
     tables = odd_fleet.tables(order_seed=1)
     tables["asset"] = [row for row in tables["asset"] if row[0] in (PLAIN, LARGE, NOISE)]
