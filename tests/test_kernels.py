@@ -17,7 +17,7 @@ from fleetblend.models.bootstrap import binomial_draws, poisson_draws
 from fleetblend.models.gangs import Gang
 from fleetblend.models.learners import BoostedTrees, FarmData, RandomForest
 from fleetblend.models.least_squares import Summary
-from fleetblend.models.trees import Trees
+from fleetblend.models.trees import Trees, best_splits
 from fleetblend.operators.split import held_out_positions
 from tests import brute_force
 from tests.brute_force import rms
@@ -312,3 +312,21 @@ def test_bootstrap_draws_are_poisson_and_independent(weight):
     assert (draws.mean(), draws.var()) == pytest.approx((weight, weight), rel=0.03)
     assert np.abs(np.corrcoef(draws) - np.eye(3)).max() < 0.03
     assert (poisson_draws(keys[5:9], np.full(4, weight), [2], seed=42) == draws[2, 5:9]).all()
+
+
+@pytest.fixture
+def searched(monkeypatch):
+    """The numbers of features and of sorted points in every search for splits."""
+    shapes = []
+
+    def noting(sizes, owner, values, *rest):
+        shapes.append(values.shape)
+        return best_splits(sizes, owner, values, *rest)
+
+    monkeypatch.setattr("fleetblend.models.trees.best_splits", noting)
+    return shapes
+
+
+def test_a_boosted_tree_searches_only_the_features_that_it_has_drawn(searched):
+    (model,) = BoostedTrees(20, colsample_bytree=0.5).fit([noisy_farm(1, width=6)])
+    assert {width for width, _ in searched} == {3} and (model["importances"] > 0).all()
