@@ -330,3 +330,15 @@ def searched(monkeypatch):
 def test_a_boosted_tree_searches_only_the_features_that_it_has_drawn(searched):
     (model,) = BoostedTrees(20, colsample_bytree=0.5).fit([noisy_farm(1, width=6)])
     assert {width for width, _ in searched} == {3} and (model["importances"] > 0).all()
+
+
+@pytest.mark.parametrize("learner", [RandomForest(2, max_bin=64), RandomForest(2, 6, 3, max_features=0.5, max_bin=64)])
+def test_a_tree_of_many_points_is_the_same_without_sorting_them_all(learner, searched, monkeypatch):
+    farm = noisy_farm(3, 20_000, 8)
+    (staged,) = learner.fit([farm])
+    assert max(n_points for _, n_points in searched) < 7_000
+    monkeypatch.setattr("fleetblend.models.learners.SORTED_POINTS", 20_000)
+    (whole,) = learner.fit([farm])
+    assert list(staged["trees"].sizes) == list(whole["trees"].sizes)
+    assert (staged["trees"].outputs(farm.features + 3) == whole["trees"].outputs(farm.features + 3)).all()
+    assert staged["importances"] == pytest.approx(whole["importances"], abs=1e-12)
