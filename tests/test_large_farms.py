@@ -14,7 +14,7 @@ from fleetblend.jobs.train import train
 from fleetblend.models import large_farms, scoring
 from fleetblend.models.gangs import gang_slots
 from fleetblend.models.learners import BoostedTrees, RandomForest
-from fleetblend.models.plugins import EqualBlend
+from fleetblend.models.plugins import EqualBlend, PluginLearner, SkillBlend
 from fleetblend.models.storage import with_nodes, with_trees
 from fleetblend.models.tasks import fit_fleet
 from fleetblend.models.trees import LEAF, LINK, Trees
@@ -208,3 +208,29 @@ def test_a_merge_that_fails_fails_its_farm_only(spark, odd_dir, odd_farms, scena
     client = replace(scenario, settings=settings).client(spark, odd_dir, copy_models=True)
     outcomes = train(client, "equal_blend", [PLAIN, LARGE], START).select("asset_id", "accepted", "message")
     assert sorted(map(tuple, outcomes.collect())) == [(PLAIN, True, None), (LARGE, False, "ArithmeticError: no way")]
+
+
+def test_a_regressor_with_its_own_metrics_is_fitted_and_tested_in_shards(dominant_farm):
+    class TakesShardsOnly(SkillBlend):
+        def fit(self, features, target):
+            assert len(target) < 1_200
+            return super().fit(features, target)
+
+        def predict(self, features):
+            assert len(features) < 1_200
+            return super().predict(features)
+
+    sharded = fit_fleet(dominant_farm(1_000), PluginLearner(TakesShardsOnly, {}), keep_models=True)
+    whole = fit_fleet(dominant_farm(HUGE_TASKS), PluginLearner(SkillBlend, {}), keep_models=True)
+    assert whole.errors.first().metrics["r2"] > 0.9
+    assert_same_rows(sharded.errors, whole.errors)
+    assert sharded.models.first().importances == pytest.approx(whole.models.first().importances, rel=1e-12, abs=0)
+
+
+def test_a_tally_that_fails_gives_its_farm_a_message(dominant_farm):
+    class WillNotTally(SkillBlend):
+        def tally(self, features, target):
+            raise ArithmeticError("no way")
+
+    (row,) = records(fit_fleet(dominant_farm(1_000), PluginLearner(WillNotTally, {}), keep_models=True).errors)
+    assert (row["metrics"], row["message"]) == (None, "ArithmeticError: no way")
