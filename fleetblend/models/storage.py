@@ -6,6 +6,8 @@ address is joined and shuffled, until it is scored or goes into the model store.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
@@ -13,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from fleetblend.models.learners import Model
 from fleetblend.models.trees import Trees
 from fleetblend.sources import schemas
-from fleetblend.sources.addresses import fetch
+from fleetblend.sources.addresses import fetch, in_chunks
 from fleetblend.sources.schemas import BIGINT, BINARY, DOUBLE, DOUBLES, FITTED_MODEL, STRING, struct
 
 # The columns in which a model or a part of one may be large.
@@ -42,8 +44,18 @@ _IN_STORE = struct(trees=FITTED_MODEL["trees"].dataType, payload=BINARY)
 
 def as_batch(row: dict, schema: pa.Schema) -> pa.RecordBatch:
     """One row, with any ``trees`` packed into ``nodes``."""
-    packed = {} if row.get("trees") is None else {"nodes": row["trees"].pack()}
-    return pa.RecordBatch.from_pylist([{"importances": [], **row, **packed}], schema)
+    return next(as_batches([row], schema))
+
+
+def as_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """As ``as_batch`` for many rows. Small models share a batch, since each batch is costly to hand to Spark."""
+
+    def packed(row: dict) -> dict:
+        nodes = {} if row.get("trees") is None else {"nodes": row["trees"].pack(), "trees": None}
+        return {"importances": [], **row, **nodes}
+
+    for chunk in in_chunks(map(packed, rows), lambda row: sum(len(row.get(name) or b"") for name in LARGE)):
+        yield pa.RecordBatch.from_pylist(chunk, schema)
 
 
 def load_model(stored: pa.RecordBatch) -> Model:

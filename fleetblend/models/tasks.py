@@ -24,7 +24,7 @@ from fleetblend.models.arrow import column, one_batch, sorted_groups
 from fleetblend.models.learners import BATCH_POINTS, FarmData, Learner, Model, RandomForest, describe
 from fleetblend.models.plugins import PluginLearner
 from fleetblend.models.scoring import apply_models, apply_to_shards
-from fleetblend.models.storage import ERRORS, FITS, LARGE, SHAPE, as_batch
+from fleetblend.models.storage import ERRORS, FITS, LARGE, SHAPE, as_batch, as_batches
 from fleetblend.operators.relational import shard_count, union_all
 from fleetblend.operators.training_set import TrainingSet
 from fleetblend.sources.addresses import by_address
@@ -182,11 +182,14 @@ class _FitTask:
     def fit_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Work through a partition of equally wide farms, in which the points of each follow one another."""
         farms = (_read_farm(one_batch(pieces)) for _, pieces in sorted_groups(batches, ["asset_id", "part"]))
+        return as_batches(self._fit(farms), _ARROW_FITS)
+
+    def _fit(self, farms: Iterable[_Farm]) -> Iterator[dict]:
         for bundle in _bundles(farms):
             for farm, model in zip(bundle, self.learner.fit([farm.fitting for farm in bundle])):
                 errors = self._test(model, farm.fitting, farm.test) if len(farm.test.target) else {}
                 dropped = {} if self.keep_models or farm.is_apart else {"trees": None, "payload": None}
-                yield as_batch(farm.identity | model | errors | dropped, _ARROW_FITS)
+                yield farm.identity | model | errors | dropped
 
     def _test(self, model: Model, fitting: FarmData, test: FarmData) -> dict:
         misses = test.target - np.average(fitting.target, weights=fitting.weight)
@@ -198,7 +201,9 @@ class _FitTask:
 
 
 def _read_farm(rows: pa.RecordBatch) -> _Farm:
-    points, is_test, (first,) = FarmData.of(rows)[:4], column(rows, "is_test"), rows[:1].to_pylist()
+    points, is_test = FarmData.of(rows)[:4], column(rows, "is_test")
+    wanted = {"asset_id", "part", "is_apart", "providers"}.intersection(rows.schema.names)
+    first = {name: rows[name][0].as_py() for name in wanted}
     sides = (FarmData(*(field[side] for field in points), first.get("providers", ())) for side in (~is_test, is_test))
     identity = {"asset_id": first["asset_id"], "part": None if first["part"] == _WHOLE else first["part"]}
     return _Farm(identity, *sides, first["is_apart"])

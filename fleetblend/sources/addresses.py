@@ -8,7 +8,7 @@ store. From any other source the values simply stay in their rows, and the same
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from itertools import accumulate
 from urllib.parse import urlparse
 
@@ -31,6 +31,8 @@ _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # So many consecutive rows of a file go to the same task, and are decoded together.
 _NEIGHBOURS = 16
 
+_CHUNK_ROWS, _CHUNK_BYTES = 256, 1024**2
+
 _can_open: dict[tuple[str, str], bool] = {("file", ""): True}
 
 
@@ -63,18 +65,35 @@ def fetch(
     """Replace the address with the columns of ``result``, which ``convert`` makes of a row's ``large`` values."""
     kept = rows.drop(*ADDRESS, *large, *result.names).schema
     schema = struct(kept, result)
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, types = to_arrow_schema(schema), to_arrow_schema(result).types
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = RowReader(large)
-        for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
-            columns = row.select(kept.names).columns + convert(reader.read(row))
-            yield pa.record_batch(columns, schema.names).cast(arrow_schema)
+        for batch in batches:
+            converted, done = (convert(reader.read(batch.slice(index, 1))) for index in range(len(batch))), 0
+            for chunk in in_chunks(converted, lambda row: sum(value.nbytes for value in row)):
+                found = [pa.concat_arrays([one.cast(kind) for one in own]) for kind, own in zip(types, zip(*chunk))]
+                columns = batch.slice(done, len(chunk)).select(kept.names).columns + found
+                yield pa.record_batch(columns, schema.names).cast(arrow_schema)
+                done += len(chunk)
 
     together = rows.repartition(reader_count(rows.sparkSession), neighbourhood(key))
     return together.sortWithinPartitions(*ADDRESS).mapInArrow(complete, schema)
 
 
+def in_chunks(rows: Iterable, size_of: Callable) -> Iterator[list]:
+    """Runs of rows that are worth one Arrow batch: many small ones, or just one that takes megabytes."""
+    chunk, n_bytes = [], 0
+    for row in rows:
+        chunk.append(row)
+        n_bytes += size_of(row)
+        if n_bytes >= _CHUNK_BYTES or len(chunk) == _CHUNK_ROWS:
+            yield chunk
+            chunk, n_bytes = [], 0
+    if chunk:
+        yield chunk
+
+
 def open_storage(uri: str) -> tuple[FileSystem, str]:
     """PyArrow's file system and path for a URI as Hadoop writes it."""
     parts = urlparse(uri)

@@ -7,6 +7,7 @@ from dataclasses import replace
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,6 +18,7 @@ from fleetblend.models.bootstrap import binomial_draws, poisson_draws
 from fleetblend.models.gangs import Gang
 from fleetblend.models.learners import BoostedTrees, FarmData, RandomForest
 from fleetblend.models.least_squares import Summary
+from fleetblend.models.storage import as_batches
 from fleetblend.models.trees import Trees, best_splits
 from fleetblend.operators.split import held_out_positions
 from tests import brute_force
@@ -342,3 +344,10 @@ def test_a_tree_of_many_points_is_the_same_without_sorting_them_all(learner, sea
     assert list(staged["trees"].sizes) == list(whole["trees"].sizes)
     assert (staged["trees"].outputs(farm.features + 3) == whole["trees"].outputs(farm.features + 3)).all()
     assert staged["importances"] == pytest.approx(whole["importances"], abs=1e-12)
+
+
+def test_small_models_share_a_batch_and_large_ones_do_not():
+    payloads = [bytes(2 * 1024**2)] * 2 + [b"%d" % number for number in range(300)]
+    batches = list(as_batches(({"payload": own} for own in payloads), pa.schema({"payload": pa.binary()})))
+    assert list(map(len, batches)) == [1, 1, 256, 44]
+    assert pa.concat_batches(batches)["payload"].to_pylist() == payloads
