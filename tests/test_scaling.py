@@ -215,3 +215,17 @@ def test_candidates_of_one_key_and_time_are_numbered_in_many_stretches(no_broadc
     assert [row["model_version"] for row in numbered if row["asset_id"]] == list(range(41, 41 + 17_999))
     assert [row["model_version"] for row in numbered if not row["asset_id"]] == list(range(1, 2_001))
     assert max(bucket_sizes) < 5_000
+
+
+def test_forecasts_are_shuffled_once_however_many_runs_see_them(no_broadcast):
+    key = ["id div 400 AS asset_id", "id % 4 AS provider_id", "sqrt(id) AS power_forecast"]
+    target = f"timestamp_seconds({at(days=2).timestamp():.0f} + 900 * (id div 4 % 100)) AS prediction_date"
+    issued = no_broadcast.range(20_000).selectExpr(*key, target).withColumn("available_date", F.lit(START))
+    shuffled = []
+    for n_runs in (1, 6):
+        starts = [at(hours=4 * run) for run in range(n_runs)]
+        with measured(no_broadcast) as work:
+            offers = forecasts.offers_of_runs(forecasts.issue_totals(issued), starts, Settings()).toArrow()
+        assert len(offers) == 5_000 * n_runs
+        shuffled.append(work["shuffle_bytes"])
+    assert 0 < shuffled[1] < 1.1 * shuffled[0]
