@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from fleetblend.jobs.predict import predict
 from fleetblend.jobs.train import train
+from fleetblend.models import linear, studies
 from fleetblend.operators import forecasts, registry
 from fleetblend.operators.farms import narrowed_to, select_farms
 from fleetblend.operators.readings import weighted
 from fleetblend.operators.relational import highest_as_of, repeated, running_total
-from fleetblend.operators.training_set import day_profiles, model_rows, pair_with_readings, training_pairs
+from fleetblend.operators.training_set import TrainingSet, day_profiles, model_rows, pair_with_readings, training_pairs
 from fleetblend.plans import accuracy, audits, experiments, intake, model_store, prediction_inputs, training_data
 from fleetblend.session import RUNTIME_DEFAULTS
 from fleetblend.settings import Settings
@@ -229,3 +230,23 @@ def test_forecasts_are_shuffled_once_however_many_runs_see_them(no_broadcast):
         assert len(offers) == 5_000 * n_runs
         shuffled.append(work["shuffle_bytes"])
     assert 0 < shuffled[1] < 1.1 * shuffled[0]
+
+
+@pytest.fixture
+def wide_farms(no_broadcast):
+    """The training set of 20 farms with six providers, and the bytes that one linear fit of them shuffles."""
+    cells = ", ".join(f"{provider}L, sqrt(id) + sin(id * {provider})" for provider in range(1, 7))
+    times = [f"timestamp_seconds(60 * id) AS {name}" for name in ("available_date", "prediction_date")]
+    columns = ["id % 20 AS asset_id", *times, f"map({cells}) AS forecasts", "sqrt(id) AS power_real", "1L AS weight"]
+    pairs = no_broadcast.range(40_000).selectExpr(*columns)
+    training = TrainingSet._of_pairs(pairs, pairs, Settings())
+    with measured(no_broadcast) as work:
+        assert len(linear.fit(training.rows).collect()) == 20
+    return training, work["shuffle_bytes"]
+
+
+def test_leaving_out_providers_shuffles_no_copy_of_the_rows_for_each(no_broadcast, wide_farms):
+    training, one_fit = wide_farms
+    with measured(no_broadcast) as work:
+        assert len(studies.ablate_providers(training).collect()) == 120
+    assert work["shuffle_bytes"] < 2.2 * one_fit
