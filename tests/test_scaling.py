@@ -250,3 +250,10 @@ def test_leaving_out_providers_shuffles_no_copy_of_the_rows_for_each(no_broadcas
     with measured(no_broadcast) as work:
         assert len(studies.ablate_providers(training).collect()) == 120
     assert work["shuffle_bytes"] < 2.2 * one_fit
+
+
+def test_folds_and_their_models_reach_the_rows_without_further_shuffles(no_broadcast, wide_farms):
+    training, one_fit = wide_farms
+    with measured(no_broadcast) as work:
+        assert len(studies.cross_validate(training).collect()) == 100
+    assert work["shuffle_bytes"] < 1.9 * one_fit
