@@ -33,10 +33,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         stars = materialize(gathered.mapInArrow(solve, "node long, centre long, rank long"))
         leaders = materialize(stars.groupBy("node").agg(F.min_by("centre", "rank").alias("leader")))
         passes.append(leaders)
+        # Broadcast, the leaders would take many times their stored size.
         contracted = (
-            stars.join(leaders, "node")
+            stars.join(leaders.hint("merge"), "node")
             .selectExpr("centre AS node", "leader AS other")
-            .join(leaders, "node")
+            .join(leaders.hint("merge"), "node")
             .where("leader != other")
             .selectExpr("least(leader, other) AS a", "greatest(leader, other) AS b")
         )
@@ -45,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    followed = earlier.join(later.toDF("leader", "final"), "leader", "left")
+    followed = earlier.join(later.toDF("leader", "final").hint("merge"), "leader", "left")
     return followed.selectExpr("node", "coalesce(final, leader) AS leader")
 
 

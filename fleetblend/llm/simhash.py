@@ -7,6 +7,9 @@ makes the range join an equi-join on cells. The pairs that meet are then verifie
 
 Only distinct fingerprints enter the grid, so any number of copies is one point. With segments of two
 bits, two unrelated fingerprints meet with a probability of about 2e-11.
+
+Tables of fingerprints are joined by sorting. They grow with the corpus, and are so narrow that one which is
+small enough on disk for Spark to broadcast it takes hundreds of megabytes as a hash table.
 """
 
 from __future__ import annotations
@@ -58,7 +61,8 @@ def find_near_duplicates(docs: DataFrame, rules: SimHashRules = SimHashRules())
     members = materialize(_components(prints, "doc_id", rules))
     names = materialize(members.groupBy("leader").agg(F.min("first").alias("component_id")))
     # A join of stored tables, unlike one with an aggregate, lets Spark split a key that has many rows.
-    return prints.join(members.join(names, "leader"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = members.join(names.hint("merge"), "leader")
+    return prints.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:
@@ -112,7 +116,7 @@ def _fingerprint(rules: SimHashRules) -> Column:
 def _components(prints: DataFrame, key: str, rules: SimHashRules) -> DataFrame:
     """For each distinct fingerprint, its ``first`` key and the ``leader`` of its component."""
     points = materialize(prints.groupBy("fingerprint").agg(F.min(key).alias("first")))
-    leaders = connected_components(near_pairs(points, rules)).toDF("fingerprint", "leader")
+    leaders = connected_components(near_pairs(points, rules)).toDF("fingerprint", "leader").hint("merge")
     return points.join(leaders, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "fingerprint"))
 
 

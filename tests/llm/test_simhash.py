@@ -85,6 +85,20 @@ def test_no_step_that_expands_fingerprints_broadcasts_them(spark, monkeypatch, o
     assert "Broadcast" not in expanding
 
 
+def test_finding_near_duplicates_broadcasts_no_table_that_grows_with_the_corpus(spark, monkeypatch):
+    plans, write = [], scratch.write_parquet
+
+    def noting_the_plan(rows, path, **options):
+        plans.append(plan_of(rows))
+        write(rows, path, **options)
+
+    monkeypatch.setattr(scratch, "write_parquet", noting_the_plan)
+    found = find_near_duplicates(documents(spark, [f"{prose(0, 1_000)} {number}" for number in range(40)]))
+    rows = found.collect()
+    assert len({row.fingerprint for row in rows}) > 1 and {row.component_id for row in rows} == {0}
+    assert not any("Broadcast" in plan for plan in [*plans, plan_of(found)])
+
+
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     draw, session = random.Random(0), spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "60")
