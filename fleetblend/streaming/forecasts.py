@@ -64,8 +64,10 @@ class LatestForecasts(StreamJob):
             sums = (F.sum(name).alias(name) for name in ("n_rows", "n_values", "total"))
             return forecasts.newest_issues(parts.groupBy(*CELL_KEY).agg(*sums))
 
-        fresh = forecasts.newest_issues(forecasts.issue_totals(forecasts.tidy_forecasts(batch)))
-        accumulate(self.newest, fresh, combine, label)
+        arrived = forecasts.with_key(forecasts.tidy_forecasts(batch))
+        n_tasks = self.tasks_for(arrived)
+        fresh = forecasts.newest_issues(forecasts.issue_totals(arrived.repartition(n_tasks, *_SERIES_KEY)))
+        accumulate(self.newest, fresh, combine, label, n_tasks)
 
     def latest(self) -> DataFrame:
         """The newest issues with the mean of their values, which is null if they have none."""

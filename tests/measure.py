@@ -9,12 +9,17 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_FIGURES = {"shuffle_bytes": "shuffleWriteBytes", "rows_read": "inputRecords", "rows_written": "outputRecords"}
+_FIGURES = {
+    "shuffle_bytes": "shuffleWriteBytes",
+    "rows_read": "inputRecords",
+    "rows_written": "outputRecords",
+    "execution_memory": "peakExecutionMemory",
+}
 
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended: its ``jobs``, ``shuffle_bytes``, ``rows_read`` and ``rows_written``."""
+    """Once the block has ended: its ``jobs``, and the sum of each of the ``_FIGURES``."""
     context, group, work = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:

@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fleetblend.clients import Client
+from fleetblend.operators import forecasts
 from fleetblend.plans import streams, streams_sql
 from fleetblend.settings import LINEAR, Settings
 from fleetblend.sources import tables
@@ -25,6 +26,7 @@ from fleetblend.streaming.service import Service
 from fleetblend.streaming.stores import AliasFollower, PredictionWrites
 from tests import brute_force, odd_fleet
 from tests.compare import assert_same_rows, by, records, run_sql
+from tests.measure import measured
 from tests.odd_fleet import COLLINEAR, LARGE, NAN, NOISE, OUT_OF_RANGE, PLAIN, START, at, frame
 
 
@@ -108,6 +110,38 @@ def test_ties_on_the_newest_issue_add_up_across_batches(client):
     assert [tuple(row.values())[3:] for row in records(job.latest())] == [(at(-1), 4, 20.0)]
 
 
+def many_forecasts(spark, n_rows):
+    times = ["timestamp_seconds(0) AS available_date", "timestamp_seconds(id) AS prediction_date"]
+    columns = ["7L AS asset_id", *times, "1L AS provider_id", "5D AS forecast_value"]
+    return spark.range(0, n_rows, numPartitions=1).selectExpr(*columns)
+
+
+def test_history_is_staged_in_waves_without_being_sorted(spark, client):
+    (inbox,) = LatestForecasts(client).inboxes.values()
+    history = many_forecasts(spark, 3_000).withColumn("available_date", F.col("prediction_date"))
+    with measured(spark) as work:
+        inbox.stage("history", history, [999, 999.5])
+    assert work["rows_written"] == 3_000 and work["execution_memory"] == 0
+    for wave in range(3):
+        inbox.release("history", wave)
+    arrived = {folder.name: pq.read_table(folder).num_rows for folder in Path(inbox.path, "arrived").iterdir()}
+    assert arrived == {"history-0": 1_000, "history-2": 2_000}
+
+
+def test_a_large_batch_is_dealt_out_before_its_newest_issues_are_sought(spark, odd_dir, scenario, monkeypatch):
+    shares, issue_totals = [], forecasts.issue_totals
+
+    def noting_the_shares(rows):
+        shares.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return issue_totals(rows)
+
+    monkeypatch.setattr(forecasts, "issue_totals", noting_the_shares)
+    job = LatestForecasts(scenario.client(spark, odd_dir, tasks=Settings(task_rows=1_000)))
+    feed(job, many_forecasts(spark, 20_000))
+    assert sum(shares) == 20_000 and max(shares) < 1_200
+    assert job.latest().where("n_rows = 1 AND power_forecast = 5").count() == 20_000
+
+
 def test_a_refresh_rewrites_touched_targets_only_and_removes_those_without_a_value(client):
     def stored(rows):
         return {row["prediction_date"]: row["forecast_value"] for row in records(rows)}
