@@ -49,7 +49,11 @@ def filled_features(forecasts: str = "forecasts", providers: str = "providers")
 
 def task_features(features: Mapping[str, str]) -> Column:
     """A task's own features, as in ``Settings.features``, in their order."""
-    return F.array(*(F.expr(sql).cast("double") for sql in features.values())).cast("array<double>")
+    return F.array(*_task_columns(features)).cast("array<double>")
+
+
+def _task_columns(features: Mapping[str, str]) -> list[Column]:
+    return [F.expr(sql).cast("double") for sql in features.values()]
 
 
 def model_inputs(features: Mapping[str, str]) -> Column:
@@ -71,8 +75,19 @@ def count_present(forecasts: str = "forecasts", providers: str = "providers") ->
 
 def all_finite(values: Column) -> Column:
     """Whether every value of an array is present and finite, and so is the mean that would fill a gap."""
-    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-    return (F.abs(total) < float("inf")).eqNullSafe(True)
+    return _is_finite(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value))
+
+
+def has_finite_inputs(features: Mapping[str, str]) -> Column:
+    """``all_finite`` for the task's own features if it has any, else for the forecasts.
+
+    The features are added up directly, since Spark would interpret all their SQL on behalf of a lambda.
+    """
+    return _is_finite(sum(_task_columns(features), F.lit(0.0))) if features else all_finite(F.map_values("forecasts"))
+
+
+def _is_finite(value: Column) -> Column:
+    return (F.abs(value) < float("inf")).eqNullSafe(True)
 
 
 def array_mean(values: str) -> Column:

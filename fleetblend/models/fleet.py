@@ -52,7 +52,7 @@ def fit_and_test(training: TrainingSet, model_types: Sequence[str], keep_models:
     learners = learners_for(model_types, training.settings)
     fits = [fit_and_test_learners(training, learners, keep_models)] if learners else []
     if LINEAR in model_types:
-        fits.append(_fit_and_test_linear(training.rows))
+        fits.append(_fit_and_test_linear(training.sharded_rows()))
     return Fits.union(fits)
 
 
@@ -91,8 +91,9 @@ def loss_curves(training: TrainingSet, learner: BoostedTrees) -> DataFrame:
 
 def _fit_and_test_linear(rows: DataFrame) -> Fits:
     unused = {"importances": F.array(), "trees": F.array(), "payload": F.lit(None)}
-    models = materialize(linear.fit_without_test_rows(rows)).withColumns(unused)
-    tested = linear.with_residual(rows.where("is_test").join(models, "asset_id"))
+    summaries, held_out = linear.summarize_and_hold_out(rows, "fit_mean")
+    models = materialize(linear.solve(summaries).drop(*linear.SUMMARY.names)).withColumns(unused)
+    tested = linear.with_residual(held_out.join(models, "asset_id"))
     baseline = rmse("power_real - fit_mean", "weight").alias("baseline_rmse")
     errors = tested.groupBy("asset_id", "message").agg(*reported_errors("residual", "weight"), baseline)
     errors = errors.withColumns({field.name: F.lit(None).cast(field.dataType) for field in (ERRORS["metrics"], *SHAPE)})

@@ -25,6 +25,7 @@ from fleetblend.functions.values import reported_errors
 from fleetblend.models.arrow import column, matrix, sorted_groups
 from fleetblend.models.least_squares import Summary
 from fleetblend.sources.schemas import BIGINT, BIGINTS, DOUBLE, DOUBLES, STRING, struct
+from fleetblend.sources.scratch import materialize
 
 FARM = ("asset_id",)
 SUMMARY = struct(providers=BIGINTS, factor=DOUBLES)
@@ -39,6 +40,25 @@ def summarize(rows: DataFrame, key: Sequence[str] = FARM) -> DataFrame:
     return _reduce_groups(rows, [*key, "shard"], _summary_of_rows, SUMMARY).drop("shard")
 
 
+def summarize_and_hold_out(rows: DataFrame, *also: str) -> tuple[DataFrame, DataFrame]:
+    """In one pass, the summaries of each farm's fitting rows, and its ``is_test`` rows with the columns ``also``."""
+    key, kept = [*FARM, "shard"], [*FARM, "features", "power_real", "weight", *also]
+    schema = struct(rows.select(*kept).schema, SUMMARY).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_test = column(batch, "is_test")
+            shards, test = sorted_groups([batch.filter(~is_test)], key), batch.select(kept).filter(is_test)
+            yield pa.RecordBatch.from_pylist([own | _summary_of_rows(pieces) for own, pieces in shards], arrow_schema)
+            unused = (pa.nulls(len(test), arrow_schema.field(name).type) for name in SUMMARY.names)
+            yield pa.record_batch([*test.columns, *unused], schema=arrow_schema)
+
+    dealt = rows.select(*kept, "shard", "providers", "is_test").repartition(*key).sortWithinPartitions(*key)
+    stored = materialize(dealt.mapInArrow(divide, schema))
+    return stored.where("factor IS NOT NULL").select(*FARM, *SUMMARY.names), stored.where("weight > 0").select(*kept)
+
+
 def summarize_without_each(rows: DataFrame) -> DataFrame:
     """For each shard of a farm and each ``provider_id``, the summary of the other providers' ``forecasts``.
 

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetblend.functions.features import all_finite, model_inputs, provider_union, task_features
+from fleetblend.functions.features import has_finite_inputs, model_inputs, provider_union
 from fleetblend.functions.times import utc_day
 from fleetblend.operators.checks import READY, training_verdict
 from fleetblend.operators.farms import of_assets
@@ -29,6 +29,9 @@ from fleetblend.sources.scratch import materialize
 PAIR_IDENTITY = ["available_date", "prediction_date", "power_real"]
 PAIR_COUNTS = ["n_rows", "n_out_of_range", "n_missing", "n_infinite"]
 
+_FIT_FIGURES = ["n_fit", "n_fit_pairs", "fit_mean", "fit_lowest", "fit_highest"]
+_ROW_PROFILE = ["asset_id", "providers", "test_days", "n_rows", "n_pairs", *_FIT_FIGURES]
+
 
 def training_offers(source: Source, farms: DataFrame, as_of: datetime, settings: Settings) -> DataFrame:
     """The farms' offers of the training interval."""
@@ -54,8 +57,7 @@ def training_pairs(source: Source, farms: DataFrame, as_of: datetime, settings:
 
 def pair_counts(settings: Settings) -> list[Column]:
     """The aggregates named in ``PAIR_COUNTS``. Those of two sets of pairs add up."""
-    inputs = task_features(settings.features) if settings.features else F.map_values("forecasts")
-    conditions = [F.lit(True), ~in_range(settings), F.isnull("power_real"), ~all_finite(inputs)]
+    conditions = [F.lit(True), ~in_range(settings), F.isnull("power_real"), ~has_finite_inputs(settings.features)]
     weight = F.col("weight")
     return [
         F.sum(F.when(condition, weight).otherwise(0)).alias(name)
@@ -128,6 +130,22 @@ def model_rows(pairs: DataFrame, profiles: DataFrame, settings: Settings) -> Dat
     return rows.withColumns({"features": model_inputs(settings.features), "shard": shard})
 
 
+def sharded_model_rows(pairs: DataFrame, profiles: DataFrame, settings: Settings) -> DataFrame:
+    """The same rows as ``model_rows``, joined shard by shard, so that one shuffle serves the join and the fit.
+
+    Only the sizes of farms with several shards are broadcast: at most one for every ``task_rows`` rows.
+    A task's own features need no profile, so they are shuffled instead of the forecasts behind them.
+    """
+    n_shards, inputs = shard_count("n_rows", settings.task_rows), {"features": model_inputs(settings.features)}
+    large = profiles.where(F.col("n_rows") > settings.task_rows).select("asset_id", n_shards.alias("n_shards"))
+    shard = shard_of(PAIR_IDENTITY, F.coalesce("n_shards", F.lit(1)))
+    dealt = with_issue_time(pairs).join(F.broadcast(large), "asset_id", "left").withColumn("shard", shard)
+    shards = profiles.withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
+    before, after = (inputs, {}) if settings.features else ({}, inputs)
+    rows = dealt.drop("n_shards").withColumns(before).join(shards.hint("merge"), ["asset_id", "shard"])
+    return rows.withColumns(after)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """The data of one training, stored once for all later steps: each farm's profile and signature, and the pairs."""
@@ -155,12 +173,14 @@ class TrainingSet:
 
     def rows_with(self, *per_farm: DataFrame) -> DataFrame:
         """The ``rows`` joined with tables of one row per farm. Those join the profiles, so pairs are joined once."""
-        figures = ["n_rows", "n_pairs", "n_fit", "n_fit_pairs", "fit_mean", "fit_lowest", "fit_highest"]
-        ready = self.ready_farms().select("asset_id", "providers", "test_days", *figures)
+        ready = self.ready_farms().select(*_ROW_PROFILE)
         for table in per_farm:
             ready = ready.join(table, "asset_id")
-        is_test = F.array_contains("test_days", utc_day("prediction_date"))
-        return model_rows(self.pairs, ready, self.settings).withColumn("is_test", is_test).drop("test_days")
+        return _with_side(model_rows(self.pairs, ready, self.settings))
+
+    def sharded_rows(self) -> DataFrame:
+        """The ``rows`` for work that goes shard by shard; see ``sharded_model_rows``."""
+        return _with_side(sharded_model_rows(self.pairs, self.ready_farms().select(*_ROW_PROFILE), self.settings))
 
     def only(self, assets: DataFrame) -> TrainingSet:
         """The part that belongs to the given assets."""
@@ -186,3 +206,7 @@ class TrainingSet:
 
 def _ready(profiles: DataFrame) -> DataFrame:
     return profiles.where(F.col("status") == READY)
+
+
+def _with_side(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("is_test", F.array_contains("test_days", utc_day("prediction_date"))).drop("test_days")

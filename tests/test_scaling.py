@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetblend.jobs.predict import predict
 from fleetblend.jobs.train import train
-from fleetblend.models import linear, studies
+from fleetblend.models import fleet, linear, studies
 from fleetblend.operators import forecasts, registry
 from fleetblend.operators.farms import narrowed_to, select_farms
 from fleetblend.operators.readings import weighted
@@ -19,7 +19,7 @@ from fleetblend.operators.relational import highest_as_of, repeated, running_tot
 from fleetblend.operators.training_set import TrainingSet, day_profiles, model_rows, pair_with_readings, training_pairs
 from fleetblend.plans import accuracy, audits, experiments, intake, model_store, prediction_inputs, training_data
 from fleetblend.session import RUNTIME_DEFAULTS
-from fleetblend.settings import Settings
+from fleetblend.settings import LINEAR, Settings
 from fleetblend.sources import scratch
 from fleetblend.sources.readers import LakeSource, ParquetSource
 from tests.compare import assert_same_rows, plan_of, records
@@ -257,3 +257,20 @@ def test_folds_and_their_models_reach_the_rows_without_further_shuffles(no_broad
     with measured(no_broadcast) as work:
         assert len(studies.cross_validate(training).collect()) == 100
     assert work["shuffle_bytes"] < 1.9 * one_fit
+
+
+def test_fitting_and_testing_linear_blends_shuffles_the_pairs_once(no_broadcast, wide_farms):
+    training, one_fit = wide_farms
+    with measured(no_broadcast) as work:
+        errors = fleet.fit_and_test(training, [LINEAR]).errors.select("asset_id", "mae", "rmse").toArrow()
+    assert work["shuffle_bytes"] < 0.8 * one_fit
+    assert_same_rows(errors, linear.held_out_errors(training.rows, linear.fit_without_test_rows(training.rows)))
+
+
+@pytest.mark.parametrize("features", [{}, {"highest": "array_max(map_values(forecasts))", "hour": "hour(issued_at)"}])
+def test_rows_are_the_same_when_they_are_joined_shard_by_shard(spark, odd_dir, features):
+    source, settings = ParquetSource(spark, odd_dir), Settings(task_rows=1_000, features=features)
+    training = TrainingSet.build(source, select_farms(source, settings), START, settings)
+    columns = training.rows.drop("forecasts").columns
+    plain, sharded = (rows.select(*columns).collect() for rows in (training.rows, training.sharded_rows()))
+    assert any(row.shard for row in sharded) and sorted(map(repr, sharded)) == sorted(map(repr, plain))
