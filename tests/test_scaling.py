@@ -274,3 +274,9 @@ def test_rows_are_the_same_when_they_are_joined_shard_by_shard(spark, odd_dir, f
     columns = training.rows.drop("forecasts").columns
     plain, sharded = (rows.select(*columns).collect() for rows in (training.rows, training.sharded_rows()))
     assert any(row.shard for row in sharded) and sorted(map(repr, sharded)) == sorted(map(repr, plain))
+
+
+def test_the_newest_issues_and_their_offers_share_one_shuffle(spark, odd_dir):
+    issued = forecasts.read_forecasts(ParquetSource(spark, odd_dir))
+    offers = forecasts.offers_to_score(issued, spark.range(100).toDF("asset_id"))
+    assert plan_of(offers).count("hashpartitioning") == 2
