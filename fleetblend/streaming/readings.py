@@ -72,7 +72,7 @@ class ForecastErrors(StreamJob):
     def __init__(self, client: Client):
         super().__init__(client)
         self.forecasts, self.readings = (
-            AppendTable(self.spark, f"{self.home}/{name}", schema, _BY_WEEK_AND_ASSET)
+            AppendTable(self.spark, f"{self.home}/{name}", schema, _BY_WEEK_AND_ASSET, rebalance=False)
             for name, schema in (
                 ("seen_forecasts", struct(_TARGET, provider_id=BIGINT, power_forecast=DOUBLE, copies=BIGINT)),
                 ("seen_readings", struct(_TARGET, power_real=DOUBLE, weight=BIGINT)),
@@ -83,13 +83,16 @@ class ForecastErrors(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         arrived = forecasts.complete(forecasts.tidy_forecasts(rows_of(batch, "power_forecast_data")))
-        counted = arrived.groupBy(*TARGET_KEY, "provider_id", "power_forecast").agg(F.expr("count(*) AS copies"))
         plausible = located(tidy_readings(rows_of(batch, "farm_data_power_real"))).where(in_range(self.settings))
+        n_tasks = self.tasks_for(batch)
+        arrived, plausible = (rows.repartition(n_tasks, *TARGET_KEY) for rows in (arrived, plausible))
+        counted = arrived.groupBy(*TARGET_KEY, "provider_id", "power_forecast").agg(F.expr("count(*) AS copies"))
         new_forecasts = self.forecasts.append(counted, label)
         new_readings = self.readings.append(weighted(plausible), label)
 
         sides = [(new_forecasts, self.readings.read()), (new_readings, self.forecasts.read_before_last_commit())]
-        pairs = union_all(new.join(old.where(days_covering(new, "prediction_date")), TARGET_KEY) for new, old in sides)
+        near = ((new, old.where(days_covering(new, "prediction_date")).hint("merge")) for new, old in sides)
+        pairs = union_all(new.repartition(n_tasks, *TARGET_KEY).join(old, TARGET_KEY) for new, old in near)
         fresh = pairs.groupBy("provider_id", utc_day("prediction_date").alias("utc_day")).agg(
             F.expr("sum(copies * weight) AS n_pairs"),
             F.expr("sum(copies * weight * abs(power_forecast - power_real)) AS absolute"),

@@ -178,6 +178,17 @@ def test_forecasts_and_readings_pair_up_whichever_comes_first(client):
     assert (row["n_pairs"], row["mae"], row["rmse"]) == pytest.approx((4, 3.5, 12.5**0.5))
 
 
+def test_a_large_batch_of_one_week_is_counted_and_logged_in_even_shares(spark, odd_dir, scenario):
+    job = ForecastErrors(scenario.client(spark, odd_dir, tasks=Settings(task_rows=1_000)))
+    issued = many_forecasts(spark, 20_000)
+    feed(job, issued)
+    shares = [row["count"] for row in job.forecasts.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(shares) == 20_000 and max(shares) < 1_200
+    readings = issued.selectExpr("asset_id AS farm_id", "prediction_date AS read_at", "3D AS power_real")
+    feed(job, readings, "farm_data_power_real")
+    assert [(row["n_pairs"], row["mae"]) for row in records(job.report())] == [(20_000, 2.0)]
+
+
 def test_a_late_write_with_a_lower_id_loses(client):
     job = PredictionWrites(client)
     for write_id in (5, 9, 7):
