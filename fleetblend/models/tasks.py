@@ -8,7 +8,7 @@ link. A user's own regressor is fitted in shards if it can be merged, and is oth
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate, chain
 from typing import NamedTuple
 
@@ -37,6 +37,9 @@ _WHOLE = -1
 # Fitting takes far longer per row than Spark assumes when it merges small partitions.
 _MIN_ROWS_PER_TASK = 4_000
 
+# The profiles of this many farms take about ten megabytes.
+_MAX_BROADCAST_FARMS = 20_000
+
 
 class Fitted(NamedTuple):
     """Per farm, a row of unrounded ``errors`` and one of ``models``; and the ``parts`` of forests, if there are any.
@@ -59,7 +62,12 @@ def fit_fleet(training: TrainingSet, learner: Learner, keep_models: bool) -> Fit
     by_kind = farms.groupBy(*_kind()).agg(*figures).collect()
     n_divided, n_apart = (sum(row[figure] for row in by_kind) for figure in (3, 4))
 
-    rows = training.rows.withColumns({"key": F.xxhash64(*training.identity), "is_apart": is_apart})
+    marks = {"key": F.xxhash64(*training.identity), "is_apart": is_apart}
+    rows = training.sharded_rows().withColumns(marks)
+    # Spark cannot tell that these farms are few, and would shuffle the whole fleet's pairs to find theirs.
+    apart = farms.where(is_apart)
+    apart_rows = replace(training, farms=F.broadcast(apart) if n_apart <= _MAX_BROADCAST_FARMS else apart).rows
+    apart_rows = apart_rows.withColumns(marks)
     shard = F.when(is_divided, F.pmod("key", shard_count("n_fit_pairs", task_rows))).otherwise(_WHOLE)
     order = [*training.identity] if is_plugin else []
     columns = dict.fromkeys(["asset_id", *FarmData.COLUMNS, "is_test", "is_apart", *order, *(order and ["providers"])])
@@ -69,7 +77,7 @@ def fit_fleet(training: TrainingSet, learner: Learner, keep_models: bool) -> Fit
     dealt = dealt.sortWithinPartitions("asset_id", "part", *order)
     work = [dealt.mapInArrow(_FitTask(learner, keep_models).fit_partition, FITS)]
     if n_divided and not is_plugin:
-        fitting = rows.where(is_divided & ~F.col("is_test"))
+        fitting = apart_rows.where(is_divided & ~F.col("is_test"))
         work.insert(0, large_farms.fit_large_farms(fitting, farms.where(is_divided), learner, task_rows))
 
     results, parts = [fits := materialize(union_all(work))], None
@@ -83,7 +91,7 @@ def fit_fleet(training: TrainingSet, learner: Learner, keep_models: bool) -> Fit
     models = union_all(by_address(each, LARGE) for each in kept).where("message IS NULL").drop("message")
     errors = union_all(whole.select("asset_id", *ERRORS.names, *SHAPE.names) for whole in wholes)
     fitted = Fitted(errors, models.withColumn("coefficients", F.array().cast(DOUBLES)), parts)
-    return _test_apart(rows.where("is_apart AND is_test"), fitted, learner, task_rows) if n_apart else fitted
+    return _test_apart(apart_rows.where("is_test"), fitted, learner, task_rows) if n_apart else fitted
 
 
 def _is_divided(learner: Learner, task_rows: int) -> Column:

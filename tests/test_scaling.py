@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetblend.jobs.predict import predict
 from fleetblend.jobs.train import train
 from fleetblend.models import fleet, linear, studies
+from fleetblend.models.plugins import SkillBlend
 from fleetblend.operators import forecasts, registry
 from fleetblend.operators.farms import narrowed_to, select_farms
 from fleetblend.operators.readings import weighted
@@ -280,3 +281,18 @@ def test_the_newest_issues_and_their_offers_share_one_shuffle(spark, odd_dir):
     issued = forecasts.read_forecasts(ParquetSource(spark, odd_dir))
     offers = forecasts.offers_to_score(issued, spark.range(100).toDF("asset_id"))
     assert plan_of(offers).count("hashpartitioning") == 2
+
+
+def test_testing_a_large_farm_apart_does_not_shuffle_the_other_farms_again(no_broadcast):
+    times = [f"timestamp_seconds(60 * id) AS {name}" for name in ("available_date", "prediction_date")]
+    values = ["map(1L, sqrt(id) + sin(id), 2L, cos(id)) AS forecasts", "sqrt(id) AS power_real", "1L AS weight"]
+    pairs = no_broadcast.range(40_000).selectExpr("greatest(id % 20, 1) AS asset_id", *times, *values)
+    shuffled, errors = [], []
+    for task_rows in (5_000, 2_500):
+        settings = Settings(task_rows=task_rows).with_regressor("skill_blend", SkillBlend)
+        training = TrainingSet._of_pairs(pairs, pairs, settings)
+        with measured(no_broadcast) as work:
+            errors.append(fleet.fit_and_test(training, ["skill_blend"]).errors.select("asset_id", "rmse").toArrow())
+        shuffled.append(work["shuffle_bytes"])
+    assert_same_rows(*errors)
+    assert 0 < shuffled[1] < 1.2 * shuffled[0]
