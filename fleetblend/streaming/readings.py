@@ -19,9 +19,9 @@ from fleetblend.operators.relational import union_all
 from fleetblend.operators.training_set import (
     PAIR_COUNTS,
     feature_list,
-    model_rows,
     pair_counts,
     pair_with_readings,
+    sharded_model_rows,
     training_offers,
     with_issue_time,
 )
@@ -125,7 +125,7 @@ class LinearRefit(StreamJob):
         counts = struct(asset_id=BIGINT, **dict.fromkeys(PAIR_COUNTS, BIGINT), first_day=DATE, last_day=DATE)
         state = struct(counts, linear.SOLUTION)
         published = ("asset_id", "n_rows", "providers", "intercept", "coefficients", "fit_rmse")
-        self.offers = AppendTable(self.spark, f"{self.home}/offers", offers, _BY_WEEK_AND_ASSET)
+        self.offers = AppendTable(self.spark, f"{self.home}/offers", offers, _BY_WEEK_AND_ASSET, rebalance=False)
         self.state = self.table("farm_state", state, ["asset_id"], "asset_id")
         models = struct(**{name: state[name].dataType for name in published})
         self.models = self.table("models", models, ["asset_id"], "asset_id")
@@ -167,7 +167,8 @@ class LinearRefit(StreamJob):
         )
         # A farm with a faulty pair can never be ready again, so its summary no longer matters.
         faultless = fresh.where("n_out_of_range + n_missing + n_infinite = 0").select("asset_id", "n_rows", "providers")
-        summaries = [linear.summarize(model_rows(pairs, faultless, self.settings)), stored.where("factor IS NOT NULL")]
+        rows = sharded_model_rows(pairs, faultless, self.settings)
+        summaries = [linear.summarize(rows), stored.where("factor IS NOT NULL")]
         return counts.join(linear.solve(union_all(summaries)), "asset_id", "left")
 
 

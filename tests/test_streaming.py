@@ -25,7 +25,7 @@ from fleetblend.streaming.readings import ForecastErrors, LinearRefit, ReadingCh
 from fleetblend.streaming.service import Service
 from fleetblend.streaming.stores import AliasFollower, PredictionWrites
 from tests import brute_force, odd_fleet
-from tests.compare import assert_same_rows, by, records, run_sql
+from tests.compare import assert_same_rows, by, plan_of, records, run_sql
 from tests.measure import measured
 from tests.odd_fleet import COLLINEAR, LARGE, NAN, NOISE, OUT_OF_RANGE, PLAIN, START, at, frame
 
@@ -218,6 +218,20 @@ def test_refitted_farms_enter_gain_providers_and_leave(client, odd_farms):
     brute_force.assert_best_blends(by(job.models.read(), "asset_id"), odd_farms)
 
 
+def test_a_refit_shuffles_its_offers_once_before_it_stores_them(client, monkeypatch):
+    plans, write = {}, tables.write_parquet
+
+    def noting_the_plan(rows, path, **options):
+        plans[path] = plan_of(rows)
+        write(rows, path, **options)
+
+    monkeypatch.setattr(tables, "write_parquet", noting_the_plan)
+    job = LinearRefit(client, START)
+    feed(job, client.source.read("farm_data_power_real"))
+    (storing,) = (plan for path, plan in plans.items() if path.startswith(job.offers.path))
+    assert storing.count("hashpartitioning") == 1 and PLAIN in by(job.models.read(), "asset_id")
+
+
 def test_the_refit_stream_ends_at_the_batch_fit(spark, sample_dir):
     models = by(streams.stream_linear_refit(spark, sample_dir), "asset_id")
     brute_force.assert_best_blends(models, brute_force.ready_farms(sample_dir))
