@@ -36,7 +36,7 @@ _ROW_PROFILE = ["asset_id", "providers", "test_days", "n_rows", "n_pairs", *_FIT
 def training_offers(source: Source, farms: DataFrame, as_of: datetime, settings: Settings) -> DataFrame:
     """The farms' offers of the training interval."""
     history = forecast_history(source, as_of, settings)
-    return of_assets(all_offers(history, list_providers(history)), farms)
+    return all_offers(history, list_providers(history), farms)
 
 
 def pair_with_readings(offers: DataFrame, readings: DataFrame) -> DataFrame:

@@ -296,3 +296,11 @@ def test_testing_a_large_farm_apart_does_not_shuffle_the_other_farms_again(no_br
         shuffled.append(work["shuffle_bytes"])
     assert_same_rows(*errors)
     assert 0 < shuffled[1] < 1.2 * shuffled[0]
+
+
+def test_offers_are_put_together_by_generated_code(spark):
+    schema = "asset_id long, available_date timestamp, prediction_date timestamp, provider_id long"
+    cells = [(1, START, START, 0, 0.0), (1, START, START, -3, 4.0), (2, START, START, 5, 6.0)]
+    offers = forecasts.all_offers(frame(spark, f"{schema}, power_forecast double", cells), [-3, 0, 5])
+    assert "lambda" not in plan_of(offers)
+    assert sorted(row["forecasts"] for row in records(offers)) == [[(-3, 4.0), (0, 0.0)], [(5, 6.0)]]
