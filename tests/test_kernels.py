@@ -351,3 +351,25 @@ def test_small_models_share_a_batch_and_large_ones_do_not():
     batches = list(as_batches(({"payload": own} for own in payloads), pa.schema({"payload": pa.binary()})))
     assert list(map(len, batches)) == [1, 1, 256, 44]
     assert pa.concat_batches(batches)["payload"].to_pylist() == payloads
+
+
+@pytest.mark.parametrize("params", [{}, {"min_child_weight": 3, "reg_lambda": 0.1}, {"colsample_bytree": 0.7}])
+def test_boosting_adds_up_no_weights_where_few_rows_repeat_and_grows_the_same_trees(monkeypatch, params):
+    farms = [noisy_farm(seed, 100)._replace(weight=1 + (np.arange(100) % 9 == 0)) for seed in (1, 2)]
+    learner, is_weighted = BoostedTrees(10, **params), []
+
+    def noting(sizes, owner, values, order, masses, weights, *rest):
+        is_weighted.append(weights is not None)
+        return best_splits(sizes, owner, values, order, masses, weights, *rest)
+
+    monkeypatch.setattr("fleetblend.models.trees.best_splits", noting)
+    counted = [model["trees"].pack() for model in learner.fit(farms)]
+    assert set(is_weighted) == {False}
+    monkeypatch.setattr("fleetblend.models.learners._FEW_COPIES", 0)
+    assert [model["trees"].pack() for model in learner.fit(farms)] == counted and is_weighted[-1]
+
+
+def test_trees_refuse_rows_that_lack_one_of_their_features():
+    (model,) = RandomForest(3).fit([farm := noisy_farm(1)])
+    with pytest.raises(IndexError, match="not there"):
+        model["trees"].outputs(farm.features[:, :2])
