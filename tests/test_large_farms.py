@@ -11,13 +11,14 @@ from pyspark import TaskContext
 
 from fleetblend.jobs.predict import predict
 from fleetblend.jobs.train import train
-from fleetblend.models import large_farms, scoring
+from fleetblend.models import fleet, large_farms, scoring
 from fleetblend.models.gangs import gang_slots
 from fleetblend.models.learners import BoostedTrees, RandomForest
 from fleetblend.models.plugins import EqualBlend, PluginLearner, SkillBlend
 from fleetblend.models.storage import with_nodes, with_trees
 from fleetblend.models.tasks import fit_fleet
 from fleetblend.models.trees import LEAF, LINK, Trees
+from fleetblend.operators.relational import union_all
 from fleetblend.plans.scenario import DEFAULT
 from fleetblend.settings import BOOSTED, FOREST, Settings
 from fleetblend.sources import addresses
@@ -234,3 +235,22 @@ def test_a_tally_that_fails_gives_its_farm_a_message(dominant_farm):
 
     (row,) = records(fit_fleet(dominant_farm(1_000), PluginLearner(WillNotTally, {}), keep_models=True).errors)
     assert (row["metrics"], row["message"]) == (None, "ArithmeticError: no way")
+
+
+def test_several_learners_shuffle_the_rows_only_once(spark, dominant_farm):
+    learners, shuffled = {"boosted": BoostedTrees(2), "forest": RandomForest(2), "stumps": BoostedTrees(2, 1)}, []
+    for some in ({"boosted": learners["boosted"]}, learners):
+        with measured(spark) as work:
+            errors = fleet.fit_and_test_learners(dominant_farm(HUGE_TASKS), some, keep_models=False).errors
+            assert len(errors.collect()) == len(some)
+        shuffled.append(work["shuffle_bytes"])
+    assert 0 < shuffled[1] < 1.2 * shuffled[0]
+
+
+def test_learners_that_divide_different_farms_have_the_same_errors_together_as_alone(spark, odd_dir):
+    whole = DEFAULT.training_set(spark, odd_dir)
+    learners = {"a": RandomForest(1), "b": RandomForest(4, 2), "c": BoostedTrees(2), "d": BoostedTrees(3, 2)}
+    together = fleet.fit_and_test_learners(replace(whole, settings=Settings(task_rows=TINY_TASKS)), learners, False)
+    alone = (fleet.fit_and_test_learners(whole, {label: learners[label]}, False).errors for label in learners)
+    columns = ["asset_id", "label", "mae", "rmse", "baseline_rmse", "n_trees", "tree_features"]
+    assert_same_rows(together.errors.select(*columns), union_all(alone).select(*columns))
