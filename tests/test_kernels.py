@@ -16,7 +16,7 @@ from fleetblend.models import crowns
 from fleetblend.models.bins import SAMPLE_PER_BIN, Bins
 from fleetblend.models.bootstrap import binomial_draws, poisson_draws
 from fleetblend.models.gangs import Gang
-from fleetblend.models.learners import BoostedTrees, FarmData, RandomForest
+from fleetblend.models.learners import BoostedTrees, FarmData, RandomForest, fit_forests
 from fleetblend.models.least_squares import Summary
 from fleetblend.models.storage import as_batches
 from fleetblend.models.trees import Trees, best_splits
@@ -373,3 +373,27 @@ def test_trees_refuse_rows_that_lack_one_of_their_features():
     (model,) = RandomForest(3).fit([farm := noisy_farm(1)])
     with pytest.raises(IndexError, match="not there"):
         model["trees"].outputs(farm.features[:, :2])
+
+
+@pytest.mark.parametrize(
+    "forests",
+    [
+        [RandomForest(10), RandomForest(15, 3), RandomForest(4, 5), RandomForest(10)],
+        [RandomForest(6, 2, max_features=2), RandomForest(3, max_features=2)],
+        [RandomForest(3, max_features=1), RandomForest(3, max_features=1.0)],
+        [RandomForest(3), RandomForest(3, random_state=1)],
+    ],
+)
+def test_forests_are_bit_for_bit_the_same_together_as_alone(forests):
+    farm = noisy_farm(2, 200)
+    for forest, together in zip(forests, fit_forests(forests, farm), strict=True):
+        (alone,) = forest.fit([farm])
+        assert together["trees"].pack() == alone["trees"].pack()
+        assert list(together["importances"]) == list(alone["importances"])
+
+
+def test_a_shallow_forest_beside_a_deep_one_takes_no_further_search(searched):
+    fit_forests([RandomForest(10)], noisy_farm(2, 200))
+    alone = list(searched)
+    fit_forests([RandomForest(10), RandomForest(10, 4)], noisy_farm(2, 200))
+    assert searched == 2 * alone
