@@ -13,6 +13,7 @@ _FIGURES = {
     "shuffle_bytes": "shuffleWriteBytes",
     "rows_read": "inputRecords",
     "rows_written": "outputRecords",
+    "bytes_written": "outputBytes",
     "execution_memory": "peakExecutionMemory",
 }
 

@@ -254,3 +254,14 @@ def test_learners_that_divide_different_farms_have_the_same_errors_together_as_a
     alone = (fleet.fit_and_test_learners(whole, {label: learners[label]}, False).errors for label in learners)
     columns = ["asset_id", "label", "mae", "rmse", "baseline_rmse", "n_trees", "tree_features"]
     assert_same_rows(together.errors.select(*columns), union_all(alone).select(*columns))
+
+
+@pytest.mark.parametrize("task_rows", [20_000, 3_000])
+def test_importances_of_a_large_farm_are_found_without_writing_its_trees(spark, dominant_farm, task_rows):
+    training, forest = dominant_farm(task_rows), RandomForest(24)
+    with measured(spark) as lean:
+        found = fleet.importances(training, forest)
+    with measured(spark) as full:
+        stored = fit_fleet(training.unsplit(), forest, keep_models=True).models
+    assert_same_rows(found, stored.select(*found.columns))
+    assert 0 < lean["bytes_written"] < full["bytes_written"] / 3
