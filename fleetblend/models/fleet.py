@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from fleetblend.functions.values import reported_errors, rmse, rounded
 from fleetblend.models import linear
-from fleetblend.models.arrow import column, matrix
+from fleetblend.models.arrow import column
 from fleetblend.models.catalog import learners_for
-from fleetblend.models.learners import BoostedTrees, Learner, Model, in_blocks
+from fleetblend.models.learners import BoostedTrees, FarmData, Learner, Model, in_blocks
 from fleetblend.models.scoring import apply_to_shards
 from fleetblend.models.storage import ERRORS, SHAPE
-from fleetblend.models.tasks import Fitted, fit_fleet, fit_fleets
+from fleetblend.models.tasks import Fitted, fit_fleet, fit_fleets, rows_of_farms
 from fleetblend.operators.relational import union_all
-from fleetblend.operators.training_set import PAIR_IDENTITY, TrainingSet
+from fleetblend.operators.training_set import TrainingSet
 from fleetblend.settings import LINEAR
 from fleetblend.sources.schemas import BIGINT, DOUBLE, FITTED_MODEL, struct
 from fleetblend.sources.scratch import materialize
@@ -67,26 +67,41 @@ def importances(training: TrainingSet, learner: Learner) -> DataFrame:
 
 
 def loss_curves(training: TrainingSet, learner: BoostedTrees) -> DataFrame:
-    """Per ready farm and ``n_trees``, the ``fit_rmse`` and ``test_rmse`` of its first so many trees."""
+    """Per ready farm and ``n_trees``, the ``fit_rmse`` and ``test_rmse`` of its first so many trees.
+
+    A farm is traced by the task that fits it. Only one that exceeds a task has its trees stored and sent to its rows.
+    """
+
+    def squared_errors(model: Model, *sides: FarmData) -> list[np.ndarray]:
+        sums = np.zeros((len(sides), len(model["trees"].sizes) + 1))
+        for own, rows in zip(sums, sides):
+            for block in in_blocks(np.arange(len(rows.target)), model["trees"]):
+                errors = learner.stages(model, rows.features[block]) - rows.target[block]
+                own += (errors**2 * rows.weight[block]).sum(axis=1)
+        return list(sums)
 
     def stage_sums(shard: pa.RecordBatch, stored: Iterator[Model]) -> pa.RecordBatch:
-        model, sums = next(stored), 0.0
-        for rows in in_blocks(shard, model["trees"]):
-            errors = learner.stages(model, matrix(rows, "features")) - column(rows, "power_real")
-            sides = column(rows, "weight") * [~column(rows, "is_test"), column(rows, "is_test")]
-            sums = sums + sides @ errors.T**2
-        n_trees = np.arange(sums.shape[1])
+        points, is_test = FarmData.of(shard)[:4], column(shard, "is_test")
+        sides = (FarmData(*(field[side] for field in points)) for side in (~is_test, is_test))
+        sums = squared_errors(next(stored), *sides)
+        n_trees = np.arange(len(sums[0]))
         farm = np.full_like(n_trees, shard["asset_id"][0].as_py())
         return pa.record_batch([farm, n_trees, *sums], _STAGE_SUMS.names)
 
-    models = fit_fleet(training, learner, keep_models=True).models
-    rows = training.rows.select("asset_id", *PAIR_IDENTITY, "features", "weight", "is_test")
-    return (
-        apply_to_shards(rows, models, None, ["asset_id"], stage_sums, _STAGE_SUMS, training.settings.task_rows)
-        .join(training.farms, "asset_id")
-        .groupBy("asset_id", F.expr("int(n_trees) AS n_trees"), "n_fit", "n_test")
-        .agg(*(rounded(F.expr(f"sqrt(sum({side}) / n_{side})")).alias(f"{side}_rmse") for side in ("fit", "test")))
-    )
+    models = fit_fleet(training, learner, keep_models=False, study=squared_errors).models
+    counts, large = training.farms.select("asset_id", "n_fit", "n_test"), models.where("figures IS NULL")
+    traced = models.where("figures IS NOT NULL").join(counts, "asset_id")
+    traced = traced.selectExpr(*counts.columns, "figures[0] AS fit", "figures[1] AS test")
+    traced = traced.selectExpr(*counts.columns, "posexplode(arrays_zip(fit, test)) AS (n_trees, sums)")
+    curves = [traced.select(*counts.columns, "n_trees", "sums.*")]
+    if n_large := large.count():
+        rows = rows_of_farms(training, training.only(large).farms, n_large)
+        rows = rows.withColumn("key", F.xxhash64(*training.identity)).select("asset_id", *FarmData.COLUMNS, "is_test")
+        shards = apply_to_shards(rows, large, None, ["asset_id"], stage_sums, _STAGE_SUMS, training.settings.task_rows)
+        by_stage = shards.groupBy("asset_id", F.expr("int(n_trees) AS n_trees"))
+        curves.append(by_stage.agg(F.expr("sum(fit) AS fit"), F.expr("sum(test) AS test")).join(counts, "asset_id"))
+    losses = (rounded(F.expr(f"sqrt({side} / n_{side})")).alias(f"{side}_rmse") for side in ("fit", "test"))
+    return union_all(curves).select("asset_id", "n_trees", "n_fit", "n_test", *losses)
 
 
 def _fit_and_test_linear(rows: DataFrame) -> Fits:

@@ -7,7 +7,7 @@ link. A user's own regressor is fitted in shards if it can be merged, and is oth
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate, chain, repeat
@@ -30,14 +30,14 @@ from fleetblend.models.storage import ERRORS, FITS, LARGE, SHAPE, as_batch, as_b
 from fleetblend.operators.relational import shard_count, union_all
 from fleetblend.operators.training_set import TrainingSet
 from fleetblend.sources.addresses import by_address
-from fleetblend.sources.schemas import DOUBLES, INT, struct
+from fleetblend.sources.schemas import DOUBLE_MATRIX, DOUBLES, INT, struct
 from fleetblend.sources.scratch import materialize
 
 _ARROW_FITS = to_arrow_schema(FITS)
 _WHOLE = -1
 
 # ``learner`` is the position among those that are fitted together.
-_RESULTS = struct(FITS, learner=INT)
+_RESULTS = struct(FITS, learner=INT, figures=DOUBLE_MATRIX)
 
 # A farm's *role* for a learner: the task that gets its rows fits and tests it, only fits it, or leaves it to others.
 _TESTED, _FITTED, _LEFT = range(3)
@@ -48,6 +48,9 @@ _MIN_ROWS_PER_TASK = 4_000
 # The profiles of this many farms take about ten megabytes.
 _MAX_BROADCAST_FARMS = 20_000
 
+# Lines of figures about a model, from its farm's fitting rows and test rows.
+Study = Callable[[Model, FarmData, FarmData], list[np.ndarray]]
+
 
 class Fitted(NamedTuple):
     """Per farm, a row of unrounded ``errors`` and one of ``models``; and the ``parts`` of forests, if there are any.
@@ -60,16 +63,22 @@ class Fitted(NamedTuple):
     parts: DataFrame | None
 
 
-def fit_fleet(training: TrainingSet, learner: Learner, keep_models: bool) -> Fitted:
-    """Fit on each ready farm's fitting rows and test on the others. Trees and payloads need ``keep_models``."""
-    return fit_fleets(training, [learner], keep_models)[0]
+def fit_fleet(training: TrainingSet, learner: Learner, keep_models: bool, study: Study | None = None) -> Fitted:
+    """Fit on each ready farm's fitting rows and test on the others. Trees and payloads need ``keep_models``.
+
+    With a ``study``, the models have its ``figures``. Those are null for a farm whose rows were not all in one
+    task, and its model is kept instead.
+    """
+    return fit_fleets(training, [learner], keep_models, study)[0]
 
 
-def fit_fleets(training: TrainingSet, learners: Sequence[Learner], keep_models: bool) -> list[Fitted]:
+def fit_fleets(
+    training: TrainingSet, learners: Sequence[Learner], keep_models: bool, study: Study | None = None
+) -> list[Fitted]:
     """``fit_fleet`` for each learner. Those of trees share the building and the shuffling of the rows."""
     is_plugin = any(isinstance(learner, PluginLearner) for learner in learners)
     if not learners or (is_plugin and len(learners) > 1):
-        return [fit_fleet(training, learner, keep_models) for learner in learners]
+        return [fit_fleet(training, learner, keep_models, study) for learner in learners]
     task_rows, farms = training.settings.task_rows, training.ready_farms()
     roles = {f"role_{index}": _role(learner, task_rows) for index, learner in enumerate(learners)}
     is_sent = reduce(or_, (role != _LEFT for role in roles.values()))
@@ -97,7 +106,7 @@ def fit_fleets(training: TrainingSet, learners: Sequence[Learner], keep_models:
     points = rows.where(is_sent & (is_tested | ~F.col("is_test"))).withColumn("part", shard).withColumn("task", task)
     dealt = points.select(*columns, "part", "task").repartitionById(n_tasks, "task")
     dealt = dealt.sortWithinPartitions("asset_id", "part", *order)
-    work = [dealt.mapInArrow(_FitTask(learners, keep_models).fit_partition, _RESULTS)]
+    work = [dealt.mapInArrow(_FitTask(learners, keep_models, study).fit_partition, _RESULTS)]
 
     apart_rows = rows_of_farms(training, farms.where(is_apart), sum(row.n_apart for row in by_kind)).withColumns(marks)
     if len(divided) > 1:
@@ -108,7 +117,7 @@ def fit_fleets(training: TrainingSet, learners: Sequence[Learner], keep_models:
         grown = large_farms.fit_large_farms(fitting, farms.where(is_divided), learners[index], task_rows, keep_parts)
         work.insert(-1, grown.withColumn("learner", F.lit(index)))
 
-    fits, fleets = materialize(union_all(work)), []
+    fits, fleets = materialize(union_all(work) if study else union_all(work).drop("figures")), []
     for index, (learner, role) in enumerate(zip(learners, roles)):
         fitted = _put_together(fits.where(F.col("learner") == index), farms, learner, index in divided)
         if index in untested:
@@ -133,7 +142,8 @@ def _put_together(fits: DataFrame, farms: DataFrame, learner: Learner, any_divid
         results.append(materialize(large_farms.assemble_forests(fits, learner)))
         parts = by_address(fits.where("part IS NOT NULL").select("asset_id", "part", "nodes"), LARGE)
     wholes = [result.where("part IS NULL AND first_tree IS NULL") for result in results]
-    kept = (whole.select("asset_id", "intercept", "importances", "nodes", "payload", "message") for whole in wholes)
+    names = ("asset_id", "intercept", "importances", "nodes", "payload", "message", "figures")
+    kept = (whole.select(*(name for name in names if name in whole.columns)) for whole in wholes)
     models = union_all(by_address(each, LARGE) for each in kept).where("message IS NULL").drop("message")
     errors = union_all(whole.select("asset_id", *ERRORS.names, *SHAPE.names) for whole in wholes)
     return Fitted(errors, models.withColumn("coefficients", F.array().cast(DOUBLES)), parts)
@@ -238,6 +248,7 @@ class _Farm(NamedTuple):
 class _FitTask:
     learners: Sequence[Learner]
     keep_models: bool
+    study: Study | None
 
     def fit_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Work through a partition of equally wide farms, in which the points of each follow one another."""
@@ -251,7 +262,8 @@ class _FitTask:
             can_test = is_tested and len(farm.test.target)
             errors = self._test(self.learners[index], model, farm.fitting, farm.test) if can_test else {}
             dropped = {"trees": None, "payload": None} if is_tested and not self.keep_models else {}
-            yield farm.identity | model | errors | dropped | {"learner": index}
+            studied = {"figures": self.study(model, farm.fitting, farm.test)} if is_tested and self.study else {}
+            yield farm.identity | model | errors | studied | dropped | {"learner": index}
 
     def _models(self, bundle: list[_Farm]) -> Iterator[tuple[int, _Farm, Model]]:
         forests = [index for index, learner in enumerate(self.learners) if isinstance(learner, RandomForest)]

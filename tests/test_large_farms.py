@@ -265,3 +265,12 @@ def test_importances_of_a_large_farm_are_found_without_writing_its_trees(spark,
         stored = fit_fleet(training.unsplit(), forest, keep_models=True).models
     assert_same_rows(found, stored.select(*found.columns))
     assert 0 < lean["bytes_written"] < full["bytes_written"] / 3
+
+
+def test_a_loss_curve_shuffles_no_more_than_its_fit_and_is_the_same_for_a_divided_farm(spark, dominant_farm):
+    with measured(spark) as fitting:
+        fit_fleet(dominant_farm(HUGE_TASKS), learner := BoostedTrees(5), keep_models=False)
+    with measured(spark) as tracing:
+        curve = materialize(fleet.loss_curves(dominant_farm(HUGE_TASKS), learner))
+    assert 0 < tracing["shuffle_bytes"] < 1.1 * fitting["shuffle_bytes"] and curve.count() == 6
+    assert_same_rows(fleet.loss_curves(dominant_farm(3_000), learner), curve)
