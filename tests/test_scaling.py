@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from fleetblend.jobs.predict import predict
 from fleetblend.jobs.train import train
 from fleetblend.models import fleet, linear, studies
+from fleetblend.models.learners import BoostedTrees
 from fleetblend.models.plugins import SkillBlend
+from fleetblend.models.tasks import fit_fleet
 from fleetblend.operators import forecasts, registry
 from fleetblend.operators.farms import narrowed_to, select_farms
 from fleetblend.operators.readings import weighted
@@ -304,3 +306,13 @@ def test_offers_are_put_together_by_generated_code(spark):
     offers = forecasts.all_offers(frame(spark, f"{schema}, power_forecast double", cells), [-3, 0, 5])
     assert "lambda" not in plan_of(offers)
     assert sorted(row["forecasts"] for row in records(offers)) == [[(-3, 4.0), (0, 0.0)], [(5, 6.0)]]
+
+
+def test_fitting_some_farms_shuffles_no_rows_of_the_others(no_broadcast, wide_farms):
+    (training, _), shuffled = wide_farms, []
+    for n_farms in (2, 20):
+        wanted = training.only(no_broadcast.range(n_farms).toDF("asset_id"))
+        with measured(no_broadcast) as work:
+            assert len(fit_fleet(wanted, BoostedTrees(1), keep_models=False).errors.collect()) == n_farms
+        shuffled.append(work["shuffle_bytes"])
+    assert 0 < shuffled[0] < 0.15 * shuffled[1]
